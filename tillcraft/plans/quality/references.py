@@ -1,0 +1,123 @@
+"""Foreign keys and their orphans."""
+
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillcraft.errors import CheckFailed
+from tillcraft.functions.numbers import or_zero
+from tillcraft.operators.stacking import stack
+from tillcraft.sources.schemas import SALE_KEY
+from tillcraft.sources.world import Source, World
+
+
+@dataclass(frozen=True)
+class Parent:
+    """The key that others refer to. ``kind`` narrows the master data to one of its dimensions."""
+
+    table: str
+    columns: tuple[str, ...]
+    kind: str | None = None
+
+
+@dataclass(frozen=True)
+class ForeignKey:
+    """A reference, named after ``column``. For a composite key, ``columns`` lists all parts in the parent's order."""
+
+    table: str
+    column: str
+    parent: Parent
+    columns: tuple[str, ...] = ()
+
+    @property
+    def name(self) -> str:
+        return f"{self.table}.{self.column}"
+
+
+ITEM = Parent("item_dim", ("i_item_sk",))
+CUSTOMER = Parent("customer_dim", ("c_customer_sk",))
+DAY = Parent("date_dim", ("d_date_sk",))
+ORDER = Parent("sales_order", ("so_order_number",))
+
+FOREIGN_KEYS = (
+    ForeignKey("sales_fact", "item_sk", ITEM),
+    ForeignKey("sales_fact", "customer_sk", CUSTOMER),
+    ForeignKey("sales_fact", "sold_date_sk", DAY),
+    ForeignKey("sales_fact", "store_sk", Parent("master_data", ("sk",), "store")),
+    ForeignKey("sales_fact", "warehouse_sk", Parent("master_data", ("sk",), "warehouse")),
+    ForeignKey("returns_fact", "item_sk", ITEM),
+    ForeignKey("returns_fact", "customer_sk", CUSTOMER),
+    ForeignKey("returns_fact", "returned_date_sk", DAY),
+    ForeignKey("returns_fact", "reason_sk", Parent("master_data", ("sk",), "reason")),
+    ForeignKey("returns_fact", "order_number", Parent("sales_fact", SALE_KEY), SALE_KEY),
+    ForeignKey("inventory", "inv_item_sk", ITEM),
+    ForeignKey("sales_order", "so_customer_sk", CUSTOMER),
+    ForeignKey("sales_line", "sl_order_number", ORDER),
+    ForeignKey("sales_line", "sl_item_sk", ITEM),
+    ForeignKey("return_request_line", "rr_order_number", ORDER),
+    ForeignKey("return_request_line", "rl_item_sk", ITEM),
+    ForeignKey("return_request_line", "rl_requested_variant_sk", ITEM),
+)
+
+
+def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """Count, for each foreign key of the facts and documents, the rows and distinct keys without a parent."""
+    return count_orphans(World.open(spark, source), FOREIGN_KEYS)
+
+
+def count_orphans(world: World, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
+    """One row per foreign key, also when clean. Null keys pass and are not counted as checked.
+
+    All keys of one type share one scan of each table and one join, and only distinct values are joined.
+    """
+    by_type = defaultdict(list)
+    for number, key in enumerate(foreign_keys):
+        parent_types = dict(world[key.parent.table].dtypes)
+        by_type[tuple(parent_types[column] for column in key.parent.columns)].append((number, key))
+    values = [_values_with_parents(world, keys) for keys in by_type.values()]
+
+    every_key = world.spark.range(len(foreign_keys), numPartitions=1).select(F.col("id").cast("int").alias("number"))
+    orphaned = F.when(F.col("found").isNull(), F.col("count"))
+    return (
+        stack([every_key, *values])
+        .groupBy(F.lit([key.name for key in foreign_keys])[F.col("number")].alias("foreign_key"))
+        .agg(
+            or_zero(F.sum("count")).alias("checked_rows"),
+            or_zero(F.sum(orphaned)).alias("orphan_rows"),
+            F.count(orphaned).alias("orphan_keys"),
+        )
+    )
+
+
+def require_no_orphans(world: World, foreign_keys: Sequence[ForeignKey]) -> None:
+    """Fail if any of the foreign keys has orphans."""
+    if broken := count_orphans(world, foreign_keys).where("orphan_rows > 0").collect():
+        raise CheckFailed("orphans in " + ", ".join(f"{row.foreign_key} ({row.orphan_rows})" for row in broken))
+
+
+def _values_with_parents(world: World, keys: list[tuple[int, ForeignKey]]) -> DataFrame:
+    """Each distinct value of same-typed foreign keys, with its ``count`` of rows and whether its parent was ``found``."""
+    parents = list(dict.fromkeys(key.parent for _, key in keys))
+    parts = [f"part_{index}" for index in range(len(parents[0].columns))]
+
+    def tagged(parent: Parent, columns: Sequence[str]) -> list[Column]:
+        return [F.lit(parents.index(parent)).alias("parent"), *[F.col(c).alias(p) for c, p in zip(columns, parts)]]
+
+    references = defaultdict(list)
+    for number, key in keys:
+        value = tagged(key.parent, key.columns or [key.column])
+        references[key.table].append(F.struct(F.lit(number).alias("number"), *value))
+    used = stack(world[table].select(F.inline(F.array(*values))) for table, values in references.items())
+    existing = stack(_rows_of(world, parent).select(tagged(parent, parent.columns)) for parent in parents)
+
+    counted = used.dropna().groupBy("number", "parent", *parts).count()
+    joined = counted.join(existing.distinct().withColumn("found", F.lit(True)), ["parent", *parts], "left")
+    return joined.select("number", "count", "found")
+
+
+def _rows_of(world: World, parent: Parent) -> DataFrame:
+    rows = world[parent.table]
+    return rows if parent.kind is None else rows.where(F.col("kind") == parent.kind)
