@@ -1,0 +1,70 @@
+"""The whole return process as a closed loop, in which every decision changes what the next one sees."""
+
+from datetime import datetime
+from zoneinfo import ZoneInfo
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillcraft.operators.stacking import stack
+from tillcraft.plans.decisions.inbound import MONITOR_INBOUND
+from tillcraft.plans.decisions.return_effects import LINE
+from tillcraft.plans.decisions.returns import DECIDE_RETURN
+from tillcraft.plans.decisions.settlement import DOCUMENT_IDS, SETTLE
+from tillcraft.plans.ledger.entries import live_line_obligations, verdict_table
+from tillcraft.plans.model.terms import Policy
+from tillcraft.settings import BUSINESS_ZONE
+from tillcraft.sources.workspace import Step, Workspace
+from tillcraft.sources.world import Source, Target, World
+from tillcraft.streaming.events import admit
+from tillcraft.streaming.runner import Pace, run_stream
+
+# The stages in the order in which a line passes them, by the event that wakes each.
+STAGES = {"line_received": DECIDE_RETURN, "receipt_posted": MONITOR_INBOUND, "settlement_posted": SETTLE}
+
+
+def return_process_end_to_end(
+    spark: SparkSession, source: Source, target: Target = None, *, policy: Policy = Policy(), pace: Pace = Pace()
+) -> DataFrame:
+    """Decide, monitor and settle returns as their events arrive, with a catch-up run on each new day of the feed.
+
+    Each micro-batch takes its events through the three stages, and every stage reads the lines, obligations and
+    verdicts that the one before wrote. When the feed's clock enters a new local day, the stages also judge all of their
+    candidates as of that day. This handles lines whose events were lost or came out of turn, and sends the reminders
+    and overdue reviews that no event announces. A batch is published whole, so a restart repeats nothing.
+
+    Returns every line's state before and now, its way, its number of verdicts and its live obligations.
+    """
+    workspace = Workspace(spark, source, target)
+
+    def advance(step: Step, batch: DataFrame) -> None:
+        arrivals = admit(step, batch, "process_events", list(STAGES))
+        for kind, recipe in STAGES.items():
+            recipe.apply(step, arrivals.docket(kind), policy)
+        if arrivals.clock is None:
+            return
+        today = datetime.fromtimestamp(arrivals.clock, ZoneInfo(BUSINESS_ZONE)).date()
+        if step.world.marks.get("caught_up_on") != today.isoformat():
+            for recipe in STAGES.values():
+                recipe.apply(step, recipe.batch(today, policy), policy)
+            step.mark(caught_up_on=today)
+
+    run_stream(workspace, "return_process", "event_feed", advance, pace)
+    return _progress(workspace.origin, workspace.world)
+
+
+def _progress(before: World, now: World) -> DataFrame:
+    traces = [now[verdict_table(recipe.name)].select(LINE, "route") for recipe in STAGES.values()]
+    traces.append(live_line_obligations(now, ["inbound", *DOCUMENT_IDS]).select(LINE, "kind", "due"))
+    activity = stack(traces).groupBy(LINE)
+    activity = activity.agg(
+        F.count("route").alias("verdicts"), F.count("kind").alias("live_obligations"), F.min("due").alias("next_due")
+    )
+    lines = now["return_request_line"].select(LINE, F.col("rl_state").alias("state"), F.col("rl_way").alias("way"))
+    return (
+        before["return_request_line"]
+        .select(LINE, F.col("rl_state").alias("first_state"))
+        .join(lines, LINE)
+        .join(activity, LINE, "left")
+        .fillna(0, ["verdicts", "live_obligations"])
+    )
