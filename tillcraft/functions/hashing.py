@@ -1,5 +1,7 @@
 """Repeatable choices. They depend on values only, so retried tasks and other file layouts choose alike."""
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,8 +28,14 @@ def salted_digest(key: Column, salt: str) -> Column:
 
 def digest_modulo(digest: Column | str, modulus: Column | int) -> Column:
     """A hexadecimal SHA-256 digest, read as one unsigned integer, modulo a number below 2**31."""
-    remainder = F.lit(0).cast("bigint")
-    for start in range(1, 64, 8):
+
+    def next_word(remainder: Column, start: Column) -> Column:
         word = F.conv(F.substring(digest, start, 8), 16, 10).cast("bigint")
-        remainder = (F.shiftleft(remainder, 32) + word) % modulus
-    return remainder
+        return (F.shiftleft(remainder, 32) + word) % modulus
+
+    return F.aggregate(F.expr("sequence(1, 64, 8)"), F.lit(0).cast("bigint"), next_word)
+
+
+def stable_id(*identity: object) -> int:
+    """A non-negative 63-bit number that depends only on how the arguments print."""
+    return int.from_bytes(hashlib.sha256(repr(identity).encode()).digest()[:8]) >> 1

@@ -45,7 +45,8 @@ def rounded_ratio(part: Column, whole: Column, places: int, precision: int = 18)
     Decimal division rounds by itself, so rounding its result can turn 0.00499999 into 0.01. Integer division
     truncates instead, and one more digit than needed is enough to round correctly.
     """
-    truncated = F.call_function("div", part.cast("decimal(26,2)") * 10 ** (places + 1), whole.cast("decimal(26,2)"))
+    scaled = part.cast("decimal(26,2)") * 10 ** (places + 1)
+    truncated = F.call_function("div", scaled, F.nullifzero(whole.cast("decimal(26,2)")))
     return F.round(truncated * F.lit(Decimal(1).scaleb(-places - 1)), places).cast(f"decimal({precision},{places})")
 
 

@@ -35,8 +35,8 @@ def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     """
     reached = starts
     while True:
-        further = links.join(reached, F.col("source") == F.col("node"), "left_semi").select(F.col("target").alias("node"))
-        further, found = materialize_counted(further)
+        followed = links.join(reached, F.col("source") == F.col("node"), "left_semi")
+        further, found = materialize_counted(followed.select(F.col("target").alias("node")))
         if not found:
             return reached
         reached = stack([reached, further])

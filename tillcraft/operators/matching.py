@@ -77,7 +77,8 @@ def _signatures(rows: DataFrame, side: str, others: DataFrame, other_side: str)
 def _sharing_rarest_word(terms: DataFrame, members: DataFrame) -> DataFrame:
     """Each term with the members that have its rarest word, so that a common word does not pair it with them all."""
     member_words = members.withColumn("word", F.explode(_words("known")))
-    term_words = lookup(terms.withColumn("word", F.explode(_words("term"))), member_words.groupBy("word").count(), "word")
+    frequencies = member_words.groupBy("word").count()
+    term_words = lookup(terms.withColumn("word", F.explode(_words("term"))), frequencies, "word")
     rarest = term_words.groupBy("term").agg(F.min(F.struct("count", "word"))["word"].alias("word"))
     return lookup(member_words, rarest, "word", "inner").select("term", "known")
 

@@ -1,8 +1,8 @@
 """Numbering and running aggregates without a window over a whole table or a whole group.
 
 Rows are cut into ordered blocks by range partitioning, so a hot group spreads over many blocks. Each block is worked
-on alone and is then corrected by what the blocks before it carry over. Range boundaries come from sampling, so the
-blocks are written to the shared folder first: a lost executor cannot move a row to another block.
+on alone and is then corrected by what the other blocks carry over. Range boundaries come from sampling, so the blocks
+are written to the shared folder first: a lost executor cannot move a row to another block.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,13 +11,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcraft.operators.joins import lookup
 from tillcraft.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
 # monotonically_increasing_id() holds the partition above this many bits, and the row's place in it below.
 _ROW_BITS = 33
+_FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 def number_rows(rows: DataFrame, order_by: Order, name: str, start: int = 1) -> DataFrame:
@@ -38,27 +38,43 @@ def running(
     *,
     sums: Mapping[str, Column] | None = None,
     minimums: Mapping[str, Column] | None = None,
+    totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add running sums and minimums over each group's rows, up to and including the current one. Nulls are skipped."""
-    folds = {name: (F.sum, _add, value) for name, value in (sums or {}).items()}
-    folds |= {name: (F.min, F.least, value) for name, value in (minimums or {}).items()}
-    blocks = materialize(rows.repartitionByRange(*per, *order_by).withColumn("_block", F.spark_partition_id()))
+    """Add running ``sums`` and ``minimums`` over each group's rows through the current one. Nulls are skipped.
 
-    earlier_blocks = Window.partitionBy(*per).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    totals = blocks.groupBy(*per, "_block").agg(*[fold(value).alias(name) for name, (fold, _, value) in folds.items()])
-    carried = totals.select(
-        F.struct("_block", *per).alias("_piece"),
-        F.count("*").over(earlier_blocks).alias("_earlier"),
-        F.struct(*[fold(name).over(earlier_blocks).alias(name) for name, (fold, _, _) in folds.items()]).alias("_carry"),
-    )
-    # Only the first group of a block can have begun in an earlier one: at most one row per block is left.
-    carried = F.broadcast(carried.where("_earlier > 0").drop("_earlier"))
+    ``totals`` are sums over the whole group, which come at no extra shuffle.
+    """
+    # Each new column with its value, its aggregate, how two partial results merge and where its frame ends.
+    folds = {
+        **{name: (value, F.sum, _add, Window.currentRow) for name, value in (sums or {}).items()},
+        **{name: (value, F.min, F.least, Window.currentRow) for name, value in (minimums or {}).items()},
+        **{name: (value, F.sum, _add, _LAST) for name, value in (totals or {}).items()},
+    }
+    in_block = Window.partitionBy("_block", *per).orderBy(*order_by)
+    across_blocks = Window.partitionBy(*per).orderBy("_block")
+    of_block, carry, own, merged = [], [], {}, {}
+    for name, (value, fold, merge, end) in folds.items():
+        from_others = fold(name).over(across_blocks.rowsBetween(_FIRST, -1))
+        if end == _LAST:
+            later = Window.partitionBy(*per).orderBy(F.desc("_block")).rowsBetween(_FIRST, -1)
+            from_others = merge(from_others, fold(name).over(later))
+        of_block.append(fold(value).alias(name))
+        carry.append(from_others.alias(name))
+        own[name] = fold(value).over(in_block.rowsBetween(_FIRST, end))
+        merged[name] = merge(F.col(name), F.col("_carry")[name])
 
-    in_block = Window.partitionBy("_block", *per).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    partial = blocks.withColumns({name: fold(value).over(in_block) for name, (fold, _, value) in folds.items()})
-    joined = partial.join(carried, F.struct("_block", *per) == F.col("_piece"), "left")
-    complete = {name: merge(F.col(name), F.col("_carry")[name]) for name, (_, merge, _) in folds.items()}
-    return joined.withColumns(complete).drop("_block", "_piece", "_carry")
+    blocks = materialize(rows.repartitionByRange(*per, *order_by).withColumn("_block", F.spark_partition_id()))
+    piece = F.struct("_block", *per)
+    pieces = blocks.groupBy(*per, "_block").agg(*of_block)
+    pieces = pieces.select(
+        piece.alias("_piece"),
+        F.struct(*carry).alias("_carry"),
+        F.count("*").over(Window.partitionBy(*per)).alias("_pieces"),
+    )
+    # Only the first and the last group of a block can reach into another, so two rows per block are left at most.
+    carried = F.broadcast(pieces.where("_pieces > 1").drop("_pieces"))
+    joined = blocks.withColumns(own).join(carried, piece == F.col("_piece"), "left")
+    return joined.withColumns(merged).drop("_block", "_piece", "_carry")
 
 
 def number_within(rows: DataFrame, per: Sequence[str], order_by: Order, name: str) -> DataFrame:
@@ -66,14 +82,15 @@ def number_within(rows: DataFrame, per: Sequence[str], order_by: Order, name: st
     return running(rows, per, order_by, sums={name: F.lit(1)})
 
 
-def take_until(rows: DataFrame, per: Sequence[str], order_by: Order, amount: str, targets: DataFrame) -> DataFrame:
-    """Each group's rows up to and including the one whose running ``amount`` reaches the group's target.
+def take_until(rows: DataFrame, per: Sequence[str], order_by: Order, amount: str, target: Column) -> DataFrame:
+    """Each group's rows up to and including the one whose running ``amount`` reaches the target.
 
-    ``targets`` has the group columns and ``target``. Adds ``position`` and ``running_value``.
+    Adds ``position``, ``running_value`` and ``group_value``, the group's total, to which ``target`` may refer.
     """
-    counted = running(rows, per, order_by, sums={"position": F.lit(1), "running_value": F.col(amount)})
-    with_target = lookup(counted, targets, per, "inner")
-    return with_target.where(F.col("running_value") - F.col(amount) < F.col("target")).drop("target")
+    value = F.col(amount)
+    sums = {"position": F.lit(1), "running_value": value}
+    counted = running(rows, per, order_by, sums=sums, totals={"group_value": value})
+    return counted.where(F.col("running_value") - value < target)
 
 
 def _add(own: Column, carried: Column) -> Column:

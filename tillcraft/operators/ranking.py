@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcraft.functions.hashing import draw
-from tillcraft.operators.joins import lookup
 from tillcraft.operators.ordering import Order, number_rows, running
-from tillcraft.sources.scratch import materialize
 
 
 def top_per_group(rows: DataFrame, per: Sequence[str], order_by: Order, k: int, name: str = "position") -> DataFrame:
@@ -18,7 +16,7 @@ def top_per_group(rows: DataFrame, per: Sequence[str], order_by: Order, k: int,
 
 
 def latest(rows: DataFrame, per: Sequence[str], by: Sequence[str], *, keep_ties: bool = False) -> DataFrame:
-    """Each group's row with the greatest ``by``, or all such rows. Null keys form a group, and nulls count as oldest."""
+    """Each group's row with the greatest ``by``, or all such rows. Null keys form a group; nulls count as oldest."""
     newest_first = Window.partitionBy(*per).orderBy(*[F.col(name).desc_nulls_last() for name in by])
     place = F.rank() if keep_ties else F.row_number()
     return rows.withColumn("_place", place.over(newest_first)).where("_place = 1").drop("_place")
@@ -42,11 +40,9 @@ def most_frequent(rows: DataFrame, per: Sequence[str], values: Mapping[str, Colu
 def discrete_median(rows: DataFrame, per: Sequence[str], value: str, weight: str) -> DataFrame:
     """Each group's exact lower median: the value at position n/2, rounded up, when rows count ``weight`` times.
 
-    ``rows`` has one row per group and value, with non-null group columns and a positive weight.
+    ``rows`` has one row per group and value, with a positive weight.
     """
-    rows = materialize(rows)
-    totals = rows.groupBy(*per).agg(F.sum(weight).alias("_total"))
-    ranked = lookup(running(rows, per, [value], sums={"_through": F.col(weight)}), totals, per, "inner")
+    ranked = running(rows, per, [value], sums={"_through": F.col(weight)}, totals={"_total": F.col(weight)})
     at_middle = (F.col("_through") * 2 >= F.col("_total")) & ((F.col("_through") - F.col(weight)) * 2 < F.col("_total"))
     return ranked.where(at_middle).select(*per, value)
 

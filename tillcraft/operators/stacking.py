@@ -17,6 +17,17 @@ def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def summarize_each(label: str, frames: Mapping[str, DataFrame], *aggregates: Column) -> DataFrame:
+    """One row per frame, an empty one too: its name, its ``row_count`` and aggregates that skip nulls.
+
+    All frames are scanned in one stage, which is far cheaper to schedule than an aggregation for each.
+    """
+    spark = next(iter(frames.values())).sparkSession
+    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(frames))).alias(label))
+    rows = stack_labelled(label, frames).withColumn("_row", F.lit(True))
+    return stack([names, rows]).groupBy(label).agg(F.count("_row").alias("row_count"), *aggregates)
+
+
 def each_true(conditions: Mapping[str, Column]) -> Column:
     """A generator that repeats a row once for the name of each true condition, and drops it if there is none."""
     return F.explode(F.array_compact(F.array(*[F.when(condition, name) for name, condition in conditions.items()])))

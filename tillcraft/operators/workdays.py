@@ -33,7 +33,7 @@ class WorkingDays:
 
         For a negative n it is the working day that has that many working days after it, up to the date.
         """
-        working = self._numbered.where("is_working").select(F.col("ordinal").alias("_goal"), F.col("d_date").alias(name))
+        working = self._numbered.where("is_working").select("ordinal", "d_date").toDF("_goal", name)
         aimed = self._with_ordinal(rows, day, "_goal").withColumn("_goal", F.col("_goal") + days)
         return aimed.join(working, "_goal", "left").drop("_goal")
 

@@ -45,10 +45,9 @@ def forecast_channel_revenue(
     )
     backtest_error = F.avg(F.abs(actual - F.col("predicted"))).over(Window.partitionBy("channel"))
     terms = ("seasonal_index", "level", "trend_per_year", "dispersion")
+    model = predictions.select("channel", "phase", "month_start", *terms, backtest_error.alias("backtest_mae"))
     step.replace("revenue_forecast", forecast)
-    step.replace(
-        "revenue_model", predictions.select("channel", "phase", "month_start", *terms, backtest_error.alias("backtest_mae"))
-    )
+    step.replace("revenue_model", model)
     step.publish()
     return workspace.world["revenue_forecast"]
 
@@ -66,9 +65,8 @@ def _month_grid(monthly: DataFrame, year: int, history_years: int) -> DataFrame:
     phases = F.create_map(F.lit("backtest"), F.lit(year - 1), F.lit("forecast"), F.lit(year))
     horizon = F.make_date(F.col("year") - history_years, F.lit(1), F.lit(1))
     learnable = F.filter(F.map_keys("series"), lambda month: (month >= horizon) & (F.year(month) < F.col("year")))
-    span = F.sequence(
-        F.coalesce(F.array_min(learnable), horizon), F.make_date("year", F.lit(12), F.lit(1)), F.expr("INTERVAL 1 MONTH")
-    )
+    december = F.make_date("year", F.lit(12), F.lit(1))
+    span = F.sequence(F.coalesce(F.array_min(learnable), horizon), december, F.expr("INTERVAL 1 MONTH"))
     return (
         series.where(F.col("first_year") < year - 1)
         .select("channel", "series", F.explode(phases).alias("phase", "year"))
@@ -92,7 +90,7 @@ def _fit(months: DataFrame) -> DataFrame:
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)
     # Ordering the windows fixes the order in which doubles are added, and so the last digits of the result.
     series = Window.partitionBy("channel", "phase").orderBy("month_start").rowsBetween(*whole)
-    same_month = Window.partitionBy("channel", "phase", F.month("month_start")).orderBy("month_start").rowsBetween(*whole)
+    same_month = series.partitionBy("channel", "phase", F.month("month_start"))
     past, adjusted, years_ahead = F.col("past"), F.col("adjusted"), F.col("years_ahead")
     learned = F.count(past).over(series)
     centre = or_zero(F.regr_avgx(adjusted, years_ahead).over(series))

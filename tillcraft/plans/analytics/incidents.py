@@ -52,9 +52,8 @@ def incident_signals(
     world = World.open(spark, source)
     sales = narrowed(world.dated("sales_fact"), "marketplace")
     seasons = {name: SEASONS[name] for name in ("h2", "nov")}
-    revenue = _deviations(sales, "warehouse_sk", year, baseline_years, seasons).select(
-        "warehouse_sk", *[F.when(F.col("season") == name, F.col("deviation_pct")).alias(f"{name}_pct") for name in seasons]
-    )
+    by_season = {f"{name}_pct": F.when(F.col("season") == name, F.col("deviation_pct")) for name in seasons}
+    revenue = _deviations(sales, "warehouse_sk", year, baseline_years, seasons).withColumns(by_season)
     weeks = (
         narrowed(world.dated("inventory"), years=[year])
         .groupBy(F.col("inv_warehouse_sk").alias("warehouse_sk"), "d_week_seq")
@@ -66,7 +65,7 @@ def incident_signals(
         .select("warehouse_sk", F.col("reason_sk").eqNullSafe(LATE_DELIVERY_REASON).alias("blames_delivery"))
     )
     buyers = narrowed(sales, years=[year]).select("warehouse_sk", "customer_sk").distinct()
-    states = with_customer(buyers, world, F.rtrim("ca_state").alias("region")).select("warehouse_sk", "region").distinct()
+    states = with_customer(buyers, world, F.rtrim("ca_state").alias("region")).drop("customer_sk").distinct()
     known = world["master_data"].where(F.col("kind") == "warehouse").select(F.col("sk").alias("warehouse_sk"), "kind")
 
     signals = stack([known, revenue, weeks, returns, states]).groupBy("warehouse_sk")

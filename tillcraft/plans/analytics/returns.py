@@ -50,7 +50,7 @@ def returns_monthly_by_category(spark: SparkSession, source: Source, *, grain: s
 
 
 def return_request_state(spark: SparkSession, source: Source) -> DataFrame:
-    """Each request's state: ``received`` while a line is undecided, ``closed`` once all have ended, else ``decided``."""
+    """Each request's state: ``received`` while a line is undecided, ``closed`` once all ended, else ``decided``."""
     line_state = F.col("rl_state")
     states = {
         "received": F.bool_or(line_state == "received"),

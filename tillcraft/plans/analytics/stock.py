@@ -75,7 +75,9 @@ def stockouts_monthly_dc(
     )
 
 
-def stock_on_hand_by_month(spark: SparkSession, source: Source, *, as_of: date = date(REPORT_YEAR, 12, 31)) -> DataFrame:
+def stock_on_hand_by_month(
+    spark: SparkSession, source: Source, *, as_of: date = date(REPORT_YEAR, 12, 31)
+) -> DataFrame:
     """Stock per month, warehouse and category: each item's last snapshot of the month, summed over items."""
     world = World.open(spark, source)
     month_ends = (
@@ -92,9 +94,10 @@ def stock_on_hand_by_month(spark: SparkSession, source: Source, *, as_of: date =
 
 
 def item_stockout_streaks(spark: SparkSession, source: Source) -> DataFrame:
-    """From when to when each item was out of stock at each warehouse. A missing week or any other quantity ends a streak.
+    """From when to when each item was out of stock at each warehouse.
 
-    An item and warehouse has at most one snapshot per calendar day, which bounds the window.
+    A missing week or any other quantity ends a streak. An item and warehouse has at most one snapshot per calendar
+    day, which bounds the window.
     """
     timeline = Window.partitionBy(*PAIR).orderBy("d_date")
     empty = holds(F.col("inv_quantity_on_hand") == 0)

@@ -34,7 +34,12 @@ def silent_deployments(
 
 
 def overdue_obligations(
-    spark: SparkSession, source: Source, target: Target = None, *, as_of: date = BUSINESS_DATE, run_id: int | None = None
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    as_of: date = BUSINESS_DATE,
+    run_id: int | None = None,
 ) -> DataFrame:
     """Alert on the live obligations that are more than one working day past due."""
     late = OVERDUE_OBLIGATION.run(Workspace(spark, source, target), as_of, Policy(), run_id=run_id)

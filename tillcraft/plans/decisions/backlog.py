@@ -14,7 +14,7 @@ from tillcraft.plans.decisions.release import ORDER, RELEASE_ORDER, moved_orders
 from tillcraft.plans.decisions.return_effects import LINE
 from tillcraft.plans.decisions.returns import DECIDE_RETURN
 from tillcraft.plans.decisions.settlement import SETTLE
-from tillcraft.plans.ledger.actions import OUTBOX, plan_actions, updated_obligations
+from tillcraft.plans.ledger.actions import OBLIGATION_ACTIONS, OUTBOX, plan_actions, updated_obligations
 from tillcraft.plans.ledger.entries import OBLIGATIONS, obligations, verdicts
 from tillcraft.plans.ledger.history import latest_runs
 from tillcraft.plans.model.terms import Policy
@@ -35,15 +35,16 @@ def apply_order_transitions(spark: SparkSession, source: Source, target: Target
     history = verdicts(workspace.world).where(
         (F.col("recipe") == RELEASE_ORDER.name) & F.col("route").isin(*RELEASE_ORDER.reasons)
     )
-    decisions = materialize(latest_runs(history).select(subject_key("order_number").alias(ORDER), "subject", "run_id", "routes"))
+    decisions = materialize(latest_runs(history).withColumn(ORDER, subject_key("order_number")))
     moves = moved_orders(orders, decisions)
 
     step = workspace.step("order_transitions")
     write_moves(step, moves, orders.columns)
-    step.replace("rejected_transitions", moves.where("outcome = 'rejected'").select(ORDER, "run_id", "old_state", "wanted"))
+    rejected = moves.where("outcome = 'rejected'")
+    step.replace("rejected_transitions", rejected.select(ORDER, "run_id", "old_state", "wanted"))
     step.replace("unmatched_decisions", lookup(decisions, orders.select(ORDER), ORDER, "left_anti").drop(ORDER))
     step.publish()
-    return moves.select(ORDER, "old_state", "outcome", F.col("so_state").alias("new_state"), F.col("so_held_for").alias("held_for"))
+    return moves.select(ORDER, "old_state", "outcome", "new_state", "held_for")
 
 
 def plan_return_actions(
@@ -68,7 +69,12 @@ def plan_return_actions(
 
 
 def update_obligations(
-    spark: SparkSession, source: Source, target: Target = None, *, as_of: date = BUSINESS_DATE, policy: Policy = Policy()
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    as_of: date = BUSINESS_DATE,
+    policy: Policy = Policy(),
 ) -> DataFrame:
     """Fulfil, cancel and open obligations as the verdicts of inbound monitoring and settlement demand.
 
@@ -84,7 +90,7 @@ def update_obligations(
         .withColumns({LINE: subject_key("line_id"), "day": F.lit(as_of), "as_of": F.lit(utc_midnight(as_of))})
     )
     taken = lookup(taken, world["return_request_line"].select(LINE, "rl_way"), LINE)
-    wiring = [rule for rule in (*MONITOR_INBOUND.actions, *SETTLE.actions) if rule.action in ("expect", "fulfil", "cancel")]
+    wiring = [rule for rule in (*MONITOR_INBOUND.actions, *SETTLE.actions) if rule.action in OBLIGATION_ACTIONS]
     actions = materialize(plan_actions(taken, wiring, WorkingDays(world), policy).drop("sentence"))
 
     step = workspace.step("update_obligations", as_of=as_of)

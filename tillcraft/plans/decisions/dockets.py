@@ -1,7 +1,6 @@
 """What is up for decision, and as of when. Recipes are written against a docket, so the same rules judge a whole
 table on one day and a batch of events each on its own day."""
 
-import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -40,7 +39,7 @@ class Docket(ABC):
         return self._totals(cases.withColumn("_time", F.unix_date("day")), amounts, key).drop("_time")
 
     def totals_since(self, cases: DataFrame, amounts: DataFrame, key: str, dated: str, days_back: int) -> DataFrame:
-        """Add to cases the sums of their key's ``amounts`` that are ``dated`` from ``days_back`` before their day on."""
+        """Add to cases the sums of their key's ``amounts`` ``dated`` ``days_back`` before their day, or later."""
         first, last = self.span()
         counts_until = F.least(F.date_add(dated, days_back), last)
         amounts = amounts.where(F.col(dated) >= F.date_sub(first, days_back))
@@ -48,7 +47,7 @@ class Docket(ABC):
         return self._totals(cases.withColumn("_time", -F.unix_date("day")), amounts, key).drop("_time")
 
     def _totals(self, cases: DataFrame, amounts: DataFrame, key: str) -> DataFrame:
-        """Sum the amounts up to each case's ``_time``. Times are clamped to the span, so most of them collapse early."""
+        """Sum the amounts up to each case's ``_time``. Times are clamped to the span, so most of them merge early."""
         return totals_through(cases, amounts, [key], "_time")
 
 
@@ -96,18 +95,15 @@ class EventRuns(Docket):
         return lookup(candidates, self.events.select(F.col("event_key").alias(key)).distinct(), key, "left_semi")
 
     def cases(self, candidates: DataFrame, key: str) -> DataFrame:
-        return lookup(candidates, self.events.select("event_key", "event_day").toDF(key, "day").distinct(), key, "inner")
+        days = self.events.select("event_key", "event_day").distinct()
+        return lookup(candidates, days.toDF(key, "day"), key, "inner")
 
     def stamp(self, judged: DataFrame, key: str) -> DataFrame:
-        runs = self.events.select("event_key", "event_day", event_run_id("kind", "event_key", "event_time"), "event_time")
+        run_id = event_run_id("kind", "event_key", "event_time")
+        runs = self.events.select("event_key", "event_day", run_id, "event_time")
         return lookup(runs.toDF(key, "day", "run_id", "as_of"), judged, [key, "day"], "inner")
 
 
 def event_run_id(*identity: Column | str) -> Column:
     """The run that an event starts: a non-negative number that is the same whenever the event is replayed."""
     return F.shiftrightunsigned(F.xxhash64(*identity), 1)
-
-
-def stable_id(*identity: object) -> int:
-    """A non-negative 63-bit number that depends only on how the arguments print."""
-    return int.from_bytes(hashlib.sha256(repr(identity).encode()).digest()[:8]) >> 1

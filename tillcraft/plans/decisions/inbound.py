@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcraft.functions.dates import age_days, utc_date
-from tillcraft.functions.subjects import subject_key
+from tillcraft.functions.subjects import subject_key, subject_of
 from tillcraft.operators.stacking import first_true, stack
 from tillcraft.plans.decisions.dockets import Docket
+from tillcraft.plans.decisions.focus import with_ledger_of
 from tillcraft.plans.decisions.recipe import Recipe
 from tillcraft.plans.decisions.return_effects import LINE, LINE_SUBJECT, advance_lines
-from tillcraft.plans.ledger.actions import Action
+from tillcraft.plans.ledger.actions import SETTLEMENT_TERM, Action
 from tillcraft.plans.ledger.entries import live_line_obligations, verdicts
 from tillcraft.plans.model.terms import Policy, received_quantity
 from tillcraft.settings import BUSINESS_DATE
@@ -39,15 +40,17 @@ def monitor_inbound(
     return judged.select(LINE, "route", "qty_ok", "qty_bad", "days_open")
 
 
-def awaited_lines(world: World) -> DataFrame:
-    """The lines that await goods under a live obligation, ``since`` the oldest one, with their earlier ``reminders``."""
+def awaited_lines(world: World, docket: Docket) -> DataFrame:
+    """The docket's cases that await goods under a live obligation, ``since`` the oldest, with their ``reminders``."""
+    lines = docket.cases(world["return_request_line"].where(F.col("rl_state") == "awaiting_goods"), LINE)
+    world = with_ledger_of(world, lines, subject_of(LINE_SUBJECT))
     reminders = verdicts(world).where("recipe = 'monitor_inbound' AND route = 'remind'")
     traces = [
         live_line_obligations(world, ["inbound"]).select(LINE, "written_at"),
         reminders.select(subject_key("line_id").alias(LINE), "route"),
     ]
     waits = stack(traces).groupBy(LINE).agg(F.min("written_at").alias("since"), F.count("route").alias("reminders"))
-    return world["return_request_line"].where(F.col("rl_state") == "awaiting_goods").join(waits.dropna(), LINE)
+    return lines.join(waits.dropna(), LINE)
 
 
 def judge_inbound(world: World, docket: Docket, policy: Policy) -> DataFrame:
@@ -56,8 +59,8 @@ def judge_inbound(world: World, docket: Docket, policy: Policy) -> DataFrame:
         "qty_ok": received_quantity(lambda receipt: receipt["condition"] == "ok"),
         "qty_bad": received_quantity(lambda receipt: receipt["condition"] != "ok"),
     }
-    lines = docket.cases(awaited_lines(world).withColumns(quantities), LINE)
-    lines = lines.withColumn("days_open", age_days(utc_date("since"), F.col("day")))
+    days_open = age_days(utc_date("since"), F.col("day"))
+    lines = awaited_lines(world, docket).withColumns({**quantities, "days_open": days_open})
 
     routes = {
         "complete": F.col("qty_ok") >= F.col("rl_quantity"),
@@ -82,8 +85,8 @@ MONITOR_INBOUND = Recipe(
     actions=(
         Action(("complete",), "set_state", "goods_received"),
         Action(("complete",), "fulfil", "inbound"),
-        Action(("complete",), "expect", "credit_note", working_days="settlement_working_days", way="refund_after_return"),
-        Action(("complete",), "expect", "replacement", working_days="settlement_working_days", way="exchange"),
+        Action(("complete",), "expect", "credit_note", due=SETTLEMENT_TERM, way="refund_after_return"),
+        Action(("complete",), "expect", "replacement", due=SETTLEMENT_TERM, way="exchange"),
         Action(("damaged",), "review", "customer_care"),
         Action(("expired",), "set_state", "not_returned"),
         Action(("expired",), "cancel", "inbound"),

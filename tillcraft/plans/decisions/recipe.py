@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcraft.functions.dates import utc_midnight
+from tillcraft.functions.hashing import stable_id
 from tillcraft.functions.subjects import subject_of
 from tillcraft.functions.text import render_by
 from tillcraft.operators.workdays import WorkingDays
-from tillcraft.plans.decisions.dockets import BatchRun, Docket, stable_id
+from tillcraft.plans.decisions.dockets import BatchRun, Docket
 from tillcraft.plans.ledger.actions import OUTBOX, Action, plan_actions
 from tillcraft.plans.ledger.entries import verdict_table
 from tillcraft.plans.model.terms import Policy
@@ -79,7 +80,7 @@ class Recipe:
         run_id: int | None = None,
         result: str | None = None,
     ) -> DataFrame:
-        """Make one batch run, unless it was made before, and return its verdicts or what it added to table ``result``."""
+        """Make one batch run, unless it was made before, and return its verdicts or what it added to ``result``."""
         batch = self.batch(as_of, policy, keys, run_id)
         name = f"{self.name}/{batch.run_id}"
         if step := workspace.once(name, as_of=batch.as_of, keys=batch.keys, policy=asdict(policy)):
@@ -93,4 +94,6 @@ class Recipe:
         """A batch run. Without a ``run_id``, equal arguments mean a retry of the same run."""
         instant = as_of if isinstance(as_of, datetime) else utc_midnight(as_of)
         keys = None if keys is None else sorted(set(keys))
-        return BatchRun(instant, stable_id(self.name, instant.timestamp(), policy, keys) if run_id is None else run_id, keys)
+        if run_id is None:
+            run_id = stable_id(self.name, instant.timestamp(), policy, keys)
+        return BatchRun(instant, run_id, keys)

@@ -12,10 +12,11 @@ from tillcraft.operators.ranking import top_per_group
 from tillcraft.operators.stacking import each_true, first_true, stack
 from tillcraft.operators.transitions import takes_effect, transition_outcome
 from tillcraft.plans.decisions.dockets import BatchRun, Docket
+from tillcraft.plans.decisions.focus import focused
 from tillcraft.plans.decisions.recipe import Decided, Recipe
 from tillcraft.plans.ledger.actions import Action
 from tillcraft.plans.model.prices import is_off, priced_lines
-from tillcraft.plans.model.stock import in_outage, with_outages, with_stock
+from tillcraft.plans.model.stock import in_outage, stock_table, with_outages, with_stock
 from tillcraft.plans.model.terms import Policy, is_overdue, is_pending, open_amount
 from tillcraft.settings import BUSINESS_DATE
 from tillcraft.sources.scratch import materialize
@@ -71,17 +72,19 @@ def hold_evidence(
 
 
 def with_suspect_lines(world: World, docket: Docket, policy: Policy) -> World:
-    """The world plus ``suspect_lines``: those of the docket's orders that lack stock, are mispriced or may meet an outage.
+    """The world plus ``suspect_lines``: the docket's order lines that lack stock, are mispriced or may meet an outage.
 
     They are few, and all that verdicts and evidence need from the line, stock and price tables.
     """
-    lines = priced_lines(world["sales_line"], docket.narrow(_pending(world), ORDER), world)
+    orders = docket.narrow(_pending(world), ORDER)
+    near = _around(world, orders)
+    lines = priced_lines(near["sales_line"], orders, near)
     wrong_price = F.array_max(F.filter("prices", lambda price: is_off(price, policy.price_tolerance)))
     lines = lines.withColumns({"wrong_price": wrong_price, "unpriced": F.col("prices").isNull()})
-    lines = with_outages(with_stock(lines, world, "sl_item_sk", "sl_warehouse_sk", "on_hand"), world, "sl_warehouse_sk")
+    lines = with_outages(with_stock(lines, near, "sl_item_sk", "sl_warehouse_sk", "on_hand"), near, "sl_warehouse_sk")
 
     first, last = docket.span()
-    relevant = F.filter("outages", lambda outage: (outage["valid_from"] <= last) & (F.ifnull(outage["valid_to"], last) >= first))
+    relevant = F.filter("outages", lambda out: (out["valid_from"] <= last) & (F.ifnull(out["valid_to"], last) >= first))
     checked = lines.select(
         F.col("sl_order_number").alias(ORDER),
         "sl_line_no",
@@ -98,14 +101,17 @@ def judge_orders(world: World, docket: Docket, policy: Policy) -> DataFrame:
     # Lines with the same outages are counted together before they meet the days on which their order is judged.
     tallies = world["suspect_lines"].groupBy(ORDER, "outages")
     tallies = tallies.agg(
-        F.count("*").alias("lines"), F.count_if(F.col("missing") > 0).alias("short"), F.count_if("mispriced").alias("mispriced")
+        F.count("*").alias("lines"),
+        F.count_if(F.col("missing") > 0).alias("short"),
+        F.count_if("mispriced").alias("mispriced"),
     )
     short = F.when(in_outage(F.col("day")), F.col("lines")).otherwise(F.col("short"))
     findings = docket.cases(tallies, ORDER).groupBy(ORDER, "day")
     findings = findings.agg(F.sum(short).alias("n_short"), F.sum("mispriced").alias("n_price"))
 
     orders = docket.cases(_pending(world).select(ORDER, "so_customer_sk", "so_value"), ORDER)
-    invoices = world["sales_order"].where("inv_status = 'open'").select("so_customer_sk", "inv_due", F.lit(1).alias("n_due"))
+    invoices = world["sales_order"].where(F.col("inv_status") == "open")
+    invoices = invoices.select("so_customer_sk", "inv_due", F.lit(1).alias("n_due"))
     orders = docket.totals_before(orders, invoices, "so_customer_sk", "inv_due")
     orders = orders.join(findings, [ORDER, "day"], "left").fillna(0, ["n_short", "n_price", "n_due"])
 
@@ -134,17 +140,16 @@ def evidence(world: World, batch: BatchRun, rows: int) -> DataFrame:
     on_invoices = lookup(orders, _first_findings(overdue, ["so_customer_sk"], rows), "so_customer_sk", "inner")
     on_invoices = on_invoices.withColumns({"context": F.lit("overdue"), "route": F.lit("hold_ar")})
 
-    found = stack([on_lines, on_invoices]).select(
-        ORDER, "context", "row_no", "route", "ref", F.col("amount").cast(TOTAL), "total", (F.col("total") > rows).alias("truncated")
-    )
-    return batch.stamp(found, ORDER)
+    found = stack([on_lines, on_invoices])
+    found = found.select(ORDER, "context", "row_no", "route", "ref", F.col("amount").cast(TOTAL), "total")
+    return batch.stamp(found.withColumn("truncated", F.col("total") > rows), ORDER)
 
 
 def moved_orders(orders: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Each order after its decision (order number, ``run_id``, ``routes``), with ``old_state``, ``wanted`` and ``outcome``."""
+    """Each order with what its decision (``run_id``, ``routes``) ``wanted``, the ``outcome`` and its ``new_state``."""
     took = {route: F.array_contains("routes", route) for route in RELEASE_ORDER.reasons}
     held = took["hold_sales"] | took["hold_ar"]
-    department = first_true({"both": took["hold_sales"] & took["hold_ar"], "Sales": took["hold_sales"], "AR": took["hold_ar"]})
+    departments = {"both": took["hold_sales"] & took["hold_ar"], "Sales": took["hold_sales"], "AR": took["hold_ar"]}
     outcome = transition_outcome(ORDER_STATES, F.col("so_state"), F.col("wanted"), took["release_confirmed"] & ~held)
 
     def moved(column: str, new_value: Column) -> Column:
@@ -154,14 +159,16 @@ def moved_orders(orders: DataFrame, decisions: DataFrame) -> DataFrame:
         orders.join(decisions, ORDER, "left")
         .withColumn("wanted", first_true({"held": held, "released": F.col("routes").isNotNull()}))
         .withColumns({"outcome": outcome, "old_state": F.col("so_state")})
-        .withColumns({"so_state": moved("so_state", F.col("wanted")), "so_held_for": moved("so_held_for", department)})
+        .withColumn("new_state", moved("so_state", F.col("wanted")))
+        .withColumn("held_for", moved("so_held_for", first_true(departments)))
     )
 
 
 def write_moves(step: Step, moves: DataFrame, order_columns: Sequence[str]) -> None:
     """Add the next order table to a step, and append the applied moves to ``order_transitions``."""
-    applied = moves.where("outcome = 'applied'").withColumnsRenamed({"so_state": "new_state", "so_held_for": "held_for"})
-    step.replace("sales_order", moves.select(*order_columns))
+    orders = moves.withColumns({"so_state": F.col("new_state"), "so_held_for": F.col("held_for")})
+    applied = moves.where("outcome = 'applied'")
+    step.replace("sales_order", orders.select(*order_columns))
     step.append("order_transitions", applied.select(ORDER, "run_id", "old_state", "new_state", "held_for"))
 
 
@@ -169,6 +176,14 @@ def _pending(world: World) -> DataFrame:
     return world["sales_order"].where(is_pending())
 
 
+def _around(world: World, orders: DataFrame) -> World:
+    """The world narrowed to the lines and customers of some orders, and then to the items on those lines."""
+    of_orders = {"sales_line": {"sl_order_number": [ORDER]}, "customer_dim": {"c_customer_sk": ["so_customer_sk"]}}
+    of_lines = {"item_dim": {"i_item_sk": ["sl_item_sk"]}, stock_table(world): {"inv_item_sk": ["sl_item_sk"]}}
+    near = focused(world, orders, of_orders)
+    return near if near is world else focused(near, near["sales_line"].select("sl_item_sk").distinct(), of_lines)
+
+
 def _first_findings(findings: DataFrame, per: list[str], rows: int) -> DataFrame:
     totals = findings.groupBy(per).agg(F.count("*").alias("total"))
     return top_per_group(findings, per, ["ref"], rows, "row_no").join(totals, per)

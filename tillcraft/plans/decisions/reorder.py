@@ -34,8 +34,8 @@ def reorder_proposals(
     Publishes verdicts, hand-offs that await the buyer's approval, and ``purchase_proposals``. Their ids are negative,
     so that they cannot collide with those of the purchasing system.
     """
-    workspace = Workspace(spark, source, target)
-    return REORDER.run(workspace, as_of, policy, run_id=run_id, result=PROPOSALS).select(*PROPOSAL_COLUMNS, "proposal_id")
+    proposals = REORDER.run(Workspace(spark, source, target), as_of, policy, run_id=run_id, result=PROPOSALS)
+    return proposals.select(*PROPOSAL_COLUMNS, "proposal_id")
 
 
 def judge_cover(world: World, docket: Docket, policy: Policy) -> DataFrame:

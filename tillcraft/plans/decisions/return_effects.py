@@ -36,7 +36,8 @@ def moved_lines(lines: DataFrame, actions: DataFrame) -> DataFrame:
     asked = actions.where(F.col("action").isin("set_state", "decide_way")).groupBy(subject_key("line_id").alias(LINE))
     moves = asked.agg(F.min(F.struct("as_of", "route", "argument", "approver")).alias("move"))
     wanted, route = F.col("move.argument"), F.col("move.route")
-    moves_on = takes_effect(transition_outcome(LINE_STATES, F.col("rl_state"), wanted, F.col("move.approver").isNotNull()))
+    needs_approval = F.col("move.approver").isNotNull()
+    moves_on = takes_effect(transition_outcome(LINE_STATES, F.col("rl_state"), wanted, needs_approval))
     changes = {
         "rl_state": F.when(moves_on, wanted).otherwise(F.col("rl_state")),
         "rl_way": F.when(moves_on & route.isin(*MONEY_WAYS, *GOODS_WAYS), route).otherwise(F.col("rl_way")),

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tillcraft.functions.numbers import holds, or_zero, ratio, share_exceeds
 from tillcraft.operators.stacking import first_true, stack
 from tillcraft.plans.decisions.dockets import Docket
+from tillcraft.plans.decisions.focus import focused
 from tillcraft.plans.decisions.recipe import Recipe
 from tillcraft.plans.decisions.return_effects import LINE, LINE_SUBJECT, advance_lines
-from tillcraft.plans.ledger.actions import Action
+from tillcraft.plans.ledger.actions import SETTLEMENT_TERM, Action, Term
 from tillcraft.plans.model.phases import with_purchase
-from tillcraft.plans.model.stock import with_stock
+from tillcraft.plans.model.stock import stock_table, with_stock
 from tillcraft.plans.model.terms import (
     KEEP_WAYS,
     SEND_BACK_WAYS,
@@ -28,6 +29,7 @@ from tillcraft.sources.workspace import Workspace
 from tillcraft.sources.world import Source, Target, World
 
 REJECTIONS = ("reject_not_ours", "reject_late", "reject_abuse")
+CARE_TERM = Term("care_working_days", working_days=True)
 
 
 def decide_returns(
@@ -52,6 +54,14 @@ def decide_returns(
 def judge_requests(world: World, docket: Docket, policy: Policy) -> DataFrame:
     """Give each of the docket's received lines the first route that applies."""
     lines = docket.cases(world["return_request_line"].where(F.col("rl_state") == "received"), LINE)
+    links = {
+        "return_request_line": {"rl_request_number": ["rl_request_number"], "rl_customer_sk": ["rl_customer_sk"]},
+        "sales_line": {"sl_order_number": ["rr_order_number"], "sl_customer_sk": ["rl_customer_sk"]},
+        "sales_order": {"so_order_number": ["rr_order_number"]},
+        "customer_dim": {"c_customer_sk": ["rl_customer_sk"]},
+        stock_table(world): {"inv_item_sk": ["rl_item_sk", "rl_requested_variant_sk"]},
+    }
+    world = focused(world, lines, links)
     lines = docket.totals_since(lines, _turnover(world), "rl_customer_sk", "dated", policy.share_window_days)
     lines = with_request_value(with_purchase(lines, world), world)
     lines = with_stock(lines, world, "rl_item_sk", "c_center_sk", "item_stock")
@@ -78,7 +88,8 @@ def _turnover(world: World) -> DataFrame:
     returns = world["return_request_line"].where(F.col("rl_state") != "rejected")
     returns = returns.select("rl_customer_sk", "rr_requested_date", line_value())
     purchases = world["sales_line"].select("sl_customer_sk", "sl_sold_date", "sl_ext_sales_price")
-    return stack([returns.toDF("rl_customer_sk", "dated", "returned"), purchases.toDF("rl_customer_sk", "dated", "bought")])
+    head = ("rl_customer_sk", "dated")
+    return stack([returns.toDF(*head, "returned"), purchases.toDF(*head, "bought")])
 
 
 DECIDE_RETURN = Recipe(
@@ -98,13 +109,13 @@ DECIDE_RETURN = Recipe(
     actions=(
         Action(REJECTIONS, "set_state", "rejected"),
         Action(REJECTIONS, "notify_customer", "return-rejected"),
-        Action(("to_customer_care",), "decide_way", "settling", "customer_care", working_days="care_working_days"),
+        Action(("to_customer_care",), "decide_way", "settling", approver="customer_care", due=CARE_TERM),
         Action(KEEP_WAYS, "set_state", "settling"),
-        Action(("refund_no_return",), "expect", "credit_note", working_days="settlement_working_days"),
-        Action(("replacement_no_return",), "expect", "replacement", working_days="settlement_working_days"),
+        Action(("refund_no_return",), "expect", "credit_note", due=SETTLEMENT_TERM),
+        Action(("replacement_no_return",), "expect", "replacement", due=SETTLEMENT_TERM),
         Action(SEND_BACK_WAYS, "set_state", "awaiting_goods"),
         Action(SEND_BACK_WAYS, "notify_customer", "return-instructions"),
-        Action(SEND_BACK_WAYS, "expect", "inbound", days="reminder_days"),
+        Action(SEND_BACK_WAYS, "expect", "inbound", due=Term("reminder_days")),
     ),
     effects=advance_lines,
 )

@@ -6,13 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcraft.functions.subjects import subject_of
 from tillcraft.operators.joins import lookup
 from tillcraft.operators.stacking import each_true
 from tillcraft.operators.workdays import WorkingDays
 from tillcraft.plans.decisions.dockets import Docket
+from tillcraft.plans.decisions.focus import with_ledger_of
 from tillcraft.plans.decisions.recipe import Decided, Recipe
 from tillcraft.plans.decisions.return_effects import LINE, LINE_SUBJECT, advance_lines
-from tillcraft.plans.ledger.actions import Action
+from tillcraft.plans.ledger.actions import SETTLEMENT_TERM, Action
 from tillcraft.plans.ledger.entries import live_line_obligations
 from tillcraft.plans.model.terms import GOODS_WAYS, MONEY_WAYS, Policy
 from tillcraft.settings import BUSINESS_DATE
@@ -41,17 +43,18 @@ def settle_returns(
     return SETTLE.run(Workspace(spark, source, target), as_of, policy, keys, run_id).select(LINE, "route", "max_late")
 
 
-def settling_lines(world: World) -> DataFrame:
-    """The lines that wait for their settlement documents."""
-    return world["return_request_line"].where(F.col("rl_state").isin("settling", "goods_received"))
+def settling_lines(world: World, docket: Docket) -> DataFrame:
+    """The docket's cases that wait for their settlement documents."""
+    return docket.cases(world["return_request_line"].where(F.col("rl_state").isin("settling", "goods_received")), LINE)
 
 
 def judge_settlement(world: World, docket: Docket, policy: Policy) -> DataFrame:
     """Route the docket's settling lines. ``max_late`` is in working days, from the earliest live due date."""
+    lines = settling_lines(world, docket)
+    world = with_ledger_of(world, lines, subject_of(LINE_SUBJECT))
     awaited = [F.bool_or(F.col("kind") == kind).alias(f"awaits_{kind}") for kind in DOCUMENT_IDS]
     owed = live_line_obligations(world, list(DOCUMENT_IDS)).groupBy(LINE).agg(F.min("due").alias("due"), *awaited)
-    lines = lookup(docket.cases(settling_lines(world), LINE), owed, LINE)
-    lines = WorkingDays(world).count_between(lines, F.col("due"), F.col("day"), "max_late")
+    lines = WorkingDays(world).count_between(lines.join(owed, LINE, "left"), F.col("due"), F.col("day"), "max_late")
 
     has = {kind: F.col(column).isNotNull() for kind, column in DOCUMENT_IDS.items()}
     for_money, for_goods = F.col("rl_way").isin(*MONEY_WAYS), F.col("rl_way").isin(*GOODS_WAYS)
@@ -71,7 +74,7 @@ def _take_effect(step: Step, decided: Decided) -> None:
     overdue = decided.verdicts.where(F.col("route").isin("money_overdue", "goods_overdue"))
     reviews = overdue.groupBy(LINE, "route").agg(F.max_by("run_id", "as_of").alias("run_id"))
     open_ones = lookup(live_line_obligations(decided.world, list(DOCUMENT_IDS)), reviews, LINE, "inner")
-    step.append("settle_details", open_ones.select("run_id", "subject", "route", "entry_id", "kind", "due", "state"))
+    step.append("settle_details", open_ones.select("run_id", "subject", "route", "entry_id", "kind", "due").distinct())
     advance_lines(step, decided)
 
 
@@ -89,7 +92,7 @@ SETTLE = Recipe(
     },
     actions=(
         Action(("credit_note_issued",), "fulfil", "credit_note"),
-        Action(("credit_note_issued",), "expect", "payment", working_days="settlement_working_days"),
+        Action(("credit_note_issued",), "expect", "payment", due=SETTLEMENT_TERM),
         Action(("money_received",), "fulfil", "payment"),
         Action(("goods_shipped",), "fulfil", "replacement"),
         Action(("money_overdue",), "review", "finance"),

@@ -60,7 +60,8 @@ def judge_lapsed(world: World, docket: Docket, policy: Policy) -> DataFrame:
     bands = world["customer_dim"].select("ib_lower_bound").dropna().distinct()
     premium_from = bands.orderBy(F.desc("ib_lower_bound")).limit(PREMIUM_BANDS).agg(F.min("ib_lower_bound")).scalar()
     offer = first_true({"premium": F.col("ib_lower_bound") >= premium_from}, otherwise="standard")
-    return eligible.withColumns({"route": offer, "mail_quarter": F.format_string("%d-Q%d", F.year(day), F.quarter(day))})
+    quarter = F.format_string("%d-Q%d", F.year(day), F.quarter(day))
+    return eligible.withColumns({"route": offer, "mail_quarter": quarter})
 
 
 def _record_mails(step: Step, decided: Decided) -> None:

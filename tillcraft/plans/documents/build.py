@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcraft.functions.numbers import money_sum
-from tillcraft.operators.stacking import stack_labelled
+from tillcraft.operators.stacking import summarize_each
 from tillcraft.plans.documents.customers import home_warehouses
 from tillcraft.plans.documents.invoices import PAYMENT_DAYS, invoices_for
 from tillcraft.plans.documents.orders import DOCUMENT_KEY, order_headers, order_lines
@@ -61,7 +61,7 @@ def build_document_world(
         prints = fingerprints({table: built[table] for table in tables}).collect()
         step.adopt(built, tables)
         step.publish(fingerprints={row.table_name: row.fingerprint for row in prints})
-    return stack_labelled("step", {table: _summary(workspace.world[table], *terms) for table, terms in SUMMARIES.items()})
+    return _summary(workspace.world)
 
 
 def _build(build: Workspace, as_of: date, price_year: int) -> World:
@@ -86,9 +86,9 @@ def _customer_centers(world: World) -> DataFrame:
     return home_warehouses(world["order_lines"]).join(world["customer_dim"], "c_customer_sk", "left_semi")
 
 
-def _summary(table: DataFrame, amount: str, day: str) -> DataFrame:
-    return table.agg(
-        F.count("*").alias("row_count"),
-        money_sum(F.expr(amount)).alias("amount"),
-        F.max(F.expr(day).cast("date")).alias("last_date"),
-    )
+def _summary(world: World) -> DataFrame:
+    steps = {
+        table: world[table].selectExpr(f"{amount} AS amount", f"{day} AS day")
+        for table, (amount, day) in SUMMARIES.items()
+    }
+    return summarize_each("step", steps, money_sum("amount").alias("amount"), F.max("day").alias("last_date"))

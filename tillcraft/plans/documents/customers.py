@@ -16,7 +16,7 @@ def assign_customer_centers(spark: SparkSession, source: Source, target: Target
     warehouse changed. A customer without lines has no home warehouse.
     """
     workspace = Workspace(spark, source, target)
-    lines = workspace.world["sales_line"].select("sl_customer_sk", "sl_warehouse_sk").toDF("customer_sk", "warehouse_sk")
+    lines = workspace.world["sales_line"].selectExpr("sl_customer_sk customer_sk", "sl_warehouse_sk warehouse_sk")
     customers = workspace.world["customer_dim"].join(materialize(home_warehouses(lines)), "c_customer_sk", "left")
     center, email = F.col("center_sk"), mail_address("c_customer_sk")
 

@@ -10,7 +10,7 @@ from tillcraft.sources.world import Source, World
 
 
 def document_flow(spark: SparkSession, source: Source) -> DataFrame:
-    """The distinct links from orders to requests, from requests to their documents, and from credit notes to refunds."""
+    """The distinct links from orders to requests, from those to their documents, and from credit notes to refunds."""
     links = _links(World.open(spark, source)).select("source.*", "target.*")
     return links.toDF("pred_kind", "pred_id", "succ_kind", "succ_id").distinct()
 
@@ -22,14 +22,15 @@ def document_lineage(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def document_period_matrix(spark: SparkSession, source: Source) -> DataFrame:
-    """Invoices by the quarter of their order and their own, and refunds by the quarter of their credit note and their own."""
+    """Invoices and refunds by their own quarter and by that of the order or credit note before them."""
     world = World.open(spark, source)
     invoices = world["sales_order"].dropna(subset="inv_invoice_id").select("so_placed_date", "inv_issued", "inv_amount")
     refunds = world["return_request_line"].dropna(subset=["cn_credit_note_id", "rp_payment_id"])
     flows = {"invoice": invoices, "refund": refunds.select("cn_issued_date", "rp_paid_date", "rp_amount")}
     return (
         stack_labelled("flow", {name: rows.toDF("earlier", "later", "amount") for name, rows in flows.items()})
-        .groupBy("flow", F.trunc("earlier", "quarter").alias("from_quarter"), F.trunc("later", "quarter").alias("to_quarter"))
+        .withColumns({"from_quarter": F.trunc("earlier", "quarter"), "to_quarter": F.trunc("later", "quarter")})
+        .groupBy("flow", "from_quarter", "to_quarter")
         .agg(F.count("*").alias("documents"), money_sum("amount").alias("amount"))
     )
 

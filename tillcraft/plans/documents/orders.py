@@ -64,8 +64,8 @@ def order_lines(world: World) -> DataFrame:
     """The complete sale lines of the world's ``orders``, numbered by item. An undated line takes the order's date."""
     sales = with_day(shipped_sales(world).where(is_complete()), world, "sold_date")
     headers = world["orders"].select(*DOCUMENT_KEY, "customer_sk", "placed_date")
-    lines = lookup(sales.withColumn("document_number", _document_number()).drop("customer_sk"), headers, DOCUMENT_KEY, "inner")
-    lines = lines.select(
+    sales = sales.withColumn("document_number", _document_number()).drop("customer_sk")
+    lines = lookup(sales, headers, DOCUMENT_KEY, "inner").select(
         *DOCUMENT_KEY,
         "item_sk",
         "quantity",
@@ -75,7 +75,8 @@ def order_lines(world: World) -> DataFrame:
         F.coalesce("sold_date", "placed_date").alias("sold_date"),
         "customer_sk",
     )
-    return number_within(lines, DOCUMENT_KEY, ["item_sk"], "line_no").withColumn("line_no", F.col("line_no").cast("int"))
+    numbered = number_within(lines, DOCUMENT_KEY, ["item_sk"], "line_no")
+    return numbered.withColumn("line_no", F.col("line_no").cast("int"))
 
 
 def shipped_sales(world: World) -> DataFrame:

@@ -19,7 +19,9 @@ PRICE_YEAR = 2024
 PRIOR_YEAR_LEVEL = Decimal("0.97")
 
 
-def build_price_list(spark: SparkSession, source: Source, target: Target = None, *, year: int = PRICE_YEAR) -> DataFrame:
+def build_price_list(
+    spark: SparkSession, source: Source, target: Target = None, *, year: int = PRICE_YEAR
+) -> DataFrame:
     """Publish and return the ``price_list`` that the order lines imply; see :func:`price_list`."""
     workspace = Workspace(spark, source, target)
     if step := workspace.once("price_list", year=year):
@@ -73,7 +75,8 @@ def reprice_recent_orders(
     line_key = ["sl_order_number", "sl_line_no"]
     recent = world["sales_order"].where(F.col("so_placed_date") > F.lit(placed_after))
     lines = priced_lines(world["sales_line"], recent, world).withColumn("price", applicable_price())
-    lines = materialize(lines.select(*line_key, "sl_unit_price", "price", (F.col("price") * F.col("sl_quantity")).alias("amount")))
+    amount = (F.col("price") * F.col("sl_quantity")).alias("amount")
+    lines = materialize(lines.select(*line_key, "sl_unit_price", "price", amount))
     orders = materialize(
         lines.groupBy("sl_order_number")
         .agg(
@@ -86,9 +89,10 @@ def reprice_recent_orders(
     )
 
     new_prices = lookup(lines, orders, "sl_order_number", "left_semi").select(*line_key, "price", "amount")
+    new_prices = new_prices.toDF(*line_key, "sl_unit_price", "sl_ext_sales_price")
     new_values = orders.select("sl_order_number", "new_value").toDF("so_order_number", "so_value")
     step = workspace.step("reprice", placed_after=placed_after, value_cap=value_cap)
-    step.replace("sales_line", patch(world["sales_line"], new_prices.toDF(*line_key, "sl_unit_price", "sl_ext_sales_price"), line_key))
+    step.replace("sales_line", patch(world["sales_line"], new_prices, line_key))
     step.replace("sales_order", patch(world["sales_order"], new_values, "so_order_number"))
     step.publish()
     return recent.join(orders, F.col("so_order_number") == F.col("sl_order_number")).select(

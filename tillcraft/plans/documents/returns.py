@@ -36,7 +36,7 @@ DOCUMENT_COLUMNS = {
 def build_return_requests(
     spark: SparkSession, source: Source, target: Target = None, *, as_of: date = BUSINESS_DATE
 ) -> DataFrame:
-    """Publish numbered ``return_requests`` and ``return_lines`` from the returns of delivered sales; return the lines."""
+    """Publish numbered ``return_requests`` and ``return_lines`` for returns of delivered sales; return the lines."""
     workspace = Workspace(spark, source, target)
     if step := workspace.once("return_lines", as_of=as_of):
         write_return_requests(step, as_of)
@@ -48,7 +48,7 @@ def write_return_requests(step: Step, as_of: date) -> None:
     """Add both request tables to a step. The returns of one order on one day make up a request."""
     request = ["requested_date", *SOLD_ORDER]
     lines = number_rows(_requested_returns(step.world, as_of), [*request, "item_sk"], "line_id", FIRST_LINE_ID)
-    headers = lines.groupBy(*request).agg(F.min("customer_sk").alias("customer_sk"), F.min("line_id").alias("first_line"))
+    headers = lines.groupBy(*request, "customer_sk").agg(F.min("line_id").alias("first_line"))
     headers = number_rows(headers, ["first_line"], "request_number")
     lines = lookup(lines, headers.drop("customer_sk"), request, "inner").select(
         *SALE_KEY,
@@ -72,7 +72,8 @@ def build_return_documents(spark: SparkSession, source: Source, target: Target =
         documents = _documents_of(workspace.world["return_request_line"])
         numbered = number_within(documents, ["doc_kind"], ["rl_line_id", "condition"], "doc_no")
         tables = {
-            kind: numbered.where(F.col("doc_kind") == kind).select(*head, *own) for kind, own in DOCUMENT_COLUMNS.items()
+            kind: numbered.where(F.col("doc_kind") == kind).select(*head, *columns)
+            for kind, columns in DOCUMENT_COLUMNS.items()
         }
         notes = tables["credit_note"].select("rl_line_id", F.col("doc_no").alias("credit_note_no"))
         tables["refund_payment"] = tables["refund_payment"].join(notes, "rl_line_id")
@@ -91,7 +92,7 @@ def classify_return_history(
     Stock and return shares of the past are unknown, so the rules that need them are left out.
     """
     world = World.open(spark, source)
-    delivered = world["sales_order"].select(F.col("so_order_number").alias("rr_order_number"), "so_delivered_date").dropna()
+    delivered = world["sales_order"].selectExpr("so_order_number AS rr_order_number", "so_delivered_date").dropna()
     lines = world["return_request_line"].where(F.col("rr_requested_date") <= F.lit(as_of))
     lines = with_request_value(lookup(lines, delivered, "rr_order_number", "inner"), world)
 

@@ -14,15 +14,16 @@ from tillcraft.sources.world import Source, World
 def sample_orders(spark: SparkSession, source: Source, *, n: int = 150, salt: str = "audit") -> DataFrame:
     """A repeatable, uniform sample of exactly ``n`` orders. A smaller sample is the start of a larger one."""
     orders = World.open(spark, source)["sales_order"].select("so_order_number", "so_state", "so_value")
-    return exact_sample(orders, ["so_order_number"], n, salt).select("so_order_number", "draw_no", "so_state", "so_value")
+    drawn = exact_sample(orders, ["so_order_number"], n, salt)
+    return drawn.select("so_order_number", "draw_no", "so_state", "so_value")
 
 
 def orders_until_target(spark: SparkSession, source: Source, *, share: Decimal = Decimal("0.5")) -> DataFrame:
     """Each customer's most recently delivered orders, until they make up ``share`` of the value of all of them."""
     orders = World.open(spark, source)["sales_order"].where("so_state = 'released' AND so_delivered_date IS NOT NULL")
     orders = orders.select("so_order_number", "so_customer_sk", "so_delivered_date", "so_value")
-    targets = orders.groupBy("so_customer_sk").agg((F.sum("so_value") * F.lit(share)).alias("target"))
+    target = F.col("group_value") * F.lit(share)
     newest_first = [F.col("so_delivered_date").desc(), "so_order_number"]
-    return take_until(orders, ["so_customer_sk"], newest_first, "so_value", targets).select(
+    return take_until(orders, ["so_customer_sk"], newest_first, "so_value", target).select(
         "so_order_number", "so_customer_sk", "position", F.col("running_value").cast(TOTAL)
     )

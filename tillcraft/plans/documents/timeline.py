@@ -28,17 +28,19 @@ SETTLEMENT_DATES = {"credit_note": "cn_issued_date", "payment": "rp_paid_date",
 def build_event_timeline(
     spark: SparkSession, source: Source, target: Target = None, *, zone: str = BUSINESS_ZONE, feed_id: int = 1
 ) -> DataFrame:
-    """Publish and return ``event_timeline``, numbered in time order, and export it as CSV in the shape of the event feed.
+    """Publish and return ``event_timeline``, numbered in time order, and export it as CSV shaped like the event feed.
 
     Documents have dates only, so each event gets a repeatable minute within the business hours of ``zone``.
     """
     workspace = Workspace(spark, source, target)
     if step := workspace.once("event_timeline", zone=zone, feed_id=feed_id):
-        events = number_rows(_timed(_dated_events(workspace.world), zone), ["event_at", "kind", "event_key", "source"], "seq")
+        events = _timed(_dated_events(workspace.world), zone)
+        events = number_rows(events, ["event_at", "kind", "event_key", "source"], "seq")
         timeline = events.withColumn("payload", F.format_string('{"%s": %d}', key_field(), "event_key"))
         local_time = text_with_offset("event_at", zone).alias("event_at")
+        feed = timeline.select(F.lit(feed_id).alias("feed_id"), "seq", "kind", local_time, "payload")
         step.replace("event_timeline", timeline)
-        step.export("event_timeline", timeline.select(F.lit(feed_id).alias("feed_id"), "seq", "kind", local_time, "payload"), ["seq"])
+        step.export("event_timeline", feed, ["seq"])
         step.publish()
     return workspace.world["event_timeline"]
 
@@ -55,7 +57,8 @@ def _dated_events(world: World) -> DataFrame:
     of_line = F.when(state == "received", F.array(events("line", F.array("rr_requested_date")))).when(
         state.isin("awaiting_goods", "goods_received", "settling"), under_way
     )
-    lines = world["return_request_line"].select("rl_line_id", F.inline(of_line)).select("source", "rl_line_id", F.explode("days"))
+    lines = world["return_request_line"].select("rl_line_id", F.inline(of_line))
+    lines = lines.select("source", "rl_line_id", F.explode("days"))
     orders = world["sales_order"].where(is_pending()).select(F.lit("order"), "so_order_number", "so_placed_date")
     return stack(rows.toDF("source", "event_key", "event_date") for rows in (orders, lines)).dropna(subset="event_date")
 

@@ -14,6 +14,7 @@ from tillcraft.plans.ledger.entries import LIVE_STATES, OBLIGATION_COLUMNS
 from tillcraft.plans.model.terms import Policy
 
 OUTBOX = "outbox"
+OBLIGATION_ACTIONS = ("expect", "fulfil", "cancel")
 
 # What each action would do, in words.
 SENTENCES = {
@@ -32,35 +33,51 @@ SENTENCES = {
 
 
 @dataclass(frozen=True)
-class Action:
-    """What to do for the verdicts on some routes, and only for lines resolved in ``way`` if that is given.
+class Term:
+    """How soon an action is due: in as many calendar or working days as the policy's ``field`` says."""
+
+    field: str
+    working_days: bool = False
+
+
+SETTLEMENT_TERM = Term("settlement_working_days", working_days=True)
 
-    ``days`` or ``working_days`` names the field of the policy that says how soon it is due.
-    """
+
+@dataclass(frozen=True)
+class Action:
+    """What to do for the verdicts on some routes, and only for lines resolved in ``way`` if that is given."""
 
     routes: tuple[str, ...]
     action: str
     argument: str | None = None
     approver: str | None = None
-    days: str | None = None
-    working_days: str | None = None
+    due: Term | None = None
     way: str | None = None
 
-    def planned(self, policy: Policy) -> Column:
-        """This action as a struct if it applies to the verdict in the row, else null."""
-        texts = [F.lit(getattr(self, name)).cast("string").alias(name) for name in ("action", "argument", "approver")]
-        terms = {name: getattr(self, name) for name in ("days", "working_days")}
-        numbers = [F.lit(term and getattr(policy, term)).cast("int").alias(name) for name, term in terms.items()]
-        applies = F.col("route").isin(*self.routes)
-        return F.when(applies & (F.col("rl_way") == self.way) if self.way else applies, F.struct(*texts, *numbers))
+    def applies(self) -> Column:
+        """Whether the verdict in the row calls for this action."""
+        on_route = F.col("route").isin(*self.routes)
+        return on_route & (F.col("rl_way") == self.way) if self.way else on_route
+
+    def details(self, policy: Policy) -> Column:
+        """This action as a constant struct."""
+        terms = {"days": None, "working_days": None}
+        if self.due:
+            terms["working_days" if self.due.working_days else "days"] = getattr(policy, self.due.field)
+        texts = {"action": self.action, "argument": self.argument, "approver": self.approver}
+        return F.struct(
+            *[F.lit(text).cast("string").alias(name) for name, text in texts.items()],
+            *[F.lit(days).cast("int").alias(name) for name, days in terms.items()],
+        )
 
 
 def plan_actions(verdicts: DataFrame, wiring: Sequence[Action], workdays: WorkingDays, policy: Policy) -> DataFrame:
-    """Fan verdicts out into outbox rows with approver, due date and a sentence. Terms count from the verdict's ``day``."""
+    """Fan verdicts out into outbox rows with approver, due date and a sentence. Terms count from their ``day``."""
     verdict = ("run_id", "recipe", "as_of", "subject", "route")
-    actions = verdicts.select(*verdict, "day", F.inline(F.array_compact(F.array(*[rule.planned(policy) for rule in wiring]))))
+    planned = F.array_compact(F.array(*[F.when(rule.applies(), rule.details(policy)) for rule in wiring]))
+    actions = verdicts.select(*verdict, "day", F.inline(planned))
     due = F.date_add("day", "days")
-    if any(rule.working_days for rule in wiring):
+    if any(rule.due and rule.due.working_days for rule in wiring):
         actions = workdays.shift(actions, F.col("day"), F.col("working_days"), "working_due")
         due = F.coalesce(due, "working_due")
     sentence = F.concat_ws(
@@ -83,11 +100,12 @@ def updated_obligations(obligations: DataFrame, actions: DataFrame) -> DataFrame
     ending = F.when(F.bool_or(action == "fulfil"), "fulfilled").otherwise("cancelled")
     endings = actions.where(action.isin("fulfil", "cancel")).groupBy(about).agg(ending.alias("ending"))
     ends = F.col("ending").isNotNull() & F.col("state").isin(*LIVE_STATES)
-    existing = lookup(obligations, endings, about).withColumns(
-        {"state": F.when(ends, F.col("ending")).otherwise(F.col("state")), "change": F.when(ends, "ended").otherwise("kept")}
-    )
+    state = F.when(ends, F.col("ending")).otherwise(F.col("state"))
+    change = F.when(ends, "ended").otherwise("kept")
+    existing = lookup(obligations, endings, about).withColumns({"state": state, "change": change})
 
-    expected = actions.where(action == "expect").groupBy(about).agg(F.min("due").alias("due"), F.min("as_of").alias("written_at"))
+    expected = actions.where(action == "expect").groupBy(about)
+    expected = expected.agg(F.min("due").alias("due"), F.min("as_of").alias("written_at"))
     opened = expected.join(obligations.select(about).distinct(), about, "left_anti")
     opened = opened.withColumns({"state": F.lit("open"), "change": F.lit("opened")})
     return stack([existing, opened]).select(*OBLIGATION_COLUMNS, "change")

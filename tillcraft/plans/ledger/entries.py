@@ -1,4 +1,4 @@
-"""Reading the ledger. ``run_ledger`` holds what earlier systems wrote; the jobs here write tables of their own beside it."""
+"""Reading the ledger: ``run_ledger`` holds what earlier systems wrote, and the jobs here write tables beside it."""
 
 from collections.abc import Sequence
 
@@ -36,14 +36,13 @@ def verdicts(world: World) -> DataFrame:
 
 def obligations(world: World) -> DataFrame:
     """Each obligation once, in its current state. Those opened here have no ``entry_id``."""
-    if OBLIGATIONS in world:
-        return world[OBLIGATIONS].select(*OBLIGATION_COLUMNS)
-    return entries(world, "obligation").select(*OBLIGATION_COLUMNS).distinct()
+    rows = _obligation_rows(world)
+    return rows if OBLIGATIONS in world else rows.distinct()
 
 
 def live_line_obligations(world: World, kinds: Sequence[str]) -> DataFrame:
-    """The live obligations of some kinds that concern a return line, with its ``rl_line_id``."""
-    live = obligations(world).where(F.col("state").isin(*LIVE_STATES) & F.col("kind").isin(*kinds))
+    """The live obligations of some kinds that concern a return line, with its ``rl_line_id``. Rows may be repeated."""
+    live = _obligation_rows(world).where(F.col("state").isin(*LIVE_STATES) & F.col("kind").isin(*kinds))
     return live.withColumn("rl_line_id", subject_key("line_id")).dropna(subset="rl_line_id")
 
 
@@ -51,3 +50,8 @@ def mails(world: World) -> DataFrame:
     """The win-back mails that went out, as ``c_customer_sk`` and ``written_at``."""
     earlier = entries(world, "mail").select(subject_key("customer_sk").alias("c_customer_sk"), "written_at")
     return earlier.unionByName(world[MAILS].select(earlier.columns)) if MAILS in world else earlier
+
+
+def _obligation_rows(world: World) -> DataFrame:
+    rows = world[OBLIGATIONS] if OBLIGATIONS in world else entries(world, "obligation")
+    return rows.select(*OBLIGATION_COLUMNS)

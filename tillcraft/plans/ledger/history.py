@@ -44,7 +44,8 @@ def record_verdicts(
     backfill = f"verdicts_before/{cutover.isoformat()}"
     if not workspace.finished(backfill):
         merge_verdicts(workspace, written.where(written_at < F.lit(cutover)), backfill)
-    merge_verdicts(workspace, written.where(written_at >= F.lit(cutover - timedelta(days=overlap_days))), "recent_verdicts")
+    recent = written.where(written_at >= F.lit(cutover - timedelta(days=overlap_days)))
+    merge_verdicts(workspace, recent, "recent_verdicts")
     return workspace.world[HISTORY]
 
 
@@ -82,17 +83,19 @@ def current_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     return current.select("recipe", "subject", F.explode("routes").alias("route"), "run_id", "as_of")
 
 
-def diff_verdicts(spark: SparkSession, source: Source, *, since: datetime = datetime(2025, 12, 29, tzinfo=UTC)) -> DataFrame:
+def diff_verdicts(
+    spark: SparkSession, source: Source, *, since: datetime = datetime(2025, 12, 29, tzinfo=UTC)
+) -> DataFrame:
     """How the verdicts from ``since`` on differ from those before; see :func:`compare_verdicts`."""
     history = verdicts(World.open(spark, source))
     return compare_verdicts(history.where(F.col("as_of") < F.lit(since)), history.where(F.col("as_of") >= F.lit(since)))
 
 
 def compare_verdicts(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """The subjects whose latest routes are ``missing`` from the actual verdicts, ``extra`` in them, or ``different``."""
+    """The subjects whose latest routes are ``missing`` from the actual verdicts, ``extra`` in them or ``different``."""
     key = ["recipe", "subject"]
-    sides = {"expected_routes": expected, "actual_routes": actual}
-    left, right = (latest_runs(rows).select(*key, F.array_join("routes", ",").alias(name)) for name, rows in sides.items())
+    left = latest_runs(expected).select(*key, F.array_join("routes", ",").alias("expected_routes"))
+    right = latest_runs(actual).select(*key, F.array_join("routes", ",").alias("actual_routes"))
     agree = F.col("expected_routes") == F.col("actual_routes")
     return differences(left, right, key, agree, only_left="missing", only_right="extra")
 

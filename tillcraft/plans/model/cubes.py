@@ -107,7 +107,11 @@ def calendar_drill(spark: SparkSession, source: Source, *, grains: Sequence[str]
         World.open(spark, source)
         .dated("sales_fact")
         .groupBy("channel", "order_number", "d_date")
-        .agg(F.sum("ext_sales_price").alias("revenue"), F.sum("quantity").alias("quantity"), F.count("*").alias("lines"))
+        .agg(
+            F.sum("ext_sales_price").alias("revenue"),
+            F.sum("quantity").alias("quantity"),
+            F.count("*").alias("lines"),
+        )
     )
     starts = F.create_map(*[part for grain in grains for part in (F.lit(grain), period_start(F.col("d_date"), grain))])
     return (

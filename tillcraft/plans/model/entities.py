@@ -46,7 +46,8 @@ ENTITIES = {
         reason_sk; return_quantity quantity; return_amt amount""",
     ),
     "snapshot": Entity(
-        "inventory", "inv_date_sk date_sk; inv_item_sk item_sk; inv_warehouse_sk warehouse_sk; inv_quantity_on_hand on_hand"
+        "inventory",
+        "inv_date_sk date_sk; inv_item_sk item_sk; inv_warehouse_sk warehouse_sk; inv_quantity_on_hand on_hand",
     ),
     "calendar_day": Entity(
         "date_dim",
@@ -72,7 +73,9 @@ ENTITIES = {
     ),
     "warehouse": Entity("master_data", "sk warehouse_sk; name warehouse", "warehouse_sk", "kind = 'warehouse'"),
     "reason": Entity("master_data", "sk reason_sk; rtrim(name) reason", "reason_sk", "kind = 'reason'"),
-    "outage": Entity("master_data", "parent_sk warehouse_sk; valid_from; valid_to; name cause", where="kind = 'outage'"),
+    "outage": Entity(
+        "master_data", "parent_sk warehouse_sk; valid_from; valid_to; name cause", where="kind = 'outage'"
+    ),
     "list_price": Entity("item_dim", "i_item_sk item_sk; channel; valid_from; valid_to; price", unnest="list_prices"),
     "agreed_price": Entity(
         "customer_dim", "c_customer_sk customer_sk; item_sk; valid_from; valid_to; price", unnest="agreed_prices"

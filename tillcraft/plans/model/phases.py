@@ -78,7 +78,7 @@ def customer_phases(
         [
             debts.select(F.col("so_customer_sk").alias("c_customer_sk"), F.lit(True).alias("owes")),
             returns.select(F.col("rl_customer_sk").alias("c_customer_sk"), line_value().alias("returned")),
-            purchases.select(F.col("sl_customer_sk").alias("c_customer_sk"), F.col("sl_ext_sales_price").alias("bought")),
+            purchases.select("sl_customer_sk", "sl_ext_sales_price").toDF("c_customer_sk", "bought"),
         ]
     )
     totals = activity.groupBy("c_customer_sk").agg(

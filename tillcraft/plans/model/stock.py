@@ -28,17 +28,16 @@ def inventory_paths(world: World) -> list[str] | None:
     return None if "inventory" in world.frames else [part.path for part in world.parts["inventory"]]
 
 
-def current_stock(world: World) -> DataFrame:
-    """The newest snapshots: from the streamed position table if one follows this inventory, else computed."""
-    if POSITION_TABLE in world and world.marks.get(POSITION_TABLE) == inventory_paths(world):
-        return world[POSITION_TABLE]
-    return newest_snapshots(world["inventory"])
+def stock_table(world: World) -> str:
+    """Where to find current stock: in the streamed position table if one follows this inventory, else in the latter."""
+    streamed = POSITION_TABLE in world and world.marks.get(POSITION_TABLE) == inventory_paths(world)
+    return POSITION_TABLE if streamed else "inventory"
 
 
 def with_stock(rows: DataFrame, world: World, item: str, warehouse: str, name: str) -> DataFrame:
     """Add the current stock of the item and warehouse in those columns; null without a snapshot or a quantity."""
-    stock = current_stock(world).select(*PAIR, "inv_quantity_on_hand").toDF(item, warehouse, name)
-    return lookup(rows, stock, [item, warehouse])
+    stock = newest_snapshots(world[stock_table(world)]).drop("inv_date_sk")
+    return lookup(rows, stock.toDF(item, warehouse, name), [item, warehouse])
 
 
 def with_outages(rows: DataFrame, world: World, warehouse: str) -> DataFrame:

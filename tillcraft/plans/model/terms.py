@@ -115,8 +115,8 @@ def with_customer(rows: DataFrame, world: World, *columns: Column | str, how: st
 
 def with_request_value(lines: DataFrame, world: World) -> DataFrame:
     """Add to return lines the ``request_value`` of all the lines of their request, whatever their state."""
-    values = world["return_request_line"].groupBy("rl_request_number").agg(money_sum(line_value()).alias("request_value"))
-    return lookup(lines, values, "rl_request_number")
+    requests = world["return_request_line"].groupBy("rl_request_number")
+    return lookup(lines, requests.agg(money_sum(line_value()).alias("request_value")), "rl_request_number")
 
 
 def with_name(rows: DataFrame, world: World, kind: str, key: str, how: str = "inner") -> DataFrame:

@@ -63,8 +63,8 @@ def check_constraints(spark: SparkSession, source: Source) -> DataFrame:
 def label_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Codes in use that have no label, and labels that are empty or were never translated, with the items affected."""
     world = World.open(spark, source)
-    in_use = "stack(3, 'category', trim(i_category), 'size', trim(i_size), 'container', trim(i_container)) AS (kind, code)"
-    uses = world["item_dim"].selectExpr(in_use).where(F.col("code") != "")
+    in_use = world["item_dim"].select([F.trim(f"i_{kind}").alias(kind) for kind in ("category", "size", "container")])
+    uses = in_use.unpivot([], None, "kind", "code").where(F.col("code") != "")
     labels = world["master_data"].where(F.col("kind").isin(*LABELLED_KINDS))
 
     is_label = F.col("sk").isNotNull()
@@ -80,4 +80,5 @@ def label_coverage(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("kind", "code")
         .agg(F.count_if(~is_label).alias("item_count"), *[found.alias(name) for name, found in problems.items()])
     )
-    return codes.select("kind", "code", each_true({name: F.col(name) for name in problems}).alias("problem"), "item_count")
+    problem = each_true({name: F.col(name) for name in problems})
+    return codes.select("kind", "code", problem.alias("problem"), "item_count")

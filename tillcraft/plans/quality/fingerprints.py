@@ -2,32 +2,30 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tillcraft.errors import Refused
 from tillcraft.functions.numbers import or_zero
-from tillcraft.operators.stacking import stack_labelled
+from tillcraft.operators.stacking import summarize_each
 from tillcraft.sources.schemas import SCHEMAS
 from tillcraft.sources.workspace import Workspace
 from tillcraft.sources.world import Source, Target, World
 
 BASELINE_TABLE = "fingerprint_baseline"
 
+_EXACT_JSON = "map('timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 
-def fingerprint(table: DataFrame) -> DataFrame:
-    """One row: the table's ``row_count`` and ``fingerprint``, a digest of the sum of its row hashes.
+
+def fingerprints(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's ``table_name``, ``row_count`` and ``fingerprint``, a digest of the sum of its row hashes.
 
     A sum needs no sort and no shuffle of rows, and unlike exclusive-or it notices how often a row occurs.
     """
-    total = or_zero(F.sum(_row_hash(table).cast("decimal(28,0)")))
-    return table.agg(F.count("*").alias("row_count"), F.md5(total.cast("string")).alias("fingerprint"))
-
-
-def fingerprints(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The :func:`fingerprint` of each table under its ``table_name``."""
-    return stack_labelled("table_name", {name: fingerprint(table) for name, table in tables.items()})
+    hashes = {name: table.selectExpr(f"{_row_hash(table)} AS row_hash") for name, table in tables.items()}
+    total = or_zero(F.sum(F.col("row_hash").cast("decimal(28,0)")))
+    return summarize_each("table_name", hashes, F.md5(total.cast("string")).alias("fingerprint"))
 
 
 def record_fingerprints(
@@ -57,12 +55,11 @@ def with_drift(current: DataFrame, baseline: DataFrame) -> DataFrame:
     return joined.withColumn("drifted", ~state.eqNullSafe(F.col("expected"))).drop("expected")
 
 
-def _row_hash(table: DataFrame) -> Column:
-    """Spark's hash skips nulls, so (1, null) would equal (null, 1). Null flags, and JSON for nested values, part them."""
+def _row_hash(table: DataFrame) -> str:
+    """Spark's hash skips nulls, so (1, null) would equal (null, 1) without the null flags and, when nested, JSON."""
     values = []
     for field in table.schema:
-        column = F.col(field.name)
-        if not isinstance(field.dataType, AtomicType):
-            column = F.to_json(column, {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-        values += [F.isnull(field.name), column]
-    return F.xxhash64(*values)
+        column = f"`{field.name}`"
+        is_flat = isinstance(field.dataType, AtomicType)
+        values += [f"isnull({column})", column if is_flat else f"to_json({column}, {_EXACT_JSON})"]
+    return f"xxhash64({', '.join(values)})"

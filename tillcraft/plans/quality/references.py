@@ -99,7 +99,7 @@ def require_no_orphans(world: World, foreign_keys: Sequence[ForeignKey]) -> None
 
 
 def _values_with_parents(world: World, keys: list[tuple[int, ForeignKey]]) -> DataFrame:
-    """Each distinct value of same-typed foreign keys, with its ``count`` of rows and whether its parent was ``found``."""
+    """Each distinct value of same-typed foreign keys, with its row ``count`` and whether a parent was ``found``."""
     parents = list(dict.fromkeys(key.parent for _, key in keys))
     parts = [f"part_{index}" for index in range(len(parents[0].columns))]
 

@@ -1,10 +1,9 @@
 """Profiling a whole world in one run."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcraft.errors import Refused
-from tillcraft.operators.stacking import stack_labelled
+from tillcraft.operators.stacking import stack_labelled, summarize_each
 from tillcraft.plans.analytics.customers import customer_channel_overlap
 from tillcraft.plans.analytics.returns import returns_by_reason
 from tillcraft.plans.analytics.revenue import category_revenue
@@ -47,6 +46,8 @@ def recon_battery(spark: SparkSession, source: Source, target: Target = None, *,
     step.export(ROW_COUNTS, reports.recon_rowcounts(spark, workspace.world), ["table_name"])
     step.publish()
 
-    exported = {name: step.exported(name).agg(F.count("*").alias("row_count")) for name in chosen}
-    sections = {"report": stack_labelled("name", exported), "table": step.exported(ROW_COUNTS).toDF("name", "row_count")}
+    sections = {
+        "report": summarize_each("name", {name: step.exported(name).select() for name in chosen}),
+        "table": step.exported(ROW_COUNTS).toDF("name", "row_count"),
+    }
     return stack_labelled("section", sections)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcraft.functions.numbers import or_zero, rounded_percent, rounded_ratio, whole_units
-from tillcraft.operators.stacking import stack, stack_labelled
+from tillcraft.operators.stacking import stack, stack_labelled, summarize_each
 from tillcraft.plans.analytics.customers import lines_per_buyer
 from tillcraft.plans.analytics.revenue import revenue_by
 from tillcraft.plans.analytics.stock import position_counts
@@ -17,7 +17,7 @@ from tillcraft.sources.world import Source, World
 def recon_rowcounts(spark: SparkSession, source: Source) -> DataFrame:
     """The number of rows in each fact and dimension."""
     world = World.open(spark, source)
-    return stack_labelled("table_name", {table: world[table].agg(F.count("*").alias("row_count")) for table in STAR_TABLES})
+    return summarize_each("table_name", {table: world[table].select() for table in STAR_TABLES})
 
 
 def recon_channel_year(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,7 +42,7 @@ def recon_channel_year(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def recon_channel_month(spark: SparkSession, source: Source, *, since_year: int | None = None) -> DataFrame:
-    """Each channel's monthly sales beside the returns dated in the same month. Months with returns only are left out."""
+    """Each channel's monthly sales beside the returns dated in that month. Months with returns only are left out."""
     world = World.open(spark, source)
     month = ["channel", "d_year", "d_moy"]
     sales = world.dated("sales_fact").groupBy(month)
@@ -71,7 +71,7 @@ def recon_reason_mix(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def recon_geography(spark: SparkSession, source: Source) -> DataFrame:
-    """Yearly revenue by state through three lenses: the store, the customer's current address and the billing address."""
+    """Yearly revenue by state through three lenses: store, the customer's current address and billing address."""
     world = World.open(spark, source)
     sales = world.dated("sales_fact")
     stores = world.master("store").select(F.col("sk").alias("store_sk"), "state")
@@ -172,7 +172,8 @@ def recon_hygiene(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _return_totals() -> list[Column]:
-    return [F.count("*").alias("return_lines"), *[whole_units(F.sum(name)).alias(name) for name in ("return_amt", "net_loss")]]
+    money = [whole_units(F.sum(name)).alias(name) for name in ("return_amt", "net_loss")]
+    return [F.count("*").alias("return_lines"), *money]
 
 
 def _span(day: Column) -> Column:

@@ -1,7 +1,8 @@
 WITH days AS (
     SELECT channel || '_sales_dates' AS metric, d_date FROM sales_fact JOIN date_dim ON d_date_sk = sold_date_sk
     UNION ALL SELECT 'inventory_dates', d_date FROM inventory JOIN date_dim ON d_date_sk = inv_date_sk
-    UNION ALL SELECT unnest(['store_sales_dates', 'web_sales_dates', 'marketplace_sales_dates', 'inventory_dates']), NULL
+    UNION ALL
+    SELECT unnest(['store_sales_dates', 'web_sales_dates', 'marketplace_sales_dates', 'inventory_dates']), NULL
 ),
 store AS (SELECT * FROM sales_fact WHERE channel = 'store')
 SELECT metric, min(d_date) || ' .. ' || max(d_date) AS value FROM days GROUP BY metric

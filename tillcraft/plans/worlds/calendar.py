@@ -28,7 +28,7 @@ def repair_calendar(
 
 
 def repair(workspace: Workspace, tables: Mapping[str, str]) -> None:
-    """The repair step, which writes each country's calendar to the table named. It reports corrected rows per column."""
+    """The repair step, which writes each country's calendar to the table named and reports the corrected rows."""
     if unknown := set(tables) - set(HOLIDAY_RULES):
         raise Refused(f"no holiday rules for {sorted(unknown)}; choose from {sorted(HOLIDAY_RULES)}")
     if not (step := workspace.once("calendar", tables=tables)):

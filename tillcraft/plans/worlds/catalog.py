@@ -17,6 +17,9 @@ from tillcraft.sources.world import Source, Target, World
 PRODUCT_NAME_LENGTH = 50
 MODEL_CODES = 36**3
 
+# The salt of each pick, and the kind of taxonomy entry that it picks.
+PICKS = {"brand": "brand", "line": "product_line", "size": "size", "container": "container"}
+
 
 def enrich_catalog(
     spark: SparkSession, source: Source, target: Target = None, *, locales: Sequence[str] = tuple(LOCALE_COLUMNS)
@@ -78,7 +81,7 @@ def catalog_choices(world: World) -> DataFrame:
     )
 
     heroes = F.filter("brand_options", lambda option: option["hero"])
-    lists = {"brand": "brand_options", "line": "product_line_options", "size": "size_options", "container": "container_options"}
+    lists = {salt: f"{kind}_options" for salt, kind in PICKS.items()}
     picked = (
         items.withColumn("brand_options", F.concat("brand_options", heroes))
         .withColumns({salt: salted_digest(F.col("i_item_sk"), salt) for salt in (*lists, "model")})
@@ -100,8 +103,9 @@ def catalog_choices(world: World) -> DataFrame:
 def _children(master: DataFrame, *kinds: str) -> DataFrame:
     """Per ``parent_sk``, the taxonomy's entries of each kind in key order, as ``<kind>_options``."""
     entry = F.struct("sk", "code", "hero", *LOCALE_COLUMNS.values())
-    lists = [F.array_sort(F.collect_list(F.when(F.col("kind") == kind, entry))).alias(f"{kind}_options") for kind in kinds]
-    return master.where(F.col("kind").isin(*kinds)).groupBy("parent_sk").agg(*lists)
+    lists = {f"{kind}_options": F.collect_list(F.when(F.col("kind") == kind, entry)) for kind in kinds}
+    siblings = master.where(F.col("kind").isin(*kinds)).groupBy("parent_sk")
+    return siblings.agg(*[F.sort_array(entries).alias(name) for name, entries in lists.items()])
 
 
 def _pick(options: str, digest: str) -> Column:
@@ -110,9 +114,7 @@ def _pick(options: str, digest: str) -> Column:
 
 def _shown(choices: DataFrame, locale: str) -> DataFrame:
     """The successful choices as texts of one language."""
-    brand, line, size, container = (
-        F.coalesce(F.col(pick)[name_column(locale)], F.lit("")) for pick in ("brand", "line", "size", "container")
-    )
+    brand, line, size, container = (F.coalesce(F.col(pick)[name_column(locale)], F.lit("")) for pick in PICKS)
     product_name = F.substring(F.format_string("%s %s MX-%s", brand, line, "model"), 1, PRODUCT_NAME_LENGTH)
     texts = {"brand": brand, "product_name": product_name, "size": size, "container": container}
     return choices.where(F.col("problem").isNull()).withColumns(texts)

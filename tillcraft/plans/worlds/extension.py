@@ -45,7 +45,8 @@ class Extension:
 
     def template(self, world: World, fact: str) -> DataFrame:
         """The rows of a fact that lie in the template."""
-        return world[fact].where(F.col(FACT_DATE[fact]).between(self.template_start, self.template_start + CYCLE_DAYS - 1))
+        template_end = self.template_start + CYCLE_DAYS - 1
+        return world[fact].where(F.col(FACT_DATE[fact]).between(self.template_start, template_end))
 
     def copies(self, rows: DataFrame, fact: str, origin: Column, complete: Column) -> DataFrame:
         """The copies of template rows that are due in this run, each with the day on which it is ``due``.
@@ -65,7 +66,8 @@ class Extension:
         values[FACT_QUANTITY[fact]] = F.round(F.col(FACT_QUANTITY[fact]) * factor).cast("int")
         for field in rows.schema:
             if isinstance(field.dataType, DecimalType):
-                values[field.name] = (F.col(field.name) * factor).cast(DecimalType(max(field.dataType.precision, 14), 2))
+                roomy = DecimalType(max(field.dataType.precision, 14), 2)
+                values[field.name] = (F.col(field.name) * factor).cast(roomy)
         if "order_number" in rows.columns:
             values["order_number"] = F.col("order_number") + F.col("k") * self.order_stride
         return cycles.withColumns({"due": complete + shift, **values}).drop("k")
@@ -153,8 +155,7 @@ def retract_extension(
     step.mark(extension=None)
     step.publish()
 
-    states = {"before": world, "after": workspace.world}
-    rows = stack_labelled("state", {name: _fact_rows({fact: state[fact] for fact in FACTS}) for name, state in states.items()})
+    rows = stack_labelled("state", {"before": _fact_rows(world), "after": _fact_rows(workspace.world)})
     kept = F.col("state") == "after"
     return rows.groupBy("fact", "channel").agg(
         (F.count_if(~kept) - F.count_if(kept)).alias("rows_removed"),
@@ -196,7 +197,7 @@ def _calendar_has(world: World, day: date) -> bool:
 
 
 def _last_known_days(world: World) -> DataFrame:
-    days = stack([world.dated("sales_fact").select("channel", "d_date_sk"), world.dated("inventory").select("d_date_sk")])
+    days = stack([world.dated("sales_fact"), world.dated("inventory")])
     return days.groupBy("channel").agg(F.max("d_date_sk").alias("base_end"))
 
 
@@ -228,7 +229,7 @@ def _appended_copies(workspace: Workspace, fact: str) -> DataFrame:
     return read_parts(workspace.spark, parts) if parts else workspace.world[fact].limit(0)
 
 
-def _fact_rows(facts: dict[str, DataFrame]) -> DataFrame:
+def _fact_rows(facts: World | dict[str, DataFrame]) -> DataFrame:
     """The three facts under one set of column names."""
     line = (*SALE_KEY, "warehouse_sk")
     sales = facts["sales_fact"].select(*line, "sold_date_sk", "quantity", "ext_sales_price")

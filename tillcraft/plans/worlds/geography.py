@@ -21,7 +21,8 @@ def localize_geography(spark: SparkSession, source: Source, target: Target = Non
     """
     workspace = Workspace(spark, source, target)
     relocate(workspace, locale)
-    return workspace.world["customer_dim"].select("c_customer_sk", "localized", "ca_state", "ca_city", "zip_prefix", "ca_zip")
+    customers = workspace.world["customer_dim"]
+    return customers.select("c_customer_sk", "localized", "ca_state", "ca_city", "zip_prefix", "ca_zip")
 
 
 def relocate(workspace: Workspace, locale: str) -> None:
@@ -34,7 +35,8 @@ def relocate(workspace: Workspace, locale: str) -> None:
         raise Refused(f"the world's addresses have already been moved to locale {world.marks['relocated_to']}")
 
     unmapped = Observation()
-    customers = localized_customers(world).observe(unmapped, F.count_if(~F.col("localized")).alias("unmapped_addresses"))
+    unmapped_count = F.count_if(~F.col("localized")).alias("unmapped_addresses")
+    customers = localized_customers(world).observe(unmapped, unmapped_count)
     renamed = F.col("kind").isin(*RENAMED_KINDS) & ~is_blank(local_name)
     name = F.when(renamed, F.col(local_name)).otherwise(F.col("name"))
     step.replace("customer_dim", customers)
@@ -45,11 +47,12 @@ def relocate(workspace: Workspace, locale: str) -> None:
 
 
 def localized_customers(world: World) -> DataFrame:
-    """The customers with mapped addresses, plus ``localized`` and ``zip_prefix``. An unmapped address stays as it is."""
+    """The customers with mapped addresses, plus ``localized`` and ``zip_prefix``. An unmapped address stays."""
     places = world["master_data"].where(F.col("kind") == "geo").groupBy("code")
     places = places.agg(F.min_by(F.struct("state", "name", "zip_prefix"), "sk").alias("place"))
     code = F.coalesce(F.trim("ca_state"), F.lit(MISSING_MEMBER))
-    customers = world["customer_dim"].join(world.broadcast_if_small(places, "master_data"), code == F.col("code"), "left")
+    places = world.broadcast_if_small(places, "master_data")
+    customers = world["customer_dim"].join(places, code == F.col("code"), "left")
 
     mapped = F.col("place").isNotNull()
     address = {

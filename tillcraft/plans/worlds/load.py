@@ -1,5 +1,6 @@
 """Loading the facts from the CSV exports of the channels' systems."""
 
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -67,9 +68,11 @@ def _new_files(workspace: Workspace, folder: str, seen: Collection[str]) -> list
 def _load(workspace: Workspace, arrivals: dict[str, list[str]]) -> None:
     world = workspace.world
     step = workspace.step("load", files=[path for paths in arrivals.values() for path in paths])
-    for fact in dict.fromkeys(EXPORTS[name].fact for name in arrivals):
-        channels = [_read(world, EXPORTS[name], paths) for name, paths in arrivals.items() if EXPORTS[name].fact == fact]
-        rows = _classified(stack(channels), fact, world)
+    channels = defaultdict(list)
+    for name, paths in arrivals.items():
+        channels[EXPORTS[name].fact].append(_read(world, EXPORTS[name], paths))
+    for fact, frames in channels.items():
+        rows = _classified(stack(frames), fact, world)
         accepted = F.col("status") == "loaded"
         # The first load starts the fact afresh, whatever the source world holds under that name.
         write = step.append if f"{fact}_quarantine" in world else step.replace
@@ -83,7 +86,8 @@ def _read(world: World, export: Export, paths: list[str]) -> DataFrame:
     declared = StructType.fromDDL(SCHEMAS[export.fact])
     fields = [field for field in declared if field.name != "channel"]
     schema = ", ".join(f"{export.prefix}{field.name} {field.dataType.simpleString()}" for field in fields)
-    rows = read_csv(world.spark, paths, schema, unreadable="raw_line").toDF(*[field.name for field in fields], "raw_line")
+    names = [field.name for field in fields]
+    rows = read_csv(world.spark, paths, schema, unreadable="raw_line").toDF(*names, "raw_line")
     return rows.withColumn("channel", F.lit(export.channel)).select(*declared.names, "raw_line")
 
 

@@ -60,8 +60,8 @@ def rebuild_world(
 
 def require_same_keys(before: World, after: World) -> None:
     """Fail if a table lost, gained or changed a key. Comparing fingerprints takes one narrow scan and no join."""
-    sides = [fingerprints({name: world[name].select(*key) for name, key in STABLE_KEYS.items()}) for world in (before, after)]
-    prints = stack(sides).collect()
+    sides = [{table: world[table].select(*key) for table, key in STABLE_KEYS.items()} for world in (before, after)]
+    prints = stack(map(fingerprints, sides)).collect()
     if changed := sorted({row.table_name for row in prints if prints.count(row) != 2}):
         raise CheckFailed(f"rows or keys changed in {changed}")
 

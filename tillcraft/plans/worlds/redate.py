@@ -13,7 +13,9 @@ from tillcraft.sources.world import Source, Target, World
 DEFAULT_YEARS = 23
 
 
-def redate_world(spark: SparkSession, source: Source, target: Target = None, *, years: int = DEFAULT_YEARS) -> DataFrame:
+def redate_world(
+    spark: SparkSession, source: Source, target: Target = None, *, years: int = DEFAULT_YEARS
+) -> DataFrame:
     """Move the facts' dates, the master data's periods and the birth years forward by whole years.
 
     A world that was re-dated before is refused. Returns the new date keys of every sale and return.

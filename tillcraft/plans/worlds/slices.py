@@ -25,7 +25,7 @@ from tillcraft.sources.world import Source, Target, World
 
 @dataclass(frozen=True)
 class Slice:
-    """A warehouse's snapshots or marketplace lines in some weeks, and the ``percent`` of their ``key`` values to choose."""
+    """A warehouse's snapshots or marketplace lines in some weeks, and the ``percent`` of ``key`` values to choose."""
 
     fact: str
     key: str
@@ -79,7 +79,8 @@ def overwrite_sampled_slices(
         step.replace(part.fact, rows.select(before[part.fact].columns))
     step.flush()
     step.publish(changed_rows={name: counts.get for name, counts in changed.items()})
-    return stack_labelled("target", {name: _effect(before, workspace.world, *change) for name, change in overwrites.items()})
+    effects = {name: _effect(before, workspace.world, *overwrite) for name, overwrite in overwrites.items()}
+    return stack_labelled("target", effects)
 
 
 def delete_orders_cascade(

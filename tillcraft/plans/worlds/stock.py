@@ -10,7 +10,7 @@ from tillcraft.operators.joins import lookup, patch
 from tillcraft.operators.stacking import stack
 from tillcraft.plans.model.stock import PAIR, newest_snapshots
 from tillcraft.plans.model.terms import is_pending
-from tillcraft.plans.quality.fingerprints import fingerprint
+from tillcraft.plans.quality.fingerprints import fingerprints
 from tillcraft.sources.schemas import STOCK_KEY
 from tillcraft.sources.scratch import materialize_counted
 from tillcraft.sources.workspace import Workspace
@@ -70,7 +70,7 @@ def set_stock(workspace: Workspace, wanted: DataFrame, only_if: Column | None =
         step.append(JOURNAL, entries.join(world[JOURNAL], list(STOCK_KEY), "left_anti"))
     else:
         step.replace(JOURNAL, entries)
-        step.replace(ORIGINAL_PRINT, fingerprint(inventory))
+        step.replace(ORIGINAL_PRINT, fingerprints({"inventory": inventory}))
     step.publish(changed_rows=count)
     return changes
 
@@ -92,7 +92,8 @@ def undo_stock(spark: SparkSession, source: Source, target: Target = None) -> Da
         kept = world["inventory"].join(journal, key, "left").where("inserted IS NOT TRUE")
         step.replace("inventory", kept.withColumn(QUANTITY, restored).select(world["inventory"].columns))
         step.replace(JOURNAL, journal.limit(0))
-        undone, original = stack([fingerprint(step.world["inventory"]), world[ORIGINAL_PRINT]]).collect()
+        prints = stack([fingerprints({"inventory": step.world["inventory"]}), world[ORIGINAL_PRINT]])
+        undone, original = prints.collect()
         if undone != original:
             raise CheckFailed("the inventory was also changed outside the journal, so undoing it would not restore it")
         step.publish()

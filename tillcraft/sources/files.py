@@ -1,5 +1,7 @@
 """Small-file access through the Hadoop file systems that the session uses for tables (HDFS, object stores, local)."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -55,13 +57,23 @@ class Files:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(location)
 
-    def new_scratch_folder(self, parent: str) -> str:
+    def folder_until_exit(self, parent: str) -> str:
         """Make a uniquely named folder that is removed when the application ends. ``parent`` is left alone."""
         system, path = self._resolve(f"{parent}/scratch-{uuid4().hex}")
         system.mkdirs(path)
         system.deleteOnExit(path)
         return path.toString()
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a uniquely named folder that is removed when the block ends. ``parent`` is left alone."""
+        system, path = self._resolve(f"{parent}/scratch-{uuid4().hex}")
+        system.mkdirs(path)
+        try:
+            yield path.toString()
+        finally:
+            system.delete(path, True)
+
     def _resolve(self, location: str):
         path = self._path(location)
         return path.getFileSystem(self._settings), path

@@ -40,7 +40,10 @@ def read_parts(spark: SparkSession, parts: Sequence[Part]) -> DataFrame:
     scans = []
     for (schema, base_path), paths in layouts.items():
         reader = spark.read.schema(schema)
-        scans.append(reader.option("basePath", base_path).parquet(*paths).drop(WRITE_ID) if base_path else reader.parquet(*paths))
+        if base_path:
+            scans.append(reader.option("basePath", base_path).parquet(*paths).drop(WRITE_ID))
+        else:
+            scans.append(reader.parquet(*paths))
     return stack(scans)
 
 

@@ -2,7 +2,9 @@
 
 import re
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,9 @@ from tillcraft.errors import Refused
 from tillcraft.sources.files import Files
 from tillcraft.sources.parts import read_parts, write_part
 
+_application_folders: dict[str, str] = {}
+_scoped_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without one."""
@@ -32,7 +37,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and read it back, for results that are used several times or must not be recomputed.
 
     Unlike a cached frame, the Parquet copy outlives executors, allows column pruning and tells the planner its true
-    size.
+    size. It is removed when the application ends.
     """
     return materialize_counted(frame)[0]
 
@@ -44,6 +49,21 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return read_parts(spark, [part]), part.rows
 
 
-@cache
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes in the block as soon as it ends, so that an endless stream stays tidy."""
+    with Files(spark).temporary_folder(shared_folder(spark)) as folder:
+        scope = _scoped_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(scope)
+
+
 def _scratch_folder(spark: SparkSession) -> str:
-    return Files(spark).new_scratch_folder(shared_folder(spark))
+    if scoped := _scoped_folder.get():
+        return scoped
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        _application_folders[application] = Files(spark).folder_until_exit(shared_folder(spark))
+    return _application_folders[application]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from os import PathLike, fspath
 from typing import Any
@@ -110,13 +110,17 @@ class World:
 
         Otherwise the frame is returned as it is, and Spark is free to shuffle it.
         """
-        if table in self.frames:
-            return frame
-        paths = [part.path for part in self.parts[table]]
-        for path in paths:
-            if path not in self._sizes:
-                self._sizes[path] = Files(self.spark).size(path)
-        return F.broadcast(frame) if sum(self._sizes[path] for path in paths) <= SMALL_TABLE_BYTES else frame
+        size = self.stored_bytes(table)
+        return F.broadcast(frame) if size is not None and size <= SMALL_TABLE_BYTES else frame
+
+    def stored_bytes(self, table: str) -> int | None:
+        """The size of a table's files; ``None`` if it is an arbitrary DataFrame or the world does not have it."""
+        if table in self.frames or table not in self.parts:
+            return None
+        for part in self.parts[table]:
+            if part.path not in self._sizes:
+                self._sizes[part.path] = Files(self.spark).size(part.path)
+        return sum(self._sizes[part.path] for part in self.parts[table])
 
     def create_views(self, tables: Iterable[str], prefix: str = "") -> None:
         """Expose tables to ``spark.sql`` as temporary views."""
@@ -133,7 +137,7 @@ class World:
             self._scans[key] = read_parts(self.spark, key)
         return self._scans[key]
 
-    def _has_periods(self, table: str, quantifier) -> bool:
+    def _has_periods(self, table: str, quantifier: Callable[[Iterable[bool]], bool]) -> bool:
         return table not in self.frames and quantifier(part.partition_by == PERIOD for part in self.parts[table])
 
 

@@ -7,6 +7,7 @@ from tillcraft.functions.dates import local_instant, local_second_of_day
 from tillcraft.functions.numbers import holds
 from tillcraft.functions.subjects import subject_of
 from tillcraft.operators.graphs import follow_chains
+from tillcraft.operators.joins import lookup
 from tillcraft.operators.ordering import running
 from tillcraft.operators.stacking import first_true, stack
 from tillcraft.operators.workdays import WorkingDays
@@ -31,7 +32,7 @@ _REQUEST, _ANSWER, _DEADLINE = range(3)
 def stream_approval_timeouts(
     spark: SparkSession, source: Source, target: Target = None, *, policy: Policy = Policy(), pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``confirmations`` current as events arrive, and return them: ``answered``, lapsed into a ``hold``, or ``pending``.
+    """Keep ``confirmations`` current as events arrive, and return them: answered, lapsed into a hold, or pending.
 
     ``approval_holds`` has one hold action for Sales per lapsed confirmation, under a run id that never changes. An
     order's confirmations are worked out anew when any of its events arrives, so a late answer withdraws its hold.
@@ -44,7 +45,8 @@ def stream_approval_timeouts(
         arrivals = admit(step, batch, "approval_events", ["approval_requested", "approval_answered"])
         opened = confirmations(arrivals.histories(), workdays, policy)
         if CONFIRMATIONS in world:
-            opened = opened.unionByName(lookup(world[CONFIRMATIONS], arrivals.touched(ORDER), ORDER, "left_anti").drop("outcome"))
+            untouched = lookup(world[CONFIRMATIONS], arrivals.touched(ORDER), ORDER, "left_anti")
+            opened = opened.unionByName(untouched.drop("outcome"))
         outcomes = {"answered": F.col("answered_at").isNotNull(), "hold": arrivals.has_passed(F.col("due_at"))}
         step.replace(CONFIRMATIONS, opened.withColumn("outcome", first_true(outcomes, otherwise="pending")))
         step.replace(HOLDS, _holds(step.world[CONFIRMATIONS], workdays, policy))
@@ -64,7 +66,8 @@ def confirmations(events: DataFrame, workdays: WorkingDays, policy: Policy) -> D
     node = F.struct(ORDER, "requested_at")
     firsts = requests.groupBy(ORDER, "next_answer").agg(F.min("requested_at").alias("requested_at"))
     lapsing = requests.dropna(subset="next_request").where(~holds(F.col("next_answer") < F.col("next_request")))
-    links = lapsing.select(node.alias("source"), F.struct(ORDER, F.col("next_request").alias("requested_at")).alias("target"))
+    successor = F.struct(ORDER, F.col("next_request").alias("requested_at"))
+    links = lapsing.select(node.alias("source"), successor.alias("target"))
     openers = follow_chains(firsts.select(node.alias("node")), links).select("node.*")
 
     in_time = ~holds(F.col("next_answer") > F.col("due_at"))
@@ -81,7 +84,8 @@ def _with_successors(events: DataFrame, workdays: WorkingDays, policy: Policy) -
     requests = workdays.shift(requests, F.col("event_day"), policy.approval_working_days, "due_day")
     due_at = local_instant("due_day", local_second_of_day(time, BUSINESS_ZONE), BUSINESS_ZONE)
     moments = F.explode(F.create_map(F.lit(_REQUEST), time, F.lit(_DEADLINE), due_at)).alias("turn", "at")
-    answers = events.where(F.col("kind") == "approval_answered").select(ORDER, F.lit(_ANSWER).alias("turn"), time.alias("at"))
+    answers = events.where(F.col("kind") == "approval_answered")
+    answers = answers.select(ORDER, F.lit(_ANSWER).alias("turn"), time.alias("at"))
     timeline = stack([requests.select(ORDER, time.alias("requested_at"), moments), answers]).dropna(subset="at")
 
     def on(wanted: int, column: str) -> Column:

@@ -52,19 +52,23 @@ def stream_follow_up_on_documents(
 
     def follow_up(step: Step, batch: DataFrame) -> None:
         world = step.world
-        waiting = {"receipt_posted": awaited_lines(world), "settlement_posted": settling_lines(world)}
-        arrivals = admit(step, batch, "follow_up_events", list(waiting))
-        expected = stack_labelled("kind", {kind: lines.select(F.col(LINE).alias("event_key")) for kind, lines in waiting.items()})
+        arrivals = admit(step, batch, "follow_up_events", ["receipt_posted", "settlement_posted"])
+        receipts, settlements = arrivals.docket("receipt_posted"), arrivals.docket("settlement_posted")
+        MONITOR_INBOUND.record(step, world, receipts, policy)
+        SETTLE.record(step, world, settlements, policy)
+
+        waiting = {
+            "receipt_posted": awaited_lines(world, receipts).select(LINE),
+            "settlement_posted": settling_lines(world, settlements).select(LINE),
+        }
+        expected = stack_labelled("kind", waiting).withColumnRenamed(LINE, "event_key")
         unexpected = lookup(arrivals.events, expected, ["kind", "event_key"], "left_anti")
-        MONITOR_INBOUND.record(step, world, arrivals.docket("receipt_posted"), policy)
-        SETTLE.record(step, world, arrivals.docket("settlement_posted"), policy)
         step.append("unexpected_events", unexpected.groupBy("kind", "event_day").agg(F.count("*").alias("events")))
 
     run_stream(workspace, "follow_up", "event_feed", follow_up, pace)
-    return stack(
-        _verdicts_of(workspace, "follow_up", recipe).select("recipe", LINE, "event_time", "route", F.col(days).alias("days"))
-        for recipe, days in ((MONITOR_INBOUND, "days_open"), (SETTLE, "max_late"))
-    )
+    inbound = _verdicts_of(workspace, "follow_up", MONITOR_INBOUND).withColumnRenamed("days_open", "days")
+    settlement = _verdicts_of(workspace, "follow_up", SETTLE).withColumnRenamed("max_late", "days")
+    return stack([inbound, settlement]).select("recipe", LINE, "event_time", "route", "days")
 
 
 def _judge_on(workspace: Workspace, kind: str, recipe: Recipe, policy: Policy, pace: Pace) -> DataFrame:

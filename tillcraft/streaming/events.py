@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillcraft.functions.dates import local_date
@@ -13,6 +14,7 @@ from tillcraft.operators.joins import lookup
 from tillcraft.operators.stacking import first_true
 from tillcraft.plans.decisions.dockets import EventRuns
 from tillcraft.settings import BUSINESS_ZONE
+from tillcraft.sources.scratch import materialize
 from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import Source, Target, World
 from tillcraft.streaming.runner import Pace, run_stream
@@ -25,12 +27,14 @@ ALL_KINDS = tuple(kind for kinds in EVENT_KINDS.values() for kind in kinds)
 class Arrivals:
     """What a micro-batch brought.
 
-    ``events`` are those never seen before, and ``earlier`` the stored ones, if any. ``first_day`` and ``last_day``
-    bound the batch in days since 1970. ``clock`` is the newest valid event of any kind so far, in seconds since 1970.
+    ``events`` are those never seen before, ``earlier`` the stored ones, if any, and ``rejected`` the invalid rows with
+    their reason. ``first_day`` and ``last_day`` bound the batch in days since 1970. ``clock`` is the newest valid event
+    of any kind so far, in seconds since 1970.
     """
 
     events: DataFrame
     earlier: DataFrame | None
+    rejected: DataFrame
     first_day: int
     last_day: int
     clock: int | None
@@ -61,34 +65,26 @@ def admit(step: Step, batch: DataFrame, table: str, kinds: Sequence[str]) -> Arr
     batch touches are searched for repeats, so memory does not grow with history and no event is too late.
     """
     world, clock_mark = step.world, f"{table}_clock"
-    valid = batch.withColumns(parsed_fields()).select(*EVENT_IDENTITY).dropna()
-    valid = valid.withColumn("event_day", local_date("event_time", BUSINESS_ZONE))
-    valid = valid.withColumn("event_month", _month_of(F.col("event_day")))
-    first_day, last_day, newest, months = valid.agg(
-        F.min(F.unix_date("event_day")),
-        F.max(F.unix_date("event_day")),
-        F.max(F.unix_seconds("event_time")),
-        F.collect_set("event_month"),
-    ).first()
-
-    events = valid.where(F.col("kind").isin(*kinds)).distinct()
+    parsed, extent = _parse(batch)
+    events = parsed.where(F.col("rejected").isNull() & F.col("kind").isin(*kinds)).drop("rejected").distinct()
     earlier = world[table] if table in world else None
     if earlier is not None:
-        events = events.join(earlier.where(F.col("event_month").isin(months)), EVENT_IDENTITY, "left_anti")
+        events = events.join(earlier.where(F.col("event_month").isin(extent["months"])), EVENT_IDENTITY, "left_anti")
     step.append(table, events.sortWithinPartitions("event_month", "event_time"), "event_month")
-    clock = max((time for time in (world.marks.get(clock_mark), newest) if time is not None), default=None)
+    clock = max((time for time in (world.marks.get(clock_mark), extent["newest"]) if time is not None), default=None)
     step.mark(**{clock_mark: clock})
-    return Arrivals(step.added(table), earlier, first_day or 0, last_day or 0, clock)
+    rejected = parsed.where(F.col("rejected").isNotNull()).select("rejected.*")
+    return Arrivals(step.added(table), earlier, rejected, extent["first_day"] or 0, extent["last_day"] or 0, clock)
 
 
-def stream_ingest_events(spark: SparkSession, source: Source, target: Target = None, *, pace: Pace = Pace()) -> DataFrame:
-    """Keep each valid event of the feed once in ``events``, and every invalid row in ``event_quarantine`` with its reason."""
+def stream_ingest_events(
+    spark: SparkSession, source: Source, target: Target = None, *, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep each valid event once in ``events``, and every invalid row in ``event_quarantine`` with its reason."""
     workspace = Workspace(spark, source, target)
 
     def ingest(step: Step, batch: DataFrame) -> None:
-        admit(step, batch, "events", ALL_KINDS)
-        judged = batch.withColumns(parsed_fields()).select(*batch.columns, first_true(defects()).alias("reason"))
-        step.append("event_quarantine", judged.dropna(subset="reason"))
+        step.append("event_quarantine", admit(step, batch, "events", ALL_KINDS).rejected)
 
     run_stream(workspace, "ingest", "event_feed", ingest, pace)
     return read_events(spark, workspace.world)
@@ -103,15 +99,37 @@ def read_events(
     day: date | None = None,
 ) -> DataFrame:
     """The ingested events from ``start`` through ``end``, or of one local ``day``. Other months are not read."""
-    events, month = World.open(spark, source)["events"], F.col("event_month")
+    events, month, time = World.open(spark, source)["events"], F.col("event_month"), F.col("event_time")
     if day is not None:
         events = events.where((month == _month_of(F.lit(day))) & (F.col("event_day") == F.lit(day)))
     if start is not None:
-        events = events.where((month >= _month_of(local_date(F.lit(start), BUSINESS_ZONE))) & (F.col("event_time") >= F.lit(start)))
+        events = events.where((month >= _month_of(local_date(F.lit(start), BUSINESS_ZONE))) & (time >= F.lit(start)))
     if end is not None:
-        events = events.where((month <= _month_of(local_date(F.lit(end), BUSINESS_ZONE))) & (F.col("event_time") <= F.lit(end)))
+        events = events.where((month <= _month_of(local_date(F.lit(end), BUSINESS_ZONE))) & (time <= F.lit(end)))
     return events.select(*EVENT_IDENTITY)
 
 
+def _parse(batch: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+    """Type a batch and measure its extent in time, in one pass. An invalid row is kept whole in ``rejected``."""
+    rows = batch.withColumns(parsed_fields()).withColumn("reason", first_true(defects()))
+    is_valid = F.col("reason").isNull()
+    typed = rows.select(
+        "kind",
+        "event_key",
+        F.when(is_valid, F.col("event_time")).alias("event_time"),
+        F.when(is_valid, local_date("event_time", BUSINESS_ZONE)).alias("event_day"),
+        F.when(~is_valid, F.struct(*batch.columns, "reason")).alias("rejected"),
+    )
+    extent = Observation()
+    measured = typed.withColumn("event_month", _month_of(F.col("event_day"))).observe(
+        extent,
+        F.min(F.unix_date("event_day")).alias("first_day"),
+        F.max(F.unix_date("event_day")).alias("last_day"),
+        F.max(F.unix_seconds("event_time")).alias("newest"),
+        F.collect_set("event_month").alias("months"),
+    )
+    return materialize(measured), extent.get
+
+
 def _month_of(day: Column) -> Column:
     return F.year(day) * 100 + F.month(day)

@@ -33,7 +33,8 @@ def stream_return_lifecycle(
         arrivals = admit(step, batch, "lifecycle_events", EVENT_KINDS["line_id"])
         lines = milestones(arrivals.histories(), world["return_request_line"], policy)
         if STATES in world:
-            lines = lines.unionByName(world[STATES].join(arrivals.touched(LINE), LINE, "left_anti").select(lines.columns))
+            untouched = world[STATES].join(arrivals.touched(LINE), LINE, "left_anti")
+            lines = lines.unionByName(untouched.select(lines.columns))
         step.replace(STATES, _with_state(lines, arrivals))
 
     run_stream(workspace, "lifecycle", "event_feed", track, pace)
@@ -57,9 +58,10 @@ def milestones(events: DataFrame, lines: DataFrame, policy: Policy) -> DataFrame
     known = lookup(events.withColumnRenamed("event_key", LINE), lines, LINE, "inner")
     fitting = materialize(known.where(fits).select(LINE, "kind", "event_time", "rl_way"))
 
-    goods_due = F.timestamp_seconds(F.unix_seconds("started_at") + policy.expiry_days * SECONDS_PER_DAY)
+    expiry = F.timestamp_seconds(F.unix_seconds("started_at") + policy.expiry_days * SECONDS_PER_DAY)
+    goods_due = F.when(way.isin(*SEND_BACK_WAYS), expiry)
     starts = fitting.where(kind == "line_received").groupBy(LINE).agg(F.min(time).alias("started_at"))
-    started = lookup(fitting, starts, LINE, "inner").withColumn("goods_due", F.when(way.isin(*SEND_BACK_WAYS), goods_due))
+    started = lookup(fitting, starts, LINE, "inner").withColumn("goods_due", goods_due)
 
     after_start = time > F.col("started_at")
     goods_in = F.when((kind == "receipt_posted") & after_start & (time <= F.col("goods_due")), time)
@@ -67,7 +69,8 @@ def milestones(events: DataFrame, lines: DataFrame, policy: Policy) -> DataFrame
     settling = started.groupBy(LINE, "started_at", "goods_due").agg(settling_at.alias("settling_at"))
 
     closes = (kind == "settlement_posted") & after_start & (time >= F.col("settling_at"))
-    return lookup(fitting, settling, LINE, "inner").groupBy(settling.columns).agg(F.min(F.when(closes, time)).alias("closed_at"))
+    closed_at = F.min(F.when(closes, time)).alias("closed_at")
+    return lookup(fitting, settling, LINE, "inner").groupBy(settling.columns).agg(closed_at)
 
 
 def _with_state(lines: DataFrame, arrivals: Arrivals) -> DataFrame:

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillcraft.errors import Refused
+from tillcraft.functions.hashing import stable_id
 from tillcraft.operators.stacking import stack
-from tillcraft.plans.decisions.dockets import stable_id
 from tillcraft.sources.csv_files import READ_OPTIONS
 from tillcraft.sources.parts import Part
 from tillcraft.sources.schemas import PERIOD, SCHEMAS
+from tillcraft.sources.scratch import scratch_scope
 from tillcraft.sources.workspace import Step, Workspace
 
 
@@ -27,7 +28,9 @@ class Pace:
     csv_folder: str | None = None
 
 
-def run_stream(workspace: Workspace, name: str, table: str, handle: Callable[[Step, DataFrame], None], pace: Pace) -> None:
+def run_stream(
+    workspace: Workspace, name: str, table: str, handle: Callable[[Step, DataFrame], None], pace: Pace
+) -> None:
     """Pass each micro-batch of a source table to ``handle``, with the step in which to write its effects.
 
     Spark's checkpoint remembers which files make up which batch, and the step log which batches were published. A
@@ -40,8 +43,9 @@ def run_stream(workspace: Workspace, name: str, table: str, handle: Callable[[St
 
     def publish_once(batch: DataFrame, batch_id: int | str) -> None:
         if step := workspace.once(f"{stream_id}/{batch_id}"):
-            handle(step, batch)
-            step.publish()
+            with scratch_scope(workspace.spark):
+                handle(step, batch)
+                step.publish()
 
     writer = stream.writeStream.foreachBatch(publish_once)
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)

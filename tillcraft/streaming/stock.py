@@ -10,20 +10,23 @@ from tillcraft.sources.world import Source, Target
 from tillcraft.streaming.runner import Pace, run_stream
 
 
-def stream_stock_position(spark: SparkSession, source: Source, target: Target = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_stock_position(
+    spark: SparkSession, source: Source, target: Target = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Upsert arriving snapshots into ``stock_position``, and return the newest of each item and warehouse.
 
     The greatest date wins, so late and replayed snapshots change nothing. Jobs that read this target as their world
     take their stock from the position table.
     """
     workspace = Workspace(spark, source, target)
+    follows = [pace.csv_folder] if pace.csv_folder else inventory_paths(workspace.world)
 
     def upsert(step: Step, batch: DataFrame) -> None:
         world = step.world
-        if world.marks.get(POSITION_TABLE) == inventory_paths(world):
+        if world.marks.get(POSITION_TABLE) == follows:
             batch = batch.unionByName(world[POSITION_TABLE])
         step.replace(POSITION_TABLE, newest_snapshots(batch))
-        step.mark(**{POSITION_TABLE: inventory_paths(world)})
+        step.mark(**{POSITION_TABLE: follows})
 
     run_stream(workspace, "stock", "inventory", upsert, pace)
     return workspace.world[POSITION_TABLE].select(
