@@ -81,7 +81,8 @@ def test_the_forecast_learns_only_from_the_past_and_copes_with_little_of_it(spar
 
     growing = [sale("web", year, month, month * (year - 2022)) for year in (2023, 2024, 2025) for month in range(1, 13)]
     odd = [sale("store", 2024, 11, None), sale("store", 2024, 12, -5), sale("marketplace", 2025, 1, 5)]
-    forecast = forecast_channel_revenue(spark, make_world(sales_fact=[*growing, sale("web", 2026, 1, 9999), *odd])).collect()
+    source = make_world(sales_fact=[*growing, sale("web", 2026, 1, 9999), *odd])
+    forecast = forecast_channel_revenue(spark, source).collect()
 
     assert len(forecast) == 48 and {row.channel for row in forecast} == {"web", "store"}
     for row in forecast:

@@ -12,7 +12,7 @@ def shared_session(spark, monkeypatch):
 
 
 def test_a_query_prints_its_first_rows(tiny, capsys):
-    cli.main(["channel_revenue_monthly", "--source", tiny, "--channel", "web", "--years", "2024", "2025", "--show", "3"])
+    cli.main(["channel_revenue_monthly", "--source", tiny, *"--channel web --years 2024 2025 --show 3".split()])
     assert capsys.readouterr().out.count("|web") == 3
 
 

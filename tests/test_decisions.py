@@ -9,6 +9,7 @@ from tillcraft import Refused, Workspace, World
 from tillcraft.functions.dates import utc_midnight
 from tillcraft.plans.decisions import focus
 from tillcraft.plans.decisions.alerts import overdue_obligations, silent_deployments
+from tillcraft.plans.decisions.impact import policy_impact
 from tillcraft.plans.decisions.inbound import monitor_inbound
 from tillcraft.plans.decisions.release import hold_evidence, release_orders
 from tillcraft.plans.decisions.reorder import reorder_proposals
@@ -16,7 +17,7 @@ from tillcraft.plans.decisions.returns import decide_returns
 from tillcraft.plans.decisions.settlement import settle_returns
 from tillcraft.plans.decisions.winback import winback_offers
 from tillcraft.plans.ledger.history import current_verdicts
-from tillcraft.plans.model.terms import Policy
+from tillcraft.plans.model.terms import POLICIES, Policy
 
 TOMORROW = TODAY + timedelta(days=1)
 IN_FIVE_WORKING_DAYS = date(2026, 1, 12)
@@ -103,6 +104,13 @@ def test_a_run_id_stands_for_one_set_of_arguments(spark, open_orders, target):
         release_orders(spark, open_orders, target, run_id=9)
 
 
+def test_a_dry_run_shows_whom_another_policy_would_affect(spark, open_orders):
+    assert rows(policy_impact(spark, open_orders, policy=replace(POLICIES["cz"], price_tolerance=Decimal("0.02")))) == [
+        ("release_order", '{"order_number":3}', "release_confirmed", "release"),
+        ("release_order", '{"order_number":5}', "hold_ar,hold_sales", "hold_ar"),
+    ]
+
+
 def test_evidence_is_written_once_and_holds_no_order(spark, open_orders, target):
     for _ in range(2):
         found = hold_evidence(spark, open_orders, target, keys=[5, 6], rows=1)
@@ -160,13 +168,15 @@ def test_returns_take_every_route_and_open_their_obligations(spark, make_world,
 
 
 def test_inbound_lines_complete_expire_and_are_reminded_once(spark, make_world, target):
-    receipts = {1: [receipt(1), receipt(1), receipt(None)], 2: [receipt(1)], 3: [receipt(2, "missing")], 8: [receipt(2, None)]}
+    receipts = {1: [receipt(1), receipt(1), receipt(None)], 2: [receipt(1)], 3: [receipt(2, "missing")]}
+    receipts[8] = [receipt(2, None)]
     ages = {1: 40, 2: 0, 3: -3, 4: 31, 5: 30, 6: 14, 7: 15, 8: 1}
     waiting = {"rl_state": "awaiting_goods", "rl_way": "exchange", "rl_quantity": 2}
     ledger = [obligation(n, "inbound", written_at=utc_midnight(days_ago(age))) for n, age in ages.items()]
     ledger += [obligation(4, "inbound"), obligation(9, "inbound", subject='{"line_id": 9}')]
     ledger += [{"entry_type": "verdict", "recipe": "monitor_inbound", "route": "remind", "subject": line(7)}]
-    source = make_world(return_request_line=[{**waiting, "receipts": receipts.get(n)} for n in range(1, 10)], run_ledger=ledger)
+    lines = [{**waiting, "receipts": receipts.get(n)} for n in range(1, 10)]
+    source = make_world(return_request_line=lines, run_ledger=ledger)
 
     assert rows(monitor_inbound(spark, source, target)) == [
         (1, "complete", 2, 0, 40),
@@ -190,7 +200,8 @@ def test_inbound_lines_complete_expire_and_are_reminded_once(spark, make_world,
 
 
 def test_settlement_notices_documents_and_flags_the_overdue(spark, make_world, target):
-    money, goods = {"rl_state": "settling", "rl_way": "refund_no_return"}, {"rl_state": "goods_received", "rl_way": "exchange"}
+    money = {"rl_state": "settling", "rl_way": "refund_no_return"}
+    goods = {"rl_state": "goods_received", "rl_way": "exchange"}
     source = make_world(
         return_request_line=[
             {**money, "cn_credit_note_id": 5},
@@ -242,7 +253,8 @@ def test_proposals_are_made_once_per_run(spark, make_world, target):
         ],
     )
     for _ in range(2):
-        assert rows(reorder_proposals(spark, source, target)) == [(1, 1, 2, Decimal("3.13"), 17, -1), (3, 1, 0, 1, 6, -2)]
+        proposals = rows(reorder_proposals(spark, source, target))
+        assert proposals == [(1, 1, 2, Decimal("3.13"), 17, -1), (3, 1, 0, 1, 6, -2)]
     assert rows(reorder_proposals(spark, source, target, run_id=2), "proposal_id") == [(-4,), (-3,)]
     assert rows(World.open(spark, target)["outbox"], "action", "approver") == [("handoff", "buyer")] * 4
 
@@ -273,7 +285,7 @@ def test_alerts(spark, make_world, target):
     starts = {"punctual": "2026-01-05 10:00:00", "late": "2026-01-05 09:59:59"}
     dues = [date(2026, 1, 2), date(2026, 1, 1), None]
     source = make_world(
-        master_data=[{"kind": "deployment", "code": code, "period_minutes": period} for code, period in periods.items()],
+        master_data=[{"kind": "deployment", "code": code, "period_minutes": n} for code, n in periods.items()],
         run_ledger=[obligation(1, "payment", due=due) for due in dues]
         + [obligation(1, "payment", due=dues[1], entry_id=2)]
         + [{"entry_type": "run", "deployment": code, "written_at": instant(at)} for code, at in starts.items()],

@@ -47,7 +47,8 @@ def test_the_document_build_resumes_and_refuses_another_date_until_reset(spark,
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
         patched.setattr(build, "invoices_for", crash)
         build.build_document_world(spark, tiny, target)
-    assert [step.name for step in Workspace(spark, tiny, target).staging().steps] == ["orders", "order_lines", "price_list"]
+    done = Workspace(spark, tiny, target).staging().steps
+    assert [step.name for step in done] == ["orders", "order_lines", "price_list"]
     assert "orders" not in World.open(spark, target)
 
     for _ in range(2):

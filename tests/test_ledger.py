@@ -31,7 +31,8 @@ def test_the_history_does_not_depend_on_the_order_or_repetition_of_loads(spark,
 
 
 def test_transitions_follow_the_latest_run_and_leave_history_once(spark, make_world, target):
-    routes = [(1, "hold_ar"), (1, "hold_sales"), (2, "hold_sales"), (3, "release_confirmed"), (4, "release"), (9, "release")]
+    routes = [(1, "hold_ar"), (1, "hold_sales"), (2, "hold_sales"), (3, "release_confirmed")]
+    routes += [(4, "release"), (9, "release")]
     source = make_world(
         sales_order=[{}, {"so_state": "held", "so_held_for": "AR"}, {}, {"so_state": "cancelled"}, {}],
         run_ledger=[verdict("release_order", order, route, run_id=2) for order, route in routes]
@@ -65,7 +66,8 @@ def test_obligations_are_ended_and_opened_once(spark, make_world, target):
     ledger += [verdict("monitor_inbound", 1, route) for route in ("complete", "expired", "complete")]
     ledger += [verdict("monitor_inbound", 2, "expired"), verdict("settle", 3, "credit_note_issued")]
     source = make_world(run_ledger=ledger, return_request_line=[{"rl_way": "refund_after_return"}])
-    after = [(1, "inbound", "fulfilled"), (2, "inbound", "cancelled"), (3, "payment", "cancelled"), (None, "credit_note", "open")]
+    after = [(1, "inbound", "fulfilled"), (2, "inbound", "cancelled"), (3, "payment", "cancelled")]
+    after += [(None, "credit_note", "open")]
     for changes in (("ended", "ended", "kept", "opened"), ("kept",) * 4):
         result = rows(update_obligations(spark, source, target), "entry_id", "kind", "state", "change")
         assert result == [(*row, change) for row, change in zip(after, changes, strict=True)]

@@ -16,7 +16,7 @@ def test_entities_are_views_without_profit(spark, tiny):
     for name, entity in ENTITIES.items():
         assert spark.table(name).columns == entity.attributes
     assert "net_profit" not in spark.table("sale").columns
-    by_entities = "SELECT year, sum(amount) FROM sale JOIN calendar_day USING (date_sk) WHERE channel = :c GROUP BY year"
+    by_entities = "SELECT year, sum(amount) FROM sale JOIN calendar_day USING (date_sk) WHERE channel = :c GROUP BY 1"
     by_tables = """SELECT d_year, sum(ext_sales_price) FROM sales_fact JOIN date_dim ON d_date_sk = sold_date_sk
         WHERE channel = 'web' GROUP BY 1 ORDER BY 1"""
     assert rows(spark.sql(by_entities, args={"c": "web"})) == connect(tiny).sql(by_tables).fetchall()
@@ -59,7 +59,8 @@ def test_a_drill_under_a_node_is_part_of_the_whole_drill(spark, tiny):
 
 
 def test_a_scope_hides_other_warehouses_but_no_store_sales(spark, make_world):
-    sales = [{"order_number": n, "warehouse_sk": n or None} for n in range(3)] + [{"channel": "store", "warehouse_sk": None}]
+    sales = [{"order_number": n, "warehouse_sk": n or None} for n in range(3)]
+    sales += [{"channel": "store", "warehouse_sk": None}]
     world = scoped(World.open(spark, make_world(sales_fact=sales, inventory=[{}, {"inv_warehouse_sk": 2}])), [2])
     assert rows(world["sales_fact"], "channel", "warehouse_sk") == [("store", None), ("web", 2)]
     assert rows(world["inventory"], "inv_warehouse_sk") == [(2,)]

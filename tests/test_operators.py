@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import rows
 from tillcraft import World
 from tillcraft.operators.graphs import follow_chains, transitive_closure
+from tillcraft.operators.hierarchies import large_groups, rollup_with_distinct
 from tillcraft.operators.joins import asof_lookup, lookup, patch, totals_through
 from tillcraft.operators.matching import match_phrases
 from tillcraft.operators.ordering import number_rows, running, take_until
@@ -61,7 +62,8 @@ def test_running_aggregates_carry_across_blocks(frame, records):
 
 
 def test_take_until_includes_the_row_that_reaches_the_target(spark):
-    source = spark.createDataFrame([(1, 1, 4), (1, 2, 1), (1, 3, 5), (2, 1, 0), (3, 1, 1), (3, 2, 9)], "g int, k int, v int")
+    orders = [(1, 1, 4), (1, 2, 1), (1, 3, 5), (2, 1, 0), (3, 1, 1), (3, 2, 9)]
+    source = spark.createDataFrame(orders, "g int, k int, v int")
     taken = take_until(source, ["g"], ["k"], "v", F.col("group_value") / 2)
     assert rows(taken, "g", "k") == [(1, 1), (1, 2), (3, 1), (3, 2)]
 
@@ -74,8 +76,20 @@ def test_mode_and_median(frame, records):
     assert dict(rows(medians)) == {g: vs[(len(vs) - 1) // 2] for g, vs in values.items()}
 
 
+def test_rollups_count_alike_whichever_groups_pass_for_large(spark, frame):
+    source = frame.selectExpr("v % 2 AS a", "v % 3 AS b", "if(g = 'hot', 0, nullif(k % 40, 7)) AS key", "v")
+    depth = (2 - F.bit_count(F.grouping_id())).alias("depth")
+    expected = source.rollup("a", "b").agg(depth, F.sum("v").alias("total"), F.count_distinct("key").alias("keys"))
+    for large in (spark.range(0), spark.range(5)):
+        nodes = rollup_with_distinct(source, ["a", "b"], {"total": F.col("v")}, "keys", large.toDF("key"))
+        assert rows(nodes, *expected.columns) == rows(expected)
+    lines = spark.range(150_000).selectExpr("if(id % 3 = 0, -1, id div 50) AS key", "id")
+    assert rows(large_groups(lines, ["key"], "id")) == [(-1,)]
+
+
 def test_latest_can_keep_ties_and_groups_without_a_value(spark):
-    source = spark.createDataFrame([(1, 2, "a"), (1, 2, "b"), (1, None, "c"), (None, None, "d")], "g int, t int, x string")
+    versions = [(1, 2, "a"), (1, 2, "b"), (1, None, "c"), (None, None, "d")]
+    source = spark.createDataFrame(versions, "g int, t int, x string")
     assert rows(latest(source, ["g"], ["t"], keep_ties=True), "x") == [("a",), ("b",), ("d",)]
     assert rows(latest(source, ["g"], ["t", "x"]), "x") == [("b",), ("d",)]
 
@@ -91,7 +105,8 @@ def test_exact_samples_nest_and_ignore_layout(frame):
 
 def test_asof_lookup_and_totals_through(spark, records):
     history = [(g, k, v) for g, k, v in records if k % 4 == 0 and g != "z"]
-    probes = spark.createDataFrame([(n, g, k - k % 2) for n, (g, k, _) in enumerate(records)], "n int, g string, k bigint")
+    asked = [(n, g, k - k % 2) for n, (g, k, _) in enumerate(records)]
+    probes = spark.createDataFrame(asked, "n int, g string, k bigint")
     known = spark.createDataFrame(history, "g string, k bigint, v int")
     earlier = {n: sorted((t, v) for h, t, v in history if g and h == g and t <= k) for n, g, k in probes.collect()}
 
@@ -147,11 +162,13 @@ def test_summarize_each_keeps_empty_frames(spark):
 
 def test_working_days(spark, make_world):
     world = World.open(spark, make_world())
-    working = [day for day, holiday in rows(world["date_dim"], "d_date", "d_holiday") if day.weekday() < 5 and holiday == "N"]
-    days = [date(2025, 12, 18) + timedelta(n) for n in range(22)] + [date(1999, 1, 1), date(2029, 12, 28), date(2040, 1, 1)]
-    end = date(2026, 1, 5)
-    workdays, day = WorkingDays(world), F.col("day")
-    result = workdays.count_between(spark.createDataFrame([(d,) for d in [*days, None]], "day date"), day, F.lit(end), "n")
+    calendar = rows(world["date_dim"], "d_date", "d_holiday")
+    working = [day for day, holiday in calendar if day.weekday() < 5 and holiday == "N"]
+    days = [date(2025, 12, 18) + timedelta(n) for n in range(22)]
+    days += [date(1999, 1, 1), date(2029, 12, 28), date(2040, 1, 1)]
+    workdays, day, end = WorkingDays(world), F.col("day"), date(2026, 1, 5)
+    result = spark.createDataFrame([(d,) for d in [*days, None]], "day date")
+    result = result.withColumn("n", workdays.between(day, F.lit(end)))
     result = workdays.shift(workdays.shift(result, day, 3, "later"), day, -2, "earlier")
 
     expected = []
@@ -200,7 +217,7 @@ def test_matching_equals_comparing_all_pairs(spark):
         holds = {"exact": a == b, "typo": one_edit, "folded": folded(a) == folded(b)}
         return next((name for name, true in holds.items() if true), "tokens" if {*a.split()} <= {*b.split()} else None)
 
-    pairs = [(n, member, method(form(term), form(member))) for n, term in terms for member in members if form(term) and form(member)]
+    pairs = [(n, m, method(form(term), form(m))) for n, term in terms for m in members if form(term) and form(m)]
     matches = match_phrases(
         spark.createDataFrame(terms, "term_sk bigint, text string"),
         spark.createDataFrame([("brand", member) for member in [*members, None]], "attribute string, member string"),

@@ -63,7 +63,8 @@ def test_fingerprints_tell_apart_exactly_the_different_multisets(spark):
         "a row thrice": [*base, base[0], base[0]],
         "no rows": [],
     }
-    tables = {name: spark.createDataFrame(made, "a int, b int, c string, d array<int>") for name, made in variants.items()}
+    schema = "a int, b int, c string, d array<int>"
+    tables = {name: spark.createDataFrame(made, schema) for name, made in variants.items()}
     prints = dict(rows(fingerprints(tables), "table_name", "fingerprint"))
     assert prints.pop("reordered") == prints["base"]
     assert len(set(prints.values())) == len(prints)

@@ -6,7 +6,6 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tests.support import rows, same_rows
 from tillcraft import Refused, Workspace, World
@@ -42,7 +41,7 @@ def test_a_step_publishes_all_of_its_tables_or_none(spark, tiny, target):
     workspace = Workspace(spark, tiny, target)
     publish(workspace, "good", a=spark.range(1))
     with pytest.raises(PySparkException):
-        publish(workspace, "bad", a=spark.range(2), b=spark.range(1).select(F.raise_error("lost").cast("int").alias("x")))
+        publish(workspace, "bad", a=spark.range(2), b=spark.range(1).selectExpr("int(raise_error('lost')) AS x"))
     world = World.open(spark, target)
     assert world["a"].count() == 1 and "b" not in world
     assert world.parts["a"][0].path not in workspace.unused_folders()

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import add_file, assert_matches_sql, date_key, days_ago, event, instant, receipt, rows
+from tests.support import add_file, assert_matches_sql, date_key, days_ago, event, instant, price, receipt, rows
 from tillcraft import Workspace, World
 from tillcraft.plans.model.stock import POSITION_TABLE, stock_table, with_stock
 from tillcraft.sources.workspace import Step
@@ -19,7 +19,7 @@ from tillcraft.streaming.decisions import (
 )
 from tillcraft.streaming.events import read_events, stream_ingest_events
 from tillcraft.streaming.lifecycle import stream_return_lifecycle
-from tillcraft.streaming.process import return_process_end_to_end
+from tillcraft.streaming.process import order_process_end_to_end, return_process_end_to_end
 from tillcraft.streaming.runner import Pace
 from tillcraft.streaming.stock import stream_stock_position
 
@@ -51,8 +51,10 @@ def test_shuffled_overlapping_deliveries_and_a_restart_change_nothing(spark, sma
 @pytest.mark.parametrize("published", [False, True])
 def test_a_crash_around_publishing_loses_and_repeats_nothing(spark, make_world, target, monkeypatch, published):
     # The second event is corrupted on purpose.
-    source = make_world(event_feed=[event("order_placed", 1, "2026-01-01 00:30:00+01"), event("order_placed", 2, "soon")])
-    add_file(source, "event_feed", [event("order_placed", 1, "2025-12-31 23:30:00+00"), event("line_received", 1, "2025-12-31 22:00:00+00")])
+    first = [event("order_placed", 1, "2026-01-01 00:30:00+01"), event("order_placed", 2, "soon")]
+    second = [event("order_placed", 1, "2025-12-31 23:30:00+00"), event("line_received", 1, "2025-12-31 22:00:00+00")]
+    source = make_world(event_feed=first)
+    add_file(source, "event_feed", second)
     publish = Step.publish
 
     def crash(step):
@@ -79,7 +81,8 @@ def test_a_stream_without_files_has_an_empty_result(spark, make_world, tmp_path)
 
 
 def test_goods_time_out_by_the_feeds_clock_and_a_late_receipt_corrects_that(spark, make_world, target):
-    line = {"rl_way": "exchange", "receipts": [receipt(1, day=date(2025, 10, 31))], "rs_shipped_date": date(2025, 10, 31)}
+    last_day = date(2025, 10, 31)
+    line = {"rl_way": "exchange", "receipts": [receipt(1, day=last_day)], "rs_shipped_date": last_day}
     source, start, deadline = make_world(return_request_line=[line]), "2025-10-01 10:00:00", "2025-10-31 10:00:00"
 
     def after(*events):
@@ -87,7 +90,8 @@ def test_goods_time_out_by_the_feeds_clock_and_a_late_receipt_corrects_that(spar
         return rows(stream_return_lifecycle(spark, source, target), "state", "changed_at")
 
     too_early = ("receipt_posted", "2025-10-30 10:00:00")
-    assert after(("line_received", start), too_early, ("settlement_posted", deadline)) == [("awaiting_goods", instant(start))]
+    waiting = after(("line_received", start), too_early, ("settlement_posted", deadline))
+    assert waiting == [("awaiting_goods", instant(start))]
     assert after(("order_placed", "2025-10-31 10:00:01")) == [("not_returned", instant(deadline))]
     assert after(("receipt_posted", deadline)) == [("closed", instant(deadline))]
 
@@ -162,3 +166,22 @@ def test_the_return_process_carries_lines_from_request_to_their_end(spark, make_
     assert progress() == [(1, "closed", 4), (2, "not_returned", 2)]
     inbound = World.open(spark, target)["obligations"].where("kind = 'inbound'")
     assert rows(inbound, "subject", "state") == [('{"line_id":1}', "fulfilled"), ('{"line_id":2}', "cancelled")]
+
+
+def test_the_order_process_waits_for_confirmations_and_retries_held_orders(spark, make_world, target):
+    large, monday = {"so_value": 60_000}, "2026-01-05 10:00:00+01"
+    source = make_world(
+        sales_order=[{}, large, large, {}],
+        sales_line=[{"sl_order_number": 4}],
+        item_dim=[{"list_prices": [price("10")]}],
+        event_feed=[event("order_placed", 1, monday), *[event("approval_requested", n, monday) for n in (2, 3)]],
+    )
+
+    def states():
+        return rows(order_process_end_to_end(spark, source, target), "so_order_number", "state", "held_for")
+
+    assert states() == [(1, "released", None), (2, "placed", None), (3, "placed", None), (4, "held", "Sales")]
+    answers = [(2, "2026-01-06 09:00:00+01"), (3, "2026-01-08 09:00:00+01")]
+    add_file(source, "event_feed", [event("approval_answered", order, at) for order, at in answers])
+    add_file(source, "inventory", [{"inv_quantity_on_hand": 1}])
+    assert states() == [(1, "released", None), (2, "released", None), (3, "held", "Sales"), (4, "released", None)]

@@ -84,7 +84,8 @@ def test_redating_happens_once(spark, make_world, target):
 
 def test_price_points_and_no_second_conversion(spark, make_world, target, tmp_path):
     points = {"4.34": "99.82", "4.35": "100", "5": "120", "-5": "-120", "0": "0", "9999999999.99": "230000000000"}
-    source = make_world(sales_fact=[{"order_number": n, "ext_sales_price": Decimal(old)} for n, old in enumerate(points)])
+    sales = [{"order_number": n, "ext_sales_price": Decimal(old)} for n, old in enumerate(points)]
+    source = make_world(sales_fact=sales)
     expected = [(n, Decimal(new), None) for n, new in enumerate(points.values())]
     for start in (source, target):
         assert rows(localize_currency(spark, start, target), "order_number", "amount", "net") == expected
@@ -136,7 +137,7 @@ def test_trimming_removes_only_trailing_blanks(spark, make_world, target):
 def test_catalog_folds_classes_and_quarantines_what_it_cannot_serve(spark, make_world, target):
     taxonomy = [{"kind": "category", "sk": 1, "code": "Toys"}, {"kind": "category", "sk": 2, "code": "Bare"}]
     taxonomy += [
-        {"kind": kind, "sk": 1, "parent_sk": 1, "code": "kites", "name": kind, "name_cs": None if kind == "size" else "č"}
+        {"kind": kind, "sk": 1, "parent_sk": 1, "code": "kites", "name": kind, "name_cs": {"brand": "Dráček"}.get(kind)}
         for kind in ("class", "brand", "product_line", "size", "container")
     ]
     placed = [("Toys ", " kites"), ("Toys", None), ("toys", "kites"), ("Bare", "x"), ("  ", "kites"), (None, None)]

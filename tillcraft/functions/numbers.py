@@ -1,5 +1,6 @@
 """Money, ratios and flags. Money stays decimal; a ratio with a zero or null denominator is null."""
 
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -24,6 +25,11 @@ def holds(condition: Column | str) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def integer_array(values: Iterable[int]) -> Column:
+    """A constant array of at least one bigint, built in one call to the JVM rather than in one per element."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
 def whole_units(amount: Column | str) -> Column:
     """Money rounded to whole units, halves away from zero."""
     return F.round(amount).cast("decimal(22,0)")

@@ -15,14 +15,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     cuts a hot key's partition into as many tasks as it needs. It does so only if both sides come straight from a
     shuffle and no later operator counts on the join's partitioning, which rules out the usual case of joining to an
     aggregate or aggregating by the key afterwards. Joining on a hash of the keys as well makes both conditions
-    hold, whatever surrounds the join.
+    hold, whatever surrounds the join. The hash comes first, so that sorting rarely has to look at the keys at all.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     key_hash = F.hash(*keys).alias("_key_hash")
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if unlike := [key for key in keys if row_types[key] != table_types[key]]:
         raise TypeError(f"lookup keys {unlike} must have the same type on both sides")
-    joined = rows.select("*", key_hash).join(table.select("*", key_hash), [*keys, "_key_hash"], how)
+    joined = rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")
 
 

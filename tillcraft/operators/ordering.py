@@ -11,10 +11,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcraft.sources.scratch import materialize
+from tillcraft.functions.numbers import integer_array
+from tillcraft.sources.scratch import materialize, materialize_counted
 
 Order = Sequence[Column | str]
 
+# The keys of up to this many groups are broadcast.
+FEW_GROUPS = 1_000_000
+
 # monotonically_increasing_id() holds the partition above this many bits, and the row's place in it below.
 _ROW_BITS = 33
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -27,8 +31,8 @@ def number_rows(rows: DataFrame, order_by: Order, name: str, start: int = 1) ->
     block = F.shiftright("_place", _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(block).count().collect())  # one row per shuffle partition
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    first_of_block = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")[block]
-    return placed.withColumn(name, first_of_block + F.col("_place").bitwiseAND(2**_ROW_BITS - 1)).drop("_place")
+    in_block = F.col("_place").bitwiseAND(2**_ROW_BITS - 1)
+    return placed.withColumn(name, integer_array(firsts)[block] + in_block).drop("_place")
 
 
 def running(
@@ -50,7 +54,7 @@ def running(
         **{name: (value, F.min, F.least, Window.currentRow) for name, value in (minimums or {}).items()},
         **{name: (value, F.sum, _add, _LAST) for name, value in (totals or {}).items()},
     }
-    in_block = Window.partitionBy("_block", *per).orderBy(*order_by)
+    in_block = Window.partitionBy(*per, "_block").orderBy(*order_by)
     across_blocks = Window.partitionBy(*per).orderBy("_block")
     of_block, carry, own, merged = [], [], {}, {}
     for name, (value, fold, merge, end) in folds.items():
@@ -77,9 +81,22 @@ def running(
     return joined.withColumns(merged).drop("_block", "_piece", "_carry")
 
 
-def number_within(rows: DataFrame, per: Sequence[str], order_by: Order, name: str) -> DataFrame:
-    """Add a bigint column that counts each group's rows from 1."""
-    return running(rows, per, order_by, sums={name: F.lit(1)})
+def number_within(
+    rows: DataFrame, per: Sequence[str], order_by: Order, name: str, large: DataFrame | None = None
+) -> DataFrame:
+    """Add a bigint column that counts each group's rows from 1.
+
+    If the caller knows which groups are ``large`` and they are few, only those take the detour through blocks.
+    """
+    large, count = (None, None) if large is None else materialize_counted(large.select(*per))
+    if large is None or count > FEW_GROUPS:
+        return running(rows, per, order_by, sums={name: F.lit(1)})
+
+    number = F.row_number().over(Window.partitionBy(*per).orderBy(*order_by)).cast("bigint")
+    if not count:
+        return rows.withColumn(name, number)
+    in_small, in_large = (rows.join(F.broadcast(large), list(per), how) for how in ("left_anti", "left_semi"))
+    return in_small.withColumn(name, number).unionByName(number_within(in_large, per, order_by, name))
 
 
 def take_until(rows: DataFrame, per: Sequence[str], order_by: Order, amount: str, target: Column) -> DataFrame:

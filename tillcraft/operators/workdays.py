@@ -1,14 +1,13 @@
-"""Working-day arithmetic as equi-joins to a numbered calendar, instead of range joins that count days."""
+"""Working-day arithmetic on a numbered calendar, instead of range joins that count days."""
 
-from datetime import date
 from functools import cached_property
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcraft.errors import Refused
-from tillcraft.functions.numbers import or_zero
+from tillcraft.functions.numbers import integer_array
 from tillcraft.sources.world import World
 
 
@@ -22,47 +21,45 @@ class WorkingDays:
     def __init__(self, world: World):
         self._world = world
 
-    def count_between(self, rows: DataFrame, after: Column, through: Column, name: str) -> DataFrame:
-        """Add the number of working days after one date through another: at least 0, and null for a null date."""
-        numbered = self._with_ordinal(self._with_ordinal(rows, after, "_after"), through, "_through")
-        days = F.col("_through") - F.col("_after")
-        return numbered.withColumn(name, F.when(days < 0, 0).otherwise(days).cast("int")).drop("_after", "_through")
+    def ordinal(self, day: Column) -> Column:
+        """The number of working days from the calendar's start through ``day``. It takes no join."""
+        first_month, masks = self._months
+        before = list(accumulate((mask.bit_count() for mask in masks), initial=0))
+        month = _month_number(day) - first_month
+        through_day = F.shiftleft(_day_bit(day), 1) - 1
+        inside = integer_array(before)[month] + F.bit_count(integer_array(masks)[month].bitwiseAND(through_day))
+        return F.when(month < 0, 0).when(month >= len(masks), before[-1]).otherwise(inside)
+
+    def between(self, after: Column, through: Column) -> Column:
+        """The number of working days after one date through another: at least 0, and null if either date is."""
+        return F.when(through <= after, 0).otherwise(self.ordinal(through) - self.ordinal(after)).cast("int")
 
     def shift(self, rows: DataFrame, day: Column, days: Column | int, name: str) -> DataFrame:
         """Add the n-th working day after a date, or null if the calendar has none.
 
         For a negative n it is the working day that has that many working days after it, up to the date.
         """
-        working = self._numbered.where("is_working").select("ordinal", "d_date").toDF("_goal", name)
-        aimed = self._with_ordinal(rows, day, "_goal").withColumn("_goal", F.col("_goal") + days)
-        return aimed.join(working, "_goal", "left").drop("_goal")
-
-    def _with_ordinal(self, rows: DataFrame, day: Column, name: str) -> DataFrame:
-        """Add the number of working days from the calendar's start through ``day``."""
-        ordinals = self._numbered.select(F.col("d_date").alias("_day"), F.col("ordinal").alias(name))
-        joined = rows.join(ordinals, F.least(day, F.lit(self._last_day)) == F.col("_day"), "left")
-        return joined.withColumn(name, F.when(day.isNotNull(), or_zero(name))).drop("_day")
+        numbered = self._working.select(self.ordinal(F.col("d_date")).alias("_ordinal"), F.col("d_date").alias(name))
+        numbered = self._world.broadcast_if_small(numbered, "date_dim")
+        return rows.join(numbered, self.ordinal(day) + days == F.col("_ordinal"), "left").drop("_ordinal")
 
     @cached_property
-    def _days(self) -> DataFrame:
-        is_working = (F.weekday("d_date") < 5) & ~F.col("d_holiday").eqNullSafe("Y")
-        return self._world["date_dim"].select("d_year", "d_date", is_working.alias("is_working"))
+    def _working(self) -> DataFrame:
+        return self._world["date_dim"].where("weekday(d_date) < 5 AND d_holiday IS DISTINCT FROM 'Y'")
 
     @cached_property
-    def _years(self) -> list[tuple[int, int, date]]:
-        """Each calendar year with its number of working days and its last day."""
-        return sorted(self._days.groupBy("d_year").agg(F.count_if("is_working"), F.max("d_date")).collect())
+    def _months(self) -> tuple[int, list[int]]:
+        """The first month with a working day, and from there one number per month with a bit set for each of them."""
+        day = F.col("d_date")
+        masks = dict(self._working.groupBy(_month_number(day)).agg(F.bit_or(_day_bit(day))).collect())
+        if not masks:
+            raise Refused("the calendar has no working days")
+        return min(masks), [masks.get(month, 0) for month in range(min(masks), max(masks) + 1)]
 
-    @property
-    def _last_day(self) -> date:
-        return self._years[-1][2]
 
-    @cached_property
-    def _numbered(self) -> DataFrame:
-        if not self._years:
-            raise Refused("working days need a calendar, but date_dim is empty")
-        years, counts, _ = zip(*self._years, strict=True)
-        pairs = ", ".join(f"{year}, {before}" for year, before in zip(years, accumulate(counts, initial=0)))
-        before_year = F.expr(f"map({pairs})")[F.col("d_year")]
-        in_year = F.count_if("is_working").over(Window.partitionBy("d_year").orderBy("d_date"))
-        return self._world.broadcast_if_small(self._days.withColumn("ordinal", before_year + in_year), "date_dim")
+def _month_number(day: Column) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
+
+def _day_bit(day: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth(day))

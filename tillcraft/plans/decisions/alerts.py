@@ -60,7 +60,7 @@ def judge_obligations(world: World, docket: Docket, _: Policy) -> DataFrame:
     """The live obligations that are past their grace period, with ``days_late`` in working days."""
     live = obligations(world).where(F.col("state").isin(*LIVE_STATES))
     live = docket.cases(live.select("entry_id", F.col("subject").alias("about"), "kind", "due"), "entry_id")
-    measured = WorkingDays(world).count_between(live, F.col("due"), F.col("day"), "days_late")
+    measured = live.withColumn("days_late", WorkingDays(world).between(F.col("due"), F.col("day")))
     return measured.where(F.col("days_late") > GRACE_WORKING_DAYS).withColumn("route", F.lit("late"))
 
 

@@ -10,13 +10,12 @@ from tillcraft.functions.subjects import subject_key
 from tillcraft.operators.joins import lookup
 from tillcraft.operators.workdays import WorkingDays
 from tillcraft.plans.decisions.inbound import MONITOR_INBOUND
-from tillcraft.plans.decisions.release import ORDER, RELEASE_ORDER, moved_orders, write_moves
+from tillcraft.plans.decisions.release import ORDER, RELEASE_ORDER, move_orders, order_decisions
 from tillcraft.plans.decisions.return_effects import LINE
 from tillcraft.plans.decisions.returns import DECIDE_RETURN
 from tillcraft.plans.decisions.settlement import SETTLE
 from tillcraft.plans.ledger.actions import OBLIGATION_ACTIONS, OUTBOX, plan_actions, updated_obligations
 from tillcraft.plans.ledger.entries import OBLIGATIONS, obligations, verdicts
-from tillcraft.plans.ledger.history import latest_runs
 from tillcraft.plans.model.terms import Policy
 from tillcraft.settings import BUSINESS_DATE
 from tillcraft.sources.scratch import materialize
@@ -35,11 +34,10 @@ def apply_order_transitions(spark: SparkSession, source: Source, target: Target
     history = verdicts(workspace.world).where(
         (F.col("recipe") == RELEASE_ORDER.name) & F.col("route").isin(*RELEASE_ORDER.reasons)
     )
-    decisions = materialize(latest_runs(history).withColumn(ORDER, subject_key("order_number")))
-    moves = moved_orders(orders, decisions)
+    decisions = materialize(order_decisions(history))
 
     step = workspace.step("order_transitions")
-    write_moves(step, moves, orders.columns)
+    moves = move_orders(step, orders, decisions)
     rejected = moves.where("outcome = 'rejected'")
     step.replace("rejected_transitions", rejected.select(ORDER, "run_id", "old_state", "wanted"))
     step.replace("unmatched_decisions", lookup(decisions, orders.select(ORDER), ORDER, "left_anti").drop(ORDER))

@@ -1,0 +1,36 @@
+"""Trying a change of thresholds out before it is approved."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillcraft.operators.stacking import stack
+from tillcraft.plans.decisions.release import RELEASE_ORDER
+from tillcraft.plans.decisions.returns import DECIDE_RETURN
+from tillcraft.plans.ledger.entries import VERDICT_COLUMNS
+from tillcraft.plans.ledger.history import compare_verdicts
+from tillcraft.plans.model.terms import POLICIES, Policy
+from tillcraft.settings import BUSINESS_DATE
+from tillcraft.sources.world import Source, World
+
+
+def policy_impact(
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = BUSINESS_DATE,
+    current: str = "us",
+    policy: Policy = POLICIES["cz"],
+) -> DataFrame:
+    """The open orders and new return lines that ``policy`` would route otherwise than the named ``current`` one.
+
+    Both are dry runs: no verdict is recorded and no table changes.
+    """
+    world = World.open(spark, source)
+    changes = compare_verdicts(_dry_run(world, as_of, POLICIES[current]), _dry_run(world, as_of, policy))
+    return changes.drop("finding").toDF("recipe", "subject", "current_routes", "proposed_routes")
+
+
+def _dry_run(world: World, as_of: date, policy: Policy) -> DataFrame:
+    runs = [recipe.decide(world, recipe.batch(as_of, policy), policy) for recipe in (RELEASE_ORDER, DECIDE_RETURN)]
+    return stack(run.verdicts.select(*VERDICT_COLUMNS) for run in runs)

@@ -1,7 +1,7 @@
 """What all recipes share: explaining verdicts, recording them with their actions, and running once."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ from tillcraft.sources.world import World
 
 @dataclass(frozen=True)
 class Decided:
-    """A run's recorded verdicts, with the world that it judged."""
+    """A run's verdicts, with the world that it judged."""
 
     world: World
     docket: Docket
@@ -47,9 +47,8 @@ class Recipe:
     effects: Callable[[Step, Decided], None] | None = None
     prepare: Callable[[World, Docket, Policy], World] | None = None
 
-    def record(self, step: Step, world: World, docket: Docket, policy: Policy) -> Decided:
-        """Judge a docket, and append the verdicts to the recipe's history and their actions to the outbox."""
-        table = verdict_table(self.name)
+    def decide(self, world: World, docket: Docket, policy: Policy) -> Decided:
+        """Judge a docket without recording anything."""
         if self.prepare:
             world = self.prepare(world, docket, policy)
         judged = docket.stamp(self.judge(world, docket, policy), next(iter(self.subject.values())))
@@ -60,10 +59,15 @@ class Recipe:
             "policy_id": F.lit(stable_id(policy)).cast("bigint"),
             "written_at": F.lit(datetime.now(UTC)),
         }
-        step.append(table, judged.withColumns(account))
-        verdicts = step.added(table)
+        return Decided(world, docket, judged.withColumns(account))
+
+    def record(self, step: Step, world: World, docket: Docket, policy: Policy) -> Decided:
+        """Judge a docket, and append the verdicts to the recipe's history and their actions to the outbox."""
+        decided = self.decide(world, docket, policy)
+        step.append(verdict_table(self.name), decided.verdicts)
+        verdicts = step.added(verdict_table(self.name))
         step.append(OUTBOX, plan_actions(verdicts, self.actions, WorkingDays(world), policy))
-        return Decided(world, docket, verdicts)
+        return replace(decided, verdicts=verdicts)
 
     def apply(self, step: Step, docket: Docket, policy: Policy) -> None:
         """:meth:`record` a docket's verdicts and let them take effect."""

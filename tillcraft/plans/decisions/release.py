@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcraft.functions.numbers import TOTAL, or_zero
+from tillcraft.functions.subjects import subject_key
 from tillcraft.operators.joins import lookup
 from tillcraft.operators.ranking import top_per_group
 from tillcraft.operators.stacking import each_true, first_true, stack
@@ -15,6 +16,7 @@ from tillcraft.plans.decisions.dockets import BatchRun, Docket
 from tillcraft.plans.decisions.focus import focused
 from tillcraft.plans.decisions.recipe import Decided, Recipe
 from tillcraft.plans.ledger.actions import Action
+from tillcraft.plans.ledger.history import latest_runs
 from tillcraft.plans.model.prices import is_off, priced_lines
 from tillcraft.plans.model.stock import in_outage, stock_table, with_outages, with_stock
 from tillcraft.plans.model.terms import Policy, is_overdue, is_pending, open_amount
@@ -145,8 +147,16 @@ def evidence(world: World, batch: BatchRun, rows: int) -> DataFrame:
     return batch.stamp(found.withColumn("truncated", F.col("total") > rows), ORDER)
 
 
-def moved_orders(orders: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Each order with what its decision (``run_id``, ``routes``) ``wanted``, the ``outcome`` and its ``new_state``."""
+def order_decisions(verdicts: DataFrame) -> DataFrame:
+    """The ``run_id`` and ``routes`` of each subject's latest release run, with its order number if it names one."""
+    return latest_runs(verdicts).withColumn(ORDER, subject_key("order_number"))
+
+
+def move_orders(step: Step, orders: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Add the next order table to a step, and append the applied moves to ``order_transitions``.
+
+    Returns each order with the state that its decision ``wanted``, the ``outcome``, ``new_state`` and ``held_for``.
+    """
     took = {route: F.array_contains("routes", route) for route in RELEASE_ORDER.reasons}
     held = took["hold_sales"] | took["hold_ar"]
     departments = {"both": took["hold_sales"] & took["hold_ar"], "Sales": took["hold_sales"], "AR": took["hold_ar"]}
@@ -155,21 +165,18 @@ def moved_orders(orders: DataFrame, decisions: DataFrame) -> DataFrame:
     def moved(column: str, new_value: Column) -> Column:
         return F.when(takes_effect(F.col("outcome")), new_value).otherwise(F.col(column))
 
-    return (
+    moves = (
         orders.join(decisions, ORDER, "left")
         .withColumn("wanted", first_true({"held": held, "released": F.col("routes").isNotNull()}))
         .withColumns({"outcome": outcome, "old_state": F.col("so_state")})
         .withColumn("new_state", moved("so_state", F.col("wanted")))
         .withColumn("held_for", moved("so_held_for", first_true(departments)))
     )
-
-
-def write_moves(step: Step, moves: DataFrame, order_columns: Sequence[str]) -> None:
-    """Add the next order table to a step, and append the applied moves to ``order_transitions``."""
-    orders = moves.withColumns({"so_state": F.col("new_state"), "so_held_for": F.col("held_for")})
+    updated = moves.withColumns({"so_state": F.col("new_state"), "so_held_for": F.col("held_for")})
     applied = moves.where("outcome = 'applied'")
-    step.replace("sales_order", orders.select(*order_columns))
+    step.replace("sales_order", updated.select(orders.columns))
     step.append("order_transitions", applied.select(ORDER, "run_id", "old_state", "new_state", "held_for"))
+    return moves
 
 
 def _pending(world: World) -> DataFrame:
@@ -190,10 +197,9 @@ def _first_findings(findings: DataFrame, per: list[str], rows: int) -> DataFrame
 
 
 def _take_effect(step: Step, decided: Decided) -> None:
-    orders = decided.world["sales_order"]
-    decisions = decided.verdicts.groupBy(ORDER, "run_id").agg(F.collect_set("route").alias("routes"))
-    step.append("release_order_details", evidence(decided.world, decided.docket, EVIDENCE_ROWS))
-    write_moves(step, moved_orders(orders, decisions), orders.columns)
+    if isinstance(decided.docket, BatchRun):
+        step.append("release_order_details", evidence(decided.world, decided.docket, EVIDENCE_ROWS))
+    move_orders(step, decided.world["sales_order"], order_decisions(decided.verdicts))
 
 
 RELEASE_ORDER = Recipe(

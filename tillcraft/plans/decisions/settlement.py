@@ -54,7 +54,8 @@ def judge_settlement(world: World, docket: Docket, policy: Policy) -> DataFrame:
     world = with_ledger_of(world, lines, subject_of(LINE_SUBJECT))
     awaited = [F.bool_or(F.col("kind") == kind).alias(f"awaits_{kind}") for kind in DOCUMENT_IDS]
     owed = live_line_obligations(world, list(DOCUMENT_IDS)).groupBy(LINE).agg(F.min("due").alias("due"), *awaited)
-    lines = WorkingDays(world).count_between(lines.join(owed, LINE, "left"), F.col("due"), F.col("day"), "max_late")
+    lateness = WorkingDays(world).between(F.col("due"), F.col("day"))
+    lines = lines.join(owed, LINE, "left").withColumn("max_late", lateness)
 
     has = {kind: F.col(column).isNotNull() for kind, column in DOCUMENT_IDS.items()}
     for_money, for_goods = F.col("rl_way").isin(*MONEY_WAYS), F.col("rl_way").isin(*GOODS_WAYS)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,16 @@ from tillcraft.plans.documents.customers import home_warehouses
 from tillcraft.plans.documents.invoices import PAYMENT_DAYS, invoices_for
 from tillcraft.plans.documents.orders import DOCUMENT_KEY, order_headers, order_lines
 from tillcraft.plans.documents.prices import PRICE_YEAR, price_list
-from tillcraft.plans.documents.returns import write_return_requests
+from tillcraft.plans.documents.returns import request_tables
 from tillcraft.plans.quality.fingerprints import fingerprints
 from tillcraft.plans.quality.references import CUSTOMER, ForeignKey, Parent, require_no_orphans
 from tillcraft.settings import BUSINESS_DATE
-from tillcraft.sources.workspace import Workspace
+from tillcraft.sources.background import BackgroundJobs
+from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import Source, Target, World
 
+Derivation = Callable[[World], dict[str, DataFrame]]
+
 _ORDER = Parent("orders", DOCUMENT_KEY)
 DOCUMENT_REFERENCES = (
     ForeignKey("order_lines", "document_number", _ORDER, DOCUMENT_KEY),
@@ -65,23 +69,35 @@ def build_document_world(
 
 
 def _build(build: Workspace, as_of: date, price_year: int) -> World:
-    derivations: dict[str, Callable[[World], DataFrame]] = {
-        "orders": lambda world: order_headers(world, as_of),
-        "order_lines": order_lines,
-        "price_list": lambda world: price_list(world["order_lines"], price_year),
-        "invoices": lambda world: invoices_for(world["orders"], DOCUMENT_KEY, 1, PAYMENT_DAYS),
-        "customer_centers": _customer_centers,
-    }
-    for table, derive in derivations.items():
-        if step := build.once(table, as_of=as_of, price_year=price_year):
-            step.replace(table, derive(build.world))
-            step.publish()
-    if step := build.once("return_lines", as_of=as_of):
-        write_return_requests(step, as_of)
-        step.publish()
+    """Run the unfinished steps. Those of a wave don't need each other, so they run together and are logged in order."""
+    waves: list[dict[str, Derivation]] = [
+        {"orders": lambda world: {"orders": order_headers(world, as_of)}},
+        {"order_lines": lambda world: {"order_lines": order_lines(world)}},
+        {
+            "price_list": lambda world: {"price_list": price_list(world["order_lines"], price_year)},
+            "invoices": lambda world: {"invoices": invoices_for(world["orders"], DOCUMENT_KEY, 1, PAYMENT_DAYS)},
+            "customer_centers": lambda world: {"customer_centers": _customer_centers(world)},
+            "return_lines": lambda world: request_tables(world, as_of),
+        },
+    ]
+    for wave in waves:
+        jobs = BackgroundJobs(build.spark)
+        steps = {name: build.once(name, as_of=as_of, price_year=price_year) for name in wave}
+        try:
+            for written in [jobs.start(partial(_write, step, wave[name])) for name, step in steps.items() if step]:
+                written.result().publish()
+        finally:
+            jobs.wait()
     return build.world
 
 
+def _write(step: Step, derive: Derivation) -> Step:
+    for table, rows in derive(step.world).items():
+        step.replace(table, rows)
+    step.flush()
+    return step
+
+
 def _customer_centers(world: World) -> DataFrame:
     return home_warehouses(world["order_lines"]).join(world["customer_dim"], "c_customer_sk", "left_semi")
 

@@ -15,8 +15,13 @@ from tillcraft.sources.world import Source, Target, World
 
 # Web order numbers are moved by this much. Large worlds outgrow any offset, so the channel stays part of the key.
 WEB_NUMBER_OFFSET = 20_000_000
-SOLD_ORDER = ("channel", "order_number")
-DOCUMENT_KEY = ("channel", "document_number")
+
+# An order with more lines is numbered by many tasks.
+LONG_ORDER_LINES = 1_000
+
+# The number comes first because Spark sorts fastest when the leading column decides most comparisons.
+SOLD_ORDER = ("order_number", "channel")
+DOCUMENT_KEY = ("document_number", "channel")
 
 
 def build_order_documents(
@@ -31,7 +36,8 @@ def build_order_documents(
     header = ("placed_date", "order_warehouse_sk", "order_value")
     line = ("line_no", "item_sk", "quantity", "unit_price", "sold_date", "customer_sk")
     headers = workspace.world["orders"].select(*DOCUMENT_KEY, *header)
-    return lookup(workspace.world["order_lines"], headers, DOCUMENT_KEY, "inner").select(*DOCUMENT_KEY, *line, *header)
+    lines = lookup(workspace.world["order_lines"], headers, DOCUMENT_KEY, "inner")
+    return lines.select("channel", "document_number", *line, *header)
 
 
 def order_headers(world: World, as_of: date) -> DataFrame:
@@ -53,6 +59,7 @@ def order_headers(world: World, as_of: date) -> DataFrame:
             F.min("sold_date").alias("placed_date"),
             F.max("delivered_date").alias("delivered_date"),
             money_sum(F.when(is_complete(), F.col("ext_sales_price"))).alias("order_value"),
+            F.count_if(is_complete()).alias("line_count"),
         )
         .where(F.col("placed_date") <= F.lit(as_of))
     )
@@ -75,7 +82,8 @@ def order_lines(world: World) -> DataFrame:
         F.coalesce("sold_date", "placed_date").alias("sold_date"),
         "customer_sk",
     )
-    numbered = number_within(lines, DOCUMENT_KEY, ["item_sk"], "line_no")
+    long_orders = world["orders"].where(F.col("line_count") > LONG_ORDER_LINES)
+    numbered = number_within(lines, DOCUMENT_KEY, ["item_sk"], "line_no", large=long_orders)
     return numbered.withColumn("line_no", F.col("line_no").cast("int"))
 
 

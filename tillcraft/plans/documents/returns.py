@@ -16,7 +16,7 @@ from tillcraft.plans.model.terms import Policy, is_faulty, is_late, line_value,
 from tillcraft.settings import BUSINESS_DATE, LATE_DELIVERY_REASON
 from tillcraft.sources.schemas import SALE_KEY
 from tillcraft.sources.scratch import materialize
-from tillcraft.sources.workspace import Step, Workspace
+from tillcraft.sources.workspace import Workspace
 from tillcraft.sources.world import Source, Target, World
 
 FIRST_LINE_ID = 1_000_001
@@ -39,15 +39,16 @@ def build_return_requests(
     """Publish numbered ``return_requests`` and ``return_lines`` for returns of delivered sales; return the lines."""
     workspace = Workspace(spark, source, target)
     if step := workspace.once("return_lines", as_of=as_of):
-        write_return_requests(step, as_of)
+        for table, rows in request_tables(workspace.world, as_of).items():
+            step.replace(table, rows)
         step.publish()
     return workspace.world["return_lines"]
 
 
-def write_return_requests(step: Step, as_of: date) -> None:
-    """Add both request tables to a step. The returns of one order on one day make up a request."""
-    request = ["requested_date", *SOLD_ORDER]
-    lines = number_rows(_requested_returns(step.world, as_of), [*request, "item_sk"], "line_id", FIRST_LINE_ID)
+def request_tables(world: World, as_of: date) -> dict[str, DataFrame]:
+    """The request headers and lines. The returns of one order on one day make up a request."""
+    request = ["requested_date", "channel", "order_number"]
+    lines = number_rows(_requested_returns(world, as_of), [*request, "item_sk"], "line_id", FIRST_LINE_ID)
     headers = lines.groupBy(*request, "customer_sk").agg(F.min("line_id").alias("first_line"))
     headers = number_rows(headers, ["first_line"], "request_number")
     lines = lookup(lines, headers.drop("customer_sk"), request, "inner").select(
@@ -57,8 +58,8 @@ def write_return_requests(step: Step, as_of: date) -> None:
         (F.col("line_id") - F.col("first_line") + 1).cast("int").alias("line_no"),
         *("customer_sk", "requested_date", "quantity", "unit_price", "reason"),
     )
-    step.replace("return_requests", headers.select("request_number", *SOLD_ORDER, "customer_sk", "requested_date"))
-    step.replace("return_lines", lines)
+    headers = headers.select("request_number", *SOLD_ORDER, "customer_sk", "requested_date")
+    return {"return_requests": headers, "return_lines": lines}
 
 
 def build_return_documents(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -115,8 +116,8 @@ def classify_return_history(
 def pick_exchange_variants(spark: SparkSession, source: Source) -> DataFrame:
     """Offer every exchange request a repeatable other item of the same class.
 
-    Items are numbered within their class, and a line steps a hashed distance from its own item around that ring. No
-    line is ever paired with all of its candidates, however large the class.
+    Items are numbered within their class, and a line joins to the number that its hash picks, skipping its own item.
+    No line is ever paired with all of its candidates, however large the class.
     """
     world = World.open(spark, source)
     items = world["item_dim"].select("i_item_sk", F.trim("i_class").alias("item_class")).dropna()
@@ -127,8 +128,8 @@ def pick_exchange_variants(spark: SparkSession, source: Source) -> DataFrame:
     lines = world["return_request_line"].where(F.col("rl_requested_resolution") == "exchange")
     lines = lookup(lines.select("rl_line_id", "rl_item_sk"), own, "rl_item_sk")
     candidates = or_zero(F.col("size") - 1)
-    distance = bucket(F.nullifzero(candidates), "variant", "rl_line_id")
-    picks = lines.withColumn("place", (F.col("place") + distance) % F.col("size") + 1)
+    pick = bucket(F.nullifzero(candidates), "variant", "rl_line_id") + 1
+    picks = lines.withColumn("place", F.when(pick < F.col("place"), pick).otherwise(pick + 1))
     return lookup(picks, ring, ["item_class", "place"]).select(
         "rl_line_id", "rl_item_sk", candidates.alias("candidates"), F.col("i_item_sk").alias("variant_sk")
     )
@@ -140,7 +141,7 @@ def _requested_returns(world: World, as_of: date) -> DataFrame:
     delivered = with_day(sales.where(is_complete()), world, "delivered_date").dropna(subset="delivered_date")
     returns = world.dated("returns_fact").select(*SALE_KEY, "d_date", "return_quantity", "reason_sk")
     reason = first_true({name: F.col("reason_sk").isin(*keys) for name, keys in REASON_KEYS.items()}, otherwise="other")
-    requested = returns.join(delivered, list(SALE_KEY)).select(
+    requested = lookup(delivered, returns, SALE_KEY, "inner").select(
         *SALE_KEY,
         F.greatest("d_date", "delivered_date").alias("requested_date"),
         F.least(F.greatest("return_quantity", F.lit(1)), "quantity").alias("quantity"),

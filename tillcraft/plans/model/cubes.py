@@ -3,12 +3,13 @@
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcraft.functions.dates import GRAINS, RELATIVE_PERIODS, in_relative_period, period_start
-from tillcraft.functions.numbers import money_sum, or_zero, ratio
+from tillcraft.functions.numbers import TOTAL, holds, money_sum, or_zero, ratio
 from tillcraft.functions.text import text_matches
+from tillcraft.operators.hierarchies import large_groups, rollup_with_distinct
 from tillcraft.operators.joins import lookup
 from tillcraft.operators.stacking import each_true, stack
 from tillcraft.plans.model.entities import ENTITIES, entity, join_related, scoped
@@ -72,6 +73,13 @@ def returns_cube(
     return cube_query(World.open(spark, source), "sale_return", measures, by)
 
 
+def stock_cube(
+    spark: SparkSession, source: Source, *, by: Sequence[str] = ("year", "quarter", "warehouse", "item_class")
+) -> DataFrame:
+    """Closing stock by any mix of calendar, item and warehouse attributes, and the positions that it is made of."""
+    return cube_query(World.open(spark, source), "snapshot", list(MEASURES["snapshot"]), by)
+
+
 def product_drill(spark: SparkSession, source: Source, *, under: Sequence[str] = ()) -> DataFrame:
     """Sales and return measures at every node of category, class, brand, manufacturer and item.
 
@@ -82,46 +90,54 @@ def product_drill(spark: SparkSession, source: Source, *, under: Sequence[str] =
     items = entity(world, "item").select("item_sk", *PRODUCT_PATH)
     for level, member in zip(PRODUCT_PATH, under):
         items = items.where(F.col(level) == member)
-    sales = world["sales_fact"].select("item_sk", "channel", "order_number", "quantity", "ext_sales_price")
+    sales = world["sales_fact"]
     returns = world["returns_fact"].groupBy("item_sk").agg(F.sum("return_amt").alias("return_amt"))
-    nodes = lookup(stack([sales, returns]), items, "item_sk", "inner").rollup(*PRODUCT_PATH)
-    measured = nodes.agg(
-        (len(PRODUCT_PATH) - F.bit_count(F.grouping_id())).alias("depth"),
-        money_sum("ext_sales_price").alias("revenue"),
-        F.sum("quantity").alias("quantity"),
-        F.count("order_number").alias("line_count"),
-        F.count_distinct("channel", "order_number").alias("order_count"),
-        money_sum("return_amt").alias("return_amount"),
-    )
-    return measured.where(F.col("depth") >= len(under)).select(
-        "depth", *PRODUCT_PATH, "revenue", "quantity", "line_count", "order_count", "return_amount"
+    sums = {
+        "revenue": F.col("ext_sales_price"),
+        "quantity": F.col("quantity"),
+        "line_count": F.col("order_number").isNotNull().cast("int"),
+        "return_amount": F.col("return_amt"),
+    }
+    large_orders = large_groups(sales, ["order_number", "channel"], "item_sk")
+    facts = lookup(stack([sales, returns]), items, "item_sk", "inner")
+    nodes = rollup_with_distinct(facts, PRODUCT_PATH, sums, "order_count", large_orders)
+    return (
+        nodes.where(F.col("depth") >= len(under))
+        .withColumns({money: F.col(money).cast(TOTAL) for money in ("revenue", "return_amount")})
+        .select("depth", *PRODUCT_PATH, "revenue", "quantity", "line_count", "order_count", "return_amount")
     )
 
 
 def calendar_drill(spark: SparkSession, source: Source, *, grains: Sequence[str] = GRAINS) -> DataFrame:
     """Sales measures and average order value per channel by day, week, month, quarter and year.
 
-    Lines are first reduced to orders and days, so that only those are repeated for each grain.
+    An order counts in a period on its first day there. Orders thus add up over days like the other measures, and every
+    grain is rolled up from daily rows. An order has at most one row per calendar day in the window.
     """
+    day, measures = F.col("d_date"), ("revenue", "quantity", "line_count")
     order_days = (
         World.open(spark, source)
         .dated("sales_fact")
-        .groupBy("channel", "order_number", "d_date")
-        .agg(
-            F.sum("ext_sales_price").alias("revenue"),
-            F.sum("quantity").alias("quantity"),
-            F.count("*").alias("lines"),
-        )
+        .groupBy("channel", "order_number", day)
+        .agg(F.sum("ext_sales_price"), F.sum("quantity"), F.count("*"))
+        .toDF("channel", "order_number", "d_date", *measures)
+        .withColumn("previous", F.lag(day).over(Window.partitionBy("order_number", "channel").orderBy(day)))
+    )
+
+    def period(grain: str) -> Column:
+        start = period_start(day, grain)
+        new_orders = F.count_if(~holds(F.col("previous") >= start))
+        return F.struct(F.lit(grain).alias("grain"), start.alias("period_start"), new_orders.alias("order_count"))
+
+    daily = order_days.groupBy("channel", day).agg(
+        *[F.sum(name).alias(name) for name in measures], F.array(*map(period, grains)).alias("periods")
     )
-    starts = F.create_map(*[part for grain in grains for part in (F.lit(grain), period_start(F.col("d_date"), grain))])
     return (
-        order_days.select("*", F.explode(starts).alias("grain", "period_start"))
+        daily.select("*", F.inline("periods"))
         .groupBy("channel", "grain", "period_start")
         .agg(
             money_sum("revenue").alias("revenue"),
-            F.sum("quantity").alias("quantity"),
-            F.sum("lines").alias("line_count"),
-            F.count_distinct("order_number").alias("order_count"),
+            *[F.sum(name).alias(name) for name in ("quantity", "line_count", "order_count")],
         )
         .withColumn("avg_order_value", ratio(F.col("revenue"), F.col("order_count")))
     )

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillcraft.errors import CheckFailed
 from tillcraft.functions.numbers import or_zero
 from tillcraft.operators.stacking import stack
-from tillcraft.sources.schemas import SALE_KEY
 from tillcraft.sources.world import Source, World
 
 
@@ -41,6 +40,7 @@ ITEM = Parent("item_dim", ("i_item_sk",))
 CUSTOMER = Parent("customer_dim", ("c_customer_sk",))
 DAY = Parent("date_dim", ("d_date_sk",))
 ORDER = Parent("sales_order", ("so_order_number",))
+SALE = Parent("sales_fact", ("order_number", "item_sk", "channel"))
 
 FOREIGN_KEYS = (
     ForeignKey("sales_fact", "item_sk", ITEM),
@@ -52,7 +52,7 @@ FOREIGN_KEYS = (
     ForeignKey("returns_fact", "customer_sk", CUSTOMER),
     ForeignKey("returns_fact", "returned_date_sk", DAY),
     ForeignKey("returns_fact", "reason_sk", Parent("master_data", ("sk",), "reason")),
-    ForeignKey("returns_fact", "order_number", Parent("sales_fact", SALE_KEY), SALE_KEY),
+    ForeignKey("returns_fact", "order_number", SALE, SALE.columns),
     ForeignKey("inventory", "inv_item_sk", ITEM),
     ForeignKey("sales_order", "so_customer_sk", CUSTOMER),
     ForeignKey("sales_line", "sl_order_number", ORDER),
@@ -114,7 +114,7 @@ def _values_with_parents(world: World, keys: list[tuple[int, ForeignKey]]) -> Da
     existing = stack(_rows_of(world, parent).select(tagged(parent, parent.columns)) for parent in parents)
 
     counted = used.dropna().groupBy("number", "parent", *parts).count()
-    joined = counted.join(existing.distinct().withColumn("found", F.lit(True)), ["parent", *parts], "left")
+    joined = counted.join(existing.distinct().withColumn("found", F.lit(True)), [*parts, "parent"], "left")
     return joined.select("number", "count", "found")
 
 

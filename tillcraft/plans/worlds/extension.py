@@ -16,6 +16,7 @@ from pyspark.sql.types import DecimalType
 from tillcraft.errors import Refused
 from tillcraft.functions.hashing import bucket
 from tillcraft.functions.numbers import holds
+from tillcraft.operators.joins import lookup
 from tillcraft.operators.stacking import stack, stack_labelled
 from tillcraft.settings import CHANNELS
 from tillcraft.sources.parts import read_parts
@@ -145,7 +146,7 @@ def retract_extension(
         return holds(F.col(FACT_DATE[fact]) > _base_end(base_ends, fact))
 
     removed_sales = world["sales_fact"].where(is_copy("sales_fact"))
-    kept_returns = world["returns_fact"].join(removed_sales, list(SALE_KEY), "left_anti")
+    kept_returns = lookup(world["returns_fact"], removed_sales, SALE_KEY, "left_anti")
     step = workspace.step("retract")
     step.replace("sales_fact", world["sales_fact"].where(~is_copy("sales_fact")))
     step.replace("returns_fact", kept_returns.select(world["returns_fact"].columns))
@@ -167,7 +168,7 @@ def retract_extension(
 def _copies(world: World, extension: Extension) -> dict[str, DataFrame]:
     sales, stock = extension.template(world, "sales_fact"), extension.template(world, "inventory")
     sold, counted = F.col("sold_date_sk"), F.col("inv_date_sk")
-    returns = materialize(world["returns_fact"].join(sales.select(*SALE_KEY, sold), list(SALE_KEY)))
+    returns = materialize(lookup(world["returns_fact"], sales.select(*SALE_KEY, sold), SALE_KEY, "inner"))
     return {
         "sales_fact": extension.copies(sales, "sales_fact", sold, sold),
         "returns_fact": extension.copies(returns, "returns_fact", sold, F.greatest(sold, "returned_date_sk")),

@@ -7,16 +7,15 @@ steps that are already logged. A workspace expects one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Sequence
 from os import fspath
 from typing import Any
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcraft.errors import Refused
+from tillcraft.sources.background import BackgroundJobs
 from tillcraft.sources.csv_files import read_csv, write_ordered_csv
 from tillcraft.sources.files import Files
 from tillcraft.sources.parts import WRITE_ID, read_parts, write_part
@@ -24,17 +23,6 @@ from tillcraft.sources.scratch import trial_folder
 from tillcraft.sources.step_log import StepRecord, as_logged, read_log, since_last_reset, write_record
 from tillcraft.sources.world import Source, Target, World
 
-CONCURRENT_JOBS = 8
-
-
-def side_by_side[T](spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark jobs at the same time, under the caller's job group, and wait for all of them."""
-    if len(jobs) <= 1:
-        return [job() for job in jobs]
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    return [job.result() for job in running]
-
 
 class Workspace:
     """A source world and the steps published on top of it. ``world`` is the current state; the source never changes.
@@ -139,30 +127,30 @@ class Workspace:
 class Step:
     """The writes of one step, invisible to readers until :meth:`publish`.
 
-    Writes are collected and then run side by side, as soon as something needs their result. Small tables thus fill
-    the executors that the last tasks of large ones leave idle.
+    Writes start at once and run side by side, so small tables fill the executors that the last tasks of large ones
+    leave idle. Whatever reads a written table back waits for them.
     """
 
     def __init__(self, workspace: Workspace, record: StepRecord):
         self._workspace = workspace
         self._record = record
-        self._pending: list[Callable[[], None]] = []
+        self._writes = BackgroundJobs(workspace.spark)
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make ``rows`` the new content of a table."""
         path = self._new_folder("tables", table)
-        self._pending.append(lambda: self._record.replaced.update({table: [write_part(rows, path, partition_by)]}))
+        self._writes.start(lambda: self._record.replaced.update({table: [write_part(rows, path, partition_by)]}))
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add ``rows`` to a table, creating it if need be."""
         path = self._new_folder("tables", table)
         parts = self._record.appended.setdefault(table, [])
-        self._pending.append(lambda: parts.append(write_part(rows, path, partition_by)))
+        self._writes.start(lambda: parts.append(write_part(rows, path, partition_by)))
 
     def export(self, name: str, rows: DataFrame, order_by: Sequence[str]) -> None:
         """Write ``rows`` as ordered CSV, superseding any earlier export of that name."""
         path = self._new_folder("exports", name)
-        self._pending.append(lambda: self._record.exported.update({name: write_ordered_csv(rows, path, order_by)}))
+        self._writes.start(lambda: self._record.exported.update({name: write_ordered_csv(rows, path, order_by)}))
 
     def adopt(self, world: World, tables: Iterable[str]) -> None:
         """Publish stored tables of another world, and its marks, without copying any data."""
@@ -196,9 +184,8 @@ class Step:
         return self._record.rows(table)
 
     def flush(self) -> None:
-        """Run the collected writes and wait for all of them."""
-        writes, self._pending = self._pending, []
-        side_by_side(self._workspace.spark, writes)
+        """Wait for the writes that were started, and raise the error of the first one that failed."""
+        self._writes.wait()
 
     def publish(self, **report: Any) -> None:
         """Finish the writes and log the step with its row counts and the given figures."""

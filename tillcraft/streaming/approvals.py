@@ -18,12 +18,13 @@ from tillcraft.settings import BUSINESS_ZONE
 from tillcraft.sources.scratch import materialize
 from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import Source, Target
-from tillcraft.streaming.events import admit
+from tillcraft.streaming.events import Arrivals, admit
 from tillcraft.streaming.runner import Pace, run_stream
 
 CONFIRMATIONS = "confirmations"
 HOLDS = "approval_holds"
 ORDER = "order_number"
+APPROVAL_KINDS = ("approval_requested", "approval_answered")
 
 # What happens first when these fall on one instant.
 _REQUEST, _ANSWER, _DEADLINE = range(3)
@@ -41,20 +42,24 @@ def stream_approval_timeouts(
     workdays = WorkingDays(workspace.world)
 
     def pair(step: Step, batch: DataFrame) -> None:
-        world = step.world
-        arrivals = admit(step, batch, "approval_events", ["approval_requested", "approval_answered"])
-        opened = confirmations(arrivals.histories(), workdays, policy)
-        if CONFIRMATIONS in world:
-            untouched = lookup(world[CONFIRMATIONS], arrivals.touched(ORDER), ORDER, "left_anti")
-            opened = opened.unionByName(untouched.drop("outcome"))
-        outcomes = {"answered": F.col("answered_at").isNotNull(), "hold": arrivals.has_passed(F.col("due_at"))}
-        step.replace(CONFIRMATIONS, opened.withColumn("outcome", first_true(outcomes, otherwise="pending")))
-        step.replace(HOLDS, _holds(step.world[CONFIRMATIONS], workdays, policy))
+        track_confirmations(step, admit(step, batch, "approval_events", APPROVAL_KINDS), workdays, policy)
 
     run_stream(workspace, "approvals", "event_feed", pair, pace)
     return workspace.world[CONFIRMATIONS]
 
 
+def track_confirmations(step: Step, arrivals: Arrivals, workdays: WorkingDays, policy: Policy) -> None:
+    """Add the confirmations and holds, as they are after some events arrived, to a step."""
+    world = step.world
+    opened = confirmations(arrivals.histories(), workdays, policy)
+    if CONFIRMATIONS in world:
+        untouched = lookup(world[CONFIRMATIONS], arrivals.touched(ORDER), ORDER, "left_anti")
+        opened = opened.unionByName(untouched.drop("outcome"))
+    outcomes = {"answered": F.col("answered_at").isNotNull(), "hold": arrivals.has_passed(F.col("due_at"))}
+    step.replace(CONFIRMATIONS, opened.withColumn("outcome", first_true(outcomes, otherwise="pending")))
+    step.replace(HOLDS, _holds(step.world[CONFIRMATIONS], workdays, policy))
+
+
 def confirmations(events: DataFrame, workdays: WorkingDays, policy: Policy) -> DataFrame:
     """The requests that open a confirmation, because none is open, with ``due_at`` and a timely ``answered_at``.
 

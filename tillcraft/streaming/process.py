@@ -1,13 +1,15 @@
-"""The whole return process as a closed loop, in which every decision changes what the next one sees."""
+"""The order and return processes as closed loops, in which every decision changes what the next one sees."""
 
-from datetime import datetime
+from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcraft.operators.stacking import stack
+from tillcraft.operators.workdays import WorkingDays
 from tillcraft.plans.decisions.inbound import MONITOR_INBOUND
+from tillcraft.plans.decisions.release import ORDER, RELEASE_ORDER, move_orders, order_decisions
 from tillcraft.plans.decisions.return_effects import LINE
 from tillcraft.plans.decisions.returns import DECIDE_RETURN
 from tillcraft.plans.decisions.settlement import DOCUMENT_IDS, SETTLE
@@ -16,7 +18,8 @@ from tillcraft.plans.model.terms import Policy
 from tillcraft.settings import BUSINESS_ZONE
 from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import Source, Target, World
-from tillcraft.streaming.events import admit
+from tillcraft.streaming.approvals import APPROVAL_KINDS, CONFIRMATIONS, track_confirmations
+from tillcraft.streaming.events import Arrivals, admit
 from tillcraft.streaming.runner import Pace, run_stream
 
 # The stages in the order in which a line passes them, by the event that wakes each.
@@ -38,21 +41,63 @@ def return_process_end_to_end(
     workspace = Workspace(spark, source, target)
 
     def advance(step: Step, batch: DataFrame) -> None:
-        arrivals = admit(step, batch, "process_events", list(STAGES))
+        arrivals = admit(step, batch, "return_process_events", list(STAGES))
         for kind, recipe in STAGES.items():
             recipe.apply(step, arrivals.docket(kind), policy)
-        if arrivals.clock is None:
-            return
-        today = datetime.fromtimestamp(arrivals.clock, ZoneInfo(BUSINESS_ZONE)).date()
-        if step.world.marks.get("caught_up_on") != today.isoformat():
+        if today := _new_day(step, arrivals, "returns_caught_up_on"):
             for recipe in STAGES.values():
                 recipe.apply(step, recipe.batch(today, policy), policy)
-            step.mark(caught_up_on=today)
 
     run_stream(workspace, "return_process", "event_feed", advance, pace)
     return _progress(workspace.origin, workspace.world)
 
 
+def order_process_end_to_end(
+    spark: SparkSession, source: Source, target: Target = None, *, policy: Policy = Policy(), pace: Pace = Pace()
+) -> DataFrame:
+    """Release or hold orders as they are placed, judge all open ones again each day, and act on confirmations.
+
+    An order whose latest verdict asks for confirmation waits. It is released once its newest confirmation is answered,
+    and held for Sales if that one lapses. Returns every order's state before and now, and whom it is held for.
+    """
+    workspace = Workspace(spark, source, target)
+    workdays = WorkingDays(workspace.world)
+
+    def advance(step: Step, batch: DataFrame) -> None:
+        arrivals = admit(step, batch, "order_process_events", ["order_placed", *APPROVAL_KINDS])
+        RELEASE_ORDER.apply(step, arrivals.docket("order_placed"), policy)
+        if today := _new_day(step, arrivals, "orders_caught_up_on"):
+            RELEASE_ORDER.apply(step, RELEASE_ORDER.batch(today, policy), policy)
+        track_confirmations(step, arrivals, workdays, policy)
+        move_orders(step, step.world["sales_order"], _confirmed_or_lapsed(step.world))
+
+    run_stream(workspace, "order_process", "event_feed", advance, pace)
+    before = workspace.origin["sales_order"].select(ORDER, F.col("so_state").alias("first_state"))
+    now = workspace.world["sales_order"].select(ORDER, "so_state", "so_held_for").toDF(ORDER, "state", "held_for")
+    return before.join(now, ORDER)
+
+
+def _new_day(step: Step, arrivals: Arrivals, mark: str) -> date | None:
+    """The local day of the feed's clock, the first time that it is reached."""
+    if arrivals.clock is None:
+        return None
+    today = datetime.fromtimestamp(arrivals.clock, ZoneInfo(BUSINESS_ZONE)).date()
+    if step.world.marks.get(mark) == today.isoformat():
+        return None
+    step.mark(**{mark: today})
+    return today
+
+
+def _confirmed_or_lapsed(world: World) -> DataFrame:
+    """What their newest confirmations decide for the orders that wait for one."""
+    latest_decisions = order_decisions(world[verdict_table(RELEASE_ORDER.name)])
+    waiting = latest_decisions.where(F.array_contains("routes", "release_confirmed"))
+    outcomes = world[CONFIRMATIONS].groupBy(F.col("order_number").alias(ORDER))
+    outcomes = outcomes.agg(F.max_by("outcome", "requested_at").alias("answer")).where("answer <> 'pending'")
+    route = F.when(F.col("answer") == "answered", "release").otherwise("hold_sales")
+    return waiting.join(outcomes, ORDER).select(ORDER, "run_id", F.array(route).alias("routes"))
+
+
 def _progress(before: World, now: World) -> DataFrame:
     traces = [now[verdict_table(recipe.name)].select(LINE, "route") for recipe in STAGES.values()]
     traces.append(live_line_obligations(now, ["inbound", *DOCUMENT_IDS]).select(LINE, "kind", "due"))
