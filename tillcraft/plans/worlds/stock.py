@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcraft.errors import CheckFailed, Refused
+from tillcraft.errors import CheckFailed
 from tillcraft.functions.hashing import bucket
 from tillcraft.functions.numbers import or_zero
 from tillcraft.operators.joins import lookup, patch
@@ -18,6 +18,7 @@ from tillcraft.sources.world import Source, Target, World
 
 QUANTITY = "inv_quantity_on_hand"
 JOURNAL = "stock_journal"
+JOURNAL_SCHEMA = "inv_date_sk bigint, inv_item_sk bigint, inv_warehouse_sk bigint, inserted boolean, old_quantity int"
 ORIGINAL_PRINT = "stock_before_journal"
 MIN_SLACK, MAX_SLACK = 10, 99
 
@@ -83,9 +84,7 @@ def undo_stock(spark: SparkSession, source: Source, target: Target = None) -> Da
     """
     workspace = Workspace(spark, source, target)
     world, key = workspace.world, list(STOCK_KEY)
-    if JOURNAL not in world:
-        raise Refused("the stock of this world has never been changed")
-    journal = world[JOURNAL]
+    journal = world[JOURNAL] if JOURNAL in world else spark.createDataFrame([], JOURNAL_SCHEMA)
     if _has_journal(world):
         step = workspace.step("undo_stock")
         restored = F.when(F.col("inserted").isNull(), F.col(QUANTITY)).otherwise(F.col("old_quantity"))
