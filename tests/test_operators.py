@@ -19,6 +19,7 @@ from tillcraft.operators.matching import match_phrases
 from tillcraft.operators.ordering import number_rows, running, take_until
 from tillcraft.operators.ranking import discrete_median, exact_sample, latest, most_frequent
 from tillcraft.operators.stacking import each_true, first_true, summarize_each
+from tillcraft.operators.transitions import carry_forward
 from tillcraft.operators.workdays import WorkingDays
 
 
@@ -155,6 +156,14 @@ def test_routes_treat_unknown_conditions_as_false(spark):
     assert rows(source.select("v", each_true(conditions))) == [(1, "positive"), (5, "large"), (5, "positive")]
 
 
+def test_moves_are_carried_forward_only_where_they_got_further(spark):
+    machine = {"new": ("open", "void"), "open": ("done",)}
+    fresh = spark.createDataFrame([(1, "new"), (2, "void"), (3, "done"), (4, "new")], "k int, state string")
+    decided = spark.createDataFrame([(1, "done"), (2, "open"), (3, "open")], "k int, state string")
+    merged = carry_forward(fresh, decided, "k", ["state"], machine)
+    assert rows(merged) == [(1, "done"), (2, "void"), (3, "done"), (4, "new")]
+
+
 def test_summarize_each_keeps_empty_frames(spark):
     summary = summarize_each("name", {"none": spark.range(0), "some": spark.range(4)}, F.sum("id"))
     assert rows(summary) == [("none", 0, None), ("some", 4, 6)]

@@ -6,8 +6,8 @@ from tests.support import add_file, assert_matches_sql, event, rows
 from tillcraft import CheckFailed, World
 from tillcraft.plans.quality.constraints import check_constraints
 from tillcraft.plans.quality.fingerprints import detect_drift, fingerprints, record_fingerprints
+from tillcraft.plans.quality.foreign_keys import FOREIGN_KEYS, check_foreign_keys, require_no_orphans
 from tillcraft.plans.quality.reconcile import reconcile_order_values
-from tillcraft.plans.quality.references import FOREIGN_KEYS, check_foreign_keys, require_no_orphans
 from tillcraft.plans.quality.timeline import check_timeline
 
 

@@ -1,5 +1,7 @@
+import os
 import random
 import shutil
+import time
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -75,6 +77,22 @@ def test_a_crash_around_publishing_loses_and_repeats_nothing(spark, make_world,
     assert rows(read_events(spark, target, start=received, end=received), "kind") == [("line_received",)]
 
 
+def test_a_running_stream_sees_rows_that_reach_the_other_tables(spark, make_world, target, monkeypatch):
+    source = make_world(event_feed=[event("line_received", 1, "2026-01-02 10:00:00+01")], return_request_line=[{}])
+    add_file(source, "event_feed", [event("line_received", 2, "2026-01-02 11:00:00+01")])
+    os.utime(Path(source, "event_feed.parquet", "0000.parquet"), (time.time() - 60,) * 2)
+    publish, new_lines = Step.publish, [{"rl_line_id": 2}]
+
+    def publish_and_deliver(step):
+        publish(step)
+        add_file(source, "return_request_line", new_lines)
+        new_lines.clear()
+
+    monkeypatch.setattr(Step, "publish", publish_and_deliver)
+    states = stream_return_lifecycle(spark, source, target, pace=Pace(files_per_batch=1))
+    assert rows(states, "rl_line_id") == [(1,), (2,)]
+
+
 def test_a_stream_without_files_has_an_empty_result(spark, make_world, tmp_path):
     (tmp_path / "inbox").mkdir()
     assert stream_return_lifecycle(spark, make_world(), pace=Pace(csv_folder=str(tmp_path / "inbox"))).isEmpty()
@@ -163,7 +181,8 @@ def test_the_return_process_carries_lines_from_request_to_their_end(spark, make_
     # Line 1 passes all three stages. Line 2 has no event, so only the catch-up run decides it.
     assert progress() == progress() == [(1, "closed", 4), (2, "awaiting_goods", 1)]
     add_file(source, "event_feed", [event("order_placed", 1, "2026-02-05 10:00:00+01")])
-    assert progress() == [(1, "closed", 4), (2, "not_returned", 2)]
+    add_file(source, "return_request_line", [{"rl_line_id": 3}])
+    assert progress() == [(1, "closed", 4), (2, "not_returned", 2), (3, "rejected", 1)]
     inbound = World.open(spark, target)["obligations"].where("kind = 'inbound'")
     assert rows(inbound, "subject", "state") == [('{"line_id":1}', "fulfilled"), ('{"line_id":2}', "cancelled")]
 

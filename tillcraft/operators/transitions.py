@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcraft.operators.stacking import first_true
@@ -17,7 +17,7 @@ def transition_outcome(machine: StateMachine, state: Column, wanted: Column, nee
     It is ``untouched`` without a wish, ``rejected`` if the machine forbids the move, ``waiting`` until someone
     approves it, ``silent`` if the state stays the same, and otherwise ``applied``.
     """
-    legal = F.coalesce(*[F.when(state == start, wanted.isin(*ends)) for start, ends in machine.items()], F.lit(False))
+    legal = _leads_to(machine, state, wanted)
     outcomes = {"untouched": wanted.isNull(), "rejected": ~legal, "waiting": needs_approval, "silent": state == wanted}
     return first_true(outcomes, otherwise="applied")
 
@@ -25,3 +25,28 @@ def transition_outcome(machine: StateMachine, state: Column, wanted: Column, nee
 def takes_effect(outcome: Column) -> Column:
     """Whether a move with this outcome changes its row."""
     return outcome.isin("applied", "silent")
+
+
+def carry_forward(
+    fresh: DataFrame, decided: DataFrame, key: str, columns: Sequence[str], machine: StateMachine
+) -> DataFrame:
+    """A fresh copy of a table with the moves that were made on an older one, wherever those got further.
+
+    ``columns`` are the state and whatever is set along with it. If the fresh row has moved on, or elsewhere, it wins.
+    """
+    reachable = {start: sorted(_reachable(machine, start)) for start in machine}
+    ahead = _leads_to(reachable, F.col(columns[0]), F.col("_decided")[columns[0]])
+    merged = {name: F.when(ahead, F.col("_decided")[name]).otherwise(F.col(name)) for name in columns}
+    joined = fresh.join(decided.select(key, F.struct(*columns).alias("_decided")), key, "left")
+    return joined.withColumns(merged).select(fresh.columns)
+
+
+def _leads_to(machine: StateMachine, state: Column, wanted: Column) -> Column:
+    return F.coalesce(*[F.when(state == start, wanted.isin(*ends)) for start, ends in machine.items()], F.lit(False))
+
+
+def _reachable(machine: StateMachine, start: str) -> set[str]:
+    states = set(machine[start])
+    for _ in machine:
+        states |= {later for state in states for later in machine.get(state, ())}
+    return states

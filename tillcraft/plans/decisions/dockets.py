@@ -29,7 +29,7 @@ class Docket(ABC):
 
     @abstractmethod
     def stamp(self, judged: DataFrame, key: str) -> DataFrame:
-        """The judged cases once for each run that asked for them, with its ``run_id`` and ``as_of`` instant."""
+        """The judged cases once for each run that asked for them, with its ``run_id``, ``as_of`` and ``trigger``."""
 
     def totals_before(self, cases: DataFrame, amounts: DataFrame, key: str, dated: str) -> DataFrame:
         """Add to cases the sums of their key's ``amounts`` that are ``dated`` before their day."""
@@ -70,7 +70,8 @@ class BatchRun(Docket):
         return self.narrow(candidates, key).withColumn("day", self.span()[0])
 
     def stamp(self, judged: DataFrame, key: str) -> DataFrame:
-        return judged.withColumns({"run_id": F.lit(self.run_id).cast("bigint"), "as_of": F.lit(self.as_of)})
+        run_id = F.lit(self.run_id).cast("bigint")
+        return judged.withColumns({"run_id": run_id, "as_of": F.lit(self.as_of), "trigger": F.lit("batch")})
 
     def _totals(self, cases: DataFrame, amounts: DataFrame, key: str) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in (key, "_time")]
@@ -100,8 +101,8 @@ class EventRuns(Docket):
 
     def stamp(self, judged: DataFrame, key: str) -> DataFrame:
         run_id = event_run_id("kind", "event_key", "event_time")
-        runs = self.events.select("event_key", "event_day", run_id, "event_time")
-        return lookup(runs.toDF(key, "day", "run_id", "as_of"), judged, [key, "day"], "inner")
+        runs = self.events.select("event_key", "event_day", run_id, "event_time", "kind")
+        return lookup(runs.toDF(key, "day", "run_id", "as_of", "trigger"), judged, [key, "day"], "inner")
 
 
 def event_run_id(*identity: Column | str) -> Column:

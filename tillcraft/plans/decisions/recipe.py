@@ -90,7 +90,7 @@ class Recipe:
         if step := workspace.once(name, as_of=batch.as_of, keys=batch.keys, policy=asdict(policy)):
             self.apply(step, batch, policy)
             step.publish()
-        return workspace.added_by(name, result or verdict_table(self.name))
+        return workspace.world[result or verdict_table(self.name)].where(F.col("run_id") == batch.run_id)
 
     def batch(
         self, as_of: date | datetime, policy: Policy, keys: Sequence[int] | None = None, run_id: int | None = None

@@ -66,11 +66,10 @@ def hold_evidence(
     """
     workspace = Workspace(spark, source, target)
     batch = RELEASE_ORDER.batch(as_of, policy, keys, run_id)
-    name = f"hold_evidence/{batch.run_id}"
-    if step := workspace.once(name, as_of=as_of, rows=rows):
+    if step := workspace.once(f"hold_evidence/{batch.run_id}", as_of=as_of, rows=rows):
         step.append("hold_evidence", evidence(with_suspect_lines(workspace.world, batch, policy), batch, rows))
         step.publish()
-    return workspace.added_by(name, "hold_evidence").drop("run_id", "as_of")
+    return workspace.world["hold_evidence"].where(F.col("run_id") == batch.run_id).drop("run_id", "as_of", "trigger")
 
 
 def with_suspect_lines(world: World, docket: Docket, policy: Policy) -> World:

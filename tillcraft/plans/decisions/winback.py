@@ -43,7 +43,10 @@ def winback_offers(
 
 
 def judge_lapsed(world: World, docket: Docket, policy: Policy) -> DataFrame:
-    """Customers with enough orders in the year before the quiet period and none in it. Its first day is in both."""
+    """Customers with enough orders in the year before the quiet period and none in it. Its first day is in both.
+
+    However short the policy's mail window, nobody is mailed twice in a quarter.
+    """
     _, day = docket.span()
     placed, quiet_from = F.col("so_placed_date"), F.add_months(day, -policy.quiet_months)
     lapsed = (
@@ -53,7 +56,8 @@ def judge_lapsed(world: World, docket: Docket, policy: Policy) -> DataFrame:
         .agg(F.count("*").alias("orders_before"), F.max(placed).alias("last_order"))
         .where((F.col("orders_before") >= policy.active_orders) & (F.col("last_order") < quiet_from))
     )
-    mailed = mails(world).where(utc_date("written_at") >= F.date_sub(day, policy.mail_window_days))
+    mailed_since = F.least(F.date_sub(day, policy.mail_window_days), F.trunc(day, "quarter"))
+    mailed = mails(world).where(utc_date("written_at") >= mailed_since)
     customers = docket.cases(world["customer_dim"].select(CUSTOMER, "ib_lower_bound"), CUSTOMER)
     eligible = lapsed.join(mailed.select(CUSTOMER).distinct(), CUSTOMER, "left_anti").join(customers, CUSTOMER)
 
@@ -73,8 +77,6 @@ def _record_mails(step: Step, decided: Decided) -> None:
         "run_id",
         F.col("as_of").alias("written_at"),
     )
-    if MAILS in decided.world:
-        records = records.join(decided.world[MAILS], [CUSTOMER, "mail_quarter"], "left_anti")
     step.append(MAILS, records)
 
 

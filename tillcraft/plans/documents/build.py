@@ -15,7 +15,7 @@ from tillcraft.plans.documents.orders import DOCUMENT_KEY, order_headers, order_
 from tillcraft.plans.documents.prices import PRICE_YEAR, price_list
 from tillcraft.plans.documents.returns import request_tables
 from tillcraft.plans.quality.fingerprints import fingerprints
-from tillcraft.plans.quality.references import CUSTOMER, ForeignKey, Parent, require_no_orphans
+from tillcraft.plans.quality.foreign_keys import CUSTOMER, ForeignKey, Parent, require_no_orphans
 from tillcraft.settings import BUSINESS_DATE
 from tillcraft.sources.background import BackgroundJobs
 from tillcraft.sources.workspace import Step, Workspace
@@ -24,7 +24,7 @@ from tillcraft.sources.world import Source, Target, World
 Derivation = Callable[[World], dict[str, DataFrame]]
 
 _ORDER = Parent("orders", DOCUMENT_KEY)
-DOCUMENT_REFERENCES = (
+DOCUMENT_FOREIGN_KEYS = (
     ForeignKey("order_lines", "document_number", _ORDER, DOCUMENT_KEY),
     ForeignKey("invoices", "document_number", _ORDER, DOCUMENT_KEY),
     ForeignKey("price_list", "item_sk", Parent("order_lines", ("channel", "item_sk")), ("channel", "item_sk")),
@@ -60,7 +60,7 @@ def build_document_world(
     workspace = Workspace(spark, source, target)
     if step := workspace.once("document_world", as_of=as_of, price_year=price_year):
         built = _build(workspace.staging(), as_of, price_year)
-        require_no_orphans(built, DOCUMENT_REFERENCES)
+        require_no_orphans(built, DOCUMENT_FOREIGN_KEYS)
         tables = [*SUMMARIES, "return_requests"]
         prints = fingerprints({table: built[table] for table in tables}).collect()
         step.adopt(built, tables)

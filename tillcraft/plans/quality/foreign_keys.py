@@ -24,7 +24,7 @@ class Parent:
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """A reference, named after ``column``. For a composite key, ``columns`` lists all parts in the parent's order."""
+    """A foreign key, named after ``column``. For a composite key, ``columns`` lists the parts in order."""
 
     table: str
     column: str
@@ -106,11 +106,11 @@ def _values_with_parents(world: World, keys: list[tuple[int, ForeignKey]]) -> Da
     def tagged(parent: Parent, columns: Sequence[str]) -> list[Column]:
         return [F.lit(parents.index(parent)).alias("parent"), *[F.col(c).alias(p) for c, p in zip(columns, parts)]]
 
-    references = defaultdict(list)
+    by_table = defaultdict(list)
     for number, key in keys:
         value = tagged(key.parent, key.columns or [key.column])
-        references[key.table].append(F.struct(F.lit(number).alias("number"), *value))
-    used = stack(world[table].select(F.inline(F.array(*values))) for table, values in references.items())
+        by_table[key.table].append(F.struct(F.lit(number).alias("number"), *value))
+    used = stack(world[table].select(F.inline(F.array(*values))) for table, values in by_table.items())
     existing = stack(_rows_of(world, parent).select(tagged(parent, parent.columns)) for parent in parents)
 
     counted = used.dropna().groupBy("number", "parent", *parts).count()

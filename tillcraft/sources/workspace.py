@@ -53,10 +53,6 @@ class Workspace:
         """The latest finished step of that name."""
         return self._finished.get(name)
 
-    def added_by(self, name: str, table: str) -> DataFrame:
-        """The rows that a finished step appended to a table."""
-        return read_parts(self.spark, self._finished[name].appended[table])
-
     def step(self, name: str, **parameters: Any) -> Step:
         """Begin a step that may run any number of times."""
         return Step(self, StepRecord(name, self.origin.location, as_logged(parameters)))
@@ -77,6 +73,10 @@ class Workspace:
         """
         return Workspace(self.spark, self.world, f"{self.root}/staging/{len(self._log) + 1:09d}")
 
+    def refresh(self) -> None:
+        """Let ``world`` and ``origin`` see the files that have arrived in the source since its tables were first read."""
+        self.origin, self.world = self.origin.refreshed(), self.world.refreshed()
+
     def reset(self) -> None:
         """Void all steps, so that the workspace shows its source again. No file is removed."""
         self.commit(StepRecord("reset", self.origin.location, resets=True))

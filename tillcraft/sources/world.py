@@ -70,6 +70,10 @@ class World:
         """This world with some tables added or replaced by arbitrary DataFrames."""
         return replace(self, location=None, frames={**self.frames, **frames})
 
+    def refreshed(self) -> World:
+        """This world with nothing remembered about which files its tables have."""
+        return replace(self, _scans={}, _sizes={})
+
     def after(self, records: Iterable[StepRecord], location: str) -> World:
         """This world as the given steps of the workspace at ``location`` left it."""
         parts, frames, marks = dict(self.parts), dict(self.frames), dict(self.marks)

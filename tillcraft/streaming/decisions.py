@@ -17,7 +17,6 @@ from tillcraft.plans.decisions.returns import DECIDE_RETURN
 from tillcraft.plans.decisions.settlement import SETTLE, settling_lines
 from tillcraft.plans.ledger.entries import verdict_table
 from tillcraft.plans.model.terms import Policy
-from tillcraft.sources.parts import read_parts
 from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import Source, Target
 from tillcraft.streaming.events import admit
@@ -66,8 +65,8 @@ def stream_follow_up_on_documents(
         step.append("unexpected_events", unexpected.groupBy("kind", "event_day").agg(F.count("*").alias("events")))
 
     run_stream(workspace, "follow_up", "event_feed", follow_up, pace)
-    inbound = _verdicts_of(workspace, "follow_up", MONITOR_INBOUND).withColumnRenamed("days_open", "days")
-    settlement = _verdicts_of(workspace, "follow_up", SETTLE).withColumnRenamed("max_late", "days")
+    inbound = _verdicts_of(workspace, "receipt_posted", MONITOR_INBOUND).withColumnRenamed("days_open", "days")
+    settlement = _verdicts_of(workspace, "settlement_posted", SETTLE).withColumnRenamed("max_late", "days")
     return stack([inbound, settlement]).select("recipe", LINE, "event_time", "route", "days")
 
 
@@ -77,11 +76,10 @@ def _judge_on(workspace: Workspace, kind: str, recipe: Recipe, policy: Policy, p
         recipe.record(step, step.world, arrivals.docket(kind), policy)
 
     run_stream(workspace, f"on_{kind}", "event_feed", judge, pace)
-    return _verdicts_of(workspace, f"on_{kind}", recipe)
+    return _verdicts_of(workspace, kind, recipe)
 
 
-def _verdicts_of(workspace: Workspace, stream: str, recipe: Recipe) -> DataFrame:
-    """The verdicts that one stream added to a recipe's history, which batch runs append to as well."""
-    batches = [record for record in workspace.steps if record.name.startswith(f"{stream}-")]
-    parts = [part for record in batches for part in record.appended[verdict_table(recipe.name)]]
-    return read_parts(workspace.spark, parts).withColumnRenamed("as_of", "event_time")
+def _verdicts_of(workspace: Workspace, kind: str, recipe: Recipe) -> DataFrame:
+    """The verdicts that events of one kind added to a recipe's history, which batch runs append to as well."""
+    history = workspace.world[verdict_table(recipe.name)]
+    return history.where(F.col("trigger") == kind).withColumnRenamed("as_of", "event_time")

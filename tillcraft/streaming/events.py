@@ -51,7 +51,9 @@ class Arrivals:
         """All events, old and new, of the keys that have a new one."""
         if self.earlier is None:
             return self.events
-        return self.events.unionByName(lookup(self.earlier, self.touched("event_key"), "event_key", "left_semi"))
+        # Written out, the planner sees how few they are and need not shuffle the tables that they are joined to.
+        old = materialize(lookup(self.earlier, self.touched("event_key"), "event_key", "left_semi"))
+        return self.events.unionByName(old)
 
     def has_passed(self, instant: Column) -> Column:
         """Whether the feed has shown any valid event after that instant."""

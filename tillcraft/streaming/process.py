@@ -1,4 +1,8 @@
-"""The order and return processes as closed loops, in which every decision changes what the next one sees."""
+"""The order and return processes as closed loops, in which every decision changes what the next one sees.
+
+Each micro-batch starts from the source's table as it is now, with new rows and newly posted documents, and carries the
+process's own moves forward onto it. A process should therefore have a target to itself.
+"""
 
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
@@ -7,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcraft.operators.stacking import stack
+from tillcraft.operators.transitions import StateMachine, carry_forward
 from tillcraft.operators.workdays import WorkingDays
 from tillcraft.plans.decisions.inbound import MONITOR_INBOUND
-from tillcraft.plans.decisions.release import ORDER, RELEASE_ORDER, move_orders, order_decisions
-from tillcraft.plans.decisions.return_effects import LINE
+from tillcraft.plans.decisions.release import ORDER, ORDER_STATES, RELEASE_ORDER, move_orders, order_decisions
+from tillcraft.plans.decisions.return_effects import LINE, LINE_STATES
 from tillcraft.plans.decisions.returns import DECIDE_RETURN
 from tillcraft.plans.decisions.settlement import DOCUMENT_IDS, SETTLE
 from tillcraft.plans.ledger.entries import live_line_obligations, verdict_table
@@ -41,6 +46,7 @@ def return_process_end_to_end(
     workspace = Workspace(spark, source, target)
 
     def advance(step: Step, batch: DataFrame) -> None:
+        _take_in_source(workspace, step, "return_request_line", LINE, ["rl_state", "rl_way"], LINE_STATES)
         arrivals = admit(step, batch, "return_process_events", list(STAGES))
         for kind, recipe in STAGES.items():
             recipe.apply(step, arrivals.docket(kind), policy)
@@ -64,6 +70,7 @@ def order_process_end_to_end(
     workdays = WorkingDays(workspace.world)
 
     def advance(step: Step, batch: DataFrame) -> None:
+        _take_in_source(workspace, step, "sales_order", ORDER, ["so_state", "so_held_for"], ORDER_STATES)
         arrivals = admit(step, batch, "order_process_events", ["order_placed", *APPROVAL_KINDS])
         RELEASE_ORDER.apply(step, arrivals.docket("order_placed"), policy)
         if today := _new_day(step, arrivals, "orders_caught_up_on"):
@@ -77,6 +84,13 @@ def order_process_end_to_end(
     return before.join(now, ORDER)
 
 
+def _take_in_source(
+    workspace: Workspace, step: Step, table: str, key: str, columns: list[str], machine: StateMachine
+) -> None:
+    if workspace.world.parts.get(table) != workspace.origin.parts.get(table):
+        step.replace(table, carry_forward(workspace.origin[table], workspace.world[table], key, columns, machine))
+
+
 def _new_day(step: Step, arrivals: Arrivals, mark: str) -> date | None:
     """The local day of the feed's clock, the first time that it is reached."""
     if arrivals.clock is None:

@@ -43,6 +43,7 @@ def run_stream(
 
     def publish_once(batch: DataFrame, batch_id: int | str) -> None:
         if step := workspace.once(f"{stream_id}/{batch_id}"):
+            workspace.refresh()
             with scratch_scope(workspace.spark):
                 handle(step, batch)
                 step.publish()
