@@ -74,7 +74,7 @@ class Workspace:
         return Workspace(self.spark, self.world, f"{self.root}/staging/{len(self._log) + 1:09d}")
 
     def refresh(self) -> None:
-        """Let ``world`` and ``origin`` see the files that have arrived in the source since its tables were first read."""
+        """Let ``world`` and ``origin`` see the files that reached the source since its tables were first read."""
         self.origin, self.world = self.origin.refreshed(), self.world.refreshed()
 
     def reset(self) -> None:
