@@ -23,6 +23,7 @@ from tillcraft.streaming.events import read_events, stream_ingest_events
 from tillcraft.streaming.lifecycle import stream_return_lifecycle
 from tillcraft.streaming.process import order_process_end_to_end, return_process_end_to_end
 from tillcraft.streaming.runner import Pace
+from tillcraft.streaming.state import StateTable
 from tillcraft.streaming.stock import stream_stock_position
 
 STREAMS = {
@@ -93,6 +94,23 @@ def test_a_running_stream_sees_rows_that_reach_the_other_tables(spark, make_worl
     assert rows(states, "rl_line_id") == [(1,), (2,)]
 
 
+def test_state_changes_are_appended_until_they_outweigh_the_snapshot(spark, make_world, target):
+    workspace, table = Workspace(spark, make_world(), target), StateTable("states", "k")
+
+    def update(*changes):
+        step = workspace.step("update")
+        table.update(step, spark.createDataFrame(list(changes), "k int, v string"))
+        step.publish()
+        world = World.open(spark, target)
+        return "".join(v for _, v in rows(table.read(world))), [part.rows for part in world.parts["states"]]
+
+    assert update((1, "a"), (1, "b"), (2, "c"), (3, "d")) == ("abcd", [4])
+    assert update((1, "e")) == ("ecd", [4, 1])
+    assert update((1, "f"), (1, "g")) == ("fgcd", [4, 1, 2])
+    assert update((3, "h"), (4, "i")) == ("fgchi", [5])
+    assert update((2, "j")) == ("fgjhi", [5, 1])
+
+
 def test_a_stream_without_files_has_an_empty_result(spark, make_world, tmp_path):
     (tmp_path / "inbox").mkdir()
     assert stream_return_lifecycle(spark, make_world(), pace=Pace(csv_folder=str(tmp_path / "inbox"))).isEmpty()
@@ -122,12 +140,14 @@ def test_a_confirmation_lapses_after_two_working_days_unless_an_answer_turns_up(
     def after(*events):
         add_file(source, "event_feed", [event(kind, 1, at) for kind, at in events])
         outcomes = rows(stream_approval_timeouts(spark, source, target), "due_at", "outcome")
-        return outcomes, rows(World.open(spark, target)["approval_holds"], "action", "argument")
+        return outcomes, rows(World.open(spark, target)["outbox"], "action", "argument")
 
     due_at = instant("2025-10-28 11:00")
     assert after(("approval_requested", requested), ("approval_requested", due)) == ([(due_at, "pending")], [])
     assert after(("order_placed", "2025-10-28 12:00:01+01")) == ([(due_at, "hold")], [("hold", "Sales")])
-    assert after(("approval_answered", due)) == ([(due_at, "answered")], [])
+    assert after(("approval_requested", due)) == ([(due_at, "hold")], [("hold", "Sales")])
+    withdrawn = [("hold", "Sales"), ("withdraw_hold", "Sales")]
+    assert after(("approval_answered", due)) == ([(due_at, "answered")], withdrawn)
 
 
 def test_long_runs_of_requests_equal_reading_them_one_by_one(spark, make_world):

@@ -7,6 +7,7 @@ command's options.
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
@@ -43,6 +44,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         about = inspect.getdoc(job).replace("``", "")
         _add_options(commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about), job)
     given = vars(parser.parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillcraft").setLevel(logging.INFO)
 
     try:
         result = given["job"](build_session(), given["source"], **_job_options(given["job"], given))

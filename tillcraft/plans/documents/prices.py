@@ -24,10 +24,10 @@ def build_price_list(
 ) -> DataFrame:
     """Publish and return the ``price_list`` that the order lines imply; see :func:`price_list`."""
     workspace = Workspace(spark, source, target)
-    if step := workspace.once("price_list", year=year):
-        lines = workspace.world["sales_line"].select("sl_item_sk", "sl_channel", "sl_unit_price", "sl_sold_date")
-        step.replace("price_list", price_list(lines.toDF("item_sk", "channel", "unit_price", "sold_date"), year))
-        step.publish()
+    step = workspace.step("price_list", year=year)
+    lines = workspace.world["sales_line"].select("sl_item_sk", "sl_channel", "sl_unit_price", "sl_sold_date")
+    step.replace("price_list", price_list(lines.toDF("item_sk", "channel", "unit_price", "sold_date"), year))
+    step.publish()
     return workspace.world["price_list"]
 
 

@@ -69,18 +69,18 @@ def build_return_documents(spark: SparkSession, source: Source, target: Target =
     """
     workspace = Workspace(spark, source, target)
     head = ("doc_no", "rl_line_id", "doc_date")
-    if step := workspace.once("return_documents"):
-        documents = _documents_of(workspace.world["return_request_line"])
-        numbered = number_within(documents, ["doc_kind"], ["rl_line_id", "condition"], "doc_no")
-        tables = {
-            kind: numbered.where(F.col("doc_kind") == kind).select(*head, *columns)
-            for kind, columns in DOCUMENT_COLUMNS.items()
-        }
-        notes = tables["credit_note"].select("rl_line_id", F.col("doc_no").alias("credit_note_no"))
-        tables["refund_payment"] = tables["refund_payment"].join(notes, "rl_line_id")
-        for kind, table in tables.items():
-            step.replace(kind, table)
-        step.publish()
+    step = workspace.step("return_documents")
+    documents = _documents_of(workspace.world["return_request_line"])
+    numbered = number_within(documents, ["doc_kind"], ["rl_line_id", "condition"], "doc_no")
+    tables = {
+        kind: numbered.where(F.col("doc_kind") == kind).select(*head, *columns)
+        for kind, columns in DOCUMENT_COLUMNS.items()
+    }
+    notes = tables["credit_note"].select("rl_line_id", F.col("doc_no").alias("credit_note_no"))
+    tables["refund_payment"] = tables["refund_payment"].join(notes, "rl_line_id")
+    for kind, table in tables.items():
+        step.replace(kind, table)
+    step.publish()
     written = stack_labelled("doc_kind", {kind: workspace.world[kind] for kind in DOCUMENT_COLUMNS})
     return written.select("doc_kind", *head, "item_sk", "quantity", "condition", "amount")
 

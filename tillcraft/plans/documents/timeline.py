@@ -33,15 +33,15 @@ def build_event_timeline(
     Documents have dates only, so each event gets a repeatable minute within the business hours of ``zone``.
     """
     workspace = Workspace(spark, source, target)
-    if step := workspace.once("event_timeline", zone=zone, feed_id=feed_id):
-        events = _timed(_dated_events(workspace.world), zone)
-        events = number_rows(events, ["event_at", "kind", "event_key", "source"], "seq")
-        timeline = events.withColumn("payload", F.format_string('{"%s": %d}', key_field(), "event_key"))
-        local_time = text_with_offset("event_at", zone).alias("event_at")
-        feed = timeline.select(F.lit(feed_id).alias("feed_id"), "seq", "kind", local_time, "payload")
-        step.replace("event_timeline", timeline)
-        step.export("event_timeline", feed, ["seq"])
-        step.publish()
+    step = workspace.step("event_timeline", zone=zone, feed_id=feed_id)
+    events = _timed(_dated_events(workspace.world), zone)
+    events = number_rows(events, ["event_at", "kind", "event_key", "source"], "seq")
+    timeline = events.withColumn("payload", F.format_string('{"%s": %d}', key_field(), "event_key"))
+    local_time = text_with_offset("event_at", zone).alias("event_at")
+    feed = timeline.select(F.lit(feed_id).alias("feed_id"), "seq", "kind", local_time, "payload")
+    step.replace("event_timeline", timeline)
+    step.export("event_timeline", feed, ["seq"])
+    step.publish()
     return workspace.world["event_timeline"]
 
 

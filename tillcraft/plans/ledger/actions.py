@@ -20,6 +20,7 @@ OBLIGATION_ACTIONS = ("expect", "fulfil", "cancel")
 SENTENCES = {
     "release": "Would release order {subject} for shipping",
     "hold": "Would hold order {subject} for {argument}",
+    "withdraw_hold": "Would withdraw the hold of order {subject} for {argument}",
     "set_state": "Would move {subject} to {argument}",
     "decide_way": "Would have the way of {subject} chosen and move it to {argument}",
     "expect": "Would expect the {argument} of {subject}",

@@ -53,7 +53,7 @@ def rebuild_world(
         labels.trim(build, labels.LABEL_COLUMNS)
         catalog.enrich(build, {locale: "item_dim"})
         require_same_keys(build.origin, build.world)
-        step.adopt(build.world, STAR_TABLES)
+        step.adopt(build.world, [*STAR_TABLES, "catalog_quarantine", "folded_classes"])
         step.publish()
     return _regional_quarters(workspace.world)
 

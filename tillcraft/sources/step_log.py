@@ -30,7 +30,7 @@ class StepRecord:
 
     def rows(self, table: str) -> int:
         """How many rows the step wrote to a table."""
-        return sum(part.rows for part in self.replaced.get(table, []) + self.appended.get(table, []))
+        return sum(part.rows or 0 for part in self.replaced.get(table, []) + self.appended.get(table, []))
 
 
 def as_logged(value: Any) -> Any:

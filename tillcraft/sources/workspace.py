@@ -7,6 +7,7 @@ steps that are already logged. A workspace expects one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from os import fspath
 from typing import Any
@@ -23,6 +24,8 @@ from tillcraft.sources.scratch import trial_folder
 from tillcraft.sources.step_log import StepRecord, as_logged, read_log, since_last_reset, write_record
 from tillcraft.sources.world import Source, Target, World
 
+logger = logging.getLogger(__name__)
+
 
 class Workspace:
     """A source world and the steps published on top of it. ``world`` is the current state; the source never changes.
@@ -92,10 +95,15 @@ class Workspace:
         step.publish()
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded tables, superseded exports and failed attempts, for a retention job to remove."""
+        """Folders of superseded tables, superseded exports and failed attempts, for a retention job to remove.
+
+        Ask only while no job is running. The staged tables of a stopped job are not listed, as it can resume.
+        """
         exports = {name: part for record in self.steps for name, part in record.exported.items()}
         in_use = {part.path for parts in [*self.world.parts.values(), exports.values()] for part in parts}
-        areas = [f"{self.root}/{area}" for area in ("tables", "exports")]
+        attempts = [name for name in self.files.names(f"{self.root}/staging") if int(name) <= len(self._log)]
+        staged = [f"staging/{attempt}/tables" for attempt in attempts]
+        areas = [f"{self.root}/{area}" for area in ("tables", "exports", *staged)]
         homes = [f"{area}/{name}" for area in areas for name in self.files.names(area)]
         return [path for home in homes for name in self.files.names(home) if (path := f"{home}/{name}") not in in_use]
 
@@ -110,6 +118,8 @@ class Workspace:
         """Log a record and move ``world`` forward. Jobs do this through :meth:`Step.publish`."""
         record = write_record(self.files, self.root, len(self._log) + 1, record)
         self._log.append(record)
+        rows = {table: record.rows(table) for table in (*record.replaced, *record.appended)}
+        logger.info("published %s to %s: rows %s, report %s", record.name, self.root, rows, record.report)
         if record.resets:
             self._finished, self.world = {}, self.origin.after([], self.root)
         else:
@@ -137,7 +147,8 @@ class Step:
         self._writes = BackgroundJobs(workspace.spark)
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Make ``rows`` the new content of a table."""
+        """Make ``rows`` the whole new content of a table, whatever this step appended to it before."""
+        self._record.appended.pop(table, None)
         path = self._new_folder("tables", table)
         self._writes.start(lambda: self._record.replaced.update({table: [write_part(rows, path, partition_by)]}))
 

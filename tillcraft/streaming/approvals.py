@@ -3,16 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcraft.functions.dates import local_instant, local_second_of_day
+from tillcraft.functions.dates import local_date, local_instant, local_second_of_day
 from tillcraft.functions.numbers import holds
 from tillcraft.functions.subjects import subject_of
 from tillcraft.operators.graphs import follow_chains
 from tillcraft.operators.joins import lookup
 from tillcraft.operators.ordering import running
-from tillcraft.operators.stacking import first_true, stack
+from tillcraft.operators.stacking import first_true, stack, stack_labelled
 from tillcraft.operators.workdays import WorkingDays
 from tillcraft.plans.decisions.dockets import event_run_id
-from tillcraft.plans.ledger.actions import Action, plan_actions
+from tillcraft.plans.ledger.actions import OUTBOX, Action, plan_actions
 from tillcraft.plans.model.terms import Policy
 from tillcraft.settings import BUSINESS_ZONE
 from tillcraft.sources.scratch import materialize
@@ -20,11 +20,12 @@ from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import Source, Target
 from tillcraft.streaming.events import Arrivals, admit
 from tillcraft.streaming.runner import Pace, run_stream
+from tillcraft.streaming.state import StateTable
 
-CONFIRMATIONS = "confirmations"
-HOLDS = "approval_holds"
 ORDER = "order_number"
+CONFIRMATIONS = StateTable("confirmations", ORDER)
 APPROVAL_KINDS = ("approval_requested", "approval_answered")
+HOLD_ACTIONS = (Action(("lapsed",), "hold", "Sales"), Action(("not_lapsed",), "withdraw_hold", "Sales"))
 
 # What happens first when these fall on one instant.
 _REQUEST, _ANSWER, _DEADLINE = range(3)
@@ -33,10 +34,10 @@ _REQUEST, _ANSWER, _DEADLINE = range(3)
 def stream_approval_timeouts(
     spark: SparkSession, source: Source, target: Target = None, *, policy: Policy = Policy(), pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``confirmations`` current as events arrive, and return them: answered, lapsed into a hold, or pending.
+    """Keep :data:`CONFIRMATIONS` current as events arrive, and return them: answered, lapsed into a hold, or pending.
 
-    ``approval_holds`` has one hold action for Sales per lapsed confirmation, under a run id that never changes. An
-    order's confirmations are worked out anew when any of its events arrives, so a late answer withdraws its hold.
+    The outbox gets one hold action for Sales per lapsed confirmation. An order's confirmations are worked out anew
+    when any of its events arrives, so if a timely answer is merely delivered late, the hold is withdrawn again.
     """
     workspace = Workspace(spark, source, target)
     workdays = WorkingDays(workspace.world)
@@ -45,19 +46,22 @@ def stream_approval_timeouts(
         track_confirmations(step, admit(step, batch, "approval_events", APPROVAL_KINDS), workdays, policy)
 
     run_stream(workspace, "approvals", "event_feed", pair, pace)
-    return workspace.world[CONFIRMATIONS]
+    return CONFIRMATIONS.read(workspace.world)
 
 
 def track_confirmations(step: Step, arrivals: Arrivals, workdays: WorkingDays, policy: Policy) -> None:
     """Add the confirmations and holds, as they are after some events arrived, to a step."""
     world = step.world
-    opened = confirmations(arrivals.histories(), workdays, policy)
-    if CONFIRMATIONS in world:
-        untouched = lookup(world[CONFIRMATIONS], arrivals.touched(ORDER), ORDER, "left_anti")
-        opened = opened.unionByName(untouched.drop("outcome"))
-    outcomes = {"answered": F.col("answered_at").isNotNull(), "hold": arrivals.has_passed(F.col("due_at"))}
-    step.replace(CONFIRMATIONS, opened.withColumn("outcome", first_true(outcomes, otherwise="pending")))
-    step.replace(HOLDS, _holds(step.world[CONFIRMATIONS], workdays, policy))
+    is_past_due = arrivals.has_passed(F.col("due_at"))
+    events = arrivals.histories(CONFIRMATIONS.keys_where(world, (F.col("outcome") == "pending") & is_past_due))
+    outcome = first_true({"answered": F.col("answered_at").isNotNull(), "hold": is_past_due}, otherwise="pending")
+    opened = confirmations(events, workdays, policy).withColumn("outcome", outcome)
+
+    versions = {"now": CONFIRMATIONS.update(step, opened)}
+    if CONFIRMATIONS.name in world:
+        orders = versions["now"].select(ORDER).distinct()
+        versions["before"] = lookup(CONFIRMATIONS.read(world), orders, ORDER, "left_semi")
+    step.append(OUTBOX, plan_actions(_changed_holds(versions), HOLD_ACTIONS, workdays, policy))
 
 
 def confirmations(events: DataFrame, workdays: WorkingDays, policy: Policy) -> DataFrame:
@@ -109,13 +113,16 @@ def _with_successors(events: DataFrame, workdays: WorkingDays, policy: Policy) -
     )
 
 
-def _holds(opened: DataFrame, workdays: WorkingDays, policy: Policy) -> DataFrame:
-    lapses = opened.where(F.col("outcome") == "hold").select(
+def _changed_holds(versions: dict[str, DataFrame]) -> DataFrame:
+    """As verdicts, the confirmations that have lapsed either only ``now`` or only ``before``."""
+    lapses = stack_labelled("version", versions).where(F.col("outcome") == "hold")
+    change = F.sum(F.when(F.col("version") == "now", 1).otherwise(-1)).alias("change")
+    changed = lapses.groupBy(ORDER, "requested_at", "due_at").agg(change).where("change <> 0")
+    return changed.select(
         event_run_id(F.lit("approval_requested"), ORDER, "requested_at").alias("run_id"),
         F.lit("release_approval").alias("recipe"),
         F.col("due_at").alias("as_of"),
+        local_date("due_at", BUSINESS_ZONE).alias("day"),
         subject_of({"order_number": ORDER}).alias("subject"),
-        F.lit("lapsed").alias("route"),
-        F.lit(None).cast("date").alias("day"),
+        F.when(F.col("change") > 0, "lapsed").otherwise("not_lapsed").alias("route"),
     )
-    return plan_actions(lapses, [Action(("lapsed",), "hold", "Sales")], workdays, policy)

@@ -43,17 +43,13 @@ class Arrivals:
         """A run for each new event of one kind."""
         return EventRuns(self.events.where(F.col("kind") == kind), self.first_day, self.last_day)
 
-    def touched(self, key: str) -> DataFrame:
-        """The distinct keys of the new events, under the column name given."""
-        return self.events.select(F.col("event_key").alias(key)).distinct()
-
-    def histories(self) -> DataFrame:
-        """All events, old and new, of the keys that have a new one."""
+    def histories(self, woken: DataFrame | None) -> DataFrame:
+        """All events, old and new, of the keys that have a new one or whose timer has ``woken`` them."""
         if self.earlier is None:
             return self.events
-        # Written out, the planner sees how few they are and need not shuffle the tables that they are joined to.
-        old = materialize(lookup(self.earlier, self.touched("event_key"), "event_key", "left_semi"))
-        return self.events.unionByName(old)
+        keys = self.events.select("event_key").union(woken).distinct()
+        # Once they are written out, the planner sees how few they are and need not shuffle what they are joined to.
+        return self.events.unionByName(materialize(lookup(self.earlier, keys, "event_key", "left_semi")))
 
     def has_passed(self, instant: Column) -> Column:
         """Whether the feed has shown any valid event after that instant."""

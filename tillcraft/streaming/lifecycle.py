@@ -14,14 +14,15 @@ from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import Source, Target
 from tillcraft.streaming.events import Arrivals, admit
 from tillcraft.streaming.runner import Pace, run_stream
+from tillcraft.streaming.state import StateTable
 
-STATES = "return_states"
+STATES = StateTable("return_states", LINE)
 
 
 def stream_return_lifecycle(
     spark: SparkSession, source: Source, target: Target = None, *, policy: Policy = Policy(), pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``return_states`` current as events arrive, and return each started line's state.
+    """Keep the table :data:`STATES` current as events arrive, and return each started line's state.
 
     A line's milestones are worked out anew from all of its events whenever one arrives, so a late event corrects the
     state, even a timeout. Timers are a column of the table and fire by the feed's own clock.
@@ -31,14 +32,12 @@ def stream_return_lifecycle(
     def track(step: Step, batch: DataFrame) -> None:
         world = step.world
         arrivals = admit(step, batch, "lifecycle_events", EVENT_KINDS["line_id"])
-        lines = milestones(arrivals.histories(), world["return_request_line"], policy)
-        if STATES in world:
-            untouched = world[STATES].join(arrivals.touched(LINE), LINE, "left_anti")
-            lines = lines.unionByName(untouched.select(lines.columns))
-        step.replace(STATES, _with_state(lines, arrivals))
+        expired = (F.col("state") == "awaiting_goods") & arrivals.has_passed(F.col("goods_due"))
+        events = arrivals.histories(STATES.keys_where(world, expired))
+        STATES.update(step, _with_state(milestones(events, world["return_request_line"], policy), arrivals))
 
     run_stream(workspace, "lifecycle", "event_feed", track, pace)
-    return workspace.world[STATES].select(LINE, "started_at", "state", "changed_at")
+    return STATES.read(workspace.world).select(LINE, "started_at", "state", "changed_at")
 
 
 def milestones(events: DataFrame, lines: DataFrame, policy: Policy) -> DataFrame:

@@ -106,7 +106,7 @@ def _confirmed_or_lapsed(world: World) -> DataFrame:
     """What their newest confirmations decide for the orders that wait for one."""
     latest_decisions = order_decisions(world[verdict_table(RELEASE_ORDER.name)])
     waiting = latest_decisions.where(F.array_contains("routes", "release_confirmed"))
-    outcomes = world[CONFIRMATIONS].groupBy(F.col("order_number").alias(ORDER))
+    outcomes = CONFIRMATIONS.read(world).groupBy(F.col("order_number").alias(ORDER))
     outcomes = outcomes.agg(F.max_by("outcome", "requested_at").alias("answer")).where("answer <> 'pending'")
     route = F.when(F.col("answer") == "answered", "release").otherwise("hold_sales")
     return waiting.join(outcomes, ORDER).select(ORDER, "run_id", F.array(route).alias("routes"))

@@ -1,0 +1,49 @@
+"""Per-key state that a micro-batch updates at the cost of its own keys, not of all keys."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillcraft.operators.joins import lookup
+from tillcraft.operators.ranking import latest
+from tillcraft.sources.parts import read_parts
+from tillcraft.sources.workspace import Step
+from tillcraft.sources.world import World
+
+MOST_CHANGE_PARTS = 50
+
+
+@dataclass(frozen=True)
+class StateTable:
+    """A snapshot followed by appended changes, in which the newest rows of a ``key`` supersede its earlier ones."""
+
+    name: str
+    key: str
+
+    def read(self, world: World) -> DataFrame:
+        """The current rows."""
+        snapshot, *changes = world.parts[self.name]
+        rows = read_parts(world.spark, [snapshot])
+        if not changes:
+            return rows
+        newest = latest(read_parts(world.spark, changes), [self.key], ["change_no"], keep_ties=True)
+        kept = lookup(rows, newest.select(self.key).distinct(), self.key, "left_anti")
+        return kept.select(rows.columns).unionByName(newest.drop("change_no"))
+
+    def keys_where(self, world: World, condition: Column) -> DataFrame | None:
+        """The keys of the current rows that meet a condition; ``None`` before the first update."""
+        return self.read(world).where(condition).select(self.key) if self.name in world else None
+
+    def update(self, step: Step, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the state of their keys, and return them as written.
+
+        Once the changes are many, or outweigh the snapshot, they are folded into a new one, which keeps reading cheap.
+        """
+        earlier = step.world.parts.get(self.name, [])
+        step.append(self.name, rows.withColumn("change_no", F.lit(len(earlier))) if earlier else rows)
+        written = step.added(self.name).drop("change_no")
+        snapshot, *changes = step.world.parts[self.name]
+        if len(changes) > MOST_CHANGE_PARTS or sum(part.rows for part in changes) > snapshot.rows:
+            step.replace(self.name, self.read(step.world))
+        return written
