@@ -1,15 +1,29 @@
+from collections import Counter
 from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
-from tests.support import TODAY, assert_matches_sql, date_key, days_ago, instant, obligation, price, receipt, rows
+from tests.support import (
+    SQL_FILES,
+    TODAY,
+    add_file,
+    assert_matches_sql,
+    date_key,
+    days_ago,
+    instant,
+    obligation,
+    price,
+    receipt,
+    rows,
+    sql_result,
+)
 from tillcraft import Refused, Workspace, World
 from tillcraft.functions.dates import utc_midnight
 from tillcraft.plans.decisions import focus
 from tillcraft.plans.decisions.alerts import overdue_obligations, silent_deployments
-from tillcraft.plans.decisions.impact import policy_impact
+from tillcraft.plans.decisions.dry_runs import RECIPES, export_expected_routes, policy_impact, verify_routes
 from tillcraft.plans.decisions.inbound import monitor_inbound
 from tillcraft.plans.decisions.release import hold_evidence, release_orders
 from tillcraft.plans.decisions.reorder import reorder_proposals
@@ -84,6 +98,7 @@ def test_release_takes_every_route_and_moves_the_orders(spark, open_orders, targ
         ("release", "sales_manager", 1),
         ("release", None, 3),
     ]
+    assert rows(world["outbox"].dropna(subset="approver"), "due") == [(date(2026, 1, 7),)]
     assert rows(world["release_order_details"].groupBy("so_order_number", "context", "total", "truncated").count()) == [
         (4, "shortfall", 1, False, 1),
         (5, "overdue", 6, True, 5),
@@ -111,6 +126,24 @@ def test_a_dry_run_shows_whom_another_policy_would_affect(spark, open_orders):
     ]
 
 
+def test_replaying_the_rules_finds_what_changed_since_their_export(spark, open_orders, target):
+    export_expected_routes(spark, open_orders, target, recipes=["release_order"])
+    assert verify_routes(spark, open_orders, expected=target).isEmpty()
+    add_file(open_orders, "inventory", [{"inv_date_sk": date_key(TODAY), "inv_quantity_on_hand": 6}])
+    add_file(open_orders, "sales_order", [{"so_order_number": 99}])
+    assert rows(verify_routes(spark, open_orders, expected=target), "subject", "finding", "actual_routes") == [
+        ('{"order_number":4}', "different", "release"),
+        ('{"order_number":99}', "extra", "release"),
+    ]
+
+
+def test_the_exported_routes_are_those_of_real_runs_and_every_rule_fires(spark, small):
+    counts = {(recipe, route): n for recipe, route, n in rows(export_expected_routes(spark, small))}
+    assert set(counts) == {(name, route) for name, recipe in RECIPES.items() for route in recipe.reasons}
+    routes = Counter(sql_result(SQL_FILES["decide_returns"], small)["route"].to_pylist())
+    assert {route: n for (recipe, route), n in counts.items() if recipe == "decide_return"} == routes
+
+
 def test_evidence_is_written_once_and_holds_no_order(spark, open_orders, target):
     for _ in range(2):
         found = hold_evidence(spark, open_orders, target, keys=[5, 6], rows=1)

@@ -93,7 +93,7 @@ def test_csv_exports_round_trip_in_order(spark, tiny, target):
         files = sorted(Path(urlparse(workspace.export_folder(name)).path).glob("*.csv"))
         return [line for file in files for line in file.read_text(encoding="utf-8").splitlines()]
 
-    assert rows(step.exported("texts")) == list(enumerate(texts))
+    assert rows(workspace.exported("texts")) == list(enumerate(texts))
     assert [line[0] for line in lines("texts") if line[0].isdigit()] == list("0123456")
     assert lines("nothing") == ["n,text"]
 

@@ -21,18 +21,20 @@ def forecast_channel_revenue(
     year: int = REPORT_YEAR + 1,
     history_years: int = 4,
     coverage: float = 0.8,
+    yearly_drift: float = 0.02,
 ) -> DataFrame:
     """Forecast each channel's months of ``year`` with an uncertainty band, and backtest the model on the year before.
 
-    Each phase learns only from the ``history_years`` before the year that it predicts. Publishes ``revenue_forecast``
-    and ``revenue_model``, the fitted terms with their mean absolute backtest error.
+    Each phase learns only from the ``history_years`` before the year that it predicts. The band allows for the noise
+    seen there, which shrinks with volume, and for a relative ``yearly_drift`` of the level, which does not. Publishes
+    ``revenue_forecast`` and ``revenue_model``, the fitted terms with their mean absolute backtest error.
     """
     workspace = Workspace(spark, source, target)
-    step = workspace.step("forecast", year=year, history_years=history_years, coverage=coverage)
+    step = workspace.step("forecast", year=year, history_years=history_years, coverage=coverage, drift=yearly_drift)
     months = _month_grid(channel_revenue_monthly(spark, workspace.world), year, history_years)
     predictions = materialize(_fit(months).where(F.col("years_ahead") == 0))
 
-    spread = NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt("variance")
+    spread = NormalDist().inv_cdf((1 + coverage) / 2) * F.hypot(F.sqrt("variance"), F.col("predicted") * yearly_drift)
     actual = F.when(F.col("phase") == "backtest", F.col("revenue"))
     forecast = predictions.select(
         "channel",

@@ -22,11 +22,12 @@ from tillcraft.sources.world import World
 
 @dataclass(frozen=True)
 class Decided:
-    """A run's verdicts, with the world that it judged."""
+    """A run's verdicts, with the world that it judged and, once they are recorded, their actions."""
 
     world: World
     docket: Docket
     verdicts: DataFrame
+    actions: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -66,8 +67,9 @@ class Recipe:
         decided = self.decide(world, docket, policy)
         step.append(verdict_table(self.name), decided.verdicts)
         verdicts = step.added(verdict_table(self.name))
-        step.append(OUTBOX, plan_actions(verdicts, self.actions, WorkingDays(world), policy))
-        return replace(decided, verdicts=verdicts)
+        actions = plan_actions(verdicts, self.actions, WorkingDays(world), policy)
+        step.append(OUTBOX, actions)
+        return replace(decided, verdicts=verdicts, actions=actions)
 
     def apply(self, step: Step, docket: Docket, policy: Policy) -> None:
         """:meth:`record` a docket's verdicts and let them take effect."""

@@ -15,7 +15,7 @@ from tillcraft.operators.transitions import takes_effect, transition_outcome
 from tillcraft.plans.decisions.dockets import BatchRun, Docket
 from tillcraft.plans.decisions.focus import focused
 from tillcraft.plans.decisions.recipe import Decided, Recipe
-from tillcraft.plans.ledger.actions import Action
+from tillcraft.plans.ledger.actions import Action, Term
 from tillcraft.plans.ledger.history import latest_runs
 from tillcraft.plans.model.prices import is_off, priced_lines
 from tillcraft.plans.model.stock import in_outage, stock_table, with_outages, with_stock
@@ -28,6 +28,7 @@ from tillcraft.sources.world import Source, Target, World
 ORDER = "so_order_number"
 ORDER_STATES = {"placed": ("held", "released", "cancelled"), "held": ("held", "released", "cancelled")}
 EVIDENCE_ROWS = 5
+APPROVAL_TERM = Term("approval_working_days", working_days=True)
 
 
 def release_orders(
@@ -214,7 +215,7 @@ RELEASE_ORDER = Recipe(
     },
     actions=(
         Action(("release",), "release"),
-        Action(("release_confirmed",), "release", approver="sales_manager"),
+        Action(("release_confirmed",), "release", approver="sales_manager", due=APPROVAL_TERM),
         Action(("hold_sales",), "hold", "Sales"),
         Action(("hold_sales",), "notify", "sales"),
         Action(("hold_ar",), "hold", "AR"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcraft.functions.subjects import subject_key
 from tillcraft.operators.transitions import takes_effect, transition_outcome
 from tillcraft.plans.decisions.recipe import Decided
-from tillcraft.plans.ledger.actions import OUTBOX, updated_obligations
+from tillcraft.plans.ledger.actions import updated_obligations
 from tillcraft.plans.ledger.entries import OBLIGATIONS, obligations
 from tillcraft.plans.model.terms import GOODS_WAYS, MONEY_WAYS
 from tillcraft.sources.workspace import Step
@@ -23,9 +23,8 @@ LINE_STATES = {
 
 def advance_lines(step: Step, decided: Decided) -> None:
     """Add the lines in their new states and the updated obligations to a step."""
-    actions = step.added(OUTBOX)
-    step.replace("return_request_line", moved_lines(decided.world["return_request_line"], actions))
-    step.replace(OBLIGATIONS, updated_obligations(obligations(decided.world), actions))
+    step.replace(OBLIGATIONS, updated_obligations(obligations(decided.world), decided.actions))
+    step.replace("return_request_line", moved_lines(decided.world["return_request_line"], decided.actions))
 
 
 def moved_lines(lines: DataFrame, actions: DataFrame) -> DataFrame:

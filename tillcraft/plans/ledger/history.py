@@ -73,29 +73,28 @@ def latest_runs(history: DataFrame) -> DataFrame:
     The routes of one run are a set of at most the handful that a recipe defines.
     """
     runs = history.groupBy("recipe", "subject", "run_id")
-    runs = runs.agg(F.max("as_of").alias("as_of"), F.array_sort(F.collect_set("route")).alias("routes"))
+    runs = runs.agg(F.max("as_of").alias("as_of"), F.sort_array(F.collect_set("route")).alias("routes"))
     return latest(runs, ["recipe", "subject"], ["as_of", "run_id"])
 
 
 def current_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """All routes of each subject's latest run, per recipe. Routes of earlier runs don't carry over."""
-    current = latest_runs(verdicts(World.open(spark, source)))
-    return current.select("recipe", "subject", F.explode("routes").alias("route"), "run_id", "as_of")
+    return _current(verdicts(World.open(spark, source)))
 
 
 def diff_verdicts(
     spark: SparkSession, source: Source, *, since: datetime = datetime(2025, 12, 29, tzinfo=UTC)
 ) -> DataFrame:
-    """How the verdicts from ``since`` on differ from those before; see :func:`compare_verdicts`."""
-    history = verdicts(World.open(spark, source))
-    return compare_verdicts(history.where(F.col("as_of") < F.lit(since)), history.where(F.col("as_of") >= F.lit(since)))
+    """How the latest verdicts from ``since`` on differ from the latest before; see :func:`compare_routes`."""
+    history, is_earlier = verdicts(World.open(spark, source)), F.col("as_of") < F.lit(since)
+    return compare_routes(_current(history.where(is_earlier)), _current(history.where(~is_earlier)))
 
 
-def compare_verdicts(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """The subjects whose latest routes are ``missing`` from the actual verdicts, ``extra`` in them or ``different``."""
-    key = ["recipe", "subject"]
-    left = latest_runs(expected).select(*key, F.array_join("routes", ",").alias("expected_routes"))
-    right = latest_runs(actual).select(*key, F.array_join("routes", ",").alias("actual_routes"))
+def compare_routes(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """The subjects that are ``missing`` from the actual verdicts, ``extra`` in them or on ``different`` routes."""
+    key, routes = ["recipe", "subject"], F.array_join(F.sort_array(F.collect_set("route")), ",")
+    left = expected.groupBy(key).agg(routes.alias("expected_routes"))
+    right = actual.groupBy(key).agg(routes.alias("actual_routes"))
     agree = F.col("expected_routes") == F.col("actual_routes")
     return differences(left, right, key, agree, only_left="missing", only_right="extra")
 
@@ -116,3 +115,7 @@ def notification_digest(spark: SparkSession, source: Source, target: Target = No
     step.replace("outbox_digests", digests.agg(F.count("*").alias("notices"), F.max("written_at").alias("closed_at")))
     step.publish()
     return workspace.world["outbox_digests"]
+
+
+def _current(history: DataFrame) -> DataFrame:
+    return latest_runs(history).select("recipe", "subject", F.explode("routes").alias("route"), "run_id", "as_of")

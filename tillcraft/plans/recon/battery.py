@@ -47,7 +47,7 @@ def recon_battery(spark: SparkSession, source: Source, target: Target = None, *,
     step.publish()
 
     sections = {
-        "report": summarize_each("name", {name: step.exported(name).select() for name in chosen}),
-        "table": step.exported(ROW_COUNTS).toDF("name", "row_count"),
+        "report": summarize_each("name", {name: workspace.exported(name).select() for name in chosen}),
+        "table": workspace.exported(ROW_COUNTS).toDF("name", "row_count"),
     }
     return stack_labelled("section", sections)

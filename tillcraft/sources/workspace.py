@@ -19,7 +19,7 @@ from tillcraft.errors import Refused
 from tillcraft.sources.background import BackgroundJobs
 from tillcraft.sources.csv_files import read_csv, write_ordered_csv
 from tillcraft.sources.files import Files
-from tillcraft.sources.parts import WRITE_ID, read_parts, write_part
+from tillcraft.sources.parts import WRITE_ID, Part, read_parts, write_part
 from tillcraft.sources.scratch import trial_folder
 from tillcraft.sources.step_log import StepRecord, as_logged, read_log, since_last_reset, write_record
 from tillcraft.sources.world import Source, Target, World
@@ -99,8 +99,7 @@ class Workspace:
 
         Ask only while no job is running. The staged tables of a stopped job are not listed, as it can resume.
         """
-        exports = {name: part for record in self.steps for name, part in record.exported.items()}
-        in_use = {part.path for parts in [*self.world.parts.values(), exports.values()] for part in parts}
+        in_use = {part.path for parts in [*self.world.parts.values(), self._exports().values()] for part in parts}
         attempts = [name for name in self.files.names(f"{self.root}/staging") if int(name) <= len(self._log)]
         staged = [f"staging/{attempt}/tables" for attempt in attempts]
         areas = [f"{self.root}/{area}" for area in ("tables", "exports", *staged)]
@@ -109,10 +108,12 @@ class Workspace:
 
     def export_folder(self, name: str) -> str:
         """The folder with the current CSV files of an export."""
-        for record in reversed(self.steps):
-            if name in record.exported:
-                return record.exported[name].path
-        raise KeyError(f"nothing was exported as {name!r}")
+        return self._exports()[name].path
+
+    def exported(self, name: str) -> DataFrame:
+        """The current rows of an export, read back."""
+        part = self._exports()[name]
+        return read_csv(self.spark, [part.path], part.schema, line_breaks=True)
 
     def commit(self, record: StepRecord) -> None:
         """Log a record and move ``world`` forward. Jobs do this through :meth:`Step.publish`."""
@@ -126,6 +127,9 @@ class Workspace:
             self._finished[record.name] = record
             self.world = self.world.after([record], self.root)
 
+    def _exports(self) -> dict[str, Part]:
+        return {name: part for record in self.steps for name, part in record.exported.items()}
+
     def _find_origin(self, source: World) -> World:
         if not self._log or source.location == self._log[0].source:
             return source
@@ -183,12 +187,6 @@ class Step:
         self.flush()
         return read_parts(self._workspace.spark, self._record.appended[table][-1:])
 
-    def exported(self, name: str) -> DataFrame:
-        """The rows of an export of this step, read back."""
-        self.flush()
-        part = self._record.exported[name]
-        return read_csv(self._workspace.spark, [part.path], part.schema, line_breaks=True)
-
     def rows(self, table: str) -> int:
         """How many rows this step wrote to a table."""
         self.flush()
