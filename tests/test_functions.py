@@ -144,4 +144,4 @@ def test_text_filters_and_sentences(spark):
     filters = [text.text_matches(F.col("t"), mode, term) for mode, term in terms.items()]
     expected = [(True, True, True), (False, True, True), (False, False, False), (None, None, None)]
     assert evaluate(spark, "t string", names, *filters) == expected
-    assert evaluate(spark, "t string", ["a", None], text.render("<{t}> of {k}", k=3)) == ["<a> of 3", "<> of 3"]
+    assert evaluate(spark, "t string", ["a", None], text.render("<{t}> {k}%", k=3)) == ["<a> 3%", "<> 3%"]

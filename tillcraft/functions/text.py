@@ -29,12 +29,13 @@ def text_matches(text: Column, mode: str, term: str) -> Column:
 
 def render(template: str, **values: object) -> Column:
     """Fill each ``{name}`` from ``values``, or else from the column of that name. Null renders as nothing."""
-    pieces = []
+    pattern, columns = "", []
     for literal, name, _, _ in Formatter().parse(template):
-        pieces.append(F.lit(literal))
-        if name is not None:
-            pieces.append((F.lit(values[name]) if name in values else F.col(name)).cast("string"))
-    return F.concat_ws("", *pieces)
+        pattern += (literal + str(values.get(name, ""))).replace("%", "%%")
+        if name is not None and name not in values:
+            pattern += "%s"
+            columns.append(F.expr(f"coalesce(string(`{name}`), '')"))
+    return F.format_string(pattern, *columns)
 
 
 def render_by(selector: str, templates: Mapping[str, str], **values: object) -> Column:

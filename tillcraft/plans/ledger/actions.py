@@ -16,6 +16,8 @@ from tillcraft.plans.model.terms import Policy
 OUTBOX = "outbox"
 OBLIGATION_ACTIONS = ("expect", "fulfil", "cancel")
 
+_DETAILS = "struct<action: string, argument: string, approver: string, days: int, working_days: int>"
+
 # What each action would do, in words.
 SENTENCES = {
     "release": "Would release order {subject} for shipping",
@@ -62,14 +64,11 @@ class Action:
 
     def details(self, policy: Policy) -> Column:
         """This action as a constant struct."""
-        terms = {"days": None, "working_days": None}
-        if self.due:
-            terms["working_days" if self.due.working_days else "days"] = getattr(policy, self.due.field)
-        texts = {"action": self.action, "argument": self.argument, "approver": self.approver}
-        return F.struct(
-            *[F.lit(text).cast("string").alias(name) for name, text in texts.items()],
-            *[F.lit(days).cast("int").alias(name) for name, days in terms.items()],
-        )
+        days = self.due and getattr(policy, self.due.field)
+        terms = (None, days) if self.due and self.due.working_days else (days, None)
+        fields = (self.action, self.argument, self.approver, *terms)
+        values = ", ".join("NULL" if value is None else repr(value) for value in fields)
+        return F.expr(f"CAST(struct({values}) AS {_DETAILS})")
 
 
 def plan_actions(verdicts: DataFrame, wiring: Sequence[Action], workdays: WorkingDays, policy: Policy) -> DataFrame:
