@@ -1,5 +1,7 @@
 """Building small worlds, and comparing results with DuckDB."""
 
+import contextlib
+import io
 import math
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
@@ -44,6 +46,12 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
     return Counter(map(repr, left.collect())) == Counter(map(repr, right.select(left.columns).collect()))
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a world's tables as views."""
     connection = duckdb.connect()

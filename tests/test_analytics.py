@@ -3,7 +3,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import SQL_FILES, date_key, rows, sql_result
+from tests.support import SQL_FILES, date_key, plan_of, rows, sql_result
 from tillcraft import Refused, Workspace, World
 from tillcraft.plans.analytics.customers import customer_running_total
 from tillcraft.plans.analytics.forecast import forecast_channel_revenue
@@ -28,6 +28,13 @@ def test_channel_and_years_narrow_a_report(spark, tiny):
     assert part and part == [row for row in whole if row[0] == "store" and row[1] in (2022, 2023)]
 
 
+def test_years_and_columns_reach_the_scan_of_the_fact(spark, tiny):
+    plan = plan_of(channel_revenue_yoy(spark, tiny), "formatted")
+    assert f"GreaterThanOrEqual(sold_date_sk,{date_key('2024-01-01')})" in plan
+    assert "ReadSchema: struct<channel:string,sold_date_sk:bigint,ext_sales_price:decimal(12,2)>" in plan
+    assert rows(channel_revenue_yoy(spark, tiny, year=1900), "revenue_current") == [(None,)] * 3
+
+
 def test_lines_of_one_day_share_a_running_total(spark, make_world):
     days_and_amounts = [("2025-01-01", None), ("2025-01-02", 3), ("2025-01-02", 4), ("2025-01-03", None)]
     sales = [

@@ -1,7 +1,5 @@
 """The operators against brute force, on rows with one hot group, null keys and null values."""
 
-import contextlib
-import io
 import random
 import unicodedata
 from collections import Counter
@@ -10,7 +8,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows
+from tests.support import plan_of, rows
 from tillcraft import World
 from tillcraft.operators.graphs import follow_chains, transitive_closure
 from tillcraft.operators.hierarchies import large_groups, rollup_with_distinct
@@ -141,9 +139,7 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
     def is_split(joined):
         result = joined.groupBy("k").agg(F.max("v"), F.max("count"))
         result.toArrow()
-        with contextlib.redirect_stdout(io.StringIO()) as plan:
-            result.explain()
-        return "skew=true" in plan.getvalue()
+        return "skew=true" in plan_of(result)
 
     assert is_split(lookup(lines, sizes, "k"))
     assert not is_split(lines.join(sizes, "k", "left"))

@@ -1,13 +1,11 @@
 """Every query and job whose result SQL can state, against that SQL, on a world full of nulls and hot keys."""
 
-import contextlib
-import io
 import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import SQL_FILES, assert_same_table, sql_result
+from tests.support import SQL_FILES, assert_same_table, plan_of, sql_result
 from tillcraft.cli import jobs
 
 STATED = {name: job for name, job in jobs().items() if name in SQL_FILES}
@@ -36,7 +34,5 @@ def test_result_equals_its_sql(results, skewed, name):
 @pytest.mark.parametrize("name", STATED)
 def test_plan_pairs_no_rows_and_has_no_global_window(results, name):
     frame, _ = results[name].result()
-    with contextlib.redirect_stdout(io.StringIO()) as plan:
-        frame.explain()
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan.getvalue())
-    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan.getvalue())
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(frame))
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan_of(frame))

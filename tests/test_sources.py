@@ -5,10 +5,12 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from tests.support import rows, same_rows
 from tillcraft import Refused, Workspace, World
+from tillcraft.operators.ordering import number_rows
 from tillcraft.sources import world as world_module
 from tillcraft.sources.database import DatabaseTable
 from tillcraft.sources.scratch import materialize, scratch_scope, shared_folder
@@ -48,6 +50,20 @@ def test_a_step_publishes_all_of_its_tables_or_none(spark, tiny, target):
     assert any("/tables/a/" in folder for folder in workspace.unused_folders())
 
 
+def test_tasks_that_fail_midway_and_are_retried_count_and_number_each_row_once(spark, tiny, target):
+    def lose_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("the executor went away")
+
+    shaky = spark.range(60_000, numPartitions=3).mapInArrow(lose_first_attempt, "id bigint")
+    workspace = Workspace(spark, tiny, target)
+    publish(workspace, "retried", plain=shaky, numbered=number_rows(shaky, ["id"], "n", start=0))
+    assert workspace.finished("retried").rows("plain") == workspace.world["plain"].count() == 60_000
+    assert workspace.world["numbered"].where("n = id").count() == 60_000
+
+
 def test_a_step_runs_once_until_the_workspace_is_reset(spark, tiny, small, target):
     Workspace(spark, tiny, target).once("build", as_of=date(2026, 1, 5)).publish()
     workspace = Workspace(spark, tiny, target)

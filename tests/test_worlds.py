@@ -1,5 +1,3 @@
-import contextlib
-import io
 import math
 import re
 from datetime import date
@@ -8,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import SQL_FILES, assert_matches_sql, date_key, rows, same_rows, sql_result
+from tests.support import SQL_FILES, assert_matches_sql, date_key, plan_of, rows, same_rows, sql_result
 from tillcraft import CheckFailed, Refused, Workspace, World
 from tillcraft.plans.analytics.revenue import channel_revenue_monthly
 from tillcraft.plans.worlds import labels, rebuild
@@ -56,9 +54,7 @@ def test_loaded_channels_are_stacked_and_a_year_filter_prunes_partitions(spark,
     assert World.open(spark, target)["sales_fact"].count() == 6
     report = channel_revenue_monthly(spark, target, years=[2025])
     assert rows(report) == [(channel, 2025, 5, Decimal("2.50")) for channel in ("store", "web")]
-    with contextlib.redirect_stdout(io.StringIO()) as plan:
-        report.explain()
-    assert re.search(r"PartitionFilters: \[[^]]*period_year#\d+ = 2025", plan.getvalue())
+    assert re.search(r"PartitionFilters: \[[^]]*period_year#\d+ = 2025", plan_of(report))
 
 
 def test_redating_happens_once(spark, make_world, target):

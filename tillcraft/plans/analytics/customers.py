@@ -10,7 +10,7 @@ from tillcraft.functions.dates import in_relative_period
 from tillcraft.functions.numbers import TOTAL, ratio
 from tillcraft.operators.joins import lookup
 from tillcraft.plans.analytics.revenue import revenue_by
-from tillcraft.plans.model.terms import narrowed, with_customer
+from tillcraft.plans.model.terms import facts_of, with_customer
 from tillcraft.settings import BUSINESS_DATE, CHANNELS
 from tillcraft.sources.world import Source, World
 
@@ -27,7 +27,7 @@ def avg_customer_revenue(
 ) -> DataFrame:
     """Mean revenue per buying customer by household buying potential. Every customer weighs the same."""
     world = World.open(spark, source)
-    sales = world.dated("sales_fact").where(in_relative_period(F.col("d_date"), period, as_of))
+    sales = world.during("sales_fact", in_relative_period(F.col("d_date"), period, as_of))
     buyers = revenue_by(sales.where(F.col("ext_sales_price").isNotNull()), "customer_sk")
     return (
         with_customer(buyers, world, F.rtrim("hd_buy_potential").alias("buy_potential"))
@@ -42,7 +42,7 @@ def customer_channel_overlap(spark: SparkSession, source: Source, *, years: Sequ
 
     A year's sales without a customer count as one anonymous customer, whom ``known_customers`` leaves out.
     """
-    sales = narrowed(World.open(spark, source).dated("sales_fact"), years=years)
+    sales = facts_of(World.open(spark, source), "sales_fact", years=years)
     bought = {f"bought_{channel}": F.bool_or(F.col("channel") == channel) for channel in CHANNELS}
     return (
         sales.groupBy("d_year", "customer_sk")
@@ -69,7 +69,7 @@ def customer_running_total(spark: SparkSession, source: Source, *, channel: str
     The total runs over daily sums, so even the largest customer puts one row per calendar day into the window.
     """
     world = World.open(spark, source)
-    sales = narrowed(world.dated("sales_fact"), channel).where(F.col("customer_sk").isNotNull())
+    sales = facts_of(world, "sales_fact", channel).where(F.col("customer_sk").isNotNull())
     so_far = Window.partitionBy("customer_sk").orderBy("d_date")
     daily = revenue_by(sales, "customer_sk", "d_date").select(
         "customer_sk", "d_date", F.sum("revenue").over(so_far).cast(TOTAL).alias("running_total")
@@ -81,6 +81,6 @@ def customer_running_total(spark: SparkSession, source: Source, *, channel: str
 
 def lines_per_buyer(world: World, channel: str | None = None, years: Sequence[int] | None = None) -> DataFrame:
     """The number of ``lines`` per channel, year and customer whose ``c_birth_year`` is known."""
-    sales = narrowed(world.dated("sales_fact"), channel, years)
+    sales = facts_of(world, "sales_fact", channel, years)
     buyers = sales.groupBy("channel", "d_year", "customer_sk").agg(F.count("*").alias("lines"))
     return with_customer(buyers, world, "c_birth_year").where(F.col("c_birth_year").isNotNull())

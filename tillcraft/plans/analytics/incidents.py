@@ -10,7 +10,7 @@ from tillcraft.functions.numbers import TOTAL, money_sum, or_zero, percent_chang
 from tillcraft.operators.stacking import each_true, stack
 from tillcraft.plans.analytics.revenue import compared_revenue, revenue_by
 from tillcraft.plans.analytics.stock import is_stockout, position_counts
-from tillcraft.plans.model.terms import narrowed, with_category, with_customer, with_name
+from tillcraft.plans.model.terms import facts_of, with_category, with_customer, with_name
 from tillcraft.settings import LATE_DELIVERY_REASON, MISSING_MEMBER, REPORT_YEAR
 from tillcraft.sources.world import Source, World
 
@@ -22,13 +22,14 @@ def baseline_deviation(
     spark: SparkSession, source: Source, *, year: int = REPORT_YEAR, baseline_years: int = 4
 ) -> DataFrame:
     """By how many percent each channel's seasonal revenue exceeds that season's mean over the years before."""
-    return _deviations(World.open(spark, source).dated("sales_fact"), "channel", year, baseline_years, SEASONS)
+    sales = facts_of(World.open(spark, source), "sales_fact", years=range(year - baseline_years, year + 1))
+    return _deviations(sales, "channel", year, SEASONS)
 
 
 def reason_share_by_dc(spark: SparkSession, source: Source, *, reason_sk: int = LATE_DELIVERY_REASON) -> DataFrame:
     """The percentage of marketplace return lines with one reason, per warehouse name and half-year."""
     world = World.open(spark, source)
-    returns = with_name(narrowed(world.dated("returns_fact"), "marketplace"), world, "warehouse", "warehouse_sk")
+    returns = with_name(facts_of(world, "returns_fact", "marketplace"), world, "warehouse", "warehouse_sk")
     return (
         returns.groupBy("warehouse", "d_year", F.when(F.col("d_moy") <= 6, 1).otherwise(2).alias("half"))
         .agg(F.count("*").alias("return_lines"), F.count_if(F.col("reason_sk") == reason_sk).alias("reason_lines"))
@@ -50,21 +51,21 @@ def incident_signals(
     returns in ``return_weeks`` (first and last) that blame late delivery, and the number of states that it reached.
     """
     world = World.open(spark, source)
-    sales = narrowed(world.dated("sales_fact"), "marketplace")
+    sales = facts_of(world, "sales_fact", "marketplace", range(year - baseline_years, year + 1))
     seasons = {name: SEASONS[name] for name in ("h2", "nov")}
     by_season = {f"{name}_pct": F.when(F.col("season") == name, F.col("deviation_pct")) for name in seasons}
-    revenue = _deviations(sales, "warehouse_sk", year, baseline_years, seasons).withColumns(by_season)
+    revenue = _deviations(sales, "warehouse_sk", year, seasons).withColumns(by_season)
     weeks = (
-        narrowed(world.dated("inventory"), years=[year])
+        facts_of(world, "inventory", years=[year])
         .groupBy(F.col("inv_warehouse_sk").alias("warehouse_sk"), "d_week_seq")
         .agg(*position_counts())
     )
     returns = (
-        narrowed(world.dated("returns_fact"), "marketplace")
-        .where(week_number(F.col("d_date"), year).between(*return_weeks))
+        world.during("returns_fact", week_number(F.col("d_date"), year).between(*return_weeks))
+        .where(F.col("channel") == "marketplace")
         .select("warehouse_sk", F.col("reason_sk").eqNullSafe(LATE_DELIVERY_REASON).alias("blames_delivery"))
     )
-    buyers = narrowed(sales, years=[year]).select("warehouse_sk", "customer_sk").distinct()
+    buyers = sales.where(F.col("d_year") == year).select("warehouse_sk", "customer_sk").distinct()
     states = with_customer(buyers, world, F.rtrim("ca_state").alias("region")).drop("customer_sk").distinct()
     known = world["master_data"].where(F.col("kind") == "warehouse").select(F.col("sk").alias("warehouse_sk"), "kind")
 
@@ -92,7 +93,7 @@ def revenue_drop_drivers(
     are ranked from the largest loss.
     """
     world = World.open(spark, source)
-    sales = narrowed(world.dated("sales_fact"), years=(year, year - 1)).where(F.col("d_moy").between(*months))
+    sales = world.during("sales_fact", F.col("d_year").isin(year, year - 1) & F.col("d_moy").between(*months))
     compared = compared_revenue(year, year - 1)
 
     promoted = F.when(F.col("promo_sk").isNotNull(), "yes").otherwise("no").alias("promoted")
@@ -119,11 +120,9 @@ def revenue_drop_drivers(
     )
 
 
-def _deviations(
-    sales: DataFrame, by: str, year: int, baseline_years: int, seasons: Mapping[str, tuple[int, int]]
-) -> DataFrame:
-    """Revenue per ``by`` and season against its baseline. Years without a value are left out of the mean."""
-    monthly = revenue_by(sales.where(F.col("d_year").between(year - baseline_years, year)), by, "d_year", "d_moy")
+def _deviations(sales: DataFrame, by: str, year: int, seasons: Mapping[str, tuple[int, int]]) -> DataFrame:
+    """Revenue per ``by`` and season against its mean over the earlier years, leaving out those without a value."""
+    monthly = revenue_by(sales, by, "d_year", "d_moy")
     season = each_true({name: F.col("d_moy").between(*months) for name, months in seasons.items()})
     yearly = monthly.withColumn("season", season).groupBy(by, "season", "d_year").agg(F.sum("revenue").alias("revenue"))
     earlier = F.when(F.col("d_year") < year, F.col("revenue"))

@@ -10,7 +10,7 @@ from tillcraft.functions.numbers import money_sum
 from tillcraft.operators.joins import lookup
 from tillcraft.operators.stacking import first_true
 from tillcraft.plans.model.entities import join_related
-from tillcraft.plans.model.terms import line_value, narrowed, with_category, with_name
+from tillcraft.plans.model.terms import facts_of, line_value, with_category, with_name
 from tillcraft.sources.world import Source, World
 
 
@@ -19,8 +19,11 @@ def returns_by_reason(
 ) -> DataFrame:
     """Return lines, units and amounts per channel, year and reason text. Undated returns have a null year."""
     world = World.open(spark, source)
+    returns = world.dated("returns_fact", "left") if years is None else facts_of(world, "returns_fact", years=years)
+    if channel is not None:
+        returns = returns.where(F.col("channel") == channel)
     return (
-        with_name(narrowed(world.dated("returns_fact", "left"), channel, years), world, "reason", "reason_sk")
+        with_name(returns, world, "reason", "reason_sk")
         .groupBy("channel", "d_year", F.rtrim("reason").alias("reason"))
         .agg(
             F.count("*").alias("return_lines"),

@@ -10,7 +10,7 @@ from tillcraft.operators.joins import lookup
 from tillcraft.operators.ranking import top_per_group
 from tillcraft.operators.stacking import stack
 from tillcraft.plans.model.labels import current_versions, with_label
-from tillcraft.plans.model.terms import narrowed, with_category, with_name
+from tillcraft.plans.model.terms import facts_of, with_category, with_name
 from tillcraft.settings import CHANNELS, REPORT_YEAR
 from tillcraft.sources.world import Source, World
 
@@ -24,7 +24,7 @@ def channel_revenue_monthly(
     spark: SparkSession, source: Source, *, channel: str | None = None, years: Sequence[int] | None = None
 ) -> DataFrame:
     """Monthly revenue per channel. Months without a sale are not filled in."""
-    sales = narrowed(World.open(spark, source).dated("sales_fact"), channel, years)
+    sales = facts_of(World.open(spark, source), "sales_fact", channel, years)
     return revenue_by(sales, "channel", "d_year", "d_moy")
 
 
@@ -36,7 +36,7 @@ def channel_revenue_yoy(
     Every channel has a row, even without sales.
     """
     prior_year = prior_year or year - 1
-    sales = narrowed(World.open(spark, source).dated("sales_fact"), years=(year, prior_year))
+    sales = facts_of(World.open(spark, source), "sales_fact", years=(year, prior_year))
     amounts = {"revenue_current": _amount_in(year), "revenue_prior": _amount_in(prior_year)}
     current = F.col("revenue_current")
     return _for_every_channel(sales, amounts, money_sum(_amount_in(year)).alias("total")).select(
@@ -57,7 +57,7 @@ def channel_revenue_monthly_yoy(
 ) -> DataFrame:
     """Each channel's months against the same months of an earlier year, ranked from the steepest decline."""
     prior_year = prior_year or year - 1
-    sales = narrowed(World.open(spark, source).dated("sales_fact"), channel, (year, prior_year))
+    sales = facts_of(World.open(spark, source), "sales_fact", channel, (year, prior_year))
     steepest_first = Window.partitionBy("channel").orderBy(F.col("yoy_pct").asc_nulls_last(), "month_of_year")
     return (
         sales.groupBy("channel", F.col("d_moy").alias("month_of_year"))
@@ -70,10 +70,10 @@ def channel_revenue_monthly_yoy(
 def returns_rate_by_channel(spark: SparkSession, source: Source, *, year: int = REPORT_YEAR) -> DataFrame:
     """Each channel's returned amount as a percentage of its revenue. Sales and returns each go by their own date."""
     world = World.open(spark, source)
-    sales = world.dated("sales_fact").select("channel", "d_year", "ext_sales_price")
-    returns = world.dated("returns_fact").select("channel", "d_year", "return_amt")
+    sales = facts_of(world, "sales_fact", years=[year]).select("channel", "ext_sales_price")
+    returns = facts_of(world, "returns_fact", years=[year]).select("channel", "return_amt")
     amounts = {"revenue": F.col("ext_sales_price"), "return_amt": F.col("return_amt")}
-    return _for_every_channel(narrowed(stack([sales, returns]), years=[year]), amounts).withColumn(
+    return _for_every_channel(stack([sales, returns]), amounts).withColumn(
         "return_rate_pct", ratio(F.col("return_amt"), F.col("revenue")) * 100
     )
 
@@ -88,7 +88,7 @@ def category_revenue(
 ) -> DataFrame:
     """Revenue per channel, year and item category, with the category's localized label. A null category is kept."""
     world = World.open(spark, source)
-    per_item = revenue_by(narrowed(world.dated("sales_fact"), channel, years), "channel", "d_year", "item_sk")
+    per_item = revenue_by(facts_of(world, "sales_fact", channel, years), "channel", "d_year", "item_sk")
     keys = ("channel", "d_year", "category")
     per_category = with_category(per_item, world).groupBy(*keys).agg(money_sum("revenue").alias("revenue"))
     return with_label(per_category, world, "category", "category", locale).select(*keys, f"label_{locale}", "revenue")
@@ -104,7 +104,7 @@ def top_items_by_revenue(
 ) -> DataFrame:
     """The best-selling products of each channel and year. Versions of an item that share a name are one product."""
     world = World.open(spark, source)
-    per_item = revenue_by(narrowed(world.dated("sales_fact"), channel, years), "channel", "d_year", "item_sk")
+    per_item = revenue_by(facts_of(world, "sales_fact", channel, years), "channel", "d_year", "item_sk")
     items = world["item_dim"].select(
         F.col("i_item_sk").alias("item_sk"), "i_item_id", F.rtrim("i_product_name").alias("product_name")
     )
@@ -123,7 +123,7 @@ def revenue_by_store(spark: SparkSession, source: Source, *, years: Sequence[int
     """Yearly revenue per store. All versions of a store count as one, under the name it has now."""
     world = World.open(spark, source)
     stores = world.master("store")
-    per_version = revenue_by(narrowed(world.dated("sales_fact"), "store", years), "store_sk", "d_year")
+    per_version = revenue_by(facts_of(world, "sales_fact", "store", years), "store_sk", "d_year")
     per_store = (
         per_version.join(stores, F.col("store_sk") == F.col("sk"))
         .groupBy(F.col("code").alias("store_code"), "d_year")
@@ -140,7 +140,7 @@ def marketplace_revenue_by_warehouse(
 ) -> DataFrame:
     """Yearly marketplace revenue by the name of the warehouse that shipped it."""
     world = World.open(spark, source)
-    sales = with_name(narrowed(world.dated("sales_fact"), "marketplace", years), world, "warehouse", "warehouse_sk")
+    sales = with_name(facts_of(world, "sales_fact", "marketplace", years), world, "warehouse", "warehouse_sk")
     return revenue_by(sales, "warehouse", "d_year")
 
 
@@ -148,7 +148,7 @@ def revenue_by_customer_state(
     spark: SparkSession, source: Source, *, channel: str | None = None, years: Sequence[int] | None = None
 ) -> DataFrame:
     """Revenue per channel and year by the state of the billing address on the sale, where it is known."""
-    sales = narrowed(World.open(spark, source).dated("sales_fact"), channel, years).dropna(subset="bill_state")
+    sales = facts_of(World.open(spark, source), "sales_fact", channel, years).dropna(subset="bill_state")
     return revenue_by(sales, "channel", "d_year", F.rtrim("bill_state").alias("state"))
 
 
@@ -156,7 +156,7 @@ def promo_share(
     spark: SparkSession, source: Source, *, channel: str | None = None, years: Sequence[int] | None = None
 ) -> DataFrame:
     """How much of each year's revenue was sold under a promotion, per channel and for ``all`` channels together."""
-    sales = narrowed(World.open(spark, source).dated("sales_fact"), channel, years)
+    sales = facts_of(World.open(spark, source), "sales_fact", channel, years)
     per_channel = revenue_by(sales, "channel", "d_year", F.col("promo_sk").isNotNull().alias("promoted"))
     return (
         per_channel.withColumn("channel", F.explode(F.array("channel", F.lit("all"))))

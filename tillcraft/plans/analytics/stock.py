@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillcraft.functions.dates import period_start, week_number
 from tillcraft.functions.numbers import holds
 from tillcraft.plans.model.stock import PAIR
-from tillcraft.plans.model.terms import narrowed, with_category, with_name
+from tillcraft.plans.model.terms import facts_of, with_category, with_name
 from tillcraft.settings import REPORT_YEAR
 from tillcraft.sources.world import Source, World
 
@@ -81,8 +81,7 @@ def stock_on_hand_by_month(
     """Stock per month, warehouse and category: each item's last snapshot of the month, summed over items."""
     world = World.open(spark, source)
     month_ends = (
-        world.dated("inventory")
-        .where(F.col("d_date") <= F.lit(as_of))
+        world.during("inventory", F.col("d_date") <= F.lit(as_of))
         .groupBy(*PAIR, F.trunc("d_date", "month").alias("month_start"))
         .agg(F.max_by("inv_quantity_on_hand", "d_date").alias("on_hand"))
     )
@@ -116,5 +115,5 @@ def item_stockout_streaks(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _named_snapshots(world: World, warehouse: str | None, years: Sequence[int] | None) -> DataFrame:
-    snapshots = with_name(narrowed(world.dated("inventory"), years=years), world, "warehouse", "inv_warehouse_sk")
+    snapshots = with_name(facts_of(world, "inventory", years=years), world, "warehouse", "inv_warehouse_sk")
     return snapshots if warehouse is None else snapshots.where(F.col("warehouse") == warehouse)

@@ -11,7 +11,7 @@ from tillcraft.functions.numbers import TOTAL, holds, money_sum, or_zero, ratio
 from tillcraft.functions.text import text_matches
 from tillcraft.operators.hierarchies import large_groups, rollup_with_distinct
 from tillcraft.operators.joins import lookup
-from tillcraft.operators.stacking import each_true, stack
+from tillcraft.operators.stacking import each_true, first_true, stack
 from tillcraft.plans.model.entities import ENTITIES, entity, join_related, scoped
 from tillcraft.plans.model.terms import with_category
 from tillcraft.sources.world import Source, World
@@ -186,10 +186,10 @@ def scoped_revenue_slice(
     counts in every period and filter that it meets, so one scan answers all of these questions.
     """
     world = scoped(World.open(spark, source), warehouses)
-    period = each_true({name: in_relative_period(F.col("d_date"), name, as_of) for name in periods})
+    in_period = {name: in_relative_period(F.col("d_date"), name, as_of) for name in periods}
     per_item = (
-        world.dated("sales_fact")
-        .select("channel", "item_sk", "ext_sales_price", period.alias("period"))
+        world.during("sales_fact", first_true(in_period).isNotNull())
+        .select("channel", "item_sk", "ext_sales_price", each_true(in_period).alias("period"))
         .groupBy("period", "channel", "item_sk")
         .agg(F.count("*").alias("line_count"), F.sum("ext_sales_price").alias("revenue"))
     )

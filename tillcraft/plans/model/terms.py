@@ -94,11 +94,10 @@ def received_quantity(counts: Callable[[Column], Column]) -> Column:
     return F.coalesce(total, F.lit(0))
 
 
-def narrowed(facts: DataFrame, channel: str | None = None, years: Sequence[int] | None = None) -> DataFrame:
-    """Dated facts of one channel and some years; ``None`` keeps all."""
-    if channel is not None:
-        facts = facts.where(F.col("channel") == channel)
-    return facts if years is None else facts.where(F.col("d_year").isin(*years))
+def facts_of(world: World, fact: str, channel: str | None = None, years: Sequence[int] | None = None) -> DataFrame:
+    """The dated rows of a fact in one channel and some years; ``None`` keeps all."""
+    rows = world.dated(fact) if years is None else world.during(fact, F.col("d_year").isin(*years))
+    return rows if channel is None else rows.where(F.col("channel") == channel)
 
 
 def with_category(rows: DataFrame, world: World, item: str = "item_sk", how: str = "inner") -> DataFrame:

@@ -8,7 +8,7 @@ from tillcraft.operators.stacking import stack, stack_labelled, summarize_each
 from tillcraft.plans.analytics.customers import lines_per_buyer
 from tillcraft.plans.analytics.revenue import revenue_by
 from tillcraft.plans.analytics.stock import position_counts
-from tillcraft.plans.model.terms import narrowed, with_customer, with_name
+from tillcraft.plans.model.terms import facts_of, with_customer, with_name
 from tillcraft.settings import BUSINESS_DATE, CHANNELS, MISSING_MEMBER, SHIPPED_CHANNELS
 from tillcraft.sources.schemas import STAR_TABLES
 from tillcraft.sources.world import Source, World
@@ -75,10 +75,11 @@ def recon_geography(spark: SparkSession, source: Source) -> DataFrame:
     world = World.open(spark, source)
     sales = world.dated("sales_fact")
     stores = world.master("store").select(F.col("sk").alias("store_sk"), "state")
+    per_store = revenue_by(facts_of(world, "sales_fact", "store"), "channel", "d_year", "store_sk")
     per_buyer = revenue_by(sales.where(F.col("channel").isin(*SHIPPED_CHANNELS)), "channel", "d_year", "customer_sk")
     billed = sales.where(F.col("bill_state").isNotNull())
     lenses = {
-        "store": revenue_by(narrowed(sales, "store"), "channel", "d_year", "store_sk").join(stores, "store_sk"),
+        "store": per_store.join(stores, "store_sk"),
         "customer": with_customer(per_buyer, world, F.col("ca_state").alias("state")),
         "billing": revenue_by(billed, "channel", "d_year", F.col("bill_state").alias("state")),
     }

@@ -34,12 +34,15 @@ class Slice:
     weeks: Sequence[int]
     percent: int
 
+    def in_weeks(self) -> Column:
+        """Whether a calendar day lies in the slice's weeks."""
+        return week_number(F.col("d_date"), self.year).between(*self.weeks)
+
     def contains(self) -> Column:
         """Whether a row of the dated fact lies in the slice."""
-        in_weeks = week_number(F.col("d_date"), self.year).between(*self.weeks)
         if self.fact == "inventory":
-            return in_weeks & (F.col("inv_warehouse_sk") == self.warehouse_sk)
-        return in_weeks & (F.col("warehouse_sk") == self.warehouse_sk) & (F.col("channel") == "marketplace")
+            return self.in_weeks() & (F.col("inv_warehouse_sk") == self.warehouse_sk)
+        return self.in_weeks() & (F.col("warehouse_sk") == self.warehouse_sk) & (F.col("channel") == "marketplace")
 
     def chooses(self) -> Column:
         """Whether the row's key is among the chosen."""
@@ -47,7 +50,7 @@ class Slice:
 
     def rows(self, world: World) -> DataFrame:
         """The rows in the slice."""
-        return world.dated(self.fact).where(self.contains())
+        return world.during(self.fact, self.in_weeks()).where(self.contains())
 
 
 def overwrite_sampled_slices(

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field, replace
 from os import PathLike, fspath
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcraft.sources.files import Files
@@ -109,6 +109,16 @@ class World:
             return self[fact].join(self.calendar, same_day, how)
         return self._stored(fact).join(self.calendar, same_day & (F.col(PERIOD) == F.col("d_year")), how).drop(PERIOD)
 
+    def during(self, fact: str, days: Column) -> DataFrame:
+        """The :meth:`dated` rows of a fact on the days that meet a condition on the calendar.
+
+        Through the join alone, the condition would only prune partitions. Its range of date keys also reaches the
+        Parquet reader, which skips the row groups outside of it.
+        """
+        keys = self["date_dim"].where(days).coalesce(1).agg(F.min("d_date_sk"), F.max("d_date_sk"))
+        first, last = keys.collect()[0]
+        return self.dated(fact).where(F.col(FACT_DATE[fact]).between(F.lit(first), F.lit(last)) & days)
+
     def broadcast_if_small(self, frame: DataFrame, table: str) -> DataFrame:
         """Mark a frame that is no larger than ``table`` for broadcast, if that table's files are measured as small.
 
