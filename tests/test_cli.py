@@ -21,7 +21,9 @@ def test_options_reach_the_job(spark, make_world, target, tmp_path):
     options = ["--as-of", "2026-02-01", "--keys", "1", "--policy", "cz", "--price-tolerance", "0.5", "--output", output]
     cli.main(["release_orders", "--source", source, "--target", target, *options])
     assert rows(spark.read.parquet(output), "so_order_number", "route") == [(1, "release")]
-    (run,) = Workspace(spark, source, target).steps
+    workspace = Workspace(spark, source, target)
+    assert rows(workspace.world["outbox"], "sentence") == [('Objednávka {"order_number":1} by šla k expedici',)]
+    (run,) = workspace.steps
     assert run.parameters["as_of"].startswith("2026-02-01")
     assert Decimal(run.parameters["policy"]["price_tolerance"]) == Decimal("0.5")
 

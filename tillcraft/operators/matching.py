@@ -19,13 +19,8 @@ def match_phrases(terms: DataFrame, members: DataFrame) -> DataFrame:
     A match has the first ``method`` that holds, and its ``score``: ``exact``; ``typo`` (one character inserted,
     deleted or replaced); ``folded`` (equal without accents); ``tokens`` (the member has all of the term's words).
     """
-    both = stack([terms, members.withColumn("text", F.col("member"))])
-    forms = both.select("term_sk", "attribute", "member", comparison_forms("text").alias("forms"))
-    forms = materialize(forms.select("term_sk", "attribute", "member", "forms.*")).where(F.col("canonical") != "")
-    terms = forms.where(F.col("term_sk").isNotNull()).select(F.struct("term_sk", "canonical", "folded").alias("term"))
-    members = forms.where(F.col("term_sk").isNull()).select(
-        F.struct("attribute", "member", "canonical", "folded").alias("known")
-    )
+    terms = _comparable(terms, "text", ["term_sk"], "term")
+    members = _comparable(members, "member", ["attribute", "member"], "known")
 
     typed, known = F.col("term.canonical"), F.col("known.canonical")
     method = first_true(
@@ -46,6 +41,12 @@ def match_phrases(terms: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def _comparable(rows: DataFrame, text: str, identity: list[str], side: str) -> DataFrame:
+    """Non-empty texts with their forms, in one struct. Each side is written alone, so a small one can be broadcast."""
+    forms = materialize(rows.withColumn("forms", comparison_forms(text)).select(*identity, "forms.*"))
+    return forms.where(F.col("canonical") != "").select(F.struct("*").alias(side))
+
+
 def _spelled_alike(terms: DataFrame, members: DataFrame) -> DataFrame:
     """Pairs that are equal once folded, or once one character is deleted from either or both.
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcraft.functions.text import render_by
+from tillcraft.functions.text import render, render_by
 from tillcraft.operators.joins import lookup
 from tillcraft.operators.stacking import stack
 from tillcraft.operators.workdays import WorkingDays
@@ -18,20 +18,40 @@ OBLIGATION_ACTIONS = ("expect", "fulfil", "cancel")
 
 _DETAILS = "struct<action: string, argument: string, approver: string, days: int, working_days: int>"
 
-# What each action would do, in words.
+# What each action would do, and the clauses for its due date and its approver, in each language.
 SENTENCES = {
-    "release": "Would release order {subject} for shipping",
-    "hold": "Would hold order {subject} for {argument}",
-    "withdraw_hold": "Would withdraw the hold of order {subject} for {argument}",
-    "set_state": "Would move {subject} to {argument}",
-    "decide_way": "Would have the way of {subject} chosen and move it to {argument}",
-    "expect": "Would expect the {argument} of {subject}",
-    "fulfil": "Would mark the {argument} of {subject} as done",
-    "cancel": "Would stop waiting for the {argument} of {subject}",
-    "notify": "Would tell {argument} about {subject}",
-    "review": "Would ask {argument} to review {subject}",
-    "notify_customer": "Would mail {argument} to the customer behind {subject}",
-    "handoff": "Would hand {subject} over to {argument}",
+    "en": {
+        "release": "Would release order {subject} for shipping",
+        "hold": "Would hold order {subject} for {argument}",
+        "withdraw_hold": "Would withdraw the hold of order {subject} for {argument}",
+        "set_state": "Would move {subject} to {argument}",
+        "decide_way": "Would have the way of {subject} chosen and move it to {argument}",
+        "expect": "Would expect the {argument} of {subject}",
+        "fulfil": "Would mark the {argument} of {subject} as done",
+        "cancel": "Would stop waiting for the {argument} of {subject}",
+        "notify": "Would tell {argument} about {subject}",
+        "review": "Would ask {argument} to review {subject}",
+        "notify_customer": "Would mail {argument} to the customer behind {subject}",
+        "handoff": "Would hand {subject} over to {argument}",
+        "due": "due {due}",
+        "approver": "once approved by {approver}",
+    },
+    "cs": {
+        "release": "Objednávka {subject} by šla k expedici",
+        "hold": "Objednávka {subject} by čekala na oddělení {argument}",
+        "withdraw_hold": "Objednávka {subject} by už nečekala na oddělení {argument}",
+        "set_state": "Řádek {subject} by přešel do stavu {argument}",
+        "decide_way": "Řádek {subject} by po volbě postupu přešel do stavu {argument}",
+        "expect": "U řádku {subject} by se čekalo na {argument}",
+        "fulfil": "U řádku {subject} by byl splněn závazek {argument}",
+        "cancel": "U řádku {subject} by se přestalo čekat na {argument}",
+        "notify": "Role {argument} by dostala zprávu o {subject}",
+        "review": "Role {argument} by dostala k posouzení {subject}",
+        "notify_customer": "Zákazník by k {subject} dostal e-mail {argument}",
+        "handoff": "Návrh {subject} by převzal proces {argument}",
+        "due": "termín {due}",
+        "approver": "po schválení rolí {approver}",
+    },
 }
 
 
@@ -80,13 +100,10 @@ def plan_actions(verdicts: DataFrame, wiring: Sequence[Action], workdays: Workin
     if any(rule.due and rule.due.working_days for rule in wiring):
         actions = workdays.shift(actions, F.col("day"), F.col("working_days"), "working_due")
         due = F.coalesce(due, "working_due")
-    sentence = F.concat_ws(
-        ", ",
-        render_by("action", {rule.action: SENTENCES[rule.action] for rule in wiring}),
-        F.concat(F.lit("due "), due.cast("string")),
-        F.concat(F.lit("once approved by "), "approver"),
-    )
-    return actions.select(*verdict, "action", "argument", "approver", due.alias("due"), sentence.alias("sentence"))
+    words = SENTENCES[policy.locale]
+    clauses = [F.when(F.col(name).isNotNull(), render(words[name])) for name in ("due", "approver")]
+    sentence = F.concat_ws(", ", render_by("action", {rule.action: words[rule.action] for rule in wiring}), *clauses)
+    return actions.select(*verdict, "action", "argument", "approver", due.alias("due")).withColumn("sentence", sentence)
 
 
 def updated_obligations(obligations: DataFrame, actions: DataFrame) -> DataFrame:

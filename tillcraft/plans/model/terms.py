@@ -23,7 +23,9 @@ KEEP_WAYS = ("refund_no_return", "replacement_no_return")
 
 @dataclass(frozen=True)
 class Policy:
-    """The thresholds of the business rules. Money is in the world's currency."""
+    """The thresholds of the business rules, with money in the world's currency, and the language of the outbox."""
+
+    locale: str = "en"
 
     price_tolerance: Decimal = Decimal("0.01")
     confirmation_threshold: Decimal = Decimal(50_000)
@@ -54,7 +56,7 @@ class Policy:
         return replace(self, **{name: getattr(self, name) * factor for name in limits})
 
 
-POLICIES = {"us": Policy(), "cz": Policy().with_money_scaled(25)}
+POLICIES = {"us": Policy(), "cz": Policy(locale="cs").with_money_scaled(25)}
 
 
 def is_pending() -> Column:
