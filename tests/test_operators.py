@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tests.support import plan_of, rows
 from tillcraft import World
 from tillcraft.operators.graphs import follow_chains, transitive_closure
-from tillcraft.operators.hierarchies import large_groups, rollup_with_distinct
+from tillcraft.operators.hierarchies import rollup_with_distinct
 from tillcraft.operators.joins import asof_lookup, lookup, patch, totals_through
 from tillcraft.operators.matching import match_phrases
-from tillcraft.operators.ordering import number_rows, running, take_until
+from tillcraft.operators.ordering import large_groups, number_rows, number_within, running, take_until
 from tillcraft.operators.ranking import discrete_median, exact_sample, latest, most_frequent
 from tillcraft.operators.stacking import each_true, first_true, summarize_each
 from tillcraft.operators.transitions import carry_forward
@@ -46,6 +46,13 @@ def test_number_rows(frame, records):
     assert number_rows(frame.where("k > 1e9"), ["k"], "n").count() == 0
 
 
+@pytest.mark.parametrize("large", [None, [], ["hot", "z"]])
+def test_groups_are_numbered_alike_whichever_pass_for_large(spark, frame, records, large):
+    large = None if large is None else spark.createDataFrame([(g,) for g in large], "g string")
+    expected = [(k, sum(h == g and other <= k for h, other, _ in records)) for g, k, _ in records]
+    assert rows(number_within(frame, ["g"], ["k"], "n", large), "k", "n") == sorted(expected)
+
+
 def test_running_aggregates_carry_across_blocks(frame, records):
     v = F.col("v")
     for key in ("hot", None):

@@ -5,20 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcraft.functions.hashing import bucket
-
-# A group is large if this many of its rows are among one in a thousand, so from about ten thousand rows on.
-SAMPLE_ONE_IN = 1000
-LARGE_IN_SAMPLE = 10
-MOST_LARGE_GROUPS = 10_000
-
-
-def large_groups(rows: DataFrame, keys: Sequence[str], row_key: str) -> DataFrame:
-    """The keys of the largest groups, as far as a sample can tell. ``row_key`` tells the rows of a group apart."""
-    sample = rows.where(bucket(SAMPLE_ONE_IN, "large_groups", *keys, row_key) == 0)
-    sizes = sample.groupBy(*keys).count().where(F.col("count") >= LARGE_IN_SAMPLE)
-    return sizes.orderBy(F.desc("count"), *keys).limit(MOST_LARGE_GROUPS).select(*keys)
-
 
 def rollup_with_distinct(
     rows: DataFrame, path: Sequence[str], sums: Mapping[str, Column], name: str, large: DataFrame
@@ -27,8 +13,8 @@ def rollup_with_distinct(
 
     A rollup with ``count(DISTINCT)`` shuffles each row once per level. Here a group's rows are sorted by path, and the
     group counts in a node at its first row there, which takes one shuffle and makes the count additive. The groups in
-    ``large``, from :func:`large_groups`, are not gathered like that but counted the usual way; the result is exact
-    whichever groups those are. The columns of ``large`` identify a group, and rows with a null in them have none.
+    ``large``, from ``ordering.large_groups``, are not gathered like that but counted the usual way; the result is
+    exact whichever those are. The columns of ``large`` identify a group, and rows with a null in them have none.
     """
     keys = large.columns
     is_large, has_group = F.col("_large").isNotNull(), ~F.array_contains(F.array(*map(F.isnull, keys)), True)

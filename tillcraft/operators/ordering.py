@@ -11,13 +11,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcraft.functions.hashing import bucket
 from tillcraft.functions.numbers import integer_array
 from tillcraft.sources.scratch import materialize, materialize_counted
 
 Order = Sequence[Column | str]
 
-# The keys of up to this many groups are broadcast.
-FEW_GROUPS = 1_000_000
+# A group is large if this many of its rows are among one in a thousand, so from about ten thousand rows on.
+SAMPLE_ONE_IN = 1000
+LARGE_IN_SAMPLE = 10
+MOST_LARGE_GROUPS = 10_000
 
 # monotonically_increasing_id() holds the partition above this many bits, and the row's place in it below.
 _ROW_BITS = 33
@@ -81,15 +84,22 @@ def running(
     return joined.withColumns(merged).drop("_block", "_piece", "_carry")
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str], row_key: str) -> DataFrame:
+    """The keys of the largest groups, as far as a sample can tell. ``row_key`` tells the rows of a group apart."""
+    sample = rows.where(bucket(SAMPLE_ONE_IN, "large_groups", *keys, row_key) == 0)
+    sizes = sample.groupBy(*keys).count().where(F.col("count") >= LARGE_IN_SAMPLE)
+    return sizes.orderBy(F.desc("count"), *keys).limit(MOST_LARGE_GROUPS).select(*keys)
+
+
 def number_within(
     rows: DataFrame, per: Sequence[str], order_by: Order, name: str, large: DataFrame | None = None
 ) -> DataFrame:
     """Add a bigint column that counts each group's rows from 1.
 
-    If the caller knows which groups are ``large`` and they are few, only those take the detour through blocks.
+    Where nearly all groups are small, pass the :func:`large_groups`, and only those take the detour through blocks.
     """
-    large, count = (None, None) if large is None else materialize_counted(large.select(*per))
-    if large is None or count > FEW_GROUPS:
+    large, count = (None, None) if large is None else materialize_counted(large)
+    if large is None or count >= MOST_LARGE_GROUPS:
         return running(rows, per, order_by, sums={name: F.lit(1)})
 
     number = F.row_number().over(Window.partitionBy(*per).orderBy(*order_by)).cast("bigint")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcraft.functions.numbers import PRICE, money_sum
 from tillcraft.operators.joins import lookup
-from tillcraft.operators.ordering import number_within
+from tillcraft.operators.ordering import large_groups, number_within
 from tillcraft.operators.ranking import most_frequent
 from tillcraft.settings import BUSINESS_DATE, SHIPPED_CHANNELS
 from tillcraft.sources.workspace import Workspace
@@ -16,9 +16,6 @@ from tillcraft.sources.world import Source, Target, World
 # Web order numbers are moved by this much. Large worlds outgrow any offset, so the channel stays part of the key.
 WEB_NUMBER_OFFSET = 20_000_000
 
-# An order with more lines is numbered by many tasks.
-LONG_ORDER_LINES = 1_000
-
 # The number comes first because Spark sorts fastest when the leading column decides most comparisons.
 SOLD_ORDER = ("order_number", "channel")
 DOCUMENT_KEY = ("document_number", "channel")
@@ -59,7 +56,6 @@ def order_headers(world: World, as_of: date) -> DataFrame:
             F.min("sold_date").alias("placed_date"),
             F.max("delivered_date").alias("delivered_date"),
             money_sum(F.when(is_complete(), F.col("ext_sales_price"))).alias("order_value"),
-            F.count_if(is_complete()).alias("line_count"),
         )
         .where(F.col("placed_date") <= F.lit(as_of))
     )
@@ -69,11 +65,14 @@ def order_headers(world: World, as_of: date) -> DataFrame:
 
 def order_lines(world: World) -> DataFrame:
     """The complete sale lines of the world's ``orders``, numbered by item. An undated line takes the order's date."""
-    sales = with_day(shipped_sales(world).where(is_complete()), world, "sold_date")
+    sales = shipped_sales(world).where(is_complete()).withColumn("document_number", _document_number())
+    sales = sales.select(*DOCUMENT_KEY, "item_sk", "quantity", "ext_sales_price", "warehouse_sk", "sold_date_sk")
+    long_orders = large_groups(sales, DOCUMENT_KEY, "item_sk")
+    numbered = number_within(sales, DOCUMENT_KEY, ["item_sk"], "line_no", large=long_orders)
     headers = world["orders"].select(*DOCUMENT_KEY, "customer_sk", "placed_date")
-    sales = sales.withColumn("document_number", _document_number()).drop("customer_sk")
-    lines = lookup(sales, headers, DOCUMENT_KEY, "inner").select(
+    return with_day(lookup(numbered, headers, DOCUMENT_KEY, "inner"), world, "sold_date").select(
         *DOCUMENT_KEY,
+        F.col("line_no").cast("int"),
         "item_sk",
         "quantity",
         unit_price().alias("unit_price"),
@@ -82,9 +81,6 @@ def order_lines(world: World) -> DataFrame:
         F.coalesce("sold_date", "placed_date").alias("sold_date"),
         "customer_sk",
     )
-    long_orders = world["orders"].where(F.col("line_count") > LONG_ORDER_LINES)
-    numbered = number_within(lines, DOCUMENT_KEY, ["item_sk"], "line_no", large=long_orders)
-    return numbered.withColumn("line_no", F.col("line_no").cast("int"))
 
 
 def shipped_sales(world: World) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tillcraft.functions.dates import GRAINS, RELATIVE_PERIODS, in_relative_period, period_start
 from tillcraft.functions.numbers import TOTAL, holds, money_sum, or_zero, ratio
 from tillcraft.functions.text import text_matches
-from tillcraft.operators.hierarchies import large_groups, rollup_with_distinct
+from tillcraft.operators.hierarchies import rollup_with_distinct
 from tillcraft.operators.joins import lookup
+from tillcraft.operators.ordering import large_groups
 from tillcraft.operators.stacking import each_true, first_true, stack
 from tillcraft.plans.model.entities import ENTITIES, entity, join_related, scoped
 from tillcraft.plans.model.terms import with_category

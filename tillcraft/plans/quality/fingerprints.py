@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tillcraft.errors import Refused
-from tillcraft.functions.numbers import or_zero
 from tillcraft.operators.stacking import summarize_each
 from tillcraft.sources.schemas import SCHEMAS
 from tillcraft.sources.workspace import Workspace
@@ -24,8 +23,9 @@ def fingerprints(tables: Mapping[str, DataFrame]) -> DataFrame:
     A sum needs no sort and no shuffle of rows, and unlike exclusive-or it notices how often a row occurs.
     """
     hashes = {name: table.selectExpr(f"{_row_hash(table)} AS row_hash") for name, table in tables.items()}
-    total = or_zero(F.sum(F.col("row_hash").cast("decimal(28,0)")))
-    return summarize_each("table_name", hashes, F.md5(total.cast("string")).alias("fingerprint"))
+    # Summed in four pieces of 16 bits, the hashes of 10**14 rows fit into plain integers.
+    totals = [F.sum(F.shiftright("row_hash", bits).bitwiseAND(0xFFFF)).cast("string") for bits in range(0, 64, 16)]
+    return summarize_each("table_name", hashes, F.md5(F.concat_ws(",", *totals)).alias("fingerprint"))
 
 
 def record_fingerprints(
