@@ -78,6 +78,14 @@ def test_a_crash_around_publishing_loses_and_repeats_nothing(spark, make_world,
     assert rows(read_events(spark, target, start=received, end=received), "kind") == [("line_received",)]
 
 
+def test_a_lost_checkpoint_loses_and_repeats_no_event(spark, make_world, target, tmp_path):
+    source = make_world(event_feed=[event("order_placed", 1, "2026-01-02 10:00:00+01")])
+    stream_ingest_events(spark, source, target)
+    restored = shutil.copytree(target, tmp_path / "restored", ignore=shutil.ignore_patterns("_checkpoints"))
+    add_file(source, "event_feed", [event("order_placed", 2, "2026-01-02 10:00:00+01")])
+    assert rows(stream_ingest_events(spark, source, restored), "event_key") == [(1,), (2,)]
+
+
 def test_a_running_stream_sees_rows_that_reach_the_other_tables(spark, make_world, target, monkeypatch):
     source = make_world(event_feed=[event("line_received", 1, "2026-01-02 10:00:00+01")], return_request_line=[{}])
     add_file(source, "event_feed", [event("line_received", 2, "2026-01-02 11:00:00+01")])

@@ -208,6 +208,12 @@ def test_an_extension_refuses_what_it_cannot_do(spark, tiny):
         extend_facts(spark, tiny, template_year=2023)
 
 
+def test_an_extension_warns_if_its_stride_is_too_short(spark, make_world, caplog):
+    source = make_world(sales_fact=[{"order_number": 5000, "sold_date_sk": date_key("2024-06-04")}])
+    assert rows(extend_facts(spark, source, order_stride=1000), "order_number") == [(6000,), (7000,)]
+    assert "reach the stride" in caplog.text
+
+
 def test_overwriting_a_share_of_a_slice(spark, small, target):
     result = overwrite_sampled_slices(spark, small, target)
     assert_matches_sql(result, "overwritable_slices", small)

@@ -4,6 +4,7 @@ The template is 52 whole weeks, so a copy keeps its weekday and its place in the
 the original facts end, and ``week_ledger`` which weeks have been filled since.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -25,6 +26,8 @@ from tillcraft.sources.scratch import materialize
 from tillcraft.sources.workspace import Workspace
 from tillcraft.sources.world import Source, Target, World
 
+logger = logging.getLogger(__name__)
+
 TEMPLATE_WEEKS = 52
 CYCLE_DAYS = 7 * TEMPLATE_WEEKS
 
@@ -124,6 +127,8 @@ def extend_facts(
             step.append(fact, rows.select(workspace.world[fact].columns))
         step.append("week_ledger", extension.week_ledger(spark, copies))
         step.mark(extension={"settings": settings, "reached": last_day})
+        if not earlier["reached"]:
+            _warn_of_collisions(workspace.world, order_stride)
         step.publish()
     return _fact_rows({fact: _appended_copies(workspace, fact) for fact in FACTS})
 
@@ -176,6 +181,11 @@ def _copies(world: World, extension: Extension) -> dict[str, DataFrame]:
     }
 
 
+def _warn_of_collisions(originals: World, order_stride: int) -> None:
+    if not originals["sales_fact"].where(F.col("order_number") >= order_stride).isEmpty():
+        logger.warning("order numbers reach the stride of %d, so copies may repeat the keys of others", order_stride)
+
+
 def _calendar_bounds(world: World, template_year: int, until: date) -> tuple[int, int, int]:
     """The template's first date key and week, and the last date key of the week of ``until``."""
     weeks = world["date_dim"].groupBy("d_week_seq").agg(

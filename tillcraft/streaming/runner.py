@@ -1,6 +1,7 @@
 """Running a table as a stream of micro-batches, each published exactly once."""
 
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -38,24 +39,26 @@ def run_stream(
     """
     parts = _parts(workspace, table, pace)
     stream = stack(_read_stream(workspace, part, pace) for part in parts)
-    # Other input folders, or a reset, start a new stream; the handlers ignore rows that they have seen before.
-    stream_id = f"{name}-{stable_id([part.path for part in parts], workspace.resets):016x}"
+    # Other input folders, a reset or a lost checkpoint start a new query, which counts its batches from 0 again. It
+    # reads every file once more, and the handlers ignore the rows that they have taken in before.
+    checkpoint = f"{workspace.root}/_checkpoints/{name}-{stable_id([part.path for part in parts], workspace.resets):x}"
+    query_id: Future[str] = Future()
 
     def publish_once(batch: DataFrame, batch_id: int | str) -> None:
-        if step := workspace.once(f"{stream_id}/{batch_id}"):
+        if step := workspace.once(f"{name}/{query_id.result()}/{batch_id}"):
             workspace.refresh()
             with scratch_scope(workspace.spark):
                 handle(step, batch)
                 step.publish()
 
-    writer = stream.writeStream.foreachBatch(publish_once)
-    writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{workspace.root}/_checkpoints/{stream_id}").start()
+    writer = stream.writeStream.foreachBatch(publish_once).option("checkpointLocation", checkpoint)
+    query = (writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)).start()
+    query_id.set_result(query.id)
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if not workspace.finished(f"{stream_id}/0"):
+    if not workspace.finished(f"{name}/{query.id}/0"):
         publish_once(workspace.spark.createDataFrame([], stream.schema), "empty")
 
 
