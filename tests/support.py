@@ -23,6 +23,9 @@ from tillcraft.sources.schemas import SCHEMAS
 SQL_FILES = {path.stem: path for path in sorted(Path(tillcraft.__file__).parent.rglob("sql/*.sql"))}
 TODAY = BUSINESS_DATE
 
+# JDBC options for a database inside the test's own JVM, which needs no server.
+EMBEDDED_DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
 
 def days_ago(days: int) -> date:
     return TODAY - timedelta(days=days)

@@ -1,8 +1,9 @@
 from datetime import date
 
-from tests.support import add_file, instant, obligation, rows, same_rows
+from tests.support import EMBEDDED_DERBY, add_file, days_ago, instant, obligation, rows, same_rows
 from tillcraft import Workspace, World
 from tillcraft.plans.decisions.backlog import apply_order_transitions, plan_return_actions, update_obligations
+from tillcraft.plans.ledger.coverage import order_coverage
 from tillcraft.plans.ledger.entries import entries
 from tillcraft.plans.ledger.history import merge_verdicts, notification_digest, record_verdicts
 
@@ -77,3 +78,16 @@ def test_a_digest_keeps_all_of_its_subjects(spark, make_world, target):
     source = make_world(run_ledger=[verdict("release_order", order % 3000, "hold_ar") for order in range(4000)])
     assert rows(notification_digest(spark, source, target), "role", "notices") == [("ar", 3000)]
     assert World.open(spark, target)["outbox_digest_subjects"].count() == 3000
+
+
+def test_orders_in_a_database_meet_the_ledgers_files(spark, make_world):
+    source = make_world(
+        sales_order=[{"so_order_number": 2**40}, {"so_delivered_date": days_ago(1)}, {"so_state": "held"}],
+        run_ledger=[verdict("release_order", 2**40, route) for route in ("hold_ar", "release")],
+    )
+    orders, url = World.open(spark, source)["sales_order"], "jdbc:derby:memory:ledger;create=true"
+    orders.toDF(*map(str.upper, orders.columns)).write.jdbc(url, "sales_order", properties=EMBEDDED_DERBY)
+    assert rows(order_coverage(spark, source, url=url, options=EMBEDDED_DERBY)) == [
+        ("web", "held", 1, 0, 1, 10, days_ago(20)),
+        ("web", "placed", 2, 1, 1, 20, days_ago(20)),
+    ]

@@ -8,7 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
-from tests.support import rows, same_rows
+from tests.support import EMBEDDED_DERBY, rows, same_rows
 from tillcraft import Refused, Workspace, World
 from tillcraft.operators.ordering import number_rows
 from tillcraft.sources import world as world_module
@@ -144,7 +144,7 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_a_database_table_is_read_exactly_once_however_it_is_split(spark):
     schema = "K bigint, AMOUNT decimal(12,2), PLACED date"
     orders = [(2**40 + n**3, Decimal(n) / 100, date(2025, 1, 1 + n) if n % 2 else None) for n in range(20)]
-    url, options = "jdbc:derby:memory:sources", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    url, options = "jdbc:derby:memory:sources", EMBEDDED_DERBY
     for table, content in (("orders", [*orders, (None, None, None)]), ("no_orders", [])):
         spark.createDataFrame(content, schema).coalesce(1).write.jdbc(f"{url};create=true", table, properties=options)
     for pieces in (1, 5):

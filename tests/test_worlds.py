@@ -41,6 +41,15 @@ def test_loading_quarantines_bad_rows_and_takes_each_file_once(spark, make_world
     assert ("rubbish",) in rows(World.open(spark, target)["inventory_quarantine"], "raw_line")
 
 
+def test_an_export_with_other_columns_is_not_loaded(spark, make_world, tmp_path, target):
+    source, export = make_world(item_dim=[{}]), tmp_path / "inventory"
+    export.mkdir()
+    (export / "a.csv").write_text("inv_item_sk,inv_date_sk,inv_warehouse_sk,inv_quantity_on_hand\n1,1,1,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        load_exports(spark, source, target, exports=str(tmp_path))
+    assert not Workspace(spark, source, target).steps
+
+
 def test_loaded_channels_are_stacked_and_a_year_filter_prunes_partitions(spark, make_world, tmp_path, target):
     source = make_world(item_dim=[{}])
     columns = [name for name in World.open(spark, source)["sales_fact"].columns if name != "channel"]

@@ -14,9 +14,9 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Unlike the default INT96, this encoding carries statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    # Recording the Python call site of every column expression about doubles the calls that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One micro-batch compiles more than the 100 classes that Spark keeps by default, and the next needs the same ones.
+    # Successive micro-batches need the same generated classes, of which Spark keeps only 100 by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
 }
