@@ -3,7 +3,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import SQL_FILES, date_key, plan_of, rows, sql_result
+from tests.support import SQL_FILES, add_file, date_key, plan_of, rows, sql_result
 from tillcraft import Refused, Workspace, World
 from tillcraft.plans.analytics.customers import customer_running_total
 from tillcraft.plans.analytics.forecast import forecast_channel_revenue
@@ -98,6 +98,18 @@ def test_the_forecast_learns_only_from_the_past_and_copes_with_little_of_it(spar
             assert row.predicted == pytest.approx(row.month_start.month * (row.month_start.year - 2022))
 
 
+def test_the_oldest_sale_moves_the_forecast(spark, make_world):
+    sales = [{"order_number": year, "sold_date_sk": date_key(f"{year}-01-15")} for year in range(2023, 2029)]
+    source = make_world(sales_fact=sales)
+
+    def january():
+        return rows(forecast_channel_revenue(spark, source, year=2029).where("month_start = '2029-01-01'"), "predicted")
+
+    before = january()
+    add_file(source, "sales_fact", [{"sold_date_sk": date_key("2023-01-16")}])
+    assert january() < before == [(pytest.approx(10),)]
+
+
 def test_the_battery_exports_every_report_and_a_rerun_supersedes_them(spark, tiny, target):
     counts = {name: count for _, name, count in rows(recon_battery(spark, tiny, target))}
     expected = {report.__name__: sql_result(SQL_FILES[report.__name__], tiny).num_rows for report in BATTERY}

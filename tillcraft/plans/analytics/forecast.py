@@ -19,19 +19,18 @@ def forecast_channel_revenue(
     target: Target = None,
     *,
     year: int = REPORT_YEAR + 1,
-    history_years: int = 4,
     coverage: float = 0.8,
     yearly_drift: float = 0.02,
 ) -> DataFrame:
     """Forecast each channel's months of ``year`` with an uncertainty band, and backtest the model on the year before.
 
-    Each phase learns only from the ``history_years`` before the year that it predicts. The band allows for the noise
-    seen there, which shrinks with volume, and for a relative ``yearly_drift`` of the level, which does not. Publishes
+    Each phase learns from all sales before the year that it predicts. The band allows for the noise seen there,
+    which shrinks with volume, and for a relative ``yearly_drift`` of the level, which does not. Publishes
     ``revenue_forecast`` and ``revenue_model``, the fitted terms with their mean absolute backtest error.
     """
     workspace = Workspace(spark, source, target)
-    step = workspace.step("forecast", year=year, history_years=history_years, coverage=coverage, drift=yearly_drift)
-    months = _month_grid(channel_revenue_monthly(spark, workspace.world), year, history_years)
+    step = workspace.step("forecast", year=year, coverage=coverage, drift=yearly_drift)
+    months = _month_grid(channel_revenue_monthly(spark, workspace.world), year)
     predictions = materialize(_fit(months).where(F.col("years_ahead") == 0))
 
     spread = NormalDist().inv_cdf((1 + coverage) / 2) * F.hypot(F.sqrt("variance"), F.col("predicted") * yearly_drift)
@@ -54,7 +53,7 @@ def forecast_channel_revenue(
     return workspace.world["revenue_forecast"]
 
 
-def _month_grid(monthly: DataFrame, year: int, history_years: int) -> DataFrame:
+def _month_grid(monthly: DataFrame, year: int) -> DataFrame:
     """Per channel and phase, every month from the first one learned through the predicted year, gaps filled with 0.
 
     A channel's series has one entry per calendar month at most, however many sales there are.
@@ -65,10 +64,8 @@ def _month_grid(monthly: DataFrame, year: int, history_years: int) -> DataFrame:
         F.min("d_year").alias("first_year"),
     )
     phases = F.create_map(F.lit("backtest"), F.lit(year - 1), F.lit("forecast"), F.lit(year))
-    horizon = F.make_date(F.col("year") - history_years, F.lit(1), F.lit(1))
-    learnable = F.filter(F.map_keys("series"), lambda month: (month >= horizon) & (F.year(month) < F.col("year")))
     december = F.make_date("year", F.lit(12), F.lit(1))
-    span = F.sequence(F.coalesce(F.array_min(learnable), horizon), december, F.expr("INTERVAL 1 MONTH"))
+    span = F.sequence(F.array_min(F.map_keys("series")), december, F.expr("INTERVAL 1 MONTH"))
     return (
         series.where(F.col("first_year") < year - 1)
         .select("channel", "series", F.explode(phases).alias("phase", "year"))
