@@ -140,6 +140,7 @@ DEFAULTS = {
         "written_at": instant("2025-12-01"),
     },
     "event_feed": {"feed_id": 1},
+    "task_reply": {"task": "care", "replied_by": "agent"},
 }
 
 # The column that numbers a table's rows unless they say otherwise.
@@ -149,12 +150,13 @@ SERIALS = {
     "run_ledger": "entry_id",
     "event_feed": "seq",
     "master_data": "sk",
+    "task_reply": "reply_id",
 }
 
 
 def write_world(folder: Path, tables: dict[str, list[dict]]) -> str:
     for table in SCHEMAS:
-        add_file(folder, table, tables.get(table, _calendar() if table == "date_dim" else []))
+        add_file(folder, table, tables.get(table, calendar_rows() if table == "date_dim" else []))
     return str(folder)
 
 
@@ -240,7 +242,7 @@ def _schema(table: str) -> pa.Schema:
 
 
 @cache
-def _calendar() -> list[dict]:
+def calendar_rows() -> list[dict]:
     """2023 to 2029, with weeks that start on Tuesday and with New Year and Christmas as holidays."""
     days = map(date.fromordinal, range(date(2023, 1, 1).toordinal(), date(2030, 1, 1).toordinal()))
     return [

@@ -30,6 +30,7 @@ from tillcraft.plans.decisions.reorder import reorder_proposals
 from tillcraft.plans.decisions.returns import decide_returns
 from tillcraft.plans.decisions.settlement import settle_returns
 from tillcraft.plans.decisions.winback import winback_offers
+from tillcraft.plans.ledger.entries import obligations
 from tillcraft.plans.ledger.history import current_verdicts
 from tillcraft.plans.model.terms import POLICIES, Policy
 
@@ -95,8 +96,8 @@ def test_release_takes_every_route_and_moves_the_orders(spark, open_orders, targ
     assert rows(world["outbox"].groupBy("action", "approver").count()) == [
         ("hold", None, 4),
         ("notify", None, 4),
-        ("release", "sales_manager", 1),
         ("release", None, 3),
+        ("release_confirmed", "sales_manager", 1),
     ]
     assert rows(world["outbox"].dropna(subset="approver"), "due") == [(date(2026, 1, 7),)]
     assert rows(world["release_order_details"].groupBy("so_order_number", "context", "total", "truncated").count()) == [
@@ -190,7 +191,7 @@ def test_returns_take_every_route_and_open_their_obligations(spark, make_world,
     world = World.open(spark, target)
     moved = rows(world["return_request_line"], "rl_line_id", "rl_state", "rl_way")[:-1]
     assert moved == [(n, state, route if n > 5 else None) for n, (_, route, state) in enumerate(cases, start=1)]
-    assert rows(world["obligations"], "subject", "kind", "due") == [
+    assert rows(obligations(world), "subject", "kind", "due") == [
         (line(6), "credit_note", IN_FIVE_WORKING_DAYS),
         (line(7), "replacement", IN_FIVE_WORKING_DAYS),
         (line(8), "inbound", date(2026, 1, 19)),
@@ -221,7 +222,7 @@ def test_inbound_lines_complete_expire_and_are_reminded_once(spark, make_world,
     world = World.open(spark, target)
     changed = world["return_request_line"].where("rl_state <> 'awaiting_goods'")
     assert rows(changed, "rl_line_id", "rl_state") == [(1, "goods_received"), (4, "not_returned")]
-    assert rows(world["obligations"].where("change <> 'kept'"), "subject", "kind", "state") == [
+    assert rows(world["obligation_changes"], "subject", "kind", "state") == [
         (line(1), "inbound", "fulfilled"),
         (line(1), "replacement", "open"),
         (line(4), "inbound", "cancelled"),
@@ -262,7 +263,7 @@ def test_settlement_notices_documents_and_flags_the_overdue(spark, make_world, t
     ]
     world = World.open(spark, target)
     assert rows(world["return_request_line"].where("rl_state = 'closed'"), "rl_line_id") == [(2,), (3,)]
-    assert rows(world["obligations"].where("state <> 'fulfilled'"), "subject", "kind", "due") == [
+    assert rows(obligations(world).where("state <> 'fulfilled'"), "subject", "kind", "due") == [
         (line(1), "payment", IN_FIVE_WORKING_DAYS),
         (line(4), "replacement", date(2026, 1, 3)),
         (line(5), "credit_note", TODAY),
@@ -289,7 +290,8 @@ def test_proposals_are_made_once_per_run(spark, make_world, target):
         proposals = rows(reorder_proposals(spark, source, target))
         assert proposals == [(1, 1, 2, Decimal("3.13"), 17, -1), (3, 1, 0, 1, 6, -2)]
     assert rows(reorder_proposals(spark, source, target, run_id=2), "proposal_id") == [(-4,), (-3,)]
-    assert rows(World.open(spark, target)["outbox"], "action", "approver") == [("handoff", "buyer")] * 4
+    handoffs = rows(World.open(spark, target)["outbox"], "action", "recipient", "due")
+    assert handoffs == [("handoff", "buyer", date(2026, 1, 7))] * 4
 
 
 def test_lapsed_customers_are_mailed_once(spark, make_world, target):

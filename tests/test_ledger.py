@@ -53,6 +53,33 @@ def test_transitions_follow_the_latest_run_and_leave_history_once(spark, make_wo
     assert rows(world["unmatched_decisions"], "subject") == [('{"order_number":9}',)]
 
 
+def test_a_retry_rejects_none_of_its_own_releases(spark, make_world, target):
+    source = make_world(sales_order=[{}], run_ledger=[verdict("release_order", 1, "release")])
+    for _ in range(2):
+        apply_order_transitions(spark, source, target)
+    world = World.open(spark, target)
+    assert rows(world["order_transitions"]) == [(1, 1, "placed", "released", None)]
+    assert world["rejected_transitions"].isEmpty()
+
+
+def test_a_later_load_writes_only_its_new_verdicts(spark, make_world, target):
+    ledger = [verdict("settle", n, "closed", written_at=instant("2026-01-02")) for n in range(50)]
+    source = make_world(run_ledger=ledger)
+    record_verdicts(spark, source, target)
+    add_file(source, "run_ledger", [verdict("settle", 99, "closed", entry_id=99, written_at=instant("2026-01-03"))])
+    assert record_verdicts(spark, source, target).count() == 51
+    assert Workspace(spark, source, target).steps[-1].rows("verdict_history") == 1
+
+
+def test_a_payment_that_has_arrived_opens_as_fulfilled(spark, make_world):
+    routes = [(1, "money_received"), (1, "credit_note_issued"), (2, "credit_note_issued")]
+    source = make_world(run_ledger=[verdict("settle", *taken) for taken in routes])
+    assert rows(update_obligations(spark, source), "subject", "kind", "due", "state", "change") == [
+        ('{"line_id":1}', "payment", date(2026, 1, 12), "fulfilled", "opened"),
+        ('{"line_id":2}', "payment", date(2026, 1, 12), "open", "opened"),
+    ]
+
+
 def test_only_new_verdicts_are_planned(spark, make_world, target):
     source = make_world(run_ledger=[verdict("decide_return", 1, "to_customer_care", as_of=instant("2025-12-23 23:30"))])
     assert rows(plan_return_actions(spark, source, target), "action", "due") == [("decide_way", date(2025, 12, 29))]

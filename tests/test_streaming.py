@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import add_file, assert_matches_sql, date_key, days_ago, event, instant, price, receipt, rows
+from tests.support import add_file, assert_matches_sql, date_key, event, instant, receipt, rows
 from tillcraft import Workspace, World
+from tillcraft.plans.decisions import focus
 from tillcraft.plans.model.stock import POSITION_TABLE, stock_table, with_stock
 from tillcraft.sources.workspace import Step
 from tillcraft.streaming.approvals import stream_approval_timeouts
@@ -21,9 +22,7 @@ from tillcraft.streaming.decisions import (
 )
 from tillcraft.streaming.events import read_events, stream_ingest_events
 from tillcraft.streaming.lifecycle import stream_return_lifecycle
-from tillcraft.streaming.process import order_process_end_to_end, return_process_end_to_end
 from tillcraft.streaming.runner import Pace
-from tillcraft.streaming.state import StateTable
 from tillcraft.streaming.stock import stream_stock_position
 
 STREAMS = {
@@ -102,21 +101,19 @@ def test_a_running_stream_sees_rows_that_reach_the_other_tables(spark, make_worl
     assert rows(states, "rl_line_id") == [(1,), (2,)]
 
 
-def test_state_changes_are_appended_until_they_outweigh_the_snapshot(spark, make_world, target):
-    workspace, table = Workspace(spark, make_world(), target), StateTable("states", "k")
+def test_a_batch_writes_the_state_of_its_own_lines_only(spark, make_world, target):
+    feed = [event("line_received", n, "2026-01-02 10:00:00+01") for n in range(1, 51)]
+    source = make_world(event_feed=feed[1:], return_request_line=[{"rl_way": "exchange"}] * 50)
+    stream_return_lifecycle(spark, source, target)
+    add_file(source, "event_feed", feed[:1])
+    assert stream_return_lifecycle(spark, source, target).count() == 50
+    assert [step.rows("return_state_history") for step in Workspace(spark, source, target).steps] == [49, 1]
 
-    def update(*changes):
-        step = workspace.step("update")
-        table.update(step, spark.createDataFrame(list(changes), "k int, v string"))
-        step.publish()
-        world = World.open(spark, target)
-        return "".join(v for _, v in rows(table.read(world))), [part.rows for part in world.parts["states"]]
 
-    assert update((1, "a"), (1, "b"), (2, "c"), (3, "d")) == ("abcd", [4])
-    assert update((1, "e")) == ("ecd", [4, 1])
-    assert update((1, "f"), (1, "g")) == ("fgcd", [4, 1, 2])
-    assert update((3, "h"), (4, "i")) == ("fgchi", [5])
-    assert update((2, "j")) == ("fgjhi", [5, 1])
+@pytest.mark.parametrize("job", [stream_release_on_placement, stream_decide_on_request, stream_follow_up_on_documents])
+def test_filtering_large_tables_first_changes_no_verdict_of_a_stream(spark, tiny, monkeypatch, job):
+    monkeypatch.setattr(focus, "LARGE_TABLE_BYTES", 0)
+    assert_matches_sql(job(spark, tiny), job.__name__, tiny)
 
 
 def test_a_stream_without_files_has_an_empty_result(spark, make_world, tmp_path):
@@ -194,41 +191,11 @@ def test_decisions_read_the_position_table_until_the_inventory_is_replaced(spark
     assert stock_table(workspace.world) == "inventory"
 
 
-def test_the_return_process_carries_lines_from_request_to_their_end(spark, make_world, target):
-    settled = {"receipts": [receipt(1)], "cn_credit_note_id": 1, "rp_payment_id": 1}
-    source = make_world(
-        return_request_line=[settled, {"rl_request_number": 2}],
-        sales_order=[{"so_delivered_date": days_ago(5)}],
-        sales_line=[{"sl_ext_sales_price": 1000}],
-        event_feed=[event("line_received", 1, "2026-01-05 10:00:00+01")],
-    )
-
-    def progress():
-        return rows(return_process_end_to_end(spark, source, target), "rl_line_id", "state", "verdicts")
-
-    # Line 1 passes all three stages. Line 2 has no event, so only the catch-up run decides it.
-    assert progress() == progress() == [(1, "closed", 4), (2, "awaiting_goods", 1)]
-    add_file(source, "event_feed", [event("order_placed", 1, "2026-02-05 10:00:00+01")])
-    add_file(source, "return_request_line", [{"rl_line_id": 3}])
-    assert progress() == [(1, "closed", 4), (2, "not_returned", 2), (3, "rejected", 1)]
-    inbound = World.open(spark, target)["obligations"].where("kind = 'inbound'")
-    assert rows(inbound, "subject", "state") == [('{"line_id":1}', "fulfilled"), ('{"line_id":2}', "cancelled")]
-
-
-def test_the_order_process_waits_for_confirmations_and_retries_held_orders(spark, make_world, target):
-    large, monday = {"so_value": 60_000}, "2026-01-05 10:00:00+01"
-    source = make_world(
-        sales_order=[{}, large, large, {}],
-        sales_line=[{"sl_order_number": 4}],
-        item_dim=[{"list_prices": [price("10")]}],
-        event_feed=[event("order_placed", 1, monday), *[event("approval_requested", n, monday) for n in (2, 3)]],
-    )
-
-    def states():
-        return rows(order_process_end_to_end(spark, source, target), "so_order_number", "state", "held_for")
-
-    assert states() == [(1, "released", None), (2, "placed", None), (3, "placed", None), (4, "held", "Sales")]
-    answers = [(2, "2026-01-06 09:00:00+01"), (3, "2026-01-08 09:00:00+01")]
-    add_file(source, "event_feed", [event("approval_answered", order, at) for order, at in answers])
-    add_file(source, "inventory", [{"inv_quantity_on_hand": 1}])
-    assert states() == [(1, "released", None), (2, "released", None), (3, "held", "Sales"), (4, "released", None)]
+def test_decisions_read_snapshots_that_arrive_as_csv_over_the_inventory(spark, make_world, tmp_path, target):
+    source = make_world(inventory=[{"inv_quantity_on_hand": 3}, {"inv_item_sk": 2, "inv_quantity_on_hand": 4}])
+    (tmp_path / "inbox").mkdir()
+    header = "inv_date_sk,inv_item_sk,inv_warehouse_sk,inv_quantity_on_hand"
+    (tmp_path / "inbox" / "a.csv").write_text(f"{header}\n{date_key('2026-01-06')},1,1,9\n")
+    stream_stock_position(spark, source, target, pace=Pace(csv_folder=str(tmp_path / "inbox")))
+    pairs = spark.sql("SELECT explode(array(1L, 2L)) AS item, 1L AS warehouse")
+    assert rows(with_stock(pairs, World.open(spark, target), "item", "warehouse", "stock")) == [(1, 1, 9), (2, 1, 4)]

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -12,6 +12,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so that unions and joins with it cost nothing."""
+    return spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*").where(F.lit(False))
+
+
 def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """:func:`stack`, with a leading column ``label`` that tells which frame a row came from."""
     return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())

@@ -41,6 +41,11 @@ def carry_forward(
     return joined.withColumns(merged).select(fresh.columns)
 
 
+def leading_to(machine: StateMachine, states: Sequence[str]) -> list[str]:
+    """These states, and all from which one of them can be reached."""
+    return sorted({*states, *[start for start in machine if _reachable(machine, start).intersection(states)]})
+
+
 def _leads_to(machine: StateMachine, state: Column, wanted: Column) -> Column:
     return F.coalesce(*[F.when(state == start, wanted.isin(*ends)) for start, ends in machine.items()], F.lit(False))
 

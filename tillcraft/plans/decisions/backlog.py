@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from tillcraft.functions.dates import utc_date, utc_midnight
 from tillcraft.functions.subjects import subject_key
 from tillcraft.operators.joins import lookup
-from tillcraft.operators.workdays import WorkingDays
 from tillcraft.plans.decisions.inbound import MONITOR_INBOUND
-from tillcraft.plans.decisions.release import ORDER, RELEASE_ORDER, move_orders, order_decisions
+from tillcraft.plans.decisions.release import ORDER, RELEASE_ORDER, TRANSITIONS, move_orders, order_decisions
 from tillcraft.plans.decisions.return_effects import LINE
 from tillcraft.plans.decisions.returns import DECIDE_RETURN
 from tillcraft.plans.decisions.settlement import SETTLE
-from tillcraft.plans.ledger.actions import OBLIGATION_ACTIONS, OUTBOX, plan_actions, updated_obligations
-from tillcraft.plans.ledger.entries import OBLIGATIONS, obligations, verdicts
+from tillcraft.plans.ledger.actions import OBLIGATION_ACTIONS, OUTBOX, obligation_changes, plan_actions
+from tillcraft.plans.ledger.entries import OBLIGATION_CHANGES, obligation_rows, obligations, verdicts, with_changes
 from tillcraft.plans.model.terms import Policy
 from tillcraft.settings import BUSINESS_DATE
 from tillcraft.sources.scratch import materialize
@@ -26,8 +25,9 @@ from tillcraft.sources.world import Source, Target
 def apply_order_transitions(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Move each order as its latest release run decided, and return every order's outcome.
 
-    Publishes the next order table and appends the applied moves to ``order_transitions``. Illegal moves are set aside
-    in ``rejected_transitions``, and verdicts that name no known order in ``unmatched_decisions``.
+    Publishes the orders' moves and appends the applied ones to ``order_transitions``. Illegal moves are set aside in
+    ``rejected_transitions``, unless their run was applied before, and verdicts that name no known order in
+    ``unmatched_decisions``.
     """
     workspace = Workspace(spark, source, target)
     orders = workspace.world["sales_order"]
@@ -39,10 +39,14 @@ def apply_order_transitions(spark: SparkSession, source: Source, target: Target
     step = workspace.step("order_transitions")
     moves = move_orders(step, orders, decisions)
     rejected = moves.where("outcome = 'rejected'")
+    if TRANSITIONS in workspace.world:
+        rejected = rejected.join(workspace.world[TRANSITIONS], [ORDER, "run_id"], "left_anti")
     step.replace("rejected_transitions", rejected.select(ORDER, "run_id", "old_state", "wanted"))
     step.replace("unmatched_decisions", lookup(decisions, orders.select(ORDER), ORDER, "left_anti").drop(ORDER))
     step.publish()
-    return moves.select(ORDER, "old_state", "outcome", "new_state", "held_for")
+    untouched = orders.join(decisions, ORDER, "left_anti")
+    untouched = untouched.select(ORDER, "so_state", F.lit("untouched"), "so_state", "so_held_for")
+    return moves.select(ORDER, "old_state", "outcome", "new_state", "held_for").union(untouched)
 
 
 def plan_return_actions(
@@ -60,8 +64,9 @@ def plan_return_actions(
         unplanned = unplanned.join(world[OUTBOX].where(of_returns), verdict, "left_anti")
 
     step = workspace.step("plan_return_actions")
-    unplanned = unplanned.withColumn("day", utc_date("as_of"))
-    step.append(OUTBOX, plan_actions(unplanned, DECIDE_RETURN.actions, WorkingDays(world), policy))
+    unplanned = unplanned.withColumns({"day": utc_date("as_of"), LINE: subject_key("line_id")})
+    unplanned = lookup(unplanned, world["return_request_line"].select(LINE, "rl_customer_sk"), LINE)
+    step.append(OUTBOX, DECIDE_RETURN.plan(unplanned, world, policy))
     step.publish()
     return workspace.world[OUTBOX].where(of_returns).select(*verdict, "action", "argument", "approver", "due")
 
@@ -76,7 +81,8 @@ def update_obligations(
 ) -> DataFrame:
     """Fulfil, cancel and open obligations as the verdicts of inbound monitoring and settlement demand.
 
-    New obligations are due counting from ``as_of``. Publishes and returns all obligations with what this run changed.
+    New obligations are due counting from ``as_of``. Later runs read the changes; the merged table ``obligations``,
+    which is also returned, shows every obligation with what this run did to it.
     """
     workspace = Workspace(spark, source, target)
     world = workspace.world
@@ -89,9 +95,10 @@ def update_obligations(
     )
     taken = lookup(taken, world["return_request_line"].select(LINE, "rl_way"), LINE)
     wiring = [rule for rule in (*MONITOR_INBOUND.actions, *SETTLE.actions) if rule.action in OBLIGATION_ACTIONS]
-    actions = materialize(plan_actions(taken, wiring, WorkingDays(world), policy).drop("sentence"))
+    actions = materialize(plan_actions(taken, wiring, world, policy).drop("sentence"))
 
     step = workspace.step("update_obligations", as_of=as_of)
-    step.replace(OBLIGATIONS, updated_obligations(obligations(world), actions))
+    step.append(OBLIGATION_CHANGES, obligation_changes(obligation_rows(world), actions))
+    step.replace("obligations", with_changes(obligations(world), step.added(OBLIGATION_CHANGES)))
     step.publish()
-    return workspace.world[OBLIGATIONS].drop("written_at")
+    return workspace.world["obligations"].drop("written_at")

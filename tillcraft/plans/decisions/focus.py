@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcraft.plans.ledger.entries import OBLIGATIONS
+from tillcraft.plans.ledger.entries import OBLIGATION_CHANGES
 from tillcraft.sources.scratch import materialize_counted
 from tillcraft.sources.world import World
 
@@ -37,16 +37,16 @@ def focused(world: World, cases: DataFrame, links: Links) -> World:
         return world
 
     def tied(table: str) -> DataFrame:
-        rows = world[table]
+        rows = world.unmoved(table)
         for column in large[table]:
             wanted = keys.select(F.explode(f"{table}_{column}").alias(f"_tie_{column}")).distinct()
             rows = rows.join(F.broadcast(wanted), F.col(column) == F.col(f"_tie_{column}"), "left")
         any_tie = F.coalesce(*[f"_tie_{column}" for column in large[table]])
-        return rows.where(any_tie.isNotNull()).select(world[table].columns)
+        return rows.where(any_tie.isNotNull()).select(world.unmoved(table).columns)
 
     return world.with_tables(**{table: tied(table) for table in large})
 
 
 def with_ledger_of(world: World, cases: DataFrame, subject: Column) -> World:
     """The world with a large ledger :func:`focused` on the entries about the cases' subjects."""
-    return focused(world, cases, {table: {"subject": [subject]} for table in ("run_ledger", OBLIGATIONS)})
+    return focused(world, cases, {table: {"subject": [subject]} for table in ("run_ledger", OBLIGATION_CHANGES)})

@@ -42,7 +42,7 @@ def monitor_inbound(
 
 def awaited_lines(world: World, docket: Docket) -> DataFrame:
     """The docket's cases that await goods under a live obligation, ``since`` the oldest, with their ``reminders``."""
-    lines = docket.cases(world["return_request_line"].where(F.col("rl_state") == "awaiting_goods"), LINE)
+    lines = docket.cases(world.in_states("return_request_line", ["awaiting_goods"]), LINE)
     world = with_ledger_of(world, lines, subject_of(LINE_SUBJECT))
     reminders = verdicts(world).where("recipe = 'monitor_inbound' AND route = 'remind'")
     traces = [
@@ -75,6 +75,7 @@ def judge_inbound(world: World, docket: Docket, policy: Policy) -> DataFrame:
 MONITOR_INBOUND = Recipe(
     name="monitor_inbound",
     subject=LINE_SUBJECT,
+    customer="rl_customer_sk",
     judge=judge_inbound,
     reasons={
         "complete": "all {rl_quantity} units came back in good condition",

@@ -7,15 +7,16 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcraft.functions.dates import utc_midnight
+from tillcraft.functions.dates import local_date, utc_midnight
 from tillcraft.functions.hashing import stable_id
 from tillcraft.functions.subjects import subject_of
 from tillcraft.functions.text import render_by
-from tillcraft.operators.workdays import WorkingDays
-from tillcraft.plans.decisions.dockets import BatchRun, Docket
+from tillcraft.plans.decisions.dockets import BatchRun, Docket, event_run_id
 from tillcraft.plans.ledger.actions import OUTBOX, Action, plan_actions
 from tillcraft.plans.ledger.entries import verdict_table
 from tillcraft.plans.model.terms import Policy
+from tillcraft.settings import BUSINESS_ZONE
+from tillcraft.sources.scratch import materialize_counted
 from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import World
 
@@ -24,8 +25,9 @@ from tillcraft.sources.world import World
 class Decided:
     """A run's verdicts, with the world that it judged and, once they are recorded, their actions."""
 
+    recipe: "Recipe"
     world: World
-    docket: Docket
+    docket: Docket | None
     verdicts: DataFrame
     actions: DataFrame | None = None
 
@@ -36,46 +38,66 @@ class Recipe:
 
     ``subject`` maps the fields of the ledger's key text to columns; the first one is the key that dockets go by.
     ``judge`` returns one row per case and ``route`` with its evidence, and ``reasons`` has a sentence for each route
-    that may quote that evidence and the policy. ``effects`` adds the next state of the tables to the run's step.
-    ``prepare`` may add tables to the world that both of them need.
+    that may quote that evidence and the policy. ``effects`` adds what the verdicts change to the run's step.
+    ``prepare`` may add tables to the world that both of them need. A recipe without a judge is for decisions that
+    people make. ``customer`` is the verdicts' column with the customer concerned.
     """
 
     name: str
     subject: Mapping[str, str]
-    judge: Callable[[World, Docket, Policy], DataFrame]
     reasons: Mapping[str, str]
     actions: Sequence[Action]
+    judge: Callable[[World, Docket, Policy], DataFrame] | None = None
     effects: Callable[[Step, Decided], None] | None = None
     prepare: Callable[[World, Docket, Policy], World] | None = None
+    customer: str | None = None
+
+    @property
+    def key(self) -> str:
+        """The column by which dockets name this recipe's cases."""
+        return next(iter(self.subject.values()))
 
     def decide(self, world: World, docket: Docket, policy: Policy) -> Decided:
         """Judge a docket without recording anything."""
         if self.prepare:
             world = self.prepare(world, docket, policy)
-        judged = docket.stamp(self.judge(world, docket, policy), next(iter(self.subject.values())))
-        account = {
-            "recipe": F.lit(self.name),
-            "subject": subject_of(self.subject),
-            "reason": render_by("route", self.reasons, **asdict(policy)),
-            "policy_id": F.lit(stable_id(policy)).cast("bigint"),
-            "written_at": F.lit(datetime.now(UTC)),
-        }
-        return Decided(world, docket, judged.withColumns(account))
+        judged = docket.stamp(self.judge(world, docket, policy), self.key)
+        return Decided(self, world, docket, self._explained(judged, policy))
+
+    def plan(self, verdicts: DataFrame, world: World, policy: Policy) -> DataFrame:
+        """The actions that some of this recipe's verdicts call for."""
+        return plan_actions(verdicts, self.actions, world, policy, self.customer)
 
     def record(self, step: Step, world: World, docket: Docket, policy: Policy) -> Decided:
         """Judge a docket, and append the verdicts to the recipe's history and their actions to the outbox."""
-        decided = self.decide(world, docket, policy)
-        step.append(verdict_table(self.name), decided.verdicts)
-        verdicts = step.added(verdict_table(self.name))
-        actions = plan_actions(verdicts, self.actions, WorkingDays(world), policy)
-        step.append(OUTBOX, actions)
-        return replace(decided, verdicts=verdicts, actions=actions)
+        return self._append(step, self.decide(world, docket, policy), policy)
 
-    def apply(self, step: Step, docket: Docket, policy: Policy) -> None:
-        """:meth:`record` a docket's verdicts and let them take effect."""
-        decided = self.record(step, step.world, docket, policy)
-        if self.effects:
-            self.effects(step, decided)
+    def apply(
+        self, step: Step, docket: Docket, policy: Policy, keep: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Decided:
+        """:meth:`record` a docket's verdicts, or those that ``keep`` selects from them, and let them take effect."""
+        decided = self.decide(step.world, docket, policy)
+        return self._enact(step, replace(decided, verdicts=keep(decided.verdicts)) if keep else decided, policy)
+
+    def answer(self, step: Step, answers: DataFrame, policy: Policy) -> Decided:
+        """Record what people have decided, and let it take effect. Each answer has its ``route`` and its ``as_of``."""
+        run = {
+            "day": local_date("as_of", BUSINESS_ZONE),
+            "run_id": event_run_id(F.lit(self.name), self.key, "as_of"),
+            "trigger": F.lit("answer"),
+        }
+        verdicts = self._explained(answers.withColumns(run), policy)
+        return self._enact(step, Decided(self, step.world, None, verdicts), policy)
+
+    def answer_if_any(self, step: Step, answers: DataFrame, policy: Policy) -> None:
+        """:meth:`answer`, without writing anything if there are no answers."""
+        answers, count = materialize_counted(answers)
+        if count:
+            self.answer(step, answers, policy)
+
+    def step_name(self, batch: BatchRun) -> str:
+        """The name under which a batch run is logged."""
+        return f"{self.name}/{batch.run_id}"
 
     def run(
         self,
@@ -88,8 +110,7 @@ class Recipe:
     ) -> DataFrame:
         """Make one batch run, unless it was made before, and return its verdicts or what it added to ``result``."""
         batch = self.batch(as_of, policy, keys, run_id)
-        name = f"{self.name}/{batch.run_id}"
-        if step := workspace.once(name, as_of=batch.as_of, keys=batch.keys, policy=asdict(policy)):
+        if step := workspace.once(self.step_name(batch), as_of=batch.as_of, keys=batch.keys, policy=asdict(policy)):
             self.apply(step, batch, policy)
             step.publish()
         return workspace.world[result or verdict_table(self.name)].where(F.col("run_id") == batch.run_id)
@@ -103,3 +124,31 @@ class Recipe:
         if run_id is None:
             run_id = stable_id(self.name, instant.timestamp(), policy, keys)
         return BatchRun(instant, run_id, keys)
+
+    def _explained(self, judged: DataFrame, policy: Policy) -> DataFrame:
+        account = {
+            "recipe": F.lit(self.name),
+            "subject": subject_of(self.subject),
+            "reason": render_by("route", self.reasons, **asdict(policy)),
+            "policy_id": F.lit(stable_id(policy)).cast("bigint"),
+            "written_at": F.lit(datetime.now(UTC)),
+        }
+        return judged.withColumns(account)
+
+    def _append(self, step: Step, decided: Decided, policy: Policy) -> Decided:
+        world = decided.world
+        step.append(verdict_table(self.name), decided.verdicts)
+        verdicts = step.added(verdict_table(self.name))
+        actions = unsent = self.plan(verdicts, world, policy)
+        if isinstance(decided.docket, BatchRun) and OUTBOX in world:
+            # A day's messages may have been put into the outbox ahead of its runs.
+            planned = world[OUTBOX].where((F.col("run_id") == decided.docket.run_id) & (F.col("recipe") == self.name))
+            unsent = actions.join(planned, ["subject", "route", "action"], "left_anti").select(actions.columns)
+        step.append(OUTBOX, unsent)
+        return replace(decided, verdicts=verdicts, actions=actions)
+
+    def _enact(self, step: Step, decided: Decided, policy: Policy) -> Decided:
+        decided = self._append(step, decided, policy)
+        if self.effects:
+            self.effects(step, decided)
+        return decided

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcraft.functions.numbers import TOTAL, or_zero
@@ -15,20 +15,21 @@ from tillcraft.operators.transitions import takes_effect, transition_outcome
 from tillcraft.plans.decisions.dockets import BatchRun, Docket
 from tillcraft.plans.decisions.focus import focused
 from tillcraft.plans.decisions.recipe import Decided, Recipe
-from tillcraft.plans.ledger.actions import Action, Term
+from tillcraft.plans.documents.invoices import REGISTER
+from tillcraft.plans.ledger.actions import APPROVAL_TERM, Action
 from tillcraft.plans.ledger.history import latest_runs
 from tillcraft.plans.model.prices import is_off, priced_lines
 from tillcraft.plans.model.stock import in_outage, stock_table, with_outages, with_stock
-from tillcraft.plans.model.terms import Policy, is_overdue, is_pending, open_amount
+from tillcraft.plans.model.terms import PENDING_STATES, Policy, open_amount
 from tillcraft.settings import BUSINESS_DATE
+from tillcraft.sources.moves import ORDER_MOVES
 from tillcraft.sources.scratch import materialize
 from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import Source, Target, World
 
-ORDER = "so_order_number"
-ORDER_STATES = {"placed": ("held", "released", "cancelled"), "held": ("held", "released", "cancelled")}
+ORDER = ORDER_MOVES.key
+TRANSITIONS = "order_transitions"
 EVIDENCE_ROWS = 5
-APPROVAL_TERM = Term("approval_working_days", working_days=True)
 
 
 def release_orders(
@@ -44,7 +45,7 @@ def release_orders(
     """Judge the placed and held orders, or those in ``keys``, and return one row per order and route.
 
     An order can be held for both departments. A clean order above the confirmation threshold keeps its state until
-    someone approves its release. Publishes verdicts, the evidence of each hold, actions and the orders' new states.
+    someone approves its release. Publishes verdicts, the evidence of each hold, actions and the orders' moves.
     """
     verdicts = RELEASE_ORDER.run(Workspace(spark, source, target), as_of, policy, keys, run_id)
     return verdicts.select(ORDER, "route", "n_short", "n_price", "n_due")
@@ -78,7 +79,7 @@ def with_suspect_lines(world: World, docket: Docket, policy: Policy) -> World:
 
     They are few, and all that verdicts and evidence need from the line, stock and price tables.
     """
-    orders = docket.narrow(_pending(world), ORDER)
+    orders = docket.narrow(pending_orders(world), ORDER)
     near = _around(world, orders)
     lines = priced_lines(near["sales_line"], orders, near)
     wrong_price = F.array_max(F.filter("prices", lambda price: is_off(price, policy.price_tolerance)))
@@ -111,9 +112,8 @@ def judge_orders(world: World, docket: Docket, policy: Policy) -> DataFrame:
     findings = docket.cases(tallies, ORDER).groupBy(ORDER, "day")
     findings = findings.agg(F.sum(short).alias("n_short"), F.sum("mispriced").alias("n_price"))
 
-    orders = docket.cases(_pending(world).select(ORDER, "so_customer_sk", "so_value"), ORDER)
-    invoices = world["sales_order"].where(F.col("inv_status") == "open")
-    invoices = invoices.select("so_customer_sk", "inv_due", F.lit(1).alias("n_due"))
+    orders = docket.cases(pending_orders(world).select(ORDER, "so_customer_sk", "so_value"), ORDER)
+    invoices = open_invoices(world).select("so_customer_sk", "inv_due", F.lit(1).alias("n_due"))
     orders = docket.totals_before(orders, invoices, "so_customer_sk", "inv_due")
     orders = orders.join(findings, [ORDER, "day"], "left").fillna(0, ["n_short", "n_price", "n_due"])
 
@@ -136,9 +136,8 @@ def evidence(world: World, batch: BatchRun, rows: int) -> DataFrame:
     lines = lines.select(ORDER, "context", F.col("sl_line_no").alias("ref"), amount.alias("amount"))
     on_lines = _first_findings(lines, [ORDER, "context"], rows).withColumn("route", F.lit("hold_sales"))
 
-    overdue = world["sales_order"].where(is_overdue(day))
-    overdue = overdue.select("so_customer_sk", F.col(ORDER).alias("ref"), open_amount().alias("amount"))
-    orders = batch.narrow(_pending(world), ORDER).select(ORDER, "so_customer_sk")
+    overdue = open_invoices(world).where(F.col("inv_due") < day).withColumnRenamed(ORDER, "ref")
+    orders = batch.narrow(pending_orders(world), ORDER).select(ORDER, "so_customer_sk")
     on_invoices = lookup(orders, _first_findings(overdue, ["so_customer_sk"], rows), "so_customer_sk", "inner")
     on_invoices = on_invoices.withColumns({"context": F.lit("overdue"), "route": F.lit("hold_ar")})
 
@@ -153,34 +152,52 @@ def order_decisions(verdicts: DataFrame) -> DataFrame:
 
 
 def move_orders(step: Step, orders: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Add the next order table to a step, and append the applied moves to ``order_transitions``.
+    """Add to a step the moves that decisions make, and append those that change a state to ``order_transitions``.
 
-    Returns each order with the state that its decision ``wanted``, the ``outcome``, ``new_state`` and ``held_for``.
+    A decision has an order, a ``run_id``, its ``as_of`` and its ``routes``; of an order's several, all but the last
+    must hold it. Returns each with the state that it ``wanted``, the ``outcome``, ``new_state`` and ``held_for``.
     """
     took = {route: F.array_contains("routes", route) for route in RELEASE_ORDER.reasons}
     held = took["hold_sales"] | took["hold_ar"]
     departments = {"both": took["hold_sales"] & took["hold_ar"], "Sales": took["hold_sales"], "AR": took["hold_ar"]}
-    outcome = transition_outcome(ORDER_STATES, F.col("so_state"), F.col("wanted"), took["release_confirmed"] & ~held)
+    held_before = F.lag(held).over(Window.partitionBy(ORDER).orderBy("as_of"))
+    waits = took["release_confirmed"] & ~held
 
     def moved(column: str, new_value: Column) -> Column:
         return F.when(takes_effect(F.col("outcome")), new_value).otherwise(F.col(column))
 
     moves = (
-        orders.join(decisions, ORDER, "left")
-        .withColumn("wanted", first_true({"held": held, "released": F.col("routes").isNotNull()}))
-        .withColumns({"outcome": outcome, "old_state": F.col("so_state")})
-        .withColumn("new_state", moved("so_state", F.col("wanted")))
+        orders.select(ORDER, *ORDER_MOVES.columns)
+        .join(decisions, ORDER)
+        .withColumn("old_state", F.when(held_before, "held").otherwise(F.col("so_state")))
+        .withColumn("wanted", F.when(held, "held").otherwise("released"))
+        .withColumn("outcome", transition_outcome(ORDER_MOVES.machine, F.col("old_state"), F.col("wanted"), waits))
+        .withColumn("new_state", moved("old_state", F.col("wanted")))
         .withColumn("held_for", moved("so_held_for", first_true(departments)))
     )
-    updated = moves.withColumns({"so_state": F.col("new_state"), "so_held_for": F.col("held_for")})
-    applied = moves.where("outcome = 'applied'")
-    step.replace("sales_order", updated.select(orders.columns))
-    step.append("order_transitions", applied.select(ORDER, "run_id", "old_state", "new_state", "held_for"))
+    effective = moves.where(takes_effect(F.col("outcome"))).select(ORDER, "new_state", "held_for", "run_id", "as_of")
+    step.move(ORDER_MOVES, effective.toDF(ORDER, *ORDER_MOVES.columns, "run_id", "as_of"))
+    step.append(TRANSITIONS, moves.where("outcome = 'applied'")[ORDER, "run_id", "old_state", "new_state", "held_for"])
     return moves
 
 
-def _pending(world: World) -> DataFrame:
-    return world["sales_order"].where(is_pending())
+def pending_orders(world: World) -> DataFrame:
+    """The orders that still await their release."""
+    return world.in_states("sales_order", PENDING_STATES)
+
+
+def open_invoices(world: World) -> DataFrame:
+    """The order, customer, ``inv_due`` and open ``amount`` of unpaid invoices.
+
+    One that was issued here counts as unpaid until the order system shows it.
+    """
+    orders = world.unmoved("sales_order")
+    unpaid = orders.where("inv_status = 'open'")
+    known = unpaid.select(ORDER, "so_customer_sk", "inv_due", open_amount().alias("amount"))
+    if REGISTER not in world:
+        return known
+    issued = world[REGISTER].join(orders.where("inv_invoice_id IS NULL AND inv_status IS NULL"), ORDER, "left_semi")
+    return known.union(issued.select(ORDER, "customer_sk", "due", "amount"))
 
 
 def _around(world: World, orders: DataFrame) -> World:
@@ -199,7 +216,8 @@ def _first_findings(findings: DataFrame, per: list[str], rows: int) -> DataFrame
 def _take_effect(step: Step, decided: Decided) -> None:
     if isinstance(decided.docket, BatchRun):
         step.append("release_order_details", evidence(decided.world, decided.docket, EVIDENCE_ROWS))
-    move_orders(step, decided.world["sales_order"], order_decisions(decided.verdicts))
+    runs = decided.verdicts.groupBy(ORDER, "run_id", "as_of").agg(F.collect_set("route").alias("routes"))
+    move_orders(step, pending_orders(decided.world), runs)
 
 
 RELEASE_ORDER = Recipe(
@@ -215,7 +233,7 @@ RELEASE_ORDER = Recipe(
     },
     actions=(
         Action(("release",), "release"),
-        Action(("release_confirmed",), "release", approver="sales_manager", due=APPROVAL_TERM),
+        Action(("release_confirmed",), "release_confirmed", approver="sales_manager", due=APPROVAL_TERM),
         Action(("hold_sales",), "hold", "Sales"),
         Action(("hold_sales",), "notify", "sales"),
         Action(("hold_ar",), "hold", "AR"),

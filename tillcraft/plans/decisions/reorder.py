@@ -9,7 +9,7 @@ from tillcraft.functions.numbers import or_zero, rounded_ratio
 from tillcraft.operators.ordering import number_rows
 from tillcraft.plans.decisions.dockets import Docket
 from tillcraft.plans.decisions.recipe import Decided, Recipe
-from tillcraft.plans.ledger.actions import Action
+from tillcraft.plans.ledger.actions import APPROVAL_TERM, Action
 from tillcraft.plans.model.stock import with_stock
 from tillcraft.plans.model.terms import Policy
 from tillcraft.settings import BUSINESS_DATE
@@ -72,6 +72,6 @@ REORDER = Recipe(
     subject={"item_sk": "item_sk", "warehouse_sk": "warehouse_sk"},
     judge=judge_cover,
     reasons={"propose": "at {weekly_demand} a week, the {on_hand} in stock will not last {cover_weeks} weeks"},
-    actions=(Action(("propose",), "handoff", "purchasing", approver="buyer"),),
+    actions=(Action(("propose",), "handoff", "purchasing", approver="buyer", due=APPROVAL_TERM),),
     effects=_append_proposals,
 )

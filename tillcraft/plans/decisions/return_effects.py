@@ -1,44 +1,30 @@
-"""How the verdicts of the three return recipes change the return lines and their obligations."""
+"""How the verdicts of the return recipes change the return lines and their obligations."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcraft.functions.subjects import subject_key
-from tillcraft.operators.transitions import takes_effect, transition_outcome
+from tillcraft.functions.subjects import subject_of
+from tillcraft.operators.stacking import first_true
+from tillcraft.plans.decisions.focus import with_ledger_of
 from tillcraft.plans.decisions.recipe import Decided
-from tillcraft.plans.ledger.actions import updated_obligations
-from tillcraft.plans.ledger.entries import OBLIGATIONS, obligations
-from tillcraft.plans.model.terms import GOODS_WAYS, MONEY_WAYS
+from tillcraft.plans.ledger.actions import obligation_changes
+from tillcraft.plans.ledger.entries import OBLIGATION_CHANGES, obligation_rows
+from tillcraft.sources.moves import LINE_MOVES
 from tillcraft.sources.workspace import Step
 
-LINE = "rl_line_id"
+LINE = LINE_MOVES.key
 LINE_SUBJECT = {"line_id": LINE}
-LINE_STATES = {
-    "received": ("rejected", "settling", "awaiting_goods"),
-    "awaiting_goods": ("goods_received", "not_returned"),
-    "goods_received": ("closed",),
-    "settling": ("closed",),
-}
 
 
-def advance_lines(step: Step, decided: Decided) -> None:
-    """Add the lines in their new states and the updated obligations to a step."""
-    step.replace(OBLIGATIONS, updated_obligations(obligations(decided.world), decided.actions))
-    step.replace("return_request_line", moved_lines(decided.world["return_request_line"], decided.actions))
+def advance_lines(step: Step, decided: Decided, renew: bool = False) -> None:
+    """Add the lines' moves, with who decided them, and the opened and ended obligations to a step.
 
-
-def moved_lines(lines: DataFrame, actions: DataFrame) -> DataFrame:
-    """The lines after the earliest move that the actions ask of each. A move that needs approval waits.
-
-    A line that took a route named like a way is resolved in that way from then on.
+    Verdicts carry the line's ``rl_way`` from then on. For ``renew``, see :func:`obligation_changes`.
     """
-    asked = actions.where(F.col("action").isin("set_state", "decide_way")).groupBy(subject_key("line_id").alias(LINE))
-    moves = asked.agg(F.min(F.struct("as_of", "route", "argument", "approver")).alias("move"))
-    wanted, route = F.col("move.argument"), F.col("move.route")
-    needs_approval = F.col("move.approver").isNotNull()
-    moves_on = takes_effect(transition_outcome(LINE_STATES, F.col("rl_state"), wanted, needs_approval))
-    changes = {
-        "rl_state": F.when(moves_on, wanted).otherwise(F.col("rl_state")),
-        "rl_way": F.when(moves_on & route.isin(*MONEY_WAYS, *GOODS_WAYS), route).otherwise(F.col("rl_way")),
-    }
-    return lines.join(moves, LINE, "left").withColumns(changes).select(lines.columns)
+    verdicts = decided.verdicts
+    wanted = {rule.argument: rule.applies() for rule in decided.recipe.actions if rule.action == "set_state"}
+    decider = "replied_by" if "replied_by" in verdicts.columns else "recipe"
+    moves = verdicts.withColumns({"rl_state": first_true(wanted), "decided_by": F.col(decider)})
+    moves = moves.select(LINE, *LINE_MOVES.columns, "run_id", "as_of", "decided_by")
+    step.move(LINE_MOVES, moves.dropna(subset="rl_state"))
+    owed = obligation_rows(with_ledger_of(decided.world, verdicts, subject_of(LINE_SUBJECT)))
+    step.append(OBLIGATION_CHANGES, obligation_changes(owed, decided.actions, renew))

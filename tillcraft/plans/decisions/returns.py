@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tillcraft.plans.model.stock import stock_table, with_stock
 from tillcraft.plans.model.terms import (
     KEEP_WAYS,
     SEND_BACK_WAYS,
+    WAYS,
     Policy,
     is_faulty,
     is_late,
@@ -31,6 +33,16 @@ from tillcraft.sources.world import Source, Target, World
 REJECTIONS = ("reject_not_ours", "reject_late", "reject_abuse")
 CARE_TERM = Term("care_working_days", working_days=True)
 
+# What follows once a line has its way, whether the rules or a person chose it.
+WAY_ACTIONS = (
+    Action(KEEP_WAYS, "set_state", "settling"),
+    Action(("refund_no_return",), "expect", "credit_note", due=SETTLEMENT_TERM),
+    Action(("replacement_no_return",), "expect", "replacement", due=SETTLEMENT_TERM),
+    Action(SEND_BACK_WAYS, "set_state", "awaiting_goods"),
+    Action(SEND_BACK_WAYS, "notify_customer", "return-instructions"),
+    Action(SEND_BACK_WAYS, "expect", "inbound", due=Term("reminder_days")),
+)
+
 
 def decide_returns(
     spark: SparkSession,
@@ -53,7 +65,7 @@ def decide_returns(
 
 def judge_requests(world: World, docket: Docket, policy: Policy) -> DataFrame:
     """Give each of the docket's received lines the first route that applies."""
-    lines = docket.cases(world["return_request_line"].where(F.col("rl_state") == "received"), LINE)
+    lines = docket.cases(world.in_states("return_request_line", ["received"]), LINE)
     links = {
         "return_request_line": {"rl_request_number": ["rl_request_number"], "rl_customer_sk": ["rl_customer_sk"]},
         "sales_line": {"sl_order_number": ["rr_order_number"], "sl_customer_sk": ["rl_customer_sk"]},
@@ -78,9 +90,10 @@ def judge_requests(world: World, docket: Docket, policy: Policy) -> DataFrame:
         "replacement_no_return": is_faulty() & (or_zero("item_stock") >= quantity),
         "exchange": (F.col("rl_requested_resolution") == "exchange") & (or_zero("variant_stock") >= quantity),
     }
-    route = first_true(routes, otherwise="refund_after_return").alias("route")
-    share = ratio(returned, bought).alias("share")
-    return lines.select(LINE, "day", route, share, "request_value", "rl_customer_sk", "rl_reason")
+    routed = lines.withColumn("route", first_true(routes, otherwise="refund_after_return"))
+    way = F.when(F.col("route").isin(*WAYS), F.col("route")).otherwise(F.col("rl_way")).alias("rl_way")
+    evidence = ratio(returned, bought).alias("share"), "request_value", "rl_customer_sk", "rl_reason"
+    return routed.select(LINE, "day", "route", way, *evidence, "rr_requested_date")
 
 
 def _turnover(world: World) -> DataFrame:
@@ -95,6 +108,7 @@ def _turnover(world: World) -> DataFrame:
 DECIDE_RETURN = Recipe(
     name="decide_return",
     subject=LINE_SUBJECT,
+    customer="rl_customer_sk",
     judge=judge_requests,
     reasons={
         "reject_not_ours": "no delivered order of this customer has the item",
@@ -110,12 +124,7 @@ DECIDE_RETURN = Recipe(
         Action(REJECTIONS, "set_state", "rejected"),
         Action(REJECTIONS, "notify_customer", "return-rejected"),
         Action(("to_customer_care",), "decide_way", "settling", approver="customer_care", due=CARE_TERM),
-        Action(KEEP_WAYS, "set_state", "settling"),
-        Action(("refund_no_return",), "expect", "credit_note", due=SETTLEMENT_TERM),
-        Action(("replacement_no_return",), "expect", "replacement", due=SETTLEMENT_TERM),
-        Action(SEND_BACK_WAYS, "set_state", "awaiting_goods"),
-        Action(SEND_BACK_WAYS, "notify_customer", "return-instructions"),
-        Action(SEND_BACK_WAYS, "expect", "inbound", due=Term("reminder_days")),
+        *WAY_ACTIONS,
     ),
-    effects=advance_lines,
+    effects=partial(advance_lines, renew=True),
 )

@@ -23,6 +23,7 @@ from tillcraft.sources.world import Source, Target, World
 
 # The kinds of obligation that settle a line, and the id of the document that meets each.
 DOCUMENT_IDS = {"credit_note": "cn_credit_note_id", "payment": "rp_payment_id", "replacement": "rs_shipment_id"}
+SETTLING_STATES = ("settling", "goods_received")
 
 
 def settle_returns(
@@ -45,7 +46,7 @@ def settle_returns(
 
 def settling_lines(world: World, docket: Docket) -> DataFrame:
     """The docket's cases that wait for their settlement documents."""
-    return docket.cases(world["return_request_line"].where(F.col("rl_state").isin("settling", "goods_received")), LINE)
+    return docket.cases(world.in_states("return_request_line", SETTLING_STATES), LINE)
 
 
 def judge_settlement(world: World, docket: Docket, policy: Policy) -> DataFrame:
@@ -68,7 +69,8 @@ def judge_settlement(world: World, docket: Docket, policy: Policy) -> DataFrame:
         "goods_overdue": for_goods & ~has["replacement"] & late,
         "closed": (for_money & has["payment"]) | (for_goods & has["replacement"]),
     }
-    return lines.select(LINE, "day", each_true(routes).alias("route"), "max_late", "rl_way", *DOCUMENT_IDS.values())
+    evidence = "max_late", "rl_way", "rl_customer_sk", *DOCUMENT_IDS.values()
+    return lines.select(LINE, "day", each_true(routes).alias("route"), *evidence)
 
 
 def _take_effect(step: Step, decided: Decided) -> None:
@@ -82,6 +84,7 @@ def _take_effect(step: Step, decided: Decided) -> None:
 SETTLE = Recipe(
     name="settle",
     subject=LINE_SUBJECT,
+    customer="rl_customer_sk",
     judge=judge_settlement,
     reasons={
         "credit_note_issued": "credit note {cn_credit_note_id} has been written",

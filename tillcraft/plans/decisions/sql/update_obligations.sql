@@ -24,5 +24,5 @@ SELECT entry_id, subject, kind, due, coalesce(ending, state) AS state, if(ending
 FROM existing
 UNION ALL
 SELECT NULL, subject, kind, (FROM workdays WHERE d_date > DATE '2026-01-05' ORDER BY 1 LIMIT 1 OFFSET 4),
-       'open', 'opened'
-FROM expected ANTI JOIN existing USING (subject, kind)
+       if(kind = 'payment' AND list_contains(routes, 'money_received'), 'fulfilled', 'open'), 'opened'
+FROM expected JOIN taken USING (subject) ANTI JOIN existing USING (subject, kind)

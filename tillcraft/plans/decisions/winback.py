@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcraft.functions.dates import utc_date
+from tillcraft.functions.text import mail_address
 from tillcraft.operators.stacking import first_true
 from tillcraft.plans.decisions.dockets import Docket
 from tillcraft.plans.decisions.recipe import Decided, Recipe
-from tillcraft.plans.documents.customers import mail_address
 from tillcraft.plans.ledger.actions import Action
 from tillcraft.plans.ledger.entries import MAILS, mails
 from tillcraft.plans.model.terms import Policy
@@ -83,14 +83,12 @@ def _record_mails(step: Step, decided: Decided) -> None:
 WINBACK = Recipe(
     name="winback",
     subject={"customer_sk": CUSTOMER},
+    customer=CUSTOMER,
     judge=judge_lapsed,
     reasons={
         "premium": "{orders_before} orders up to {last_order} and none since; income from {ib_lower_bound}",
         "standard": "{orders_before} orders up to {last_order} and none since",
     },
-    actions=(
-        Action(("premium",), "notify_customer", "winback-premium"),
-        Action(("standard",), "notify_customer", "winback-standard"),
-    ),
+    actions=(Action(("premium",), "emit", "premium"), Action(("standard",), "emit", "standard")),
     effects=_record_mails,
 )

@@ -1,8 +1,9 @@
 """Customer attributes that follow from their orders."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcraft.functions.text import mail_address
 from tillcraft.operators.ranking import most_frequent
 from tillcraft.sources.scratch import materialize
 from tillcraft.sources.workspace import Workspace
@@ -31,8 +32,3 @@ def home_warehouses(lines: DataFrame) -> DataFrame:
     """For each customer with lines, the most frequent warehouse as ``center_sk``; the lowest key on a tie."""
     centers = most_frequent(lines, ["customer_sk"], {"center_sk": F.col("warehouse_sk")})
     return centers.withColumnRenamed("customer_sk", "c_customer_sk")
-
-
-def mail_address(customer: Column | str) -> Column:
-    """An address under the reserved ``.example`` domain, so that no mail can reach a real person."""
-    return F.format_string("customer-%d@customers.example", customer)

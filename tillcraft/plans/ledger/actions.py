@@ -6,15 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcraft.functions.text import render, render_by
+from tillcraft.functions.text import mail_address, render, render_by
 from tillcraft.operators.joins import lookup
-from tillcraft.operators.stacking import stack
+from tillcraft.operators.stacking import first_true, stack_labelled
 from tillcraft.operators.workdays import WorkingDays
 from tillcraft.plans.ledger.entries import LIVE_STATES, OBLIGATION_COLUMNS
 from tillcraft.plans.model.terms import Policy
+from tillcraft.sources.world import World
 
 OUTBOX = "outbox"
 OBLIGATION_ACTIONS = ("expect", "fulfil", "cancel")
+MAIL_ACTIONS = ("notify_customer", "emit")
 
 _DETAILS = "struct<action: string, argument: string, approver: string, days: int, working_days: int>"
 
@@ -22,6 +24,7 @@ _DETAILS = "struct<action: string, argument: string, approver: string, days: int
 SENTENCES = {
     "en": {
         "release": "Would release order {subject} for shipping",
+        "release_confirmed": "Would release order {subject} for shipping",
         "hold": "Would hold order {subject} for {argument}",
         "withdraw_hold": "Would withdraw the hold of order {subject} for {argument}",
         "set_state": "Would move {subject} to {argument}",
@@ -32,12 +35,14 @@ SENTENCES = {
         "notify": "Would tell {argument} about {subject}",
         "review": "Would ask {argument} to review {subject}",
         "notify_customer": "Would mail {argument} to the customer behind {subject}",
+        "emit": "Would mail the {argument} offer to {subject}",
         "handoff": "Would hand {subject} over to {argument}",
         "due": "due {due}",
         "approver": "once approved by {approver}",
     },
     "cs": {
         "release": "Objednávka {subject} by šla k expedici",
+        "release_confirmed": "Objednávka {subject} by šla k expedici",
         "hold": "Objednávka {subject} by čekala na oddělení {argument}",
         "withdraw_hold": "Objednávka {subject} by už nečekala na oddělení {argument}",
         "set_state": "Řádek {subject} by přešel do stavu {argument}",
@@ -48,6 +53,7 @@ SENTENCES = {
         "notify": "Role {argument} by dostala zprávu o {subject}",
         "review": "Role {argument} by dostala k posouzení {subject}",
         "notify_customer": "Zákazník by k {subject} dostal e-mail {argument}",
+        "emit": "Zákazník {subject} by dostal nabídku {argument}",
         "handoff": "Návrh {subject} by převzal proces {argument}",
         "due": "termín {due}",
         "approver": "po schválení rolí {approver}",
@@ -63,6 +69,7 @@ class Term:
     working_days: bool = False
 
 
+APPROVAL_TERM = Term("approval_working_days", working_days=True)
 SETTLEMENT_TERM = Term("settlement_working_days", working_days=True)
 
 
@@ -91,38 +98,58 @@ class Action:
         return F.expr(f"CAST(struct({values}) AS {_DETAILS})")
 
 
-def plan_actions(verdicts: DataFrame, wiring: Sequence[Action], workdays: WorkingDays, policy: Policy) -> DataFrame:
-    """Fan verdicts out into outbox rows with approver, due date and a sentence. Terms count from their ``day``."""
-    verdict = ("run_id", "recipe", "as_of", "subject", "route")
+def plan_actions(
+    verdicts: DataFrame, wiring: Sequence[Action], world: World, policy: Policy, customer: str | None = None
+) -> DataFrame:
+    """Fan verdicts out into outbox rows with recipient, due date and a sentence. Terms count from their ``day``.
+
+    The recipient of a task is its approver, and that of a notice its role. A mail goes to the customer in the column
+    ``customer``, and has no recipient if that customer is unknown.
+    """
+    verdict, action = ("run_id", "recipe", "as_of", "subject", "route"), F.col("action")
     planned = F.array_compact(F.array(*[F.when(rule.applies(), rule.details(policy)) for rule in wiring]))
-    actions = verdicts.select(*verdict, "day", F.inline(planned))
+    customer_sk = (F.col(customer) if customer else F.lit(None)).cast("bigint").alias("customer_sk")
+    actions = verdicts.select(*verdict, "day", customer_sk, F.inline(planned))
     due = F.date_add("day", "days")
     if any(rule.due and rule.due.working_days for rule in wiring):
-        actions = workdays.shift(actions, F.col("day"), F.col("working_days"), "working_due")
+        actions = WorkingDays(world).shift(actions, F.col("day"), F.col("working_days"), "working_due")
         due = F.coalesce(due, "working_due")
+    recipient = F.coalesce("approver", F.when(action.isin("notify", "review"), F.col("argument")))
+    if customer and any(rule.action in MAIL_ACTIONS for rule in wiring):
+        known = world["customer_dim"].select(F.col("c_customer_sk").alias("customer_sk"), F.lit(True).alias("known"))
+        actions = lookup(actions, known, "customer_sk")
+        deliverable = action.isin(*MAIL_ACTIONS) & F.col("known")
+        recipient = F.when(deliverable, mail_address("customer_sk")).otherwise(recipient)
+
     words = SENTENCES[policy.locale]
     clauses = [F.when(F.col(name).isNotNull(), render(words[name])) for name in ("due", "approver")]
     sentence = F.concat_ws(", ", render_by("action", {rule.action: words[rule.action] for rule in wiring}), *clauses)
-    return actions.select(*verdict, "action", "argument", "approver", due.alias("due")).withColumn("sentence", sentence)
+    details = "action", "argument", "approver", "customer_sk", recipient.alias("recipient"), due.alias("due")
+    return actions.select(*verdict, *details).withColumn("sentence", sentence)
 
 
-def updated_obligations(obligations: DataFrame, actions: DataFrame) -> DataFrame:
-    """The obligations after the ``expect``, ``fulfil`` and ``cancel`` actions, each with its ``change``.
+def obligation_changes(obligations: DataFrame, actions: DataFrame, renew: bool = False) -> DataFrame:
+    """The obligations that the ``expect``, ``fulfil`` and ``cancel`` actions open or end, each with that ``change``.
 
-    Only live obligations end, and fulfilment beats cancellation. An obligation is opened only where its subject has
-    never had one of that kind, so applying the same actions again changes nothing.
+    Only live obligations end, and fulfilment beats cancellation. Unless ``renew`` is set, as for a line's first
+    decision, an obligation is opened only where its subject has never had one of that kind, so applying the same
+    actions again changes nothing. A payment that has been made by the time it is expected opens as fulfilled.
     """
     about, action = ["subject", "kind"], F.col("action")
-    actions = actions.withColumnRenamed("argument", "kind")
-    ending = F.when(F.bool_or(action == "fulfil"), "fulfilled").otherwise("cancelled")
-    endings = actions.where(action.isin("fulfil", "cancel")).groupBy(about).agg(ending.alias("ending"))
-    ends = F.col("ending").isNotNull() & F.col("state").isin(*LIVE_STATES)
-    state = F.when(ends, F.col("ending")).otherwise(F.col("state"))
-    change = F.when(ends, "ended").otherwise("kept")
-    existing = lookup(obligations, endings, about).withColumns({"state": state, "change": change})
-
-    expected = actions.where(action == "expect").groupBy(about)
-    expected = expected.agg(F.min("due").alias("due"), F.min("as_of").alias("written_at"))
-    opened = expected.join(obligations.select(about).distinct(), about, "left_anti")
-    opened = opened.withColumns({"state": F.lit("open"), "change": F.lit("opened")})
-    return stack([existing, opened]).select(*OBLIGATION_COLUMNS, "change")
+    asked = actions.where(action.isin(*OBLIGATION_ACTIONS)).groupBy("subject", F.col("argument").alias("kind"))
+    endings = {"fulfilled": F.bool_or(action == "fulfil"), "cancelled": F.bool_or(action == "cancel")}
+    asked = asked.agg(
+        first_true(endings).alias("end"),
+        F.min(F.when(action == "expect", F.col("due"))).alias("expected_by"),
+        F.min(F.when(action == "expect", F.col("as_of"))).alias("expected_since"),
+    )
+    concerned = lookup(obligations, asked, about, "inner")
+    ended = concerned.where(F.col("end").isNotNull() & F.col("state").isin(*LIVE_STATES))
+    ended = ended.withColumn("state", F.col("end"))
+
+    opened = asked.where("expected_since IS NOT NULL")
+    if not renew:
+        opened = opened.join(concerned.select(about).distinct(), about, "left_anti")
+    state = F.when((F.col("kind") == "payment") & (F.col("end") == "fulfilled"), "fulfilled").otherwise("open")
+    opened = opened.withColumns({"due": F.col("expected_by"), "state": state, "written_at": F.col("expected_since")})
+    return stack_labelled("change", {"ended": ended.distinct(), "opened": opened}).select(*OBLIGATION_COLUMNS, "change")

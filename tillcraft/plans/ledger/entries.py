@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcraft.functions.subjects import subject_key
-from tillcraft.operators.stacking import stack
+from tillcraft.operators.stacking import no_rows, stack
+from tillcraft.sources.files import Files
+from tillcraft.sources.schemas import SCHEMAS
 from tillcraft.sources.world import World
 
 LIVE_STATES = ("open", "overdue", "reopened")
 VERDICT_COLUMNS = ("run_id", "recipe", "as_of", "subject", "route", "reason", "written_at")
 OBLIGATION_COLUMNS = ("entry_id", "subject", "kind", "due", "state", "written_at")
 
-OBLIGATIONS = "obligations"
+# What the jobs here did to obligations: one row for each that they opened or ended.
+OBLIGATION_CHANGES = "obligation_changes"
 MAILS = "winback_mails"
 
 
@@ -34,15 +37,42 @@ def verdicts(world: World) -> DataFrame:
     return everything.where("subject IS NOT NULL AND route IS NOT NULL")
 
 
+def own_verdicts(world: World, recipes: Sequence[str], key: str) -> DataFrame:
+    """The ``key``, ``recipe``, ``route``, ``as_of`` and ``trigger`` of the verdicts that some recipes gave here."""
+    none = no_rows(world.spark, f"{key} bigint, recipe string, route string, as_of timestamp, trigger string")
+    histories = [world[table].select(none.columns) for table in map(verdict_table, recipes) if table in world]
+    return stack([none, *histories])
+
+
 def obligations(world: World) -> DataFrame:
     """Each obligation once, in its current state. Those opened here have no ``entry_id``."""
-    rows = _obligation_rows(world)
-    return rows if OBLIGATIONS in world else rows.distinct()
+    return obligation_rows(world).distinct()
+
+
+def obligation_rows(world: World) -> DataFrame:
+    """The ledger's obligations as it has them now, with what was opened and ended here. Rows may be repeated."""
+    rows = entries(world, "obligation").select(*OBLIGATION_COLUMNS)
+    return with_changes(rows, world[OBLIGATION_CHANGES]).drop("change") if OBLIGATION_CHANGES in world else rows
+
+
+def with_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Obligations after some changes, each with its ``change``: ``kept``, ``ended`` or ``opened``."""
+    identity = F.struct("entry_id", "subject", "kind").alias("identity")
+    endings = changes.where("change = 'ended'").groupBy(identity).agg(F.max("state").alias("ending"))
+    everything = stack([rows.withColumn("change", F.lit("kept")), changes.where("change = 'opened'")])
+    ends = F.col("ending").isNotNull() & F.col("state").isin(*LIVE_STATES)
+    ended = {"state": F.col("ending"), "change": F.lit("ended")}
+    return (
+        everything.select("*", identity)
+        .join(endings, "identity", "left")
+        .withColumns({name: F.when(ends, value).otherwise(F.col(name)) for name, value in ended.items()})
+        .select(*OBLIGATION_COLUMNS, "change")
+    )
 
 
 def live_line_obligations(world: World, kinds: Sequence[str]) -> DataFrame:
     """The live obligations of some kinds that concern a return line, with its ``rl_line_id``. Rows may be repeated."""
-    live = _obligation_rows(world).where(F.col("state").isin(*LIVE_STATES) & F.col("kind").isin(*kinds))
+    live = obligation_rows(world).where(F.col("state").isin(*LIVE_STATES) & F.col("kind").isin(*kinds))
     return live.withColumn("rl_line_id", subject_key("line_id")).dropna(subset="rl_line_id")
 
 
@@ -52,6 +82,9 @@ def mails(world: World) -> DataFrame:
     return earlier.unionByName(world[MAILS].select(earlier.columns)) if MAILS in world else earlier
 
 
-def _obligation_rows(world: World) -> DataFrame:
-    rows = world[OBLIGATIONS] if OBLIGATIONS in world else entries(world, "obligation")
-    return rows.select(*OBLIGATION_COLUMNS)
+def task_replies(world: World, task: str) -> DataFrame:
+    """What people replied to tasks of one kind, each reply once. A source need not have this table."""
+    table, files = "task_reply", Files(world.spark)
+    present = table in world.frames or any(files.exists(part.path) for part in world.parts.get(table, []))
+    replies = world[table] if present else no_rows(world.spark, SCHEMAS[table])
+    return replies.where(F.col("task") == task).distinct()

@@ -2,18 +2,21 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillcraft.functions.numbers import holds
 from tillcraft.operators.ranking import latest
 from tillcraft.operators.stacking import first_true
 from tillcraft.plans.ledger.entries import entries, verdicts
 from tillcraft.plans.quality.reconcile import differences
+from tillcraft.sources.scratch import materialize
 from tillcraft.sources.workspace import Workspace
 from tillcraft.sources.world import Source, Target, World
 
 HISTORY = "verdict_history"
 QUARANTINE = "verdict_quarantine"
+HIGH_WATER_MARK = "verdicts_loaded_through"
 HISTORY_KEY = ("run_id", "subject", "route")
 
 # The role that hears about each route.
@@ -36,15 +39,16 @@ def record_verdicts(
 ) -> DataFrame:
     """Load the ledger's verdicts into ``verdict_history``, which has one row per run, subject and route, and return it.
 
-    What was written before ``cutover`` is loaded once. Every run then loads the newer entries, starting
-    ``overlap_days`` early so as to catch those that reached the ledger late.
+    What was written before ``cutover`` is loaded once. Every run then loads the entries from the newest one loaded so
+    far, starting ``overlap_days`` early so as to catch those that reached the ledger late.
     """
     workspace = Workspace(spark, source, target)
     written, written_at = entries(workspace.world, "verdict"), F.col("written_at")
     backfill = f"verdicts_before/{cutover.isoformat()}"
     if not workspace.finished(backfill):
         merge_verdicts(workspace, written.where(written_at < F.lit(cutover)), backfill)
-    recent = written.where(written_at >= F.lit(cutover - timedelta(days=overlap_days)))
+    reached = max(cutover, datetime.fromtimestamp(workspace.world.marks[HIGH_WATER_MARK], UTC))
+    recent = written.where(written_at >= F.lit(reached - timedelta(days=overlap_days)))
     merge_verdicts(workspace, recent, "recent_verdicts")
     return workspace.world[HISTORY]
 
@@ -52,18 +56,30 @@ def record_verdicts(
 def merge_verdicts(workspace: Workspace, load: DataFrame, step_name: str) -> None:
     """Upsert verdict entries into the history; the latest write wins. Those without subject or route are quarantined.
 
-    The outcome depends neither on the order of the loads nor on how often each is merged.
+    The outcome depends neither on the order of the loads nor on how often each is merged. Only the load's range of
+    runs is searched, and new verdicts are appended; the history is rewritten only if a retry supersedes a stored row.
     """
-    world = workspace.world
-    load = load.select(*HISTORY_KEY, "entry_id", "recipe", "as_of", "written_at", "reason")
+    world, key, extent = workspace.world, list(HISTORY_KEY), Observation()
+    load = load.select(*key, "entry_id", "recipe", "as_of", "written_at", "reason")
     usable = F.col("subject").isNotNull() & F.col("route").isNotNull()
-    accepted, rejected = load.where(usable), load.where(~usable).distinct()
+    newest = latest(load.where(usable), key, ["written_at", "entry_id"])
+    news = materialize(newest.observe(extent, F.min("run_id"), F.max("run_id"), F.max(F.unix_seconds("written_at"))))
+    first_run, last_run, reached = extent.get.values()
+    rejected, supersedes = load.where(~usable).distinct(), False
     if HISTORY in world:
-        accepted = accepted.unionByName(world[HISTORY])
+        version = F.struct("written_at", "entry_id")
+        stored = world[HISTORY].where(F.col("run_id").between(F.lit(first_run), F.lit(last_run)))
+        compared = news.join(stored.select(*key, version.alias("stored")), key, "left")
+        news = materialize(compared.where(~holds(version <= F.col("stored"))))
+        supersedes = not news.where("stored IS NOT NULL").isEmpty()
         rejected = rejected.join(world[QUARANTINE], "entry_id", "left_anti").select(load.columns)
+
     step = workspace.step(step_name)
-    step.replace(HISTORY, latest(accepted, HISTORY_KEY, ["written_at", "entry_id"]))
+    if supersedes:
+        step.replace(HISTORY, world[HISTORY].join(news, key, "left_anti"))
+    step.append(HISTORY, news.drop("stored"))
     step.append(QUARANTINE, rejected)
+    step.mark(**{HIGH_WATER_MARK: max(reached or 0, world.marks.get(HIGH_WATER_MARK, 0))})
     step.publish()
 
 

@@ -1,5 +1,6 @@
 """Business terms that reports and decisions must agree on, each defined once."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
@@ -19,6 +20,7 @@ MONEY_WAYS = ("refund_no_return", "refund_after_return")
 GOODS_WAYS = ("replacement_no_return", "exchange")
 SEND_BACK_WAYS = ("exchange", "refund_after_return")
 KEEP_WAYS = ("refund_no_return", "replacement_no_return")
+WAYS = (*SEND_BACK_WAYS, *KEEP_WAYS)
 
 
 @dataclass(frozen=True)
@@ -102,10 +104,17 @@ def facts_of(world: World, fact: str, channel: str | None = None, years: Sequenc
     return rows if channel is None else rows.where(F.col("channel") == channel)
 
 
+def week_number(world: World, year: Column | int) -> Column:
+    """The number of a calendar row's ``d_week_seq``, week 1 being the one that holds 1 January of ``year``."""
+    new_years = world["date_dim"].where("dayofyear(d_date) = 1").select("d_year", "d_week_seq").collect()
+    first_weeks = F.from_json(F.lit(json.dumps(dict(new_years))), "map<string, int>")
+    return F.col("d_week_seq") - F.try_element_at(first_weeks, F.lit(year).cast("string")) + 1
+
+
 def with_category(rows: DataFrame, world: World, item: str = "item_sk", how: str = "inner") -> DataFrame:
     """Add the item's unpadded ``category``. By default, rows of unknown items drop out."""
     categories = world["item_dim"].select(F.col("i_item_sk").alias(item), F.rtrim("i_category").alias("category"))
-    return lookup(rows, categories, item, how)
+    return lookup(rows, world.broadcast_if_small(categories, "item_dim", narrow=True), item, how)
 
 
 def with_customer(rows: DataFrame, world: World, *columns: Column | str, how: str = "inner") -> DataFrame:

@@ -19,6 +19,11 @@ class Files:
         system, path = self._resolve(location)
         return system.makeQualified(path).toString()
 
+    def exists(self, location: str) -> bool:
+        """Whether there is a file or folder at the location."""
+        system, path = self._resolve(location)
+        return system.exists(path)
+
     def is_file(self, location: str) -> bool:
         """Whether the location is a single file."""
         system, path = self._resolve(location)

@@ -45,6 +45,9 @@ SCHEMAS = {
         entry_id bigint, entry_type string, run_id bigint, recipe string, as_of timestamp, written_at timestamp,
         subject string, route string, reason string, kind string, due date, state string, deployment string""",
     "event_feed": "feed_id bigint, seq bigint, kind string, event_at string, payload string",
+    "task_reply": """
+        reply_id bigint, task string, order_number bigint, line_id bigint, replied_at timestamp, choice string,
+        replied_by string""",
 }
 
 # A return carries the key of the sale line that it returns.

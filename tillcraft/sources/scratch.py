@@ -5,6 +5,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise Refused("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillcraft-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def trial_folder(spark: SparkSession) -> str:
@@ -60,6 +61,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scoped_folder.reset(scope)
 
 
+@cache
+def _single_machine_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="tillcraft-")).as_uri()
+
+
 def _scratch_folder(spark: SparkSession) -> str:
     if scoped := _scoped_folder.get():
         return scoped

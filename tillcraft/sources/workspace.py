@@ -14,11 +14,13 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcraft.errors import Refused
 from tillcraft.sources.background import BackgroundJobs
 from tillcraft.sources.csv_files import read_csv, write_ordered_csv
 from tillcraft.sources.files import Files
+from tillcraft.sources.moves import Moves
 from tillcraft.sources.parts import WRITE_ID, Part, read_parts, write_part
 from tillcraft.sources.scratch import trial_folder
 from tillcraft.sources.step_log import StepRecord, as_logged, read_log, since_last_reset, write_record
@@ -47,6 +49,11 @@ class Workspace:
         """The finished steps, oldest first."""
         return since_last_reset(self._log)
 
+    @property
+    def written(self) -> set[str]:
+        """The tables that the finished steps wrote."""
+        return {table for record in self.steps for table in (*record.replaced, *record.appended)}
+
     @property
     def resets(self) -> int:
         """How often the workspace has been reset."""
@@ -69,6 +76,11 @@ class Workspace:
             raise Refused(f"{name} already ran with {earlier.parameters}; reset {self.root} or choose another target")
         return None
 
+    def unless_current(self, name: str, **parameters: Any) -> Step | None:
+        """Begin a step unless its last run had these parameters. With others, it supersedes that run."""
+        earlier = self.finished(name)
+        return None if earlier and earlier.parameters == as_logged(parameters) else self.step(name, **parameters)
+
     def staging(self) -> Workspace:
         """A workspace for the intermediate steps of a long job, whose result this one then adopts in a single step.
 
@@ -151,17 +163,29 @@ class Step:
         self._writes = BackgroundJobs(workspace.spark)
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Make ``rows`` the whole new content of a table, whatever this step appended to it before."""
+        """Make ``rows`` the whole new content of a table, whatever this step appended to it before.
+
+        Here and in :meth:`append`, a fact that is stored by year stays so.
+        """
         self._record.appended.pop(table, None)
+        if partition_by is None:
+            rows, partition_by = self._workspace.world.by_period(table, rows)
         path = self._new_folder("tables", table)
         self._writes.start(lambda: self._record.replaced.update({table: [write_part(rows, path, partition_by)]}))
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add ``rows`` to a table, creating it if need be."""
+        if partition_by is None:
+            rows, partition_by = self._workspace.world.by_period(table, rows)
         path = self._new_folder("tables", table)
         parts = self._record.appended.setdefault(table, [])
         self._writes.start(lambda: parts.append(write_part(rows, path, partition_by)))
 
+    def move(self, moves: Moves, rows: DataFrame) -> None:
+        """Append moves, each with its key, new values and ``as_of``. They supersede those of all earlier appends."""
+        earlier = self._workspace.world.parts.get(moves.table, []) + self._record.appended.get(moves.table, [])
+        self.append(moves.table, rows.withColumn("move_no", F.lit(len(earlier))))
+
     def export(self, name: str, rows: DataFrame, order_by: Sequence[str]) -> None:
         """Write ``rows`` as ordered CSV, superseding any earlier export of that name."""
         path = self._new_folder("exports", name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from os import PathLike, fspath
 from typing import Any
@@ -10,13 +10,17 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcraft.operators.transitions import leading_to
 from tillcraft.sources.files import Files
+from tillcraft.sources.moves import MOVES
 from tillcraft.sources.parts import Part, read_parts
 from tillcraft.sources.schemas import FACT_DATE, PERIOD, SCHEMAS
 from tillcraft.sources.step_log import StepRecord, read_log, since_last_reset
 
 # The calendar and the master data do not grow with the business. Up to this size on disk they are broadcast.
 SMALL_TABLE_BYTES = 8 << 20
+# A key and a few short labels are at most about one part in this many of a dimension.
+NARROW_SHARE = 8
 
 
 @dataclass(frozen=True)
@@ -63,9 +67,27 @@ class World:
         return table in self.frames or table in self.parts
 
     def __getitem__(self, table: str) -> DataFrame:
+        return self._moved(table, self.unmoved(table))
+
+    def unmoved(self, table: str) -> DataFrame:
+        """A table as it is stored, without the moves that decisions have made on its rows since."""
         stored = self._stored(table)
         return stored.drop(PERIOD) if self._has_periods(table, any) else stored
 
+    def in_states(self, table: str, states: Sequence[str]) -> DataFrame:
+        """The orders or return lines that are now in some states. Rows stored in a later state are not even read."""
+        moves = MOVES[table]
+        state = F.col(moves.columns[0])
+        possible = self.unmoved(table).where(state.isin(leading_to(moves.machine, states)))
+        return self._moved(table, possible).where(state.isin(*states))
+
+    def by_period(self, table: str, rows: DataFrame) -> tuple[DataFrame, str | None]:
+        """New rows of a table in its layout: with their year, and that column's name, if it is stored by year."""
+        if table not in FACT_DATE or table not in self.parts or not self._has_periods(table, all):
+            return rows, None
+        years = self.calendar.select(F.col("d_date_sk").alias(FACT_DATE[table]), F.col("d_year").alias(PERIOD))
+        return rows.join(years, FACT_DATE[table], "left").select(*rows.columns, PERIOD), PERIOD
+
     def with_tables(self, **frames: DataFrame) -> World:
         """This world with some tables added or replaced by arbitrary DataFrames."""
         return replace(self, location=None, frames={**self.frames, **frames})
@@ -119,13 +141,14 @@ class World:
         first, last = keys.collect()[0]
         return self.dated(fact).where(F.col(FACT_DATE[fact]).between(F.lit(first), F.lit(last)) & days)
 
-    def broadcast_if_small(self, frame: DataFrame, table: str) -> DataFrame:
+    def broadcast_if_small(self, frame: DataFrame, table: str, narrow: bool = False) -> DataFrame:
         """Mark a frame that is no larger than ``table`` for broadcast, if that table's files are measured as small.
 
-        Otherwise the frame is returned as it is, and Spark is free to shuffle it.
+        Otherwise the frame is returned as it is, and Spark is free to shuffle it. A ``narrow`` projection may come
+        from a larger table.
         """
-        size = self.stored_bytes(table)
-        return F.broadcast(frame) if size is not None and size <= SMALL_TABLE_BYTES else frame
+        size, limit = self.stored_bytes(table), SMALL_TABLE_BYTES * (NARROW_SHARE if narrow else 1)
+        return F.broadcast(frame) if size is not None and size <= limit else frame
 
     def stored_bytes(self, table: str) -> int | None:
         """The size of a table's files; ``None`` if it is an arbitrary DataFrame or the world does not have it."""
@@ -151,6 +174,10 @@ class World:
             self._scans[key] = read_parts(self.spark, key)
         return self._scans[key]
 
+    def _moved(self, table: str, rows: DataFrame) -> DataFrame:
+        moves = MOVES.get(table)
+        return moves.applied(rows, self[moves.table]) if moves and moves.table in self else rows
+
     def _has_periods(self, table: str, quantifier: Callable[[Iterable[bool]], bool]) -> bool:
         return table not in self.frames and quantifier(part.partition_by == PERIOD for part in self.parts[table])
 

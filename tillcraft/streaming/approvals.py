@@ -9,6 +9,7 @@ from tillcraft.functions.subjects import subject_of
 from tillcraft.operators.graphs import follow_chains
 from tillcraft.operators.joins import lookup
 from tillcraft.operators.ordering import running
+from tillcraft.operators.ranking import latest
 from tillcraft.operators.stacking import first_true, stack, stack_labelled
 from tillcraft.operators.workdays import WorkingDays
 from tillcraft.plans.decisions.dockets import event_run_id
@@ -18,12 +19,12 @@ from tillcraft.settings import BUSINESS_ZONE
 from tillcraft.sources.scratch import materialize
 from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import Source, Target
-from tillcraft.streaming.events import Arrivals, admit
+from tillcraft.streaming.events import admit
 from tillcraft.streaming.runner import Pace, run_stream
-from tillcraft.streaming.state import StateTable
 
 ORDER = "order_number"
-CONFIRMATIONS = StateTable("confirmations", ORDER)
+# An order's confirmations after each batch that touched it. Those with its highest ``batch_no`` are current.
+CONFIRMATIONS = "confirmation_history"
 APPROVAL_KINDS = ("approval_requested", "approval_answered")
 HOLD_ACTIONS = (Action(("lapsed",), "hold", "Sales"), Action(("not_lapsed",), "withdraw_hold", "Sales"))
 
@@ -43,25 +44,28 @@ def stream_approval_timeouts(
     workdays = WorkingDays(workspace.world)
 
     def pair(step: Step, batch: DataFrame) -> None:
-        track_confirmations(step, admit(step, batch, "approval_events", APPROVAL_KINDS), workdays, policy)
+        world = step.world
+        history = world[CONFIRMATIONS] if CONFIRMATIONS in world else None
+        arrivals = admit(step, batch, "approval_events", APPROVAL_KINDS)
+        events = arrivals.histories(history and history.where("outcome = 'pending'").select(ORDER, "due_at"))
+        outcomes = {"answered": F.col("answered_at").isNotNull(), "hold": arrivals.has_passed(F.col("due_at"))}
+        opened = confirmations(events, workdays, policy).withColumn("outcome", first_true(outcomes, "pending"))
+        step.append(CONFIRMATIONS, opened.withColumn("batch_no", F.lit(len(world.parts.get(CONFIRMATIONS, [])))))
+
+        versions = {"now": step.added(CONFIRMATIONS)}
+        if history:
+            versions["before"] = _current(lookup(history, versions["now"].select(ORDER).distinct(), ORDER, "left_semi"))
+        step.append(OUTBOX, plan_actions(_changed_holds(versions), HOLD_ACTIONS, world, policy))
 
     run_stream(workspace, "approvals", "event_feed", pair, pace)
-    return CONFIRMATIONS.read(workspace.world)
+    return _current(workspace.world[CONFIRMATIONS])
 
 
-def track_confirmations(step: Step, arrivals: Arrivals, workdays: WorkingDays, policy: Policy) -> None:
-    """Add the confirmations and holds, as they are after some events arrived, to a step."""
-    world = step.world
-    is_past_due = arrivals.has_passed(F.col("due_at"))
-    events = arrivals.histories(CONFIRMATIONS.keys_where(world, (F.col("outcome") == "pending") & is_past_due))
-    outcome = first_true({"answered": F.col("answered_at").isNotNull(), "hold": is_past_due}, otherwise="pending")
-    opened = confirmations(events, workdays, policy).withColumn("outcome", outcome)
-
-    versions = {"now": CONFIRMATIONS.update(step, opened)}
-    if CONFIRMATIONS.name in world:
-        orders = versions["now"].select(ORDER).distinct()
-        versions["before"] = lookup(CONFIRMATIONS.read(world), orders, ORDER, "left_semi")
-    step.append(OUTBOX, plan_actions(_changed_holds(versions), HOLD_ACTIONS, workdays, policy))
+def with_deadline(requests: DataFrame, asked_at: Column, workdays: WorkingDays, policy: Policy) -> DataFrame:
+    """Add ``due_at``: the local time of day of the request, as many working days later as the policy allows."""
+    dated = workdays.shift(requests, local_date(asked_at, BUSINESS_ZONE), policy.approval_working_days, "due_day")
+    due_at = local_instant("due_day", local_second_of_day(asked_at, BUSINESS_ZONE), BUSINESS_ZONE)
+    return dated.withColumn("due_at", due_at).drop("due_day")
 
 
 def confirmations(events: DataFrame, workdays: WorkingDays, policy: Policy) -> DataFrame:
@@ -89,10 +93,8 @@ def _with_successors(events: DataFrame, workdays: WorkingDays, policy: Policy) -
     """Each request with its deadline, the first answer from its instant on and the first request after its deadline."""
     events = events.withColumnRenamed("event_key", ORDER)
     time, turn = F.col("event_time"), F.col("turn")
-    requests = events.where(F.col("kind") == "approval_requested")
-    requests = workdays.shift(requests, F.col("event_day"), policy.approval_working_days, "due_day")
-    due_at = local_instant("due_day", local_second_of_day(time, BUSINESS_ZONE), BUSINESS_ZONE)
-    moments = F.explode(F.create_map(F.lit(_REQUEST), time, F.lit(_DEADLINE), due_at)).alias("turn", "at")
+    requests = with_deadline(events.where(F.col("kind") == "approval_requested"), time, workdays, policy)
+    moments = F.explode(F.create_map(F.lit(_REQUEST), time, F.lit(_DEADLINE), "due_at")).alias("turn", "at")
     answers = events.where(F.col("kind") == "approval_answered")
     answers = answers.select(ORDER, F.lit(_ANSWER).alias("turn"), time.alias("at"))
     timeline = stack([requests.select(ORDER, time.alias("requested_at"), moments), answers]).dropna(subset="at")
@@ -113,6 +115,10 @@ def _with_successors(events: DataFrame, workdays: WorkingDays, policy: Policy) -
     )
 
 
+def _current(history: DataFrame) -> DataFrame:
+    return latest(history, [ORDER], ["batch_no"], keep_ties=True).drop("batch_no")
+
+
 def _changed_holds(versions: dict[str, DataFrame]) -> DataFrame:
     """As verdicts, the confirmations that have lapsed either only ``now`` or only ``before``."""
     lapses = stack_labelled("version", versions).where(F.col("outcome") == "hold")

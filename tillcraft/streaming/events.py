@@ -29,7 +29,7 @@ class Arrivals:
 
     ``events`` are those never seen before, ``earlier`` the stored ones, if any, and ``rejected`` the invalid rows with
     their reason. ``first_day`` and ``last_day`` bound the batch in days since 1970. ``clock`` is the newest valid event
-    of any kind so far, in seconds since 1970.
+    of any kind so far, in seconds since 1970, and ``clock_before`` what it was before this batch.
     """
 
     events: DataFrame
@@ -38,18 +38,27 @@ class Arrivals:
     first_day: int
     last_day: int
     clock: int | None
+    clock_before: int | None
 
     def docket(self, kind: str) -> EventRuns:
         """A run for each new event of one kind."""
         return EventRuns(self.events.where(F.col("kind") == kind), self.first_day, self.last_day)
 
-    def histories(self, woken: DataFrame | None) -> DataFrame:
-        """All events, old and new, of the keys that have a new one or whose timer has ``woken`` them."""
+    def histories(self, timers: DataFrame | None) -> DataFrame:
+        """All events, old and new, of the keys that have a new one, or a timer that the clock has just passed.
+
+        ``timers`` has a key and an instant. Keys grow with time, so their range lets Parquet skip most old files.
+        """
         if self.earlier is None:
             return self.events
-        keys = self.events.select("event_key").union(woken).distinct()
+        timers, extent = timers.toDF("event_key", "at"), Observation()
+        since, until = (F.timestamp_seconds(F.lit(clock).cast("bigint")) for clock in (self.clock_before, self.clock))
+        woken = timers.where((F.col("at") >= since) & (F.col("at") < until))
+        keys = self.events.select("event_key").union(woken.select("event_key")).distinct()
+        keys = materialize(keys.observe(extent, F.min("event_key"), F.max("event_key")))
+        in_range = self.earlier.where(F.col("event_key").between(*map(F.lit, extent.get.values())))
         # Once they are written out, the planner sees how few they are and need not shuffle what they are joined to.
-        return self.events.unionByName(materialize(lookup(self.earlier, keys, "event_key", "left_semi")))
+        return self.events.unionByName(materialize(lookup(in_range, keys, "event_key", "left_semi")))
 
     def has_passed(self, instant: Column) -> Column:
         """Whether the feed has shown any valid event after that instant."""
@@ -69,10 +78,12 @@ def admit(step: Step, batch: DataFrame, table: str, kinds: Sequence[str]) -> Arr
     if earlier is not None:
         events = events.join(earlier.where(F.col("event_month").isin(extent["months"])), EVENT_IDENTITY, "left_anti")
     step.append(table, events.sortWithinPartitions("event_month", "event_time"), "event_month")
-    clock = max((time for time in (world.marks.get(clock_mark), extent["newest"]) if time is not None), default=None)
+    before = world.marks.get(clock_mark)
+    clock = max((time for time in (before, extent["newest"]) if time is not None), default=None)
     step.mark(**{clock_mark: clock})
     rejected = parsed.where(F.col("rejected").isNotNull()).select("rejected.*")
-    return Arrivals(step.added(table), earlier, rejected, extent["first_day"] or 0, extent["last_day"] or 0, clock)
+    days = extent["first_day"] or 0, extent["last_day"] or 0
+    return Arrivals(step.added(table), earlier, rejected, *days, clock, before)
 
 
 def stream_ingest_events(

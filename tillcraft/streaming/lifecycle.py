@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillcraft.functions.dates import SECONDS_PER_DAY
 from tillcraft.functions.events import EVENT_KINDS
 from tillcraft.operators.joins import lookup
+from tillcraft.operators.ranking import latest
 from tillcraft.operators.stacking import first_true
 from tillcraft.plans.decisions.return_effects import LINE
 from tillcraft.plans.model.terms import KEEP_WAYS, MONEY_WAYS, SEND_BACK_WAYS, Policy, received_quantity
@@ -14,9 +15,9 @@ from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import Source, Target
 from tillcraft.streaming.events import Arrivals, admit
 from tillcraft.streaming.runner import Pace, run_stream
-from tillcraft.streaming.state import StateTable
 
-STATES = StateTable("return_states", LINE)
+# One row for each line and batch that touched it. A line's highest ``batch_no`` is its current state.
+STATES = "return_state_history"
 
 
 def stream_return_lifecycle(
@@ -32,12 +33,12 @@ def stream_return_lifecycle(
     def track(step: Step, batch: DataFrame) -> None:
         world = step.world
         arrivals = admit(step, batch, "lifecycle_events", EVENT_KINDS["line_id"])
-        expired = (F.col("state") == "awaiting_goods") & arrivals.has_passed(F.col("goods_due"))
-        events = arrivals.histories(STATES.keys_where(world, expired))
-        STATES.update(step, _with_state(milestones(events, world["return_request_line"], policy), arrivals))
+        events = arrivals.histories(world[STATES].select(LINE, "goods_due") if STATES in world else None)
+        states = _with_state(milestones(events, world["return_request_line"], policy), arrivals)
+        step.append(STATES, states.withColumn("batch_no", F.lit(len(world.parts.get(STATES, [])))))
 
     run_stream(workspace, "lifecycle", "event_feed", track, pace)
-    return STATES.read(workspace.world).select(LINE, "started_at", "state", "changed_at")
+    return latest(workspace.world[STATES], [LINE], ["batch_no"]).select(LINE, "started_at", "state", "changed_at")
 
 
 def milestones(events: DataFrame, lines: DataFrame, policy: Policy) -> DataFrame:

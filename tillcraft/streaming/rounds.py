@@ -1,0 +1,74 @@
+"""When a closed loop judges a key: on its events, and in a catch-up run as each local day begins.
+
+The feed's own clock says which days have begun. A batch may span many, and its outcome must not depend on that. So a
+loop names, as rows, the few days on which each key's verdict can change, and judges them all in one plan.
+"""
+
+from dataclasses import dataclass
+from datetime import date, datetime
+from zoneinfo import ZoneInfo
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillcraft.functions.dates import local_date, local_instant
+from tillcraft.functions.numbers import holds
+from tillcraft.operators.joins import lookup
+from tillcraft.plans.decisions.dockets import EventRuns
+from tillcraft.settings import BUSINESS_ZONE
+from tillcraft.sources.scratch import materialize_counted
+from tillcraft.sources.workspace import Step
+from tillcraft.streaming.events import Arrivals
+
+CATCH_UP = "catch_up"
+
+
+def turn(instant: Column | str = "as_of", trigger: str = "trigger") -> Column:
+    """A number that puts runs in order: by time, and a day's catch-up before the events of its first second."""
+    return 2 * F.unix_seconds(instant) + (F.col(trigger) != CATCH_UP).cast("int")
+
+
+@dataclass(frozen=True)
+class Rounds:
+    """A batch's events, and the catch-up runs from ``first_day`` through ``today``, in days since 1970."""
+
+    arrivals: Arrivals
+    first_day: int
+    today: int
+
+    @classmethod
+    def begin(cls, step: Step, arrivals: Arrivals, mark: str) -> "Rounds":
+        """The runs that a batch brings about. The very first catch-up is on the day of the first event."""
+        if arrivals.clock is None:
+            return cls(arrivals, 1, 0)
+        epoch, caught_up = date(1970, 1, 1), step.world.marks.get(mark)
+        today = datetime.fromtimestamp(arrivals.clock, ZoneInfo(BUSINESS_ZONE)).date()
+        step.mark(**{mark: today})
+        first_day = (date.fromisoformat(caught_up) - epoch).days + 1 if caught_up else arrivals.first_day
+        return cls(arrivals, first_day, (today - epoch).days)
+
+    def docket(self, kind: str, candidates: DataFrame) -> EventRuns | None:
+        """The runs that can tell something new about the candidates, or ``None`` if there are none.
+
+        A candidate has an ``event_key``, the day on which it was ``created``, the turn ``after`` which it may be judged
+        and the ``due_days`` on which time alone can change its verdict. It is judged on its events of one ``kind``, in
+        the first catch-up that it is there for, and in those of its due days.
+        """
+        first, today = (F.date_from_unix_date(F.lit(day)) for day in (self.first_day, self.today))
+        last_judged = local_date(F.timestamp_seconds(F.floor(F.col("after") / 2)), BUSINESS_ZONE)
+        earliest = F.greatest(first, F.date_add("created", 1), F.date_add(last_judged, 1))
+        days = F.array_union(F.array(earliest), F.coalesce("due_days", F.array()))
+        catch_ups = candidates.select(
+            F.lit(CATCH_UP).alias("kind"),
+            "event_key",
+            F.explode(F.filter(days, lambda day: day.between(earliest, today))).alias("event_day"),
+        ).withColumn("event_time", local_instant("event_day", 0, BUSINESS_ZONE))
+
+        events = lookup(self.arrivals.events.where(F.col("kind") == kind), candidates, "event_key", "inner")
+        in_turn = events.where(~holds(turn("event_time", "kind") <= F.col("after"))).select(catch_ups.columns)
+        runs, count = materialize_counted(catch_ups.union(in_turn))
+        return EventRuns(runs, min(self.arrivals.first_day, self.first_day), self.today) if count else None
+
+    def has_come(self, instant: Column | str) -> Column:
+        """Whether the feed's clock has reached an instant."""
+        return F.unix_seconds(instant) <= F.lit(self.arrivals.clock)

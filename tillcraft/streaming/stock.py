@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcraft.functions.numbers import or_zero
-from tillcraft.plans.model.stock import PAIR, POSITION_TABLE, inventory_paths, newest_snapshots
+from tillcraft.plans.model.stock import PAIR, POSITION_TABLE, inventory_paths, newest_snapshots, stock_table
 from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import Source, Target
 from tillcraft.streaming.runner import Pace, run_stream
@@ -16,15 +16,17 @@ def stream_stock_position(
     """Upsert arriving snapshots into ``stock_position``, and return the newest of each item and warehouse.
 
     The greatest date wins, so late and replayed snapshots change nothing. Jobs that read this target as their world
-    take their stock from the position table.
+    take their stock from the position table. Snapshots from a CSV folder are laid over the inventory's own.
     """
     workspace = Workspace(spark, source, target)
-    follows = [pace.csv_folder] if pace.csv_folder else inventory_paths(workspace.world)
+    follows = inventory_paths(workspace.world)
 
     def upsert(step: Step, batch: DataFrame) -> None:
         world = step.world
-        if world.marks.get(POSITION_TABLE) == follows:
+        if stock_table(world) == POSITION_TABLE:
             batch = batch.unionByName(world[POSITION_TABLE])
+        elif pace.csv_folder:
+            batch = batch.unionByName(world["inventory"])
         step.replace(POSITION_TABLE, newest_snapshots(batch))
         step.mark(**{POSITION_TABLE: follows})
 
