@@ -1,8 +1,9 @@
 """Deriving the whole order system from the facts in one restartable run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,7 @@ SUMMARIES = {
     "customer_centers": ("NULL", "NULL"),
     "return_lines": ("quantity * unit_price", "requested_date"),
 }
+DOCUMENT_TABLES = (*SUMMARIES, "return_requests")
 
 
 def build_document_world(
@@ -59,17 +61,15 @@ def build_document_world(
     """
     workspace = Workspace(spark, source, target)
     if step := workspace.once("document_world", as_of=as_of, price_year=price_year):
-        built = _build(workspace.staging(), as_of, price_year)
-        require_no_orphans(built, DOCUMENT_FOREIGN_KEYS)
-        tables = [*SUMMARIES, "return_requests"]
-        prints = fingerprints({table: built[table] for table in tables}).collect()
-        step.adopt(built, tables)
+        built = build_documents(workspace.staging(), as_of, price_year)
+        prints = fingerprints({table: built[table] for table in DOCUMENT_TABLES}).collect()
+        step.adopt(built, DOCUMENT_TABLES)
         step.publish(fingerprints={row.table_name: row.fingerprint for row in prints})
     return _summary(workspace.world)
 
 
-def _build(build: Workspace, as_of: date, price_year: int) -> World:
-    """Run the unfinished steps. Those of a wave don't need each other, so they run together and are logged in order."""
+def build_documents(build: Workspace, as_of: date, price_year: int) -> World:
+    """Derive the ``DOCUMENT_TABLES`` in a staging workspace, and check the keys between them."""
     waves: list[dict[str, Derivation]] = [
         {"orders": lambda world: {"orders": order_headers(world, as_of)}},
         {"order_lines": lambda world: {"order_lines": order_lines(world)}},
@@ -80,9 +80,16 @@ def _build(build: Workspace, as_of: date, price_year: int) -> World:
             "return_lines": lambda world: request_tables(world, as_of),
         },
     ]
+    built = run_derivations(build, waves, as_of=as_of, price_year=price_year)
+    require_no_orphans(built, DOCUMENT_FOREIGN_KEYS)
+    return built
+
+
+def run_derivations(build: Workspace, waves: Sequence[Mapping[str, Derivation]], **parameters: Any) -> World:
+    """Run the unfinished steps. Those of a wave don't need each other, so they run together and are logged in order."""
     for wave in waves:
         jobs = BackgroundJobs(build.spark)
-        steps = {name: build.once(name, as_of=as_of, price_year=price_year) for name in wave}
+        steps = {name: build.once(name, **parameters) for name in wave}
         try:
             for written in [jobs.start(partial(_write, step, wave[name])) for name, step in steps.items() if step]:
                 written.result().publish()

@@ -60,12 +60,12 @@ def order_headers(world: World, as_of: date) -> DataFrame:
         .where(F.col("placed_date") <= F.lit(as_of))
     )
     orders = totals.join(parties.dropna(), list(SOLD_ORDER))
-    return orders.withColumn("order_number", _document_number()).withColumnRenamed("order_number", "document_number")
+    return orders.withColumn("order_number", document_number()).withColumnRenamed("order_number", "document_number")
 
 
 def order_lines(world: World) -> DataFrame:
     """The complete sale lines of the world's ``orders``, numbered by item. An undated line takes the order's date."""
-    sales = shipped_sales(world).where(is_complete()).withColumn("document_number", _document_number())
+    sales = shipped_sales(world).where(is_complete()).withColumn("document_number", document_number())
     sales = sales.select(*DOCUMENT_KEY, "item_sk", "quantity", "ext_sales_price", "warehouse_sk", "sold_date_sk")
     long_orders = large_groups(sales, DOCUMENT_KEY, "item_sk")
     numbered = number_within(sales, DOCUMENT_KEY, ["item_sk"], "line_no", large=long_orders)
@@ -103,5 +103,6 @@ def with_day(facts: DataFrame, world: World, name: str) -> DataFrame:
     return facts.join(world.calendar.select("d_date_sk", "d_date").toDF(f"{name}_sk", name), f"{name}_sk", "left")
 
 
-def _document_number() -> Column:
+def document_number() -> Column:
+    """The number under which a sale's order is filed in its channel."""
     return F.col("order_number") + F.when(F.col("channel") == "web", WEB_NUMBER_OFFSET).otherwise(0)

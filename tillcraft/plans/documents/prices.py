@@ -13,10 +13,13 @@ from tillcraft.plans.model.prices import applicable_price, priced_lines
 from tillcraft.settings import BUSINESS_DATE
 from tillcraft.sources.scratch import materialize
 from tillcraft.sources.workspace import Workspace
-from tillcraft.sources.world import Source, Target
+from tillcraft.sources.world import Source, Target, World
 
 PRICE_YEAR = 2024
 PRIOR_YEAR_LEVEL = Decimal("0.97")
+RECENT_DAYS = 28
+VALUE_CAP = Decimal(40_000)
+LINE_KEY = ("sl_order_number", "sl_line_no")
 
 
 def build_price_list(
@@ -62,8 +65,8 @@ def reprice_recent_orders(
     source: Source,
     target: Target = None,
     *,
-    placed_after: date = BUSINESS_DATE - timedelta(days=28),
-    value_cap: Decimal = Decimal(40_000),
+    placed_after: date = BUSINESS_DATE - timedelta(days=RECENT_DAYS),
+    value_cap: Decimal = VALUE_CAP,
 ) -> DataFrame:
     """Re-price recent orders at the prices that were valid when they were placed, and recompute their values.
 
@@ -71,30 +74,41 @@ def reprice_recent_orders(
     Publishes the merged line and order tables, and returns the re-priced orders.
     """
     workspace = Workspace(spark, source, target)
-    world = workspace.world
-    line_key = ["sl_order_number", "sl_line_no"]
-    recent = world["sales_order"].where(F.col("so_placed_date") > F.lit(placed_after))
-    lines = priced_lines(world["sales_line"], recent, world).withColumn("price", applicable_price())
-    amount = (F.col("price") * F.col("sl_quantity")).alias("amount")
-    lines = materialize(lines.select(*line_key, "sl_unit_price", "price", amount))
-    orders = materialize(
-        lines.groupBy("sl_order_number")
-        .agg(
-            money_sum("amount").alias("new_value"),
-            F.count("*").alias("line_count"),
-            F.count("price").alias("priced_lines"),
-            F.count_if(F.col("price") != F.col("sl_unit_price")).alias("changed_lines"),
-        )
-        .where((F.col("priced_lines") == F.col("line_count")) & (F.col("new_value") <= F.lit(value_cap)))
-    )
-
-    new_prices = lookup(lines, orders, "sl_order_number", "left_semi").select(*line_key, "price", "amount")
-    new_prices = new_prices.toDF(*line_key, "sl_unit_price", "sl_ext_sales_price")
-    new_values = orders.select("sl_order_number", "new_value").toDF("so_order_number", "so_value")
+    recent = workspace.world["sales_order"].where(F.col("so_placed_date") > F.lit(placed_after))
+    repricing = Repricing(workspace.world, recent, value_cap)
     step = workspace.step("reprice", placed_after=placed_after, value_cap=value_cap)
-    step.replace("sales_line", patch(world["sales_line"], new_prices, line_key))
-    step.replace("sales_order", patch(world["sales_order"], new_values, "so_order_number"))
+    for table, rows in repricing.tables().items():
+        step.replace(table, rows)
     step.publish()
-    return recent.join(orders, F.col("so_order_number") == F.col("sl_order_number")).select(
+    return recent.join(repricing.orders, F.col("so_order_number") == F.col("sl_order_number")).select(
         "so_order_number", F.col("so_value").alias("old_value"), "new_value", "line_count", "changed_lines"
     )
+
+
+class Repricing:
+    """New prices for those of the ``chosen`` orders that can be re-priced; ``orders`` has their new values."""
+
+    def __init__(self, world: World, chosen: DataFrame, value_cap: Decimal):
+        lines = priced_lines(world["sales_line"], chosen, world).withColumn("price", applicable_price())
+        amount = (F.col("price") * F.col("sl_quantity")).alias("amount")
+        self._world, self._lines = world, materialize(lines.select(*LINE_KEY, "sl_unit_price", "price", amount))
+        self.orders = materialize(
+            self._lines.groupBy("sl_order_number")
+            .agg(
+                money_sum("amount").alias("new_value"),
+                F.count("*").alias("line_count"),
+                F.count("price").alias("priced_lines"),
+                F.count_if(F.col("price") != F.col("sl_unit_price")).alias("changed_lines"),
+            )
+            .where((F.col("priced_lines") == F.col("line_count")) & (F.col("new_value") <= F.lit(value_cap)))
+        )
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The line and order tables with the new prices and values merged in."""
+        prices = lookup(self._lines, self.orders, "sl_order_number", "left_semi").select(*LINE_KEY, "price", "amount")
+        prices = prices.toDF(*LINE_KEY, "sl_unit_price", "sl_ext_sales_price")
+        values = self.orders.select("sl_order_number", "new_value").toDF("so_order_number", "so_value")
+        return {
+            "sales_line": patch(self._world["sales_line"], prices, LINE_KEY),
+            "sales_order": patch(self._world.unmoved("sales_order"), values, "so_order_number"),
+        }
