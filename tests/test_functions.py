@@ -77,8 +77,7 @@ def test_relative_periods(spark, period, first, last):
 
 def test_weeks_start_on_tuesday(spark):
     days = [date(2024, 12, 31), date(2025, 1, 6), date(2025, 1, 7)]
-    columns = dates.period_start(F.col("d"), "week"), dates.week_number(F.col("d"), 2025)
-    assert evaluate(spark, "d date", days, *columns) == [(days[0], 1), (days[0], 1), (days[2], 2)]
+    assert evaluate(spark, "d date", days, dates.period_start(F.col("d"), "week")) == [days[0], days[0], days[2]]
 
 
 def test_easter_for_many_centuries(spark):

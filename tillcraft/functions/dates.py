@@ -69,12 +69,6 @@ def period_start(day: Column, grain: str) -> Column:
     return F.trunc(day, grain)
 
 
-def week_number(day: Column, year: Column | int) -> Column:
-    """The number of the trading week that holds ``day``, week 1 being the one that holds 1 January of ``year``."""
-    week_one = period_start(F.make_date(F.lit(year), F.lit(1), F.lit(1)), "week")
-    return (F.floor(F.datediff(day, week_one) / 7) + 1).cast("int")
-
-
 def in_relative_period(day: Column, period: str, as_of: date) -> Column:
     """Whether ``day`` lies in a period named relative to ``as_of``. Periods consist of whole calendar months."""
     month = as_of.replace(day=1)

@@ -5,12 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcraft.functions.dates import week_number
 from tillcraft.functions.numbers import TOTAL, money_sum, or_zero, percent_change, ratio
 from tillcraft.operators.stacking import each_true, stack
 from tillcraft.plans.analytics.revenue import compared_revenue, revenue_by
 from tillcraft.plans.analytics.stock import is_stockout, position_counts
-from tillcraft.plans.model.terms import facts_of, with_category, with_customer, with_name
+from tillcraft.plans.model.terms import facts_of, week_number, with_category, with_customer, with_name
 from tillcraft.settings import LATE_DELIVERY_REASON, MISSING_MEMBER, REPORT_YEAR
 from tillcraft.sources.world import Source, World
 
@@ -61,7 +60,7 @@ def incident_signals(
         .agg(*position_counts())
     )
     returns = (
-        world.during("returns_fact", week_number(F.col("d_date"), year).between(*return_weeks))
+        world.during("returns_fact", week_number(world, year).between(*return_weeks))
         .where(F.col("channel") == "marketplace")
         .select("warehouse_sk", F.col("reason_sk").eqNullSafe(LATE_DELIVERY_REASON).alias("blames_delivery"))
     )

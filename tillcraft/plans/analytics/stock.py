@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcraft.functions.dates import period_start, week_number
+from tillcraft.functions.dates import period_start
 from tillcraft.functions.numbers import holds
 from tillcraft.plans.model.stock import PAIR
-from tillcraft.plans.model.terms import facts_of, with_category, with_name
+from tillcraft.plans.model.terms import facts_of, week_number, with_category, with_name
 from tillcraft.settings import REPORT_YEAR
 from tillcraft.sources.world import Source, World
 
@@ -41,12 +41,10 @@ def warehouse_stockout_week_count(
     spark: SparkSession, source: Source, *, warehouse: str | None = None, years: Sequence[int] | None = None
 ) -> DataFrame:
     """The stock-out weeks of each warehouse and year, adjacent or not, with the numbers of the first and last."""
-    weeks = (
-        _named_snapshots(World.open(spark, source), warehouse, years)
-        .groupBy("warehouse", "d_year", "d_week_seq")
-        .agg(*position_counts(), F.min("d_date").alias("d_date"))
-    )
-    stockout_week = F.when(is_stockout(), week_number(F.col("d_date"), F.col("d_year")))
+    world = World.open(spark, source)
+    weeks = _named_snapshots(world, warehouse, years).groupBy("warehouse", "d_year", "d_week_seq")
+    weeks = weeks.agg(*position_counts())
+    stockout_week = F.when(is_stockout(), week_number(world, F.col("d_year")))
     return weeks.groupBy("warehouse", "d_year").agg(
         F.count(stockout_week).alias("stockout_weeks"),
         F.min(stockout_week).alias("first_week"),

@@ -5,17 +5,17 @@ to change. Weeks are given as the first and last, week 1 being the one that hold
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcraft.errors import CheckFailed
-from tillcraft.functions.dates import week_number
 from tillcraft.functions.hashing import in_sample
 from tillcraft.functions.numbers import holds
 from tillcraft.operators.rewriting import rewrite
 from tillcraft.operators.stacking import stack_labelled
+from tillcraft.plans.model.terms import week_number
 from tillcraft.settings import LATE_DELIVERY_REASON, REPORT_YEAR
 from tillcraft.sources.schemas import SALE_KEY
 from tillcraft.sources.scratch import materialize
@@ -30,13 +30,13 @@ class Slice:
     fact: str
     key: str
     warehouse_sk: int
-    year: int
+    week: Column
     weeks: Sequence[int]
     percent: int
 
     def in_weeks(self) -> Column:
         """Whether a calendar day lies in the slice's weeks."""
-        return week_number(F.col("d_date"), self.year).between(*self.weeks)
+        return self.week.between(*self.weeks)
 
     def contains(self) -> Column:
         """Whether a row of the dated fact lies in the slice."""
@@ -44,6 +44,10 @@ class Slice:
             return self.in_weeks() & (F.col("inv_warehouse_sk") == self.warehouse_sk)
         return self.in_weeks() & (F.col("warehouse_sk") == self.warehouse_sk) & (F.col("channel") == "marketplace")
 
+    def parameters(self) -> dict:
+        """What the step log keeps of the slice."""
+        return {name: getattr(self, name) for name in ("fact", "key", "warehouse_sk", "weeks", "percent")}
+
     def chooses(self) -> Column:
         """Whether the row's key is among the chosen."""
         return in_sample(self.percent, self.fact, self.key)
@@ -69,13 +73,14 @@ def overwrite_sampled_slices(
 
     Returns each key in the two slices with its rows, those that differed from the new value and those changed.
     """
-    stock = Slice("inventory", "inv_item_sk", warehouse_sk, year, stock_weeks, item_percent)
-    returns = Slice("returns_fact", "order_number", warehouse_sk, year, return_weeks, order_percent)
+    workspace = Workspace(spark, source, target)
+    week = week_number(workspace.world, year)
+    stock = Slice("inventory", "inv_item_sk", warehouse_sk, week, stock_weeks, item_percent)
+    returns = Slice("returns_fact", "order_number", warehouse_sk, week, return_weeks, order_percent)
     overwrites = {"stock": (stock, "inv_quantity_on_hand", 0), "reason": (returns, "reason_sk", LATE_DELIVERY_REASON)}
 
-    workspace = Workspace(spark, source, target)
     before, changed = workspace.world, {}
-    step = workspace.step("overwrite_slices", stock=asdict(stock), reason=asdict(returns))
+    step = workspace.step("overwrite_slices", year=year, stock=stock.parameters(), reason=returns.parameters())
     for name, (part, column, value) in overwrites.items():
         overwritten = F.when(part.contains() & part.chooses(), value).otherwise(F.col(column))
         rows, changed[name] = rewrite(before.dated(part.fact, "left"), {column: overwritten})
@@ -101,12 +106,12 @@ def delete_orders_cascade(
     An order's lines outside the slice stay. Nothing is published if a return would lose its sale. Returns each order in
     the slice with its lines and returns before, and how many of both are left.
     """
-    orders = Slice("sales_fact", "order_number", warehouse_sk, year, weeks, order_percent)
     workspace = Workspace(spark, source, target)
     before, key = workspace.world, list(SALE_KEY)
+    orders = Slice("sales_fact", "order_number", warehouse_sk, week_number(before, year), weeks, order_percent)
     lines = materialize(orders.rows(before).select(*key))
 
-    step = workspace.step("delete_orders", **asdict(orders))
+    step = workspace.step("delete_orders", year=year, **orders.parameters())
     sales = before.dated("sales_fact", "left").where(~holds(orders.contains() & orders.chooses()))
     returns = before["returns_fact"].join(lines.where(orders.chooses()), key, "left_anti")
     step.replace("sales_fact", sales.select(before["sales_fact"].columns))
