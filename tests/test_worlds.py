@@ -6,10 +6,20 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import SQL_FILES, assert_matches_sql, date_key, plan_of, rows, same_rows, sql_result
+from tests.support import (
+    SQL_FILES,
+    add_file,
+    assert_matches_sql,
+    calendar_rows,
+    date_key,
+    plan_of,
+    rows,
+    same_rows,
+    sql_result,
+)
 from tillcraft import CheckFailed, Refused, Workspace, World
 from tillcraft.plans.analytics.revenue import channel_revenue_monthly
-from tillcraft.plans.worlds import labels, rebuild
+from tillcraft.plans.worlds import labels, rebuild, roll
 from tillcraft.plans.worlds.calendar import repair_calendar
 from tillcraft.plans.worlds.catalog import enrich_catalog
 from tillcraft.plans.worlds.currency import localize_currency
@@ -217,10 +227,65 @@ def test_an_extension_refuses_what_it_cannot_do(spark, tiny):
         extend_facts(spark, tiny, template_year=2023)
 
 
-def test_an_extension_warns_if_its_stride_is_too_short(spark, make_world, caplog):
-    source = make_world(sales_fact=[{"order_number": 5000, "sold_date_sk": date_key("2024-06-04")}])
-    assert rows(extend_facts(spark, source, order_stride=1000), "order_number") == [(6000,), (7000,)]
-    assert "reach the stride" in caplog.text
+def test_an_extension_publishes_no_copy_if_a_key_is_taken(spark, make_world, target):
+    template = {"sold_date_sk": date_key("2024-06-04")}
+    source = make_world(sales_fact=[template, {"order_number": 200_000_001, "item_sk": 2}])
+    assert rows(extend_facts(spark, source), "order_number") == [(100_000_001,), (200_000_001,)]
+    add_file(source, "sales_fact", [{"order_number": 200_000_001}])
+    with pytest.raises(CheckFailed, match="1 keys"):
+        extend_facts(spark, source, target)
+    assert World.open(spark, target)["sales_fact"].count() == 3
+
+
+def test_facts_stored_by_year_stay_so_through_bulk_jobs(spark, make_world, target):
+    sales = [{"order_number": n, "sold_date_sk": date_key(f"{year}-06-04")} for n, year in enumerate((2024, 2025))]
+    source = make_world(sales_fact=[*sales, {"order_number": 9, "sold_date_sk": None}])
+    workspace = Workspace(spark, source, target)
+    step, columns = workspace.step("by_year"), workspace.world["sales_fact"].columns
+    dated = workspace.world.dated("sales_fact", "left")
+    step.replace("sales_fact", dated.select(*columns, F.col("d_year").alias("period_year")), "period_year")
+    step.publish()
+    for job in (localize_currency, extend_facts, delete_orders_cascade):
+        job(spark, source, target)
+    report = channel_revenue_monthly(spark, target, years=[2025])
+    assert rows(report) == [("web", 2025, 6, 230)] and World.open(spark, target)["sales_fact"].count() == 4
+    assert re.search(r"PartitionFilters: \[[^]]*period_year#\d+ = 2025", plan_of(report))
+
+
+def test_weeks_are_those_of_the_calendar_even_if_they_start_on_monday(spark, make_world):
+    calendar = [{**day, "d_week_seq": (day["d_date"].toordinal() - 1) // 7} for day in calendar_rows()]
+    days = ("2025-08-03", "2025-08-04", "2025-11-30", "2025-12-01")  # weeks 31, 32, 48 and 49
+    shipped = {"channel": "marketplace", "warehouse_sk": 5}
+    sales = [{**shipped, "order_number": n, "sold_date_sk": date_key(day)} for n, day in enumerate(days)]
+    source = make_world(sales_fact=sales, date_dim=calendar)
+    assert rows(delete_orders_cascade(spark, source), "order_number") == [(1,), (2,)]
+
+
+def test_rolling_forward_keeps_price_points_and_rebuilds_the_documents(spark, make_world, target, monkeypatch):
+    template = {"sold_date_sk": date_key("2024-06-04"), "quantity": 2}
+    prices = [{"ext_sales_price": 100}, {"item_sk": 2, "ext_sales_price": 2}]
+    source = make_world(sales_fact=[*[{**template, **line} for line in prices], {"order_number": 2}], customer_dim=[{}])
+
+    def fail(_):
+        raise CheckFailed("no price point")
+
+    with monkeypatch.context() as patched, pytest.raises(CheckFailed):
+        patched.setattr(roll, "require_price_points", fail)
+        roll.roll_world_forward(spark, source, target)
+    assert not Workspace(spark, source, target).steps
+
+    lines = rows(roll.roll_world_forward(spark, source, target), "document_number", "line_no", "placed_date", "amount")
+    copies = {120_000_001: date(2025, 6, 3), 220_000_001: date(2026, 6, 2)}
+    assert [line[:3] for line in lines] == [(number, n, day) for number, day in copies.items() for n in (1, 2)]
+    assert all(2250 <= amount <= 2350 and amount % 10 == 0 for *_, amount in lines[::2])
+    assert all(45 <= amount <= 47 and amount % 1 for *_, amount in lines[1::2])
+
+    later = roll.roll_world_forward(spark, source, target, until=date(2027, 7, 1), as_of=date(2027, 7, 1))
+    assert rows(later, "document_number", "line_no", "placed_date", "amount")[:-2] == lines
+    originals = World.open(spark, target)["sales_fact"].where("order_number < 9")
+    assert rows(originals, "ext_sales_price") == [(46,), (230,), (2300,)]
+    with pytest.raises(CheckFailed, match="sales_fact"):
+        roll.require_price_points(World.open(spark, target).with_tables(sales_fact=spark.sql("SELECT 101.00 AS money")))
 
 
 def test_overwriting_a_share_of_a_slice(spark, small, target):

@@ -3,9 +3,9 @@
 from decimal import Decimal
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructField
 
 from tillcraft.errors import Refused
 from tillcraft.operators.stacking import stack_labelled
@@ -48,14 +48,19 @@ def convert(workspace: Workspace, rate: Decimal) -> None:
 
 
 def converted(table: DataFrame, rate: Decimal) -> DataFrame:
-    """Multiply every decimal column to a believable price point: cents below 100, and whole tens from there on.
-
-    Columns gain as many digits as the rate has, so that no value overflows.
-    """
+    """Multiply all money to price points. Columns gain as many digits as the rate has, so that no value overflows."""
     values = {}
-    for field in table.schema:
-        if isinstance(field.dataType, DecimalType):
-            widened = DecimalType(field.dataType.precision + len(str(ceil(rate))), field.dataType.scale)
-            exact = F.col(field.name) * F.lit(Decimal(rate))
-            values[field.name] = F.when(F.abs(exact) < 100, exact).otherwise(F.round(exact, -1)).cast(widened)
+    for field in money_columns(table):
+        widened = DecimalType(field.dataType.precision + len(str(ceil(rate))), field.dataType.scale)
+        values[field.name] = price_point(F.col(field.name) * F.lit(Decimal(rate))).cast(widened)
     return table.withColumns(values)
+
+
+def money_columns(table: DataFrame) -> list[StructField]:
+    """A table's decimal columns."""
+    return [field for field in table.schema if isinstance(field.dataType, DecimalType)]
+
+
+def price_point(money: Column) -> Column:
+    """A believable price near an amount: the amount itself below 100, and whole tens from there on."""
+    return F.when(F.abs(money) < 100, money).otherwise(F.round(money, -1))

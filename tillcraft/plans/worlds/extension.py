@@ -4,7 +4,6 @@ The template is 52 whole weeks, so a copy keeps its weekday and its place in the
 the original facts end, and ``week_ledger`` which weeks have been filled since.
 """
 
-import logging
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -14,22 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillcraft.errors import Refused
+from tillcraft.errors import CheckFailed, Refused
 from tillcraft.functions.hashing import bucket
 from tillcraft.functions.numbers import holds
 from tillcraft.operators.joins import lookup
 from tillcraft.operators.stacking import stack, stack_labelled
+from tillcraft.plans.worlds.currency import money_columns, price_point
 from tillcraft.settings import CHANNELS
 from tillcraft.sources.parts import read_parts
 from tillcraft.sources.schemas import FACT_DATE, FACT_KEY, FACT_QUANTITY, FACTS, SALE_KEY, date_keys
 from tillcraft.sources.scratch import materialize
-from tillcraft.sources.workspace import Workspace
+from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import Source, Target, World
 
-logger = logging.getLogger(__name__)
-
 TEMPLATE_WEEKS = 52
 CYCLE_DAYS = 7 * TEMPLATE_WEEKS
+ROUNDINGS = ("cents", "price_points")
 
 # The last date key of the original rows, by channel; the stock's is under None.
 BaseEnds = dict[str | None, int]
@@ -46,6 +45,7 @@ class Extension:
     last_day: int
     jitter_bp: int
     order_stride: int
+    rounding: str
 
     def template(self, world: World, fact: str) -> DataFrame:
         """The rows of a fact that lie in the template."""
@@ -68,10 +68,9 @@ class Extension:
         factor = basis_points.cast("decimal(5,0)") * F.lit(Decimal("0.0001"))
         values = {name: F.col(name) + shift for name in date_keys(rows.columns)}
         values[FACT_QUANTITY[fact]] = F.round(F.col(FACT_QUANTITY[fact]) * factor).cast("int")
-        for field in rows.schema:
-            if isinstance(field.dataType, DecimalType):
-                roomy = DecimalType(max(field.dataType.precision, 14), 2)
-                values[field.name] = (F.col(field.name) * factor).cast(roomy)
+        for field in money_columns(rows):
+            scaled, roomy = F.col(field.name) * factor, DecimalType(max(field.dataType.precision, 14), 2)
+            values[field.name] = (price_point(scaled) if self.rounding == "price_points" else scaled).cast(roomy)
         if "order_number" in rows.columns:
             values["order_number"] = F.col("order_number") + F.col("k") * self.order_stride
         return cycles.withColumns({"due": complete + shift, **values}).drop("k")
@@ -103,16 +102,21 @@ def extend_facts(
     template_year: int = 2024,
     jitter_bp: int = 200,
     order_stride: int = 100_000_000,
+    rounding: str = "cents",
 ) -> DataFrame:
     """Append copies of the template's sales, returns and stock through the week of ``until``, and return all copies.
 
-    Cycle k adds 364k days to dates and k times ``order_stride``, which must exceed every original order number, to
-    order numbers. Quantity and money vary by up to ``jitter_bp`` basis points, by one factor that a sale shares with
-    its return. A return is copied once both it and its sale lie within the extension.
+    Cycle k adds 364k days to dates and k times ``order_stride`` to order numbers; if that gives a copy a key that is
+    taken, no copy is published. Quantity and money vary by up to ``jitter_bp`` basis points, by one factor that a sale
+    shares with its return, and money is rounded to ``cents`` or to a converted world's ``price_points``. A return is
+    copied once both it and its sale lie within the extension.
     """
+    if rounding not in ROUNDINGS or order_stride < 1:
+        raise Refused(f"rounding must be one of {ROUNDINGS}, and order_stride positive")
     workspace = Workspace(spark, source, target)
     template_start, template_week, last_day = _calendar_bounds(workspace.world, template_year, until)
-    settings = {"template_year": template_year, "jitter_bp": jitter_bp, "order_stride": order_stride}
+    variation = {"jitter_bp": jitter_bp, "order_stride": order_stride, "rounding": rounding}
+    settings = {"template_year": template_year, **variation}
     earlier = workspace.world.marks.get("extension") or {"settings": settings, "reached": 0}
     if earlier["settings"] != settings:
         raise Refused(f"the facts were extended with {earlier['settings']}; retract that extension first")
@@ -121,14 +125,15 @@ def extend_facts(
     reached = max(earlier["reached"], min(base_ends.values(), default=last_day), template_start + CYCLE_DAYS - 1)
     if last_day > reached:
         step = workspace.step("extend", until=until, **settings)
-        extension = Extension(template_start, template_week, base_ends, reached, last_day, jitter_bp, order_stride)
+        extension = Extension(template_start, template_week, base_ends, reached, last_day, **variation)
         copies = _copies(workspace.world, extension)
         for fact, rows in copies.items():
             step.append(fact, rows.select(workspace.world[fact].columns))
-        step.append("week_ledger", extension.week_ledger(spark, copies))
+        _require_new_keys(workspace.world, step, order_stride)
+        # Sales and snapshots are due on their own date, so they are counted from what was written.
+        written = {fact: step.added(fact).withColumn("due", F.col(FACT_DATE[fact])) for fact in FACTS}
+        step.append("week_ledger", extension.week_ledger(spark, {**written, "returns_fact": copies["returns_fact"]}))
         step.mark(extension={"settings": settings, "reached": last_day})
-        if not earlier["reached"]:
-            _warn_of_collisions(workspace.world, order_stride)
         step.publish()
     return _fact_rows({fact: _appended_copies(workspace, fact) for fact in FACTS})
 
@@ -170,6 +175,12 @@ def retract_extension(
     )
 
 
+def copied_sales(world: World) -> DataFrame:
+    """The sales of an extended world that are copies."""
+    base_end = _base_end(dict(world["base_ends"].collect()), "sales_fact")
+    return world.dated("sales_fact").where(F.col("sold_date_sk") > base_end)
+
+
 def _copies(world: World, extension: Extension) -> dict[str, DataFrame]:
     sales, stock = extension.template(world, "sales_fact"), extension.template(world, "inventory")
     sold, counted = F.col("sold_date_sk"), F.col("inv_date_sk")
@@ -181,9 +192,16 @@ def _copies(world: World, extension: Extension) -> dict[str, DataFrame]:
     }
 
 
-def _warn_of_collisions(originals: World, order_stride: int) -> None:
-    if not originals["sales_fact"].where(F.col("order_number") >= order_stride).isEmpty():
-        logger.warning("order numbers reach the stride of %d, so copies may repeat the keys of others", order_stride)
+def _require_new_keys(before: World, step: Step, order_stride: int) -> None:
+    """Fail if a copied sale has the key of another sale, or of a return that was there before it."""
+    existing = stack(before[fact].select(*SALE_KEY) for fact in ("sales_fact", "returns_fact"))
+    lowest, highest = existing.agg(F.min("order_number"), F.max("order_number")).first()
+    if lowest is None or highest - lowest < order_stride:
+        return
+    copies = step.added("sales_fact").select(*SALE_KEY, F.lit(True).alias("is_copy"))
+    holders = stack([existing.where(F.col("order_number") >= lowest + order_stride), copies]).groupBy(*SALE_KEY)
+    if taken := holders.agg((F.bool_or("is_copy") & (F.count("*") > 1)).alias("taken")).where("taken").count():
+        raise CheckFailed(f"{taken} keys of copied sales are taken; choose an order_stride above all order numbers")
 
 
 def _calendar_bounds(world: World, template_year: int, until: date) -> tuple[int, int, int]:
