@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from tillcraft.errors import Refused
 from tillcraft.functions.numbers import money_sum
 from tillcraft.operators.joins import lookup
 from tillcraft.operators.stacking import first_true, stack, stack_labelled
+from tillcraft.sources.background import BackgroundJobs
 from tillcraft.sources.csv_files import read_csv
 from tillcraft.sources.schemas import FACT_AMOUNT, FACT_DATE, FACT_KEY, FACT_QUANTITY, FACTS, PERIOD, SCHEMAS, date_keys
+from tillcraft.sources.scratch import materialize
 from tillcraft.sources.workspace import Workspace
 from tillcraft.sources.world import Source, Target, World
 
@@ -71,12 +74,16 @@ def _load(workspace: Workspace, arrivals: dict[str, list[str]]) -> None:
     channels = defaultdict(list)
     for name, paths in arrivals.items():
         channels[EXPORTS[name].fact].append(_read(world, EXPORTS[name], paths))
-    for fact, frames in channels.items():
-        rows = _classified(stack(frames), fact, world)
-        accepted = F.col("status") == "loaded"
+    # Parsing and checking are the costly part, so they are done once for both the accepted and the quarantined rows.
+    jobs = BackgroundJobs(workspace.spark)
+    classified = {fact: _classified(stack(frames), fact, world) for fact, frames in channels.items()}
+    parsed = {fact: jobs.start(partial(materialize, rows)) for fact, rows in classified.items()}
+    jobs.wait()
+    for fact, job in parsed.items():
+        rows, accepted = job.result(), F.col("status") == "loaded"
         # The first load starts the fact afresh, whatever the source world holds under that name.
         write = step.append if f"{fact}_quarantine" in world else step.replace
-        write(fact, rows.where(accepted).drop("status", "raw_line"), PERIOD)
+        write(fact, rows.where(accepted).drop("status", "raw_line").hint("rebalance", PERIOD), PERIOD)
         write(f"{fact}_quarantine", rows.where(~accepted).drop(PERIOD))
     step.publish()
 
