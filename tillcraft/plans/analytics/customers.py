@@ -10,6 +10,7 @@ from tillcraft.functions.dates import in_relative_period
 from tillcraft.functions.numbers import TOTAL, ratio
 from tillcraft.operators.joins import lookup
 from tillcraft.plans.analytics.revenue import revenue_by
+from tillcraft.plans.model.summaries import line_weight, summarized
 from tillcraft.plans.model.terms import facts_of, with_customer
 from tillcraft.settings import BUSINESS_DATE, CHANNELS
 from tillcraft.sources.world import Source, World
@@ -18,8 +19,8 @@ from tillcraft.sources.world import Source, World
 def revenue_per_customer(spark: SparkSession, source: Source) -> DataFrame:
     """All-time revenue of each known customer across all channels, undated sales included."""
     world = World.open(spark, source)
-    buyers = with_customer(revenue_by(world["sales_fact"], "customer_sk"), world, "c_customer_id", "c_birth_year")
-    return buyers.select(F.col("customer_sk").alias("c_customer_sk"), "c_customer_id", "c_birth_year", "revenue")
+    buyers = revenue_by(world["sales_fact"], F.col("customer_sk").alias("c_customer_sk"))
+    return world["customer_dim"].select("c_customer_sk", "c_customer_id", "c_birth_year").join(buyers, "c_customer_sk")
 
 
 def avg_customer_revenue(
@@ -42,7 +43,7 @@ def customer_channel_overlap(spark: SparkSession, source: Source, *, years: Sequ
 
     A year's sales without a customer count as one anonymous customer, whom ``known_customers`` leaves out.
     """
-    sales = facts_of(World.open(spark, source), "sales_fact", years=years)
+    sales = facts_of(summarized(World.open(spark, source), "buyer"), "sales_fact", years=years)
     bought = {f"bought_{channel}": F.bool_or(F.col("channel") == channel) for channel in CHANNELS}
     return (
         sales.groupBy("d_year", "customer_sk")
@@ -81,6 +82,6 @@ def customer_running_total(spark: SparkSession, source: Source, *, channel: str
 
 def lines_per_buyer(world: World, channel: str | None = None, years: Sequence[int] | None = None) -> DataFrame:
     """The number of ``lines`` per channel, year and customer whose ``c_birth_year`` is known."""
-    sales = facts_of(world, "sales_fact", channel, years)
-    buyers = sales.groupBy("channel", "d_year", "customer_sk").agg(F.count("*").alias("lines"))
+    sales = facts_of(summarized(world, "buyer"), "sales_fact", channel, years)
+    buyers = sales.groupBy("channel", "d_year", "customer_sk").agg(F.sum(line_weight(sales)).alias("lines"))
     return with_customer(buyers, world, "c_birth_year").where(F.col("c_birth_year").isNotNull())

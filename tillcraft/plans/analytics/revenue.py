@@ -10,6 +10,7 @@ from tillcraft.operators.joins import lookup
 from tillcraft.operators.ranking import top_per_group
 from tillcraft.operators.stacking import stack
 from tillcraft.plans.model.labels import current_versions, with_label
+from tillcraft.plans.model.summaries import summarized
 from tillcraft.plans.model.terms import facts_of, with_category, with_name
 from tillcraft.settings import CHANNELS, REPORT_YEAR
 from tillcraft.sources.world import Source, World
@@ -87,7 +88,7 @@ def category_revenue(
     locale: str = "cs",
 ) -> DataFrame:
     """Revenue per channel, year and item category, with the category's localized label. A null category is kept."""
-    world = World.open(spark, source)
+    world = summarized(World.open(spark, source), "item")
     per_item = revenue_by(facts_of(world, "sales_fact", channel, years), "channel", "d_year", "item_sk")
     keys = ("channel", "d_year", "category")
     per_category = with_category(per_item, world).groupBy(*keys).agg(money_sum("revenue").alias("revenue"))

@@ -7,6 +7,7 @@ from tillcraft.operators.stacking import stack_labelled, summarize_each
 from tillcraft.plans.analytics.customers import customer_channel_overlap
 from tillcraft.plans.analytics.returns import returns_by_reason
 from tillcraft.plans.analytics.revenue import category_revenue
+from tillcraft.plans.model.summaries import with_summaries
 from tillcraft.plans.recon import reports
 from tillcraft.sources.workspace import Workspace
 from tillcraft.sources.world import Source, Target
@@ -27,6 +28,8 @@ BATTERY = {
     returns_by_reason: ("channel", "d_year", "reason"),
     customer_channel_overlap: ("d_year", "bought_store", "bought_web", "bought_marketplace"),
 }
+# These count orders or read no sales, so they need not wait for the summaries that the others share.
+UNSUMMARIZED = (reports.recon_channel_year, reports.recon_channel_month, reports.recon_stock_zeroes, returns_by_reason)
 
 
 def recon_battery(spark: SparkSession, source: Source, target: Target = None, *, only: str | None = None) -> DataFrame:
@@ -41,9 +44,17 @@ def recon_battery(spark: SparkSession, source: Source, target: Target = None, *,
 
     workspace = Workspace(spark, source, target)
     step = workspace.step("recon", reports=list(chosen))
+    world, sharing = workspace.world, {}
+    step.export(ROW_COUNTS, reports.recon_rowcounts(spark, world), ["table_name"])
     for name, report in chosen.items():
-        step.export(name, report(spark, workspace.world), BATTERY[report])
-    step.export(ROW_COUNTS, reports.recon_rowcounts(spark, workspace.world), ["table_name"])
+        if only or report in UNSUMMARIZED:
+            step.export(name, report(spark, world), BATTERY[report])
+        else:
+            sharing[name] = report
+    if sharing:
+        world = with_summaries(world)
+    for name, report in sharing.items():
+        step.export(name, report(spark, world), BATTERY[report])
     step.publish()
 
     sections = {

@@ -8,7 +8,8 @@ from tillcraft.operators.stacking import stack, stack_labelled, summarize_each
 from tillcraft.plans.analytics.customers import lines_per_buyer
 from tillcraft.plans.analytics.revenue import revenue_by
 from tillcraft.plans.analytics.stock import position_counts
-from tillcraft.plans.model.terms import facts_of, with_customer, with_name
+from tillcraft.plans.model.summaries import line_weight, summarized
+from tillcraft.plans.model.terms import with_customer, with_name
 from tillcraft.settings import BUSINESS_DATE, CHANNELS, MISSING_MEMBER, SHIPPED_CHANNELS
 from tillcraft.sources.schemas import STAR_TABLES
 from tillcraft.sources.world import Source, World
@@ -73,11 +74,11 @@ def recon_reason_mix(spark: SparkSession, source: Source) -> DataFrame:
 def recon_geography(spark: SparkSession, source: Source) -> DataFrame:
     """Yearly revenue by state through three lenses: store, the customer's current address and billing address."""
     world = World.open(spark, source)
-    sales = world.dated("sales_fact")
+    sites, buyers = (summarized(world, grain).dated("sales_fact") for grain in ("site", "buyer"))
     stores = world.master("store").select(F.col("sk").alias("store_sk"), "state")
-    per_store = revenue_by(facts_of(world, "sales_fact", "store"), "channel", "d_year", "store_sk")
-    per_buyer = revenue_by(sales.where(F.col("channel").isin(*SHIPPED_CHANNELS)), "channel", "d_year", "customer_sk")
-    billed = sales.where(F.col("bill_state").isNotNull())
+    per_store = revenue_by(sites.where(F.col("channel") == "store"), "channel", "d_year", "store_sk")
+    per_buyer = revenue_by(buyers.where(F.col("channel").isin(*SHIPPED_CHANNELS)), "channel", "d_year", "customer_sk")
+    billed = sites.where(F.col("bill_state").isNotNull())
     lenses = {
         "store": per_store.join(stores, "store_sk"),
         "customer": with_customer(per_buyer, world, F.col("ca_state").alias("state")),
@@ -102,7 +103,7 @@ def recon_buyer_age(spark: SparkSession, source: Source, *, age_in: int = BUSINE
 
 def recon_income_band_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct web and marketplace buyers per income band, over all time."""
-    world = World.open(spark, source)
+    world = summarized(World.open(spark, source), "buyer")
     band = ("ib_lower_bound", "ib_upper_bound")
     buyers = world["sales_fact"].where(F.col("channel").isin(*SHIPPED_CHANNELS)).select("channel", "customer_sk")
     return (
@@ -135,22 +136,23 @@ def recon_stock_zeroes(spark: SparkSession, source: Source) -> DataFrame:
 
 def recon_warehouse_share(spark: SparkSession, source: Source) -> DataFrame:
     """Web and marketplace lines and revenue per warehouse name and year. Unknown warehouses stay visible."""
-    world = World.open(spark, source)
+    world = summarized(World.open(spark, source), "site")
     sales = world.dated("sales_fact").where(F.col("channel").isin(*SHIPPED_CHANNELS))
     return (
         with_name(sales, world, "warehouse", "warehouse_sk", "left")
         .groupBy("channel", F.coalesce("warehouse", F.lit(MISSING_MEMBER)).alias("warehouse"), "d_year")
-        .agg(F.count("*").alias("line_items"), whole_units(F.sum("ext_sales_price")).alias("revenue"))
+        .agg(F.sum(line_weight(sales)).alias("line_items"), whole_units(F.sum("ext_sales_price")).alias("revenue"))
     )
 
 
 def recon_hygiene(spark: SparkSession, source: Source) -> DataFrame:
     """Date spans, null rates and label cardinalities as ``metric`` and ``value``, from one scan of each table."""
     world = World.open(spark, source)
-    in_store = F.col("channel") == "store"
+    sales = summarized(world, "day").dated("sales_fact", "left")
+    store_lines = F.when(F.col("channel") == "store", line_weight(sales))
 
     def null_rate(column: str) -> Column:
-        return rounded_percent(F.count_if(in_store & F.col(column).isNull()), F.count_if(in_store))
+        return rounded_percent(F.sum(store_lines * F.isnull(column).cast("int")), F.sum(store_lines))
 
     of_sales = {
         **{f"{name}_sales_dates": _span(F.when(F.col("channel") == name, F.col("d_date"))) for name in CHANNELS},
@@ -165,7 +167,7 @@ def recon_hygiene(spark: SparkSession, source: Source) -> DataFrame:
     }
     return stack(
         [
-            _metrics(world.dated("sales_fact", "left"), of_sales),
+            _metrics(sales, of_sales),
             _metrics(world.dated("inventory"), {"inventory_dates": _span(F.col("d_date"))}),
             _metrics(world["item_dim"], of_items),
         ]
