@@ -3,10 +3,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import SQL_FILES, TODAY, connect, date_key, days_ago, price, rows, sql_result
+from tests.support import SQL_FILES, TODAY, connect, date_key, days_ago, plan_of, price, rows, sql_result
 from tillcraft import World
-from tillcraft.plans.model.cubes import approx_buyers_cube, cube_query, product_drill
+from tillcraft.plans.model.cubes import approx_buyers_cube, cube_query, product_drill, returns_cube, sales_cube
 from tillcraft.plans.model.entities import ENTITIES, create_entity_views, join_related, scoped
+from tillcraft.plans.model.members import resolve_phrases
 from tillcraft.plans.model.phases import order_line_phases
 from tillcraft.plans.model.terms import POLICIES
 
@@ -52,6 +53,37 @@ def test_orders_are_counted_per_channel_and_unused_dimensions_drop_nothing(spark
     assert rows(cube_query(world, "sale", ["order_count", "line_count"])) == [(2, 3)]
 
 
+@pytest.mark.parametrize(("cube", "fact"), [(sales_cube, "sales_fact"), (returns_cube, "returns_fact")])
+def test_a_cube_keeps_rows_with_null_and_unknown_keys(spark, make_world, cube, fact):
+    lines = [{"warehouse_sk": 1}, {"item_sk": 9, "warehouse_sk": 9}]
+    lines += [{"channel": "store", "warehouse_sk": None, "store_sk": 1}]
+    lines += [{"order_number": 2, "warehouse_sk": 1, "customer_sk": None, "sold_date_sk": None}]
+    sites = [{"kind": kind, "sk": 1, "name": kind[0]} for kind in ("store", "warehouse")]
+    source = make_world(**{fact: lines}, item_dim=[{"i_category": "Toys "}], master_data=sites)
+    by_site = [("s", None, 10, 1, 1, 1), (None, "w", 20, 2, 2, 2), (None, None, 10, 1, 1, 1)]
+    assert rows(cube(spark, source, by=["store", "warehouse"])) == by_site
+    summed_early = cube(spark, source, by=["category", "city"], measures=["quantity", "line_count"])
+    assert rows(summed_early) == [("Toys", None, 3, 3), (None, None, 1, 1)]
+    assert sum(count for (count,) in rows(cube(spark, source), "line_count")) == 4
+
+
+def test_aliases_name_plain_values_too(spark, make_world, tmp_path):
+    phrases = ["Tržby  E-SHOP a e-shop", "trzni misto on hold", "shop", None]
+    aliases = [("e-shop", "channel", "web"), ("Tržní místo", "channel", "marketplace"), ("on hold", "status", "held")]
+    aliases += [("hold", "status", "held"), ("HOLD", "action", "hold"), (" ", "status", "blank")]
+    table = spark.createDataFrame(aliases, "alias string, attribute string, value string")
+    table.write.parquet(str(tmp_path / "aliases"))
+    source = make_world(master_data=[{"kind": "term", "name": phrase} for phrase in phrases])
+    assert rows(resolve_phrases(spark, source, aliases=str(tmp_path / "aliases"))) == [
+        (1, 2, 1, "channel", "web", "exact", False),
+        (1, 4, 1, "channel", "web", "exact", False),
+        (2, 1, 2, "channel", "marketplace", "folded", False),
+        (2, 3, 2, "status", "held", "exact", False),
+        (2, 4, 1, "action", "hold", "exact", True),
+        (2, 4, 1, "status", "held", "exact", True),
+    ]
+
+
 def test_a_drill_under_a_node_is_part_of_the_whole_drill(spark, tiny):
     whole = rows(product_drill(spark, tiny))
     category = next(row[1] for row in whole if row[0] == 1 and row[1])
@@ -93,6 +125,7 @@ def test_line_prices_and_stock(spark, make_world):
         (2, 1, 0, 4, "8.00", True),
         (9, 1, 0, 4, None, True),
     ]
+    assert plan_of(order_line_phases(spark, source)).count("FileScan parquet [inv_date_sk") == 1
 
 
 def test_the_czech_policy_scales_only_money_limits():

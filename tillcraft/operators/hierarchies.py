@@ -5,6 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcraft.operators.joins import lookup
+from tillcraft.operators.ordering import BROADCAST_GROUPS
+from tillcraft.sources.scratch import materialize_counted
+
 
 def rollup_with_distinct(
     rows: DataFrame, path: Sequence[str], sums: Mapping[str, Column], name: str, large: DataFrame
@@ -18,7 +22,8 @@ def rollup_with_distinct(
     """
     keys = large.columns
     is_large, has_group = F.col("_large").isNotNull(), ~F.array_contains(F.array(*map(F.isnull, keys)), True)
-    flagged = rows.join(F.broadcast(large.withColumn("_large", F.struct(*keys))), keys, "left")
+    large, count = materialize_counted(large.withColumn("_large", F.struct(*keys)))
+    flagged = lookup(rows, F.broadcast(large) if count <= BROADCAST_GROUPS else large, keys)
     is_sorted = has_group & ~is_large
     group = Window.partitionBy(*keys, F.when(~is_sorted, F.hash(*path))).orderBy(*path)
 

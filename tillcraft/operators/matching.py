@@ -41,6 +41,34 @@ def match_phrases(terms: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def find_mentions(terms: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every run of whole words in ``terms`` (term_sk, text) that is an ``alias``, with each target that it names.
+
+    All other columns of ``aliases`` identify the target, be it a master data row or a plain value such as a channel or
+    a status. A mention has its ``first_word``, from 1, and ``word_count``. Its ``method`` is ``exact`` up to case and
+    Unicode form, or else ``folded`` (equal without accents), and it is ``ambiguous`` if it has several targets. A word
+    starts only runs as long as the aliases that begin with it, so long phrases cost linear work.
+    """
+    target, mention = [name for name in aliases.columns if name != "alias"], ["term_sk", "first_word", "word_count"]
+    known = _comparable(aliases, "alias", target, "known").select("known.*").distinct()
+    spelled = F.split("folded", " ")
+    lengths = known.select(spelled[0].alias("word"), F.size(spelled).alias("word_count")).distinct()
+
+    typed = _comparable(terms, "text", ["term_sk"], "term").select("term.*")
+    words = typed.select("term_sk", F.posexplode(spelled).alias("before", "word"))
+    starts = lookup(words, lengths, "word", "inner").withColumn("first_word", F.col("before") + 1)
+    spans = starts.groupBy("term_sk").agg(F.collect_list(F.struct("first_word", "word_count")).alias("spans"))
+    runs = typed.withColumns({form: F.split(form, " ") for form in ("canonical", "folded")}).join(spans, "term_sk")
+    texts = [F.array_join(F.slice(form, "first_word", "word_count"), " ") for form in ("canonical", "folded")]
+    runs = runs.select("term_sk", "canonical", "folded", F.inline("spans")).select(*mention, *texts)
+
+    exact = F.col("typed") == F.col("canonical")
+    found = lookup(runs.toDF(*mention, "typed", "folded"), known, "folded", "inner")
+    found = found.where(exact | (F.col("folded") != ""))
+    methods = found.groupBy(*mention, *target).agg(first_true({"exact": F.bool_or(exact)}, "folded").alias("method"))
+    return lookup(methods, methods.groupBy(mention).agg((F.count("*") > 1).alias("ambiguous")), mention)
+
+
 def _comparable(rows: DataFrame, text: str, identity: list[str], side: str) -> DataFrame:
     """Non-empty texts with their forms, in one struct. Each side is written alone, so a small one can be broadcast."""
     forms = materialize(rows.withColumn("forms", comparison_forms(text)).select(*identity, "forms.*"))

@@ -20,7 +20,8 @@ Order = Sequence[Column | str]
 # A group is large if this many of its rows are among one in a thousand, so from about ten thousand rows on.
 SAMPLE_ONE_IN = 1000
 LARGE_IN_SAMPLE = 10
-MOST_LARGE_GROUPS = 10_000
+# The keys of up to this many large groups are broadcast.
+BROADCAST_GROUPS = 100_000
 
 # monotonically_increasing_id() holds the partition above this many bits, and the row's place in it below.
 _ROW_BITS = 33
@@ -85,10 +86,9 @@ def running(
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str], row_key: str) -> DataFrame:
-    """The keys of the largest groups, as far as a sample can tell. ``row_key`` tells the rows of a group apart."""
+    """The keys of all large groups, as far as a sample can tell. ``row_key`` tells the rows of a group apart."""
     sample = rows.where(bucket(SAMPLE_ONE_IN, "large_groups", *keys, row_key) == 0)
-    sizes = sample.groupBy(*keys).count().where(F.col("count") >= LARGE_IN_SAMPLE)
-    return sizes.orderBy(F.desc("count"), *keys).limit(MOST_LARGE_GROUPS).select(*keys)
+    return sample.groupBy(*keys).count().where(F.col("count") >= LARGE_IN_SAMPLE).select(*keys)
 
 
 def number_within(
@@ -99,7 +99,7 @@ def number_within(
     Where nearly all groups are small, pass the :func:`large_groups`, and only those take the detour through blocks.
     """
     large, count = (None, None) if large is None else materialize_counted(large)
-    if large is None or count >= MOST_LARGE_GROUPS:
+    if large is None or count > BROADCAST_GROUPS:
         return running(rows, per, order_by, sums={name: F.lit(1)})
 
     number = F.row_number().over(Window.partitionBy(*per).orderBy(*order_by)).cast("bigint")

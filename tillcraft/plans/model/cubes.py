@@ -17,11 +17,16 @@ from tillcraft.plans.model.entities import ENTITIES, entity, join_related, scope
 from tillcraft.plans.model.terms import with_category
 from tillcraft.sources.world import Source, World
 
-DIMENSIONS = ("calendar_day", "store", "warehouse", "reason", "item", "customer")
+GROWING_DIMENSIONS = ("item", "customer")
+DIMENSIONS = ("calendar_day", "store", "warehouse", "reason", *GROWING_DIMENSIONS)
 PRODUCT_PATH = ("category", "item_class", "brand", "manufacturer", "item_id")
 
 # Each channel numbers its orders for itself, so an order is a channel and a number.
-_COUNTS = {"quantity": "sum(quantity)", "line_count": "count(*)", "order_count": "count(DISTINCT channel, sale_number)"}
+_COUNTS = {
+    "quantity": "sum(quantity)",
+    "line_count": "coalesce(sum(lines), 0)",
+    "order_count": "count(DISTINCT channel, sale_number)",
+}
 MEASURES = {
     "sale": {"revenue": "CAST(sum(amount) AS decimal(22,2))", **_COUNTS},
     "sale_return": {"return_amount": "CAST(sum(amount) AS decimal(22,2))", **_COUNTS},
@@ -38,18 +43,39 @@ def cube_query(
 ) -> DataFrame:
     """Measures of a fact by attributes of its own or of its dimensions; only the dimensions in use are joined.
 
+    A row whose dimension key is null or unknown counts under a null member, so totals are the same for any ``by``.
     ``where`` maps an attribute to a value or to a predicate on its column. Stock is semi-additive: within a group,
     only the last snapshot of each item and warehouse counts.
     """
     where = where or {}
     foreign = {*by, *where} - {*ENTITIES[fact].attributes}
-    rows = join_related(world, fact, [name for name in DIMENSIONS if foreign & {*ENTITIES[name].attributes}])
+    used = [name for name in DIMENSIONS if foreign & {*ENTITIES[name].attributes}]
+    growing = [name for name in used if name in GROWING_DIMENSIONS]
+    rows = join_related(world, fact, [name for name in used if name not in growing], "left")
+    rows = _matching(rows, {name: wanted for name, wanted in where.items() if name in rows.columns})
+    later = {name: wanted for name, wanted in where.items() if name not in rows.columns}
+
+    # Items and customers may need a shuffle, so the fact is reduced first, unless its orders are still to be counted.
+    grain = [*[name for name in by if name in rows.columns], *[ENTITIES[name].key for name in growing]]
+    if fact == "snapshot":
+        rows = rows.groupBy(*dict.fromkeys([*grain, "item_sk", "warehouse_sk"]))
+        rows = rows.agg(F.max_by("on_hand", "date_sk").alias("on_hand"))
+    elif growing and "order_count" not in measures:
+        sums = [F.sum(name).alias(name) for name in ("quantity", "amount")]
+        rows = rows.groupBy(*dict.fromkeys(grain)).agg(*sums, F.count("*").alias("lines"))
+    else:
+        rows = rows.withColumn("lines", F.lit(1))
+    for name in growing:
+        dimension = ENTITIES[name]
+        members = entity(world, name).select(dimension.key, *sorted(foreign & {*dimension.attributes}))
+        rows = lookup(rows, world.broadcast_if_small(members, dimension.table, narrow=True), dimension.key)
+    return _matching(rows, later).groupBy(*by).agg(*[F.expr(MEASURES[fact][name]).alias(name) for name in measures])
+
+
+def _matching(rows: DataFrame, where: Mapping[str, object | Callable[[Column], Column]]) -> DataFrame:
     for attribute, wanted in where.items():
         rows = rows.where(wanted(F.col(attribute)) if callable(wanted) else F.col(attribute) == wanted)
-    if fact == "snapshot":
-        position = dict.fromkeys([*by, "item_sk", "warehouse_sk"])
-        rows = rows.groupBy(*position).agg(F.max_by("on_hand", "date_sk").alias("on_hand"))
-    return rows.groupBy(*by).agg(*[F.expr(MEASURES[fact][name]).alias(name) for name in measures])
+    return rows
 
 
 def sales_cube(
@@ -147,9 +173,9 @@ def calendar_drill(spark: SparkSession, source: Source, *, grains: Sequence[str]
 def approx_buyers_cube(spark: SparkSession, source: Source, *, precision_bits: int = 14) -> DataFrame:
     """Estimated distinct buyers and orders for every subset of channel, year and category.
 
-    One pass builds a HyperLogLog sketch per finest cell, and coarser cells merge those sketches, so no key is ever
-    shuffled. 14 bits mean 16 KiB per sketch and a standard error below 1%. ``rolled_up`` adds 4, 2 and 1 for
-    channel, year and category when they are left out.
+    One pass builds a HyperLogLog sketch per finest cell, and coarser cells merge those sketches, so sales are
+    shuffled only if the items' categories are too many to broadcast. 14 bits mean 16 KiB per sketch and a standard
+    error below 1%. ``rolled_up`` adds 4, 2 and 1 for channel, year and category when they are left out.
     """
     world = World.open(spark, source)
     axes = ("channel", "d_year", "category")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcraft.operators.matching import match_phrases
+from tillcraft.operators.matching import find_mentions, match_phrases
 from tillcraft.operators.stacking import stack
 from tillcraft.sources.world import Source, World
 
@@ -15,5 +15,19 @@ def match_members(spark: SparkSession, source: Source) -> DataFrame:
     of_items = world["item_dim"].selectExpr("stack(2, 'brand', i_brand, 'product', i_product_name) AS (kind, name)")
     of_sites = master.where(F.col("kind").isin("store", "warehouse")).select("kind", "name")
     members = stack([of_items, of_sites]).select(F.col("kind").alias("attribute"), F.rtrim("name").alias("member"))
-    terms = master.where(F.col("kind") == "term").select(F.col("sk").alias("term_sk"), F.col("name").alias("text"))
-    return match_phrases(terms, members.distinct())
+    return match_phrases(typed_phrases(world), members.distinct())
+
+
+def resolve_phrases(spark: SparkSession, source: Source, *, aliases: str, phrases: str | None = None) -> DataFrame:
+    """Find the words in typed phrases that stand for a dimension value, and name the value meant.
+
+    ``aliases`` is a Parquet table with an ``alias`` and any columns that identify its target. ``phrases`` is one with
+    ``term_sk`` and ``text``; by default they are the terms of the master data.
+    """
+    typed = spark.read.parquet(phrases) if phrases else typed_phrases(World.open(spark, source))
+    return find_mentions(typed, spark.read.parquet(aliases))
+
+
+def typed_phrases(world: World) -> DataFrame:
+    """What users have typed, as ``term_sk`` and ``text``."""
+    return world["master_data"].where(F.col("kind") == "term").select("sk", "name").toDF("term_sk", "text")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillcraft.functions.dates import within_last
 from tillcraft.functions.numbers import holds, money_sum, or_zero, ratio, share_exceeds
-from tillcraft.operators.joins import asof_lookup, lookup
+from tillcraft.operators.joins import lookup
 from tillcraft.operators.stacking import stack
 from tillcraft.plans.model.prices import applicable_price, is_off, priced_lines
-from tillcraft.plans.model.stock import in_outage, with_outages, with_stock
+from tillcraft.plans.model.stock import in_outage, with_outages, with_stock, with_stock_history
 from tillcraft.plans.model.terms import Policy, is_late, is_overdue, is_pending, line_value, open_amount
 from tillcraft.settings import BUSINESS_DATE
 from tillcraft.sources.world import Source, World
@@ -45,10 +45,8 @@ def order_line_phases(
     applicable one is off. Missing stock is 0.
     """
     world = World.open(spark, source)
-    pair = ["sl_item_sk", "sl_warehouse_sk"]
-    history = world.dated("inventory").select("inv_item_sk", "inv_warehouse_sk", "d_date", "inv_quantity_on_hand")
-    lines = asof_lookup(world["sales_line"], history.toDF(*pair, "sl_sold_date", "when_sold"), pair, "sl_sold_date")
-    lines = priced_lines(with_stock(lines, world, *pair, "on_hand"), world["sales_order"], world, "left")
+    lines = with_stock_history(world["sales_line"], world, "sl_item_sk", "sl_warehouse_sk", "sl_sold_date")
+    lines = priced_lines(lines, world["sales_order"], world, "left")
     lines = with_outages(lines, world, "sl_warehouse_sk").withColumns(
         {"on_hand": or_zero("on_hand"), "outage": in_outage(F.lit(as_of)), "applicable_price": applicable_price()}
     )
@@ -56,7 +54,7 @@ def order_line_phases(
         "sl_order_number",
         F.col("sl_line_no").cast("int"),
         "on_hand",
-        or_zero("when_sold").alias("on_hand_when_sold"),
+        or_zero("on_hand_then").alias("on_hand_when_sold"),
         "outage",
         (F.col("outage") | (F.col("on_hand") < F.col("sl_quantity"))).alias("is_short"),
         "applicable_price",

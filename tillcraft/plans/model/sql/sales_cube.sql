@@ -1,6 +1,6 @@
 SELECT channel, d_year AS year, quarter(d_date)::INT AS quarter, rtrim(i_category, ' ') AS category,
        rtrim(hd_buy_potential, ' ') AS buy_potential, sum(ext_sales_price)::DECIMAL(22, 2) AS revenue,
        sum(quantity)::BIGINT AS quantity, count(*) AS line_count, count(DISTINCT order_number) AS order_count
-FROM sales_fact JOIN date_dim ON d_date_sk = sold_date_sk JOIN item_dim ON i_item_sk = item_sk
-JOIN customer_dim ON c_customer_sk = customer_sk
+FROM sales_fact LEFT JOIN date_dim ON d_date_sk = sold_date_sk LEFT JOIN item_dim ON i_item_sk = item_sk
+LEFT JOIN customer_dim ON c_customer_sk = customer_sk
 GROUP BY ALL

@@ -1,12 +1,13 @@
 """What is in stock and which warehouses can ship it. Snapshots are levels: the newest counts, and none are added up
 across time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcraft.functions.dates import covers
 from tillcraft.functions.numbers import holds
 from tillcraft.operators.joins import lookup
+from tillcraft.operators.stacking import stack
 from tillcraft.sources.world import World
 
 PAIR = ("inv_item_sk", "inv_warehouse_sk")
@@ -40,6 +41,23 @@ def with_stock(rows: DataFrame, world: World, item: str, warehouse: str, name: s
     return lookup(rows, stock.toDF(item, warehouse, name), [item, warehouse])
 
 
+def with_stock_history(rows: DataFrame, world: World, item: str, warehouse: str, day: str) -> DataFrame:
+    """Add ``on_hand`` now and ``on_hand_then``, by the newest snapshot on or before ``day``, in one pass and one join.
+
+    Only the distinct days that are asked for are merged into the snapshots, which bounds the window of a pair.
+    """
+    snapshots = world.dated("inventory", "left").select(*PAIR, "d_date", "inv_date_sk", "inv_quantity_on_hand")
+    timeline = stack([snapshots, rows.select(item, warehouse, day).distinct().toDF(*PAIR, "d_date")])
+    in_order = Window.partitionBy(*PAIR).orderBy(F.asc_nulls_last("d_date"), F.asc_nulls_last("inv_date_sk"))
+    newest = F.max_by("inv_quantity_on_hand", "inv_date_sk")
+    levels = {
+        "on_hand": newest.over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "on_hand_then": newest.over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    }
+    answers = timeline.withColumns(levels).where("inv_date_sk IS NULL").select(*PAIR, "d_date", *levels)
+    return lookup(rows, answers.toDF(item, warehouse, day, *levels), [item, warehouse, day])
+
+
 def with_outages(rows: DataFrame, world: World, warehouse: str) -> DataFrame:
     """Add ``outages``, the periods in which the warehouse is out of service; null if it has none."""
     periods = (
