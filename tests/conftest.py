@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.sql.codegen.wholeStage": "false",
             "spark.sql.ui.explainMode": "simple",
         },
     )
@@ -33,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data() -> Path:
     """The folder that holds the sample worlds."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

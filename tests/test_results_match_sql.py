@@ -1,38 +1,71 @@
 """Every query and job whose result SQL can state, against that SQL, on a world full of nulls and hot keys."""
 
 import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
-from tests.support import SQL_FILES, assert_same_table, plan_of, sql_result
+from tests.support import SQL_FILES, assert_same_table, sql_result
 from tillcraft.cli import jobs
 
 STATED = {name: job for name, job in jobs().items() if name in SQL_FILES}
+CHECKED = {**STATED, "recon_battery": jobs()["recon_battery"]}
 
 
 @pytest.fixture(scope="module")
-def results(spark, skewed, request):
-    """The selected results as futures. Small jobs spend their time planning, so several run at once."""
+def world_of(skewed, small):
+    """Hot keys get every large request rejected before it can reach customer care, so that job runs without them."""
+    return lambda name: small if name == "apply_care_decisions" else skewed
 
-    def run(job):
-        frame = job(spark, skewed)
-        return frame, frame.toArrow()
+
+@pytest.fixture(scope="module")
+def results(spark, world_of, request):
+    """The selected results as futures, each with the plans of all that its job wrote and returned.
+
+    Small jobs spend their time planning, so several run at once. Their background threads inherit the job's name.
+    """
+    plans, writer = defaultdict(list), DataFrame.write
+
+    def recording_writer(frame):
+        plans[spark.sparkContext.getLocalProperty("tested.job")].append(physical_plan(frame))
+        return writer.fget(frame)
+
+    def run(name):
+        spark.sparkContext.setLocalProperty("tested.job", name)
+        frame = CHECKED[name](spark, world_of(name))
+        return "\n".join([*plans[name], physical_plan(frame)]), frame.toArrow()
 
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
-    with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(run, job) for name, job in STATED.items() if name in selected}
+    with pytest.MonkeyPatch.context() as patched, ThreadPoolExecutor(4) as pool:
+        patched.setattr(DataFrame, "write", property(recording_writer))
+        yield {name: pool.submit(run, name) for name in CHECKED if name in selected}
+
+
+def physical_plan(frame):
+    return frame._jdf.queryExecution().sparkPlan().toString()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_result_equals_its_sql(results, skewed, name):
+def test_result_equals_its_sql(results, world_of, name):
     _, actual = results[name].result()
     assert actual.num_rows > 0
-    assert_same_table(actual, sql_result(SQL_FILES[name], skewed))
+    assert_same_table(actual, sql_result(SQL_FILES[name], world_of(name)))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_plan_pairs_no_rows_and_has_no_global_window(results, name):
-    frame, _ = results[name].result()
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(frame))
-    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan_of(frame))
+@pytest.mark.parametrize("name", CHECKED)
+def test_no_plan_pairs_rows_or_has_a_global_window(results, name):
+    plans, _ = results[name].result()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans)
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plans)
+
+
+@pytest.mark.parametrize("name", ["release_orders", "stream_decide_on_request"])
+def test_the_inspected_plans_include_what_a_job_wrote(results, name):
+    assert "inv_quantity_on_hand" in results[name].result()[0]
+
+
+@pytest.mark.parametrize("name", ["recon_battery"])
+def test_the_battery_shares_its_scans_of_the_sales(results, name):
+    assert len(re.findall(r"FileScan parquet \[(?![^]]*grain)[^]]*sold_date_sk", results[name].result()[0])) == 3
