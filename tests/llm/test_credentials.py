@@ -34,7 +34,7 @@ def test_weak_candidates_are_reported_only_beside_their_complement(spark):
             ("service_url", "db.example:5432", True),
         ],
         f"see https://news.example/a and {RANDOM}": [],
-        "-----BEGIN PRIVATE KEY-----\nbWFkZQ\ndXA=\n-----END PRIVATE KEY-----": [("private_key", "bWFkZQ\ndXA=", False)],
+        "-----BEGIN PRIVATE KEY-----\nbWFk\ndXA=\n-----END PRIVATE KEY-----": [("private_key", "bWFk\ndXA=", False)],
         "ghp_" + "x" * 36: [("service_token", "ghp_" + "x" * 36, False)],
     }
     for row in find_credentials(documents(spark, cases)).collect():
@@ -43,7 +43,8 @@ def test_weak_candidates_are_reported_only_beside_their_complement(spark):
 
 def test_the_report_equals_brute_force_without_python_or_shuffles(spark, tmp_path):
     rng = random.Random(0)
-    bits = ["ToKen", "secret", "api_key", "paſſword", "=", ": ", '"', " ", "\n\n", "é🙂", "abc", "0f" * 6, "AKIA", ACCESS]
+    bits = ["ToKen", "secret", "api_key", "paſſword", "=", ": ", '"', " ", "\n\n", "é🙂", "abc"]
+    bits += ["0f" * 6, "AKIA", ACCESS]
     texts = ["".join(rng.choices(bits, k=60)) for _ in range(300)]
     texts += [None, "", "secret=token: abcdefgh", f"é token={'ab' * 12} {ACCESS}\n" * 3000]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))

@@ -71,7 +71,7 @@ def test_pages_are_compared_within_their_section_and_not_with_their_copies(spark
     sections = [(name, at) for name in ("blog", "shop") for at in range(8)]
     pages = [(f"http://a.example/{name}/{at}", unmarked(f"All of the {name}", f"{name} {at}")) for name, at in sections]
     story = f"<title>Story</title><h1>Story</h1><p>{prose(9)}</p>"
-    copies = [("http://b.example/1", story), ("http://b.example/1?print", story), ("http://b.example/2", story + "more")]
+    copies = [(f"http://b.example/{path}", story + more) for path, more in (("1", ""), ("1?print", ""), ("2", "more"))]
     result = extract(spark, pages + copies)
     assert result[:16] == [f"{name} {at}" for name, at in sections]
     assert result[16:] == [f"Story\n{prose(9)}"] * 2 + [f"Story\n{prose(9)}\nmore"]
@@ -92,7 +92,8 @@ def test_an_article_loses_its_template_and_keeps_a_chance_repeat(spark):
 def test_without_marks_the_text_around_the_headline_stays(spark):
     def page(at):
         menu = f"<div><a href=/>Home</a> <a href=/{at}>Topic {at}</a></div>"
-        return f"{menu}<div><div><h1>Title {at}</h1><p>{prose(at)}</div><div>Offer {at}</div></div><div>{prose(99, 300)}"
+        story = f"<div><h1>Title {at}</h1><p>{prose(at)}</div>"
+        return f"{menu}<div>{story}<div>Offer {at}</div></div><div>{prose(99, 300)}"
 
     result = extract(spark, [(f"http://a.example/{at}", page(at)) for at in range(3)])
     assert result == [f"Title {at}\n{prose(at)}" for at in range(3)]

@@ -86,5 +86,6 @@ def test_the_report_equals_brute_force(spark, tiny, tmp_path):
 def test_odd_rows_stay_and_have_no_license(odd, empty):
     result = scan_licenses(odd).collect()
     assert [row[:5] for row in result] == ODD_ROWS
-    assert all((row.n_words, row.licenses, row.license_score) == (len(license_words(row.text)), [], 0) for row in result)
+    for row in result:
+        assert (row.n_words, row.licenses, row.license_score) == (len(license_words(row.text)), [], 0)
     assert scan_licenses(empty).collect() == []

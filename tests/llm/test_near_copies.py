@@ -75,11 +75,12 @@ def test_sets_at_the_threshold_share_a_signature(threshold):
     rng, scheme = np.random.default_rng(5), PrefixScheme(threshold, (4, 8))
     for _ in range(600):
         union = int(rng.integers(1, 150))
-        tokens, frequencies = rng.integers(-(2**62), 2**62, union), np.sort(rng.integers(rng.integers(2, 11), 12, union))
+        tokens = rng.integers(-(2**62), 2**62, union)
+        frequencies = np.sort(rng.integers(rng.integers(2, 11), 12, union))
         # The rarest tokens are the ones that differ, which is the hardest case for a prefix.
         differing = union - scheme.least_overlap(union)
         side = np.concatenate([rng.random(differing) < rng.random(), np.full(union - differing, 2)])
-        signed = [scheme.signatures(tokens[side != own], frequencies[side != own], int(sum(side != own))) for own in (0, 1)]
+        signed = [scheme.signatures(tokens[own], frequencies[own], int(own.sum())) for own in (side != 0, side != 1)]
         assert set(signed[0]) & set(signed[1])
 
 

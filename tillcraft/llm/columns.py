@@ -40,9 +40,9 @@ def scan(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
     times instead.
     """
 
-    def sweep(partial: Column, power: Column) -> Column:
+    def sweep(so_far: Column, power: Column) -> Column:
         stride = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(partial, lambda own, at: F.when(at < stride, own).otherwise(merge(partial[at - stride], own)))
+        return F.transform(so_far, lambda own, at: F.when(at < stride, own).otherwise(merge(so_far[at - stride], own)))
 
     def sweeps(array: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int")), array, sweep)

@@ -68,7 +68,7 @@ CLAUSES = _tier(
     ("fsfap", "royalty", "are permitted in any medium without royalty provided the copyright notice"),
     ("fsful", "unlimited", "the free software foundation gives unlimited permission to copy"),
     ("perl", "perl", "under the same terms as (?:perl itself|the perl 5 programming language)"),
-    ("verbatim", "verbatim", "verbatim copying and distribution of this entire (?:article|document) (?:is|are) permitted"),
+    ("verbatim", "verbatim", "verbatim copying and distribution of this entire [a-z]+ (?:is|are) permitted"),
     ("classpath-exception", "independent", "permission to link this library with independent modules"),
     ("commons-clause", "sell", "the license does not grant to you the right to sell the software"),
     ("proprietary", "reproduced", "no part of this (?:book|publication|work|document|site|website) may be reproduced"),

@@ -67,7 +67,7 @@ def mix_documents(docs: DataFrame, mixture: Mixture, tokens: Column | None = Non
         return F.xxhash64(F.lit(mixture.seed), F.col(epoch).cast("int"), "identity")
 
     last_epoch = lookup(sizes, leaves.where("rest > 0"), "leaf", "inner").withColumn("draw", draw("full_epochs"))
-    read = running(last_epoch.select("leaf", "draw", "tokens", "rest"), ["leaf"], ["draw"], sums={"read": F.col("tokens")})
+    read = running(last_epoch.drop("identity", "full_epochs"), ["leaf"], ["draw"], sums={"read": F.col("tokens")})
     cuts = read.where("read - tokens < rest").groupBy("leaf").agg(F.max("draw").alias("last_draw"))
 
     planned = lookup(rows, materialize(leaves.join(cuts, "leaf", "left")), "leaf", "inner")
@@ -78,7 +78,7 @@ def mix_documents(docs: DataFrame, mixture: Mixture, tokens: Column | None = Non
 
 
 def mixture_budgets(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
-    """A dry run of :func:`mix_documents`: each ``domain``, ``lang`` and ``source`` with its ``tokens`` and ``budget``."""
+    """A dry run of :func:`mix_documents`: the path of each leaf, with its ``tokens`` and its ``budget``."""
     return _allocate(_sized(docs, mixture, tokens), mixture).select("leaf.*", "tokens", "budget")
 
 
@@ -131,4 +131,5 @@ def _share_out(nodes: DataFrame) -> DataFrame:
     # Rounding the running total, not each share, makes the shares add up exactly.
     nodes = nodes.withColumn("through", F.round(rest * (open_weight.over(so_far) / open_weight.over(family))))
     own = F.col("through") - F.coalesce(F.lag("through").over(scarcest_first), F.lit(0))
-    return nodes.select("node", F.when(F.col("dry"), supply).otherwise(F.least(own.cast("bigint"), supply)).alias("budget"))
+    granted = F.when(F.col("dry"), supply).otherwise(F.least(own.cast("bigint"), supply))
+    return nodes.select("node", granted.alias("budget"))

@@ -159,11 +159,12 @@ class JaccardJoin:
         def compare(tiles: pa.Table) -> pa.Table:
             return _verify_candidates(tiles, scheme, spanning)
 
-        return visits.groupBy("leader", "low", "high").applyInArrow(compare, "node bigint, other bigint, jaccard double")
+        meetings = visits.groupBy("leader", "low", "high")
+        return meetings.applyInArrow(compare, "node bigint, other bigint, jaccard double")
 
 
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """Each node with the leaders of its signatures. The fewer shingles of its own, the likelier a set is the original."""
+    """Each node with the leaders of its signatures. The set with the least of its own leads, as the original would."""
     claim = F.struct((1 - F.size("shared") / F.col("n_shingles")).cast("float").alias("own_share"), "node")
     postings = sets.select("node", "n_shingles", claim.alias("claim"), "signatures")
     postings = postings.select("node", "n_shingles", "claim", F.explode("signatures").alias("signature"))

@@ -50,7 +50,7 @@ _REPEAT_WINDOW = 8
 
 @dataclass(frozen=True)
 class RiskControl:
-    """With probability ``confidence``, no rule rejects more than ``max_false_rejection`` of any stratum's good documents.
+    """With probability ``confidence``, no rule rejects over ``max_false_rejection`` of any stratum's good documents.
 
     That holds for documents that pass the fixed rules and are drawn like the labelled ones. A stratum with too few
     labels to certify anything takes the cutoffs certified on all strata together if ``pool_small_strata``, and these

@@ -1,5 +1,7 @@
 """Each operator applied to the whole tables in a folder, as a flat report."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tillcraft.llm.extraction import extract_main_text
 from tillcraft.llm.language_model import score_documents
 from tillcraft.llm.license_rules import FAMILIES, RULES
 from tillcraft.llm.licenses import scan_licenses
-from tillcraft.llm.mixing import Mixture, mix_documents
+from tillcraft.llm.mixing import mix_documents
 from tillcraft.llm.near_copies import JaccardJoin
 from tillcraft.llm.packing import pack_documents
 from tillcraft.llm.quality_rules import calibrate, judge_documents
@@ -17,8 +19,9 @@ from tillcraft.llm.settings import TRAINING_MIXTURE, default_tokenization
 from tillcraft.llm.tables import read_table
 
 
-def mixed_corpus(spark: SparkSession, source: str, mixture: Mixture = TRAINING_MIXTURE) -> DataFrame:
-    """The reading list of a training run: one row for each time that a document is drawn."""
+def mixed_corpus(spark: SparkSession, source: str, total_tokens: int | None = None) -> DataFrame:
+    """The reading list of a training run, by default as long as the corpus: a row for each draw of a document."""
+    mixture = replace(TRAINING_MIXTURE, total_tokens=total_tokens)
     drawn = mix_documents(read_table(spark, source, "documents"), mixture)
     return drawn.select("doc_id", "domain", "lang", "source", "n_tokens", "epoch", "draw")
 
