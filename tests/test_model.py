@@ -70,7 +70,7 @@ def test_a_cube_keeps_rows_with_null_and_unknown_keys(spark, make_world, cube, f
 def test_aliases_name_plain_values_too(spark, make_world, tmp_path):
     phrases = ["Tržby  E-SHOP a e-shop", "trzni misto on hold", "shop", None]
     aliases = [("e-shop", "channel", "web"), ("Tržní místo", "channel", "marketplace"), ("on hold", "status", "held")]
-    aliases += [("hold", "status", "held"), ("HOLD", "action", "hold"), (" ", "status", "blank")]
+    aliases += [("hold", "status", "held"), ("HOLD", "action", "hold"), (" ", "status", "blank"), ("hold on", "x", "y")]
     table = spark.createDataFrame(aliases, "alias string, attribute string, value string")
     table.write.parquet(str(tmp_path / "aliases"))
     source = make_world(master_data=[{"kind": "term", "name": phrase} for phrase in phrases])

@@ -52,7 +52,8 @@ def find_mentions(terms: DataFrame, aliases: DataFrame) -> DataFrame:
     target, mention = [name for name in aliases.columns if name != "alias"], ["term_sk", "first_word", "word_count"]
     known = _comparable(aliases, "alias", target, "known").select("known.*").distinct()
     spelled = F.split("folded", " ")
-    lengths = known.select(spelled[0].alias("word"), F.size(spelled).alias("word_count")).distinct()
+    known = known.withColumn("word_count", F.size(spelled))
+    lengths = known.select(spelled[0].alias("word"), "word_count").distinct()
 
     typed = _comparable(terms, "text", ["term_sk"], "term").select("term.*")
     words = typed.select("term_sk", F.posexplode(spelled).alias("before", "word"))
@@ -63,7 +64,7 @@ def find_mentions(terms: DataFrame, aliases: DataFrame) -> DataFrame:
     runs = runs.select("term_sk", "canonical", "folded", F.inline("spans")).select(*mention, *texts)
 
     exact = F.col("typed") == F.col("canonical")
-    found = lookup(runs.toDF(*mention, "typed", "folded"), known, "folded", "inner")
+    found = lookup(runs.toDF(*mention, "typed", "folded"), known, ["folded", "word_count"], "inner")
     found = found.where(exact | (F.col("folded") != ""))
     methods = found.groupBy(*mention, *target).agg(first_true({"exact": F.bool_or(exact)}, "folded").alias("method"))
     return lookup(methods, methods.groupBy(mention).agg((F.count("*") > 1).alias("ambiguous")), mention)
