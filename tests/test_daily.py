@@ -6,6 +6,8 @@ from tests.support import (
     SQL_FILES,
     TODAY,
     add_file,
+    assert_same_table,
+    connect,
     date_key,
     days_ago,
     instant,
@@ -84,6 +86,39 @@ def test_built_orders_are_judged_against_built_prices_and_invoices(spark, make_w
         ]
 
 
+def test_built_orders_equal_the_chained_sql_of_their_steps(spark, small):
+    def sql(name):
+        return SQL_FILES[name].read_text()
+
+    documents = sql("build_order_documents").replace("order_warehouse_sk,\n", "warehouse_sk, delivered_date,\n")
+    database = connect(small)
+    for statement in (
+        f"""CREATE TABLE built AS SELECT *, dense_rank() OVER (ORDER BY channel, document_number) AS n
+        FROM ({documents})""",
+        *[f"DROP VIEW {table}" for table in ("sales_line", "sales_order", "item_dim")],
+        """CREATE TABLE sales_line AS SELECT n AS sl_order_number, line_no AS sl_line_no, item_sk AS sl_item_sk,
+        quantity AS sl_quantity, unit_price AS sl_unit_price, warehouse_sk AS sl_warehouse_sk,
+        sold_date AS sl_sold_date, channel AS sl_channel FROM built""",
+        """CREATE TABLE sales_order AS SELECT DISTINCT n AS so_order_number, channel AS so_channel, document_number,
+        customer_sk AS so_customer_sk, placed_date AS so_placed_date, order_value AS so_value,
+        if(delivered_date <= DATE '2026-01-05', 'released', 'placed') AS so_state, delivered_date + 14 AS inv_due,
+        if(delivered_date + 14 >= DATE '2025-12-22', 'open', 'paid') AS inv_status FROM built""",
+        f"""CREATE TABLE item_dim AS SELECT item_sk AS i_item_sk,
+        list(struct_pack(channel, valid_from, valid_to, price)) AS list_prices
+        FROM ({sql("build_price_list")}) GROUP BY 1""",
+        f"CREATE TABLE repriced AS {sql('reprice_recent_orders')}",
+        f"""CREATE TABLE prices AS {sql("reprice_recent_orders").partition("SELECT so_order_number")[0]}
+        SELECT so_order_number AS n, sl_line_no AS line_no, list_max(prices) AS price
+        FROM priced SEMI JOIN repriced USING (so_order_number)""",
+        "UPDATE sales_line SET sl_unit_price = price FROM prices WHERE n = sl_order_number AND line_no = sl_line_no",
+        "UPDATE sales_order o SET so_value = new_value FROM repriced r WHERE r.so_order_number = o.so_order_number",
+    ):
+        database.execute(statement)
+    judged = f"""SELECT so_channel AS channel, document_number, route, so_value AS order_value, n_short, n_price, n_due
+        FROM ({sql("release_orders")}) JOIN sales_order USING (so_order_number)"""
+    assert_same_table(release_built_orders(spark, small).toArrow(), database.sql(judged).to_arrow_table())
+
+
 def test_the_earliest_valid_care_reply_decides(spark, make_world, target):
     replies = [
         (1, "2025-12-28 22:59", "exchange"),

@@ -10,7 +10,9 @@ from tests.support import (
     SQL_FILES,
     add_file,
     assert_matches_sql,
+    assert_same_table,
     calendar_rows,
+    connect,
     date_key,
     plan_of,
     rows,
@@ -288,6 +290,17 @@ def test_rolling_forward_keeps_price_points_and_rebuilds_the_documents(spark, ma
         roll.require_price_points(World.open(spark, target).with_tables(sales_fact=spark.sql("SELECT 101.00 AS money")))
 
 
+def test_a_rolled_world_has_the_order_lines_of_its_copies(spark, tiny, target):
+    result = roll.roll_world_forward(spark, tiny, target)
+    assert result.dtypes[-2:] == [("quantity", "int"), ("amount", "decimal(14,2)")]
+    database = connect(tiny)
+    database.execute("DROP VIEW sales_fact")
+    database.register("sales_fact", World.open(spark, target)["sales_fact"].toArrow())
+    documents = SQL_FILES["build_order_documents"].read_text().replace("2026-01-05", "2026-11-02")
+    expected = f"SELECT {', '.join(result.columns[:-1])} FROM ({documents}) WHERE document_number >= 100000000"
+    assert_same_table(result.drop("amount").toArrow(), database.sql(expected).to_arrow_table())
+
+
 def test_overwriting_a_share_of_a_slice(spark, small, target):
     result = overwrite_sampled_slices(spark, small, target)
     assert_matches_sql(result, "overwritable_slices", small)
