@@ -1,5 +1,5 @@
 """Rule-based decisions. A recipe takes candidates, gathers evidence, sends each down its routes and says why.
 
-A run publishes its verdicts, their actions and the next state of the tables in one step, so a retry changes nothing
-and the next run into the same target sees everything that this one did.
+A run publishes its verdicts, their actions and the moves that they make in one step, so a retry changes nothing. The
+next run into the same target reads the source as it is then, with everything that earlier runs did laid over it.
 """
