@@ -50,13 +50,11 @@ def test_a_piece_takes_the_tightest_window_and_the_fullest_makes_room():
     assert windows == [([7, 2], False), ([6, 4], False), ([10], False), ([5], True)]
 
 
+TRICKY = [*" \n\x0b\x1c\x85\xa0.,!)'sAJÉßµªΣİ7\u0301\u030c", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
+
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)
-@given(
-    st.lists(
-        st.lists(st.sampled_from([*" \n\x0b\x1c\x85\xa0.,'sAJΣİ7́̌", "<|endoftext|>"]) | st.text()).map("".join),
-        min_size=1,
-    )
-)
+@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text()).map("".join), min_size=1))
 def test_encoding_word_by_word_gives_the_tokenizers_own_ids(encoder, encode, texts):
     ids, offsets = encoder.documents(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [encode(text) for text in texts]

@@ -28,7 +28,7 @@ LEFTOVER_ROOM = 0.002
 # The leftovers of this many partitions are merged by one task.
 MERGED_PARTITIONS = 16
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 4 << 20
 # A sequence id holds its partition above this many bits; the highest bit below them marks merged sequences.
 _SEQUENCE_BITS = 33
 _PIECES = pa.schema(

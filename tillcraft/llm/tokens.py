@@ -1,26 +1,31 @@
 """Token ids for batches of texts, from a file of the ``tokenizers`` library."""
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillcraft.llm.arrays import offsets_of, ranges, split_words
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 
-_WORDS_PER_CALL = 10_000
-_SPACING_SAMPLE = " One  word's\tend,\n\nand 12 more.\r\n\u0301 Café\x0b\x0c! "
+# The ids of several texts in a row, and how many each has.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,;:!?#$%&*)"
+_SAMPLE = " One  word's\tEND,\n\nand 12 Unbelievabilities?!\r\n\u0301 CAFÉ. (é)\x0b\x0c! "
 
 
 @dataclass(frozen=True)
 class Tokenization:
     """A tokenizer's JSON file, read where the job is started, and the id that ends every document.
 
-    Set ``word_by_word`` if the tokenizer drops white space and never merges across it. Each distinct word is then
-    encoded once instead of at every occurrence, which gives the same ids several times faster.
+    Set ``word_by_word`` if the tokenizer ignores case, drops white space, and merges neither across it nor from letters
+    into punctuation. Each distinct word is then encoded once, which gives the same ids several times faster.
     """
 
     path: str
@@ -29,45 +34,80 @@ class Tokenization:
 
 
 class Encoder:
-    """One task's tokenizer, made from the ``definition`` in its file, with a bounded memory of words."""
+    """One task's tokenizer, made from the ``definition`` in its file, with a bounded memory of words.
+
+    It never calls the library's batch functions, whose threads would only compete with the executor's other tasks.
+    """
 
     def __init__(self, definition: str, settings: Tokenization):
         self._tokenizer, self._settings = Tokenizer.from_str(definition), settings
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._forget()
-        if settings.word_by_word:
-            whole, by_word = self._encode([_SPACING_SAMPLE])[0], self._encode(_SPACING_SAMPLE.split())[0]
-            if not np.array_equal(whole, by_word):
-                raise ValueError("this tokenizer encodes white space, so it cannot work word by word")
+        if settings.word_by_word and self._by_word(pa.array([_SAMPLE]))[0].tolist() != self._ids_of(_SAMPLE):
+            raise ValueError("this tokenizer tells case or white space apart, so it cannot work word by word")
 
     def documents(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The little-endian 32-bit ids of all texts in a row, each with its end id, and the offsets of the texts."""
-        ids, lengths = self._by_word(texts) if self._settings.word_by_word else self._encode(texts.to_pylist())
+        if self._settings.word_by_word:
+            ids, lengths = self._by_word(texts)
+        else:
+            ids, lengths = _in_a_row(self._ids_of(text.as_py()) for text in texts)
         return np.insert(ids, np.cumsum(lengths), self._settings.end_id), offsets_of(lengths + 1)
 
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [one.ids for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(encoded), "<u4"), np.fromiter(map(len, encoded), np.int64)
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, n_words = split_words(texts)
-        entry = self._entries(words.dictionary.to_numpy(zero_copy_only=False))
-        word = words.indices.to_numpy()
-        starts, lengths = self._offsets[entry][word], (self._offsets[entry + 1] - self._offsets[entry])[word]
-        return self._ids[ranges(starts, lengths)], np.diff(offsets_of(lengths)[offsets_of(n_words)])
+    def _ids_of_word(self, word: str) -> list[int]:
+        # Normalizing and splitting leave a word of a-z as it is, and take longer than its merges.
+        if word.isascii() and word.isalpha() and word.islower():
+            return [token.id for token in self._model.tokenize(word)]
+        return self._ids_of(word)
 
-    def _entries(self, words: np.ndarray) -> np.ndarray:
-        """Where distinct words stand in the memory, after adding those that are new."""
+    def _by_word(self, texts: pa.Array) -> Encoded:
+        return _through_words(texts, lambda words: _through_words(_bare(words), self._recall))
+
+    def _recall(self, words: pa.Array) -> Encoded:
+        """Encode distinct words from memory, after adding those that are new."""
         if len(self._known) > REMEMBERED_WORDS:
             self._forget()
-        known, before = self._known, len(self._known)
-        entries = np.array([known.setdefault(word, len(known)) for word in words], np.int64)
-        new = words[entries >= before].tolist()
-        encoded = [self._encode(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
-        self._ids = np.concatenate([self._ids, *[ids for ids, _ in encoded]])
-        self._offsets = offsets_of(np.concatenate([np.diff(self._offsets), *[lengths for _, lengths in encoded]]))
-        return entries
+        entry = np.full(len(words) + 1, -1)
+        entry[pc.index_in(self._known, words).fill_null(len(words)).to_numpy()] = np.arange(len(self._known))
+        new = np.flatnonzero(entry[:-1] < 0)
+        entry[new] = len(self._known) + np.arange(len(new))
+        ids, lengths = _in_a_row(map(self._ids_of_word, words.take(new).to_numpy(zero_copy_only=False)))
+        self._known = pa.concat_arrays([self._known, words.take(new)])
+        self._ids, self._lengths = np.append(self._ids, ids), np.append(self._lengths, lengths)
+        return _select((self._ids, self._lengths), entry[:-1])
 
     def _forget(self) -> None:
-        self._known, self._ids, self._offsets = {}, np.empty(0, "<u4"), np.zeros(1, np.int64)
+        self._known, (self._ids, self._lengths) = pa.array([], pa.string()), _in_a_row([])
+
+
+def _in_a_row(encoded: Iterable[list[int]]) -> Encoded:
+    ids, lengths = [], []
+    for own in encoded:
+        ids += own
+        lengths.append(len(own))
+    return np.array(ids, "<u4"), np.array(lengths, np.int64)
+
+
+def _select(encoded: Encoded, chosen: np.ndarray) -> Encoded:
+    ids, lengths = encoded
+    chosen_lengths = lengths[chosen]
+    return ids[ranges(offsets_of(lengths)[chosen], chosen_lengths)], chosen_lengths
+
+
+def _through_words(texts: pa.Array, encode: Callable[[pa.Array], Encoded]) -> Encoded:
+    """Encode texts by calling ``encode`` on their distinct words."""
+    words, n_words = split_words(texts)
+    ids, lengths = _select(encode(words.dictionary.cast(pa.string())), words.indices.to_numpy())
+    return ids, np.diff(offsets_of(lengths)[offsets_of(n_words)])
+
+
+def _bare(words: pa.Array) -> pa.Array:
+    """Lower-case plain words and set off their closing marks, so that "Word," needs no entry beside "word"."""
+    lowered = pc.ascii_lower(words)
+    set_off = pc.binary_join_element_wise(pc.ascii_rtrim(lowered, _MARKS), pc.utf8_ltrim(lowered, _LETTERS), " ")
+    return pc.if_else(pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$"), set_off, words)
