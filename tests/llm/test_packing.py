@@ -46,7 +46,7 @@ def sequence_lengths(pieces):
 
 def test_a_piece_takes_the_tightest_window_and_the_fullest_makes_room():
     pieces = [Piece(at, 0, length, length, b"") for at, length in enumerate([5, 7, 2, 6, 4, 10])]
-    windows = [([piece.length for piece in content], leftover) for content, leftover in best_fit(pieces, 10, 2)]
+    windows = [([one.length for one in content], leftover) for content, leftover in best_fit(pieces, 10, 2, 1)]
     assert windows == [([7, 2], False), ([6, 4], False), ([10], False), ([5], True)]
 
 
@@ -92,8 +92,17 @@ def test_leftovers_of_many_partitions_are_merged(spark, tokenization, encode):
     assert sequences == [(encode("a b c") * 3, [0, 4, 8])] * 2
 
 
+def test_documents_that_cannot_share_a_sequence_are_cut_to_bound_padding(spark, tokenization, encode):
+    texts = [" ".join(str((at + step) % 10) for step in range(59)) for at in range(50)]
+    pieces = pack_documents(documents(spark, texts), tokenization, capacity=100, open_windows=4).collect()
+    assert sorted(sequence_lengths(pieces).values()) == [100] * 30
+    for doc_id, text in enumerate(texts):
+        own = sorted((piece.start, piece.ids) for piece in pieces if piece.doc_id == doc_id)
+        assert np.frombuffer(b"".join(ids for _, ids in own), "<u4").tolist() == encode(text)
+
+
 def test_odd_rows_are_each_packed_whole(odd, empty, tokenization, encode):
-    pieces = pack_documents(odd, tokenization, capacity=500, open_windows=2).collect()
+    pieces = pack_documents(odd, tokenization, capacity=500, open_windows=2, max_padding=1).collect()
     encoded = [(row[0], encode(row[1])) for row in ODD_ROWS]
     expected = [(doc_id, at, tuple(ids[at : at + 500])) for doc_id, ids in encoded for at in range(0, len(ids), 500)]
     assert Counter((one.doc_id, one.start, tuple(np.frombuffer(one.ids, "<u4"))) for one in pieces) == Counter(expected)

@@ -7,8 +7,7 @@ at the end are shuffled: those of several partitions are packed again together,
 
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import batched, count, pairwise
+from itertools import batched, chain, count, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -23,8 +22,6 @@ from tillcraft.llm.columns import text_or_empty
 from tillcraft.llm.tokens import Encoder, Tokenization
 from tillcraft.sources.scratch import materialize
 
-# A window that is still open at the end is a leftover if more than this share of it is empty.
-LEFTOVER_ROOM = 0.002
 # The leftovers of this many partitions are merged by one task.
 MERGED_PARTITIONS = 16
 
@@ -50,36 +47,42 @@ class Piece(NamedTuple):
     doc_tokens: int
     ids: bytes
 
+    def split(self, length: int) -> tuple["Piece", "Piece"]:
+        """The first ``length`` ids, and the rest."""
+        rest = self._replace(start=self.start + length, length=self.length - length, ids=self.ids[4 * length :])
+        return self._replace(length=length, ids=self.ids[: 4 * length]), rest
+
 
 def pack_documents(
-    docs: DataFrame, tokenization: Tokenization, capacity: int = 4096, open_windows: int = 128
+    docs: DataFrame,
+    tokenization: Tokenization,
+    capacity: int = 4096,
+    open_windows: int = 128,
+    max_padding: float = 0.01,
 ) -> DataFrame:
     """Place every token of every document in a sequence of at most ``capacity`` tokens.
 
     One row per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``ids`` (little-endian unsigned 32-bit),
-    ``sequence_id`` (distinct, not consecutive) and ``offset``, which runs from 0 without gaps. Only documents longer
-    than a sequence are cut: into full sequences and a rest. The packing follows the order of the input's partitions.
-    It is written to the shared folder before leftovers are merged, so a lost executor cannot lose or double a piece.
+    ``sequence_id`` (distinct, not consecutive) and ``offset``, which runs from 0 without gaps. A document is cut only
+    if it is longer than a sequence, or if a sequence would otherwise need more than the share ``max_padding`` of
+    padding; only the last sequence of each merge may need more. The packing follows the order of the input. It is
+    written to the shared folder before leftovers are merged, so a lost executor cannot lose or double a piece.
 
     A null or empty text is its end id alone. Ids are only passed on, so they may be null, and a repeated row is packed
     each time. Among windows that fit equally well the oldest wins. An empty table gives no rows, and other columns
     are ignored.
     """
-    if capacity < 1 or open_windows < 1:
-        raise ValueError("capacity and open_windows must be positive")
+    if capacity < 1 or open_windows < 1 or max_padding < 0:
+        raise ValueError("capacity and open_windows must be positive, and max_padding not negative")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenization.path).read_text(encoding="utf-8"))
-    pack, schema = partial(best_fit, capacity=capacity, open_windows=open_windows), from_arrow_schema(_PIECES)
+    slack, schema = int(max_padding * capacity), from_arrow_schema(_PIECES)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _cut(batches, definition, tokenization, capacity)
-        return _as_batches(pack(pieces), TaskContext.get().partitionId() << _SEQUENCE_BITS)
+        windows = best_fit(_cut(batches, definition, tokenization, capacity), capacity, open_windows, slack)
+        return _as_batches(windows, TaskContext.get().partitionId() << _SEQUENCE_BITS)
 
     def merge(leftovers: pa.Table) -> pa.Table:
-        ordered = leftovers.sort_by([("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")])
-        pieces = [Piece(**row) for row in ordered.select(Piece._fields).to_pylist()]
-        first_id = (2 * leftovers["merger"][0].as_py() + 1) << (_SEQUENCE_BITS - 1)
-        windows = pack(pieces, open_windows=open_windows * MERGED_PARTITIONS)
-        return pa.Table.from_batches(_as_batches(windows, first_id), _PIECES)
+        return _merge(leftovers, capacity, slack)
 
     rows = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     placed = materialize(rows.mapInArrow(pack_partition, schema))
@@ -97,21 +100,42 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def best_fit(pieces: Iterable[Piece], capacity: int, open_windows: int) -> Iterator[tuple[list[Piece], bool]]:
-    """Each window's pieces, in the order in which windows are emitted, and whether the window is a leftover."""
+def best_fit(
+    pieces: Iterable[Piece], capacity: int, open_windows: int, slack: int
+) -> Iterator[tuple[list[Piece], bool]]:
+    """Each window's pieces, in the order in which windows are emitted, and whether the window is a leftover.
+
+    A window that would be emitted with more than ``slack`` room is first filled with the head of the piece in hand.
+    Those that have as much room at the end are the leftovers.
+    """
     windows, age = [], count()  # room, age and pieces of each open window, fullest first
     for piece in pieces:
+        if len(windows) == open_windows and windows[-1][0] < piece.length < capacity:
+            room, _, fullest = windows.pop(0)
+            if room > slack:
+                head, piece = piece.split(room)
+                fullest.append(head)
+            yield fullest, False
         at = bisect_left(windows, (piece.length,))
         room, opened, content = windows.pop(at) if at < len(windows) else (capacity, next(age), [])
         content.append(piece)
         if room == piece.length:
             yield content, False
-            continue
-        if len(windows) == open_windows:
-            yield windows.pop(0)[2], False
-        insort(windows, (room - piece.length, opened, content))
+        else:
+            insort(windows, (room - piece.length, opened, content))
     for room, _, content in windows:
-        yield content, room > LEFTOVER_ROOM * capacity
+        yield content, room > slack
+
+
+def _merge(leftovers: pa.Table, capacity: int, slack: int) -> pa.Table:
+    """Pack by best fit with all windows open, then pour the windows that are still poorly filled into each other."""
+    ordered = leftovers.sort_by([("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")])
+    pieces = [Piece(**row) for row in ordered.select(Piece._fields).to_pylist()]
+    windows = list(best_fit(pieces, capacity, len(pieces), slack))
+    poured = best_fit([piece for content, leftover in windows if leftover for piece in content], capacity, 1, slack)
+    first_id = (2 * leftovers["merger"][0].as_py() + 1) << (_SEQUENCE_BITS - 1)
+    filled = [(content, leftover) for content, leftover in windows if not leftover]
+    return pa.Table.from_batches(_as_batches(chain(filled, poured), first_id), _PIECES)
 
 
 def _cut(
