@@ -26,6 +26,9 @@ from tillcraft.operators.stacking import stack
 BLOCK_BYTES = 4 << 20
 SHARD_KEYS = 1_500_000
 _ROW_BITS = 33
+# Nearly all counts are small, so each takes a byte. This byte stands for the next of the large ones.
+_LARGE = 255
+_COUNTS = "counts binary, large_counts binary"
 
 
 @dataclass(frozen=True)
@@ -71,8 +74,8 @@ class BlockedCorpus:
                     block = _decode(batch.slice(index, 1))
                     yield _parcels(block.first_row, *tally(block), shards)
 
-        asked = self._blocks.mapInArrow(parcels, "block bigint, shard bigint, keys binary, counts binary")
-        answer = "block bigint, shard bigint, counts binary, n_keys bigint, total bigint"
+        asked = self._blocks.mapInArrow(parcels, f"block bigint, shard bigint, keys binary, {_COUNTS}")
+        answer = f"block bigint, shard bigint, {_COUNTS}, n_keys bigint, total bigint"
         return self._store(asked.groupBy("shard").applyInArrow(_answer, answer))
 
     def map(
@@ -83,10 +86,10 @@ class BlockedCorpus:
 
         def with_totals(stored: pa.Table, answers: pa.Table) -> pa.Table:
             answers = answers.sort_by("shard")
-            of_tally = [answers.filter(pc.equal(answers["tally"], tally))["counts"] for tally in range(n_tallies)]
-            return work(_decode(stored), [from_binary_rows(totals, np.int64)[0] for totals in of_tally])
+            totals = [_unpack_counts(answers.filter(pc.field("tally") == tally)) for tally in range(n_tallies)]
+            return work(_decode(stored), totals)
 
-        answers = [one.select("block", "shard", "counts", F.lit(at).alias("tally")) for at, one in enumerate(counts)]
+        answers = [one.drop("n_keys", "total").withColumn("tally", F.lit(at)) for at, one in enumerate(counts)]
         return self._blocks.groupBy("block").cogroup(stack(answers).groupBy("block")).applyInArrow(with_totals, schema)
 
 
@@ -127,7 +130,7 @@ def _parcels(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> p
             "block": np.full(len(starts), block),
             "shard": shard[starts],
             "keys": to_binary_rows(keys, offsets),
-            "counts": to_binary_rows(counts.astype(np.int32), offsets),
+            **_pack_counts(counts, offsets),
         }
     )
 
@@ -135,14 +138,29 @@ def _parcels(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> p
 def _answer(parcels: pa.Table) -> pa.Table:
     keys, offsets = from_binary_rows(parcels["keys"], np.uint64)
     _, key_number = np.unique(keys, return_inverse=True)
-    totals = np.bincount(key_number, from_binary_rows(parcels["counts"], np.int32)[0]).astype(np.int64)
+    totals = np.bincount(key_number, _unpack_counts(parcels)).astype(np.int64)
     on_first_row = np.arange(parcels.num_rows) == 0
     return pa.table(
         {
             "block": parcels["block"],
             "shard": parcels["shard"],
-            "counts": to_binary_rows(totals[key_number], offsets),
+            **_pack_counts(totals[key_number], offsets),
             "n_keys": on_first_row * np.count_nonzero(totals),
             "total": on_first_row * totals.sum(),
         }
     )
+
+
+def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    large = np.flatnonzero(counts >= _LARGE)
+    return {
+        "counts": to_binary_rows(np.minimum(counts, _LARGE).astype(np.uint8), offsets),
+        "large_counts": to_binary_rows(counts[large].astype(np.int64), large.searchsorted(offsets)),
+    }
+
+
+def _unpack_counts(parcels: pa.Table) -> np.ndarray:
+    small = from_binary_rows(parcels["counts"], np.uint8)[0]
+    counts = small.astype(np.int64)
+    counts[small == _LARGE] = from_binary_rows(parcels["large_counts"], np.int64)[0]
+    return counts
