@@ -40,6 +40,28 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
+def stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` for 64-bit hashes, several times faster than the general one.
+
+    Positions ride in the low bits through a plain sort. Hashes that differ in those bits only are put right afterwards.
+    """
+    position_mask = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = hashes & ~position_mask
+    order |= np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order &= position_mask
+    order = order.view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
+def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and each hash's position among them."""
+    order = stable_order(hashes)
+    ordered, number = hashes[order], np.zeros(len(hashes), np.int64)
+    number[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    return ordered[run_starts(ordered)], number
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All positions of several ranges, one range after the other."""
     offsets = offsets_of(lengths)

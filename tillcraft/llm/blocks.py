@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcraft.llm.arrays import from_binary_rows, run_starts, slices, split_words, to_binary_rows
+from tillcraft.llm.arrays import from_binary_rows, numbered, run_starts, slices, split_words, to_binary_rows
 from tillcraft.llm.columns import text_or_empty
 from tillcraft.operators.stacking import stack
 
@@ -137,7 +137,7 @@ def _parcels(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> p
 
 def _answer(parcels: pa.Table) -> pa.Table:
     keys, offsets = from_binary_rows(parcels["keys"], np.uint64)
-    _, key_number = np.unique(keys, return_inverse=True)
+    _, key_number = numbered(keys)
     totals = np.bincount(key_number, _unpack_counts(parcels)).astype(np.int64)
     on_first_row = np.arange(parcels.num_rows) == 0
     return pa.table(

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcraft.llm.arrays import extend_hash, offsets_of, run_starts
+from tillcraft.llm.arrays import extend_hash, numbered, offsets_of, run_starts
 from tillcraft.llm.blocks import Block, BlockedCorpus
 from tillcraft.llm.tables import interim_tables
 from tillcraft.sources.scratch import materialize
@@ -113,7 +113,7 @@ class _Tokens:
         keys = self.hashes
         for _ in range(length - 1):
             keys = extend_hash(self.previous(keys, _START), self.hashes)
-        return np.unique(keys, return_inverse=True)
+        return numbered(keys)
 
     def previous(self, values: np.ndarray, at_start: int) -> np.ndarray:
         """For each token, the value of the token before it in its document."""
@@ -152,7 +152,7 @@ def _estimates(
     bucket = np.zeros(len(all_tokens), np.int64)
     estimates = [np.full(len(all_tokens), 1 / (vocabulary + 1))]
     for length, (count, context) in enumerate(zip(counts, contexts), 1):
-        bucket = np.where(context > 0, length * _OCTAVES + np.frexp(context)[1], bucket)
+        np.maximum(bucket, (context > 0) * np.int32(length * _OCTAVES) + np.frexp(context)[1], out=bucket)
         estimates.append(count / np.maximum(context, 1))
     return bucket, estimates
 
@@ -168,7 +168,8 @@ def _held_out_cells(training: Training, block: Block, totals: list[np.ndarray])
 
     code, estimates = bucket[tokens.trains], [estimate[tokens.trains] for estimate in estimates]
     for estimate in estimates[1:]:
-        code = code * _OCTAVES + np.where(estimate > 0, 2 - np.frexp(estimate)[1], 0)
+        code *= _OCTAVES
+        code += (estimate > 0) * (2 - np.frexp(estimate)[1])
     cells, cell = np.unique(code, return_inverse=True)
     summed = {"tokens": np.ones(len(cell)), **{f"estimate_{at}": values for at, values in enumerate(estimates)}}
     sums = {name: np.bincount(cell, values).astype(float) for name, values in summed.items()}
