@@ -16,7 +16,12 @@ COLUMNS = {
     "pages": ("page_id", "url", "html"),
 }
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark drops a query's shuffle files as it ends, not at some later garbage collection, so a job of several passes needs
+# disk for its largest pass only. Small Arrow batches keep long texts from bloating the memory outside the heap.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000b",
+}
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -28,13 +33,14 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that writes a frame to the cluster's shared folder and reads it back, for this block only.
 
-    Within the block Spark also drops each query's shuffle files when the query ends, rather than at some later
-    garbage collection. A job of several passes then needs disk for its largest pass, not for their sum.
+    Within the block the session is set to spare disk and memory; its own settings are restored afterwards.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
         with Files(spark).temporary_folder(shared_folder(spark)) as folder:
             yield lambda frame: read_parts(spark, [write_part(frame, f"{folder}/{uuid4().hex}")])
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
