@@ -191,6 +191,14 @@ def test_decisions_read_the_position_table_until_the_inventory_is_replaced(spark
     assert stock_table(workspace.world) == "inventory"
 
 
+def test_a_small_delivery_of_snapshots_writes_only_its_own_pairs(spark, make_world, target):
+    source = make_world(inventory=[{"inv_item_sk": item, "inv_quantity_on_hand": 3} for item in range(50)])
+    stream_stock_position(spark, source, target)
+    add_file(source, "inventory", [{"inv_quantity_on_hand": 9, "inv_date_sk": date_key("2026-01-06")}])
+    assert rows(stream_stock_position(spark, source, target).groupBy("on_hand").count()) == [(3, 49), (9, 1)]
+    assert [step.rows(POSITION_TABLE) for step in Workspace(spark, source, target).steps] == [50, 1]
+
+
 def test_decisions_read_snapshots_that_arrive_as_csv_over_the_inventory(spark, make_world, tmp_path, target):
     source = make_world(inventory=[{"inv_quantity_on_hand": 3}, {"inv_item_sk": 2, "inv_quantity_on_hand": 4}])
     (tmp_path / "inbox").mkdir()

@@ -160,7 +160,6 @@ def move_orders(step: Step, orders: DataFrame, decisions: DataFrame) -> DataFram
     took = {route: F.array_contains("routes", route) for route in RELEASE_ORDER.reasons}
     held = took["hold_sales"] | took["hold_ar"]
     departments = {"both": took["hold_sales"] & took["hold_ar"], "Sales": took["hold_sales"], "AR": took["hold_ar"]}
-    held_before = F.lag(held).over(Window.partitionBy(ORDER).orderBy("as_of"))
     waits = took["release_confirmed"] & ~held
 
     def moved(column: str, new_value: Column) -> Column:
@@ -169,13 +168,16 @@ def move_orders(step: Step, orders: DataFrame, decisions: DataFrame) -> DataFram
     moves = (
         orders.select(ORDER, *ORDER_MOVES.columns)
         .join(decisions, ORDER)
-        .withColumn("old_state", F.when(held_before, "held").otherwise(F.col("so_state")))
+        .withColumn("held_before", F.lag(held).over(Window.partitionBy(ORDER).orderBy("as_of")))
+        .withColumn("old_state", F.when(F.col("held_before"), "held").otherwise(F.col("so_state")))
         .withColumn("wanted", F.when(held, "held").otherwise("released"))
         .withColumn("outcome", transition_outcome(ORDER_MOVES.machine, F.col("old_state"), F.col("wanted"), waits))
         .withColumn("new_state", moved("old_state", F.col("wanted")))
         .withColumn("held_for", moved("so_held_for", first_true(departments)))
     )
-    effective = moves.where(takes_effect(F.col("outcome"))).select(ORDER, "new_state", "held_for", "run_id", "as_of")
+    effective = moves.where(takes_effect(F.col("outcome")))
+    effective = effective.where("outcome = 'applied' OR held_before OR held_for IS DISTINCT FROM so_held_for")
+    effective = effective.select(ORDER, "new_state", "held_for", "run_id", "as_of")
     step.move(ORDER_MOVES, effective.toDF(ORDER, *ORDER_MOVES.columns, "run_id", "as_of"))
     step.append(TRANSITIONS, moves.where("outcome = 'applied'")[ORDER, "run_id", "old_state", "new_state", "held_for"])
     return moves

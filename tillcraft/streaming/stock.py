@@ -17,20 +17,26 @@ def stream_stock_position(
 
     The greatest date wins, so late and replayed snapshots change nothing. Jobs that read this target as their world
     take their stock from the position table. Snapshots from a CSV folder are laid over the inventory's own.
+
+    A batch appends only its own pairs. Superseded rows are dropped each time the table has doubled, so the work per
+    snapshot stays constant.
     """
     workspace = Workspace(spark, source, target)
     follows = inventory_paths(workspace.world)
 
     def upsert(step: Step, batch: DataFrame) -> None:
         world = step.world
-        if stock_table(world) == POSITION_TABLE:
-            batch = batch.unionByName(world[POSITION_TABLE])
-        elif pace.csv_folder:
-            batch = batch.unionByName(world["inventory"])
-        step.replace(POSITION_TABLE, newest_snapshots(batch))
-        step.mark(**{POSITION_TABLE: follows})
+        if stock_table(world) != POSITION_TABLE:
+            seeded = batch.unionByName(world["inventory"]) if pace.csv_folder else batch
+            step.replace(POSITION_TABLE, newest_snapshots(seeded))
+            step.mark(**{POSITION_TABLE: follows})
+            return
+        step.append(POSITION_TABLE, newest_snapshots(batch))
+        rewritten, *appended = step.world.parts[POSITION_TABLE]
+        if sum(part.rows for part in appended) >= rewritten.rows:
+            step.replace(POSITION_TABLE, newest_snapshots(step.world[POSITION_TABLE]))
 
     run_stream(workspace, "stock", "inventory", upsert, pace)
-    return workspace.world[POSITION_TABLE].select(
+    return newest_snapshots(workspace.world[POSITION_TABLE]).select(
         *PAIR, F.col("inv_date_sk").alias("date_sk"), or_zero("inv_quantity_on_hand").alias("on_hand")
     )
