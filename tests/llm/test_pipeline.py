@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -38,6 +39,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(token for piece in docs.collect() for token in np.frombuffer(piece.ids, "<u4").tolist()) == expected
 
 
+@pytest.mark.parametrize(
+    ("stage", "expected"),
+    [
+        (corpus_pipeline.drop_near_copies, set(ODD_ROWS)),
+        (corpus_pipeline.redact_secrets, ODD_ROWS),
+    ],
+    ids=["near copies", "secrets"],
+)
+def test_a_later_stage_copes_with_rows_that_the_first_would_drop(spark, odd, stage, expected):
+    assert Counter(map(tuple, stage(spark, odd, "").collect())) == Counter(expected)
+
+
+def test_mixing_and_packing_cope_with_rows_that_the_first_stage_would_drop(spark, odd):
+    mixed = Counter(map(tuple, corpus_pipeline.mix_sources(spark, odd, "").collect()))
+    of_small_leaves = [row for row in ODD_ROWS if row[3] != "books" and row[2:4] != (None, None)]
+    assert Counter(of_small_leaves) <= mixed <= Counter(ODD_ROWS)
+    heads = corpus_pipeline.pack_sequences(spark, odd, "").where("start = 0").collect()
+    assert Counter(piece.doc_id for piece in heads) == Counter(row[0] for row in ODD_ROWS)
+    assert {piece.doc_tokens for piece in heads if piece.doc_id in (1, 2, 3)} == {1}
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, empty, tmp_path):
     empty.write.parquet(str(tmp_path / "documents.parquet"))
     table(spark, [], LABELS).write.parquet(str(tmp_path / "labels.parquet"))

@@ -24,7 +24,7 @@ from tillcraft.sources.scratch import materialize, materialize_counted
 GOOD, ABSTAIN, BAD = 1, 0, -1
 # Shares of fewer words than this mean little, so all labellers abstain.
 MIN_WORDS = 8
-# The driver sees one row per combination of votes, 3 ** MAX_LABELLERS at most.
+# One row per combination of votes is collected, so 3 ** MAX_LABELLERS at most.
 MAX_LABELLERS = 12
 EM_STEPS = 200
 # The scorer is fitted on shards of about this many texts, and their weights are averaged (Mann et al., 2009).

@@ -9,11 +9,11 @@ from tillcraft.llm.tokens import Tokenization
 # The few curated sources weigh far more than their size, and are read up to three times.
 TRAINING_MIXTURE = Mixture(
     weights={
-        "domain": {"web": 0.55, "reference": 0.3, "news": 0.15},
+        "domain": {"web": 0.55, "books": 0.3, "news": 0.15},
         "lang": {"en": 5, "de": 2, "fr": 2, "es": 2},
         "source": {"src0": 4},
     },
-    domains={"src1": "reference", "src2": "reference", "src3": "reference", "src4": "news", "src5": "news"},
+    domains={"src1": "books", "src2": "books", "src3": "books", "src4": "news", "src5": "news"},
     max_epochs=3,
     seed=17,
 )
