@@ -1,6 +1,6 @@
 """Picking rows or values per group. Every map task prunes or pre-aggregates its share before the shuffle."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,19 +22,29 @@ def latest(rows: DataFrame, per: Sequence[str], by: Sequence[str], *, keep_ties:
     return rows.withColumn("_place", place.over(newest_first)).where("_place = 1").drop("_place")
 
 
-def most_frequent(rows: DataFrame, per: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+def most_frequent(
+    rows: DataFrame,
+    per: Sequence[str],
+    values: Mapping[str, Column],
+    alongside: Mapping[str, tuple[Callable[[Column], Column], Column]] | None = None,
+) -> DataFrame:
     """Each group's most frequent non-null value of several same-typed expressions, the lowest on a tie.
 
-    Groups without any value get no row. Values are counted in the shuffle, whereas Spark's ``mode`` holds all the
-    distinct values of a group in the memory of one task.
+    Values are counted in the shuffle, whereas Spark's ``mode`` holds all the distinct values of a group in the memory
+    of one task. ``alongside`` names sums, minimums or maximums to take in the same pass, each with its value. Without
+    any, groups that have no value get no row.
     """
-    votes = F.posexplode(F.array(*values.values())).alias("_which", "_value")
-    tally = rows.select(*per, votes).dropna(subset="_value").groupBy(*per, "_which", "_value").count()
-    standing = F.struct(-F.col("count"), "_value")
+    alongside = alongside or {}
+    votes = rows.select("*", F.posexplode(F.array(*values.values())).alias("_which", "_value"))
+    if not alongside:
+        votes = votes.dropna(subset="_value")
+    partials = [fold(F.when(F.col("_which") == 0, value)).alias(name) for name, (fold, value) in alongside.items()]
+    tally = votes.groupBy(*per, "_which", "_value").agg(F.count("*").alias("count"), *partials)
+    standing = F.when(F.col("_value").isNotNull(), F.struct(-F.col("count"), "_value"))
     winners = [
         F.min(F.when(F.col("_which") == index, standing))["_value"].alias(name) for index, name in enumerate(values)
     ]
-    return tally.groupBy(*per).agg(*winners)
+    return tally.groupBy(*per).agg(*[fold(F.col(name)).alias(name) for name, (fold, _) in alongside.items()], *winners)
 
 
 def discrete_median(rows: DataFrame, per: Sequence[str], value: str, weight: str) -> DataFrame:

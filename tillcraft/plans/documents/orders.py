@@ -43,23 +43,15 @@ def order_headers(world: World, as_of: date) -> DataFrame:
     The lines of an order may disagree or be blank, so customer and warehouse are the most frequent ones, placement
     is the earliest sale date and delivery the latest.
     """
-    sales = shipped_sales(world)
-    parties = most_frequent(
-        sales,
-        SOLD_ORDER,
-        {"customer_sk": F.col("customer_sk"), "order_warehouse_sk": F.when(is_complete(), F.col("warehouse_sk"))},
-    )
-    totals = (
-        with_day(with_day(sales, world, "sold_date"), world, "delivered_date")
-        .groupBy(*SOLD_ORDER)
-        .agg(
-            F.min("sold_date").alias("placed_date"),
-            F.max("delivered_date").alias("delivered_date"),
-            money_sum(F.when(is_complete(), F.col("ext_sales_price"))).alias("order_value"),
-        )
-        .where(F.col("placed_date") <= F.lit(as_of))
-    )
-    orders = totals.join(parties.dropna(), list(SOLD_ORDER))
+    sales = with_day(with_day(shipped_sales(world), world, "sold_date"), world, "delivered_date")
+    parties = {"customer_sk": F.col("customer_sk"), "order_warehouse_sk": F.when(is_complete(), F.col("warehouse_sk"))}
+    totals = {
+        "placed_date": (F.min, F.col("sold_date")),
+        "delivered_date": (F.max, F.col("delivered_date")),
+        "order_value": (money_sum, F.when(is_complete(), F.col("ext_sales_price"))),
+    }
+    orders = most_frequent(sales, SOLD_ORDER, parties, totals)
+    orders = orders.dropna(subset=list(parties)).where(F.col("placed_date") <= F.lit(as_of))
     return orders.withColumn("order_number", document_number()).withColumnRenamed("order_number", "document_number")
 
 

@@ -1,4 +1,4 @@
-"""A Spark session tuned for these jobs. The library itself runs on any session and changes none of its settings."""
+"""A Spark session tuned for these jobs. The library runs on any session, and leaves its settings as they were."""
 
 from collections.abc import Mapping
 

@@ -29,7 +29,7 @@ def turn(instant: Column | str = "as_of", trigger: str = "trigger") -> Column:
 
 
 @dataclass(frozen=True)
-class Rounds:
+class Agenda:
     """A batch's events, and the catch-up runs from ``first_day`` through ``today``, in days since 1970."""
 
     arrivals: Arrivals
@@ -37,7 +37,7 @@ class Rounds:
     today: int
 
     @classmethod
-    def begin(cls, step: Step, arrivals: Arrivals, mark: str) -> "Rounds":
+    def begin(cls, step: Step, arrivals: Arrivals, mark: str) -> "Agenda":
         """The runs that a batch brings about. The very first catch-up is on the day of the first event."""
         if arrivals.clock is None:
             return cls(arrivals, 1, 0)

@@ -16,9 +16,9 @@ from tillcraft.plans.model.terms import Policy
 from tillcraft.sources.scratch import materialize
 from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import Source, Target, World
+from tillcraft.streaming.agenda import Agenda, turn
 from tillcraft.streaming.approvals import with_deadline
 from tillcraft.streaming.events import admit
-from tillcraft.streaming.rounds import Rounds, turn
 from tillcraft.streaming.runner import Pace, run_stream
 
 EVENTS = "order_process_events"
@@ -41,9 +41,9 @@ def order_process_end_to_end(
 
     def advance(step: Step, batch: DataFrame) -> None:
         arrivals = admit(step, batch, EVENTS, ["order_placed", "approval_answered"])
-        rounds = Rounds.begin(step, arrivals, "orders_caught_up_on")
-        _judge(step, rounds, policy)
-        RELEASE_APPROVAL.answer_if_any(step, _closed_confirmations(step.world, rounds, policy), policy)
+        agenda = Agenda.begin(step, arrivals, "orders_caught_up_on")
+        _judge(step, agenda, policy)
+        RELEASE_APPROVAL.answer_if_any(step, _closed_confirmations(step.world, agenda, policy), policy)
 
     run_stream(workspace, "order_process", "event_feed", advance, pace)
     before = workspace.origin["sales_order"].select(ORDER, F.col("so_state").alias("first_state"))
@@ -51,14 +51,14 @@ def order_process_end_to_end(
     return before.join(now, ORDER)
 
 
-def _judge(step: Step, rounds: Rounds, policy: Policy) -> None:
+def _judge(step: Step, agenda: Agenda, policy: Policy) -> None:
     world, routes = step.world, F.sort_array(F.collect_set("route"))
     orders = pending_orders(world).select(ORDER, "so_customer_sk", F.col("so_placed_date").alias("created"))
     past = own_verdicts(world, [RELEASE_ORDER.name], ORDER).join(orders, ORDER, "left_semi")
     past = latest(past.groupBy(ORDER, turn().alias("after")).agg(routes.alias("standing")), [ORDER], ["after"])
     orders = orders.join(past, ORDER, "left").where(~holds(F.array_contains("standing", "release_confirmed")))
     orders = materialize(_with_due_days(materialize(orders), world))
-    if not (docket := rounds.docket("order_placed", orders.withColumnRenamed(ORDER, "event_key"))):
+    if not (docket := agenda.docket("order_placed", orders.withColumnRenamed(ORDER, "event_key"))):
         return
 
     def news(verdicts: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def _with_due_days(orders: DataFrame, world: World) -> DataFrame:
     return timed.select(*orders.columns, days.alias("due_days"))
 
 
-def _closed_confirmations(world: World, rounds: Rounds, policy: Policy) -> DataFrame:
+def _closed_confirmations(world: World, agenda: Agenda, policy: Policy) -> DataFrame:
     """The open confirmations that have been answered or have lapsed by now, as answers for the approval recipe."""
     steps = own_verdicts(world, [RELEASE_ORDER.name, RELEASE_APPROVAL.name], ORDER)
     steps = steps.where(F.col("route").isin("release_confirmed", *RELEASE_APPROVAL.reasons)).groupBy(ORDER)
@@ -98,8 +98,8 @@ def _closed_confirmations(world: World, rounds: Rounds, policy: Policy) -> DataF
     answers = events.union(replies.select("order_number", "replied_at", "choice")).toDF(ORDER, "at", "choice")
     timely = lookup(answers, asked, ORDER, "inner").where("at > asked_at AND (at <= due_at OR due_at IS NULL)")
     first = F.min(F.struct("at", F.col("choice") == "approved", "choice")).alias("first")
-    outcomes = asked.join(timely.where(rounds.has_come("at")).groupBy(ORDER).agg(first), ORDER, "left")
-    closed = outcomes.where(F.col("first").isNotNull() | rounds.arrivals.has_passed(F.col("due_at")))
+    outcomes = asked.join(timely.where(agenda.has_come("at")).groupBy(ORDER).agg(first), ORDER, "left")
+    closed = outcomes.where(F.col("first").isNotNull() | agenda.arrivals.has_passed(F.col("due_at")))
     route, as_of = F.coalesce("first.choice", F.lit("lapsed")), F.coalesce("first.at", "due_at")
     return closed.select(ORDER, route.alias("route"), as_of.alias("as_of"))
 

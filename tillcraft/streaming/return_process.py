@@ -24,8 +24,8 @@ from tillcraft.plans.model.terms import Policy
 from tillcraft.sources.scratch import materialize
 from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import Source, Target, World
+from tillcraft.streaming.agenda import CATCH_UP, Agenda, turn
 from tillcraft.streaming.events import admit
-from tillcraft.streaming.rounds import CATCH_UP, Rounds, turn
 from tillcraft.streaming.runner import Pace, run_stream
 
 LINES = "return_request_line"
@@ -61,19 +61,19 @@ def return_process_end_to_end(
     def advance(step: Step, batch: DataFrame) -> None:
         kinds = [stage.event for stage in (DECIDING, AWAITING, SETTLING)]
         arrivals = admit(step, batch, "return_process_events", kinds)
-        rounds = Rounds.begin(step, arrivals, "returns_caught_up_on")
-        _run_stage(step, rounds, DECIDING, policy)
-        _apply_care_replies(step, rounds, policy)
-        _run_stage(step, rounds, AWAITING, policy)
+        agenda = Agenda.begin(step, arrivals, "returns_caught_up_on")
+        _run_stage(step, agenda, DECIDING, policy)
+        _apply_care_replies(step, agenda, policy)
+        _run_stage(step, agenda, AWAITING, policy)
         # A noticed document changes what a line still waits for, so the runs after it are judged again.
-        while _run_stage(step, rounds, SETTLING, policy):
+        while _run_stage(step, agenda, SETTLING, policy):
             pass
 
     run_stream(workspace, "return_process", "event_feed", advance, pace)
     return _progress(workspace.origin, workspace.world)
 
 
-def _run_stage(step: Step, rounds: Rounds, stage: Stage, policy: Policy) -> bool:
+def _run_stage(step: Step, agenda: Agenda, stage: Stage, policy: Policy) -> bool:
     """Take each line through its runs up to the first that changes anything. Tells whether an obligation changed."""
     world, recipe = step.world, stage.recipe
     own = F.col("recipe") == recipe.name
@@ -84,7 +84,7 @@ def _run_stage(step: Step, rounds: Rounds, stage: Stage, policy: Policy) -> bool
     past = past.agg(F.max(after).alias("after"), F.collect_set(F.when(own, F.col("route"))).alias("taken"))
     lines = lines.join(past, LINE, "left").where(~holds(F.array_contains("taken", "to_customer_care")))
     lines = materialize(stage.with_due_days(lines, world, policy))
-    if not (docket := rounds.docket(stage.event, lines.withColumnRenamed(LINE, "event_key"))):
+    if not (docket := agenda.docket(stage.event, lines.withColumnRenamed(LINE, "event_key"))):
         return False
 
     effective = [rule for rule in recipe.actions if rule.action in ("set_state", "decide_way", *OBLIGATION_ACTIONS)]
@@ -101,13 +101,13 @@ def _run_stage(step: Step, rounds: Rounds, stage: Stage, policy: Policy) -> bool
     return step.rows(OBLIGATION_CHANGES) > before
 
 
-def _apply_care_replies(step: Step, rounds: Rounds, policy: Policy) -> None:
+def _apply_care_replies(step: Step, agenda: Agenda, policy: Policy) -> None:
     world = step.world
     raised = own_verdicts(world, [DECIDE_RETURN.name], LINE).where("route = 'to_customer_care'")
     cases = raised.groupBy(LINE).agg(F.min("as_of").alias("raised_at"))
     cases = cases.join(world.in_states(LINES, DECIDING.states).select(LINE, "rl_customer_sk"), LINE)
     replies = lookup(task_replies(world, "care").withColumnRenamed("line_id", LINE), cases, LINE, "inner")
-    timely = replies.where((F.col("replied_at") > F.col("raised_at")) & rounds.has_come("replied_at"))
+    timely = replies.where((F.col("replied_at") > F.col("raised_at")) & agenda.has_come("replied_at"))
     CARE_DECISION.answer_if_any(step, first_choices(timely), policy)
 
 
