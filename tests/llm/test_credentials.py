@@ -79,3 +79,23 @@ def test_odd_rows_stay_as_they_are(odd, empty):
     result = redact_credentials(odd).collect()
     assert [(row[:5], row.findings, row.row) for row in result] == [(row, [], "extra") for row in ODD_ROWS]
     assert redact_credentials(empty).collect() == []
+
+
+def test_private_keys_are_masked_with_headers_and_with_escaped_line_breaks(spark):
+    bodies = {
+        "RSA PRIVATE KEY": "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n" + "bWFk\n" * 5000 + "dXA=",
+        "PGP PRIVATE KEY BLOCK": "Version: made up (1.0)\n\nbWFk\n=dXA",
+        "PRIVATE KEY": r"\nbWFk\ndXA=\n",
+    }
+    armoured = "-----BEGIN {0}-----{1}-----END {0}-----".format
+    harmless = [armoured("PUBLIC KEY", "bWFk"), "-----BEGIN PRIVATE KEY----- starts a key. " * 5000]
+    texts = [*map(armoured, bodies, bodies.values()), *harmless]
+    redacted = [row.text for row in redact_credentials(documents(spark, texts)).collect()]
+    assert redacted == [armoured(kind, "[REDACTED]") for kind in bodies] + harmless
+
+
+def test_a_long_list_of_secrets_is_masked_and_all_between_them_stays(spark):
+    line = "\ufeff🙂 file {} {}".format
+    text = "".join(line(at, f"{at:032x}") for at in range(40_000)) + "\ufffe end"
+    (redacted,) = redact_credentials(documents(spark, [text])).select("text").collect()
+    assert redacted.text == "".join(line(at, "[REDACTED]") for at in range(40_000)) + "\ufffe end"

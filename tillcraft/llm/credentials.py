@@ -60,7 +60,8 @@ DETECTORS = (
     Detector(
         "private_key",
         SECRET,
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])(?=\s*-----END)",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----\s*+"
+        r"((?:\s*+(?:[\w+/=\\:,.()]++|-(?!----)))++)(?=\s*+-----END)",
         cues=("PRIVATE KEY",),
     ),
     Detector("url_password", SECRET, r"://[^\s:/@]++:([^\s/@]++)(?=@)", cues=("://",)),
@@ -106,6 +107,7 @@ DETECTORS = (
 
 _SCOPE_BREAK = Detector("blank_line", "break", r"(\n[ \t\r]*+\n)")
 _PARTS = "array<struct<start: bigint, rank: int, end: bigint, kind: string, role: string, weak: boolean>>"
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def find_credentials(docs: DataFrame, reach: int = 200, detectors: Sequence[Detector] = DETECTORS) -> DataFrame:
@@ -141,18 +143,28 @@ def redact_credentials(
     """
     text, findings = F.col("text"), F.col("findings")
 
-    def masked(covered: Column) -> Column:
+    def masked(wide: Column, covered: Column) -> Column:
         def lead_in(finding: Column, at: Column) -> Column:
             resume = F.coalesce(F.get(covered, at - 1), F.lit(0))
-            between = F.substring(text, resume + 1, finding["start"] - resume)
+            between = _code_points(wide, resume, finding["start"])
             return F.when((at == 0) | (finding["start"] > resume), F.concat(between, F.lit(mask)))
 
-        return F.concat(F.concat_ws("", F.transform(findings, lead_in)), F.substr(text, F.array_max(covered) + 1))
+        rest = _code_points(wide, F.array_max(covered), F.length(text))
+        return F.concat(F.concat_ws("", F.transform(findings, lead_in)), rest)
 
-    redacted = F.when(F.size(findings) > 0, let(scan(findings["end"], F.greatest), masked)).otherwise(text)
+    def of_wide_text(wide: Column) -> Column:
+        return let(scan(findings["end"], F.greatest), lambda covered: masked(wide, covered))
+
+    redacted = F.when(F.size(findings) > 0, let(F.encode(text, "UTF-32"), of_wide_text)).otherwise(text)
     return find_credentials(docs, reach, detectors).withColumn("text", redacted)
 
 
+def _code_points(wide: Column, start: Column, end: Column) -> Column:
+    """A part of a text in UTF-32, where it is found at once. A string is read from its start for every substring."""
+    # Decoding swallows one leading byte order mark, which must not be the text's own.
+    return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+
+
 def _parts_of(text: Column, ranked: Sequence[tuple[int, Detector]]) -> Column:
     none = F.array().cast(_PARTS)
     found = []
