@@ -52,8 +52,14 @@ def test_the_subsequence_is_common_and_longest(own, other):
         ('<form><div class="has-sidebar"><main><p>text</main></div></form><form><p>Name</form>', ["text"]),
         ("</div></p>text<a href='x", ["text"]),
         ("<div>" * 5000 + "deep<script>never closed", ["deep"]),
+        (f"<p>&#{'9' * 5000}; &#{'0' * 5000}233; &#{'0' * 5000};", ["\ufffd é \ufffd"]),
+        ("<form><h1>Title</h1><p>text</p><div class=ad>buy</div></form>", ["Title", "text"]),
+        ("<div class=content-sidebar-wrap><h1>Title</h1><p>text<div class=sidebar>see also", ["Title", "text"]),
+        ('<article class="post comments-open"><h2>Title</h2><p>text<article class=comment>me too', ["Title", "text"]),
+        ("<div class=page-header><h1>Site</h1><p>A very long motto</div><p>text", ["text"]),
+        ("<form><h1>Log in</h1><p>Name</form><p>longer text", ["longer text"]),
     ],
-    ids=range(7),
+    ids=range(13),
 )
 def test_markup_becomes_lines(markup, lines):
     assert [line.text for line in Page(markup).lines] == lines
@@ -89,6 +95,13 @@ def test_an_article_loses_its_template_and_keeps_a_chance_repeat(spark):
     assert result == [f"Title {at}\n{prose(at)}\nSaying {at // 2}" for at in range(4)]
 
 
+def test_articles_that_open_alike_keep_their_opening(spark):
+    texts = [["Story", prose(0, 10), prose(at + 1)] for at in range(9)]
+    page = "<title>Story</title><article><h1>{}</h1><p>{}<p>{}</p><div>Tell a friend</div></article>".format
+    result = extract(spark, [(f"http://a.example/{at}", page(*lines)) for at, lines in enumerate(texts)])
+    assert result == ["\n".join(lines) for lines in texts]
+
+
 def test_without_marks_the_text_around_the_headline_stays(spark):
     def page(at):
         menu = f"<div><a href=/>Home</a> <a href=/{at}>Topic {at}</a></div>"

@@ -48,7 +48,7 @@ def extract_main_text(pages: DataFrame, neighbours: int = 6) -> DataFrame:
     of its host: those whose paths share the longest prefix with its own, ties going to the closer in path order.
     Copies of the page itself are no evidence of a template and are passed over. A line goes if half of the neighbours
     share it. As articles may share a paragraph by chance, the headline and lines set like the page's body go only
-    if all do, and from a declared article only if there is a full set of them.
+    if all do, and from a declared article only if there is a full set of them, none under its own heading.
 
     Null or empty HTML gives an empty text. A page with a null URL, or alone on its host, is cleaned by its markup only.
     Pages of any length are read whole. Repeated rows stay and get equal texts, ids play no part, and an empty table
@@ -164,7 +164,7 @@ def _nearest(pages: Sequence[dict], at: int, reach: int) -> list[dict]:
 
 def _dropped_lines(page: dict, nearest: Sequence[dict], neighbours: int) -> list[bool]:
     lengths = page["lengths"]
-    sharers, witnesses = [0] * len(lengths), 0
+    sharers, witnesses, namesakes = [0] * len(lengths), 0, 0
     for other in nearest:
         shared = common_subsequence(page["hashes"], other["hashes"])
         same_heading = page["heading"] is not None and page["heading"] == other["heading"]
@@ -173,6 +173,7 @@ def _dropped_lines(page: dict, nearest: Sequence[dict], neighbours: int) -> list
         for at in shared:
             sharers[at] += 1
         witnesses += 1
+        namesakes += same_heading
         if witnesses == neighbours:
             break
 
@@ -180,7 +181,7 @@ def _dropped_lines(page: dict, nearest: Sequence[dict], neighbours: int) -> list
     for path, length, n_sharers in zip(page["paths"], lengths, sharers):
         own_text[path] += length * (n_sharers == 0)
     body = max(own_text, key=own_text.get, default=None)
-    body_quorum = neighbours if page["marked"] else witnesses
+    body_quorum = neighbours + namesakes if page["marked"] else witnesses
     dropped = [
         n_sharers > 0 and n_sharers >= (body_quorum if path == body or at == page["headline"] else witnesses / 2)
         for at, (path, n_sharers) in enumerate(zip(page["paths"], sharers))

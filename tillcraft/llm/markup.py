@@ -17,6 +17,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits are enough to lie beyond all code points, and Python refuses to read a number of thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _BLANKS = re.compile(r"[ \t-\r]{2,}|[\t-\r]")
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -46,14 +48,20 @@ _CHROME_NAMES = set(
 )
 # A class that starts like this describes its element's content or state, as in "has-sidebar" or "tag-cookies".
 _QUALIFIERS = {"category", "has", "is", "no", "tag", "with", "without"}
+# So does an article's class that ends like this, as in "comments-open".
+_STATES = {"closed", "disabled", "enabled", "free", "open"}
+# Beside these, a chrome name may tell the layout of a wrapper, as in "content-sidebar-wrap".
+_LAYOUT_NAMES = {"article", "content", "entry", "layout", "main", "page", "post", "wrap", "wrapper"}
+_PAGE_HEAD_NAMES = {"banner", "header", "masthead", "navbar", "topbar"}
 
 
 @dataclass(slots=True, eq=False)
 class Element:
     """An element, with a hash of the ``path`` of blocks down to it, and the ``article`` and ``main`` that it is in.
 
-    It is ``chrome`` if it or an ancestor is declared so. It is ``suspect`` if only a name or a form suggests that,
-    which is withdrawn when the page's main content turns up inside.
+    It is ``chrome`` if it or an ancestor is declared so. Its ``suspect`` is the nearest of them for which only a name
+    or a form suggests that, which is withdrawn when the page's main content turns up inside. Forms and elements named
+    for their layout ``may_wrap`` a whole page.
     """
 
     tag: str
@@ -63,7 +71,8 @@ class Element:
     main: "Element | None" = None
     in_link: bool = False
     chrome: bool = False
-    suspect: bool = False
+    suspect: "Element | None" = None
+    may_wrap: bool = False
 
 
 class Line(NamedTuple):
@@ -96,12 +105,13 @@ class Page:
                 self.title = self.title or raw_text
         self._text(html[position:])
         self._break_line()
-        self.lines = [line for line in self._lines if not line.block.suspect]
+        believed = None, _wrapper(self._lines)
+        self.lines = [line for line in self._lines if line.block.suspect in believed]
 
     def _text(self, raw: str) -> None:
         element = self._open[-1]
-        if not element.chrome and element.suspect == self._blocks[-1].suspect:
-            self._pieces.append(unescape(raw))
+        if not element.chrome and element.suspect is self._blocks[-1].suspect:
+            self._pieces.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
             self._linked += len(self._pieces[-1]) * element.in_link
 
     def _break_line(self) -> None:
@@ -144,6 +154,17 @@ class Page:
                 return
 
 
+def _wrapper(lines: list[Line]) -> Element | None:
+    """The suspect that holds the page's headline and more prose than lies outside all suspects, if there is one."""
+    headlined = [line.block.suspect for line in lines if line.block.tag == "h1"]
+    if None in headlined:
+        return None
+    prose = Counter()
+    for line in lines:
+        prose[line.block.suspect] += len(line.text) * (line.block.tag != "h1" and not line.all_links)
+    return max([None, *[suspect for suspect in headlined if suspect.may_wrap]], key=prose.__getitem__)
+
+
 def _classify(element: Element, attributes: str) -> None:
     """Note what an element's tag and attributes say about it."""
     tag = element.tag
@@ -159,9 +180,12 @@ def _classify(element: Element, attributes: str) -> None:
         own_id = "" if tag in ("h1", "h2", "h3", "h4", "h5", "h6") else given.get("id", "")
         for name in f"{given.get('class', '')} {own_id}".split():
             parts = [part.lower() for part in _NAME_PART.findall(name)]
-            names.update(parts if parts and parts[0] not in _QUALIFIERS else ())
+            if parts and parts[0] not in _QUALIFIERS and not (tag == "article" and parts[-1] in _STATES):
+                names.update(parts)
     page_header = "header" in names and not (element.article or element.main)
-    element.suspect |= tag == "form" or page_header or not names.isdisjoint(_CHROME_NAMES)
+    if tag == "form" or page_header or not names.isdisjoint(_CHROME_NAMES):
+        element.suspect = element
+        element.may_wrap = (tag == "form" or not names.isdisjoint(_LAYOUT_NAMES)) and names.isdisjoint(_PAGE_HEAD_NAMES)
 
     if tag == "article" or role == "article":
         element.article = element
@@ -169,4 +193,4 @@ def _classify(element: Element, attributes: str) -> None:
         element.main = element
     if element.main is element or (tag == "h1" and element.article):
         while element and element.suspect:
-            element.suspect, element = False, element.parent
+            element.suspect, element = None, element.parent
