@@ -1,9 +1,11 @@
-"""Longest common subsequences in linear memory (Hirschberg, 1975)."""
+"""Longest common subsequences in linear memory (Hirschberg, 1975), on bit vectors (Crochemore et al., 2001)."""
 
 from collections.abc import Sequence
 
 import numpy as np
 
+from tillcraft.llm.arrays import offsets_of
+
 
 def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
     """The ascending positions in ``own`` of a longest subsequence that ``other`` has too."""
@@ -29,7 +31,10 @@ def _align(left: np.ndarray, right: np.ndarray, offset: int) -> list[int]:
 
 def _lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The length of the longest common subsequence of ``left`` and each prefix of ``right``."""
-    row = np.zeros(len(right) + 1, np.int32)
+    # A bit of `level` is set where one more element of `right` does not lengthen the subsequence.
+    everywhere = level = (1 << len(right)) - 1
     for value in left:
-        np.maximum.accumulate(np.where(right == value, row[:-1] + 1, row[1:]), out=row[1:])
-    return row
+        matches = level & int.from_bytes(np.packbits(right == value, bitorder="little").tobytes(), "little")
+        level = ((level + matches) | (level - matches)) & everywhere
+    rises = np.frombuffer((level ^ everywhere).to_bytes(len(right) // 8 + 1, "little"), np.uint8)
+    return offsets_of(np.unpackbits(rises, count=len(right), bitorder="little"))
