@@ -3,12 +3,16 @@
 Exploding a corpus into one row per n-gram, counting, and joining the counts back shuffles dozens of bytes per word
 three times, and the join is as skewed as language is. Here documents are stored in blocks of a few megabytes. Each
 block tallies its own n-grams and sends one parcel of hashes to each shard of the hash space; a shard adds up its
-parcels and answers each with the totals alone, in the order asked. However frequent an n-gram is, it reaches its
-shard once per block. N-grams are told apart by 64-bit hashes.
+parcels and answers each with the totals alone, in the order asked. N-grams are told apart by 64-bit hashes.
+
+A shard serves one team of blocks. Where there are several teams, it passes its sums on to shards of narrower ranges
+that serve a team of teams, and hands their answers down. So however large the corpus and however frequent an n-gram,
+a task holds one team's parcels at most, and parcels do not dwindle to single keys.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +23,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcraft.llm.arrays import from_binary_rows, numbered, run_starts, slices, split_words, to_binary_rows
+from tillcraft.llm.arrays import from_binary_rows, numbered, offsets_of, run_starts, slices, split_words, to_binary_rows
 from tillcraft.llm.columns import text_or_empty
 from tillcraft.operators.stacking import stack
 
 BLOCK_BYTES = 4 << 20
 SHARD_KEYS = 1_500_000
+# About this many senders share a set of shards: one level of teams serves 64 GB of text, and two serve a petabyte.
+TEAM_SIZE = 16_384
 _ROW_BITS = 33
 # Nearly all counts are small, so each takes a byte. This byte stands for the next of the large ones.
 _LARGE = 255
-_COUNTS = "counts binary, large_counts binary"
+_PARCELS = "sender bigint, shard bigint, keys binary, counts binary, large_counts binary"
+_ANSWERS = "sender bigint, shard bigint, counts binary, large_counts binary, n_keys bigint, total bigint"
 
 
 @dataclass(frozen=True)
@@ -59,24 +66,25 @@ class BlockedCorpus:
         layout = "n_tokens bigint, lengths array<bigint>, vocabulary binary, words binary"
         self._store = store
         self._blocks = store(rows.mapInArrow(_encode, f"block bigint, tags array<{rows.dtypes[0][1]}>, {layout}"))
-        self._shards = (self._blocks.agg(F.sum("n_tokens")).first()[0] or 0) // SHARD_KEYS + 1
+        n_blocks, n_tokens = self._blocks.agg(F.count("*"), F.sum("n_tokens")).first()
+        self._teams = max(ceil(n_blocks / TEAM_SIZE), 1)
+        self._shards = (n_tokens or 0) // (self._teams * SHARD_KEYS) + 1
 
     def count(self, tally: Tally) -> DataFrame:
         """Add up the tallies of all blocks, for :meth:`map`.
 
         The result's column ``n_keys`` sums to the number of keys with a positive count, ``total`` to all counts.
         """
-        shards = self._shards
+        teams, shards = self._teams, self._shards
 
         def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for index in range(batch.num_rows):
                     block = _decode(batch.slice(index, 1))
-                    yield _parcels(block.first_row, *tally(block), shards)
+                    team = xxhash.xxh3_64_intdigest(block.first_row.to_bytes(8)) % teams
+                    yield _parcels(block.first_row, *tally(block), team, shards)
 
-        asked = self._blocks.mapInArrow(parcels, f"block bigint, shard bigint, keys binary, {_COUNTS}")
-        answer = f"block bigint, shard bigint, {_COUNTS}, n_keys bigint, total bigint"
-        return self._store(asked.groupBy("shard").applyInArrow(_answer, answer))
+        return self._answers(self._blocks.mapInArrow(parcels, _PARCELS), teams, shards)
 
     def map(
         self, counts: Sequence[DataFrame], work: Callable[[Block, list[np.ndarray]], pa.Table], schema: str
@@ -90,7 +98,23 @@ class BlockedCorpus:
             return work(_decode(stored), totals)
 
         answers = [one.drop("n_keys", "total").withColumn("tally", F.lit(at)) for at, one in enumerate(counts)]
-        return self._blocks.groupBy("block").cogroup(stack(answers).groupBy("block")).applyInArrow(with_totals, schema)
+        return self._blocks.groupBy("block").cogroup(stack(answers).groupBy("sender")).applyInArrow(with_totals, schema)
+
+    def _answers(self, asked: DataFrame, teams: int, shards: int) -> DataFrame:
+        """The corpus totals for the parcels that each of ``teams`` has sent to its own ``shards``."""
+        by_shard = asked.groupBy("shard")
+        if teams == 1:
+            return self._store(by_shard.applyInArrow(_answer, _ANSWERS))
+        upper_teams = ceil(teams / TEAM_SIZE)
+        upper_shards = shards * ceil(teams / upper_teams)
+
+        def pass_on(parcels: pa.Table) -> pa.Table:
+            shard = parcels["shard"][0].as_py()
+            keys, _, sums = _add_up(parcels)
+            return pa.Table.from_batches([_parcels(shard, keys, sums, shard // shards % upper_teams, upper_shards)])
+
+        from_above = self._answers(by_shard.applyInArrow(pass_on, _PARCELS), upper_teams, upper_shards)
+        return self._store(by_shard.cogroup(from_above.groupBy("sender")).applyInArrow(_hand_down, _ANSWERS))
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,33 +144,48 @@ def _decode(stored: pa.Table | pa.RecordBatch) -> Block:
     return Block(stored["block"][0].as_py(), stored["tags"][0].values, stored["lengths"][0].values.to_numpy(), words)
 
 
-def _parcels(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Shards are ranges of keys, so answers put together in shard order are in key order again."""
+def _parcels(sender: int, keys: np.ndarray, counts: np.ndarray, team: int, shards: int) -> pa.RecordBatch:
+    """A team's shards are ranges of keys, so answers put together in shard order are in key order again."""
     shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
     starts = run_starts(shard)
     offsets = np.append(starts, len(keys))
     return pa.record_batch(
         {
-            "block": np.full(len(starts), block),
-            "shard": shard[starts],
+            "sender": np.full(len(starts), sender),
+            "shard": team * shards + shard[starts],
             "keys": to_binary_rows(keys, offsets),
             **_pack_counts(counts, offsets),
         }
     )
 
 
+def _add_up(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, the position among them of each key asked for, and their summed counts."""
+    keys, key_number = numbered(from_binary_rows(parcels["keys"], np.uint64)[0])
+    return keys, key_number, np.bincount(key_number, _unpack_counts(parcels)).astype(np.int64)
+
+
 def _answer(parcels: pa.Table) -> pa.Table:
-    keys, offsets = from_binary_rows(parcels["keys"], np.uint64)
-    _, key_number = numbered(keys)
-    totals = np.bincount(key_number, _unpack_counts(parcels)).astype(np.int64)
+    _, key_number, totals = _add_up(parcels)
+    return _replies(parcels, totals[key_number], np.count_nonzero(totals), totals.sum())
+
+
+def _hand_down(parcels: pa.Table, answers: pa.Table) -> pa.Table:
+    _, key_number, _ = _add_up(parcels)
+    totals = _unpack_counts(answers.sort_by("shard"))
+    return _replies(parcels, totals[key_number], pc.sum(answers["n_keys"]).as_py(), pc.sum(answers["total"]).as_py())
+
+
+def _replies(parcels: pa.Table, totals: np.ndarray, n_keys: int, total: int) -> pa.Table:
+    offsets = offsets_of(pc.binary_length(parcels["keys"]).to_numpy() // 8)
     on_first_row = np.arange(parcels.num_rows) == 0
     return pa.table(
         {
-            "block": parcels["block"],
+            "sender": parcels["sender"],
             "shard": parcels["shard"],
-            **_pack_counts(totals[key_number], offsets),
-            "n_keys": on_first_row * np.count_nonzero(totals),
-            "total": on_first_row * totals.sum(),
+            **_pack_counts(totals, offsets),
+            "n_keys": on_first_row * n_keys,
+            "total": on_first_row * total,
         }
     )
 
