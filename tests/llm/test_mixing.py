@@ -32,6 +32,15 @@ def test_budgets(spark, sizes, budgets):
     assert result == dict(zip(LEAVES, budgets))
 
 
+def test_a_family_that_spans_several_ranges_is_filled_to_one_level(spark):
+    docs = table(spark, [(at, None, "en", f"site{at}", at) for at in range(1, 3001)], DOCUMENTS)
+    supplies_up_to_level = sum(min(at, 1700) for at in range(1, 3001))
+    mixture = Mixture(total_tokens=supplies_up_to_level + 77, max_epochs=1)
+    budgets = mixture_budgets(docs, mixture, F.col("n_chars")).collect()
+    assert Counter(row.budget - min(row.tokens, 1700) for row in budgets) == {0: 2923, 1: 77}
+    assert all(row.budget <= row.tokens for row in budgets)
+
+
 def test_each_leaf_reads_a_prefix_of_its_seeded_epochs(spark):
     rows = [(at, "w " * (1 + at % 7), "en", "big" if at % 5 else "small", None) for at in range(200)]
     docs, mixture = table(spark, rows, DOCUMENTS), Mixture(total_tokens=801, max_epochs=3, seed=4)

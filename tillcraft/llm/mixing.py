@@ -9,8 +9,9 @@ possible. Each leaf then reads seeded shuffles of its documents, epoch after epo
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import chain
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcraft.llm.columns import WORD, count_matches, text_or_empty, unwrap, wrap
@@ -20,6 +21,9 @@ from tillcraft.sources.scratch import materialize
 
 LEVELS = ("domain", "lang", "source")
 
+# Weights are counted in whole parts of their level's largest, so that their sums do not depend on the order of adding.
+_WEIGHT_PARTS = 10**9
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -95,13 +99,19 @@ def _mapped(key: Column, values: Mapping, default: str | float) -> Column:
     return F.coalesce(F.try_element_at(F.create_map(*map(F.lit, chain(*values.items()))), key), F.lit(default))
 
 
+def _weight(value: Column, weights: Mapping[str, float]) -> Column:
+    parts_per_unit = _WEIGHT_PARTS / max([1, *weights.values()])
+    parts = {name: ceil(weight * parts_per_unit) for name, weight in weights.items()}
+    return _mapped(value, parts, ceil(parts_per_unit))
+
+
 def _allocate(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     """Each ``leaf`` with its ``tokens`` and its ``budget``. The tree stays in Spark, as sources may be millions."""
     leaves = materialize(sizes.groupBy("leaf").agg(F.sum("tokens").alias("tokens")))
     budget = mixture.total_tokens
     if budget is None:
         budget = round(mixture.corpus_share * (leaves.agg(F.sum("tokens")).first()[0] or 0))
-    weights = [_mapped(F.col("leaf")[level], mixture.weights.get(level, {}), 1.0) for level in LEVELS]
+    weights = [_weight(F.col("leaf")[level], mixture.weights.get(level, {})) for level in LEVELS]
     supply = F.when(F.least(*weights) > 0, F.col("tokens") * mixture.max_epochs).otherwise(0)
     path = F.array(*[F.col("leaf")[level] for level in LEVELS])
 
@@ -117,19 +127,27 @@ def _allocate(sizes: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _share_out(nodes: DataFrame) -> DataFrame:
-    """Split each parent's budget so that children get their whole supply or the same tokens per weight, if fewer."""
+    """Split each parent's budget so that children get their whole supply or the same tokens per weight, if fewer.
+
+    Children are taken scarcest first, in ranges that split a large family.
+    """
     supply, weight, budget = F.col("supply"), F.col("weight"), F.col("parent_budget")
-    scarcest_first = Window.partitionBy("parent").orderBy(supply / weight, "node")
-    family = scarcest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = scarcest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = {"supply_so_far": supply, "weight_so_far": weight}
+    nodes = running(nodes, ["parent"], [supply / weight, "node"], sums=so_far, totals={"family_weight": weight})
+    supply_so_far, weight_so_far, family_weight = map(F.col, [*so_far, "family_weight"])
 
     # A child runs dry if the budget suffices to drain it and all scarcer ones, and to serve the rest at its rate.
-    later_weight = F.sum(weight).over(family) - F.sum(weight).over(so_far)
-    nodes = nodes.withColumn("dry", F.sum(supply).over(so_far) + later_weight * supply / weight <= budget)
-    rest = budget - F.sum(F.when(F.col("dry"), supply).otherwise(0)).over(family)
-    open_weight = F.sum(F.when(~F.col("dry"), weight))
-    # Rounding the running total, not each share, makes the shares add up exactly.
-    nodes = nodes.withColumn("through", F.round(rest * (open_weight.over(so_far) / open_weight.over(family))))
-    own = F.col("through") - F.coalesce(F.lag("through").over(scarcest_first), F.lit(0))
-    granted = F.when(F.col("dry"), supply).otherwise(F.least(own.cast("bigint"), supply))
-    return nodes.select("node", granted.alias("budget"))
+    dry = supply_so_far + (family_weight - weight_so_far) * (supply / weight) <= budget
+    drained = nodes.groupBy("parent").agg(
+        F.max(F.when(dry, supply_so_far).otherwise(0)).alias("dry_supply"),
+        F.max(F.when(dry, weight_so_far).otherwise(0)).alias("dry_weight"),
+    )
+    dry_supply, dry_weight = F.col("dry_supply"), F.col("dry_weight")
+
+    def shared_through(running_weight: Column) -> Column:
+        # Rounding the running total, not each share, makes the shares add up exactly.
+        return F.round((budget - dry_supply) * ((running_weight - dry_weight) / (family_weight - dry_weight)))
+
+    own = (shared_through(weight_so_far) - shared_through(weight_so_far - weight)).cast("bigint")
+    granted = F.when(supply_so_far <= dry_supply, supply).otherwise(F.least(own, supply))
+    return lookup(nodes, drained, "parent").select("node", granted.alias("budget"))
