@@ -71,6 +71,17 @@ def test_a_later_load_writes_only_its_new_verdicts(spark, make_world, target):
     assert Workspace(spark, source, target).steps[-1].rows("verdict_history") == 1
 
 
+def test_a_retry_rewrites_only_the_load_that_it_supersedes(spark, make_world, target):
+    source = make_world(run_ledger=[verdict("settle", n, "closed") for n in range(50)])
+    for entry_id, day in ((98, "2026-01-03"), (99, "2026-01-04")):
+        add_file(source, "run_ledger", [verdict("settle", 77, "closed", entry_id=entry_id, written_at=instant(day))])
+        history = record_verdicts(spark, source, target)
+        assert rows(history, "entry_id") == [(n,) for n in [*range(1, 51), entry_id]]
+    workspace = Workspace(spark, source, target)
+    assert workspace.steps[0].appended["verdict_history"][0] in workspace.world.parts["verdict_history"]
+    assert sum(part.rows for part in workspace.steps[-1].appended["verdict_history"]) == 1
+
+
 def test_a_payment_that_has_arrived_opens_as_fulfilled(spark, make_world):
     routes = [(1, "money_received"), (1, "credit_note_issued"), (2, "credit_note_issued")]
     source = make_world(run_ledger=[verdict("settle", *taken) for taken in routes])

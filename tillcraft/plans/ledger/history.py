@@ -10,6 +10,7 @@ from tillcraft.operators.ranking import latest
 from tillcraft.operators.stacking import first_true
 from tillcraft.plans.ledger.entries import entries, verdicts
 from tillcraft.plans.quality.reconcile import differences
+from tillcraft.sources.parts import part_name
 from tillcraft.sources.scratch import materialize
 from tillcraft.sources.workspace import Workspace
 from tillcraft.sources.world import Source, Target, World
@@ -57,7 +58,7 @@ def merge_verdicts(workspace: Workspace, load: DataFrame, step_name: str) -> Non
     """Upsert verdict entries into the history; the latest write wins. Those without subject or route are quarantined.
 
     The outcome depends neither on the order of the loads nor on how often each is merged. Only the load's range of
-    runs is searched, and new verdicts are appended; the history is rewritten only if a retry supersedes a stored row.
+    runs is searched, and new verdicts are appended; a retry rewrites only the earlier load that it supersedes.
     """
     world, key, extent = workspace.world, list(HISTORY_KEY), Observation()
     load = load.select(*key, "entry_id", "recipe", "as_of", "written_at", "reason")
@@ -65,19 +66,19 @@ def merge_verdicts(workspace: Workspace, load: DataFrame, step_name: str) -> Non
     newest = latest(load.where(usable), key, ["written_at", "entry_id"])
     news = materialize(newest.observe(extent, F.min("run_id"), F.max("run_id"), F.max(F.unix_seconds("written_at"))))
     first_run, last_run, reached = extent.get.values()
-    rejected, supersedes = load.where(~usable).distinct(), False
+    rejected, overtaken = load.where(~usable).distinct(), []
     if HISTORY in world:
         version = F.struct("written_at", "entry_id")
         stored = world[HISTORY].where(F.col("run_id").between(F.lit(first_run), F.lit(last_run)))
-        compared = news.join(stored.select(*key, version.alias("stored")), key, "left")
+        compared = news.join(stored.select(*key, version.alias("stored"), part_name().alias("part")), key, "left")
         news = materialize(compared.where(~holds(version <= F.col("stored"))))
-        supersedes = not news.where("stored IS NOT NULL").isEmpty()
+        overtaken = [row.part for row in news.select("part").dropna().distinct().collect()]  # one per load at most
         rejected = rejected.join(world[QUARANTINE], "entry_id", "left_anti").select(load.columns)
 
     step = workspace.step(step_name)
-    if supersedes:
-        step.replace(HISTORY, world[HISTORY].join(news, key, "left_anti"))
-    step.append(HISTORY, news.drop("stored"))
+    if overtaken:
+        step.append(HISTORY, step.withdraw(HISTORY, overtaken).join(news, key, "left_anti"))
+    step.append(HISTORY, news.drop("stored", "part"))
     step.append(QUARANTINE, rejected)
     step.mark(**{HIGH_WATER_MARK: max(reached or 0, world.marks.get(HIGH_WATER_MARK, 0))})
     step.publish()

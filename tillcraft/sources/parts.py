@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillcraft.operators.stacking import stack
@@ -22,6 +22,16 @@ class Part:
     rows: int | None = None
     partition_by: str | None = None
 
+    @property
+    def name(self) -> str:
+        """The last step of the path."""
+        return self.path.rsplit("/", 1)[-1]
+
+
+def part_name() -> Column:
+    """The :attr:`Part.name` of the published part that a row was read from. Select it before any join or shuffle."""
+    return F.regexp_extract(F.input_file_name(), f".*/({WRITE_ID}=[^/]+)/", 1)
+
 
 def write_part(frame: DataFrame, path: str, partition_by: str | None = None) -> Part:
     """Write a frame to a folder that must not exist yet, counting its rows on the way."""

@@ -181,6 +181,12 @@ class Step:
         parts = self._record.appended.setdefault(table, [])
         self._writes.start(lambda: parts.append(write_part(rows, path, partition_by)))
 
+    def withdraw(self, table: str, names: Sequence[str]) -> DataFrame:
+        """Take the named parts out of a table and give their rows, so that a correction need not rewrite the rest."""
+        parts = self._workspace.world.parts[table]
+        self._record.replaced[table] = [part for part in parts if part.name not in names]
+        return read_parts(self._workspace.spark, [part for part in parts if part.name in names])
+
     def move(self, moves: Moves, rows: DataFrame) -> None:
         """Append moves, each with its key, new values and ``as_of``. They supersede those of all earlier appends."""
         earlier = self._workspace.world.parts.get(moves.table, []) + self._record.appended.get(moves.table, [])
