@@ -1,6 +1,7 @@
 """The log of a workspace: one small JSON file per finished step. A table exists once a record names it."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from typing import Any
@@ -8,6 +9,9 @@ from typing import Any
 from tillcraft.sources.files import Files
 from tillcraft.sources.parts import Part
 
+# A stream leaves a record per batch, and an object store takes tens of milliseconds for each.
+LOG_READERS = 16
+
 
 @dataclass
 class StepRecord:
@@ -40,8 +44,9 @@ def as_logged(value: Any) -> Any:
 
 def read_log(files: Files, root: str) -> list[StepRecord]:
     """All records below ``root``, oldest first; none for a folder that is no workspace."""
-    names = [name for name in files.names(f"{root}/_steps") if name.endswith(".json")]
-    return [_decode(files.read_text(f"{root}/_steps/{name}")) for name in names]
+    paths = [f"{root}/_steps/{name}" for name in files.names(f"{root}/_steps") if name.endswith(".json")]
+    with ThreadPoolExecutor(LOG_READERS) as readers:
+        return [_decode(text) for text in readers.map(files.read_text, paths)]
 
 
 def write_record(files: Files, root: str, number: int, record: StepRecord) -> StepRecord:
