@@ -102,6 +102,13 @@ def test_articles_that_open_alike_keep_their_opening(spark):
     assert result == ["\n".join(lines) for lines in texts]
 
 
+def test_a_short_article_keeps_a_paragraph_that_many_neighbours_quote(spark):
+    texts = [[f"A rather long headline {at}", f"Brief {at}", "Saying" if at % 4 else f"End {at}"] for at in range(9)]
+    page = "<article><h1>{}</h1><p>{}<p>{}</p><div>Tell a friend</div></article>".format
+    result = extract(spark, [(f"http://a.example/{at}", page(*lines)) for at, lines in enumerate(texts)])
+    assert result == ["\n".join(lines) for lines in texts]
+
+
 def test_without_marks_the_text_around_the_headline_stays(spark):
     def page(at):
         menu = f"<div><a href=/>Home</a> <a href=/{at}>Topic {at}</a></div>"

@@ -178,8 +178,10 @@ def _dropped_lines(page: dict, nearest: Sequence[dict], neighbours: int) -> list
             break
 
     own_text = Counter()
-    for path, length, n_sharers in zip(page["paths"], lengths, sharers):
-        own_text[path] += length * (n_sharers == 0)
+    for at, (path, n_sharers) in enumerate(zip(page["paths"], sharers)):
+        # A short article's headline may outweigh its paragraphs, but tells nothing of how they are set.
+        if not (page["marked"] and at == page["headline"]):
+            own_text[path] += lengths[at] * (n_sharers == 0)
     body = max(own_text, key=own_text.get, default=None)
     body_quorum = neighbours + namesakes if page["marked"] else witnesses
     dropped = [
