@@ -109,14 +109,23 @@ def test_a_short_article_keeps_a_paragraph_that_many_neighbours_quote(spark):
     assert result == ["\n".join(lines) for lines in texts]
 
 
-def test_without_marks_the_text_around_the_headline_stays(spark):
+def test_without_marks_only_menus_and_shared_lines_go(spark):
     def page(at):
         menu = f"<div><a href=/>Home</a> <a href=/{at}>Topic {at}</a></div>"
         story = f"<div><h1>Title {at}</h1><p>{prose(at)}</div>"
         return f"{menu}<div>{story}<div>Offer {at}</div></div><div>{prose(99, 300)}"
 
     result = extract(spark, [(f"http://a.example/{at}", page(at)) for at in range(3)])
-    assert result == [f"Title {at}\n{prose(at)}" for at in range(3)]
+    assert result == [f"Title {at}\n{prose(at)}\nOffer {at}" for at in range(3)]
+
+
+@pytest.mark.parametrize("wrapper", ["main", "div"])
+def test_every_section_stays_without_an_article_element(spark, wrapper):
+    texts = [[f"Title {at}", prose(at, 120), f"Part {at}", prose(at + 10, 80)] for at in range(4)]
+    sections = "<section><h1>{}</h1><p>{}</p></section><section><h2>{}</h2><p>{}</p></section>".format
+    urls = ["http://alone.example/", *[f"http://a.example/{at}" for at in range(3)]]
+    pages = [(url, f"<{wrapper}>{sections(*lines)}</{wrapper}>") for url, lines in zip(urls, texts)]
+    assert extract(spark, pages) == ["\n".join(lines) for lines in texts]
 
 
 def test_the_sample_pages_give_exactly_their_articles(spark, small):

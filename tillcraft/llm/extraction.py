@@ -36,7 +36,7 @@ _OUTLINE = pa.struct(
         "headline": pa.int32(),
         "marked": pa.bool_(),
         "hashes": pa.list_(pa.int64()),
-        **dict.fromkeys(("lengths", "paths", "rings"), pa.list_(pa.int32())),
+        **dict.fromkeys(("lengths", "paths"), pa.list_(pa.int32())),
     }
 )
 
@@ -50,6 +50,9 @@ def extract_main_text(pages: DataFrame, neighbours: int = 6) -> DataFrame:
     share it. As articles may share a paragraph by chance, the headline and lines set like the page's body go only
     if all do, and from a declared article only if there is a full set of them, none under its own heading.
 
+    A line that no neighbour shares goes only for its markup: it is declared chrome, lies outside the page's own
+    ``article`` or ``main`` element, or is a menu of links.
+
     Null or empty HTML gives an empty text. A page with a null URL, or alone on its host, is cleaned by its markup only.
     Pages of any length are read whole. Repeated rows stay and get equal texts, ids play no part, and an empty table
     stays empty. Other columns are kept, except an earlier ``text``.
@@ -95,7 +98,6 @@ def _describe(page: Page) -> dict:
         "hashes": [xxhash.xxh3_64_intdigest(text) >> 1 for text in texts],
         "lengths": [len(line.text) for line in lines],
         "paths": [path_numbers.setdefault(line.block.path, len(path_numbers)) for line in lines],
-        "rings": _rings(lines, headline) if headline and not marked else [0] * len(lines),
     }
     return {"digest": xxhash.xxh3_128_digest(repr(outline).encode()), "outline": outline, "lines": texts}
 
@@ -121,20 +123,6 @@ def _article_lines(lines: list[Line]) -> tuple[list[Line], bool]:
     return [line for line in in_main or unlinked if not line.all_links or line.block.tag in ("p", "h1")], False
 
 
-def _rings(lines: list[Line], headline: Line) -> list[int]:
-    """For each line, how many elements above the headline the first one is that holds both."""
-    ring_of, element = {}, headline.block
-    while element:
-        ring_of[element], element = len(ring_of), element.parent
-    for line in lines:
-        climbed, element = [], line.block
-        while element not in ring_of:
-            climbed.append(element)
-            element = element.parent
-        ring_of.update(dict.fromkeys(climbed, ring_of[element]))
-    return [ring_of[line.block] for line in lines]
-
-
 def _difference(outlines: DataFrame, neighbours: int) -> DataFrame:
     """The ``host`` and ``digest`` of the pages that lose lines, with a mask of the ``dropped`` ones."""
     ranked = number_rows(outlines, ["host", "path", "digest"], "rank", start=0)
@@ -184,20 +172,7 @@ def _dropped_lines(page: dict, nearest: Sequence[dict], neighbours: int) -> list
             own_text[path] += lengths[at] * (n_sharers == 0)
     body = max(own_text, key=own_text.get, default=None)
     body_quorum = neighbours + namesakes if page["marked"] else witnesses
-    dropped = [
+    return [
         n_sharers > 0 and n_sharers >= (body_quorum if path == body or at == page["headline"] else witnesses / 2)
         for at, (path, n_sharers) in enumerate(zip(page["paths"], sharers))
     ]
-    last_ring = _article_ring(page, dropped)
-    return [shared or ring > last_ring for shared, ring in zip(dropped, page["rings"])]
-
-
-def _article_ring(page: dict, dropped: Sequence[bool]) -> int:
-    """The smallest element around the headline that holds half of the text that differencing has left."""
-    left = sorted((ring, length) for ring, length, gone in zip(page["rings"], page["lengths"], dropped) if not gone)
-    missing = sum(length for ring, length in left if ring) / 2
-    for ring, length in left:
-        missing -= length * (ring > 0)
-        if missing <= 0:
-            return ring
-    return 0
