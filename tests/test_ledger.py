@@ -71,6 +71,24 @@ def test_a_later_load_writes_only_its_new_verdicts(spark, make_world, target):
     assert Workspace(spark, source, target).steps[-1].rows("verdict_history") == 1
 
 
+def test_verdicts_are_loaded_however_late_they_arrive(spark, make_world, target):
+    source = make_world(run_ledger=[verdict("settle", 1, "closed", written_at=instant("2040-01-01"))])
+    record_verdicts(spark, source, target)
+    late = [
+        verdict("settle", 2, "closed", entry_id=2, written_at=instant("2025-12-27")),
+        verdict("settle", 3, "closed", entry_id=3, written_at=instant("2024-01-01")),
+        verdict("settle", 4, "closed", entry_id=4, written_at=instant("2026-01-06")),
+        verdict("settle", 5, "closed", entry_id=5, written_at=None),
+        verdict("settle", 6, None, entry_id=6, written_at=instant("2025-12-27")),
+    ]
+    add_file(source, "run_ledger", late)
+    for written in (4, 0):
+        assert rows(record_verdicts(spark, source, target), "entry_id") == [(n,) for n in range(1, 6)]
+        workspace = Workspace(spark, source, target)
+        assert rows(workspace.world["verdict_quarantine"], "entry_id") == [(6,)]
+        assert workspace.steps[-1].rows("verdict_history") == written
+
+
 def test_a_retry_rewrites_only_the_load_that_it_supersedes(spark, make_world, target):
     source = make_world(run_ledger=[verdict("settle", n, "closed") for n in range(50)])
     for entry_id, day in ((98, "2026-01-03"), (99, "2026-01-04")):

@@ -1,6 +1,6 @@
 """The history of verdicts: keeping it free of retries, reading its current state, comparing and digesting it."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ from tillcraft.sources.world import Source, Target, World
 
 HISTORY = "verdict_history"
 QUARANTINE = "verdict_quarantine"
-HIGH_WATER_MARK = "verdicts_loaded_through"
 HISTORY_KEY = ("run_id", "subject", "route")
 
 # The role that hears about each route.
@@ -36,21 +35,19 @@ def record_verdicts(
     target: Target = None,
     *,
     cutover: datetime = datetime(2026, 1, 1, tzinfo=UTC),
-    overlap_days: int = 7,
 ) -> DataFrame:
     """Load the ledger's verdicts into ``verdict_history``, which has one row per run, subject and route, and return it.
 
-    What was written before ``cutover`` is loaded once. Every run then loads the entries from the newest one loaded so
-    far, starting ``overlap_days`` early so as to catch those that reached the ledger late.
+    What was written before ``cutover`` is the first load. Every run then loads all entries that the history does not
+    hold, whatever their ``written_at``, since an entry may reach the ledger any time after it was written.
     """
     workspace = Workspace(spark, source, target)
     written, written_at = entries(workspace.world, "verdict"), F.col("written_at")
     backfill = f"verdicts_before/{cutover.isoformat()}"
     if not workspace.finished(backfill):
         merge_verdicts(workspace, written.where(written_at < F.lit(cutover)), backfill)
-    reached = max(cutover, datetime.fromtimestamp(workspace.world.marks[HIGH_WATER_MARK], UTC))
-    recent = written.where(written_at >= F.lit(reached - timedelta(days=overlap_days)))
-    merge_verdicts(workspace, recent, "recent_verdicts")
+    unmerged = written.join(workspace.world[HISTORY], ["entry_id", "written_at", *HISTORY_KEY], "left_anti")
+    merge_verdicts(workspace, unmerged, "recent_verdicts")
     return workspace.world[HISTORY]
 
 
@@ -64,8 +61,8 @@ def merge_verdicts(workspace: Workspace, load: DataFrame, step_name: str) -> Non
     load = load.select(*key, "entry_id", "recipe", "as_of", "written_at", "reason")
     usable = F.col("subject").isNotNull() & F.col("route").isNotNull()
     newest = latest(load.where(usable), key, ["written_at", "entry_id"])
-    news = materialize(newest.observe(extent, F.min("run_id"), F.max("run_id"), F.max(F.unix_seconds("written_at"))))
-    first_run, last_run, reached = extent.get.values()
+    news = materialize(newest.observe(extent, F.min("run_id"), F.max("run_id")))
+    first_run, last_run = extent.get.values()
     rejected, overtaken = load.where(~usable).distinct(), []
     if HISTORY in world:
         version = F.struct("written_at", "entry_id")
@@ -73,14 +70,13 @@ def merge_verdicts(workspace: Workspace, load: DataFrame, step_name: str) -> Non
         compared = news.join(stored.select(*key, version.alias("stored"), part_name().alias("part")), key, "left")
         news = materialize(compared.where(~holds(version <= F.col("stored"))))
         overtaken = [row.part for row in news.select("part").dropna().distinct().collect()]  # one per load at most
-        rejected = rejected.join(world[QUARANTINE], "entry_id", "left_anti").select(load.columns)
+        rejected = rejected.subtract(world[QUARANTINE])
 
     step = workspace.step(step_name)
     if overtaken:
         step.append(HISTORY, step.withdraw(HISTORY, overtaken).join(news, key, "left_anti"))
     step.append(HISTORY, news.drop("stored", "part"))
     step.append(QUARANTINE, rejected)
-    step.mark(**{HIGH_WATER_MARK: max(reached or 0, world.marks.get(HIGH_WATER_MARK, 0))})
     step.publish()
 
 
