@@ -119,7 +119,8 @@ def test_the_battery_exports_every_report_and_a_rerun_supersedes_them(spark, tin
     first = Workspace(spark, tiny, target)
     assert ("report", "recon_hygiene", 9) in rows(recon_battery(spark, tiny, target, only="recon_hygiene"))
     second = Workspace(spark, tiny, target)
-    assert first.export_folder("recon_hygiene") in second.unused_folders()
+    assert first.export_folder("recon_hygiene") != second.export_folder("recon_hygiene")
+    assert second.files.exists(first.export_folder("recon_hygiene"))
     assert first.export_folder("category_revenue") == second.export_folder("category_revenue")
     with pytest.raises(Refused):
         recon_battery(spark, tiny, only="weather")

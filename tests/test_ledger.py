@@ -89,7 +89,7 @@ def test_verdicts_are_loaded_however_late_they_arrive(spark, make_world, target)
         assert workspace.steps[-1].rows("verdict_history") == written
 
 
-def test_a_retry_rewrites_only_the_load_that_it_supersedes(spark, make_world, target):
+def test_a_retry_leaves_the_first_load_in_place(spark, make_world, target):
     source = make_world(run_ledger=[verdict("settle", n, "closed") for n in range(50)])
     for entry_id, day in ((98, "2026-01-03"), (99, "2026-01-04")):
         add_file(source, "run_ledger", [verdict("settle", 77, "closed", entry_id=entry_id, written_at=instant(day))])
@@ -100,6 +100,17 @@ def test_a_retry_rewrites_only_the_load_that_it_supersedes(spark, make_world, ta
     assert sum(part.rows for part in workspace.steps[-1].appended["verdict_history"]) == 1
 
 
+def test_a_retry_is_appended_and_readers_see_only_the_newest(spark, make_world, target):
+    source = make_world(run_ledger=[verdict("settle", n, "closed") for n in range(50)])
+    record_verdicts(spark, source, target)
+    add_file(source, "run_ledger", [verdict("settle", 0, "closed", entry_id=51, written_at=instant("2026-01-03"))])
+    history = record_verdicts(spark, source, target)
+    assert rows(history, "entry_id") == [(n,) for n in range(2, 52)]
+    assert same_rows(World.open(spark, target)["verdict_history"], history)
+    step = Workspace(spark, source, target).steps[-1]
+    assert (step.rows("verdict_history"), list(step.replaced)) == (1, [])
+
+
 def test_a_payment_that_has_arrived_opens_as_fulfilled(spark, make_world):
     routes = [(1, "money_received"), (1, "credit_note_issued"), (2, "credit_note_issued")]
     source = make_world(run_ledger=[verdict("settle", *taken) for taken in routes])

@@ -46,8 +46,8 @@ def test_a_step_publishes_all_of_its_tables_or_none(spark, tiny, target):
         publish(workspace, "bad", a=spark.range(2), b=spark.range(1).selectExpr("int(raise_error('lost')) AS x"))
     world = World.open(spark, target)
     assert world["a"].count() == 1 and "b" not in world
-    assert world.parts["a"][0].path not in workspace.unused_folders()
-    assert any("/tables/a/" in folder for folder in workspace.unused_folders())
+    assert world.parts["a"] == workspace.finished("good").replaced["a"]
+    assert len(workspace.files.names(f"{workspace.root}/tables/a")) == 2
 
 
 def test_tasks_that_fail_midway_and_are_retried_count_and_number_each_row_once(spark, tiny, target):
@@ -83,7 +83,7 @@ def test_the_second_of_two_writers_fails(spark, tiny, target):
         second.step("b").publish()
 
 
-def test_partitioned_appends_read_as_one_table_and_compact(spark, tiny, target):
+def test_partitioned_appends_read_as_one_table_and_can_be_replaced(spark, tiny, target):
     workspace = Workspace(spark, tiny, target)
     for start, end in ((0, 4), (4, 4), (4, 6)):
         step = workspace.step("more")
@@ -91,7 +91,9 @@ def test_partitioned_appends_read_as_one_table_and_compact(spark, tiny, target):
         step.publish()
     expected = [(n, n % 3 or None) for n in range(6)]
     assert rows(workspace.world["numbers"]) == expected
-    workspace.compact("numbers")
+    step = workspace.step("rewrite")
+    step.replace("numbers", workspace.world["numbers"], "part")
+    step.publish()
     assert len(workspace.world.parts["numbers"]) == 1
     assert rows(World.open(spark, target)["numbers"]) == expected
 

@@ -187,7 +187,9 @@ def test_decisions_read_the_position_table_until_the_inventory_is_replaced(spark
     pair = spark.sql("SELECT 1L AS item, 1L AS warehouse")
     assert stock_table(workspace.world) == POSITION_TABLE
     assert rows(with_stock(pair, workspace.world, "item", "warehouse", "stock")) == [(1, 1, 3)]
-    workspace.compact("inventory")
+    step = workspace.step("rewrite")
+    step.replace("inventory", workspace.world["inventory"])
+    step.publish()
     assert stock_table(workspace.world) == "inventory"
 
 

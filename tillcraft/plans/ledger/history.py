@@ -10,14 +10,13 @@ from tillcraft.operators.ranking import latest
 from tillcraft.operators.stacking import first_true
 from tillcraft.plans.ledger.entries import entries, verdicts
 from tillcraft.plans.quality.reconcile import differences
-from tillcraft.sources.parts import part_name
 from tillcraft.sources.scratch import materialize
 from tillcraft.sources.workspace import Workspace
-from tillcraft.sources.world import Source, Target, World
+from tillcraft.sources.world import VERSIONED, Source, Target, World
 
 HISTORY = "verdict_history"
 QUARANTINE = "verdict_quarantine"
-HISTORY_KEY = ("run_id", "subject", "route")
+HISTORY_KEY, HISTORY_VERSION = VERSIONED[HISTORY]
 
 # The role that hears about each route.
 RECIPIENTS = {
@@ -55,27 +54,24 @@ def merge_verdicts(workspace: Workspace, load: DataFrame, step_name: str) -> Non
     """Upsert verdict entries into the history; the latest write wins. Those without subject or route are quarantined.
 
     The outcome depends neither on the order of the loads nor on how often each is merged. Only the load's range of
-    runs is searched, and new verdicts are appended; a retry rewrites only the earlier load that it supersedes.
+    runs is searched. New and retried verdicts are appended, and readers of the history get each key's newest.
     """
     world, key, extent = workspace.world, list(HISTORY_KEY), Observation()
     load = load.select(*key, "entry_id", "recipe", "as_of", "written_at", "reason")
     usable = F.col("subject").isNotNull() & F.col("route").isNotNull()
-    newest = latest(load.where(usable), key, ["written_at", "entry_id"])
+    newest = latest(load.where(usable), key, HISTORY_VERSION)
     news = materialize(newest.observe(extent, F.min("run_id"), F.max("run_id")))
     first_run, last_run = extent.get.values()
-    rejected, overtaken = load.where(~usable).distinct(), []
+    rejected = load.where(~usable).distinct()
     if HISTORY in world:
-        version = F.struct("written_at", "entry_id")
+        version = F.struct(*HISTORY_VERSION)
         stored = world[HISTORY].where(F.col("run_id").between(F.lit(first_run), F.lit(last_run)))
-        compared = news.join(stored.select(*key, version.alias("stored"), part_name().alias("part")), key, "left")
-        news = materialize(compared.where(~holds(version <= F.col("stored"))))
-        overtaken = [row.part for row in news.select("part").dropna().distinct().collect()]  # one per load at most
+        compared = news.join(stored.select(*key, version.alias("stored")), key, "left")
+        news = compared.where(~holds(version <= F.col("stored"))).drop("stored")
         rejected = rejected.subtract(world[QUARANTINE])
 
     step = workspace.step(step_name)
-    if overtaken:
-        step.append(HISTORY, step.withdraw(HISTORY, overtaken).join(news, key, "left_anti"))
-    step.append(HISTORY, news.drop("stored", "part"))
+    step.append(HISTORY, news)
     step.append(QUARANTINE, rejected)
     step.publish()
 

@@ -96,28 +96,6 @@ class Workspace:
         """Void all steps, so that the workspace shows its source again. No file is removed."""
         self.commit(StepRecord("reset", self.origin.location, resets=True))
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table that has grown by many small appends as one part with files of a healthy size."""
-        parts = self.world.parts[table]
-        layouts = {part.partition_by for part in parts}
-        partition_by = layouts.pop() if len(layouts) == 1 else None
-        rows = read_parts(self.spark, parts) if partition_by else self.world[table]
-        step = self.step("compact", table=table)
-        step.replace(table, rows.hint("rebalance", *filter(None, [partition_by])), partition_by)
-        step.publish()
-
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded tables, superseded exports and failed attempts, for a retention job to remove.
-
-        Ask only while no job is running. The staged tables of a stopped job are not listed, as it can resume.
-        """
-        in_use = {part.path for parts in [*self.world.parts.values(), self._exports().values()] for part in parts}
-        attempts = [name for name in self.files.names(f"{self.root}/staging") if int(name) <= len(self._log)]
-        staged = [f"staging/{attempt}/tables" for attempt in attempts]
-        areas = [f"{self.root}/{area}" for area in ("tables", "exports", *staged)]
-        homes = [f"{area}/{name}" for area in areas for name in self.files.names(area)]
-        return [path for home in homes for name in self.files.names(home) if (path := f"{home}/{name}") not in in_use]
-
     def export_folder(self, name: str) -> str:
         """The folder with the current CSV files of an export."""
         return self._exports()[name].path
@@ -181,12 +159,6 @@ class Step:
         parts = self._record.appended.setdefault(table, [])
         self._writes.start(lambda: parts.append(write_part(rows, path, partition_by)))
 
-    def withdraw(self, table: str, names: Sequence[str]) -> DataFrame:
-        """Take the named parts out of a table and give their rows, so that a correction need not rewrite the rest."""
-        parts = self._workspace.world.parts[table]
-        self._record.replaced[table] = [part for part in parts if part.name not in names]
-        return read_parts(self._workspace.spark, [part for part in parts if part.name in names])
-
     def move(self, moves: Moves, rows: DataFrame) -> None:
         """Append moves, each with its key, new values and ``as_of``. They supersede those of all earlier appends."""
         earlier = self._workspace.world.parts.get(moves.table, []) + self._record.appended.get(moves.table, [])

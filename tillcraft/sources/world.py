@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcraft.operators.ranking import latest
 from tillcraft.operators.transitions import leading_to
 from tillcraft.sources.files import Files
 from tillcraft.sources.moves import MOVES
@@ -21,6 +22,8 @@ from tillcraft.sources.step_log import StepRecord, read_log, since_last_reset
 SMALL_TABLE_BYTES = 8 << 20
 # A key and a few short labels are at most about one part in this many of a dimension.
 NARROW_SHARE = 8
+# Tables to which corrections are appended, each with its key and the columns by which a key's newest row is picked.
+VERSIONED = {"verdict_history": (("run_id", "subject", "route"), ("written_at", "entry_id"))}
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,8 @@ class World:
         return table in self.frames or table in self.parts
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self._moved(table, self.unmoved(table))
+        rows = self._moved(table, self.unmoved(table))
+        return latest(rows, *VERSIONED[table]) if table in VERSIONED else rows
 
     def unmoved(self, table: str) -> DataFrame:
         """A table as it is stored, without the moves that decisions have made on its rows since."""
