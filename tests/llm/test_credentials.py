@@ -41,6 +41,21 @@ def test_weak_candidates_are_reported_only_beside_their_complement(spark):
         assert [(one.kind, row.text[one.start : one.end], one.linked) for one in row.findings] == cases[row.text]
 
 
+def test_named_parts_link_over_their_whole_paragraph_and_no_further(spark):
+    # A made-up configuration block.
+    settings = "\n" + "retries = 3\n" * 500
+    cases = {
+        f"user=alice{settings}pwd=hunter22": f"user=[REDACTED]{settings}pwd=[REDACTED]",
+        f"pwd=hunter22{settings}host=db.example": f"pwd=[REDACTED]{settings}host=[REDACTED]",
+        f"user=alice{settings}password=hunter22": f"user=[REDACTED]{settings}password=[REDACTED]",
+        f"{ACCESS}{settings}pwd=hunter22": f"[REDACTED]{settings}pwd=[REDACTED]",
+    }
+    unlinked = [f"user=alice{settings}\npwd=hunter22", f"user=alice{settings}{RANDOM}"]
+    result = redact_credentials(documents(spark, [*cases, *unlinked])).collect()
+    assert [[one.linked for one in row.findings] for row in result] == [[True, True]] * 4 + [[]] * 2
+    assert [row.text for row in result] == [*cases.values(), *unlinked]
+
+
 def test_the_report_equals_brute_force_without_python_or_shuffles(spark, tmp_path):
     rng = random.Random(0)
     bits = ["ToKen", "secret", "api_key", "paſſword", "=", ": ", '"', " ", "\n\n", "é🙂", "abc"]

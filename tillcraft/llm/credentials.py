@@ -3,8 +3,8 @@
 A credential is often several values: who (an access identifier), the secret itself, and where (an endpoint). Some are
 unmistakable alone. Others, such as a user name or a random-looking string, are everywhere in ordinary text, and mean
 something only beside their complement. Such weak candidates are reported only if an interval join finds a
-complementary part close by in the same scope, a paragraph. Scopes never span documents, so the join is a sort and
-sweep inside each row: nothing is shuffled, and n candidates cost n log n steps rather than a comparison of all pairs.
+complementary part in the same scope, a paragraph. Scopes never span documents, so the join is a sort and sweep inside
+each row: nothing is shuffled, and n candidates cost n log n steps rather than a comparison of all pairs.
 """
 
 from collections.abc import Sequence
@@ -25,7 +25,8 @@ class Detector:
     """One kind of part. The only group of the Java ``pattern`` is the part, and ends the match.
 
     Matches are leftmost and do not overlap; those whose part is shorter than ``min_length`` are dropped. If there are
-    ``cues``, every match contains one of these strings, and texts without any are not searched.
+    ``cues``, every match contains one of these strings, and texts without any are not searched. A ``nameless`` part has
+    no name, prefix or URL to say what it is, so only its nearness to a complement speaks for it.
     """
 
     kind: str
@@ -34,6 +35,7 @@ class Detector:
     weak: bool = False
     min_length: int = 1
     cues: tuple[str, ...] = ()
+    nameless: bool = False
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -77,6 +79,7 @@ DETECTORS = (
         SECRET,
         r"(?<![\w+/.~-])(?=[\w+/-]{20})(?=[\w+/-]*\d)(?=[\w+/-]*[A-Z])(?=[\w+/-]*[a-z])([\w+/-]++={0,2})",
         weak=True,
+        nameless=True,
     ),
     Detector("session_access", IDENTIFIER, rf"{_ALONE}(ASIA[A-Z0-9]{{16}})(?![A-Z0-9])", weak=True, cues=("ASIA",)),
     Detector(
@@ -106,7 +109,9 @@ DETECTORS = (
 )
 
 _SCOPE_BREAK = Detector("blank_line", "break", r"(\n[ \t\r]*+\n)")
-_PARTS = "array<struct<start: bigint, rank: int, end: bigint, kind: string, role: string, weak: boolean>>"
+_PARTS = (
+    "array<struct<start: bigint, rank: int, end: bigint, kind: string, role: string, weak: boolean, nameless: boolean>>"
+)
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
@@ -115,7 +120,8 @@ def find_credentials(docs: DataFrame, reach: int = 200, detectors: Sequence[Dete
 
     Positions are code points from 0, the end exclusive, and cover the value without the name that it is assigned to.
     Findings are ordered by start, ties by the order of ``detectors``, and those of different kinds may overlap. A
-    secret and an identifier or endpoint are ``linked`` if at most ``reach`` code points and no blank line lie between.
+    secret and an identifier or endpoint are ``linked`` if no blank line lies between, however long the paragraph is.
+    Only if one of them is nameless, as a bare random string is, must they also be within ``reach`` code points.
 
     Rows are scanned one by one, so repeated rows stay, ids play no part and an empty table stays empty. Null and empty
     texts have no findings. Other columns are kept, except an earlier ``findings``.
@@ -180,7 +186,7 @@ def _matches(text: Column, rank: int, detector: Detector) -> Column:
     strides = F.zip_with(F.split(text, detector.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
 
     def part(end: Column, value: Column) -> Column:
-        described = map(F.lit, (detector.kind, detector.role, detector.weak))
+        described = map(F.lit, (detector.kind, detector.role, detector.weak, detector.nameless))
         return F.struct(end - F.length(value), F.lit(rank), end, *described)
 
     parts = F.zip_with(scan(strides, add), values, part).cast(_PARTS)
@@ -195,18 +201,28 @@ def _reported(parts: Column, reach: int) -> Column:
         start, end = (part[side] + scope * (reach + 1) for side in ("start", "end"))
         return F.struct(start.alias("start"), end.alias("end"), part["role"].alias("role"))
 
-    def linked(intervals: Column) -> Column:
-        of_secrets = _interval_join(intervals, [SECRET], [IDENTIFIER, ENDPOINT], reach)
-        of_others = _interval_join(intervals, [IDENTIFIER, ENDPOINT], [SECRET], reach)
+    def whole_scope(part: Column, scope: Column) -> Column:
+        # All named parts of a scope stand on one point, so that they meet at any distance.
+        point = F.when(~part["nameless"], scope)
+        return F.struct(point.alias("start"), point.alias("end"), part["role"].alias("role"))
+
+    def joined(intervals: Column, gap: int) -> Column:
+        of_secrets = _interval_join(intervals, [SECRET], [IDENTIFIER, ENDPOINT], gap)
+        of_others = _interval_join(intervals, [IDENTIFIER, ENDPOINT], [SECRET], gap)
         return F.zip_with(of_secrets, of_others, lambda secret, other: secret | other)
 
+    def linked(scopes: Column) -> Column:
+        by_nearness = let(F.zip_with(parts, scopes, interval), lambda intervals: joined(intervals, reach))
+        by_name = let(F.zip_with(parts, scopes, whole_scope), lambda points: joined(points, 0))
+        return F.zip_with(by_nearness, by_name, lambda near, named: near | named)
+
     def finding(part: Column, has_partner: Column) -> Column:
         fields = [part[name].alias(name) for name in ("kind", "role", "start", "end")]
         wanted = has_partner | (~part["weak"] & (part["role"] != _SCOPE_BREAK.role))
         return F.when(wanted, F.struct(*fields, has_partner.alias("linked")))
 
     scopes = scan(F.transform(parts, lambda part: (part["role"] == _SCOPE_BREAK.role).cast("bigint")), add)
-    findings = F.zip_with(parts, let(F.zip_with(parts, scopes, interval), linked), finding)
+    findings = F.zip_with(parts, let(scopes, linked), finding)
     return F.filter(findings, lambda one: one.isNotNull())
 
 
