@@ -1,6 +1,7 @@
 """Column expressions that the operators share."""
 
 from collections.abc import Callable, Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,12 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z, and no other letters, in lower case."""
+    by_letter = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(by_letter)
+
+
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

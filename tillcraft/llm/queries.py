@@ -5,7 +5,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcraft.llm.chat import format_conversations
 from tillcraft.llm.classifier import QualityClassifier
+from tillcraft.llm.collocations import mine_collocations
 from tillcraft.llm.credentials import find_credentials
 from tillcraft.llm.extraction import extract_main_text
 from tillcraft.llm.language_model import score_documents
@@ -17,6 +19,8 @@ from tillcraft.llm.packing import pack_documents
 from tillcraft.llm.quality_rules import calibrate, judge_documents
 from tillcraft.llm.settings import TRAINING_MIXTURE, default_tokenization
 from tillcraft.llm.tables import read_table
+from tillcraft.llm.whitening import Whitening, identity_error
+from tillcraft.sources.scratch import materialize
 
 
 def mixed_corpus(spark: SparkSession, source: str, total_tokens: int | None = None) -> DataFrame:
@@ -99,3 +103,34 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every document's score under a classifier that is trained on the corpus's own weak labels."""
     docs = read_table(spark, source, "documents")
     return QualityClassifier.fit(docs).score(docs).select("doc_id", "score", "kept")
+
+
+def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """Every conversation in the instruction format, with the spans of its turns and of the texts to train on."""
+    return format_conversations(read_table(spark, source, "conversations"))
+
+
+def top_collocations(spark: SparkSession, source: str) -> DataFrame:
+    """Each language's 2000 most cohesive phrases: their count ``a``, their parts' ``l`` and ``r``, all words ``n``."""
+    ranked = mine_collocations(read_table(spark, source, "documents"))
+    return ranked.toDF("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def whitened_components(spark: SparkSession, source: str) -> DataFrame:
+    """Every usable embedding's first eight whitened coordinates, one per row, with how white the result is.
+
+    ``deviation`` is null where it outgrows 64 bits, from a few million rows on; ``exact_deviation`` has 38 digits.
+    """
+    vectors = read_table(spark, source, "embeddings")
+    model = Whitening.fit(vectors)
+    rows = materialize(model.transform(vectors).drop("embedding"))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        "whitened",
+        F.lit(model.explained).cast("array<double>")[F.col("at")].alias("explained"),
+        F.lit(identity_error(rows, len(model.explained))).alias("identity_error"),
+        F.col("deviation").alias("exact_deviation"),
+    )

@@ -14,6 +14,8 @@ COLUMNS = {
     "documents": ("doc_id", "text", "lang", "source", "n_chars"),
     "labels": ("doc_id", "quality", "toxic"),
     "pages": ("page_id", "url", "html"),
+    "conversations": ("conv_id", "turn", "role", "text"),
+    "embeddings": ("vec_id", "embedding"),
 }
 
 # Spark drops a query's shuffle files as it ends, not at some later garbage collection, so a job of several passes needs
