@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            # Hadoop does not count vectored reads, and some tests go by its count.
+            "spark.hadoop.parquet.hadoop.vectored.io.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
         },
     )

@@ -12,7 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -164,8 +164,18 @@ def add_file(folder: Path | str, table: str, new_rows: list[dict]) -> None:
     """Let one more file of a table arrive."""
     home = Path(folder, f"{table}.parquet")
     home.mkdir(parents=True, exist_ok=True)
-    filled = [{SERIALS.get(table): n, **DEFAULTS.get(table, {}), **row} for n, row in enumerate(new_rows, start=1)]
-    pq.write_table(pa.Table.from_pylist(filled, _schema(table)), home / f"{len(list(home.iterdir())):04d}.parquet")
+    pq.write_table(_filled(table, new_rows), home / f"{len(list(home.iterdir())):04d}.parquet")
+
+
+def rewrite_file(folder: Path | str, table: str, new_rows: list[dict]) -> None:
+    """Let the system that owns a table give its first file other rows."""
+    pq.write_table(_filled(table, new_rows), Path(folder, f"{table}.parquet", "0000.parquet"))
+
+
+def bytes_read(spark: SparkSession) -> int:
+    """How many bytes of local files a single-machine session has read so far, by Hadoop's own count."""
+    counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(counter.getBytesRead() for counter in counters)
 
 
 def price(amount: str, valid_from: date | None = date(2024, 1, 1), valid_to: date | None = None, **owner) -> dict:
@@ -236,6 +246,11 @@ def write_skewed_world(source: str, folder: Path) -> str:
     return str(folder)
 
 
+def _filled(table: str, new_rows: list[dict]) -> pa.Table:
+    filled = [{SERIALS.get(table): n, **DEFAULTS.get(table, {}), **row} for n, row in enumerate(new_rows, start=1)]
+    return pa.Table.from_pylist(filled, _schema(table))
+
+
 @cache
 def _schema(table: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))

@@ -17,7 +17,7 @@ from tillcraft.operators.matching import match_phrases
 from tillcraft.operators.ordering import large_groups, number_rows, number_within, running, take_until
 from tillcraft.operators.ranking import discrete_median, exact_sample, latest, most_frequent
 from tillcraft.operators.stacking import each_true, first_true, summarize_each
-from tillcraft.operators.transitions import carry_forward
+from tillcraft.operators.transitions import carry_forward, overruled
 from tillcraft.operators.workdays import WorkingDays
 
 
@@ -159,12 +159,25 @@ def test_routes_treat_unknown_conditions_as_false(spark):
     assert rows(source.select("v", each_true(conditions))) == [(1, "positive"), (5, "large"), (5, "positive")]
 
 
-def test_moves_are_carried_forward_only_where_they_got_further(spark):
-    machine = {"new": ("open", "void"), "open": ("done",)}
-    fresh = spark.createDataFrame([(1, "new"), (2, "void"), (3, "done"), (4, "new")], "k int, state string")
-    decided = spark.createDataFrame([(1, "done"), (2, "open"), (3, "open")], "k int, state string")
-    merged = carry_forward(fresh, decided, "k", ["state"], machine)
-    assert rows(merged) == [(1, "done"), (2, "void"), (3, "done"), (4, "new")]
+def test_moves_stand_only_while_their_rows_are_unchanged_or_catching_up(spark):
+    machine = {"new": ("open", "void", "paused"), "open": ("done",), "paused": ("paused", "done")}
+    # What each row is now, the moves that were made while it was new, and what it must read as.
+    cases = [
+        ("new", ["done"], "done"),
+        ("void", ["open"], "void"),
+        ("done", ["open"], "done"),
+        ("new", [], "new"),
+        ("open", ["done"], "open"),
+        ("open", ["open", "done"], "done"),
+        ("paused", ["paused", "done"], "paused"),
+        ("done", ["open", "done"], "done"),
+    ]
+    fresh = spark.createDataFrame([(k, case[0]) for k, case in enumerate(cases)], "k int, state string")
+    moves = [(k, state, ("new",), n) for k, case in enumerate(cases) for n, state in enumerate(case[1])]
+    moves = spark.createDataFrame(moves, "k int, state string, seen struct<state: string>, n int")
+    arguments = fresh, moves, "k", ["state"], machine, ["n"]
+    assert rows(carry_forward(*arguments)) == [(k, case[2]) for k, case in enumerate(cases)]
+    assert rows(overruled(*arguments), "k", "found.state") == [(1, "void"), (2, "done"), (4, "open"), (6, "paused")]
 
 
 def test_summarize_each_keeps_empty_frames(spark):

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcraft.operators.stacking import first_true
@@ -28,24 +28,49 @@ def takes_effect(outcome: Column) -> Column:
 
 
 def carry_forward(
-    fresh: DataFrame, decided: DataFrame, key: str, columns: Sequence[str], machine: StateMachine
+    fresh: DataFrame, moves: DataFrame, key: str, columns: Sequence[str], machine: StateMachine, order: Sequence[str]
 ) -> DataFrame:
-    """A fresh copy of a table with the moves that were made on an older one, wherever those got further.
+    """A fresh copy of a table with each row's last move laid over it, by compare-and-set.
 
-    ``columns`` are the state and whatever is set along with it. If the fresh row has moved on, or elsewhere, it wins.
+    A move sets ``columns``, the state first, and has the struct ``seen`` of what they were in the copy on which it was
+    made. It stands while the fresh row is still like that. It also stands if the row has merely caught up with an
+    earlier move, unless that led to a state that can be entered again. After any other change the fresh row wins.
     """
-    reachable = {start: sorted(_reachable(machine, start)) for start in machine}
-    ahead = _leads_to(reachable, F.col(columns[0]), F.col("_decided")[columns[0]])
-    merged = {name: F.when(ahead, F.col("_decided")[name]).otherwise(F.col(name)) for name in columns}
-    joined = fresh.join(decided.select(key, F.struct(*columns).alias("_decided")), key, "left")
+    values = F.struct(*columns)
+    last = F.max_by(F.struct(values.alias("set"), "seen"), F.struct(*order)).alias("_last")
+    joined = fresh.join(moves.groupBy(key).agg(last, F.collect_set(values).alias("_passed")), key, "left")
+    stands = _stands(machine, columns[0], F.col("_last.seen"), F.col("_last.set"), F.col("_passed"), values)
+    merged = {name: F.when(stands, F.col("_last.set")[name]).otherwise(F.col(name)) for name in columns}
     return joined.withColumns(merged).select(fresh.columns)
 
 
+def overruled(
+    fresh: DataFrame, moves: DataFrame, key: str, columns: Sequence[str], machine: StateMachine, order: Sequence[str]
+) -> DataFrame:
+    """The moves that ceased to stand in :func:`carry_forward` because their row was changed to something else.
+
+    Adds the structs ``set`` and ``found``. The latter is what the next move saw or, if it ``is_last``, the fresh row.
+    """
+    values, in_order = F.struct(*columns), Window.partitionBy(key).orderBy(*order)
+    history = {"set": values, "_passed": F.collect_set(values).over(in_order), "_next": F.lead("seen").over(in_order)}
+    compared = moves.withColumns(history).join(fresh.select(key, values.alias("_fresh")), key, "left")
+    compared = compared.withColumns({"found": F.coalesce("_next", "_fresh"), "is_last": F.isnull("_next")})
+    seen, wanted, found = map(F.col, ("seen", "set", "found"))
+    lost = (seen != wanted) & (found != wanted) & ~_stands(machine, columns[0], seen, wanted, F.col("_passed"), found)
+    return compared.where(lost).drop("_passed", "_next", "_fresh")
+
+
 def leading_to(machine: StateMachine, states: Sequence[str]) -> list[str]:
     """These states, and all from which one of them can be reached."""
     return sorted({*states, *[start for start in machine if _reachable(machine, start).intersection(states)]})
 
 
+def _stands(machine: StateMachine, state: str, seen: Column, wanted: Column, passed: Column, found: Column) -> Column:
+    onward = {start: sorted(ends) for start in machine if start not in (ends := _reachable(machine, start))}
+    catching_up = F.array_contains(passed, found) & _leads_to(onward, found[state], wanted[state])
+    return (found == seen) | (catching_up & (seen != wanted))
+
+
 def _leads_to(machine: StateMachine, state: Column, wanted: Column) -> Column:
     return F.coalesce(*[F.when(state == start, wanted.isin(*ends)) for start, ends in machine.items()], F.lit(False))
 

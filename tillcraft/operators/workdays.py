@@ -1,6 +1,6 @@
 """Working-day arithmetic on a numbered calendar, instead of range joins that count days."""
 
-from functools import cached_property
+from functools import lru_cache
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ class WorkingDays:
 
     def ordinal(self, day: Column) -> Column:
         """The number of working days from the calendar's start through ``day``. It takes no join."""
-        first_month, masks = self._months
+        first_month, masks = _months(self._world["date_dim"])
         before = list(accumulate((mask.bit_count() for mask in masks), initial=0))
         month = _month_number(day) - first_month
         through_day = F.shiftleft(_day_bit(day), 1) - 1
@@ -39,22 +39,24 @@ class WorkingDays:
 
         For a negative n it is the working day that has that many working days after it, up to the date.
         """
-        numbered = self._working.select(self.ordinal(F.col("d_date")).alias("_ordinal"), F.col("d_date").alias(name))
+        working = _working(self._world["date_dim"])
+        numbered = working.select(self.ordinal(F.col("d_date")).alias("_ordinal"), F.col("d_date").alias(name))
         numbered = self._world.broadcast_if_small(numbered, "date_dim")
         return rows.join(numbered, self.ordinal(day) + days == F.col("_ordinal"), "left").drop("_ordinal")
 
-    @cached_property
-    def _working(self) -> DataFrame:
-        return self._world["date_dim"].where("weekday(d_date) < 5 AND d_holiday IS DISTINCT FROM 'Y'")
-
-    @cached_property
-    def _months(self) -> tuple[int, list[int]]:
-        """The first month with a working day, and from there one number per month with a bit set for each of them."""
-        day = F.col("d_date")
-        masks = dict(self._working.groupBy(_month_number(day)).agg(F.bit_or(_day_bit(day))).collect())
-        if not masks:
-            raise Refused("the calendar has no working days")
-        return min(masks), [masks.get(month, 0) for month in range(min(masks), max(masks) + 1)]
+
+def _working(calendar: DataFrame) -> DataFrame:
+    return calendar.where("weekday(d_date) < 5 AND d_holiday IS DISTINCT FROM 'Y'")
+
+
+@lru_cache(maxsize=8)
+def _months(calendar: DataFrame) -> tuple[int, list[int]]:
+    """The first month with a working day, and from there one number per month with a bit set for each of them."""
+    day = F.col("d_date")
+    masks = dict(_working(calendar).groupBy(_month_number(day)).agg(F.bit_or(_day_bit(day))).collect())
+    if not masks:
+        raise Refused("the calendar has no working days")
+    return min(masks), [masks.get(month, 0) for month in range(min(masks), max(masks) + 1)]
 
 
 def _month_number(day: Column) -> Column:

@@ -37,7 +37,7 @@ def apply_order_transitions(spark: SparkSession, source: Source, target: Target
     decisions = materialize(order_decisions(history))
 
     step = workspace.step("order_transitions")
-    moves = move_orders(step, orders, decisions)
+    moves = move_orders(step, workspace.world, decisions, only_pending=False)
     rejected = moves.where("outcome = 'rejected'")
     if TRANSITIONS in workspace.world:
         rejected = rejected.join(workspace.world[TRANSITIONS], [ORDER, "run_id"], "left_anti")

@@ -2,7 +2,6 @@
 
 from dataclasses import asdict
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +12,11 @@ from tillcraft.operators.joins import lookup
 from tillcraft.operators.ranking import top_per_group
 from tillcraft.operators.stacking import first_true
 from tillcraft.operators.workdays import WorkingDays
-from tillcraft.plans.decisions.recipe import Recipe
+from tillcraft.plans.decisions.recipe import Decided, Recipe
 from tillcraft.plans.decisions.return_effects import LINE, LINE_SUBJECT, advance_lines
 from tillcraft.plans.decisions.returns import DECIDE_RETURN, WAY_ACTIONS
 from tillcraft.plans.ledger.entries import task_replies, verdict_table
+from tillcraft.plans.ledger.tasks import CARE_CASE, OPEN, SUBJECT, TASKS
 from tillcraft.plans.model.terms import WAYS, Policy
 from tillcraft.settings import BUSINESS_DATE, BUSINESS_ZONE
 from tillcraft.sources.scratch import materialize
@@ -105,11 +105,20 @@ def _objection(as_of: date) -> Column:
     )
 
 
+def _take_effect(step: Step, decided: Decided) -> None:
+    advance_lines(step, decided, renew=True)
+    if TASKS in decided.world:
+        closing = "outcome", "closed_at", "reply_id", "replied_by"
+        choices = decided.verdicts.select(LINE, "route", "as_of", "reply_id", "replied_by").toDF(SUBJECT, *closing)
+        cases = CARE_CASE.of(decided.world, choices.select(SUBJECT)).where(F.col("outcome") == OPEN)
+        CARE_CASE.amend(step, cases.drop(*closing).join(choices, SUBJECT))
+
+
 CARE_DECISION = Recipe(
     name="care_decision",
     subject=LINE_SUBJECT,
     customer="rl_customer_sk",
     reasons=dict.fromkeys(WAYS, "customer care chose this way in reply {reply_id}"),
     actions=WAY_ACTIONS,
-    effects=partial(advance_lines, renew=True),
+    effects=_take_effect,
 )

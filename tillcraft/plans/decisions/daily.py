@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillcraft.operators.stacking import first_true, stack_labelled
 from tillcraft.plans.decisions.inbound import MONITOR_INBOUND
+from tillcraft.plans.decisions.recipe import PLANNED_AHEAD
 from tillcraft.plans.decisions.release import RELEASE_ORDER
 from tillcraft.plans.decisions.reorder import REORDER
 from tillcraft.plans.decisions.returns import DECIDE_RETURN
@@ -16,6 +17,7 @@ from tillcraft.plans.decisions.winback import WINBACK
 from tillcraft.plans.ledger.actions import MAIL_ACTIONS, OUTBOX
 from tillcraft.plans.model.terms import Policy
 from tillcraft.settings import BUSINESS_DATE
+from tillcraft.sources.scratch import materialize
 from tillcraft.sources.workspace import Workspace
 from tillcraft.sources.world import Source, Target
 
@@ -58,7 +60,8 @@ def build_outbox(
     """Put the notices, mails and tasks of all six recipes into the outbox, each with its recipient and due date.
 
     Every recipe judges the tables as they stand; nothing is moved and nothing is sent. A mail to an unknown customer
-    stays in the outbox without a recipient. Messages that the day's runs have put there already are not added again.
+    stays in the outbox without a recipient. Messages that the day's runs have put there already are not added again,
+    nor is a task that is still open from an earlier day.
     """
     workspace = Workspace(spark, source, target)
     world, action = workspace.world, F.col("action")
@@ -70,7 +73,10 @@ def build_outbox(
         for job, recipe in ALL_JOBS.items():
             if not workspace.finished(recipe.step_name(batches[job])):
                 verdicts = recipe.decide(world, batches[job], policy).verdicts
+                if recipe.task:
+                    verdicts = recipe.open_tasks(step, world, materialize(verdicts), policy)
                 step.append(OUTBOX, recipe.plan(verdicts, world, policy).where(is_message))
+        step.mark(**{PLANNED_AHEAD: True})
         step.publish()
 
     return workspace.world[OUTBOX].where(of_the_day).select(

@@ -6,22 +6,64 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillcraft.errors import Refused
+from tillcraft.functions.hashing import draw
+from tillcraft.functions.numbers import integer_array
 from tillcraft.operators.joins import lookup, totals_through
+from tillcraft.plans.decisions.focus import with_keys
+from tillcraft.sources.moves import MOVES
+from tillcraft.sources.scratch import materialize_counted
+from tillcraft.sources.world import World
+
+
+@dataclass(frozen=True)
+class WorkList:
+    """A stored column of distinct ``keys``, and a ``fingerprint`` that depends on nothing but which keys they are."""
+
+    keys: DataFrame
+    fingerprint: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, keys: "Keys") -> "WorkList | None":
+        """The work list for a few numbers, or for a frame of one column, which stays on the cluster. Nulls drop out."""
+        if keys is None or isinstance(keys, WorkList):
+            return keys
+        if not isinstance(keys, DataFrame):
+            keys = spark.range(1, numPartitions=1).select(F.explode(integer_array(keys))) if keys else spark.range(0)
+        if len(keys.columns) != 1:
+            raise Refused(f"a table of keys must have one column, not {keys.columns}")
+        distinct, sums = keys.toDF("key").select(F.col("key").cast("bigint")).dropna().distinct(), Observation()
+        hashes = [F.sum(draw(salt, "key").cast("decimal(38,0)")).cast("string").alias(salt) for salt in ("one", "two")]
+        stored, count = materialize_counted(distinct.observe(sums, *hashes))
+        return cls(stored, f"{count}:" + "".join(f"{int(total or 0) % 2**64:016x}" for total in sums.get.values()))
+
+
+# Whom a batch run judges; ``None`` means every candidate.
+Keys = Sequence[int] | DataFrame | WorkList | None
 
 
 class Docket(ABC):
-    """The cases of one or many runs. A case is a candidate and the ``day`` as of which it is judged."""
+    """The cases of one or many runs. A case is a candidate and the ``day`` as of which it is judged.
 
-    @abstractmethod
-    def span(self) -> tuple[Column, Column]:
-        """Constants that bound the days of all cases."""
+    ``keys`` is one column with the distinct keys that are up for decision, or ``None`` if all candidates are.
+    """
+
+    keys: DataFrame | None
+
+    def candidates(self, world: World, table: str, states: Sequence[str]) -> DataFrame:
+        """The orders or return lines in some states, of which only those with the docket's keys need be there."""
+        return with_keys(world, self.keys, table, MOVES[table].key).in_states(table, states)
 
-    @abstractmethod
     def narrow(self, candidates: DataFrame, key: str) -> DataFrame:
         """The candidates that have a case."""
+        return candidates if self.keys is None else lookup(candidates, self.keys.toDF(key), key, "left_semi")
+
+    @abstractmethod
+    def span(self) -> tuple[Column, Column]:
+        """Constants that bound the days of all cases."""
 
     @abstractmethod
     def cases(self, candidates: DataFrame, key: str) -> DataFrame:
@@ -57,15 +99,12 @@ class BatchRun(Docket):
 
     as_of: datetime
     run_id: int
-    keys: Sequence[int] | None = None
+    keys: DataFrame | None = None
 
     def span(self) -> tuple[Column, Column]:
         day = F.lit(self.as_of.astimezone(UTC).date())
         return day, day
 
-    def narrow(self, candidates: DataFrame, key: str) -> DataFrame:
-        return candidates if self.keys is None else candidates.where(F.col(key).isin(list(self.keys)))
-
     def cases(self, candidates: DataFrame, key: str) -> DataFrame:
         return self.narrow(candidates, key).withColumn("day", self.span()[0])
 
@@ -92,8 +131,9 @@ class EventRuns(Docket):
     def span(self) -> tuple[Column, Column]:
         return F.date_from_unix_date(F.lit(self.first_day)), F.date_from_unix_date(F.lit(self.last_day))
 
-    def narrow(self, candidates: DataFrame, key: str) -> DataFrame:
-        return lookup(candidates, self.events.select(F.col("event_key").alias(key)).distinct(), key, "left_semi")
+    @property
+    def keys(self) -> DataFrame:
+        return self.events.select("event_key").distinct()
 
     def cases(self, candidates: DataFrame, key: str) -> DataFrame:
         days = self.events.select("event_key", "event_day").distinct()

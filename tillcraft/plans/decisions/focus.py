@@ -1,15 +1,22 @@
 """Cutting large tables down to what a few cases refer to.
 
-A micro-batch or a keyed run judges thousands of cases against tables of billions of rows. Left alone, Spark would
-aggregate and shuffle those tables whole before joining them to the cases.
+A micro-batch or a keyed run judges thousands of cases against tables of billions of rows. Left alone, Spark would scan,
+aggregate and shuffle those tables whole before joining them to the cases. Where a table is laid out by the key in
+question, only the cases' buckets are read. Any other large table is scanned, within the range of the cases' keys, and
+filtered before it is shuffled.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillcraft.plans.ledger.entries import OBLIGATION_CHANGES
+from tillcraft.plans.ledger.entries import OBLIGATION_CHANGES, verdict_tables
+from tillcraft.sources.keyed import KeyedCopy
+from tillcraft.sources.moves import MOVES
 from tillcraft.sources.scratch import materialize_counted
 from tillcraft.sources.world import World
 
@@ -24,29 +31,84 @@ Links = Mapping[str, Mapping[str, Sequence[Column | str]]]
 
 
 def focused(world: World, cases: DataFrame, links: Links) -> World:
-    """The world with its large tables filtered, right at the scan, to the rows that are tied to some case in some way.
+    """The world with its large and its laid-out tables cut down to the rows that are tied to some case in some way.
 
-    The cases get the same verdicts in it as in the whole world. It must not be used to write those tables back.
+    The cases get the same verdicts in it as in the whole world. It must not be used to write those tables back. A table
+    that was given as a DataFrame counts as large, and one that the world lacks is passed over.
     """
-    large = {table: ties for table, ties in links.items() if (world.stored_bytes(table) or 0) > LARGE_TABLE_BYTES}
-    if not large:
+    chosen = {}
+    for table in (table for table in links if table in world):
+        ties = [_Tie(table, column, own, KeyedCopy.find(world, table, column)) for column, own in links[table].items()]
+        if all(tie.copy for tie in ties) or table in world.frames or world.stored_bytes(table) > LARGE_TABLE_BYTES:
+            chosen[table] = ties
+    if not chosen:
         return world
-    values = {f"{table}_{column}": own for table, ties in large.items() for column, own in ties.items()}
-    keys, count = materialize_counted(cases.select([F.array(*own).alias(name) for name, own in values.items()]))
+
+    ties, extent = [tie for own in chosen.values() for tie in own], Observation()
+    values = cases.select([value for tie in ties for value in tie.values(world)])
+    keys, count = materialize_counted(values.observe(extent, *[measure for tie in ties for measure in tie.extent()]))
     if count > FEW_CASES:
         return world
+    near = world.with_tables(**{table: _tied(world, own, keys, extent.get) for table, own in chosen.items()})
+    for table in chosen.keys() & MOVES.keys():
+        moves = MOVES[table]
+        near = with_keys(near, near.unmoved(table).select(moves.key), moves.table, moves.key)
+    return near
 
-    def tied(table: str) -> DataFrame:
-        rows = world.unmoved(table)
-        for column in large[table]:
-            wanted = keys.select(F.explode(f"{table}_{column}").alias(f"_tie_{column}")).distinct()
-            rows = rows.join(F.broadcast(wanted), F.col(column) == F.col(f"_tie_{column}"), "left")
-        any_tie = F.coalesce(*[f"_tie_{column}" for column in large[table]])
-        return rows.where(any_tie.isNotNull()).select(world.unmoved(table).columns)
 
-    return world.with_tables(**{table: tied(table) for table in large})
+def with_keys(world: World, keys: DataFrame | None, table: str, column: str) -> World:
+    """The world with one table :func:`focused` on a column of ``keys``, unless they are ``None``."""
+    return world if keys is None else focused(world, keys, {table: {column: keys.columns}})
 
 
 def with_ledger_of(world: World, cases: DataFrame, subject: Column) -> World:
-    """The world with a large ledger :func:`focused` on the entries about the cases' subjects."""
-    return focused(world, cases, {table: {"subject": [subject]} for table in ("run_ledger", OBLIGATION_CHANGES)})
+    """The world with its ledger and its verdicts :func:`focused` on the cases' subjects."""
+    tables = "run_ledger", OBLIGATION_CHANGES, *verdict_tables(world)
+    return focused(world, cases, {table: {"subject": [subject]} for table in tables})
+
+
+@dataclass(frozen=True)
+class _Tie:
+    table: str
+    column: str
+    of_case: Sequence[Column | str]
+    copy: KeyedCopy | None
+
+    @property
+    def names(self) -> list[str]:
+        return [f"{self.table}_{self.column}_{at}" for at in range(len(self.of_case))]
+
+    def values(self, world: World) -> list[Column]:
+        data_type = world.unmoved(self.table).schema[self.column].dataType
+        columns = [F.col(value) if isinstance(value, str) else value for value in self.of_case]
+        return [value.cast(data_type).alias(name) for value, name in zip(columns, self.names)]
+
+    def extent(self) -> list[Column]:
+        measures = {"least": F.min, "greatest": F.max}
+        if self.copy:
+            measures["buckets"] = lambda value: F.collect_set(self.copy.bucket_of(value))
+        return [of(F.col(name)).alias(f"{name}_{what}") for name in self.names for what, of in measures.items()]
+
+    def in_range(self, extent: Mapping) -> Column:
+        """A condition that reaches the Parquet reader, which skips the row groups and pages outside of it."""
+        ranges = [(F.lit(extent[f"{name}_least"]), F.lit(extent[f"{name}_greatest"])) for name in self.names]
+        return reduce(or_, [F.col(self.column).between(*ends) for ends in ranges])
+
+    def in_buckets(self, extent: Mapping) -> DataFrame:
+        buckets = {bucket for name in self.names for bucket in extent[f"{name}_buckets"]}
+        return self.copy.read(sorted(buckets)).where(self.in_range(extent))
+
+
+def _tied(world: World, ties: Sequence[_Tie], keys: DataFrame, extent: Mapping) -> DataFrame:
+    whole = world.unmoved(ties[0].table)
+
+    def first_tied_by(rows: DataFrame, wanted: Sequence[int]) -> DataFrame:
+        for at, tie in enumerate(ties):
+            values = keys.select(F.explode(F.array(*tie.names)).alias(tie.column), F.lit(at).alias(f"_tie_{at}"))
+            rows = rows.join(F.broadcast(values.distinct()), tie.column, "left")
+        return rows.where(F.coalesce(*[f"_tie_{at}" for at in range(len(ties))]).isin(*wanted)).select(whole.columns)
+
+    if not all(tie.copy for tie in ties):
+        return first_tied_by(whole.where(reduce(or_, [tie.in_range(extent) for tie in ties])), range(len(ties)))
+    # A row with several ties is found in several copies, and is taken from the first.
+    return reduce(DataFrame.union, [first_tied_by(tie.in_buckets(extent), [at]) for at, tie in enumerate(ties)])

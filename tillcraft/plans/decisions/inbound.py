@@ -1,6 +1,5 @@
 """Watching the return lines whose goods are on their way back."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +8,10 @@ from pyspark.sql import functions as F
 from tillcraft.functions.dates import age_days, utc_date
 from tillcraft.functions.subjects import subject_key, subject_of
 from tillcraft.operators.stacking import first_true, stack
-from tillcraft.plans.decisions.dockets import Docket
+from tillcraft.plans.decisions.dockets import Docket, Keys
 from tillcraft.plans.decisions.focus import with_ledger_of
 from tillcraft.plans.decisions.recipe import Recipe
-from tillcraft.plans.decisions.return_effects import LINE, LINE_SUBJECT, advance_lines
+from tillcraft.plans.decisions.return_effects import LINE, LINE_SUBJECT, LINES, advance_lines
 from tillcraft.plans.ledger.actions import SETTLEMENT_TERM, Action
 from tillcraft.plans.ledger.entries import live_line_obligations, verdicts
 from tillcraft.plans.model.terms import Policy, received_quantity
@@ -28,7 +27,7 @@ def monitor_inbound(
     *,
     as_of: date = BUSINESS_DATE,
     policy: Policy = Policy(),
-    keys: Sequence[int] | None = None,
+    keys: Keys = None,
     run_id: int | None = None,
 ) -> DataFrame:
     """Complete the lines whose goods are back, flag damage, remind the customer once, or let the return expire.
@@ -42,7 +41,7 @@ def monitor_inbound(
 
 def awaited_lines(world: World, docket: Docket) -> DataFrame:
     """The docket's cases that await goods under a live obligation, ``since`` the oldest, with their ``reminders``."""
-    lines = docket.cases(world.in_states("return_request_line", ["awaiting_goods"]), LINE)
+    lines = docket.cases(docket.candidates(world, LINES, ["awaiting_goods"]), LINE)
     world = with_ledger_of(world, lines, subject_of(LINE_SUBJECT))
     reminders = verdicts(world).where("recipe = 'monitor_inbound' AND route = 'remind'")
     traces = [
@@ -76,6 +75,7 @@ MONITOR_INBOUND = Recipe(
     name="monitor_inbound",
     subject=LINE_SUBJECT,
     customer="rl_customer_sk",
+    moves=LINES,
     judge=judge_inbound,
     reasons={
         "complete": "all {rl_quantity} units came back in good condition",

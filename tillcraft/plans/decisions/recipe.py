@@ -11,15 +11,22 @@ from tillcraft.functions.dates import local_date, utc_midnight
 from tillcraft.functions.hashing import stable_id
 from tillcraft.functions.subjects import subject_of
 from tillcraft.functions.text import render_by
-from tillcraft.plans.decisions.dockets import BatchRun, Docket, event_run_id
+from tillcraft.operators.joins import lookup
+from tillcraft.plans.decisions.conflicts import note_conflicts
+from tillcraft.plans.decisions.dockets import BatchRun, Docket, Keys, WorkList, event_run_id
+from tillcraft.plans.decisions.focus import with_keys
 from tillcraft.plans.ledger.actions import OUTBOX, Action, plan_actions
 from tillcraft.plans.ledger.entries import verdict_table
+from tillcraft.plans.ledger.tasks import SUBJECT, Task
 from tillcraft.plans.model.terms import Policy
 from tillcraft.settings import BUSINESS_ZONE
 from tillcraft.sources.scratch import materialize_counted
 from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import World
 
+# The mark of a world in which a day's messages may have been put into the outbox ahead of its runs.
+PLANNED_AHEAD = "outbox_planned_ahead"
+
 
 @dataclass(frozen=True)
 class Decided:
@@ -40,7 +47,8 @@ class Recipe:
     ``judge`` returns one row per case and ``route`` with its evidence, and ``reasons`` has a sentence for each route
     that may quote that evidence and the policy. ``effects`` adds what the verdicts change to the run's step.
     ``prepare`` may add tables to the world that both of them need. A recipe without a judge is for decisions that
-    people make. ``customer`` is the verdicts' column with the customer concerned.
+    people make. ``customer`` is the verdicts' column with the customer concerned, ``moves`` the table whose rows they
+    move, and ``task`` what one of the routes asks a person to decide.
     """
 
     name: str
@@ -51,6 +59,8 @@ class Recipe:
     effects: Callable[[Step, Decided], None] | None = None
     prepare: Callable[[World, Docket, Policy], World] | None = None
     customer: str | None = None
+    moves: str | None = None
+    task: Task | None = None
 
     @property
     def key(self) -> str:
@@ -68,6 +78,15 @@ class Recipe:
         """The actions that some of this recipe's verdicts call for."""
         return plan_actions(verdicts, self.actions, world, policy, self.customer)
 
+    def open_tasks(self, step: Step, world: World, verdicts: DataFrame, policy: Policy) -> DataFrame:
+        """Open the tasks that stored verdicts ask for. Returns the verdicts but those that would ask a second time."""
+        if self.task is None:
+            return verdicts
+        asks = F.col("route") == self.task.route
+        opened = self.task.open(step, world, verdicts.where(asks).select(self.key, "as_of", "run_id"), policy)
+        opened = opened.select(F.col(SUBJECT).alias(self.key), "run_id", F.lit(True).alias("_opened"))
+        return lookup(verdicts, opened, [self.key, "run_id"]).where(~asks | F.col("_opened")).drop("_opened")
+
     def record(self, step: Step, world: World, docket: Docket, policy: Policy) -> Decided:
         """Judge a docket, and append the verdicts to the recipe's history and their actions to the outbox."""
         return self._append(step, self.decide(world, docket, policy), policy)
@@ -104,26 +123,31 @@ class Recipe:
         workspace: Workspace,
         as_of: date | datetime,
         policy: Policy,
-        keys: Sequence[int] | None = None,
+        keys: Keys = None,
         run_id: int | None = None,
         result: str | None = None,
     ) -> DataFrame:
-        """Make one batch run, unless it was made before, and return its verdicts or what it added to ``result``."""
-        batch = self.batch(as_of, policy, keys, run_id)
-        if step := workspace.once(self.step_name(batch), as_of=batch.as_of, keys=batch.keys, policy=asdict(policy)):
+        """Make one batch run, unless it was made before, and return its verdicts or what it added to ``result``.
+
+        A run over all candidates also lists the earlier moves that the source has overruled since.
+        """
+        listed = WorkList.of(workspace.spark, keys)
+        batch, fingerprint = self.batch(as_of, policy, listed, run_id), listed and listed.fingerprint
+        if step := workspace.once(self.step_name(batch), as_of=batch.as_of, keys=fingerprint, policy=asdict(policy)):
+            if self.moves and not listed:
+                note_conflicts(step, self.moves, batch.as_of)
             self.apply(step, batch, policy)
             step.publish()
         return workspace.world[result or verdict_table(self.name)].where(F.col("run_id") == batch.run_id)
 
     def batch(
-        self, as_of: date | datetime, policy: Policy, keys: Sequence[int] | None = None, run_id: int | None = None
+        self, as_of: date | datetime, policy: Policy, listed: WorkList | None = None, run_id: int | None = None
     ) -> BatchRun:
         """A batch run. Without a ``run_id``, equal arguments mean a retry of the same run."""
         instant = as_of if isinstance(as_of, datetime) else utc_midnight(as_of)
-        keys = None if keys is None else sorted(set(keys))
         if run_id is None:
-            run_id = stable_id(self.name, instant.timestamp(), policy, keys)
-        return BatchRun(instant, run_id, keys)
+            run_id = stable_id(self.name, instant.timestamp(), policy, listed and listed.fingerprint)
+        return BatchRun(instant, run_id, listed and listed.keys)
 
     def _explained(self, judged: DataFrame, policy: Policy) -> DataFrame:
         account = {
@@ -139,9 +163,11 @@ class Recipe:
         world = decided.world
         step.append(verdict_table(self.name), decided.verdicts)
         verdicts = step.added(verdict_table(self.name))
-        actions = unsent = self.plan(verdicts, world, policy)
-        if isinstance(decided.docket, BatchRun) and OUTBOX in world:
-            # A day's messages may have been put into the outbox ahead of its runs.
+        with_customers = world
+        if self.customer:
+            with_customers = with_keys(world, verdicts.select(self.customer), "customer_dim", "c_customer_sk")
+        actions = unsent = self.plan(self.open_tasks(step, world, verdicts, policy), with_customers, policy)
+        if isinstance(decided.docket, BatchRun) and world.marks.get(PLANNED_AHEAD):
             planned = world[OUTBOX].where((F.col("run_id") == decided.docket.run_id) & (F.col("recipe") == self.name))
             unsent = actions.join(planned, ["subject", "route", "action"], "left_anti").select(actions.columns)
         step.append(OUTBOX, unsent)

@@ -1,6 +1,5 @@
 """Releasing open orders, or holding them for Sales (stock, price) or for accounts receivable (overdue invoices)."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,12 +11,13 @@ from tillcraft.operators.joins import lookup
 from tillcraft.operators.ranking import top_per_group
 from tillcraft.operators.stacking import each_true, first_true, stack
 from tillcraft.operators.transitions import takes_effect, transition_outcome
-from tillcraft.plans.decisions.dockets import BatchRun, Docket
+from tillcraft.plans.decisions.dockets import BatchRun, Docket, Keys, WorkList
 from tillcraft.plans.decisions.focus import focused
 from tillcraft.plans.decisions.recipe import Decided, Recipe
 from tillcraft.plans.documents.invoices import REGISTER
 from tillcraft.plans.ledger.actions import APPROVAL_TERM, Action
 from tillcraft.plans.ledger.history import latest_runs
+from tillcraft.plans.ledger.tasks import CONFIRMATION
 from tillcraft.plans.model.prices import is_off, priced_lines
 from tillcraft.plans.model.stock import in_outage, stock_table, with_outages, with_stock
 from tillcraft.plans.model.terms import PENDING_STATES, Policy, open_amount
@@ -39,13 +39,14 @@ def release_orders(
     *,
     as_of: date = BUSINESS_DATE,
     policy: Policy = Policy(),
-    keys: Sequence[int] | None = None,
+    keys: Keys = None,
     run_id: int | None = None,
 ) -> DataFrame:
     """Judge the placed and held orders, or those in ``keys``, and return one row per order and route.
 
     An order can be held for both departments. A clean order above the confirmation threshold keeps its state until
-    someone approves its release. Publishes verdicts, the evidence of each hold, actions and the orders' moves.
+    someone approves its release; it is asked for once, and ``morning_release`` acts on the answer. Publishes verdicts,
+    the evidence of each hold, actions and the orders' moves.
     """
     verdicts = RELEASE_ORDER.run(Workspace(spark, source, target), as_of, policy, keys, run_id)
     return verdicts.select(ORDER, "route", "n_short", "n_price", "n_due")
@@ -58,7 +59,7 @@ def hold_evidence(
     *,
     as_of: date = BUSINESS_DATE,
     policy: Policy = Policy(),
-    keys: Sequence[int] | None = None,
+    keys: Keys = None,
     run_id: int | None = None,
     rows: int = EVIDENCE_ROWS,
 ) -> DataFrame:
@@ -67,7 +68,7 @@ def hold_evidence(
     The list is appended to ``hold_evidence`` under the run.
     """
     workspace = Workspace(spark, source, target)
-    batch = RELEASE_ORDER.batch(as_of, policy, keys, run_id)
+    batch = RELEASE_ORDER.batch(as_of, policy, WorkList.of(spark, keys), run_id)
     if step := workspace.once(f"hold_evidence/{batch.run_id}", as_of=as_of, rows=rows):
         step.append("hold_evidence", evidence(with_suspect_lines(workspace.world, batch, policy), batch, rows))
         step.publish()
@@ -77,16 +78,21 @@ def hold_evidence(
 def with_suspect_lines(world: World, docket: Docket, policy: Policy) -> World:
     """The world plus ``suspect_lines``: the docket's order lines that lack stock, are mispriced or may meet an outage.
 
-    They are few, and all that verdicts and evidence need from the line, stock and price tables.
+    They are few, and all that verdicts and evidence need from the line, stock and price tables. Its large tables are
+    cut down to what the docket's orders refer to.
     """
-    orders = docket.narrow(pending_orders(world), ORDER)
+    orders = docket.narrow(docket.candidates(world, "sales_order", PENDING_STATES), ORDER)
     near = _around(world, orders)
-    lines = priced_lines(near["sales_line"], orders, near)
+    return near.with_tables(suspect_lines=suspect_lines(near, orders, *docket.span(), policy))
+
+
+def suspect_lines(world: World, orders: DataFrame, first: Column, last: Column, policy: Policy) -> DataFrame:
+    """The stored table of :func:`with_suspect_lines` for some orders, on any day from ``first`` through ``last``."""
+    lines = priced_lines(world["sales_line"], orders, world)
     wrong_price = F.array_max(F.filter("prices", lambda price: is_off(price, policy.price_tolerance)))
     lines = lines.withColumns({"wrong_price": wrong_price, "unpriced": F.col("prices").isNull()})
-    lines = with_outages(with_stock(lines, near, "sl_item_sk", "sl_warehouse_sk", "on_hand"), near, "sl_warehouse_sk")
+    lines = with_outages(with_stock(lines, world, "sl_item_sk", "sl_warehouse_sk", "on_hand"), world, "sl_warehouse_sk")
 
-    first, last = docket.span()
     relevant = F.filter("outages", lambda out: (out["valid_from"] <= last) & (F.ifnull(out["valid_to"], last) >= first))
     checked = lines.select(
         F.col("sl_order_number").alias(ORDER),
@@ -96,7 +102,7 @@ def with_suspect_lines(world: World, docket: Docket, policy: Policy) -> World:
         "wrong_price",
         relevant.alias("outages"),
     )
-    return world.with_tables(suspect_lines=materialize(checked.where("missing > 0 OR mispriced OR size(outages) > 0")))
+    return materialize(checked.where("missing > 0 OR mispriced OR size(outages) > 0"))
 
 
 def judge_orders(world: World, docket: Docket, policy: Policy) -> DataFrame:
@@ -112,7 +118,7 @@ def judge_orders(world: World, docket: Docket, policy: Policy) -> DataFrame:
     findings = docket.cases(tallies, ORDER).groupBy(ORDER, "day")
     findings = findings.agg(F.sum(short).alias("n_short"), F.sum("mispriced").alias("n_price"))
 
-    orders = docket.cases(pending_orders(world).select(ORDER, "so_customer_sk", "so_value"), ORDER)
+    orders = docket.cases(pending_orders(world), ORDER).select(ORDER, "so_customer_sk", "so_value", "day")
     invoices = open_invoices(world).select("so_customer_sk", "inv_due", F.lit(1).alias("n_due"))
     orders = docket.totals_before(orders, invoices, "so_customer_sk", "inv_due")
     orders = orders.join(findings, [ORDER, "day"], "left").fillna(0, ["n_short", "n_price", "n_due"])
@@ -151,12 +157,15 @@ def order_decisions(verdicts: DataFrame) -> DataFrame:
     return latest_runs(verdicts).withColumn(ORDER, subject_key("order_number"))
 
 
-def move_orders(step: Step, orders: DataFrame, decisions: DataFrame) -> DataFrame:
+def move_orders(step: Step, world: World, decisions: DataFrame, only_pending: bool = True) -> DataFrame:
     """Add to a step the moves that decisions make, and append those that change a state to ``order_transitions``.
 
-    A decision has an order, a ``run_id``, its ``as_of`` and its ``routes``; of an order's several, all but the last
-    must hold it. Returns each with the state that it ``wanted``, the ``outcome``, ``new_state`` and ``held_for``.
+    A decision has an order, a ``run_id``, its ``as_of``, its ``routes`` and perhaps whom it was ``approved_by``; of an
+    order's several, all but the last must hold it. Returns each, or each on an order that is still pending, with the
+    state that it ``wanted``, the ``outcome``, ``new_state`` and ``held_for``.
     """
+    orders = pending_orders(world) if only_pending else world["sales_order"]
+    approver = F.col("approved_by") if "approved_by" in decisions.columns else F.lit(None).cast("string")
     took = {route: F.array_contains("routes", route) for route in RELEASE_ORDER.reasons}
     held = took["hold_sales"] | took["hold_ar"]
     departments = {"both": took["hold_sales"] & took["hold_ar"], "Sales": took["hold_sales"], "AR": took["hold_ar"]}
@@ -177,8 +186,8 @@ def move_orders(step: Step, orders: DataFrame, decisions: DataFrame) -> DataFram
     )
     effective = moves.where(takes_effect(F.col("outcome")))
     effective = effective.where("outcome = 'applied' OR held_before OR held_for IS DISTINCT FROM so_held_for")
-    effective = effective.select(ORDER, "new_state", "held_for", "run_id", "as_of")
-    step.move(ORDER_MOVES, effective.toDF(ORDER, *ORDER_MOVES.columns, "run_id", "as_of"))
+    effective = effective.select(ORDER, "new_state", "held_for", "run_id", "as_of", approver)
+    step.move(world, "sales_order", effective.toDF(ORDER, *ORDER_MOVES.columns, "run_id", "as_of", "approved_by"))
     step.append(TRANSITIONS, moves.where("outcome = 'applied'")[ORDER, "run_id", "old_state", "new_state", "held_for"])
     return moves
 
@@ -203,11 +212,17 @@ def open_invoices(world: World) -> DataFrame:
 
 
 def _around(world: World, orders: DataFrame) -> World:
-    """The world narrowed to the lines and customers of some orders, and then to the items on those lines."""
-    of_orders = {"sales_line": {"sl_order_number": [ORDER]}, "customer_dim": {"c_customer_sk": ["so_customer_sk"]}}
-    of_lines = {"item_dim": {"i_item_sk": ["sl_item_sk"]}, stock_table(world): {"inv_item_sk": ["sl_item_sk"]}}
+    """The world narrowed to some orders' lines, their customers with all their invoices, and the items on the lines."""
+    of_orders = {
+        "sales_order": {ORDER: [ORDER], "so_customer_sk": ["so_customer_sk"]},
+        "sales_line": {"sl_order_number": [ORDER]},
+        "customer_dim": {"c_customer_sk": ["so_customer_sk"]},
+        REGISTER: {"customer_sk": ["so_customer_sk"]},
+    }
     near = focused(world, orders, of_orders)
-    return near if near is world else focused(near, near["sales_line"].select("sl_item_sk").distinct(), of_lines)
+    lines = lookup(near["sales_line"].withColumnRenamed("sl_order_number", ORDER), orders, ORDER, "left_semi")
+    of_lines = {"item_dim": {"i_item_sk": ["sl_item_sk"]}, stock_table(world): {"inv_item_sk": ["sl_item_sk"]}}
+    return focused(near, lines.select("sl_item_sk").distinct(), of_lines)
 
 
 def _first_findings(findings: DataFrame, per: list[str], rows: int) -> DataFrame:
@@ -219,12 +234,14 @@ def _take_effect(step: Step, decided: Decided) -> None:
     if isinstance(decided.docket, BatchRun):
         step.append("release_order_details", evidence(decided.world, decided.docket, EVIDENCE_ROWS))
     runs = decided.verdicts.groupBy(ORDER, "run_id", "as_of").agg(F.collect_set("route").alias("routes"))
-    move_orders(step, pending_orders(decided.world), runs)
+    move_orders(step, decided.world, runs)
 
 
 RELEASE_ORDER = Recipe(
     name="release_order",
     subject={"order_number": ORDER},
+    moves="sales_order",
+    task=CONFIRMATION,
     prepare=with_suspect_lines,
     judge=judge_orders,
     reasons={

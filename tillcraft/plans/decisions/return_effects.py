@@ -4,13 +4,14 @@ from pyspark.sql import functions as F
 
 from tillcraft.functions.subjects import subject_of
 from tillcraft.operators.stacking import first_true
-from tillcraft.plans.decisions.focus import with_ledger_of
+from tillcraft.plans.decisions.focus import with_keys, with_ledger_of
 from tillcraft.plans.decisions.recipe import Decided
 from tillcraft.plans.ledger.actions import obligation_changes
 from tillcraft.plans.ledger.entries import OBLIGATION_CHANGES, obligation_rows
 from tillcraft.sources.moves import LINE_MOVES
 from tillcraft.sources.workspace import Step
 
+LINES = "return_request_line"
 LINE = LINE_MOVES.key
 LINE_SUBJECT = {"line_id": LINE}
 
@@ -24,7 +25,7 @@ def advance_lines(step: Step, decided: Decided, renew: bool = False) -> None:
     wanted = {rule.argument: rule.applies() for rule in decided.recipe.actions if rule.action == "set_state"}
     decider = "replied_by" if "replied_by" in verdicts.columns else "recipe"
     moves = verdicts.withColumns({"rl_state": first_true(wanted), "decided_by": F.col(decider)})
-    moves = moves.select(LINE, *LINE_MOVES.columns, "run_id", "as_of", "decided_by")
-    step.move(LINE_MOVES, moves.dropna(subset="rl_state"))
+    moves = moves.select(LINE, *LINE_MOVES.columns, "run_id", "as_of", "decided_by").dropna(subset="rl_state")
+    step.move(with_keys(decided.world, moves.select(LINE), LINES, LINE), LINES, moves)
     owed = obligation_rows(with_ledger_of(decided.world, verdicts, subject_of(LINE_SUBJECT)))
     step.append(OBLIGATION_CHANGES, obligation_changes(owed, decided.actions, renew))

@@ -1,6 +1,5 @@
 """Deciding how a newly received return line is resolved."""
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -9,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tillcraft.functions.numbers import holds, or_zero, ratio, share_exceeds
 from tillcraft.operators.stacking import first_true, stack
-from tillcraft.plans.decisions.dockets import Docket
+from tillcraft.plans.decisions.dockets import Docket, Keys
 from tillcraft.plans.decisions.focus import focused
 from tillcraft.plans.decisions.recipe import Recipe
-from tillcraft.plans.decisions.return_effects import LINE, LINE_SUBJECT, advance_lines
-from tillcraft.plans.ledger.actions import SETTLEMENT_TERM, Action, Term
+from tillcraft.plans.decisions.return_effects import LINE, LINE_SUBJECT, LINES, advance_lines
+from tillcraft.plans.ledger.actions import CARE_TERM, SETTLEMENT_TERM, Action, Term
+from tillcraft.plans.ledger.tasks import CARE_CASE
 from tillcraft.plans.model.phases import with_purchase
 from tillcraft.plans.model.stock import stock_table, with_stock
 from tillcraft.plans.model.terms import (
@@ -31,7 +31,6 @@ from tillcraft.sources.workspace import Workspace
 from tillcraft.sources.world import Source, Target, World
 
 REJECTIONS = ("reject_not_ours", "reject_late", "reject_abuse")
-CARE_TERM = Term("care_working_days", working_days=True)
 
 # What follows once a line has its way, whether the rules or a person chose it.
 WAY_ACTIONS = (
@@ -51,7 +50,7 @@ def decide_returns(
     *,
     as_of: date = BUSINESS_DATE,
     policy: Policy = Policy(),
-    keys: Sequence[int] | None = None,
+    keys: Keys = None,
     run_id: int | None = None,
 ) -> DataFrame:
     """Route the received lines, or those in ``keys``, to rejection, customer care, refund, replacement or exchange.
@@ -65,9 +64,9 @@ def decide_returns(
 
 def judge_requests(world: World, docket: Docket, policy: Policy) -> DataFrame:
     """Give each of the docket's received lines the first route that applies."""
-    lines = docket.cases(world.in_states("return_request_line", ["received"]), LINE)
+    lines = docket.cases(docket.candidates(world, LINES, ["received"]), LINE)
     links = {
-        "return_request_line": {"rl_request_number": ["rl_request_number"], "rl_customer_sk": ["rl_customer_sk"]},
+        LINES: {"rl_request_number": ["rl_request_number"], "rl_customer_sk": ["rl_customer_sk"]},
         "sales_line": {"sl_order_number": ["rr_order_number"], "sl_customer_sk": ["rl_customer_sk"]},
         "sales_order": {"so_order_number": ["rr_order_number"]},
         "customer_dim": {"c_customer_sk": ["rl_customer_sk"]},
@@ -109,6 +108,8 @@ DECIDE_RETURN = Recipe(
     name="decide_return",
     subject=LINE_SUBJECT,
     customer="rl_customer_sk",
+    moves=LINES,
+    task=CARE_CASE,
     judge=judge_requests,
     reasons={
         "reject_not_ours": "no delivered order of this customer has the item",

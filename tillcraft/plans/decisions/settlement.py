@@ -1,6 +1,5 @@
 """Following return lines through credit note and refund, or replacement, until they are closed."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +9,10 @@ from tillcraft.functions.subjects import subject_of
 from tillcraft.operators.joins import lookup
 from tillcraft.operators.stacking import each_true
 from tillcraft.operators.workdays import WorkingDays
-from tillcraft.plans.decisions.dockets import Docket
+from tillcraft.plans.decisions.dockets import Docket, Keys
 from tillcraft.plans.decisions.focus import with_ledger_of
 from tillcraft.plans.decisions.recipe import Decided, Recipe
-from tillcraft.plans.decisions.return_effects import LINE, LINE_SUBJECT, advance_lines
+from tillcraft.plans.decisions.return_effects import LINE, LINE_SUBJECT, LINES, advance_lines
 from tillcraft.plans.ledger.actions import SETTLEMENT_TERM, Action
 from tillcraft.plans.ledger.entries import live_line_obligations
 from tillcraft.plans.model.terms import GOODS_WAYS, MONEY_WAYS, Policy
@@ -33,7 +32,7 @@ def settle_returns(
     *,
     as_of: date = BUSINESS_DATE,
     policy: Policy = Policy(),
-    keys: Sequence[int] | None = None,
+    keys: Keys = None,
     run_id: int | None = None,
 ) -> DataFrame:
     """Notice the documents that have appeared, flag the overdue ones and close the settled lines.
@@ -46,7 +45,7 @@ def settle_returns(
 
 def settling_lines(world: World, docket: Docket) -> DataFrame:
     """The docket's cases that wait for their settlement documents."""
-    return docket.cases(world.in_states("return_request_line", SETTLING_STATES), LINE)
+    return docket.cases(docket.candidates(world, LINES, SETTLING_STATES), LINE)
 
 
 def judge_settlement(world: World, docket: Docket, policy: Policy) -> DataFrame:
@@ -76,7 +75,8 @@ def judge_settlement(world: World, docket: Docket, policy: Policy) -> DataFrame:
 def _take_effect(step: Step, decided: Decided) -> None:
     overdue = decided.verdicts.where(F.col("route").isin("money_overdue", "goods_overdue"))
     reviews = overdue.groupBy(LINE, "route").agg(F.max_by("run_id", "as_of").alias("run_id"))
-    open_ones = lookup(live_line_obligations(decided.world, list(DOCUMENT_IDS)), reviews, LINE, "inner")
+    world = with_ledger_of(decided.world, overdue, subject_of(LINE_SUBJECT))
+    open_ones = lookup(live_line_obligations(world, list(DOCUMENT_IDS)), reviews, LINE, "inner")
     step.append("settle_details", open_ones.select("run_id", "subject", "route", "entry_id", "kind", "due").distinct())
     advance_lines(step, decided)
 
@@ -85,6 +85,7 @@ SETTLE = Recipe(
     name="settle",
     subject=LINE_SUBJECT,
     customer="rl_customer_sk",
+    moves=LINES,
     judge=judge_settlement,
     reasons={
         "credit_note_issued": "credit note {cn_credit_note_id} has been written",

@@ -1,6 +1,5 @@
 """Winning back customers who have stopped ordering."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcraft.functions.dates import utc_date
 from tillcraft.functions.text import mail_address
 from tillcraft.operators.stacking import first_true
-from tillcraft.plans.decisions.dockets import Docket
+from tillcraft.plans.decisions.dockets import Docket, Keys
 from tillcraft.plans.decisions.recipe import Decided, Recipe
 from tillcraft.plans.ledger.actions import Action
 from tillcraft.plans.ledger.entries import MAILS, mails
@@ -30,7 +29,7 @@ def winback_offers(
     *,
     as_of: date = BUSINESS_DATE,
     policy: Policy = Policy(),
-    keys: Sequence[int] | None = None,
+    keys: Keys = None,
     run_id: int | None = None,
 ) -> DataFrame:
     """Choose an offer for each lapsed customer who was not mailed lately: premium for the top income bands.

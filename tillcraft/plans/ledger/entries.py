@@ -25,6 +25,11 @@ def verdict_table(recipe: str) -> str:
     return f"{recipe}_verdicts"
 
 
+def verdict_tables(world: World) -> list[str]:
+    """The tables of verdicts that recipes have written in a world."""
+    return [table for table in world.parts if table.endswith(verdict_table(""))]
+
+
 def entries(world: World, entry_type: str) -> DataFrame:
     """The ledger's entries of one type. Whole rows may be repeated."""
     return world["run_ledger"].where(F.col("entry_type") == entry_type)
@@ -32,7 +37,7 @@ def entries(world: World, entry_type: str) -> DataFrame:
 
 def verdicts(world: World) -> DataFrame:
     """Every verdict with a subject and a route, from the ledger and from the recipes' own tables. Retries are kept."""
-    own = [world[table] for table in world.parts if table.endswith(verdict_table(""))]
+    own = [world[table] for table in verdict_tables(world)]
     everything = stack(rows.select(*VERDICT_COLUMNS) for rows in (entries(world, "verdict"), *own))
     return everything.where("subject IS NOT NULL AND route IS NOT NULL")
 

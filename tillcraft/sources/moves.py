@@ -1,7 +1,8 @@
 """The tables whose rows decisions move from state to state.
 
 They belong to the order system and keep changing there, so decisions never copy them. A run appends its moves to a
-narrow table, and readers see the source's current rows with those moves applied.
+narrow table, each with what it saw in the source, and readers see the source's current rows with those moves applied
+for as long as the source has not changed them.
 """
 
 from dataclasses import dataclass
@@ -9,33 +10,48 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcraft.operators.transitions import StateMachine, carry_forward
+from tillcraft.operators.transitions import StateMachine, carry_forward, overruled
+
+_ORDER = ("move_no", "as_of")
 
 
 @dataclass(frozen=True)
 class Moves:
-    """The ``table`` of moves, each of which sets ``columns``, the state first, in the row with its ``key``."""
+    """The ``table`` of moves, each of which sets ``columns``, the state first, in the row with its ``key``.
+
+    Those that the source has overruled are listed in the table ``conflicts``.
+    """
 
     table: str
+    conflicts: str
     key: str
     columns: tuple[str, ...]
     machine: StateMachine
 
+    def with_seen(self, moves: DataFrame, rows: DataFrame) -> DataFrame:
+        """New moves, with what their columns are in the source's ``rows``. No row moves on from a final state."""
+        movable = rows.where(F.col(self.columns[0]).isin(*self.machine))
+        return moves.join(movable.select(self.key, F.struct(*self.columns).alias("seen")), self.key)
+
     def applied(self, rows: DataFrame, moves: DataFrame) -> DataFrame:
         """The rows after each one's last move. Spark drops this join from queries that read no moved column."""
-        last = F.max_by(F.struct(*self.columns), F.struct("move_no", "as_of")).alias("last")
-        decided = moves.groupBy(self.key).agg(last).select(self.key, "last.*")
-        return carry_forward(rows, decided, self.key, self.columns, self.machine)
+        return carry_forward(rows, moves, self.key, self.columns, self.machine, _ORDER)
+
+    def overruled(self, rows: DataFrame, moves: DataFrame) -> DataFrame:
+        """The moves that a later change in the source has won over."""
+        return overruled(rows, moves, self.key, self.columns, self.machine, _ORDER)
 
 
 ORDER_MOVES = Moves(
     "order_moves",
+    "order_conflicts",
     "so_order_number",
     ("so_state", "so_held_for"),
     {"placed": ("held", "released", "cancelled"), "held": ("held", "released", "cancelled")},
 )
 LINE_MOVES = Moves(
     "line_moves",
+    "line_conflicts",
     "rl_line_id",
     ("rl_state", "rl_way"),
     {

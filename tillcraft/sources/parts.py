@@ -22,6 +22,11 @@ class Part:
     rows: int | None = None
     partition_by: str | None = None
 
+    @property
+    def is_published(self) -> bool:
+        """Whether a step wrote it, so that it never changes. A source's own files may at any time."""
+        return self.rows is not None
+
 
 def write_part(frame: DataFrame, path: str, partition_by: str | None = None) -> Part:
     """Write a frame to a folder that must not exist yet, counting its rows on the way."""
@@ -31,7 +36,7 @@ def write_part(frame: DataFrame, path: str, partition_by: str | None = None) ->
     return Part(path, schema_text(frame), counted.get["rows"], partition_by)
 
 
-def read_parts(spark: SparkSession, parts: Sequence[Part]) -> DataFrame:
+def read_parts(spark: SparkSession, parts: Sequence[Part], **options: str) -> DataFrame:
     """Read parts as one table, with one scan per layout however many parts share it."""
     layouts = defaultdict(list)
     for part in parts:
@@ -39,7 +44,7 @@ def read_parts(spark: SparkSession, parts: Sequence[Part]) -> DataFrame:
         layouts[part.schema, base_path].append(part.path)
     scans = []
     for (schema, base_path), paths in layouts.items():
-        reader = spark.read.schema(schema)
+        reader = spark.read.schema(schema).options(**options)
         if base_path:
             scans.append(reader.option("basePath", base_path).parquet(*paths).drop(WRITE_ID))
         else:

@@ -20,7 +20,7 @@ from tillcraft.errors import Refused
 from tillcraft.sources.background import BackgroundJobs
 from tillcraft.sources.csv_files import read_csv, write_ordered_csv
 from tillcraft.sources.files import Files
-from tillcraft.sources.moves import Moves
+from tillcraft.sources.moves import MOVES
 from tillcraft.sources.parts import WRITE_ID, Part, read_parts, write_part
 from tillcraft.sources.scratch import trial_folder
 from tillcraft.sources.step_log import StepRecord, as_logged, read_log, since_last_reset, write_record
@@ -159,10 +159,15 @@ class Step:
         parts = self._record.appended.setdefault(table, [])
         self._writes.start(lambda: parts.append(write_part(rows, path, partition_by)))
 
-    def move(self, moves: Moves, rows: DataFrame) -> None:
-        """Append moves, each with its key, new values and ``as_of``. They supersede those of all earlier appends."""
-        earlier = self._workspace.world.parts.get(moves.table, []) + self._record.appended.get(moves.table, [])
-        self.append(moves.table, rows.withColumn("move_no", F.lit(len(earlier))))
+    def supersede(self, table: str, rows: DataFrame, version: str) -> None:
+        """Append ``rows`` with a ``version`` column that is greater than that of all the table's earlier rows."""
+        earlier = sum(part.rows for part in self._workspace.world.parts.get(table, []))
+        own = self.rows(table) if table in self._record.appended else 0
+        self.append(table, rows.withColumn(version, F.lit(earlier + own).cast("bigint")))
+
+    def move(self, world: World, table: str, rows: DataFrame) -> None:
+        """Move rows of a table, each given by its key, new values and ``as_of``, as decided on seeing ``world``."""
+        self.supersede(MOVES[table].table, MOVES[table].with_seen(rows, world.unmoved(table)), "move_no")
 
     def export(self, name: str, rows: DataFrame, order_by: Sequence[str]) -> None:
         """Write ``rows`` as ordered CSV, superseding any earlier export of that name."""

@@ -97,8 +97,10 @@ class World:
         return replace(self, location=None, frames={**self.frames, **frames})
 
     def refreshed(self) -> World:
-        """This world with nothing remembered about which files its tables have."""
-        return replace(self, _scans={}, _sizes={})
+        """This world with nothing remembered about which files its source's tables have."""
+        published = {part.path for parts in self.parts.values() for part in parts if part.is_published}
+        scans = {parts: scan for parts, scan in self._scans.items() if all(part.is_published for part in parts)}
+        return replace(self, _scans=scans, _sizes={path: self._sizes[path] for path in published & self._sizes.keys()})
 
     def after(self, records: Iterable[StepRecord], location: str) -> World:
         """This world as the given steps of the workspace at ``location`` left it."""

@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from tillcraft.functions.dates import local_date, local_instant
 from tillcraft.functions.numbers import holds
+from tillcraft.functions.subjects import subject_of
 from tillcraft.operators.joins import lookup
 from tillcraft.plans.decisions.dockets import EventRuns
+from tillcraft.plans.decisions.focus import with_keys, with_ledger_of
+from tillcraft.plans.decisions.recipe import Recipe
 from tillcraft.settings import BUSINESS_ZONE
 from tillcraft.sources.scratch import materialize_counted
 from tillcraft.sources.workspace import Step
+from tillcraft.sources.world import World
 from tillcraft.streaming.events import Arrivals
 
 CATCH_UP = "catch_up"
@@ -28,6 +32,11 @@ def turn(instant: Column | str = "as_of", trigger: str = "trigger") -> Column:
     return 2 * F.unix_seconds(instant) + (F.col(trigger) != CATCH_UP).cast("int")
 
 
+def without_due_days(candidates: DataFrame, *_: object) -> DataFrame:
+    """Candidates for :meth:`Agenda.docket` whose verdict time alone does not change."""
+    return candidates.withColumn("due_days", F.array().cast("array<date>"))
+
+
 @dataclass(frozen=True)
 class Agenda:
     """A batch's events, and the catch-up runs from ``first_day`` through ``today``, in days since 1970."""
@@ -47,6 +56,18 @@ class Agenda:
         first_day = (date.fromisoformat(caught_up) - epoch).days + 1 if caught_up else arrivals.first_day
         return cls(arrivals, first_day, (today - epoch).days)
 
+    @property
+    def catches_up(self) -> bool:
+        """Whether a day has begun in this batch, so that every candidate may be due for a run."""
+        return self.first_day <= self.today
+
+    def world_for(self, world: World, kind: str, recipe: Recipe) -> World:
+        """The world in which to find a recipe's candidates and their past: within a day, only those with an event."""
+        if self.catches_up:
+            return world
+        keys = self.arrivals.docket(kind).keys.toDF(recipe.key)
+        return with_ledger_of(with_keys(world, keys, recipe.moves, recipe.key), keys, subject_of(recipe.subject))
+
     def docket(self, kind: str, candidates: DataFrame) -> EventRuns | None:
         """The runs that can tell something new about the candidates, or ``None`` if there are none.
 

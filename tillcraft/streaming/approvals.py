@@ -3,28 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcraft.functions.dates import local_date, local_instant, local_second_of_day
+from tillcraft.functions.dates import local_date
 from tillcraft.functions.numbers import holds
 from tillcraft.functions.subjects import subject_of
 from tillcraft.operators.graphs import follow_chains
-from tillcraft.operators.joins import lookup
 from tillcraft.operators.ordering import running
-from tillcraft.operators.ranking import latest
-from tillcraft.operators.stacking import first_true, stack, stack_labelled
-from tillcraft.operators.workdays import WorkingDays
+from tillcraft.operators.stacking import first_true, stack
+from tillcraft.plans.decisions.confirmations import close_confirmations
 from tillcraft.plans.decisions.dockets import event_run_id
 from tillcraft.plans.ledger.actions import OUTBOX, Action, plan_actions
+from tillcraft.plans.ledger.tasks import CONFIRMATION, OPEN, SUBJECT, VOID
 from tillcraft.plans.model.terms import Policy
 from tillcraft.settings import BUSINESS_ZONE
 from tillcraft.sources.scratch import materialize
 from tillcraft.sources.workspace import Step, Workspace
-from tillcraft.sources.world import Source, Target
-from tillcraft.streaming.events import admit
+from tillcraft.sources.world import Source, Target, World
+from tillcraft.streaming.events import Arrivals, admit
 from tillcraft.streaming.runner import Pace, run_stream
 
-ORDER = "order_number"
-# An order's confirmations after each batch that touched it. Those with its highest ``batch_no`` are current.
-CONFIRMATIONS = "confirmation_history"
 APPROVAL_KINDS = ("approval_requested", "approval_answered")
 HOLD_ACTIONS = (Action(("lapsed",), "hold", "Sales"), Action(("not_lapsed",), "withdraw_hold", "Sales"))
 
@@ -35,78 +31,70 @@ _REQUEST, _ANSWER, _DEADLINE = range(3)
 def stream_approval_timeouts(
     spark: SparkSession, source: Source, target: Target = None, *, policy: Policy = Policy(), pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep :data:`CONFIRMATIONS` current as events arrive, and return them: answered, lapsed into a hold, or pending.
+    """Keep the register of tasks current as approval events arrive, and return its confirmations.
 
-    The outbox gets one hold action for Sales per lapsed confirmation. An order's confirmations are worked out anew
-    when any of its events arrives, so if a timely answer is merely delivered late, the hold is withdrawn again.
+    Each is answered, has lapsed into a hold, or is pending. The outbox gets one hold action for Sales per lapse. The
+    confirmations that the feed announces are worked out anew when any of their order's events arrives, so if a timely
+    answer is merely delivered late, the hold is withdrawn again. One that a release run has opened in the same target
+    is not opened again by its request event, and its answer or lapse moves the order as in ``morning_release``.
     """
     workspace = Workspace(spark, source, target)
-    workdays = WorkingDays(workspace.world)
 
     def pair(step: Step, batch: DataFrame) -> None:
-        world = step.world
-        history = world[CONFIRMATIONS] if CONFIRMATIONS in world else None
         arrivals = admit(step, batch, "approval_events", APPROVAL_KINDS)
-        events = arrivals.histories(history and history.where("outcome = 'pending'").select(ORDER, "due_at"))
-        outcomes = {"answered": F.col("answered_at").isNotNull(), "hold": arrivals.has_passed(F.col("due_at"))}
-        opened = confirmations(events, workdays, policy).withColumn("outcome", first_true(outcomes, "pending"))
-        step.append(CONFIRMATIONS, opened.withColumn("batch_no", F.lit(len(world.parts.get(CONFIRMATIONS, [])))))
-
-        versions = {"now": step.added(CONFIRMATIONS)}
-        if history:
-            versions["before"] = _current(lookup(history, versions["now"].select(ORDER).distinct(), ORDER, "left_semi"))
-        step.append(OUTBOX, plan_actions(_changed_holds(versions), HOLD_ACTIONS, world, policy))
+        close_confirmations(step, arrivals.now, policy, arrivals.table, provisional=False)
+        world = step.world
+        changes = materialize(_changes(world, arrivals, policy))
+        CONFIRMATION.record(step, world, changes, provisional=True)
+        CONFIRMATION.timers.advance(step, world, arrivals.clock)
+        step.append(OUTBOX, plan_actions(_changed_holds(changes), HOLD_ACTIONS, world, policy))
 
     run_stream(workspace, "approvals", "event_feed", pair, pace)
-    return _current(workspace.world[CONFIRMATIONS])
+    outcome = first_true({"pending": F.col("outcome") == OPEN, "hold": F.col("outcome") == "lapsed"}, "answered")
+    answered_at = F.when(outcome == "answered", F.col("closed_at"))
+    result = CONFIRMATION.of(workspace.world).select(SUBJECT, "requested_at", "due_at", answered_at, outcome)
+    return result.toDF("order_number", "requested_at", "due_at", "answered_at", "outcome")
 
 
-def with_deadline(requests: DataFrame, asked_at: Column, workdays: WorkingDays, policy: Policy) -> DataFrame:
-    """Add ``due_at``: the local time of day of the request, as many working days later as the policy allows."""
-    dated = workdays.shift(requests, local_date(asked_at, BUSINESS_ZONE), policy.approval_working_days, "due_day")
-    due_at = local_instant("due_day", local_second_of_day(asked_at, BUSINESS_ZONE), BUSINESS_ZONE)
-    return dated.withColumn("due_at", due_at).drop("due_day")
-
-
-def confirmations(events: DataFrame, workdays: WorkingDays, policy: Policy) -> DataFrame:
+def confirmations(events: DataFrame, world: World, policy: Policy) -> DataFrame:
     """The requests that open a confirmation, because none is open, with ``due_at`` and a timely ``answered_at``.
 
     Read in order, this is a state machine per order, but it needs no sequential pass. Nothing is open after an answer,
     so the first of the requests that share their next answer opens a confirmation. If that one lapses, so does the
     first request after its deadline, and so on along a chain.
     """
-    requests = materialize(_with_successors(events, workdays, policy))
-    node = F.struct(ORDER, "requested_at")
-    firsts = requests.groupBy(ORDER, "next_answer").agg(F.min("requested_at").alias("requested_at"))
+    requests = materialize(_with_successors(events, world, policy))
+    node = F.struct(SUBJECT, "requested_at")
+    firsts = requests.groupBy(SUBJECT, "next_answer").agg(F.min("requested_at").alias("requested_at"))
     lapsing = requests.dropna(subset="next_request").where(~holds(F.col("next_answer") < F.col("next_request")))
-    successor = F.struct(ORDER, F.col("next_request").alias("requested_at"))
+    successor = F.struct(SUBJECT, F.col("next_request").alias("requested_at"))
     links = lapsing.select(node.alias("source"), successor.alias("target"))
     openers = follow_chains(firsts.select(node.alias("node")), links).select("node.*")
 
     in_time = ~holds(F.col("next_answer") > F.col("due_at"))
-    return requests.join(openers, [ORDER, "requested_at"], "left_semi").select(
-        ORDER, "requested_at", "due_at", F.when(in_time, F.col("next_answer")).alias("answered_at")
+    return requests.join(openers, [SUBJECT, "requested_at"], "left_semi").select(
+        SUBJECT, "requested_at", "due_at", F.when(in_time, F.col("next_answer")).alias("answered_at")
     )
 
 
-def _with_successors(events: DataFrame, workdays: WorkingDays, policy: Policy) -> DataFrame:
+def _with_successors(events: DataFrame, world: World, policy: Policy) -> DataFrame:
     """Each request with its deadline, the first answer from its instant on and the first request after its deadline."""
-    events = events.withColumnRenamed("event_key", ORDER)
+    events = events.withColumnRenamed("event_key", SUBJECT)
     time, turn = F.col("event_time"), F.col("turn")
-    requests = with_deadline(events.where(F.col("kind") == "approval_requested"), time, workdays, policy)
+    requests = CONFIRMATION.with_deadline(events.where(F.col("kind") == "approval_requested"), time, world, policy)
     moments = F.explode(F.create_map(F.lit(_REQUEST), time, F.lit(_DEADLINE), "due_at")).alias("turn", "at")
     answers = events.where(F.col("kind") == "approval_answered")
-    answers = answers.select(ORDER, F.lit(_ANSWER).alias("turn"), time.alias("at"))
-    timeline = stack([requests.select(ORDER, time.alias("requested_at"), moments), answers]).dropna(subset="at")
+    answers = answers.select(SUBJECT, F.lit(_ANSWER).alias("turn"), time.alias("at"))
+    timeline = stack([requests.select(SUBJECT, time.alias("requested_at"), moments), answers]).dropna(subset="at")
 
     def on(wanted: int, column: str) -> Column:
         return F.when(turn == wanted, F.col(column))
 
     upcoming = {"next_answer": on(_ANSWER, "at"), "next_request": on(_REQUEST, "at")}
-    scanned = running(timeline, [ORDER], [F.desc("at"), F.desc("turn")], minimums=upcoming)
+    scanned = running(timeline, [SUBJECT], [F.desc("at"), F.desc("turn")], minimums=upcoming)
     return (
         scanned.where(turn != _ANSWER)
-        .groupBy(ORDER, "requested_at")
+        .groupBy(SUBJECT, "requested_at")
         .agg(
             F.max(on(_DEADLINE, "at")).alias("due_at"),
             F.max(on(_REQUEST, "next_answer")).alias("next_answer"),
@@ -115,20 +103,30 @@ def _with_successors(events: DataFrame, workdays: WorkingDays, policy: Policy) -
     )
 
 
-def _current(history: DataFrame) -> DataFrame:
-    return latest(history, [ORDER], ["batch_no"], keep_ties=True).drop("batch_no")
+def _changes(world: World, arrivals: Arrivals, policy: Policy) -> DataFrame:
+    """The announced confirmations that a batch opens, closes, corrects or voids, each with the outcome that it had."""
+    events, time, task = arrivals.histories(CONFIRMATION.timers), F.col("event_time"), [SUBJECT, "requested_at"]
+    known = CONFIRMATION.of(world, events.select("event_key"))
+    while_open = (time >= F.col("requested_at")) & ~holds(time > F.coalesce("closed_at", "due_at"))
+    repeats = (F.col("event_key") == F.col(SUBJECT)) & (F.col("kind") == "approval_requested") & while_open
+    now = confirmations(events.join(known.where("NOT provisional"), repeats, "left_anti"), world, policy)
+
+    lapsed_at = F.when(arrivals.has_passed(F.col("due_at")), F.col("due_at"))
+    outcome = first_true({"answered": F.col("answered_at").isNotNull(), "lapsed": lapsed_at.isNotNull()}, OPEN)
+    now = now.select(*task, "due_at", outcome.alias("outcome"), F.coalesce("answered_at", lapsed_at).alias("closed_at"))
+    state = F.struct("due_at", "outcome", "closed_at")
+    compared = now.join(known.where("provisional").select(*task, state.alias("before")), task, "full")
+    return compared.fillna(VOID, "outcome").where(~state.eqNullSafe(F.col("before")))
 
 
-def _changed_holds(versions: dict[str, DataFrame]) -> DataFrame:
-    """As verdicts, the confirmations that have lapsed either only ``now`` or only ``before``."""
-    lapses = stack_labelled("version", versions).where(F.col("outcome") == "hold")
-    change = F.sum(F.when(F.col("version") == "now", 1).otherwise(-1)).alias("change")
-    changed = lapses.groupBy(ORDER, "requested_at", "due_at").agg(change).where("change <> 0")
-    return changed.select(
-        event_run_id(F.lit("approval_requested"), ORDER, "requested_at").alias("run_id"),
+def _changed_holds(changes: DataFrame) -> DataFrame:
+    """As verdicts, the confirmations that have lapsed either only now or only before."""
+    has_lapsed = F.col("outcome") == "lapsed"
+    return changes.where(has_lapsed != holds(F.col("before.outcome") == "lapsed")).select(
+        event_run_id(F.lit("approval_requested"), SUBJECT, "requested_at").alias("run_id"),
         F.lit("release_approval").alias("recipe"),
-        F.col("due_at").alias("as_of"),
-        local_date("due_at", BUSINESS_ZONE).alias("day"),
-        subject_of({"order_number": ORDER}).alias("subject"),
-        F.when(F.col("change") > 0, "lapsed").otherwise("not_lapsed").alias("route"),
+        F.coalesce("due_at", "before.due_at").alias("as_of"),
+        local_date(F.coalesce("due_at", "before.due_at"), BUSINESS_ZONE).alias("day"),
+        subject_of({"order_number": SUBJECT}).alias("subject"),
+        F.when(has_lapsed, "lapsed").otherwise("not_lapsed").alias("route"),
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,8 +13,10 @@ from tillcraft.functions.events import EVENT_KINDS, defects, parsed_fields
 from tillcraft.operators.joins import lookup
 from tillcraft.operators.stacking import first_true
 from tillcraft.plans.decisions.dockets import EventRuns
+from tillcraft.plans.decisions.focus import with_keys
 from tillcraft.settings import BUSINESS_ZONE
 from tillcraft.sources.scratch import materialize
+from tillcraft.sources.timers import Timers
 from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import Source, Target, World
 from tillcraft.streaming.runner import Pace, run_stream
@@ -27,38 +29,36 @@ ALL_KINDS = tuple(kind for kinds in EVENT_KINDS.values() for kind in kinds)
 class Arrivals:
     """What a micro-batch brought.
 
-    ``events`` are those never seen before, ``earlier`` the stored ones, if any, and ``rejected`` the invalid rows with
-    their reason. ``first_day`` and ``last_day`` bound the batch in days since 1970. ``clock`` is the newest valid event
-    of any kind so far, in seconds since 1970, and ``clock_before`` what it was before this batch.
+    ``events`` are those never seen before, which were added to ``table``, and ``rejected`` the invalid rows with their
+    reason. ``before`` is the world without them. ``first_day`` and ``last_day`` bound the batch in days since 1970, and
+    ``clock`` is the newest valid event of any kind so far, in seconds since 1970.
     """
 
     events: DataFrame
-    earlier: DataFrame | None
+    table: str
+    before: World
     rejected: DataFrame
     first_day: int
     last_day: int
     clock: int | None
-    clock_before: int | None
 
     def docket(self, kind: str) -> EventRuns:
         """A run for each new event of one kind."""
         return EventRuns(self.events.where(F.col("kind") == kind), self.first_day, self.last_day)
 
-    def histories(self, timers: DataFrame | None) -> DataFrame:
-        """All events, old and new, of the keys that have a new one, or a timer that the clock has just passed.
-
-        ``timers`` has a key and an instant. Keys grow with time, so their range lets Parquet skip most old files.
-        """
-        if self.earlier is None:
+    def histories(self, timers: Timers) -> DataFrame:
+        """All events, old and new, of the keys that have a new one, or a timer that the clock has just passed."""
+        if self.table not in self.before:
             return self.events
-        timers, extent = timers.toDF("event_key", "at"), Observation()
-        since, until = (F.timestamp_seconds(F.lit(clock).cast("bigint")) for clock in (self.clock_before, self.clock))
-        woken = timers.where((F.col("at") >= since) & (F.col("at") < until))
-        keys = self.events.select("event_key").union(woken.select("event_key")).distinct()
-        keys = materialize(keys.observe(extent, F.min("event_key"), F.max("event_key")))
-        in_range = self.earlier.where(F.col("event_key").between(*map(F.lit, extent.get.values())))
+        keys = self.events.select("event_key").union(timers.waiting(self.before, self.clock or 0)).distinct()
+        earlier = with_keys(self.before, keys, self.table, "event_key")[self.table]
         # Once they are written out, the planner sees how few they are and need not shuffle what they are joined to.
-        return self.events.unionByName(materialize(lookup(in_range, keys, "event_key", "left_semi")))
+        return self.events.unionByName(materialize(lookup(earlier, keys, "event_key", "left_semi")))
+
+    @property
+    def now(self) -> datetime:
+        """The clock as an instant; the start of 1970 until there is a valid event."""
+        return datetime.fromtimestamp(self.clock or 0, UTC)
 
     def has_passed(self, instant: Column) -> Column:
         """Whether the feed has shown any valid event after that instant."""
@@ -74,8 +74,8 @@ def admit(step: Step, batch: DataFrame, table: str, kinds: Sequence[str]) -> Arr
     world, clock_mark = step.world, f"{table}_clock"
     parsed, extent = _parse(batch)
     events = parsed.where(F.col("rejected").isNull() & F.col("kind").isin(*kinds)).drop("rejected").distinct()
-    earlier = world[table] if table in world else None
-    if earlier is not None:
+    if table in world:
+        earlier = with_keys(world, events.select("event_key"), table, "event_key")[table]
         events = events.join(earlier.where(F.col("event_month").isin(extent["months"])), EVENT_IDENTITY, "left_anti")
     step.append(table, events.sortWithinPartitions("event_month", "event_time"), "event_month")
     before = world.marks.get(clock_mark)
@@ -83,7 +83,7 @@ def admit(step: Step, batch: DataFrame, table: str, kinds: Sequence[str]) -> Arr
     step.mark(**{clock_mark: clock})
     rejected = parsed.where(F.col("rejected").isNotNull()).select("rejected.*")
     days = extent["first_day"] or 0, extent["last_day"] or 0
-    return Arrivals(step.added(table), earlier, rejected, *days, clock, before)
+    return Arrivals(step.added(table), table, world, rejected, *days, clock)
 
 
 def stream_ingest_events(

@@ -8,9 +8,11 @@ from tillcraft.functions.events import EVENT_KINDS
 from tillcraft.operators.joins import lookup
 from tillcraft.operators.ranking import latest
 from tillcraft.operators.stacking import first_true
-from tillcraft.plans.decisions.return_effects import LINE
+from tillcraft.plans.decisions.focus import with_keys
+from tillcraft.plans.decisions.return_effects import LINE, LINES
 from tillcraft.plans.model.terms import KEEP_WAYS, MONEY_WAYS, SEND_BACK_WAYS, Policy, received_quantity
 from tillcraft.sources.scratch import materialize
+from tillcraft.sources.timers import Timers
 from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import Source, Target
 from tillcraft.streaming.events import Arrivals, admit
@@ -18,6 +20,7 @@ from tillcraft.streaming.runner import Pace, run_stream
 
 # One row for each line and batch that touched it. A line's highest ``batch_no`` is its current state.
 STATES = "return_state_history"
+GOODS_TIMERS = Timers("goods_timers")
 
 
 def stream_return_lifecycle(
@@ -26,16 +29,19 @@ def stream_return_lifecycle(
     """Keep the table :data:`STATES` current as events arrive, and return each started line's state.
 
     A line's milestones are worked out anew from all of its events whenever one arrives, so a late event corrects the
-    state, even a timeout. Timers are a column of the table and fire by the feed's own clock.
+    state, even a timeout. Timers fire by the feed's own clock. A batch reads no earlier state: only the timers of
+    the days that it passes, and the lines and events of the keys that it touches.
     """
     workspace = Workspace(spark, source, target)
 
     def track(step: Step, batch: DataFrame) -> None:
         world = step.world
         arrivals = admit(step, batch, "lifecycle_events", EVENT_KINDS["line_id"])
-        events = arrivals.histories(world[STATES].select(LINE, "goods_due") if STATES in world else None)
-        states = _with_state(milestones(events, world["return_request_line"], policy), arrivals)
-        step.append(STATES, states.withColumn("batch_no", F.lit(len(world.parts.get(STATES, [])))))
+        events = arrivals.histories(GOODS_TIMERS)
+        lines = with_keys(world, events.select("event_key").distinct(), LINES, LINE)[LINES]
+        step.supersede(STATES, _with_state(milestones(events, lines, policy), arrivals), "batch_no")
+        GOODS_TIMERS.set(step, world, step.added(STATES).where("state = 'awaiting_goods'").select(LINE, "goods_due"))
+        GOODS_TIMERS.advance(step, world, arrivals.clock)
 
     run_stream(workspace, "lifecycle", "event_feed", track, pace)
     return latest(workspace.world[STATES], [LINE], ["batch_no"]).select(LINE, "started_at", "state", "changed_at")

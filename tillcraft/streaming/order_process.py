@@ -6,18 +6,15 @@ from pyspark.sql import functions as F
 from tillcraft.functions.numbers import holds
 from tillcraft.operators.joins import lookup
 from tillcraft.operators.ranking import latest
-from tillcraft.operators.workdays import WorkingDays
-from tillcraft.plans.decisions.recipe import Decided, Recipe
-from tillcraft.plans.decisions.release import ORDER, RELEASE_ORDER, move_orders, open_invoices, pending_orders
-from tillcraft.plans.ledger.actions import Action
-from tillcraft.plans.ledger.entries import own_verdicts, task_replies
+from tillcraft.plans.decisions.confirmations import close_confirmations
+from tillcraft.plans.decisions.release import ORDER, RELEASE_ORDER, open_invoices, pending_orders
+from tillcraft.plans.ledger.entries import own_verdicts
 from tillcraft.plans.model.stock import with_outages
 from tillcraft.plans.model.terms import Policy
 from tillcraft.sources.scratch import materialize
 from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import Source, Target, World
-from tillcraft.streaming.agenda import Agenda, turn
-from tillcraft.streaming.approvals import with_deadline
+from tillcraft.streaming.agenda import Agenda, turn, without_due_days
 from tillcraft.streaming.events import admit
 from tillcraft.streaming.runner import Pace, run_stream
 
@@ -30,9 +27,9 @@ def order_process_end_to_end(
     """Release or hold orders as they are placed, judge the open ones again each day, and act on confirmations.
 
     A verdict is recorded when an order's routes change. The verdict that asks for confirmation opens one, and the
-    rules leave that order alone from then on, so the manager is asked once. The first later answer within two working
-    days decides: a reply in ``task_reply``, or an answer event, which approves unless a reply of its instant declines.
-    A declined or unanswered order is held for Sales.
+    rules leave that order alone from then on, so the manager is asked once. The first answer within two working days
+    decides: a reply in ``task_reply``, or an answer event, which approves unless a reply of its instant declines. A
+    declined or unanswered order is held for Sales. Confirmations that batch runs have opened are closed likewise.
 
     However a feed in time order is cut into batches, states, verdicts and outbox are the same. A batch writes only
     what it changes. Returns every order's state before and now, and whom it is held for.
@@ -43,7 +40,7 @@ def order_process_end_to_end(
         arrivals = admit(step, batch, EVENTS, ["order_placed", "approval_answered"])
         agenda = Agenda.begin(step, arrivals, "orders_caught_up_on")
         _judge(step, agenda, policy)
-        RELEASE_APPROVAL.answer_if_any(step, _closed_confirmations(step.world, agenda, policy), policy)
+        close_confirmations(step, arrivals.now, policy, EVENTS)
 
     run_stream(workspace, "order_process", "event_feed", advance, pace)
     before = workspace.origin["sales_order"].select(ORDER, F.col("so_state").alias("first_state"))
@@ -52,12 +49,12 @@ def order_process_end_to_end(
 
 
 def _judge(step: Step, agenda: Agenda, policy: Policy) -> None:
-    world, routes = step.world, F.sort_array(F.collect_set("route"))
+    world, routes = agenda.world_for(step.world, "order_placed", RELEASE_ORDER), F.sort_array(F.collect_set("route"))
     orders = pending_orders(world).select(ORDER, "so_customer_sk", F.col("so_placed_date").alias("created"))
     past = own_verdicts(world, [RELEASE_ORDER.name], ORDER).join(orders, ORDER, "left_semi")
     past = latest(past.groupBy(ORDER, turn().alias("after")).agg(routes.alias("standing")), [ORDER], ["after"])
     orders = orders.join(past, ORDER, "left").where(~holds(F.array_contains("standing", "release_confirmed")))
-    orders = materialize(_with_due_days(materialize(orders), world))
+    orders = materialize(_with_due_days(materialize(orders), world) if agenda.catches_up else without_due_days(orders))
     if not (docket := agenda.docket("order_placed", orders.withColumnRenamed(ORDER, "event_key"))):
         return
 
@@ -83,44 +80,3 @@ def _with_due_days(orders: DataFrame, world: World) -> DataFrame:
     days = F.coalesce(F.array_append("edges", F.col("behind_from")), F.array("behind_from"))
     timed = lookup(orders.join(edges, ORDER, "left"), debts, "so_customer_sk")
     return timed.select(*orders.columns, days.alias("due_days"))
-
-
-def _closed_confirmations(world: World, agenda: Agenda, policy: Policy) -> DataFrame:
-    """The open confirmations that have been answered or have lapsed by now, as answers for the approval recipe."""
-    steps = own_verdicts(world, [RELEASE_ORDER.name, RELEASE_APPROVAL.name], ORDER)
-    steps = steps.where(F.col("route").isin("release_confirmed", *RELEASE_APPROVAL.reasons)).groupBy(ORDER)
-    asked = steps.agg(F.min("as_of").alias("asked_at"), F.bool_and(F.col("route") == "release_confirmed").alias("open"))
-    asked = asked.where("open").join(pending_orders(world), ORDER, "left_semi")
-    asked = materialize(with_deadline(asked, F.col("asked_at"), WorkingDays(world), policy))
-
-    events = world[EVENTS].where("kind = 'approval_answered'").select("event_key", "event_time", F.lit("approved"))
-    replies = task_replies(world, "release").where("choice IN ('approved', 'declined')")
-    answers = events.union(replies.select("order_number", "replied_at", "choice")).toDF(ORDER, "at", "choice")
-    timely = lookup(answers, asked, ORDER, "inner").where("at > asked_at AND (at <= due_at OR due_at IS NULL)")
-    first = F.min(F.struct("at", F.col("choice") == "approved", "choice")).alias("first")
-    outcomes = asked.join(timely.where(agenda.has_come("at")).groupBy(ORDER).agg(first), ORDER, "left")
-    closed = outcomes.where(F.col("first").isNotNull() | agenda.arrivals.has_passed(F.col("due_at")))
-    route, as_of = F.coalesce("first.choice", F.lit("lapsed")), F.coalesce("first.at", "due_at")
-    return closed.select(ORDER, route.alias("route"), as_of.alias("as_of"))
-
-
-def _take_effect(step: Step, decided: Decided) -> None:
-    routes = F.array(F.when(F.col("route") == "approved", "release").otherwise("hold_sales")).alias("routes")
-    move_orders(step, pending_orders(decided.world), decided.verdicts.select(ORDER, "run_id", "as_of", routes))
-
-
-RELEASE_APPROVAL = Recipe(
-    name="release_approval",
-    subject={"order_number": ORDER},
-    reasons={
-        "approved": "the sales manager approved the release",
-        "declined": "the sales manager declined the release",
-        "lapsed": "nobody answered within {approval_working_days} working days",
-    },
-    actions=(
-        Action(("approved",), "release"),
-        Action(("declined", "lapsed"), "hold", "Sales"),
-        Action(("declined", "lapsed"), "notify", "sales"),
-    ),
-    effects=_take_effect,
-)

@@ -13,22 +13,23 @@ from tillcraft.operators.ranking import top_per_group
 from tillcraft.operators.stacking import stack
 from tillcraft.operators.workdays import WorkingDays
 from tillcraft.plans.decisions.care import CARE_DECISION, first_choices
+from tillcraft.plans.decisions.focus import with_keys
 from tillcraft.plans.decisions.inbound import MONITOR_INBOUND
 from tillcraft.plans.decisions.recipe import Recipe
-from tillcraft.plans.decisions.return_effects import LINE
+from tillcraft.plans.decisions.return_effects import LINE, LINES
 from tillcraft.plans.decisions.returns import DECIDE_RETURN
 from tillcraft.plans.decisions.settlement import DOCUMENT_IDS, SETTLE, SETTLING_STATES
 from tillcraft.plans.ledger.actions import OBLIGATION_ACTIONS
 from tillcraft.plans.ledger.entries import OBLIGATION_CHANGES, live_line_obligations, own_verdicts, task_replies
+from tillcraft.plans.ledger.tasks import CARE_CASE, OPEN, SUBJECT
 from tillcraft.plans.model.terms import Policy
 from tillcraft.sources.scratch import materialize
 from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import Source, Target, World
-from tillcraft.streaming.agenda import CATCH_UP, Agenda, turn
+from tillcraft.streaming.agenda import CATCH_UP, Agenda, turn, without_due_days
 from tillcraft.streaming.events import admit
 from tillcraft.streaming.runner import Pace, run_stream
 
-LINES = "return_request_line"
 RECIPE_NAMES = [recipe.name for recipe in (DECIDE_RETURN, CARE_DECISION, MONITOR_INBOUND, SETTLE)]
 
 
@@ -75,7 +76,7 @@ def return_process_end_to_end(
 
 def _run_stage(step: Step, agenda: Agenda, stage: Stage, policy: Policy) -> bool:
     """Take each line through its runs up to the first that changes anything. Tells whether an obligation changed."""
-    world, recipe = step.world, stage.recipe
+    world, recipe = agenda.world_for(step.world, stage.event, stage.recipe), stage.recipe
     own = F.col("recipe") == recipe.name
     # A catch-up runs the stages in order, so a line that it moved on is judged by the next stage in the same turn.
     after = turn() - (~own & (F.col("trigger") == CATCH_UP)).cast("int")
@@ -83,7 +84,7 @@ def _run_stage(step: Step, agenda: Agenda, stage: Stage, policy: Policy) -> bool
     past = own_verdicts(world, RECIPE_NAMES, LINE).join(lines, LINE, "left_semi").groupBy(LINE)
     past = past.agg(F.max(after).alias("after"), F.collect_set(F.when(own, F.col("route"))).alias("taken"))
     lines = lines.join(past, LINE, "left").where(~holds(F.array_contains("taken", "to_customer_care")))
-    lines = materialize(stage.with_due_days(lines, world, policy))
+    lines = materialize(stage.with_due_days(lines, world, policy) if agenda.catches_up else without_due_days(lines))
     if not (docket := agenda.docket(stage.event, lines.withColumnRenamed(LINE, "event_key"))):
         return False
 
@@ -103,18 +104,14 @@ def _run_stage(step: Step, agenda: Agenda, stage: Stage, policy: Policy) -> bool
 
 def _apply_care_replies(step: Step, agenda: Agenda, policy: Policy) -> None:
     world = step.world
-    raised = own_verdicts(world, [DECIDE_RETURN.name], LINE).where("route = 'to_customer_care'")
-    cases = raised.groupBy(LINE).agg(F.min("as_of").alias("raised_at"))
-    cases = cases.join(world.in_states(LINES, DECIDING.states).select(LINE, "rl_customer_sk"), LINE)
-    replies = lookup(task_replies(world, "care").withColumnRenamed("line_id", LINE), cases, LINE, "inner")
-    timely = replies.where((F.col("replied_at") > F.col("raised_at")) & agenda.has_come("replied_at"))
+    cases = CARE_CASE.of(world).where(F.col("outcome") == OPEN).select(F.col(SUBJECT).alias(LINE), "requested_at")
+    replies = lookup(task_replies(world, CARE_CASE.name).withColumnRenamed("line_id", LINE), cases, LINE, "inner")
+    timely = replies.where((F.col("replied_at") > F.col("requested_at")) & agenda.has_come("replied_at"))
+    lines = with_keys(world, timely.select(LINE).distinct(), LINES, LINE).in_states(LINES, DECIDING.states)
+    timely = lookup(timely, lines.select(LINE, "rl_customer_sk"), LINE, "inner")
     CARE_DECISION.answer_if_any(step, first_choices(timely), policy)
 
 
-def _without_due_days(lines: DataFrame, _: World, __: Policy) -> DataFrame:
-    return lines.withColumn("due_days", F.array().cast("array<date>"))
-
-
 def _with_reminder_and_expiry(lines: DataFrame, world: World, policy: Policy) -> DataFrame:
     since = utc_date(F.min("written_at"))
     days = F.array(*[F.date_add(since, limit + 1) for limit in (policy.reminder_days, policy.expiry_days)])
@@ -146,6 +143,6 @@ def _progress(before: World, now: World) -> DataFrame:
     )
 
 
-DECIDING = Stage(DECIDE_RETURN, "line_received", ("received",), _without_due_days)
+DECIDING = Stage(DECIDE_RETURN, "line_received", ("received",), without_due_days)
 AWAITING = Stage(MONITOR_INBOUND, "receipt_posted", ("awaiting_goods",), _with_reminder_and_expiry)
 SETTLING = Stage(SETTLE, "settlement_posted", SETTLING_STATES, _with_first_late_day)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tillcraft.errors import Refused
 from tillcraft.functions.hashing import stable_id
 from tillcraft.operators.stacking import stack
+from tillcraft.plans.decisions.layout import renew_layout
 from tillcraft.sources.csv_files import READ_OPTIONS
 from tillcraft.sources.parts import Part
 from tillcraft.sources.schemas import PERIOD, SCHEMAS
@@ -22,11 +23,13 @@ class Pace:
 
     ``every`` is a trigger interval such as ``"1 minute"``; without one the stream stops once it has caught up.
     ``files_per_batch`` limits the size of a micro-batch. ``csv_folder`` is read in place of the source's table.
+    As no other job may write to its target, a stream can itself ``lay_out_every`` so many batches its tables by key.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
     csv_folder: str | None = None
+    lay_out_every: int | None = None
 
 
 def run_stream(
@@ -45,8 +48,10 @@ def run_stream(
     query_id: Future[str] = Future()
 
     def publish_once(batch: DataFrame, batch_id: int | str) -> None:
-        if step := workspace.once(f"{name}/{query_id.result()}/{batch_id}"):
+        if step := workspace.once(f"{name}/{query_id.result()}/{batch_id}", micro_batch=True):
             workspace.refresh()
+            if pace.lay_out_every and isinstance(batch_id, int) and batch_id % pace.lay_out_every == 0:
+                renew_layout(workspace)
             with scratch_scope(workspace.spark):
                 handle(step, batch)
                 step.publish()
