@@ -64,3 +64,11 @@ def make_world(spark, tmp_path):
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Have Spark plan as it would for tables that are all too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

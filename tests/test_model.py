@@ -1,15 +1,28 @@
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import SQL_FILES, TODAY, connect, date_key, days_ago, plan_of, price, rows, sql_result
+from tests.support import (
+    SQL_FILES,
+    TODAY,
+    assert_matches_sql,
+    connect,
+    date_key,
+    days_ago,
+    plan_of,
+    price,
+    rows,
+    sql_result,
+)
 from tillcraft import World
 from tillcraft.plans.model.cubes import approx_buyers_cube, cube_query, product_drill, returns_cube, sales_cube
 from tillcraft.plans.model.entities import ENTITIES, create_entity_views, join_related, scoped
 from tillcraft.plans.model.members import resolve_phrases
 from tillcraft.plans.model.phases import order_line_phases
 from tillcraft.plans.model.terms import POLICIES
+from tillcraft.sources import world as world_module
 
 
 def test_entities_are_views_without_profit(spark, tiny):
@@ -132,3 +145,27 @@ def test_the_czech_policy_scales_only_money_limits():
     czech = POLICIES["cz"]
     assert (czech.confirmation_threshold, czech.small_value, czech.care_threshold) == (1_250_000, 375, 12_500)
     assert czech.abuse_share == POLICIES["us"].abuse_share
+
+
+def test_sales_are_aggregated_before_they_meet_a_large_customer_table(spark, skewed, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(world_module, "NARROW_SHARE", 0)
+    cube = sales_cube(spark, skewed)
+    below_join = plan_of(cube).partition("customer_sk")[2]
+    assert re.search(r"HashAggregate\(keys=\[[^]]*customer_sk[^]]*\], functions=\[.*partial_bit_or", below_join)
+    assert "distinct" not in plan_of(cube)
+    assert_matches_sql(cube, "sales_cube", skewed)
+    assert_matches_sql(returns_cube(spark, skewed), "returns_cube", skewed)
+
+
+def test_subtotals_count_each_order_once_whatever_its_number(spark, make_world):
+    numbers = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
+    sales = [{"order_number": number, "item_sk": item} for number in numbers for item in (1, 2)]
+    world = World.open(spark, make_world(sales_fact=[*sales, {"order_number": 0, "channel": "store"}]))
+    assert rows(cube_query(world, "sale", ["order_count"], ["channel", "item_sk"], subtotals=True)) == [
+        (0, None, None, 9),
+        (1, "store", None, 1),
+        (1, "web", None, 8),
+        (2, "store", 1, 1),
+        (2, "web", 1, 8),
+        (2, "web", 2, 8),
+    ]

@@ -2,13 +2,15 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcraft.functions.dates import GRAINS, RELATIVE_PERIODS, in_relative_period, period_start
 from tillcraft.functions.numbers import TOTAL, holds, money_sum, or_zero, ratio
 from tillcraft.functions.text import text_matches
+from tillcraft.operators.bitmaps import bit_of, block_of, set_size
 from tillcraft.operators.hierarchies import rollup_with_distinct
 from tillcraft.operators.joins import lookup
 from tillcraft.operators.ordering import large_groups
@@ -21,16 +23,10 @@ GROWING_DIMENSIONS = ("item", "customer")
 DIMENSIONS = ("calendar_day", "store", "warehouse", "reason", *GROWING_DIMENSIONS)
 PRODUCT_PATH = ("category", "item_class", "brand", "manufacturer", "item_id")
 
-# Each channel numbers its orders for itself, so an order is a channel and a number.
-_COUNTS = {
-    "quantity": "sum(quantity)",
-    "line_count": "coalesce(sum(lines), 0)",
-    "order_count": "count(DISTINCT channel, sale_number)",
-}
 MEASURES = {
-    "sale": {"revenue": "CAST(sum(amount) AS decimal(22,2))", **_COUNTS},
-    "sale_return": {"return_amount": "CAST(sum(amount) AS decimal(22,2))", **_COUNTS},
-    "snapshot": {"on_hand_qty": "sum(on_hand)", "item_count": "count(*)"},
+    "sale": ("revenue", "quantity", "line_count", "order_count"),
+    "sale_return": ("return_amount", "quantity", "line_count", "order_count"),
+    "snapshot": ("on_hand_qty", "item_count"),
 }
 
 
@@ -40,36 +36,76 @@ def cube_query(
     measures: Sequence[str],
     by: Sequence[str] = (),
     where: Mapping[str, object | Callable[[Column], Column]] | None = None,
+    subtotals: bool = False,
 ) -> DataFrame:
     """Measures of a fact by attributes of its own or of its dimensions; only the dimensions in use are joined.
 
     A row whose dimension key is null or unknown counts under a null member, so totals are the same for any ``by``.
     ``where`` maps an attribute to a value or to a predicate on its column. Stock is semi-additive: within a group,
-    only the last snapshot of each item and warehouse counts.
+    only the last snapshot of each item and warehouse counts. With ``subtotals``, sales and returns are also totalled
+    by every start of ``by``, whose length is their ``depth``.
+
+    Orders are carried as bitmaps, which merge as sums do. So the fact is aggregated before it is shuffled to meet a
+    large dimension, and subtotals count each order once without another pass over the fact.
     """
+    if unknown := {*measures} - {*MEASURES[fact]}:
+        raise ValueError(f"{fact} has no measures {sorted(unknown)}; choose from {MEASURES[fact]}")
+    if subtotals and fact == "snapshot":
+        raise ValueError("stock has no subtotals, as it does not add up over time")
     where = where or {}
     foreign = {*by, *where} - {*ENTITIES[fact].attributes}
     used = [name for name in DIMENSIONS if foreign & {*ENTITIES[name].attributes}]
     growing = [name for name in used if name in GROWING_DIMENSIONS]
     rows = join_related(world, fact, [name for name in used if name not in growing], "left")
     rows = _matching(rows, {name: wanted for name, wanted in where.items() if name in rows.columns})
-    later = {name: wanted for name, wanted in where.items() if name not in rows.columns}
+    # Each channel numbers its orders for itself, so a set of orders has blocks for each channel.
+    blocks = ["channel", "_block"] if "order_count" in measures else []
+
+    def grain(still_to_join: Sequence[str]) -> list[str]:
+        return [*[name for name in by if name in rows.columns], *[ENTITIES[name].key for name in still_to_join]]
 
-    # Items and customers may need a shuffle, so the fact is reduced first, unless its orders are still to be counted.
-    grain = [*[name for name in by if name in rows.columns], *[ENTITIES[name].key for name in growing]]
     if fact == "snapshot":
-        rows = rows.groupBy(*dict.fromkeys([*grain, "item_sk", "warehouse_sk"]))
+        rows = rows.groupBy(*dict.fromkeys([*grain(growing), "item_sk", "warehouse_sk"]))
         rows = rows.agg(F.max_by("on_hand", "date_sk").alias("on_hand"))
-    elif growing and "order_count" not in measures:
-        sums = [F.sum(name).alias(name) for name in ("quantity", "amount")]
-        rows = rows.groupBy(*dict.fromkeys(grain)).agg(*sums, F.count("*").alias("lines"))
     else:
-        rows = rows.withColumn("lines", F.lit(1))
-    for name in growing:
+        # Sums of decimals take three times the room of sums of cents in a shuffle.
+        sums = {"_quantity": F.col("quantity"), "_cents": (F.col("amount") * 100).cast("bigint"), "_lines": F.lit(1)}
+        rows = rows.withColumns({**sums, "_block": block_of("sale_number"), "_orders": bit_of("sale_number")})
+    for at, name in enumerate(growing):
         dimension = ENTITIES[name]
         members = entity(world, name).select(dimension.key, *sorted(foreign & {*dimension.attributes}))
-        rows = lookup(rows, world.broadcast_if_small(members, dimension.table, narrow=True), dimension.key)
-    return _matching(rows, later).groupBy(*by).agg(*[F.expr(MEASURES[fact][name]).alias(name) for name in measures])
+        joinable = world.broadcast_if_small(members, dimension.table, narrow=True)
+        # An order has each item once, so by order and item there would be nothing to merge.
+        if fact != "snapshot" and joinable is members and not (blocks and name == "item"):
+            rows = _merged(rows.groupBy(*dict.fromkeys([*grain(growing[at:]), *blocks])))
+        wanted = {attribute: where[attribute] for attribute in foreign & {*where} & {*members.columns}}
+        rows = _matching(lookup(rows, joinable, dimension.key), wanted)
+
+    if blocks or subtotals:
+        rows = _merged(rows.groupBy(*dict.fromkeys([*by, *blocks])))
+    if subtotals:
+        # A channel that is totalled over still tells orders apart.
+        apart = {f"_of_{name}": F.col(name) for name in blocks}
+        by, levels = ["depth", *by], [[*apart, *by[:depth]] for depth in range(len(by) + 1)]
+        depth = (len(levels) - 1 - F.bit_count(F.grouping_id())).alias("depth")
+        rows = _merged(rows.withColumns(apart).groupingSets(levels, *levels[-1]), depth)
+    return rows.groupBy(*by).agg(*[_measure(name).alias(name) for name in measures])
+
+
+def _merged(groups: GroupedData, *others: Column) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("_quantity", "_cents", "_lines")]
+    return groups.agg(*sums, F.bit_or("_orders").alias("_orders"), *others)
+
+
+def _measure(name: str) -> Column:
+    return {
+        **dict.fromkeys(("revenue", "return_amount"), (F.sum("_cents") * F.lit(Decimal("0.01"))).cast(TOTAL)),
+        "quantity": F.sum("_quantity"),
+        "line_count": or_zero(F.sum("_lines")),
+        "order_count": set_size("_orders"),
+        "on_hand_qty": F.sum("on_hand"),
+        "item_count": F.count("*"),
+    }[name]
 
 
 def _matching(rows: DataFrame, where: Mapping[str, object | Callable[[Column], Column]]) -> DataFrame:
@@ -83,18 +119,29 @@ def sales_cube(
     source: Source,
     *,
     by: Sequence[str] = ("channel", "year", "quarter", "category", "buy_potential"),
-    measures: Sequence[str] = tuple(MEASURES["sale"]),
+    measures: Sequence[str] = MEASURES["sale"],
 ) -> DataFrame:
     """Sales measures by any mix of calendar, item, customer, store and warehouse attributes."""
     return cube_query(World.open(spark, source), "sale", measures, by)
 
 
+def sales_subtotals(
+    spark: SparkSession,
+    source: Source,
+    *,
+    by: Sequence[str] = ("year", "category", "buy_potential"),
+    measures: Sequence[str] = MEASURES["sale"],
+) -> DataFrame:
+    """Sales measures along any path of attributes, from the grand total at depth 0 down, with exact order counts."""
+    return cube_query(World.open(spark, source), "sale", measures, by, subtotals=True)
+
+
 def returns_cube(
     spark: SparkSession,
     source: Source,
     *,
     by: Sequence[str] = ("channel", "year", "category", "reason"),
-    measures: Sequence[str] = tuple(MEASURES["sale_return"]),
+    measures: Sequence[str] = MEASURES["sale_return"],
 ) -> DataFrame:
     """Return measures by any mix of calendar, item, customer, store, warehouse and reason attributes."""
     return cube_query(World.open(spark, source), "sale_return", measures, by)
@@ -104,7 +151,7 @@ def stock_cube(
     spark: SparkSession, source: Source, *, by: Sequence[str] = ("year", "quarter", "warehouse", "item_class")
 ) -> DataFrame:
     """Closing stock by any mix of calendar, item and warehouse attributes, and the positions that it is made of."""
-    return cube_query(World.open(spark, source), "snapshot", list(MEASURES["snapshot"]), by)
+    return cube_query(World.open(spark, source), "snapshot", MEASURES["snapshot"], by)
 
 
 def product_drill(spark: SparkSession, source: Source, *, under: Sequence[str] = ()) -> DataFrame:
