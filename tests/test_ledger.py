@@ -1,6 +1,8 @@
+import os
 from datetime import date
+from pathlib import Path
 
-from tests.support import EMBEDDED_DERBY, add_file, days_ago, instant, obligation, rows, same_rows
+from tests.support import EMBEDDED_DERBY, add_file, days_ago, instant, obligation, rewrite_file, rows, same_rows
 from tillcraft import Workspace, World
 from tillcraft.plans.decisions.backlog import apply_order_transitions, plan_return_actions, update_obligations
 from tillcraft.plans.ledger.coverage import order_coverage
@@ -71,6 +73,20 @@ def test_a_later_load_writes_only_its_new_verdicts(spark, make_world, target):
     assert Workspace(spark, source, target).steps[-1].rows("verdict_history") == 1
 
 
+def test_ledger_files_are_read_again_only_if_they_have_changed(spark, make_world, target):
+    source = make_world(run_ledger=[verdict("settle", 1, "closed")])
+    record_verdicts(spark, source, target)
+    # The merged file is corrupted on purpose, under its old size and time, so opening it would fail the next run.
+    merged = Path(source, "run_ledger.parquet", "0000.parquet")
+    status = merged.stat()
+    merged.write_bytes(bytes(status.st_size))
+    os.utime(merged, ns=(status.st_atime_ns, status.st_mtime_ns))
+    add_file(source, "run_ledger", [verdict("settle", 2, "closed", entry_id=2)])
+    assert rows(record_verdicts(spark, source, target), "entry_id") == [(1,), (2,)]
+    rewrite_file(source, "run_ledger", [verdict("settle", 3, "closed", entry_id=3)])
+    assert rows(record_verdicts(spark, source, target), "entry_id") == [(1,), (2,), (3,)]
+
+
 def test_verdicts_are_loaded_however_late_they_arrive(spark, make_world, target):
     source = make_world(run_ledger=[verdict("settle", 1, "closed", written_at=instant("2040-01-01"))])
     record_verdicts(spark, source, target)

@@ -1,7 +1,10 @@
 import math
+import os
 import re
+import time
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +56,25 @@ def test_loading_quarantines_bad_rows_and_takes_each_file_once(spark, make_world
     assert ("rubbish",) in rows(World.open(spark, target)["inventory_quarantine"], "raw_line")
 
 
+def test_the_manifest_finds_late_files_and_keeps_their_names_out_of_the_log(spark, make_world, tmp_path, target):
+    source, export = make_world(item_dim=[{}]), tmp_path / "exports" / "inventory"
+    export.mkdir(parents=True)
+
+    def load(warehouses: range, age: int = 0):
+        for warehouse in warehouses:
+            file = export / f"stock of dc {warehouse}%.csv"
+            header = "inv_date_sk,inv_item_sk,inv_warehouse_sk,inv_quantity_on_hand"
+            file.write_text(f"{header}\n{date_key('2025-01-07')},1,{warehouse},5\n")
+            os.utime(file, (time.time() - age,) * 2)
+        return rows(load_exports(spark, source, target, exports=str(export.parent)), "row_count")
+
+    assert load(range(1)) == [(1,)]
+    assert load(range(1, 300), age=3600) == load(range(0)) == [(300,)]
+    first, second = (record.read_text() for record in sorted(Path(target, "_steps").glob("*.json")))
+    assert ".csv" not in second and len(second) < len(first) + 100
+    assert World.open(spark, target)["loaded_files"].count() == 300
+
+
 def test_an_export_with_other_columns_is_not_loaded(spark, make_world, tmp_path, target):
     source, export = make_world(item_dim=[{}]), tmp_path / "inventory"
     export.mkdir()

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from tillcraft.functions.numbers import holds
 from tillcraft.operators.ranking import latest
-from tillcraft.operators.stacking import first_true
+from tillcraft.operators.stacking import first_true, stack
 from tillcraft.plans.ledger.entries import entries, verdicts
 from tillcraft.plans.quality.reconcile import differences
+from tillcraft.sources.manifests import MODIFIED, PATH, SIZE, NewFiles, list_files
+from tillcraft.sources.parts import read_parts
 from tillcraft.sources.scratch import materialize
 from tillcraft.sources.workspace import Workspace
 from tillcraft.sources.world import VERSIONED, Source, Target, World
 
 HISTORY = "verdict_history"
 QUARANTINE = "verdict_quarantine"
+MANIFEST = "merged_ledger_files"
 HISTORY_KEY, HISTORY_VERSION = VERSIONED[HISTORY]
 
 # The role that hears about each route.
@@ -37,20 +40,26 @@ def record_verdicts(
 ) -> DataFrame:
     """Load the ledger's verdicts into ``verdict_history``, which has one row per run, subject and route, and return it.
 
-    What was written before ``cutover`` is the first load. Every run then loads all entries that the history does not
-    hold, whatever their ``written_at``, since an entry may reach the ledger any time after it was written.
+    What was written before ``cutover`` is the first load. Every run then loads the ledger's new and changed files,
+    whatever the ``written_at`` of their entries, since one may reach the ledger any time after it was written. The
+    table ``merged_ledger_files`` lists those that need not be read again.
     """
     workspace = Workspace(spark, source, target)
-    written, written_at = entries(workspace.world, "verdict"), F.col("written_at")
-    backfill = f"verdicts_before/{cutover.isoformat()}"
+    world, backfill = workspace.world, f"verdicts_before/{cutover.isoformat()}"
     if not workspace.finished(backfill):
-        merge_verdicts(workspace, written.where(written_at < F.lit(cutover)), backfill)
-    unmerged = written.join(workspace.world[HISTORY], ["entry_id", "written_at", *HISTORY_KEY], "left_anti")
-    merge_verdicts(workspace, unmerged, "recent_verdicts")
+        merge_verdicts(workspace, entries(world, "verdict").where(F.col("written_at") < F.lit(cutover)), backfill)
+    if "run_ledger" in world.frames:
+        merge_verdicts(workspace, entries(world, "verdict"), "recent_verdicts")
+        return workspace.world[HISTORY]
+
+    parts = world.parts["run_ledger"]
+    arrivals = NewFiles.find(world, MANIFEST, list_files(spark, [part.path for part in parts]), (PATH, SIZE, MODIFIED))
+    recent = world.with_tables(run_ledger=stack(arrivals.rows_in(read_parts(spark, [part])) for part in parts))
+    merge_verdicts(workspace, entries(recent, "verdict"), "recent_verdicts", arrivals)
     return workspace.world[HISTORY]
 
 
-def merge_verdicts(workspace: Workspace, load: DataFrame, step_name: str) -> None:
+def merge_verdicts(workspace: Workspace, load: DataFrame, step_name: str, arrivals: NewFiles | None = None) -> None:
     """Upsert verdict entries into the history; the latest write wins. Those without subject or route are quarantined.
 
     The outcome depends neither on the order of the loads nor on how often each is merged. Only the load's range of
@@ -73,6 +82,8 @@ def merge_verdicts(workspace: Workspace, load: DataFrame, step_name: str) -> Non
     step = workspace.step(step_name)
     step.append(HISTORY, news)
     step.append(QUARANTINE, rejected)
+    if arrivals:
+        step.append(MANIFEST, arrivals.files)
     step.publish()
 
 

@@ -1,7 +1,6 @@
 """Loading the facts from the CSV exports of the channels' systems."""
 
 from collections import defaultdict
-from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,11 +14,14 @@ from tillcraft.operators.joins import lookup
 from tillcraft.operators.stacking import first_true, stack, stack_labelled
 from tillcraft.sources.background import BackgroundJobs
 from tillcraft.sources.csv_files import read_csv
+from tillcraft.sources.manifests import NewFiles, list_files
 from tillcraft.sources.schemas import FACT_AMOUNT, FACT_DATE, FACT_KEY, FACT_QUANTITY, FACTS, PERIOD, SCHEMAS, date_keys
 from tillcraft.sources.scratch import materialize
 from tillcraft.sources.workspace import Workspace
 from tillcraft.sources.world import Source, Target, World
 
+MANIFEST = "loaded_files"
+
 
 @dataclass(frozen=True)
 class Export:
@@ -45,14 +47,16 @@ def load_exports(spark: SparkSession, source: Source, target: Target = None, *,
     """Load those CSV files below ``exports`` that this target has not seen yet, against the dimensions of ``source``.
 
     Each fact is published partitioned by year, undated rows included, and exposed as the view ``loaded_<fact>``.
-    Rows that are unreadable or refer to an unknown item or date go to ``<fact>_quarantine`` with that status.
+    Rows that are unreadable or refer to an unknown item or date go to ``<fact>_quarantine`` with that status. The table
+    ``loaded_files`` lists every file that was taken, by its path, and none is taken twice.
     Returns rows, quantity and amount per fact, channel and status over everything loaded so far.
     """
     workspace = Workspace(spark, source, target)
-    seen = {path for record in workspace.steps if record.name == "load" for path in record.parameters["files"]}
-    arrivals = {name: paths for name in EXPORTS if (paths := _new_files(workspace, f"{exports}/{name}", seen))}
-    if arrivals:
-        _load(workspace, arrivals)
+    folders = {name: f"{exports}/{name}" for name in EXPORTS if workspace.files.exists(f"{exports}/{name}")}
+    if folders:
+        listing = stack_labelled("export", {name: list_files(spark, [folder]) for name, folder in folders.items()})
+        if (arrivals := NewFiles.find(workspace.world, MANIFEST, listing)).count:
+            _load(workspace, folders, arrivals)
 
     world = workspace.world
     loaded = [fact for fact in FACTS if f"{fact}_quarantine" in world]
@@ -62,18 +66,12 @@ def load_exports(spark: SparkSession, source: Source, target: Target = None, *,
     return stack_labelled("source", {fact: _summary(world, fact) for fact in loaded})
 
 
-def _new_files(workspace: Workspace, folder: str, seen: Collection[str]) -> list[str]:
-    folder = workspace.files.qualified(folder)
-    paths = [f"{folder}/{name}" for name in workspace.files.names(folder) if not name.startswith((".", "_"))]
-    return [path for path in paths if path not in seen]
-
-
-def _load(workspace: Workspace, arrivals: dict[str, list[str]]) -> None:
-    world = workspace.world
-    step = workspace.step("load", files=[path for paths in arrivals.values() for path in paths])
+def _load(workspace: Workspace, folders: dict[str, str], arrivals: NewFiles) -> None:
+    world, step = workspace.world, workspace.step("load", files=arrivals.count)
+    step.append(MANIFEST, arrivals.files)
     channels = defaultdict(list)
-    for name, paths in arrivals.items():
-        channels[EXPORTS[name].fact].append(_read(world, EXPORTS[name], paths))
+    for (name,) in arrivals.files.select("export").distinct().collect():
+        channels[EXPORTS[name].fact].append(_read(world, EXPORTS[name], folders[name], arrivals))
     # Parsing and checking are the costly part, so they are done once for both the accepted and the quarantined rows.
     jobs = BackgroundJobs(workspace.spark)
     classified = {fact: _classified(stack(frames), fact, world) for fact, frames in channels.items()}
@@ -88,13 +86,13 @@ def _load(workspace: Workspace, arrivals: dict[str, list[str]]) -> None:
     step.publish()
 
 
-def _read(world: World, export: Export, paths: list[str]) -> DataFrame:
-    """An export under the fact's column names, with ``raw_line`` holding the text of each unreadable row."""
+def _read(world: World, export: Export, folder: str, arrivals: NewFiles) -> DataFrame:
+    """An export's new files under the fact's column names, with the text of each unreadable row in ``raw_line``."""
     declared = StructType.fromDDL(SCHEMAS[export.fact])
     fields = [field for field in declared if field.name != "channel"]
     schema = ", ".join(f"{export.prefix}{field.name} {field.dataType.simpleString()}" for field in fields)
     names = [field.name for field in fields]
-    rows = read_csv(world.spark, paths, schema, unreadable="raw_line").toDF(*names, "raw_line")
+    rows = arrivals.rows_in(read_csv(world.spark, [folder], schema, unreadable="raw_line")).toDF(*names, "raw_line")
     return rows.withColumn("channel", F.lit(export.channel)).select(*declared.names, "raw_line")
 
 

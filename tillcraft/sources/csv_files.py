@@ -39,12 +39,12 @@ def read_csv(
     unreadable: str | None = None,
     line_breaks: bool = False,
 ) -> DataFrame:
-    """Read CSV files under a declared schema. A header that names other columns is an error.
+    """Read CSV files, or all below folders, under a declared schema. A header that names other columns is an error.
 
     A row that does not fit the schema is an error too, unless ``unreadable`` names a column to receive its text.
     Allow ``line_breaks`` inside fields only where needed, as such files cannot be split among tasks.
     """
-    reader = spark.read.options(**READ_OPTIONS, multiLine=line_breaks)
+    reader = spark.read.options(**READ_OPTIONS, multiLine=line_breaks, recursiveFileLookup=True)
     if unreadable is None:
         return reader.csv(list(paths), schema=schema, mode="FAILFAST")
     return reader.csv(list(paths), schema=f"{schema}, {unreadable} string", columnNameOfCorruptRecord=unreadable)
