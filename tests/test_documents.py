@@ -5,9 +5,9 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
-from tests.support import add_file, assert_matches_sql, date_key, days_ago, price, receipt, rows, same_rows
+from tests.support import add_file, assert_matches_sql, date_key, days_ago, plan_of, price, receipt, rows, same_rows
 from tillcraft import Refused, Workspace, World
-from tillcraft.plans.documents import build
+from tillcraft.plans.documents import build, orders
 from tillcraft.plans.documents.customers import assign_customer_centers
 from tillcraft.plans.documents.invoices import issue_invoices
 from tillcraft.plans.documents.orders import build_order_documents
@@ -40,6 +40,24 @@ def test_orders_are_pieced_together_from_blank_and_disagreeing_lines(spark, make
     assert (logged.parameters, logged.rows("orders"), logged.rows("order_lines")) == ({"as_of": "2026-01-05"}, 2, 3)
 
 
+def test_headers_meet_their_lines_without_a_shuffle(spark, tiny, target, no_broadcasts):
+    build_order_documents(spark, tiny, target)
+    world = World.open(spark, target)
+    assert "Exchange" not in plan_of(orders.lines_with_headers(world, "order_value"))
+    for table in (orders.order_headers(world, date(2026, 1, 5)), orders.order_lines(world)):
+        assert plan_of(table.rows).count("Exchange hashpartitioning") == 1
+    assert len(world["order_lines"].inputFiles()) == world.parts["order_lines"][0].buckets
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_a_huge_order_is_kept_out_of_the_buckets_and_split(spark, skewed, target, monkeypatch):
+    monkeypatch.setattr(orders, "LONG_ORDER_LINES", 1000)
+    assert_matches_sql(build_order_documents(spark, skewed, target), "build_order_documents", skewed)
+    bucketed, overflow = (spark.read.parquet(part.path) for part in World.open(spark, target).parts["order_lines"])
+    assert rows(overflow.select("document_number").distinct()) == [(20_000_007,)] and len(overflow.inputFiles()) > 1
+    assert bucketed.where("document_number = 20000007").isEmpty()
+
+
 def test_the_document_build_resumes_and_refuses_another_date_until_reset(spark, tiny, target, monkeypatch):
     def crash(*_):
         raise ConnectionError("the cluster went away")

@@ -24,24 +24,27 @@ def release_built_orders(
     *,
     as_of: date = BUSINESS_DATE,
     paid_before: date = BUSINESS_DATE - timedelta(days=14),
+    reprice_days: int = RECENT_DAYS,
     policy: Policy = Policy(),
 ) -> DataFrame:
     """Derive orders, lines, list prices and invoices from the sales, and judge the orders that are not yet delivered.
 
     The documents are published as ``sales_order``, ``sales_line`` and the items' ``list_prices``, where every decision
-    job reads them. Undelivered recent orders are re-priced, and delivered ones invoiced. The facts hold no payments,
-    so invoices due before ``paid_before`` count as paid. A stopped run resumes. Returns a row per order and route.
+    job reads them. Undelivered orders of the last ``reprice_days`` are re-priced, and delivered ones invoiced. The
+    facts hold no payments, so invoices due before ``paid_before`` count as paid. A stopped run resumes. Returns a row
+    per order and route.
     """
     workspace = Workspace(spark, source, target)
-    if step := workspace.once("order_system", as_of=as_of, paid_before=paid_before):
+    terms = {"as_of": as_of, "paid_before": paid_before, "reprice_days": reprice_days}
+    if step := workspace.once("order_system", **terms):
         waves = [
             {"orders": lambda world: {"orders": order_headers(world, as_of)}},
             {"order_lines": lambda world: {"order_lines": order_lines(world)}},
             {"price_list": lambda world: {"price_list": price_list(world["order_lines"], PRICE_YEAR)}},
             {"items": lambda world: {"item_dim": _listed_items(world)}},
-            {"order_tables": lambda world: _order_tables(world, as_of, paid_before)},
+            {"order_tables": lambda world: _order_tables(world, **terms)},
         ]
-        built = run_derivations(workspace.staging(), waves, as_of=as_of, paid_before=paid_before)
+        built = run_derivations(workspace.staging(), waves, **terms)
         step.adopt(built, ["price_list", "item_dim", "sales_order", "sales_line"])
         step.publish()
 
@@ -70,7 +73,7 @@ def _listed_items(world: World) -> DataFrame:
     return items.withColumn("i_item_id", F.coalesce("i_item_id", F.format_string("unlisted-%d", "i_item_sk")))
 
 
-def _order_tables(world: World, as_of: date, paid_before: date) -> dict[str, DataFrame]:
+def _order_tables(world: World, as_of: date, paid_before: date, reprice_days: int) -> dict[str, DataFrame]:
     delivered, paid = F.col("delivered_date") <= F.lit(as_of), F.col("due") < F.lit(paid_before)
     headers = world["orders"].withColumn(ORDER, _order_number())
     invoices = invoices_for(headers.where(delivered), [ORDER], 1, PAYMENT_DAYS).drop("customer_sk")
@@ -93,6 +96,6 @@ def _order_tables(world: World, as_of: date, paid_before: date) -> dict[str, Dat
         F.col("amount").alias("sl_ext_sales_price"),
         *[F.col(name).alias(f"sl_{name}") for name in ("warehouse_sk", "sold_date", "customer_sk", "channel")],
     )
-    recent = headers.where(~holds(delivered) & (F.datediff(F.lit(as_of), "placed_date") < RECENT_DAYS))
+    recent = headers.where(~holds(delivered) & (F.datediff(F.lit(as_of), "placed_date") < reprice_days))
     recent = recent.withColumnsRenamed({name: f"so_{name}" for name in ("channel", "customer_sk", "placed_date")})
     return Repricing(world.with_tables(sales_order=orders, sales_line=lines), recent, VALUE_CAP).tables()

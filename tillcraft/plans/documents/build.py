@@ -19,10 +19,11 @@ from tillcraft.plans.quality.fingerprints import fingerprints
 from tillcraft.plans.quality.foreign_keys import CUSTOMER, ForeignKey, Parent, require_no_orphans
 from tillcraft.settings import BUSINESS_DATE
 from tillcraft.sources.background import BackgroundJobs
+from tillcraft.sources.parts import Bucketed
 from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import Source, Target, World
 
-Derivation = Callable[[World], dict[str, DataFrame]]
+Derivation = Callable[[World], dict[str, DataFrame | Bucketed]]
 
 _ORDER = Parent("orders", DOCUMENT_KEY)
 DOCUMENT_FOREIGN_KEYS = (

@@ -1,15 +1,23 @@
-"""Order headers and lines from the web and marketplace sales."""
+"""Order headers and lines from the web and marketplace sales.
+
+Both are bucketed and sorted by order, so each is built with one shuffle of the sales, and they meet without any. The
+lines of an order that would outgrow its bucket are numbered in ranges and stored apart, where tasks can share them.
+"""
 
 from datetime import date
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcraft.functions.numbers import PRICE, money_sum
 from tillcraft.operators.joins import lookup
 from tillcraft.operators.ordering import large_groups, number_within
 from tillcraft.operators.ranking import most_frequent
+from tillcraft.operators.stacking import stack
 from tillcraft.settings import BUSINESS_DATE, SHIPPED_CHANNELS
+from tillcraft.sources.parts import Bucketed, read_parts
+from tillcraft.sources.scratch import materialize_counted
 from tillcraft.sources.workspace import Workspace
 from tillcraft.sources.world import Source, Target, World
 
@@ -20,6 +28,12 @@ WEB_NUMBER_OFFSET = 20_000_000
 SOLD_ORDER = ("order_number", "channel")
 DOCUMENT_KEY = ("document_number", "channel")
 
+# There is a bucket for so many stored bytes of sales, up to the most that Spark allows by default.
+BUCKET_BYTES = 128 << 20
+MAX_BUCKETS = 100_000
+# The lines of an order with more are kept out of the buckets.
+LONG_ORDER_LINES = 10_000
+
 
 def build_order_documents(
     spark: SparkSession, source: Source, target: Target = None, *, as_of: date = BUSINESS_DATE
@@ -32,47 +46,88 @@ def build_order_documents(
         step.publish()
     header = ("placed_date", "order_warehouse_sk", "order_value")
     line = ("line_no", "item_sk", "quantity", "unit_price", "sold_date", "customer_sk")
-    headers = workspace.world["orders"].select(*DOCUMENT_KEY, *header)
-    lines = lookup(workspace.world["order_lines"], headers, DOCUMENT_KEY, "inner")
-    return lines.select("channel", "document_number", *line, *header)
+    return lines_with_headers(workspace.world, *header).select("channel", "document_number", *line, *header)
 
 
-def order_headers(world: World, as_of: date) -> DataFrame:
+def order_headers(world: World, as_of: date) -> Bucketed:
     """One row per order that has a complete line and a customer and was placed by ``as_of``.
 
     The lines of an order may disagree or be blank, so customer and warehouse are the most frequent ones, placement
     is the earliest sale date and delivery the latest.
     """
-    sales = with_day(with_day(shipped_sales(world), world, "sold_date"), world, "delivered_date")
-    parties = {"customer_sk": F.col("customer_sk"), "order_warehouse_sk": F.when(is_complete(), F.col("warehouse_sk"))}
+    sales = with_day(with_day(shipped_sales(world), world, "sold_date"), world, "delivered_date").select(
+        document_number().alias("document_number"),
+        "channel",
+        "item_sk",
+        "customer_sk",
+        "sold_date",
+        "delivered_date",
+        F.when(is_complete(), F.col("warehouse_sk")).alias("order_warehouse_sk"),
+        F.when(is_complete(), F.col("ext_sales_price")).alias("amount"),
+    )
+    parties = {name: F.col(name) for name in ("customer_sk", "order_warehouse_sk")}
     totals = {
         "placed_date": (F.min, F.col("sold_date")),
         "delivered_date": (F.max, F.col("delivered_date")),
-        "order_value": (money_sum, F.when(is_complete(), F.col("ext_sales_price"))),
+        "order_value": (money_sum, F.col("amount")),
+        "line_count": (F.sum, F.col("amount").isNotNull().cast("bigint")),
     }
-    orders = most_frequent(sales, SOLD_ORDER, parties, totals)
-    orders = orders.dropna(subset=list(parties)).where(F.col("placed_date") <= F.lit(as_of))
-    return orders.withColumn("order_number", document_number()).withColumnRenamed("order_number", "document_number")
+    size, cores = world.stored_bytes("sales_fact") or 0, world.spark.sparkContext.defaultParallelism
+    buckets = min(max(ceil(size / BUCKET_BYTES), cores), MAX_BUCKETS)
 
+    # Most orders go to their bucket first and are summed up there. Long ones are summed up on the way.
+    long_orders, n_long = materialize_counted(large_groups(sales, DOCUMENT_KEY, "item_sk"))
+    usual = lookup(sales, long_orders, DOCUMENT_KEY, "left_anti") if n_long else sales
+    sides = [usual.repartition(buckets, *DOCUMENT_KEY)]
+    if n_long:
+        sides.append(lookup(sales, long_orders, DOCUMENT_KEY, "left_semi"))
+    orders = stack(most_frequent(side, DOCUMENT_KEY, parties, totals) for side in sides)
+    kept = orders.dropna(subset=list(parties)).where(F.col("placed_date") <= F.lit(as_of))
+    return Bucketed(kept, DOCUMENT_KEY, buckets)
 
-def order_lines(world: World) -> DataFrame:
+
+def order_lines(world: World) -> Bucketed:
     """The complete sale lines of the world's ``orders``, numbered by item. An undated line takes the order's date."""
     sales = shipped_sales(world).where(is_complete()).withColumn("document_number", document_number())
     sales = sales.select(*DOCUMENT_KEY, "item_sk", "quantity", "ext_sales_price", "warehouse_sk", "sold_date_sk")
-    long_orders = large_groups(sales, DOCUMENT_KEY, "item_sk")
-    numbered = number_within(sales, DOCUMENT_KEY, ["item_sk"], "line_no", large=long_orders)
     headers = world["orders"].select(*DOCUMENT_KEY, "customer_sk", "placed_date")
-    return with_day(lookup(numbered, headers, DOCUMENT_KEY, "inner"), world, "sold_date").select(
-        *DOCUMENT_KEY,
-        F.col("line_no").cast("int"),
-        "item_sk",
-        "quantity",
-        unit_price().alias("unit_price"),
-        F.col("ext_sales_price").alias("amount"),
-        "warehouse_sk",
-        F.coalesce("sold_date", "placed_date").alias("sold_date"),
-        "customer_sk",
-    )
+    buckets = world.parts["orders"][0].buckets
+
+    def finished(numbered: DataFrame) -> DataFrame:
+        return with_day(numbered, world, "sold_date").select(
+            *DOCUMENT_KEY,
+            F.col("line_no").cast("int"),
+            "item_sk",
+            "quantity",
+            unit_price().alias("unit_price"),
+            F.col("ext_sales_price").alias("amount"),
+            "warehouse_sk",
+            F.coalesce("sold_date", "placed_date").alias("sold_date"),
+            "customer_sk",
+        )
+
+    long_orders, overflow = world["orders"].where(F.col("line_count") > LONG_ORDER_LINES).select(headers.columns), None
+    long_orders, n_long = materialize_counted(long_orders)
+    if n_long:
+        overflow = lookup(sales, long_orders, DOCUMENT_KEY, "inner")
+        overflow = finished(number_within(overflow, DOCUMENT_KEY, ["item_sk"], "line_no"))
+        sales = lookup(sales, long_orders, DOCUMENT_KEY, "left_anti")
+    line_no = F.row_number().over(Window.partitionBy(*DOCUMENT_KEY).orderBy("item_sk"))
+    numbered = sales.repartition(buckets, *DOCUMENT_KEY).withColumn("line_no", line_no)
+    return Bucketed(finished(numbered.join(headers, list(DOCUMENT_KEY))), DOCUMENT_KEY, buckets, overflow)
+
+
+def lines_with_headers(world: World, *columns: str) -> DataFrame:
+    """The stored ``order_lines`` with some columns of their ``orders``. Only those of long orders may be shuffled."""
+    headers, joined = world["orders"].select(*DOCUMENT_KEY, *columns), []
+    for part in world.parts["order_lines"]:
+        lines = read_parts(world.spark, [part])
+        if part.buckets:
+            joined.append(lines.join(headers, list(DOCUMENT_KEY)))
+        else:
+            long_orders = world["orders"].where(F.col("line_count") > LONG_ORDER_LINES).select(headers.columns)
+            joined.append(lookup(lines, long_orders, DOCUMENT_KEY, "inner"))
+    return stack(joined)
 
 
 def shipped_sales(world: World) -> DataFrame:

@@ -1,8 +1,10 @@
 """Tables as lists of immutable Parquet folders. Nothing is ever overwritten: a change writes a new folder."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,13 @@ class Part:
     schema: str
     rows: int | None = None
     partition_by: str | None = None
+    bucket_by: str | None = None
+    buckets: int | None = None
+
+    @property
+    def bucket_keys(self) -> list[str]:
+        """The columns by which it is cut into its ``buckets`` and sorted within them."""
+        return self.bucket_by.split(", ")
 
     @property
     def is_published(self) -> bool:
@@ -28,6 +37,29 @@ class Part:
         return self.rows is not None
 
 
+@dataclass(frozen=True)
+class Bucketed:
+    """A table to be written as one of Spark's bucketed, sorted tables, which join on their ``keys`` without a shuffle.
+
+    A task writes a file for each bucket of which it has ``rows``, so they should be partitioned alike. A bucket is read
+    by one task, so the rows of hot keys belong in the ``overflow``, which is stored beside them as plain files.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    buckets: int
+    overflow: DataFrame | None = None
+
+    def write(self, path: str) -> list[Part]:
+        """Write to a folder that must not exist yet, and the overflow to another beside it."""
+        counted = Observation()
+        writer = self.rows.observe(counted, F.count("*").alias("rows")).write
+        with _catalog_name(self.rows.sparkSession) as name:
+            writer.bucketBy(self.buckets, *self.keys).sortBy(*self.keys).saveAsTable(name, "parquet", path=path)
+        part = Part(path, schema_text(self.rows), counted.get["rows"], None, ", ".join(self.keys), self.buckets)
+        return [part] if self.overflow is None else [part, write_part(self.overflow, f"{path}-overflow")]
+
+
 def write_part(frame: DataFrame, path: str, partition_by: str | None = None) -> Part:
     """Write a frame to a folder that must not exist yet, counting its rows on the way."""
     counted = Observation()
@@ -38,11 +70,10 @@ def write_part(frame: DataFrame, path: str, partition_by: str | None = None) ->
 
 def read_parts(spark: SparkSession, parts: Sequence[Part], **options: str) -> DataFrame:
     """Read parts as one table, with one scan per layout however many parts share it."""
-    layouts = defaultdict(list)
-    for part in parts:
+    layouts, scans = defaultdict(list), [_read_bucketed(spark, part) for part in parts if part.buckets]
+    for part in (part for part in parts if not part.buckets):
         base_path = part.path.rsplit("/", 1)[0] if part.partition_by else None
         layouts[part.schema, base_path].append(part.path)
-    scans = []
     for (schema, base_path), paths in layouts.items():
         reader = spark.read.schema(schema).options(**options)
         if base_path:
@@ -55,3 +86,21 @@ def read_parts(spark: SparkSession, parts: Sequence[Part], **options: str) -> Da
 def schema_text(frame: DataFrame) -> str:
     """A frame's schema as a column list. Handing it to a reader saves the job that would infer it."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in frame.dtypes)
+
+
+def _read_bucketed(spark: SparkSession, part: Part) -> DataFrame:
+    layout = f"CLUSTERED BY ({part.bucket_by}) SORTED BY ({part.bucket_by}) INTO {part.buckets} BUCKETS"
+    location = part.path.replace("\\", "\\\\").replace("'", "\\'")
+    with _catalog_name(spark) as name:
+        spark.sql(f"CREATE TABLE {name} ({part.schema}) USING parquet {layout} LOCATION '{location}'")
+        return spark.table(name)
+
+
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows of buckets only through its catalog. The entry is external, so dropping it leaves the files alone."""
+    name = f"tillcraft_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -19,6 +19,7 @@ class StepRecord:
 
     ``marks`` are lasting facts about the world, such as the currency rate that was applied to it; worlds built from
     this one inherit them. ``report`` holds the step's own figures. A record with ``resets`` voids all earlier ones.
+    ``inherited`` has the parameters of the steps whose results were carried over from another target, by name.
     """
 
     name: str
@@ -31,6 +32,12 @@ class StepRecord:
     report: dict[str, Any] = field(default_factory=dict)
     resets: bool = False
     finished_at: str | None = None
+    inherited: dict[str, dict[str, Any]] = field(default_factory=dict)
+
+    def stands_for(self) -> dict[str, "StepRecord"]:
+        """The steps that count as finished once this one is."""
+        earlier = {name: StepRecord(name, self.source, parameters) for name, parameters in self.inherited.items()}
+        return earlier | {self.name: self}
 
     def rows(self, table: str) -> int:
         """How many rows the step wrote to a table."""

@@ -21,7 +21,7 @@ from tillcraft.sources.background import BackgroundJobs
 from tillcraft.sources.csv_files import read_csv, write_ordered_csv
 from tillcraft.sources.files import Files
 from tillcraft.sources.moves import MOVES
-from tillcraft.sources.parts import WRITE_ID, Part, read_parts, write_part
+from tillcraft.sources.parts import WRITE_ID, Bucketed, Part, read_parts, write_part
 from tillcraft.sources.scratch import trial_folder
 from tillcraft.sources.step_log import StepRecord, as_logged, read_log, since_last_reset, write_record
 from tillcraft.sources.world import Source, Target, World
@@ -41,7 +41,7 @@ class Workspace:
         self.root = self.files.qualified(fspath(target) if target is not None else trial_folder(spark))
         self._log = read_log(self.files, self.root)
         self.origin = self._find_origin(World.open(spark, source))
-        self._finished = {record.name: record for record in self.steps}
+        self._finished = {name: step for record in self.steps for name, step in record.stands_for().items()}
         self.world = self.origin.after(self.steps, self.root)
 
     @property
@@ -114,7 +114,7 @@ class Workspace:
         if record.resets:
             self._finished, self.world = {}, self.origin.after([], self.root)
         else:
-            self._finished[record.name] = record
+            self._finished |= record.stands_for()
             self.world = self.world.after([record], self.root)
 
     def _exports(self) -> dict[str, Part]:
@@ -140,15 +140,18 @@ class Step:
         self._record = record
         self._writes = BackgroundJobs(workspace.spark)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def replace(self, table: str, rows: DataFrame | Bucketed, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole new content of a table, whatever this step appended to it before.
 
         Here and in :meth:`append`, a fact that is stored by year stays so.
         """
         self._record.appended.pop(table, None)
+        path = self._new_folder("tables", table)
+        if isinstance(rows, Bucketed):
+            self._writes.start(lambda: self._record.replaced.update({table: rows.write(path)}))
+            return
         if partition_by is None:
             rows, partition_by = self._workspace.world.by_period(table, rows)
-        path = self._new_folder("tables", table)
         self._writes.start(lambda: self._record.replaced.update({table: [write_part(rows, path, partition_by)]}))
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
@@ -179,6 +182,11 @@ class Step:
         self._record.replaced.update({table: world.parts[table] for table in tables})
         self._record.marks.update(world.marks)
 
+    def succeed(self, other: Workspace) -> None:
+        """Count the steps of another workspace as finished here too, but for its micro-batches."""
+        runs = {name: record.parameters for name, record in other._finished.items()}
+        self._record.inherited = {name: given for name, given in runs.items() if not given.get("micro_batch")}
+
     def mark(self, **marks: Any) -> None:
         """Record lasting facts about the world, which worlds built from it inherit."""
         self._record.marks.update(as_logged(marks))
