@@ -22,11 +22,12 @@ def test_weak_candidates_are_reported_only_beside_their_complement(spark):
         f"just {RANDOM} alone": [],
         "user=alice host=db.example": [],
         "pwd=abcd and pin: 1234": [],
+        "password=p@ss!w0rd": [],
         f"{ACCESS} {RANDOM}": [("access", ACCESS, True), ("random_string", RANDOM, True)],
         f"{RANDOM}\n{ACCESS}": [("random_string", RANDOM, True), ("access", ACCESS, True)],
         f"{ACCESS}\n \n{RANDOM}": [("access", ACCESS, False)],
         ACCESS + "🙂" * 199 + " " + RANDOM: [("access", ACCESS, True), ("random_string", RANDOM, True)],
-        ACCESS + "🙂" * 200 + " " + RANDOM: [("access", ACCESS, False)],
+        ACCESS + "🙂" * 5000 + " " + RANDOM: [("access", ACCESS, True), ("random_string", RANDOM, True)],
         "user: bob\n\nuser: eve\npwd: abcd": [("account", "eve", True), ("loose_secret", "abcd", True)],
         "postgres://bob:pa55@db.example:5432/shop": [
             ("url_user", "bob", True),
@@ -50,7 +51,7 @@ def test_named_parts_link_over_their_whole_paragraph_and_no_further(spark):
         f"user=alice{settings}password=hunter22": f"user=[REDACTED]{settings}password=[REDACTED]",
         f"{ACCESS}{settings}pwd=hunter22": f"[REDACTED]{settings}pwd=[REDACTED]",
     }
-    unlinked = [f"user=alice{settings}\npwd=hunter22", f"user=alice{settings}{RANDOM}"]
+    unlinked = [f"user=alice{settings}\npwd=hunter22", f"user=alice{settings}\n{RANDOM}"]
     result = redact_credentials(documents(spark, [*cases, *unlinked])).collect()
     assert [[one.linked for one in row.findings] for row in result] == [[True, True]] * 4 + [[]] * 2
     assert [row.text for row in result] == [*cases.values(), *unlinked]
@@ -83,7 +84,13 @@ def test_redaction_masks_overlapping_findings_once_and_leaves_nothing_to_find(sp
     cases = {
         f'🙂 token = "x{"ab" * 12}y" end': '🙂 token = "[REDACTED]" end',
         f"{ACCESS} and {RANDOM}": "[REDACTED] and [REDACTED]",
-        "password=short, user=alice": "password=short, user=alice",
+        "password=short": "password=short",
+        "password=short, user=alice": "password=[REDACTED], user=[REDACTED]",
+        "user=alice password=p@ss!w0rd host=db.local": "user=[REDACTED] password=[REDACTED] host=[REDACTED]",
+        "password=Tr0ub4dor&3!xyz next": "password=[REDACTED] next",
+        "secret: 'correct horse battery' next": "secret: '[REDACTED]' next",
+        '{"user": "bob", "passwd": "a b;c,d"}': '{"user": "[REDACTED]", "passwd": "[REDACTED]"}',
+        "Uid=bob;Password=a;b,c!;Port=1": "Uid=[REDACTED];Password=[REDACTED];Port=1",
     }
     redacted = [row.text for row in redact_credentials(documents(spark, cases)).collect()]
     assert redacted == list(cases.values())

@@ -25,8 +25,7 @@ class Detector:
     """One kind of part. The only group of the Java ``pattern`` is the part, and ends the match.
 
     Matches are leftmost and do not overlap; those whose part is shorter than ``min_length`` are dropped. If there are
-    ``cues``, every match contains one of these strings, and texts without any are not searched. A ``nameless`` part has
-    no name, prefix or URL to say what it is, so only its nearness to a complement speaks for it.
+    ``cues``, every match contains one of these strings, and texts without any are not searched.
     """
 
     kind: str
@@ -35,23 +34,29 @@ class Detector:
     weak: bool = False
     min_length: int = 1
     cues: tuple[str, ...] = ()
-    nameless: bool = False
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _ASSIGNED = (":", "=")
 _ALONE = r"(?<![A-Za-z0-9])"
+_SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key)"
+_PLAIN = r"[A-Za-z0-9+/_.=-]"
+# All of an assigned value: up to its closing quote, or else up to white space, a quote or the next setting.
+_VALUE = r"""((?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|(?:[^\s"',;]++|[,;](?![\s"']|\w++\x20*[:=]|\z))++)"""
+_VALUE_ENDS = r"""(?:[\s"']|\z|[,;](?:[\s"']|\w++\x20*[:=]|\z))"""
+_NOT_MASKED = r"(?!\[[A-Z]++\])"
 
 DETECTORS = (
+    Detector("assign", SECRET, rf"{_SECRET_NAME}{_IS}({_PLAIN}+)", min_length=6, cues=_ASSIGNED),
+    Detector("access", IDENTIFIER, r"(AKIA[A-Z0-9]+)", min_length=20, cues=("AKIA",)),
+    Detector("hex", SECRET, r"([0-9a-f]{24,})"),
+    # The whole of a value of which "assign" finds only the start.
     Detector(
-        "assign",
+        "assign_whole",
         SECRET,
-        rf"(?i:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)",
-        min_length=6,
+        rf"""{_SECRET_NAME}{_IS}(?:(?<=["'])(?={_PLAIN}{{6,}}+\x20)|(?={_PLAIN}{{6,}}+(?!{_VALUE_ENDS}))){_VALUE}""",
         cues=_ASSIGNED,
     ),
-    Detector("access", IDENTIFIER, r"(AKIA[A-Z0-9]+)", min_length=20, cues=("AKIA",)),
-    Detector("hex", SECRET, r"([0-9a-f]{24,})"),
     Detector(
         "service_token",
         SECRET,
@@ -70,8 +75,10 @@ DETECTORS = (
     Detector(
         "loose_secret",
         SECRET,
-        rf"{_ALONE}(?i:pass|pwd|pw|passphrase|pin|key|accountkey|auth|credentials?){_IS}([^\s\"',;]{{4,}})",
+        rf"(?:{_SECRET_NAME}{_IS}(?!{_PLAIN}{{6}})"
+        rf"|{_ALONE}(?i:pass|pwd|pw|passphrase|pin|key|accountkey|auth|credentials?){_IS}){_NOT_MASKED}{_VALUE}",
         weak=True,
+        min_length=4,
         cues=_ASSIGNED,
     ),
     Detector(
@@ -79,7 +86,6 @@ DETECTORS = (
         SECRET,
         r"(?<![\w+/.~-])(?=[\w+/-]{20})(?=[\w+/-]*\d)(?=[\w+/-]*[A-Z])(?=[\w+/-]*[a-z])([\w+/-]++={0,2})",
         weak=True,
-        nameless=True,
     ),
     Detector("session_access", IDENTIFIER, rf"{_ALONE}(ASIA[A-Z0-9]{{16}})(?![A-Z0-9])", weak=True, cues=("ASIA",)),
     Detector(
@@ -109,19 +115,16 @@ DETECTORS = (
 )
 
 _SCOPE_BREAK = Detector("blank_line", "break", r"(\n[ \t\r]*+\n)")
-_PARTS = (
-    "array<struct<start: bigint, rank: int, end: bigint, kind: string, role: string, weak: boolean, nameless: boolean>>"
-)
+_PARTS = "array<struct<start: bigint, rank: int, end: bigint, kind: string, role: string, weak: boolean>>"
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
-def find_credentials(docs: DataFrame, reach: int = 200, detectors: Sequence[Detector] = DETECTORS) -> DataFrame:
+def find_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS) -> DataFrame:
     """Add ``findings``, a list of (``kind``, ``role``, ``start``, ``end``, ``linked``) over each whole text.
 
     Positions are code points from 0, the end exclusive, and cover the value without the name that it is assigned to.
     Findings are ordered by start, ties by the order of ``detectors``, and those of different kinds may overlap. A
     secret and an identifier or endpoint are ``linked`` if no blank line lies between, however long the paragraph is.
-    Only if one of them is nameless, as a bare random string is, must they also be within ``reach`` code points.
 
     Rows are scanned one by one, so repeated rows stay, ids play no part and an empty table stays empty. Null and empty
     texts have no findings. Other columns are kept, except an earlier ``findings``.
@@ -136,12 +139,12 @@ def find_credentials(docs: DataFrame, reach: int = 200, detectors: Sequence[Dete
         linkable = F.exists(found, lambda part: part["role"] != SECRET)
         return F.sort_array(F.when(linkable, F.concat(found, _parts_of(text, dependent))).otherwise(found))
 
-    findings = let(let(anchors, all_parts), lambda parts: _reported(parts, reach))
+    findings = let(let(anchors, all_parts), _reported)
     return unwrap(wrap(docs, findings=evaluated_once(findings)), {"findings": F.col("findings")})
 
 
 def redact_credentials(
-    docs: DataFrame, mask: str = "[REDACTED]", reach: int = 200, detectors: Sequence[Detector] = DETECTORS
+    docs: DataFrame, mask: str = "[REDACTED]", detectors: Sequence[Detector] = DETECTORS
 ) -> DataFrame:
     """:func:`find_credentials`, with each run of touching or overlapping findings in ``text`` replaced by ``mask``.
 
@@ -162,7 +165,7 @@ def redact_credentials(
         return let(scan(findings["end"], F.greatest), lambda covered: masked(wide, covered))
 
     redacted = F.when(F.size(findings) > 0, let(F.encode(text, "UTF-32"), of_wide_text)).otherwise(text)
-    return find_credentials(docs, reach, detectors).withColumn("text", redacted)
+    return find_credentials(docs, detectors).withColumn("text", redacted)
 
 
 def _code_points(wide: Column, start: Column, end: Column) -> Column:
@@ -186,56 +189,44 @@ def _matches(text: Column, rank: int, detector: Detector) -> Column:
     strides = F.zip_with(F.split(text, detector.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
 
     def part(end: Column, value: Column) -> Column:
-        described = map(F.lit, (detector.kind, detector.role, detector.weak, detector.nameless))
+        described = map(F.lit, (detector.kind, detector.role, detector.weak))
         return F.struct(end - F.length(value), F.lit(rank), end, *described)
 
     parts = F.zip_with(scan(strides, add), values, part).cast(_PARTS)
     return F.filter(parts, lambda one: one["end"] - one["start"] >= detector.min_length)
 
 
-def _reported(parts: Column, reach: int) -> Column:
+def _reported(parts: Column) -> Column:
     """The strong and the linked ones among a text's ordered parts."""
 
-    def interval(part: Column, scope: Column) -> Column:
-        # Moving each scope out of reach of the one before keeps the join within scopes.
-        start, end = (part[side] + scope * (reach + 1) for side in ("start", "end"))
-        return F.struct(start.alias("start"), end.alias("end"), part["role"].alias("role"))
-
-    def whole_scope(part: Column, scope: Column) -> Column:
-        # All named parts of a scope stand on one point, so that they meet at any distance.
-        point = F.when(~part["nameless"], scope)
-        return F.struct(point.alias("start"), point.alias("end"), part["role"].alias("role"))
-
-    def joined(intervals: Column, gap: int) -> Column:
-        of_secrets = _interval_join(intervals, [SECRET], [IDENTIFIER, ENDPOINT], gap)
-        of_others = _interval_join(intervals, [IDENTIFIER, ENDPOINT], [SECRET], gap)
-        return F.zip_with(of_secrets, of_others, lambda secret, other: secret | other)
-
     def linked(scopes: Column) -> Column:
-        by_nearness = let(F.zip_with(parts, scopes, interval), lambda intervals: joined(intervals, reach))
-        by_name = let(F.zip_with(parts, scopes, whole_scope), lambda points: joined(points, 0))
-        return F.zip_with(by_nearness, by_name, lambda near, named: near | named)
+        of_secrets = _interval_join(parts, scopes, [SECRET], [IDENTIFIER, ENDPOINT])
+        of_others = _interval_join(parts, scopes, [IDENTIFIER, ENDPOINT], [SECRET])
+        return F.zip_with(of_secrets, of_others, lambda secret, other: secret | other)
 
     def finding(part: Column, has_partner: Column) -> Column:
         fields = [part[name].alias(name) for name in ("kind", "role", "start", "end")]
         wanted = has_partner | (~part["weak"] & (part["role"] != _SCOPE_BREAK.role))
         return F.when(wanted, F.struct(*fields, has_partner.alias("linked")))
 
-    scopes = scan(F.transform(parts, lambda part: (part["role"] == _SCOPE_BREAK.role).cast("bigint")), add)
-    findings = F.zip_with(parts, let(scopes, linked), finding)
+    findings = F.zip_with(parts, let(_nearest(parts, [_SCOPE_BREAK.role]), linked), finding)
     return F.filter(findings, lambda one: one.isNotNull())
 
 
-def _interval_join(intervals: Column, roles: Sequence[str], partner_roles: Sequence[str], reach: int) -> Column:
-    """A semi-join of intervals ordered by start: for each, whether it has one of ``roles`` and a partner in reach."""
+def _nearest(parts: Column, roles: Sequence[str]) -> Column:
+    """For each of some ordered parts, where the nearest with one of ``roles`` starts ``before`` and ``after`` it."""
+    starts = F.transform(parts, lambda part: F.when(part["role"].isin(*roles), part["start"]))
+    sides = scan(starts, F.greatest), F.reverse(scan(F.reverse(starts), F.least))
+    return F.zip_with(*sides, lambda before, after: F.struct(before.alias("before"), after.alias("after")))
+
 
-    def of_partners(side: str) -> Column:
-        return F.transform(intervals, lambda one: F.when(one["role"].isin(*partner_roles), one[side]))
+def _interval_join(parts: Column, scopes: Column, roles: Sequence[str], partner_roles: Sequence[str]) -> Column:
+    """A semi-join: for each part, whether it has one of ``roles`` and a partner starts in the interval of its scope."""
 
-    def in_reach(own: Column, nearest: Column) -> Column:
-        gap = F.least(own["start"] - nearest[0], nearest[1] - own["end"])
-        return own["role"].isin(*roles) & F.coalesce(gap <= reach, F.lit(False))
+    def within(scope: Column, partner: Column) -> Column:
+        before = partner["before"] > F.coalesce(scope["before"], F.lit(-1))
+        after = partner["after"] < F.coalesce(scope["after"], partner["after"] + 1)
+        return F.coalesce(before | after, F.lit(False))
 
-    last_end = scan(of_partners("end"), F.greatest)
-    next_start = F.reverse(scan(F.reverse(of_partners("start")), F.least))
-    return F.zip_with(intervals, F.zip_with(last_end, next_start, lambda end, start: F.array(end, start)), in_reach)
+    met = F.zip_with(scopes, _nearest(parts, partner_roles), within)
+    return F.zip_with(parts, met, lambda part, has_partner: part["role"].isin(*roles) & has_partner)
