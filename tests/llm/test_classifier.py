@@ -1,13 +1,79 @@
+import math
+import random
+import re
+import string
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_ROWS, documents, junk, prose
-from tillcraft.llm.classifier import LabelModel, QualityClassifier
+from tests.llm.support import ODD_ROWS, documents, junk, prose, words
+from tillcraft.llm.classifier import LABELLERS, LabelModel, QualityClassifier, votes_on
 from tillcraft.llm.queries import quality_scores
 from tillcraft.llm.tables import read_table
 
 
+def plain_votes(text):
+    own, size = words(text), len(words(text))
+    measures = {
+        "symbols": len(re.findall(r"[#*$%&|<>]+", text)) / size,
+        "capitals": len(re.findall("[A-Z]{2,}", text)) / size,
+        "odd_marks": len(re.findall(r"[!-&(-+/:-@\[-`{-~]+", text)) / size,
+        "stutter": sum(one == other for one, other in pairwise(own)) / size,
+        "variety": math.log(len(set(own)), size) if size > 1 else 0.8,
+        "function_words": len(set(own) & set("the of and to a in is that it for".split())) / max(math.log(size), 1),
+        "sentences": len(re.findall(r"[a-z][.?!]\s[A-Z][a-z]", text)) / size,
+        "length": size,
+    }
+    places = [(measures[name] - one.bad) / (one.good - one.bad) for name, one in LABELLERS.items()]
+    return [(place >= 1) - (place <= 0) for place in places]
+
+
+def plain_posteriors(votes):
+    good = [0.1 if own.count(-1) >= 2 else 0.9 for own in votes]
+    for _ in range(200):
+        likelihoods = []
+        for truth, weights, prior in ((1, good, sum(good) + 2), (-1, [1 - p for p in good], len(good) - sum(good) + 1)):
+            right = [
+                (sum(w for w, v in zip(weights, cast) if v == truth) + 2)
+                / (sum(w for w, v in zip(weights, cast) if v) + 3)
+                for cast in zip(*votes)
+            ]
+            chances = [[a if v == truth else 1 - a for a, v in zip(right, own) if v] for own in votes]
+            likelihoods.append([prior * math.prod(own) for own in chances])
+        good = [as_good / (as_good + as_bad) for as_good, as_bad in zip(*likelihoods)]
+    return [math.log(as_good / as_bad) for as_good, as_bad in zip(*likelihoods)]
+
+
+def test_votes_label_model_and_scores_equal_brute_force(spark):
+    texts = [junk(at // 3) if at % 3 == 0 else prose(at, 10 + at) for at in range(36)] + ["x", "of the"]
+    docs, votes = documents(spark, texts), [plain_votes(text) for text in texts]
+    classifier, hashing = QualityClassifier.fit(docs, n_features=256), HashingTF(numFeatures=256)
+    cast = docs.select(votes_on(F.col("text")).alias("votes"))
+    assert [row.votes for row in cast.collect()] == votes
+
+    for text, log_odds, row in list(zip(texts, plain_posteriors(votes), classifier.score(docs).collect()))[-6:]:
+        terms = Counter(words(text) + re.findall(f"[{re.escape(string.punctuation)}]+", text))
+        terms.update({"a word": len(words(text)), "in capitals": len(re.findall("[A-Z]{2,}", text))})
+        terms.update({"said again": sum(one == other for one, other in pairwise(words(text)))})
+        features = np.bincount([hashing.indexOf(term) for term in terms], list(terms.values()), 256)
+        margin = log_odds + classifier.intercept + features @ classifier.weights / np.linalg.norm(features)
+        assert math.log(row.score / (1 - row.score)) == pytest.approx(margin, abs=1e-4)
+
+
+def test_junk_of_kinds_that_the_corpus_lacks_is_rejected(spark, small):
+    chance = random.Random(0)
+    # Made-up gibberish and spam.
+    alphabets = "bcdfghjklmnpqrstvwxz", string.digits
+    texts = [" ".join("".join(chance.choices(letters, k=6)) for _ in range(200)) for letters in alphabets]
+    texts += ["buy cheap pills now " * 80, "x"]
+    classifier = QualityClassifier.fit(read_table(spark, small, "documents"))
+    assert [row.kept for row in classifier.score(documents(spark, texts)).collect()] == [False] * 4
+
+
 def test_accuracies_are_recovered_from_agreement_alone():
     rng, accuracies = np.random.default_rng(0), np.array([0.95, 0.9, 0.75, 0.6, 0.5])
     truth = np.where(rng.random((60_000, 1)) < 0.8, 1, -1)

@@ -3,7 +3,9 @@
 Heuristic labellers vote "good" or "bad" on a document, or abstain. Each is wrong about some kind of text, and how they
 agree and disagree over the whole corpus reveals how accurate each is: expectation-maximisation estimates that, and
 with it the probability that a document is good. These posterior labels train a logistic regression on hashed words
-and word shapes, which also scores the documents on which the labellers are silent or split.
+and word shapes, whose margin is added to the log odds of the votes. In training, half of each text's votes are hidden,
+so the hashed terms learn to say what is missing. They decide where the labellers are silent or split, whereas junk of a
+kind that the corpus never showed has no known terms, and is left to the votes.
 """
 
 from collections.abc import Callable, Mapping
@@ -22,8 +24,6 @@ from tillcraft.llm.quality_rules import count_stutters
 from tillcraft.sources.scratch import materialize, materialize_counted
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
-# Shares of fewer words than this mean little, so all labellers abstain.
-MIN_WORDS = 8
 # One row per combination of votes is collected, so 3 ** MAX_LABELLERS at most.
 MAX_LABELLERS = 12
 EM_STEPS = 200
@@ -47,7 +47,7 @@ class Labeller:
     good: float
 
     def vote(self, text: Column, words: Column) -> Column:
-        """``GOOD``, ``BAD`` or, between the two marks, ``ABSTAIN``."""
+        """``GOOD``, ``BAD`` or, between the two marks or without a measure, ``ABSTAIN``."""
         position = (self.measure(text, words) - self.bad) / (self.good - self.bad)
         return let(position, lambda at: F.when(at >= 1, GOOD).when(at <= 0, BAD).otherwise(ABSTAIN))
 
@@ -58,11 +58,11 @@ def _per_word(pattern: str) -> Callable[[Column, Column], Column]:
 
 def _variety(_: Column, words: Column) -> Column:
     """Herdan's measure, which depends on a text's length far less than the share of distinct words does."""
-    return F.log(F.size(F.array_distinct(words))) / F.log(F.size(words))
+    return F.try_divide(F.log(F.size(F.array_distinct(words))), F.log(F.size(words)))
 
 
 def _function_words(_: Column, words: Column) -> Column:
-    return F.size(F.array_intersect(words, F.lit(_FUNCTION_WORDS))) / F.log(F.size(words))
+    return F.size(F.array_intersect(words, F.lit(_FUNCTION_WORDS))) / F.greatest(F.log(F.size(words)), F.lit(1))
 
 
 LABELLERS: Mapping[str, Labeller] = {
@@ -73,6 +73,7 @@ LABELLERS: Mapping[str, Labeller] = {
     "variety": Labeller(_variety, bad=0.75, good=0.85),
     "function_words": Labeller(_function_words, bad=0.5, good=1.2),
     "sentences": Labeller(_per_word(r"[.?!](?<=\p{Ll}.)\s\p{Lu}\p{Ll}"), bad=0.005, good=0.03),
+    "length": Labeller(lambda _, words: F.size(words), bad=3, good=20),
 }
 
 
@@ -106,10 +107,14 @@ class LabelModel:
 
     def posterior(self, votes: Column) -> Column:
         """The probability that a document with this array of votes is good."""
-        log_odds, if_good, if_bad = self._log_odds()
+        return 1 / (1 + F.exp(-self.log_odds(votes)))
+
+    def log_odds(self, votes: Column) -> Column:
+        """The log odds of :meth:`posterior`, which are linear in the votes."""
+        total, if_good, if_bad = self._log_odds()
         for at, (up, down) in enumerate(zip(if_good.tolist(), if_bad.tolist())):
-            log_odds += F.when(votes[at] == GOOD, up).when(votes[at] == BAD, down).otherwise(0)
-        return 1 / (1 + F.exp(-log_odds))
+            total += F.when(votes[at] == GOOD, up).when(votes[at] == BAD, down).otherwise(0)
+        return total
 
     def _log_odds(self) -> tuple[float, np.ndarray, np.ndarray]:
         """The log odds of being good without votes, and what each labeller's good and bad vote adds."""
@@ -120,8 +125,9 @@ class LabelModel:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A fitted ``label_model``, and the ``weights`` and ``intercept`` of the scorer that was trained on its labels."""
+    """The ``label_model`` of some ``labellers``, and the ``weights`` and ``intercept`` trained on its labels."""
 
+    labellers: Mapping[str, Labeller]
     label_model: LabelModel
     weights: np.ndarray
     intercept: float
@@ -137,7 +143,7 @@ class QualityClassifier:
         """Fit the label model on all documents, and the scorer on at most ``training_texts`` of those that it labels.
 
         These are the distinct texts with the smallest hashes, so the sample is repeatable and copies count once in
-        it. Null, empty and very short texts get no votes and teach nothing. Only ``text`` is read.
+        it. Null texts and those without words get no votes and teach nothing. Only ``text`` is read.
         """
         if not 0 < len(labellers) <= MAX_LABELLERS:
             raise ValueError(f"there must be from 1 to {MAX_LABELLERS} labellers")
@@ -148,21 +154,24 @@ class QualityClassifier:
         votes = np.array([row["votes"] for row in combinations]).reshape(-1, len(labellers))
         label_model = LabelModel.fit(votes, np.array([row["count"] for row in combinations]))
 
-        sample = voted.select("draw", label_model.posterior(F.col("votes")).alias("good")).distinct()
+        shown = F.transform("votes", lambda vote, at: vote * F.bit_get(F.xxhash64("draw"), at))
+        targets = label_model.posterior(F.col("votes")).alias("good"), let(shown, label_model.log_odds).alias("offset")
+        sample = voted.distinct().select("draw", *targets)
         sample, n_texts = materialize_counted(sample.orderBy("draw").limit(training_texts))
         if not n_texts:
-            return cls(label_model, np.zeros(n_features), 0.0)
+            return cls(labellers, label_model, np.zeros(n_features), 0.0)
         labelled = _with_features(texts.join(F.broadcast(sample), "draw"), n_features)
-        examples = labelled.select("draw", "good", F.unwrap_udt("features").alias("sparse")).dropDuplicates(["draw"])
+        examples = labelled.select("draw", "good", "offset", F.unwrap_udt("features").alias("sparse"))
+        examples = examples.dropDuplicates(["draw"])
         shard = F.pmod("draw", F.lit(n_texts // SHARD_TEXTS + 1)).alias("shard")
 
         def fit_shard(own: pa.Table) -> pa.Table:
             return pa.table({"weights": [_logistic_regression(own.sort_by("draw"), n_features)]})
 
-        shards = examples.select(shard, "draw", "good", "sparse.indices", "sparse.values").groupBy("shard")
+        shards = examples.select(shard, "draw", "good", "offset", "sparse.indices", "sparse.values").groupBy("shard")
         fitted = shards.applyInArrow(fit_shard, "weights array<double>").select(F.posexplode("weights"))
         averaged = fitted.groupBy("pos").agg(F.avg("col").alias("weight")).toArrow().sort_by("pos")["weight"].to_numpy()
-        return cls(label_model, averaged[:-1], float(averaged[-1]))
+        return cls(labellers, label_model, averaged[:-1], float(averaged[-1]))
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add each whole text's ``score``, its probability of being good, and ``kept``, true from ``threshold`` up.
@@ -174,6 +183,8 @@ class QualityClassifier:
         weigh = ElementwiseProduct(scalingVec=self.weights, inputCol="features", outputCol="weighted")
         rows = weigh.transform(_with_features(wrap(docs, text=text_or_empty()), len(self.weights)))
         margin = F.aggregate(F.unwrap_udt("weighted")["values"], F.lit(self.intercept), lambda total, one: total + one)
+        if self.weights.any():
+            margin += let(votes_on(F.col("text"), self.labellers), self.label_model.log_odds)
         probability = 1 / (1 + F.exp(-margin))
         has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
         rows = rows.select("row", evaluated_once(F.when(has_words, probability).otherwise(0.0)).alias("score"))
@@ -184,8 +195,8 @@ def votes_on(text: Column, labellers: Mapping[str, Labeller] = LABELLERS) -> Col
     """The array of all labellers' votes on a text that is not null."""
 
     def votes(words: Column) -> Column:
-        long_enough = F.size(words) >= MIN_WORDS
-        return F.array(*[F.when(long_enough, one.vote(text, words)).otherwise(ABSTAIN) for one in labellers.values()])
+        has_words = F.size(words) > 0
+        return F.array(*[F.when(has_words, one.vote(text, words)).otherwise(ABSTAIN) for one in labellers.values()])
 
     return let(words_of(text), votes)
 
@@ -195,9 +206,10 @@ def _logistic_regression(examples: pa.Table, n_features: int) -> np.ndarray:
     good, sizes = examples["good"].to_numpy(), pc.list_value_length(examples["indices"]).to_numpy()
     feature, value = (pc.list_flatten(examples[name]).to_numpy() for name in ("indices", "values"))
     feature, starts = feature.astype(np.intp), offsets_of(sizes)[:-1]
+    offset = examples["offset"].to_numpy()
     weights = ahead = np.zeros(n_features + 1)
     for step in range(GRADIENT_STEPS):
-        margin = np.add.reduceat(ahead[feature] * value, starts) + ahead[-1]
+        margin = np.add.reduceat(ahead[feature] * value, starts) + ahead[-1] + offset
         error = (1 / (1 + np.exp(-margin)) - good) / len(good)
         gradient = np.append(np.bincount(feature, np.repeat(error, sizes) * value, n_features), error.sum())
         # Features of length 1 and an intercept bound the loss's curvature by 1/2, so a step of 2 is safe.
