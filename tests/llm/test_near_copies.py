@@ -70,6 +70,23 @@ def test_combinations_and_tiles_lose_no_link(spark, monkeypatch):
     assert {(row.doc_id, row.other_id): row.jaccard for row in join.pairs().collect()} == pytest.approx(between_sets)
 
 
+def test_texts_from_one_template_meet_once_and_lose_no_link(spark, monkeypatch):
+    chance, visits, unobserved = random.Random(7), [], JaccardJoin._visits
+    passages = [" ".join(f"w{passage}x{word}" for word in range(9)) for passage in range(24)]
+    texts = [" ".join(f"{passage} {chance.choice('ab')}" for passage in passages) for _ in range(300)]
+    monkeypatch.setattr(JaccardJoin, "_visits", lambda *given: _kept(visits, unobserved(*given)))
+    result = JaccardJoin(documents(spark, texts), 4, 0.85, tile_shingles=15_000).components().collect()
+    expected = brute_force(dict(enumerate(texts)), 4, 85)[1]
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in result} == expected
+    assert 20 < len({component for _, component in expected.values()}) < 280
+    assert len({row.leader for row in visits}) == 1 and len(visits) <= 6 * len(texts)
+
+
+def _kept(seen, visits):
+    seen.extend(visits.select("leader").collect())
+    return visits
+
+
 @pytest.mark.parametrize("threshold", [Fraction(3, 10), Fraction(4, 5), Fraction(17, 20), Fraction(1)])
 def test_sets_at_the_threshold_share_a_signature(threshold):
     rng, scheme = np.random.default_rng(5), PrefixScheme(threshold, (4, 8))

@@ -6,7 +6,8 @@
 3. Each signature elects a leader, and all signatures with one leader form a neighbourhood. Any two candidates
    therefore meet in a neighbourhood, without a pair ever being written down.
 4. Members are verified against their leader. Those that then belong to its component are settled.
-5. The rest are verified against all members with which they share a signature, in tiles of bounded size.
+5. The rest are verified against all members with which they share a signature, in tiles of bounded size. Texts from one
+   template are all in many neighbourhoods at once, so crowded ones that overlap are pooled, and each pair meets once.
 
 Near copies of one original thus cost linear work however many they are. Only members that resemble their leader
 without reaching its component are compared pairwise, and tiles spread that work over the cluster.
@@ -30,7 +31,8 @@ from tillcraft.llm.components import component_roots
 from tillcraft.llm.prefixes import PrefixScheme
 from tillcraft.llm.tables import interim_tables
 from tillcraft.operators.joins import lookup
-from tillcraft.sources.scratch import materialize
+from tillcraft.operators.ranking import most_frequent
+from tillcraft.sources.scratch import materialize, materialize_counted
 
 _PROFILE = (
     "node bigint, doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, "
@@ -94,9 +96,15 @@ class JaccardJoin:
         """
         alone = self._rows.where("digest IS NULL").select("doc_id", "text_hash")
         firsts = self._component_firsts().where("first = component_first").select("first.doc_id", "first.text_hash")
-        staying = alone.union(firsts).select(F.struct("doc_id", "text_hash").alias("identity")).distinct()
-        rows = wrap(self._docs, identity=F.struct(*self._identity)).dropDuplicates(["identity"])
-        return unwrap(rows.join(staying, "identity", "left_semi"), {})
+        identity = F.struct("doc_id", "text_hash").alias("identity")
+        counts = self._rows.groupBy(identity).count()
+        staying = materialize(counts.join(alone.union(firsts).select(identity), "identity", "left_semi"))
+        rows = wrap(self._docs, identity=F.struct(*self._identity))
+        kept = lookup(rows, staying.where("count = 1"), "identity", "left_semi")
+        # Only the texts of repeated rows have to be brought together.
+        if not (repeated := staying.where("count > 1")).isEmpty():
+            kept = kept.union(lookup(rows, repeated, "identity", "left_semi").dropDuplicates(["identity"]))
+        return unwrap(kept, {})
 
     def pairs(self) -> DataFrame:
         """Every link between different sets, each named by its ``copy_of``: ``doc_id``, ``other_id``, ``jaccard``.
@@ -135,16 +143,53 @@ class JaccardJoin:
         similar = F.exists(F.array(overlap), lambda n: self._scheme.similar(n, both.n_shingles, both.leader_shingles))
         return both.where(similar).select("node", "leader")
 
+    def _tilings(self, members: DataFrame) -> DataFrame:
+        """How many tiles each neighbourhood's open and settled members fill, and how many ``visits`` its sets pay."""
+        settled, size, tile = F.col("settled"), F.col("n_shingles"), self._tile_shingles
+        n_open, n_settled = (F.ceil(F.sum(size * kind.cast("int")) / tile) for kind in (~settled, settled))
+        visits = F.count("*") * n_open + F.count_if(~settled) * n_settled
+        crowded = (n_open > 0) & (F.sum(size) > tile)
+        tilings = members.groupBy("leader").agg(n_open, n_settled, visits, crowded)
+        return tilings.toDF("leader", "open_tiles", "settled_tiles", "visits", "crowded")
+
+    def _pooled(self, members: DataFrame) -> DataFrame:
+        """The members with crowded neighbourhoods that overlap made into one, wherever that takes fewer visits.
+
+        In a pool, the members of its largest component are settled. It replaces every neighbourhood within it.
+        """
+        crowded, count = materialize_counted(self._tilings(members).where("crowded").select("leader", "visits"))
+        if not count:
+            return members
+        inside = lookup(members, crowded, "leader", "left_semi")
+        nodes = materialize(inside.groupBy("node", "root", "n_shingles").agg(F.min("leader").alias("home")))
+        pools = component_roots(lookup(inside, nodes.select("node", "home"), "node").select("leader", "home"))
+        nodes = _with_root(nodes, pools, "home", "leader")
+        largest = most_frequent(nodes, ["leader"], {"largest": F.col("root")})
+        pooled = materialize(lookup(nodes, largest, "leader").withColumn("settled", F.col("root") == F.col("largest")))
+
+        apart = _with_root(crowded, pools, "leader", "pool").groupBy("pool").agg(F.sum("visits"))
+        cheaper = self._tilings(pooled).join(apart.toDF("leader", "apart"), "leader").where("visits <= apart")
+        pooled = materialize(lookup(pooled, cheaper, "leader", "left_semi"))
+        placed = lookup(members, pooled.select("node", F.col("leader").alias("pool")), "node").groupBy("leader")
+        within = placed.agg(((F.count("pool") == F.count("*")) & (F.min("pool") == F.max("pool"))).alias("within"))
+        columns = "leader", "node", "root", "n_shingles", "settled"
+        others = lookup(members, within.where("within"), "leader", "left_anti")
+        return materialize(others.select(*columns).union(pooled.select(*columns)))
+
     def _compare_in_tiles(self, members: DataFrame, sets: DataFrame, spanning: bool) -> DataFrame:
+        """Verify the candidates among the sets of each two tiles that meet."""
+        scheme = self._scheme
+
+        def compare(tiles: pa.Table) -> pa.Table:
+            return _verify_candidates(tiles, scheme, spanning)
+
+        meetings = self._visits(self._pooled(members), sets).groupBy("leader", "low", "high")
+        return meetings.applyInArrow(compare, "node bigint, other bigint, jaccard double")
+
+    def _visits(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         """Hash each neighbourhood's open and settled members into tiles, and let each open tile meet every tile."""
-        settled, scheme = F.col("settled"), self._scheme
-        n_open, n_settled = F.col("open_tiles"), F.col("settled_tiles")
-        tilings = members.groupBy("leader").agg(
-            *[
-                F.ceil(F.sum(F.when(kind, F.col("n_shingles")).otherwise(0)) / self._tile_shingles).alias(name)
-                for name, kind in (("open_tiles", ~settled), ("settled_tiles", settled))
-            ]
-        )
+        settled, n_open, n_settled = map(F.col, ("settled", "open_tiles", "settled_tiles"))
+        tilings = self._tilings(members)
         draw = F.xxhash64("node")
         placed = lookup(members, tilings.where(n_open > 0), "leader", "inner").select(
             "leader",
@@ -154,13 +199,7 @@ class JaccardJoin:
             F.when(settled, n_open).otherwise(n_open + n_settled).alias("meets"),
         )
         visits = lookup(placed, sets, "node").withColumn("met", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
-        visits = visits.withColumns({"low": F.least("tile", "met"), "high": F.greatest("tile", "met")})
-
-        def compare(tiles: pa.Table) -> pa.Table:
-            return _verify_candidates(tiles, scheme, spanning)
-
-        meetings = visits.groupBy("leader", "low", "high")
-        return meetings.applyInArrow(compare, "node bigint, other bigint, jaccard double")
+        return visits.withColumns({"low": F.least("tile", "met"), "high": F.greatest("tile", "met")})
 
 
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
