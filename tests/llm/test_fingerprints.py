@@ -12,8 +12,21 @@ def likenesses(spark, pairs):
     return [row[0] for row in signed.select(likeness(F.col("one"), F.col("other"))).collect()]
 
 
+def by_trie(text):
+    """The phrases of a text, found by walking down a tree of them until it ends."""
+    root, found, start = {}, set(), 0
+    node = root
+    for end, character in enumerate(text, 1):
+        if character in node:
+            node = node[character]
+        else:
+            found.add(text[start:end])
+            node[character], node, start = {}, root, end
+    return found
+
+
 def jaccard(one, other):
-    return len(phrases(one) & phrases(other)) / len(phrases(one) | phrases(other))
+    return len(by_trie(one) & by_trie(other)) / len(by_trie(one) | by_trie(other))
 
 
 def test_each_phrase_is_the_shortest_new_string():
@@ -38,6 +51,6 @@ def test_odd_rows_get_the_smallest_hashes_of_their_whole_text(odd, empty):
     result = fingerprint_documents(odd).collect()
     assert [row[:5] for row in result] == ODD_ROWS
     for row in result:
-        hashes = sorted({xxhash.xxh3_64_intdigest(phrase.encode()) >> 33 for phrase in phrases(row.text or "")})[:128]
+        hashes = sorted({xxhash.xxh3_64_intdigest(phrase.encode()) >> 33 for phrase in by_trie(row.text or "")})[:128]
         assert (row.signature, row.fingerprint) == (hashes, "".join(f"{value:08x}" for value in hashes))
     assert fingerprint_documents(empty).collect() == []

@@ -1,11 +1,14 @@
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import DOCUMENTS, ODD_ROWS, table
+from tests.llm.support import DOCUMENTS, ODD_ROWS, table, words
 from tillcraft.llm.mixing import Mixture, mix_documents, mixture_budgets
+from tillcraft.llm.queries import mixed_corpus
+from tillcraft.llm.settings import TRAINING_MIXTURE
+from tillcraft.llm.tables import read_table
 
 TREE = Mixture(
     weights={"domain": {"web": 3, "books": 1}, "lang": {"en": 2}, "source": {"spam": 0}},
@@ -58,6 +61,38 @@ def test_each_leaf_reads_a_prefix_of_its_seeded_epochs(spark):
     assert {row.source: row.epoch for row in expected} == {"big": 0, "small": 2}
 
 
+def allocate(supplies, budget, weights):
+    """Each leaf's exact share: children that run dry give all they have, and the others share what is left."""
+    if not weights:
+        return {(): budget}
+    children = defaultdict(dict)
+    for path, supply in supplies.items():
+        children[path[0]][path[1:]] = supply
+    granted, waiting = {}, {child: weights[0].get(child, 1) for child in children}
+    for child in sorted(children, key=lambda child: sum(children[child].values()) / waiting[child]):
+        share = min(sum(children[child].values()), budget * waiting[child] / sum(waiting.values()))
+        granted |= {(child, *path): own for path, own in allocate(children[child], share, weights[1:]).items()}
+        budget -= share
+        del waiting[child]
+    return granted
+
+
+def test_the_query_equals_a_recursive_allocation_and_a_plain_reading(spark, small):
+    mixture, leaves = TRAINING_MIXTURE, defaultdict(list)
+    draws = [F.xxhash64(F.lit(mixture.seed), F.lit(epoch), F.xxhash64("doc_id", "text")) for epoch in range(3)]
+    for row in read_table(spark, small, "documents").withColumn("draws", F.array(draws)).collect():
+        leaf = mixture.domains.get(row.source, "web"), row.lang, row.source
+        leaves[leaf] += [(epoch, draw, row.doc_id, len(words(row.text))) for epoch, draw in enumerate(row.draws)]
+    supplies = {leaf: sum(size for *_, size in turns) for leaf, turns in leaves.items()}
+    weights = [mixture.weights[level] for level in ("domain", "lang", "source")]
+    drawn = {(row.epoch, row.doc_id) for row in mixed_corpus(spark, small).collect()}
+    for leaf, left in allocate(supplies, sum(supplies.values()) / 3, weights).items():
+        for epoch, _, doc_id, size in sorted(leaves[leaf]):
+            # Budgets are rounded to whole tokens on each of three levels.
+            assert abs(left) < 3 or ((epoch, doc_id) in drawn) == (left > 0)
+            left -= size
+
+
 def test_odd_rows(odd, empty):
     result = mix_documents(odd, Mixture(corpus_share=2, max_epochs=2)).collect()
     with_tokens = [row for row in ODD_ROWS if row[2:4] != (None, None)]

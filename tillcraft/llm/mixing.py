@@ -59,8 +59,8 @@ def mix_documents(docs: DataFrame, mixture: Mixture, tokens: Column | None = Non
 
     A null language or source is a node like any other. Null and empty texts cost nothing and are drawn when their
     turn comes, but a leaf without tokens gives no rows. Ids may be null; rows that agree in id and text tie, and are
-    drawn or left together. An empty table gives no rows. Other columns are kept, unless they have the name of an added
-    one.
+    drawn or left together. Texts of any length are counted whole, and an empty table gives no rows. Other columns are
+    kept, unless they have the name of an added one.
     """
     rows = _sized(docs, mixture, tokens)
     sizes = materialize(rows.drop("row"))
