@@ -1,7 +1,9 @@
 import html
+import random
 import re
 from collections import Counter
 from functools import cache
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +13,7 @@ from tests.llm.support import prose, table, with_clashing_columns
 from tillcraft.llm import extraction
 from tillcraft.llm.alignment import common_subsequence
 from tillcraft.llm.extraction import extract_main_text
-from tillcraft.llm.markup import Page
+from tillcraft.llm.markup import Hint, Page
 from tillcraft.llm.queries import page_texts
 from tillcraft.llm.tables import read_table
 
@@ -48,7 +50,7 @@ def test_the_subsequence_is_common_and_longest(own, other):
         ("<p>a <b>b</b>c\n\t d<p>e<br>f", ["a bc d", "e", "f"]),
         ('<script>x = "</p><p>y"</script><!-- <p>z --><p title="a>b">1 < 2 &amp;lt; &#233;', ["1 < 2 &lt; é"]),
         ("<ul><li class=ad>buy<li>one</ul><table><tr><td>a<td>b</table>", ["one", "a", "b"]),
-        ('<p>x<span class="shareBar">share</span>y<div hidden>z</div><p>&nbsp;', ["xy"]),
+        ('<p>x<span class="shareBar">share</span>y<div hidden>z</div><p>&nbsp;', ["xsharey"]),
         ('<form><div class="has-sidebar"><main><p>text</main></div></form><form><p>Name</form>', ["text"]),
         ("</div></p>text<a href='x", ["text"]),
         ("<div>" * 5000 + "deep<script>never closed", ["deep"]),
@@ -62,7 +64,55 @@ def test_the_subsequence_is_common_and_longest(own, other):
     ids=range(13),
 )
 def test_markup_becomes_lines(markup, lines):
-    assert [line.text for line in Page(markup).lines] == lines
+    page = Page(markup)
+    assert [line.text for line, named in zip(page.lines, page.named) if named is not Hint.STRONG] == lines
+
+
+def test_article_text_survives_misleading_names_alone_and_among_neighbours(spark):
+    layouts = {
+        '<article><h1>T#</h1><p>Closed at <span class="share-price"># USD</span> today.': "Closed at # USD today.",
+        '<div class="container sidebar-right"><h1>T#</h1><p>Prose #</p><ul><li>Point #': "Prose #\nPoint #",
+        '<article><h1>T#</h1><p>A long lead #</p><section id="related-work"><p>Work #': "A long lead #\nWork #",
+        '<article><h1>T#</h1><pre>x = # <span class="hljs-comment">// why</span></pre>': "x = # // why",
+        "<main><article><h1>T#</h1><p>A long lead #</article><div>Body #</div></main>": "A long lead #\nBody #",
+        '<main><h1>T#</h1><p>Long prose #</p><h2><a href="/a">Part #</a></h2></main>': "Long prose #\nPart #",
+    }
+    pages = {
+        (f"http://{host}{kind}.example/{at}", markup.replace("#", str(at))): f"T#\n{text}".replace("#", str(at))
+        for kind, (markup, text) in enumerate(layouts.items())
+        for at, host in enumerate("abbbb")
+    }
+    assert extract(spark, pages) == list(pages.values())
+
+
+def test_a_doubtful_block_goes_only_if_neighbours_have_one_in_its_place(spark):
+    def page(at, teaser):
+        box = f"<div class=promo-of-the-week>Offer {at}</div>" * teaser
+        return f"<main><h1>Title {at}</h1><p>{prose(at)}</p>{box}</main>"
+
+    pages = [(f"http://{host}.example/{at}", page(at, host == "a" or not at)) for host in "ab" for at in range(4)]
+    assert ["Offer" in text for text in extract(spark, pages)] == [False] * 4 + [True] + [False] * 3
+
+
+def test_pairing_alignment_and_deletion_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "RUN_PAGES", 5)
+    chance, reach, pages = random.Random(2), 3, {}
+    for at in range(70):
+        url = chance.choice("aab"), f"/{chance.choice(['news', 'new', 'shop/x', 'shop/y'])}/{at}"
+        pages[url] = [f"line {n}" for n in range(12) if chance.random() < 0.5], prose(at, 40)
+
+    def staying(url):
+        ordered = sorted(other for other in pages if other[0] == url[0])
+        distance = {other: abs(place - ordered.index(url)) for place, other in enumerate(ordered)}
+        near = [other for other in ordered if 0 < distance[other] <= reach]
+        near = sorted(near, key=lambda other: (-len(commonprefix([url[1], other[1]])), distance[other]))[:reach]
+        # All pages have their lines in one order, so the longest common subsequence is all that two have in common.
+        kept = [line for line in pages[url][0] if 2 * sum(line in pages[other][0] for other in near) < len(near)]
+        return "\n".join([*kept, pages[url][1]])
+
+    markup = {url: "".join(f"<div>{one}</div>" for one in lines) + f"<p>{own}" for url, (lines, own) in pages.items()}
+    rows = table(spark, [(at, f"http://{url[0]}.example{url[1]}", markup[url]) for at, url in enumerate(pages)], PAGES)
+    assert [row.text for row in extract_main_text(rows, reach).orderBy("page_id").collect()] == [*map(staying, pages)]
 
 
 def test_shared_lines_go_across_run_boundaries_but_not_across_hosts(spark, monkeypatch):
@@ -136,6 +186,7 @@ def test_the_sample_pages_give_exactly_their_articles(spark, small):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", pages[row.page_id], re.DOTALL)[1])
         expected = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
         assert (row.text, row.n_chars) == (expected, len(expected))
+    assert sum(row.shared_lines for row in result) > 5 * sum(row.marked_lines for row in result)
 
 
 def test_odd_pages(spark):
@@ -146,6 +197,8 @@ def test_odd_pages(spark):
         (2, "http://a.example/", None): "",
         (3, "%% not a url", ""): "",
         (4, "http://a.example/long", "<p>".join(many)): "\n".join(many),
+        (5, "http://b.example/1", "<p>".join(["moved", *many, "one"])): "moved\none",
+        (6, "http://b.example/2", "<p>".join([*many, "moved", "two"])): "moved\ntwo",
     }
     result = extract_main_text(with_clashing_columns(table(spark, list(expected) * 2, PAGES))).collect()
     assert Counter((row.page_id, row.text, row.host) for row in result) == {

@@ -1,9 +1,8 @@
 """Extract the main text of web pages by differencing each against the pages with the nearest URLs on its host.
 
 Pages of one site section come from one template, so the lines that they share, in the same order, are the template's.
-Each page is aligned with its neighbours by longest common subsequence and loses those lines. Differencing cannot see
-what changes from page to page, such as rotating adverts and comments, so what the markup declares to be outside the
-article is left out as well.
+Each page is aligned with its neighbours by longest common subsequence and loses those lines. Adverts, menus and
+comments have other words on every page, so a line that the markup hints at as such is aligned by its path of tags.
 
 Only outlines, a few bytes per line, are sorted and compared. They are numbered in URL order and cut into short runs
 that overlap, so a host of any size spreads over the cluster and no page misses a neighbour.
@@ -11,6 +10,7 @@ that overlap, so a host of any size spreads over the cluster and no page misses
 
 from collections import Counter
 from collections.abc import Sequence
+from math import inf
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tillcraft.llm.alignment import common_subsequence
 from tillcraft.llm.columns import unwrap, wrap
-from tillcraft.llm.markup import Line, Page
+from tillcraft.llm.markup import HEADINGS, Element, Hint, Page
 from tillcraft.llm.tables import interim_tables
 from tillcraft.operators.joins import lookup
 from tillcraft.operators.ordering import number_rows
@@ -37,6 +37,7 @@ _OUTLINE = pa.struct(
         "marked": pa.bool_(),
         "hashes": pa.list_(pa.int64()),
         **dict.fromkeys(("lengths", "paths"), pa.list_(pa.int32())),
+        "hints": pa.list_(pa.int8()),
     }
 )
 
@@ -50,12 +51,14 @@ def extract_main_text(pages: DataFrame, neighbours: int = 6) -> DataFrame:
     share it. As articles may share a paragraph by chance, the headline and lines set like the page's body go only
     if all do, and from a declared article only if there is a full set of them, none under its own heading.
 
-    A line that no neighbour shares goes only for its markup: it is declared chrome, lies outside the page's own
-    ``article`` or ``main`` element, or is a menu of links.
+    Elements that are chrome by their tag or role are never read. Other lines that too few neighbours share go only on
+    a strong hint: they lie outside the page's ``main`` or headlined ``article``, in an element plainly named as chrome,
+    or are bare links on a page that declares no content. No line is ever cut. ``shared_lines`` and ``marked_lines``
+    count those that went by differencing and, after that, by such a hint.
 
     Null or empty HTML gives an empty text. A page with a null URL, or alone on its host, is cleaned by its markup only.
     Pages of any length are read whole. Repeated rows stay and get equal texts, ids play no part, and an empty table
-    stays empty. Other columns are kept, except an earlier ``text``.
+    stays empty. Other columns are kept, unless they have the name of an added one.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
@@ -67,11 +70,16 @@ def extract_main_text(pages: DataFrame, neighbours: int = 6) -> DataFrame:
         dropped = materialize(_difference(store(distinct), neighbours))
 
     # Parsing again is cheaper than storing all text until the outlines have been compared.
-    parsed = pages.withColumn("html", _parsed("lines", pa.list_(pa.string())))
-    rows = wrap(parsed, host=host, digest=F.col("html.digest"))
-    rows = lookup(rows, dropped, ["host", "digest"])
-    staying = F.filter("row.html.lines", lambda _, at: ~F.coalesce(F.get("dropped", at), F.lit(False)))
-    return unwrap(rows, {"text": F.array_join(staying, "\n")}).drop("html")
+    line = pa.struct({"text": pa.string(), "marked": pa.bool_()})
+    rows = wrap(pages.withColumn("html", _parsed("lines", pa.list_(line))), host=host, digest=F.col("html.digest"))
+    unshared = F.filter("row.html.lines", lambda _, at: ~F.coalesce(F.get("dropped", at), F.lit(False)))
+    staying = F.filter(unshared, lambda one: ~one["marked"])
+    added = {
+        "text": F.array_join(staying["text"], "\n"),
+        "shared_lines": F.size("row.html.lines") - F.size(unshared),
+        "marked_lines": F.size(unshared) - F.size(staying),
+    }
+    return unwrap(lookup(rows, dropped, ["host", "digest"]), added).drop("html")
 
 
 def _parsed(field: str, data_type: pa.DataType) -> Column:
@@ -87,40 +95,49 @@ def _parsed(field: str, data_type: pa.DataType) -> Column:
 
 
 def _describe(page: Page) -> dict:
-    lines, marked = _article_lines(page.lines)
-    headline = next((line for tag in ("h1", "h2") for line in lines if line.block.tag == tag), None)
-    heading = page.title + (headline.text if headline else "")
+    lines, hints = page.lines, _hints(page)
+    plain = [at for at, hint in enumerate(hints) if not hint]
+    headline = next((at for tag in ("h1", "h2") for at in plain if lines[at].block.tag == tag), None)
+    heading = page.title + ("" if headline is None else lines[headline].text)
     texts, path_numbers = [line.text.encode() for line in lines], {}
+    aligned_by = [line.holder.path.to_bytes(5) if hint else text for line, hint, text in zip(lines, hints, texts)]
     outline = {
         "heading": xxhash.xxh3_64_intdigest(heading.encode()) >> 1 if heading else None,
-        "headline": lines.index(headline) if headline else None,
-        "marked": marked,
-        "hashes": [xxhash.xxh3_64_intdigest(text) >> 1 for text in texts],
+        "headline": headline,
+        "marked": any(lines[at].block.article for at in plain),
+        "hashes": [xxhash.xxh3_64_intdigest(one) >> 1 for one in aligned_by],
         "lengths": [len(line.text) for line in lines],
         "paths": [path_numbers.setdefault(line.block.path, len(path_numbers)) for line in lines],
+        "hints": list(map(int, hints)),
     }
-    return {"digest": xxhash.xxh3_128_digest(repr(outline).encode()), "outline": outline, "lines": texts}
+    marked = [(text, hint is Hint.STRONG) for text, hint in zip(texts, hints)]
+    return {"digest": xxhash.xxh3_128_digest(repr(outline).encode()), "outline": outline, "lines": marked}
 
 
-def _article_lines(lines: list[Line]) -> tuple[list[Line], bool]:
-    """The lines that may belong to the article, and whether the page marks them as such.
+def _hints(page: Page) -> list[Hint]:
+    """What speaks against each line: the names around it, or where it stands.
 
-    An ``article`` or ``main`` element is believed if it holds the headline or half of the text. Beside or within the
-    headline's article, other articles are teasers and comments. Elsewhere, links are menus unless set like the prose.
+    The page's own articles are those with a headline, but for any whose headline is a link while another's is not.
+    Beside or within them, other articles are teasers and comments.
     """
-    prose_paths = {line.block.path for line in lines if not line.all_links}
-    unlinked = [line for line in lines if line.block.path in prose_paths or line.block.tag == "h1"]
-    headlined = {line.block.article for line in lines if line.block.tag == "h1"} - {None}
-    sizes = Counter()
-    for line in unlinked:
-        sizes[line.block.article] += len(line.text)
-    if headlined:
-        article = max((one for one in sizes if one in headlined), key=sizes.get)
-        return [line for line in lines if line.block.article is article], True
-    in_main = [line for line in unlinked if line.block.main]
-    if sizes.total() > 2 * sizes[None]:
-        return [line for line in in_main or unlinked if line.block.article or line.block.tag == "h1"], True
-    return [line for line in in_main or unlinked if not line.all_links or line.block.tag in ("p", "h1")], False
+    possible = [line for line, named in zip(page.lines, page.named) if named is not Hint.STRONG]
+    headlines = [line for line in possible if line.block.tag == "h1" and line.block.article]
+    own = {line.block.article for line in [line for line in headlines if not line.all_links] or headlines}
+    has_main = any(line.block.main for line in possible)
+    has_articles = any(line.block.article for line in possible)
+
+    def by_place(block: Element, all_links: bool) -> Hint:
+        if block.article:
+            return Hint.STRONG if own and block.article not in own else Hint.NONE
+        if not block.main and (own or (has_main and block.tag != "h1")):
+            return Hint.STRONG
+        if block.tag == "p" or block.tag in HEADINGS:
+            return Hint.NONE
+        if all_links:
+            return Hint.WEAK if block.main else Hint.STRONG
+        return Hint(has_articles and not block.main)
+
+    return [max(named, by_place(line.block, line.all_links)) for line, named in zip(page.lines, page.named)]
 
 
 def _difference(outlines: DataFrame, neighbours: int) -> DataFrame:
@@ -151,12 +168,14 @@ def _nearest(pages: Sequence[dict], at: int, reach: int) -> list[dict]:
 
 
 def _dropped_lines(page: dict, nearest: Sequence[dict], neighbours: int) -> list[bool]:
-    lengths = page["lengths"]
-    sharers, witnesses, namesakes = [0] * len(lengths), 0, 0
+    hints = page["hints"]
+    plain_lengths = [length * (not hint) for length, hint in zip(page["lengths"], hints)]
+    sharers, witnesses, namesakes = [0] * len(hints), 0, 0
     for other in nearest:
         shared = common_subsequence(page["hashes"], other["hashes"])
         same_heading = page["heading"] is not None and page["heading"] == other["heading"]
-        if len(shared) == len(lengths) or (same_heading and 2 * sum(lengths[at] for at in shared) > sum(lengths)):
+        in_common = sum(plain_lengths[at] for at in shared)
+        if in_common == sum(plain_lengths) or (same_heading and 2 * in_common > sum(plain_lengths)):
             continue
         for at in shared:
             sharers[at] += 1
@@ -166,13 +185,16 @@ def _dropped_lines(page: dict, nearest: Sequence[dict], neighbours: int) -> list
             break
 
     own_text = Counter()
-    for at, (path, n_sharers) in enumerate(zip(page["paths"], sharers)):
+    for at, (path, n_sharers, hint) in enumerate(zip(page["paths"], sharers, hints)):
         # A short article's headline may outweigh its paragraphs, but tells nothing of how they are set.
-        if not (page["marked"] and at == page["headline"]):
-            own_text[path] += lengths[at] * (n_sharers == 0)
+        if hint != Hint.STRONG and not (page["marked"] and at == page["headline"]):
+            own_text[path] += page["lengths"][at] * (n_sharers == 0 or hint == Hint.WEAK)
     body = max(own_text, key=own_text.get, default=None)
-    body_quorum = neighbours + namesakes if page["marked"] else witnesses
-    return [
-        n_sharers > 0 and n_sharers >= (body_quorum if path == body or at == page["headline"] else witnesses / 2)
-        for at, (path, n_sharers) in enumerate(zip(page["paths"], sharers))
-    ]
+
+    def quorum(at: int) -> float:
+        if hints[at] == Hint.STRONG or not (page["paths"][at] == body or at == page["headline"]):
+            return witnesses / 2
+        # Every page has a body, so that neighbours have lines in its place says nothing against it.
+        return inf if hints[at] else neighbours + namesakes if page["marked"] else witnesses
+
+    return [n_sharers > 0 and n_sharers >= quorum(at) for at, n_sharers in enumerate(sharers)]

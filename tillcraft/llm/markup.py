@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 from zlib import crc32
@@ -19,8 +20,10 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Eight digits are enough to lie beyond all code points, and Python refuses to read a number of thousands.
 _DECIMAL_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_LETTER = re.compile(r"\w")
 _BLANKS = re.compile(r"[ \t-\r]{2,}|[\t-\r]")
 
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = set(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -50,18 +53,30 @@ _CHROME_NAMES = set(
 _QUALIFIERS = {"category", "has", "is", "no", "tag", "with", "without"}
 # So does an article's class that ends like this, as in "comments-open".
 _STATES = {"closed", "disabled", "enabled", "free", "open"}
-# Beside these, a chrome name may tell the layout of a wrapper, as in "content-sidebar-wrap".
-_LAYOUT_NAMES = {"article", "content", "entry", "layout", "main", "page", "post", "wrap", "wrapper"}
+# These only say where or in what shape a thing is shown. With any other word, as in "share-price", a name is in doubt.
+_FILLER_NAMES = set(
+    "area article articles bar block body bottom box btn button buttons container content form global header inline "
+    "inner item items left link links list main outer page panel post posts primary reader right section signup site "
+    "slot stories text thread top unit user wrap wrapper".split()
+)
 _PAGE_HEAD_NAMES = {"banner", "header", "masthead", "navbar", "topbar"}
 
 
+class Hint(IntEnum):
+    """How strongly the markup suggests that a line is no part of the article."""
+
+    NONE = 0
+    WEAK = 1
+    STRONG = 2
+
+
 @dataclass(slots=True, eq=False)
 class Element:
     """An element, with a hash of the ``path`` of blocks down to it, and the ``article`` and ``main`` that it is in.
 
-    It is ``chrome`` if it or an ancestor is declared so. Its ``suspect`` is the nearest of them for which only a name
-    or a form suggests that, which is withdrawn when the page's main content turns up inside. Forms and elements named
-    for their layout ``may_wrap`` a whole page.
+    It is ``chrome`` if its tag or role, or an ancestor's, says so. Its ``suspect`` is the nearest of them that is a
+    form or is plainly named as chrome, and its ``doubt`` the nearest whose name merely holds such a word. Both are
+    withdrawn when the page's main content turns up inside. All but a page's head ``may_wrap`` a whole page.
     """
 
     tag: str
@@ -72,25 +87,33 @@ class Element:
     in_link: bool = False
     chrome: bool = False
     suspect: "Element | None" = None
+    doubt: "Element | None" = None
     may_wrap: bool = False
 
 
 class Line(NamedTuple):
-    """The text of one block, or of its part up to a line break, and whether nearly all of it is links."""
+    """The text of one block, or of its part up to a line break, and whether all of its words are links.
+
+    ``holder`` is the block, or an inline element in it that is named as chrome and holds all of the line's words.
+    """
 
     text: str
     block: Element
+    holder: Element
     all_links: bool
 
 
 class Page:
-    """A page's ``title`` and its ``lines`` outside scripts, styles and declared chrome, in order."""
+    """A page's ``title`` and its ``lines`` outside scripts, styles and declared chrome, in order.
+
+    ``named`` has for each line what the names of the elements around it suggest. No name ever cuts into a line.
+    """
 
     def __init__(self, html: str):
         self.title = ""
         self._open, self._blocks, self._open_tags = [Element("")], [], Counter()
         self._blocks.append(self._open[0])
-        self._lines, self._pieces, self._linked = [], [], 0
+        self.lines, self._pieces, self._holders = [], [], []
         position = 0
         for match in _MARKUP.finditer(html):
             if match.start() > position:
@@ -105,14 +128,18 @@ class Page:
                 self.title = self.title or raw_text
         self._text(html[position:])
         self._break_line()
-        believed = None, _wrapper(self._lines)
-        self.lines = [line for line in self._lines if line.block.suspect in believed]
+        believed = None, _wrapper(self.lines)
+        headlined = {None, *[line.holder.doubt for line in self.lines if line.block.tag == "h1"]}
+        self.named = [
+            Hint.STRONG if line.holder.suspect not in believed else Hint(line.holder.doubt not in headlined)
+            for line in self.lines
+        ]
 
     def _text(self, raw: str) -> None:
-        element = self._open[-1]
-        if not element.chrome and element.suspect is self._blocks[-1].suspect:
+        if not self._open[-1].chrome:
             self._pieces.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
-            self._linked += len(self._pieces[-1]) * element.in_link
+            if _LETTER.search(self._pieces[-1]):
+                self._holders.append(self._open[-1])
 
     def _break_line(self) -> None:
         if self._pieces:
@@ -120,8 +147,10 @@ class Page:
             if "  " in text or not text.isprintable():
                 text = _BLANKS.sub(" ", text)
             if text:
-                self._lines.append(Line(text, self._blocks[-1], self._linked > 0.6 * len(text)))
-            self._pieces, self._linked = [], 0
+                block, holders = self._blocks[-1], self._holders
+                holder = holders[0] if len({one.suspect for one in holders}) == 1 and block.tag != "pre" else block
+                self.lines.append(Line(text, block, holder, {one.in_link for one in holders} == {True}))
+            self._pieces, self._holders = [], []
 
     def _start(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCKS
@@ -156,12 +185,12 @@ class Page:
 
 def _wrapper(lines: list[Line]) -> Element | None:
     """The suspect that holds the page's headline and more prose than lies outside all suspects, if there is one."""
-    headlined = [line.block.suspect for line in lines if line.block.tag == "h1"]
+    headlined = [line.holder.suspect for line in lines if line.block.tag == "h1"]
     if None in headlined:
         return None
     prose = Counter()
     for line in lines:
-        prose[line.block.suspect] += len(line.text) * (line.block.tag != "h1" and not line.all_links)
+        prose[line.holder.suspect] += len(line.text) * (line.block.tag != "h1" and not line.all_links)
     return max([None, *[suspect for suspect in headlined if suspect.may_wrap]], key=prose.__getitem__)
 
 
@@ -174,23 +203,34 @@ def _classify(element: Element, attributes: str) -> None:
     element.chrome = tag in _CHROME_TAGS or role in _CHROME_ROLES or hidden
     element.in_link |= tag == "a" and "href" in given
 
-    names = {tag} if tag in ("form", "header") else set()
+    names = [{tag}] if tag == "header" else []
     if tag not in ("html", "body") and ("class" in given or "id" in given):
-        # The id of a heading or section is usually made from its wording, and says nothing about its role.
-        own_id = "" if tag in ("h1", "h2", "h3", "h4", "h5", "h6") else given.get("id", "")
-        for name in f"{given.get('class', '')} {own_id}".split():
-            parts = [part.lower() for part in _NAME_PART.findall(name)]
-            if parts and parts[0] not in _QUALIFIERS and not (tag == "article" and parts[-1] in _STATES):
-                names.update(parts)
-    page_header = "header" in names and not (element.article or element.main)
-    if tag == "form" or page_header or not names.isdisjoint(_CHROME_NAMES):
-        element.suspect = element
-        element.may_wrap = (tag == "form" or not names.isdisjoint(_LAYOUT_NAMES)) and names.isdisjoint(_PAGE_HEAD_NAMES)
+        # The id of a heading or section is usually made from its wording, and says little about its role.
+        ids = [] if tag in HEADINGS else _names(given.get("id", ""), tag)
+        names += _names(given.get("class", ""), tag) + [name for name in ids if tag != "section" or _is_plain(name)]
+    words = set().union(*names)
+    if tag == "form" or ("header" in words and not (element.article or element.main)) or any(map(_is_plain, names)):
+        element.suspect, element.may_wrap = element, words.isdisjoint(_PAGE_HEAD_NAMES)
+    elif tag in _BLOCKS and not words.isdisjoint(_CHROME_NAMES):
+        element.doubt = element
+    if element in (element.suspect, element.doubt):
+        element.path = crc32(" ".join(sorted(words)).encode(), element.path)
 
     if tag == "article" or role == "article":
         element.article = element
     if tag == "main" or role == "main":
         element.main = element
     if element.main is element or (tag == "h1" and element.article):
-        while element and element.suspect:
-            element.suspect, element = None, element.parent
+        while element and (element.suspect or element.doubt):
+            element.suspect, element.doubt, element = None, None, element.parent
+
+
+def _names(attribute: str, tag: str) -> list[set[str]]:
+    """The words of each name in an attribute that says what its element is, and not what it holds."""
+    split = ([part.lower() for part in _NAME_PART.findall(name)] for name in attribute.split())
+    states = _STATES if tag == "article" else ()
+    return [set(parts) for parts in split if parts and parts[0] not in _QUALIFIERS and parts[-1] not in states]
+
+
+def _is_plain(name: set[str]) -> bool:
+    return not name.isdisjoint(_CHROME_NAMES) and name - _CHROME_NAMES <= _FILLER_NAMES
