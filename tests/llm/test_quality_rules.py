@@ -2,8 +2,8 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
-from itertools import accumulate, takewhile
-from math import comb
+from itertools import accumulate, pairwise, takewhile
+from math import ceil, comb
 
 from pyspark.sql import functions as F
 
@@ -25,6 +25,11 @@ def measures(text):
     return len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def affordable_blocks(trials, rate, level):
+    terms = (comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(trials + 1))
+    return len(list(takewhile(lambda tail: tail <= level, accumulate(terms))))
+
+
 def with_symbols(seed, count):
     return f"{prose(seed, 30)} {'#' * count}"
 
@@ -38,7 +43,7 @@ def test_measures_equal_brute_force(spark, empty):
     assert len(result) == len(texts)
     for row in result:
         assert tuple(row[name] for name in MEASURES) == measures(row.text)
-        assert (row.kept, row.guarantee) == (not row.base_failed, "none")
+        assert (row.kept, row.certified) == (not row.base_failed, False)
 
 
 def test_the_binomial_bound_is_exact(spark):
@@ -52,24 +57,54 @@ def test_the_binomial_bound_is_exact(spark):
 
 
 def test_each_stratum_gets_a_cutoff_that_limits_false_rejection_on_unseen_documents(spark):
-    # Symbols are normal in "code". In the null stratum good and bad overlap, so that only the bound stops the cutoff.
+    # Symbols are normal in "code" and "rare". In the null stratum good and bad overlap: only the bound stops the cut.
     rng, rows, labels = random.Random(1), [], []
-    spreads = {("code", 1): (60, 90), (None, 1): (0, 40), (None, 0): (20, 90), ("rare", 1): (0, 5)}
+    spreads = {("code", 1): (60, 90), (None, 1): (0, 40), (None, 0): (20, 90), ("rare", 1): (60, 90)}
     for (lang, quality), spread in spreads.items():
         for at in range(20 if lang == "rare" else 1200):
             labels += [(len(rows), quality)] * (at % 2)
             rows.append((len(rows), with_symbols(len(rows), rng.randint(*spread)), lang, str(quality), None))
     docs = table(spark, rows, DOCUMENTS)
     cutoffs = calibrate(docs, table(spark, labels, LABELS), risk=RiskControl(0.1, false_rejection_cost=0))
-    certified = {row.stratum: (row.n_good, row.allowed) for row in cutoffs.where("NOT pooled").collect()}
-    # With 4 strata and 5 rules the level is 0.05 / 20, at which 39 of 600 is the most that shows a rate below 0.1.
-    assert certified == {"code": (600, 39), None: (600, 39)}
+    certified = {row.stratum: (row.n_good, row.blocks) for row in cutoffs.collect()}
+    assert certified == dict.fromkeys(["code", None], (600, affordable_blocks(600, Fraction(1, 10), Fraction(5, 300))))
 
     unseen = judge_documents(docs.where("doc_id % 2 = 0"), cutoffs)
-    rates = unseen.groupBy("lang", "source", "guarantee").agg(F.avg((~F.col("kept")).cast("int")))
+    rates = unseen.groupBy("lang", "source", "certified").agg(F.avg((~F.col("kept")).cast("int")))
     rejected = {row[:3]: row[3] for row in rates.collect()}
-    assert rejected["code", "1", "stratum"] == rejected["rare", "1", "pooled"] == 0
-    assert 0.02 < rejected[None, "1", "stratum"] < 0.1 and rejected[None, "0", "stratum"] > 0.7
+    assert rejected["code", "1", True] == rejected["rare", "1", False] == 0
+    assert 0.02 < rejected[None, "1", True] < 0.1 and rejected[None, "0", True] > 0.7
+
+
+def test_cutoffs_and_verdicts_equal_brute_force_and_bound_all_rules_together(spark):
+    rng, texts, quality = random.Random(6), [], []
+    for at in range(2400):
+        quality.append(int(at % 4 > 1))
+        flaws = [rng.randint(0, 12) + 8 * (not quality[-1] and rule == at % 3 % 2) for rule in range(2)]
+        texts.append(f"{with_symbols(at, 3 * flaws[0])} {'Z' * 3 * flaws[1]}")
+    steps = [
+        {
+            rule: ceil(len(re.findall(pattern, text)) / sum(map(len, words(text))) * 1000)
+            for rule, pattern in (("capitals", "[A-Z]"), ("symbols", "#"))
+        }
+        for text in texts
+    ]
+    good, bad = ([steps[at] for at in range(0, 2400, 2) if quality[at] == label] for label in (1, 0))
+    breaches = {rule: [one[rule] for one in bad if one[rule] == max(one.values())] for rule in steps[0]}
+    turns = sorted(breaches, key=lambda rule: -len(breaches[rule])) * len(good)
+    expected = {}
+    for rule, blocks in Counter(turns[: affordable_blocks(len(good), Fraction(1, 10), Fraction(1, 20))]).items():
+        occupied = sorted({one[rule] for one in good} | set(breaches[rule]))
+        cuts = [(low + high) // 2 for low, high in pairwise(occupied)]
+        allowed = [cut for cut in cuts if sum(one[rule] > cut for one in good) < blocks]
+        expected[rule] = max(allowed, key=lambda cut: (sum(step > cut for step in breaches[rule]), cut))
+
+    docs, labels = documents(spark, texts), table(spark, list(enumerate(quality))[::2], LABELS)
+    cutoffs = calibrate(docs, labels, risk=RiskControl(0.1, false_rejection_cost=0))
+    assert cutoffs.first().cutoffs == {rule: cut / 1000 for rule, cut in expected.items()}
+    kept = [row.kept for row in judge_documents(docs, cutoffs).orderBy("doc_id").collect()]
+    assert kept == [all(one[rule] <= cut for rule, cut in expected.items()) for one in steps]
+    assert 0.03 < kept[3::4].count(False) / 600 < 0.1
 
 
 def test_copies_and_unusable_labels_certify_nothing(spark):
@@ -78,10 +113,12 @@ def test_copies_and_unusable_labels_certify_nothing(spark):
     assert calibrate(docs, table(spark, labels, LABELS)).collect() == []
 
 
-def test_the_query_drops_junk_and_keeps_prose_without_python(spark, small):
-    verdicts = quality_verdicts(spark, small)
+def test_the_query_drops_junk_and_keeps_prose_without_python(spark, data):
+    # Only the largest sample has enough labels for every language.
+    source = str(data / "sf0.1")
+    verdicts = quality_verdicts(spark, source)
     assert not re.search("Python|Arrow", verdicts._jdf.queryExecution().executedPlan().toString())
-    labelled = verdicts.where("NOT base_failed").join(read_table(spark, small, "labels"), "doc_id")
+    labelled = verdicts.where("NOT base_failed").join(read_table(spark, source, "labels"), "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[0] < 0.05 and kept[1] > 0.99
 

@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs are certified on labelled documents, written with Spark's own functions only.
 
-A rule rejects a document whose measure, a share from 0 to 1, lies above a cutoff. For each stratum and rule,
-:func:`calibrate` tests cutoffs from the loosest to the strictest against the good documents of a labelled holdout,
-and stops at the first whose exact binomial p-value does not show the rate of false rejections to be below the limit.
-Testing in a fixed sequence costs no confidence; Bonferroni's correction covers the many strata and rules (Angelopoulos
-et al., "Learn then Test", 2021). Any certified cutoff keeps the guarantee, so the bad documents pick the most useful.
+A rule rejects a document whose measure, a share from 0 to 1, lies above a cutoff. Sorted by the rules' measures, the n
+good documents of a labelled holdout cut all good documents into n + 1 blocks that are equal in distribution. If the
+rules together cut off k of these, the chance that this is over a share p of all is the binomial tail P(B(n, p) < k),
+whatever the measures and however they correlate (Wald, 1943; Tukey, 1947). :func:`calibrate` finds the largest k that
+each stratum can afford, with Bonferroni's correction for the many strata, and deals these blocks out among the rules.
+Any looser cutoff keeps the guarantee, so the bad documents pick the most useful.
 """
 
 from collections.abc import Callable, Mapping
@@ -50,18 +51,17 @@ _REPEAT_WINDOW = 8
 
 @dataclass(frozen=True)
 class RiskControl:
-    """With probability ``confidence``, no rule rejects over ``max_false_rejection`` of any stratum's good documents.
+    """With probability ``confidence``, in no stratum do all rules together reject over ``max_false_rejection`` of the
+    good documents.
 
     That holds for documents that pass the fixed rules and are drawn like the labelled ones. A stratum with too few
-    labels to certify anything takes the cutoffs certified on all strata together if ``pool_small_strata``, and these
-    are guaranteed only over the whole corpus; otherwise its rules stay off. In choosing among certified cutoffs, one
-    good document outweighs ``false_rejection_cost`` bad ones.
+    labels to certify anything gets the fixed rules only. In choosing among certified cutoffs, one good document
+    outweighs ``false_rejection_cost`` bad ones.
     """
 
-    max_false_rejection: float = 0.025
+    max_false_rejection: float = 0.05
     confidence: float = 0.95
     false_rejection_cost: float = 5.0
-    pool_small_strata: bool = True
 
     def __post_init__(self):
         if not (0 < self.max_false_rejection < 1 and 0.5 <= self.confidence < 1):
@@ -73,23 +73,29 @@ def calibrate(
 ) -> DataFrame:
     """The cutoffs for :func:`judge_documents`, from ``labels`` with a ``doc_id`` and a ``quality`` of 1 (good) or 0.
 
-    One row per ``stratum`` that has enough labels, and one that is ``pooled`` over all: ``n_good``, the false
-    rejections ``allowed`` among them, and ``cutoffs``, a map from each useful rule to its highest passing share.
+    One row per ``stratum`` that has enough labels: ``n_good``, the ``blocks`` that its rules may cut off, and
+    ``cutoffs``, a map from each useful rule to its highest passing share. The blocks go in turn to the rules that bad
+    documents break, the most broken first. A rule with b of them may reject b - 1 of the good labelled documents.
 
     Null labels, labels without an id or a document, and contradictory ones are ignored. Copies of a text count once,
     as they are no independent evidence. Null is a stratum like any other. Without labels there are no rows.
     """
-    histogram = materialize(_histogram(docs, labels, stratum, risk.pool_small_strata))
-    group = ["pooled", "stratum"]
-    sizes = histogram.groupBy(*group).agg((F.sum("good") / len(RULES)).cast("bigint").alias("n_good"))
+    histogram = materialize(_histogram(docs, labels, stratum))
+    sizes = histogram.groupBy("stratum").agg((F.sum("good") / len(RULES)).cast("bigint").alias("n_good"))
     sizes, n_strata = materialize_counted(sizes)
-    level = (1 - risk.confidence) / (max(n_strata, 1) * len(RULES))
-    allowed = allowed_failures(F.col("n_good"), risk.max_false_rejection, level)
-    certifiable = sizes.withColumn("allowed", allowed).where("allowed >= 0")
+    level = (1 - risk.confidence) / max(n_strata, 1)
+    blocks = allowed_failures(F.col("n_good"), risk.max_false_rejection, level) + 1
+    certifiable = sizes.withColumn("blocks", blocks).where("blocks > 0")
+
+    # The shares go by the bad documents alone. If the good ones had a say, they could not also certify them.
+    broken = histogram.where("step > 0 AND bad > 0").groupBy("stratum", "rule").agg(F.sum("bad").alias("breaches"))
+    of_stratum = Window.partitionBy("stratum")
+    turn, n_rules = F.row_number().over(of_stratum.orderBy(F.desc("breaches"), "rule")), F.count("*").over(of_stratum)
+    shares = broken.join(certifiable, "stratum").withColumn("allowed", F.floor((F.col("blocks") - turn) / n_rules))
 
     # Each occupied step stands for the cutoff midway between it and the occupied step below.
-    loosest_first = Window.partitionBy(*group, "rule").orderBy(F.desc("step"))
-    candidates = histogram.join(certifiable, group).withColumns(
+    loosest_first = Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))
+    candidates = histogram.join(shares, ["stratum", "rule"]).withColumns(
         {
             "cutoff": F.floor((F.col("step") + F.lead("step").over(loosest_first)) / 2) / STEPS,
             "wronged": F.sum("good").over(loosest_first),
@@ -97,38 +103,33 @@ def calibrate(
         }
     )
     certified = candidates.where("wronged <= allowed AND gain > 0")
-    best = certified.groupBy(*group, "rule").agg(F.max(F.struct("gain", "cutoff"))["cutoff"].alias("cutoff"))
-    maps = best.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
-    return materialize(certifiable.join(maps, group, "left").withColumn("stratum", F.col("stratum.value")))
+    best = certified.groupBy("stratum", "rule").agg(F.max(F.struct("gain", "cutoff"))["cutoff"].alias("cutoff"))
+    maps = best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    return materialize(certifiable.join(maps, "stratum", "left").withColumn("stratum", F.col("stratum.value")))
 
 
 def judge_documents(docs: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
     """Add the fields of :func:`text_measures` and each document's verdict.
 
     ``base_failed`` tells whether a fixed rule failed, ``failed_rules`` lists the calibrated ones that did, and ``kept``
-    is true if none did. ``guarantee`` is ``stratum``, ``pooled`` or ``none``, by whose cutoffs were applied. A measure
+    is true if none did. ``certified`` tells whether its stratum had enough labels for any calibrated rule. A measure
     that ties with its cutoff passes.
 
     Rows are judged one by one, on whole texts of any length, so repeated rows stay, ids play no part and an empty
     table stays empty. A null text is empty, and fails for having too few words. Other columns are kept, unless they
     have the name of an added one.
     """
-    pooled = cutoffs.where("pooled").first()
-    fallback = (pooled and pooled["cutoffs"]) or {}
-    own = cutoffs.where("NOT pooled").select(_stratum_key("stratum").alias("stratum"), "allowed", "cutoffs")
+    own = cutoffs.select(_stratum_key("stratum").alias("stratum"), "blocks", "cutoffs")
     rows = lookup(wrap(docs, stratum=_stratum_key(stratum)), own, "stratum")
     rows = rows.select("*", evaluated_once(text_measures(text_or_empty("row.text"))).alias("measures"))
 
-    measures, has_own = F.col("measures"), F.col("allowed").isNotNull()
-    failures = []
-    for name, rule in RULES.items():
-        cutoff = F.when(has_own, F.col("cutoffs")[name]).otherwise(F.lit(fallback.get(name)))
-        failures.append(F.when(_step(rule(measures)) > F.round(cutoff * STEPS), name))
+    measures, limits = F.col("measures"), {name: F.round(F.col("cutoffs")[name] * STEPS) for name in RULES}
+    failures = [F.when(_step(rule(measures)) > limits[name], name) for name, rule in RULES.items()]
     failed_rules = F.array_compact(F.array(*failures))
     verdict = {
         "base_failed": fails_fixed_rules(measures),
         "failed_rules": failed_rules,
-        "guarantee": F.when(has_own, "stratum").otherwise("pooled" if pooled else "none"),
+        "certified": F.col("blocks").isNotNull(),
         "kept": ~fails_fixed_rules(measures) & (F.size(failed_rules) == 0),
     }
     return unwrap(rows, {**{name: measures[name] for name in rows.schema["measures"].dataType.names}, **verdict})
@@ -230,8 +231,8 @@ def _stratum_key(name: str) -> Column:
     return F.struct(F.col(name).cast("string").alias("value"))
 
 
-def _histogram(docs: DataFrame, labels: DataFrame, stratum: str, pool: bool) -> DataFrame:
-    """The ``good`` and ``bad`` labelled texts at each ``step`` of each ``rule``, by ``stratum`` and ``pooled``."""
+def _histogram(docs: DataFrame, labels: DataFrame, stratum: str) -> DataFrame:
+    """The ``good`` and ``bad`` labelled texts at each ``step`` of each ``rule``, by ``stratum``."""
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
     votes = known.groupBy("doc_id").agg(F.min("quality").alias("worst"), F.max("quality").alias("best"))
     votes, n_votes = materialize_counted(votes)
@@ -250,8 +251,6 @@ def _histogram(docs: DataFrame, labels: DataFrame, stratum: str, pool: bool) ->
     highest = F.array_max(F.col("steps")["step"]).alias("highest")
     # A bad document argues only for the rule it breaks most, so none is tightened for what another already catches.
     cells = distinct.select("stratum", "best", highest, F.inline("steps")).where("best = 1 OR step = highest")
-    cells = cells.withColumn("pooled", F.explode(F.lit([False, True] if pool else [False])))
-    cells = cells.withColumn("stratum", F.struct(F.when(~F.col("pooled"), F.col("stratum.value")).alias("value")))
-    return cells.groupBy("pooled", "stratum", "rule", "step").agg(
+    return cells.groupBy("stratum", "rule", "step").agg(
         F.count_if(F.col("best") == 1).alias("good"), F.count_if(F.col("best") == 0).alias("bad")
     )

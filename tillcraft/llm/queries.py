@@ -54,9 +54,10 @@ def license_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
-    """The main text of every page."""
+    """The main text of every page, and how many lines it lost to differencing and then to its markup."""
     extracted = extract_main_text(read_table(spark, source, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "shared_lines", "marked_lines")
 
 
 def credential_report(spark: SparkSession, source: str) -> DataFrame:
@@ -96,7 +97,7 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     judged = judge_documents(docs, calibrate(docs, read_table(spark, source, "labels")))
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
-    return judged.select("doc_id", *measures, "base_failed", "kept", failed_rules, "guarantee")
+    return judged.select("doc_id", *measures, "base_failed", "kept", failed_rules, "certified")
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
