@@ -80,6 +80,14 @@ def test_weights_come_from_held_out_counts_and_do_not_trust_memorised_trigrams(s
     assert sum(row.score for row in result) == pytest.approx(sum(row.base_score for row in result), rel=0.02)
 
 
+def test_a_training_document_is_scored_without_itself_like_one_that_is_held_out(spark):
+    rng = random.Random(1)
+    docs = documents(spark, [" ".join(f"w{rng.randrange(30)}" for _ in range(50)) for _ in range(120)])
+    trained, apart = (score_documents(docs, F.col("doc_id") == n).where("doc_id = 7").first() for n in (-1, 7))
+    assert apart.unseen_score == apart.score
+    assert trained.score > trained.unseen_score == pytest.approx(apart.score, rel=0.005)
+
+
 def test_expectation_maximisation_recovers_known_weights():
     components = np.array([[0.7, 0.2, 0.1], [0.1, 0.1, 0.8]])
     seen = np.array([0.25, 0.75]) @ components * 1e6
@@ -90,7 +98,7 @@ def test_odd_rows_are_each_scored(odd):
     result = score_documents(odd, F.col("doc_id") == 5, order=2).collect()
     assert Counter((row.doc_id, row.n_tokens) for row in result) == Counter((r[0], len(tokens(r[1]))) for r in ODD_ROWS)
     assert {row.train_tokens for row in result} == {sum(len(tokens(row[1])) for row in ODD_ROWS if row[0] != 5)}
-    assert all(-math.inf < row.score < 0 for row in result)
+    assert all(-math.inf < row.unseen_score < 0 and -math.inf < row.score < 0 for row in result)
 
 
 def test_without_training_documents_every_score_is_zero(spark, empty):

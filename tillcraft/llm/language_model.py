@@ -6,6 +6,7 @@ has mixture weights of its own. They are learned by expectation-maximisation on
 document in turn is deleted from the counts and predicted from the rest.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,7 +29,7 @@ _OCTAVES = 64
 _START, _END = np.uint64(1), np.uint64(2)
 _SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
-    "base_score double, score double"
+    "base_score double, score double, unseen_score double"
 )
 
 
@@ -48,6 +49,7 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, order: int
     (those seen in training), ``train_tokens``, ``base_score`` (log10 probability under an add-half unigram model),
     ``score`` (under the interpolated model) and ``perplexity``. All unseen words count as one more word of the
     vocabulary. A training document's own n-grams are part of the model, so compare it only with other such documents.
+    ``unseen_score`` and ``unseen_perplexity`` leave each document's own counts out, so one threshold suits them all.
 
     A null text is empty and has the end mark only. A null ``held_out`` is false. Ids are only passed on, so they may
     be null or repeated, and a repeated row is counted each time. Without training documents every score is 0. Texts
@@ -63,7 +65,8 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, order: int
         training = Training(*[size or 0 for size in counts[0].agg(F.sum("total"), F.sum("n_keys")).first()])
         weights = learn_weights(corpus, counts, training)
         scores = materialize(corpus.map(counts, partial(_score, training, weights), _SCORES))
-    return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+    of_scores = {"perplexity": "score", "unseen_perplexity": "unseen_score"}
+    return scores.withColumns({name: F.pow(10, -F.col(score) / F.col("n_tokens")) for name, score in of_scores.items()})
 
 
 def learn_weights(corpus: BlockedCorpus, counts: list[DataFrame], training: Training) -> np.ndarray:
@@ -157,14 +160,20 @@ def _estimates(
     return bucket, estimates
 
 
-def _held_out_cells(training: Training, block: Block, totals: list[np.ndarray]) -> pa.Table:
-    tokens, elsewhere = _Tokens(block), []
-    for length, of_length in enumerate(totals, 1):
-        ngram = tokens.ngrams(length)[1]
-        elsewhere.append(of_length[ngram] - tokens.count_in_document(ngram))
+def _deleted_estimates(
+    training: Training, tokens: _Tokens, ngrams: Iterable[np.ndarray], totals: list[np.ndarray]
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """:func:`_estimates` for the tokens of training documents, from the counts of all documents but their own."""
+    elsewhere = [of_length[ngram] - tokens.count_in_document(ngram) for ngram, of_length in zip(ngrams, totals)]
     other_tokens = training.tokens - tokens.lengths[tokens.document]
     other_texts = elsewhere[0][-1]  # the last token is an end mark
-    bucket, estimates = _estimates(tokens, elsewhere, other_tokens, other_texts, training.vocabulary)
+    return _estimates(tokens, elsewhere, other_tokens, other_texts, training.vocabulary)
+
+
+def _held_out_cells(training: Training, block: Block, totals: list[np.ndarray]) -> pa.Table:
+    tokens = _Tokens(block)
+    ngrams = (tokens.ngrams(length + 1)[1] for length in range(len(totals)))
+    bucket, estimates = _deleted_estimates(training, tokens, ngrams, totals)
 
     code, estimates = bucket[tokens.trains], [estimate[tokens.trains] for estimate in estimates]
     for estimate in estimates[1:]:
@@ -185,10 +194,15 @@ def _fit_bucket(cells: pa.Table) -> pa.Table:
 
 def _score(training: Training, weights: np.ndarray, block: Block, totals: list[np.ndarray]) -> pa.Table:
     tokens = _Tokens(block)
-    counts = [of_length[tokens.ngrams(length)[1]] for length, of_length in enumerate(totals, 1)]
+    ngrams = [tokens.ngrams(length + 1)[1] for length in range(len(totals))]
+    counts = [of_length[ngram] for ngram, of_length in zip(ngrams, totals)]
     texts = counts[0][-1]  # the last token is an end mark
-    bucket, estimates = _estimates(tokens, counts, np.full(len(counts[0]), training.tokens), texts, training.vocabulary)
-    mixed = sum(weight[bucket] * estimate for weight, estimate in zip(weights.T, estimates))
+
+    def mixture(bucket: np.ndarray, estimates: list[np.ndarray]) -> np.ndarray:
+        return sum(weight[bucket] * estimate for weight, estimate in zip(weights.T, estimates))
+
+    mixed = mixture(*_estimates(tokens, counts, np.full(len(counts[0]), training.tokens), texts, training.vocabulary))
+    unseen = np.where(tokens.trains, mixture(*_deleted_estimates(training, tokens, ngrams, totals)), mixed)
     add_half = (counts[0] + 0.5) / (training.tokens + 0.5 * (training.vocabulary + 1))
     return pa.table(
         {
@@ -199,5 +213,6 @@ def _score(training: Training, weights: np.ndarray, block: Block, totals: list[n
             "train_tokens": np.full(len(tokens.lengths), training.tokens),
             "base_score": tokens.sum_by_document(np.log10(add_half)),
             "score": tokens.sum_by_document(np.log10(mixed)),
+            "unseen_score": tokens.sum_by_document(np.log10(unseen)),
         }
     )
