@@ -1,5 +1,6 @@
 """Runs for a few keys: their work lists, and the layouts and timers that keep what they read small."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -12,17 +13,21 @@ from tests.support import (
     bytes_read,
     connect,
     event,
+    instant,
     plan_of,
     rewrite_file,
     rows,
     sql_result,
 )
 from tillcraft import Refused, Workspace, World
+from tillcraft.plans.decisions.confirmations import morning_release
 from tillcraft.plans.decisions.dockets import WorkList
 from tillcraft.plans.decisions.focus import focused
 from tillcraft.plans.decisions.layout import lay_out_by_key, renew_layout
 from tillcraft.plans.decisions.work_lists import KEYED_JOBS, decide_keys
-from tillcraft.sources.keyed import KeyedCopy, lay_out
+from tillcraft.plans.ledger.tasks import CARE_CASE, CONFIRMATION
+from tillcraft.sources import keyed
+from tillcraft.sources.keyed import KeyedCopy, bring_up_to_date, lay_out
 from tillcraft.sources.schemas import SCHEMAS
 from tillcraft.sources.timers import Timers
 from tillcraft.streaming.decisions import stream_decide_on_request, stream_release_on_placement
@@ -74,7 +79,7 @@ def test_a_layout_changes_no_verdict(spark, skewed, target):
     assert_matches_sql(stream_decide_on_request(spark, skewed, target), "stream_decide_on_request", skewed)
 
 
-def test_lookups_see_new_files_and_give_up_a_copy_whose_table_was_rewritten(spark, make_world, target):
+def test_lookups_see_new_and_rewritten_files_through_the_copy(spark, make_world, target, monkeypatch):
     source = make_world(sales_order=[{"so_customer_sk": n % 20} for n in range(1, 41)])
     workspace, keys = Workspace(spark, source, target), ("so_order_number", "so_customer_sk")
     step = workspace.step("layout")
@@ -94,9 +99,78 @@ def test_lookups_see_new_files_and_give_up_a_copy_whose_table_was_rewritten(spar
     step.publish()
     assert found() == ([7, 27, 41, 43], True)
     rewrite_file(source, "sales_order", [{}])
+    assert found() == ([41, 43], True)
+    monkeypatch.setattr(keyed, "MAX_CHANGED_FILES", 2)
     assert found() == ([1, 41, 42, 43], False)
 
 
+def numbered(first: int, last: int) -> list[dict]:
+    return [{"so_order_number": number} for number in range(first, last + 1)]
+
+
+def update_copy(spark, source: str, target: str) -> list[int]:
+    """Bring the orders' copy up to date, and tell how many rows each of its folders has."""
+    workspace = Workspace(spark, source, target)
+    step = workspace.step("layout")
+    bring_up_to_date(step, workspace.world, "sales_order", "so_order_number", bucket_bytes=5000)
+    step.publish()
+    return [part.rows for part in workspace.world.parts["sales_order_by_so_order_number"]]
+
+
+def through_copy(spark, target: str) -> tuple[list[int], int]:
+    """All order numbers as a lookup sees them, and the bytes that it reads beside the copy."""
+    copy = KeyedCopy.find(World.open(spark, target), "sales_order", "so_order_number")
+    return [number for (number,) in rows(copy.read(range(copy.buckets)), "so_order_number")], copy.recent_bytes
+
+
+def test_a_swapped_file_of_the_same_size_and_an_older_date_is_the_only_one_read(spark, make_world, target):
+    source = make_world(sales_order=numbered(1, 1))
+    add_file(source, "sales_order", numbered(2, 2))
+    update_copy(spark, source, target)
+    swapped, untouched = sorted(Path(source, "sales_order.parquet").iterdir())
+    size, before = swapped.stat().st_size, untouched.stat()
+    rewrite_file(source, "sales_order", numbered(3, 3))
+    os.utime(swapped, (1e9, 1e9))
+    # Made unreadable for the test, under its old size and date, so that opening it would fail.
+    untouched.write_bytes(bytes(before.st_size))
+    os.utime(untouched, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert through_copy(spark, target) == ([2, 3], size)
+
+
+def test_a_copy_takes_in_only_what_changed_until_it_would_have_doubled(spark, make_world, target):
+    source = make_world(sales_order=numbered(1, 10))
+    for first in (11, 21):
+        add_file(source, "sales_order", numbered(first, first + 9))
+    assert update_copy(spark, source, target) == update_copy(spark, source, target) == [30]
+
+    add_file(source, "sales_order", numbered(31, 32))
+    rewrite_file(source, "sales_order", numbered(8, 10))
+    assert update_copy(spark, source, target) == [30, 5]
+    assert through_copy(spark, target) == (list(range(8, 33)), 0)
+
+    for number in (33, 34):
+        add_file(source, "sales_order", numbered(number, number))
+    assert update_copy(spark, source, target) == [27]
+    assert through_copy(spark, target) == (list(range(8, 35)), 0)
+
+
+def test_replies_are_looked_up_by_their_subjects(spark, make_world, target):
+    approval = {"task": "release", "choice": "approved", "replied_at": instant("2026-01-05 12:00")}
+    replies = [{**approval, "order_number": 1}, {**approval, "order_number": 9}, {"line_id": 1}, {"line_id": 9}]
+    source = make_world(sales_order=[{"so_value": 60_000}], task_reply=replies)
+    workspace = Workspace(spark, source, target)
+    step = workspace.step("layout")
+    for task in (CONFIRMATION, CARE_CASE):
+        lay_out(step, workspace.world, "task_reply", task.reply_key, bucket_bytes=500)
+    step.publish()
+    for task, reply_id in ((CONFIRMATION, 1), (CARE_CASE, 3)):
+        found = task.replies(workspace.world, spark.range(1, 2))
+        assert rows(found, "subject_key", "reply_id") == [(1, reply_id)] and "key_bucket" in plan_of(found)
+    for day, outcome in (("05", "open"), ("06", "approved")):
+        confirmations = morning_release(spark, source, target, at=instant(f"2026-01-{day} 05:00"))
+        assert rows(confirmations, "outcome") == [(outcome,)]
+
+
 def test_a_stream_lays_out_its_own_history_and_still_knows_repeated_events(spark, make_world, target):
     feed = [event("line_received", n, "2026-01-02 10:00:00+01") for n in (1, 2)]
     source = make_world(event_feed=feed[:1], return_request_line=[{"rl_way": "exchange"}] * 2)

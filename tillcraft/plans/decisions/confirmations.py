@@ -19,7 +19,6 @@ from tillcraft.plans.decisions.focus import with_keys
 from tillcraft.plans.decisions.recipe import Decided, Recipe
 from tillcraft.plans.decisions.release import ORDER, RELEASE_ORDER, move_orders, pending_orders, suspect_lines
 from tillcraft.plans.ledger.actions import Action
-from tillcraft.plans.ledger.entries import task_replies
 from tillcraft.plans.ledger.tasks import CONFIRMATION, OPEN, SUBJECT, TASKS
 from tillcraft.plans.model.terms import Policy
 from tillcraft.settings import BUSINESS_DATE
@@ -137,8 +136,8 @@ def _run_mornings(workspace: Workspace, instants: Sequence[datetime], policy: Po
 
 
 def _answers(world: World, waiting: DataFrame, events: str | None) -> DataFrame:
-    replies = task_replies(world, CONFIRMATION.name).where("choice IN ('approved', 'declined')")
-    replies = replies.select(F.col("order_number").alias(SUBJECT), "replied_at", "choice", "reply_id", "replied_by")
+    replies = CONFIRMATION.replies(world, waiting.select(SUBJECT)).where("choice IN ('approved', 'declined')")
+    replies = replies.select(SUBJECT, "replied_at", "choice", "reply_id", "replied_by")
     if not events:
         return replies
     stored = with_keys(world, waiting.select(SUBJECT), events, "event_key")[events]

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillcraft.operators.stacking import no_rows, stack
 from tillcraft.plans.documents.invoices import REGISTER
-from tillcraft.plans.ledger.entries import OBLIGATION_CHANGES, verdict_tables
-from tillcraft.plans.ledger.tasks import SUBJECT, TASKS
+from tillcraft.plans.ledger.entries import OBLIGATION_CHANGES, REPLIES, has_replies, verdict_tables
+from tillcraft.plans.ledger.tasks import CARE_CASE, CONFIRMATION, SUBJECT, TASKS
 from tillcraft.plans.model.stock import stock_table
-from tillcraft.sources.keyed import BUCKET, BUCKET_BYTES, KeyedCopy, copy_name, lay_out
+from tillcraft.sources.keyed import BUCKET, BUCKET_BYTES, KeyedCopy, bring_up_to_date, copy_name
 from tillcraft.sources.moves import MOVES
 from tillcraft.sources.workspace import Workspace
 from tillcraft.sources.world import Source, Target, World
@@ -33,9 +33,9 @@ def lay_out_by_key(
     """Copy each table that decisions consult into buckets by each key by which they look it up.
 
     Streams and keyed runs into the same target then read only the buckets of their keys, and the files that have
-    arrived since. Their verdicts are the same with or without the copies. Run this again now and then: it renews the
-    copies that are outdated, or behind by more than a bucket's bytes. Returns every copy with its rows, its occupied
-    buckets and the rows of the largest.
+    arrived or changed since. Their verdicts are the same with or without the copies. Run this again now and then: it
+    adds those files to each copy that is behind by more than a bucket's bytes, and renews the copies that are outdated.
+    Returns every copy with its stored rows, its occupied buckets and the rows of the largest.
     """
     workspace = Workspace(spark, source, target)
     renew_layout(workspace, bucket_bytes)
@@ -60,7 +60,7 @@ def renew_layout(workspace: Workspace, bucket_bytes: int = BUCKET_BYTES) -> None
     if due:
         step = workspace.step("lay_out_by_key", bucket_bytes=bucket_bytes)
         for table, key in due:
-            lay_out(step, world, table, key, bucket_bytes)
+            bring_up_to_date(step, world, table, key, bucket_bytes)
         step.publish()
 
 
@@ -70,6 +70,7 @@ def lookups(world: World) -> list[tuple[str, str]]:
     keys = {
         **LOOKUP_KEYS,
         stock_table(world): ("inv_item_sk",),
+        REPLIES: (CONFIRMATION.reply_key, CARE_CASE.reply_key) if has_replies(world) else (),
         **dict.fromkeys(verdict_tables(world), ("subject",)),
         **{table: ("event_key",) for table in histories if "event_key" in world[table].columns},
     }

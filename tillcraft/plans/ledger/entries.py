@@ -18,6 +18,7 @@ OBLIGATION_COLUMNS = ("entry_id", "subject", "kind", "due", "state", "written_at
 # What the jobs here did to obligations: one row for each that they opened or ended.
 OBLIGATION_CHANGES = "obligation_changes"
 MAILS = "winback_mails"
+REPLIES = "task_reply"
 
 
 def verdict_table(recipe: str) -> str:
@@ -87,9 +88,13 @@ def mails(world: World) -> DataFrame:
     return earlier.unionByName(world[MAILS].select(earlier.columns)) if MAILS in world else earlier
 
 
+def has_replies(world: World) -> bool:
+    """Whether there is a table of replies to tasks. A source need not have one."""
+    files = Files(world.spark)
+    return REPLIES in world.frames or any(files.exists(part.path) for part in world.parts.get(REPLIES, []))
+
+
 def task_replies(world: World, task: str) -> DataFrame:
-    """What people replied to tasks of one kind, each reply once. A source need not have this table."""
-    table, files = "task_reply", Files(world.spark)
-    present = table in world.frames or any(files.exists(part.path) for part in world.parts.get(table, []))
-    replies = world[table] if present else no_rows(world.spark, SCHEMAS[table])
+    """What people replied to tasks of one kind, each reply once."""
+    replies = world[REPLIES] if has_replies(world) else no_rows(world.spark, SCHEMAS[REPLIES])
     return replies.where(F.col("task") == task).distinct()

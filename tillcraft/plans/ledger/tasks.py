@@ -18,6 +18,7 @@ from tillcraft.operators.stacking import no_rows, stack
 from tillcraft.operators.workdays import WorkingDays
 from tillcraft.plans.decisions.focus import with_keys
 from tillcraft.plans.ledger.actions import APPROVAL_TERM, CARE_TERM, Term
+from tillcraft.plans.ledger.entries import REPLIES, has_replies, task_replies
 from tillcraft.plans.model.terms import Policy
 from tillcraft.settings import BUSINESS_ZONE
 from tillcraft.sources.timers import Timers
@@ -38,10 +39,11 @@ _COLUMNS = f"""task string, {SUBJECT} bigint, requested_at timestamp, due_at tim
 class Task:
     """A kind of task, under its ``name`` in ``task_reply``. Verdicts on ``route`` ask for it, to be done in ``term``.
 
-    One that lapses when its term is over has ``timers``.
+    Replies name its subject in their column ``reply_key``. One that lapses when its term is over has ``timers``.
     """
 
     name: str
+    reply_key: str
     route: str
     term: Term
     timers: Timers | None = None
@@ -57,6 +59,11 @@ class Task:
         current = latest(versions, [SUBJECT, "requested_at"], ["change_no"])
         return current.where(F.col("outcome") != VOID).drop("change_no")
 
+    def replies(self, world: World, keys: DataFrame) -> DataFrame:
+        """The replies to tasks of this kind with their subjects. Only those on one column of ``keys`` need be there."""
+        near = with_keys(world, keys, REPLIES, self.reply_key) if has_replies(world) else world
+        return task_replies(near, self.name).withColumnRenamed(self.reply_key, SUBJECT)
+
     def open(self, step: Step, world: World, requests: DataFrame, policy: Policy) -> DataFrame:
         """Open a task for each subject's first request after all its tasks have closed, and return those requests.
 
@@ -92,8 +99,8 @@ class Task:
         return dated.withColumn("due_at", due_at).drop("due_day")
 
 
-CONFIRMATION = Task("release", "release_confirmed", APPROVAL_TERM, Timers("confirmation_timers"))
-CARE_CASE = Task("care", "to_customer_care", CARE_TERM)
+CONFIRMATION = Task("release", "order_number", "release_confirmed", APPROVAL_TERM, Timers("confirmation_timers"))
+CARE_CASE = Task("care", "line_id", "to_customer_care", CARE_TERM)
 
 
 def list_tasks(spark: SparkSession, source: Source, *, outcome: str | None = None) -> DataFrame:

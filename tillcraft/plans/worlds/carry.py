@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcraft.errors import CheckFailed, Refused
 from tillcraft.operators.stacking import summarize_each
-from tillcraft.sources.keyed import BUCKET
+from tillcraft.sources.keyed import BUCKET, manifest_name
 from tillcraft.sources.parts import Bucketed, Part, read_parts
 from tillcraft.sources.schemas import PERIOD
 from tillcraft.sources.workspace import Workspace
@@ -26,7 +26,7 @@ def carry_over(spark: SparkSession, source: Source, target: Target = None) -> Da
         raise Refused(f"{location} is no target to which a table was published")
     new, parts = Workspace(spark, old.origin, target), old.world.parts
     layouts = {table for table in old.written if parts[table][0].partition_by == BUCKET}
-    tables = sorted(old.written - layouts)
+    tables = sorted(old.written - layouts - set(map(manifest_name, layouts)))
     if step := new.once("carry_over", old=old.root, steps=len(old.steps)):
         if new.steps:
             raise Refused(f"{new.root} is in use already")

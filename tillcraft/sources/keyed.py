@@ -1,24 +1,26 @@
 """Copies of a table that are laid out by a key, so that looking up a few keys reads a few files.
 
 A copy is partitioned by a hash of the key, into as many buckets as it takes to keep each at one size, and is sorted by
-the key within them. It is never updated. What has reached the table since is read beside it, and a copy whose table has
-lost or changed a file is not used, so lookups are right whether or not anyone lays the table out again.
+the key within them. Each of its rows names the source file that it came from, and a manifest table lists those files.
+Rows whose file has since been removed or rewritten are left out, and the files that the manifest lacks are read beside
+the copy. So lookups are right whether or not anyone lays the table out again, and a changed file costs only its size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tillcraft.functions.hashing import bucket, stable_id
-from tillcraft.operators.stacking import stack
+from tillcraft.operators.joins import lookup
+from tillcraft.operators.stacking import no_rows, stack
 from tillcraft.sources.files import Files
-from tillcraft.sources.manifests import MODIFIED, SIZE, list_files
+from tillcraft.sources.manifests import BROADCAST_FILES, MODIFIED, PATH, SIZE, list_files
 from tillcraft.sources.parts import Part, read_parts
 from tillcraft.sources.schemas import PERIOD
+from tillcraft.sources.scratch import materialize_counted
 from tillcraft.sources.workspace import Step
 from tillcraft.sources.world import World
 
@@ -26,39 +28,50 @@ BUCKET = "key_bucket"
 BUCKET_BYTES = 32 << 20
 # The buckets to read pass through the driver. Beyond this many they grow, and the sort order has to skip more.
 MAX_BUCKETS = 1 << 16
+# So do the ids of the files that have come or gone. With more, the table is scanned until it is laid out again.
+MAX_CHANGED_FILES = 10_000
+# Each addition to a copy is one more file to open per bucket, so after this many the copy is made anew.
+MAX_ADDITIONS = 8
+
+_FILE = "source_file"
+_MANIFEST = f"{_FILE} bigint, {SIZE} bigint"
 
 
 @dataclass(frozen=True)
 class KeyedCopy:
-    """The laid-out ``rows`` of a table in their ``buckets``, and the scans of its more ``recent`` files."""
+    """The laid-out ``rows`` of a table in their ``buckets``, and the scans of its more ``recent`` files.
+
+    ``new_files`` are the manifest's rows for those of the recent files that are the source's own.
+    """
 
     rows: DataFrame
     buckets: int
     recent: Sequence[DataFrame]
     recent_bytes: int
+    new_files: Sequence[tuple[int, int]]
 
     @classmethod
     def find(cls, world: World, table: str, key: str) -> "KeyedCopy | None":
-        """The copy of a table by a key, if there is one and all that it was made from is still there."""
+        """The copy of a table by a key, unless there is none, the table was replaced or too many files have changed."""
         name, spark = copy_name(table, key), world.spark
-        if table in world.frames or name not in world.parts:
+        if table in world.frames or manifest_name(name) not in world.parts:
             return None
         layout, parts = world.marks[name], world.parts[table]
         copied, appended = parts[: layout["parts"]], parts[layout["parts"] :]
         if _identity(copied) != layout["identity"]:
             return None
-        recent = [read_parts(spark, appended)] if appended else []
-        recent_bytes = sum(Files(spark).size(part.path) for part in appended)
-        for part in (part for part in copied if not part.is_published):
-            arrived = read_parts(spark, [part], modifiedAfter=_utc_text(layout["newest"]), timeZone="UTC")
-            if arrived.inputFiles():
-                later = list_files(spark, [part.path]).where(F.unix_micros(MODIFIED) > layout["newest"])
-                recent.append(arrived)
-                recent_bytes += later.agg(F.sum(SIZE)).first()[0] or 0
-        # A file that was removed, or rewritten and so made recent, is missing from the sum of the older ones.
-        if world.stored_bytes(table) - recent_bytes != layout["bytes"]:
+        given = [part for part in copied if not part.is_published]
+        changes = _changed_files(world, given, manifest_name(name)) if given else []
+        if len(changes) > MAX_CHANGED_FILES:
             return None
-        return cls(world[name], layout["buckets"], recent, recent_bytes)
+
+        rows, recent = world[name], [read_parts(spark, appended)] if appended else []
+        if gone := [file for file, _, is_new in changes if not is_new]:
+            rows = rows.where(F.isnull(_FILE) | ~_from_files(gone))
+        if new := [(file, size) for file, size, is_new in changes if is_new]:
+            recent.append(_with_files(world, given).where(_from_files(file for file, _ in new)))
+        recent_bytes = sum(size for _, size in new) + sum(Files(spark).size(part.path) for part in appended)
+        return cls(rows, layout["buckets"], recent, recent_bytes, new)
 
     def bucket_of(self, key: Column) -> Column:
         """The bucket of a value that has the key's type."""
@@ -66,7 +79,7 @@ class KeyedCopy:
 
     def read(self, buckets: Sequence[int]) -> DataFrame:
         """The table's rows in some buckets, and all of its recent ones."""
-        return stack([self.rows.where(F.col(BUCKET).isin(list(buckets))), *self.recent]).drop(BUCKET, PERIOD)
+        return stack([self.rows.where(F.col(BUCKET).isin(list(buckets))), *self.recent]).drop(BUCKET, PERIOD, _FILE)
 
 
 def copy_name(table: str, key: str) -> str:
@@ -74,29 +87,81 @@ def copy_name(table: str, key: str) -> str:
     return f"{table}_by_{key}"
 
 
+def manifest_name(copy: str) -> str:
+    """The name of the table that lists the source's files in a copy."""
+    return f"{copy}_files"
+
+
 def lay_out(step: Step, world: World, table: str, key: str, bucket_bytes: int = BUCKET_BYTES) -> None:
     """Add to a step a new copy of a stored table by ``key``, without the rows that have none."""
-    spark, parts = world.spark, world.parts[table]
-    published = [part for part in parts if part.is_published]
+    spark, parts, name = world.spark, world.parts[table], copy_name(table, key)
+    published, files = [part for part in parts if part.is_published], no_rows(spark, _MANIFEST)
     scans = [read_parts(spark, published)] if published else []
-    size, newest = sum(Files(spark).size(part.path) for part in published), 0
+    size = sum(Files(spark).size(part.path) for part in published)
     if given := [part for part in parts if not part.is_published]:
-        listing = list_files(spark, [part.path for part in given])
-        given_size, newest = (one or 0 for one in listing.agg(F.sum(SIZE), F.unix_micros(F.max(MODIFIED))).first())
-        scans.append(read_parts(spark, given, modifiedBefore=_utc_text(newest + 1), timeZone="UTC"))
-        size += given_size
+        extent = Observation()
+        files, count = materialize_counted(_listing(world, given).observe(extent, F.sum(SIZE).alias("bytes")))
+        # A file that arrives or changes after this listing stays out of the copy, as it will be read beside it.
+        listed = F.broadcast(files) if count <= BROADCAST_FILES else files
+        scans.append(lookup(_with_files(world, given), listed, _FILE, "left_semi"))
+        size += extent.get["bytes"] or 0
 
     buckets = min(max(ceil(size / bucket_bytes), 1), MAX_BUCKETS)
-    rows = stack(scans).drop(PERIOD).dropna(subset=key).withColumn(BUCKET, bucket(buckets, BUCKET, key).cast("int"))
+    step.replace(name, _in_buckets(world, table, scans, key, buckets), BUCKET)
+    step.replace(manifest_name(name), files)
+    step.mark(**{name: {"buckets": buckets, "parts": len(parts), "identity": _identity(parts), "room": size}})
+
+
+def bring_up_to_date(step: Step, world: World, table: str, key: str, bucket_bytes: int = BUCKET_BYTES) -> None:
+    """Add a table's recent rows to its copy, which costs only their size.
+
+    The table is laid out anew if it has no copy, or if that would have more than doubled since it was made.
+    """
+    name, parts, copy = copy_name(table, key), world.parts[table], KeyedCopy.find(world, table, key)
+    if copy is None or copy.recent_bytes > world.marks[name]["room"] or len(world.parts[name]) > MAX_ADDITIONS:
+        lay_out(step, world, table, key, bucket_bytes)
+    elif copy.recent:
+        step.append(name, _in_buckets(world, table, copy.recent, key, copy.buckets), BUCKET)
+        if copy.new_files:
+            step.append(manifest_name(name), world.spark.createDataFrame(copy.new_files, _MANIFEST).coalesce(1))
+        room = world.marks[name]["room"] - copy.recent_bytes
+        step.mark(**{name: {"buckets": copy.buckets, "parts": len(parts), "identity": _identity(parts), "room": room}})
+
+
+def _in_buckets(world: World, table: str, scans: Sequence[DataFrame], key: str, buckets: int) -> DataFrame:
+    columns = [*world.unmoved(table).columns, _FILE]
+    rows = stack([*scans, no_rows(world.spark, f"{_FILE} bigint")]).select(columns).dropna(subset=key)
+    rows = rows.withColumn(BUCKET, bucket(buckets, BUCKET, key).cast("int"))
     # Rebalancing spreads the bucket of a hot key over several tasks and files.
-    step.replace(copy_name(table, key), rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, key), BUCKET)
-    layout = {"buckets": buckets, "parts": len(parts), "identity": _identity(parts), "bytes": size, "newest": newest}
-    step.mark(**{copy_name(table, key): layout})
+    return rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, key)
 
 
-def _identity(parts: Sequence[Part]) -> int:
-    return stable_id([part.path for part in parts])
+def _changed_files(world: World, given: Sequence[Part], manifest: str) -> list[Row]:
+    """The id and size of each file that is new to a manifest, or gone, and which it is. One too many, at the most."""
+
+    def compare() -> list[Row]:
+        sides = {True: _listing(world, given), False: world[manifest]}
+        files = stack(rows.withColumn("is_new", F.lit(is_new)) for is_new, rows in sides.items()).groupBy(_FILE, SIZE)
+        files = files.agg(F.bool_and("is_new").alias("is_new"), F.bool_or("is_new").alias("is_there"))
+        return files.where("is_new OR NOT is_there").drop("is_there").coalesce(1).take(MAX_CHANGED_FILES + 1)
+
+    return world.until_refreshed(tuple(world.parts[manifest]), compare)
 
 
-def _utc_text(micros: int) -> str:
-    return (datetime(1970, 1, 1) + timedelta(microseconds=micros)).isoformat()
+def _listing(world: World, given: Sequence[Part]) -> DataFrame:
+    files = list_files(world.spark, [part.path for part in given])
+    return files.select(F.xxhash64(PATH, SIZE, MODIFIED).alias(_FILE), SIZE)
+
+
+def _with_files(world: World, given: Sequence[Part]) -> DataFrame:
+    """The source's rows with the ids of their files. Spark applies a condition on those before it opens any file."""
+    file = F.xxhash64(*[F.col("_metadata")[name] for name in (PATH, SIZE, MODIFIED)])
+    return stack(read_parts(world.spark, [part]).withColumn(_FILE, file) for part in given)
+
+
+def _from_files(files: Iterable[int]) -> Column:
+    return F.expr(f"{_FILE} IN ({', '.join(f'{file}L' for file in files)})")
+
+
+def _identity(parts: Sequence[Part]) -> int:
+    return stable_id([part.path for part in parts])

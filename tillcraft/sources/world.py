@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from os import PathLike, fspath
 from typing import Any
@@ -37,6 +37,7 @@ class World:
     marks: Mapping[str, Any] = field(default_factory=dict)
     _scans: dict[tuple[Part, ...], DataFrame] = field(default_factory=dict, repr=False)
     _sizes: dict[str, int] = field(default_factory=dict, repr=False)
+    _findings: dict[Hashable, Any] = field(default_factory=dict, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> World:
@@ -100,7 +101,14 @@ class World:
         """This world with nothing remembered about which files its source's tables have."""
         published = {part.path for parts in self.parts.values() for part in parts if part.is_published}
         scans = {parts: scan for parts, scan in self._scans.items() if all(part.is_published for part in parts)}
-        return replace(self, _scans=scans, _sizes={path: self._sizes[path] for path in published & self._sizes.keys()})
+        sizes = {path: self._sizes[path] for path in published & self._sizes.keys()}
+        return replace(self, _scans=scans, _sizes=sizes, _findings={})
+
+    def until_refreshed[T](self, question: Hashable, find_out: Callable[[], T]) -> T:
+        """Find something out about the source's files once, so that all lookups of a run or a batch agree on it."""
+        if question not in self._findings:
+            self._findings[question] = find_out()
+        return self._findings[question]
 
     def after(self, records: Iterable[StepRecord], location: str) -> World:
         """This world as the given steps of the workspace at ``location`` left it."""
@@ -116,7 +124,7 @@ class World:
                     parts[table] = parts.get(table, []) + written
             marks.update(record.marks)
         scans = {key: self._scans[key] for key in map(tuple, parts.values()) if key in self._scans}
-        return World(self.spark, location, parts, frames, marks, scans, self._sizes)
+        return World(self.spark, location, parts, frames, marks, scans, self._sizes, self._findings)
 
     @property
     def calendar(self) -> DataFrame:

@@ -20,7 +20,7 @@ from tillcraft.plans.decisions.return_effects import LINE, LINES
 from tillcraft.plans.decisions.returns import DECIDE_RETURN
 from tillcraft.plans.decisions.settlement import DOCUMENT_IDS, SETTLE, SETTLING_STATES
 from tillcraft.plans.ledger.actions import OBLIGATION_ACTIONS
-from tillcraft.plans.ledger.entries import OBLIGATION_CHANGES, live_line_obligations, own_verdicts, task_replies
+from tillcraft.plans.ledger.entries import OBLIGATION_CHANGES, live_line_obligations, own_verdicts
 from tillcraft.plans.ledger.tasks import CARE_CASE, OPEN, SUBJECT
 from tillcraft.plans.model.terms import Policy
 from tillcraft.sources.scratch import materialize
@@ -105,7 +105,8 @@ def _run_stage(step: Step, agenda: Agenda, stage: Stage, policy: Policy) -> bool
 def _apply_care_replies(step: Step, agenda: Agenda, policy: Policy) -> None:
     world = step.world
     cases = CARE_CASE.of(world).where(F.col("outcome") == OPEN).select(F.col(SUBJECT).alias(LINE), "requested_at")
-    replies = lookup(task_replies(world, CARE_CASE.name).withColumnRenamed("line_id", LINE), cases, LINE, "inner")
+    replies = CARE_CASE.replies(world, cases.select(LINE)).withColumnRenamed(SUBJECT, LINE)
+    replies = lookup(replies, cases, LINE, "inner")
     timely = replies.where((F.col("replied_at") > F.col("requested_at")) & agenda.has_come("replied_at"))
     lines = with_keys(world, timely.select(LINE).distinct(), LINES, LINE).in_states(LINES, DECIDING.states)
     timely = lookup(timely, lines.select(LINE, "rl_customer_sk"), LINE, "inner")
