@@ -9,6 +9,7 @@ from tillcraft.plans.analytics.customers import customer_running_total
 from tillcraft.plans.analytics.forecast import forecast_channel_revenue
 from tillcraft.plans.analytics.revenue import channel_revenue_monthly, channel_revenue_yoy, returns_rate_by_channel
 from tillcraft.plans.analytics.stock import item_stockout_streaks, warehouse_stockout_week_count
+from tillcraft.plans.model.summaries import GRAINS, summarized, with_summaries
 from tillcraft.plans.recon.battery import BATTERY, recon_battery
 from tillcraft.plans.recon.reports import recon_hygiene
 
@@ -110,6 +111,15 @@ def test_the_oldest_sale_moves_the_forecast(spark, make_world):
     assert january() < before == [(pytest.approx(10),)]
 
 
+@pytest.mark.parametrize("lines", [0, 3])
+def test_each_summary_stands_for_all_lines_and_is_read_from_its_own_folder(spark, make_world, lines):
+    world = with_summaries(World.open(spark, make_world(sales_fact=[{"item_sk": item} for item in range(lines)])))
+    for grain in GRAINS:
+        summary = summarized(world, grain)["sales_fact"]
+        assert sum(count for (count,) in rows(summary, "lines")) == lines
+        assert not lines or "PartitionFilters: [isnotnull(grain" in plan_of(summary)
+
+
 def test_the_battery_exports_every_report_and_a_rerun_supersedes_them(spark, tiny, target):
     counts = {name: count for _, name, count in rows(recon_battery(spark, tiny, target))}
     expected = {report.__name__: sql_result(SQL_FILES[report.__name__], tiny).num_rows for report in BATTERY}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcraft.operators.stacking import first_true
-from tillcraft.sources.scratch import materialize
+from tillcraft.sources.scratch import materialize_by
 from tillcraft.sources.world import World
 
 # What each summary is grouped by, besides channel and year.
@@ -33,7 +33,8 @@ def with_summaries(world: World) -> World:
         F.sum("ext_sales_price").alias("ext_sales_price"),
     )
     # The summary by day tells only whether its lines have a customer.
-    summed = materialize(summed.withColumn("customer_sk", F.coalesce("customer_sk", "some_customer")).drop("d_year"))
+    summed = summed.withColumn("customer_sk", F.coalesce("customer_sk", "some_customer"))
+    summed = materialize_by(summed.drop("d_year"), "grain")
     return world.with_tables(**{f"sales_by_{grain}": summed.where(F.col("grain") == grain) for grain in GRAINS})
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcraft.errors import Refused
 from tillcraft.sources.files import Files
-from tillcraft.sources.parts import read_parts, write_part
+from tillcraft.sources.parts import WRITE_ID, read_parts, write_part
 
 _application_folders: dict[str, str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
@@ -50,6 +50,12 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return read_parts(spark, [part]), part.rows
 
 
+def materialize_by(frame: DataFrame, column: str) -> DataFrame:
+    """:func:`materialize`, with a folder for each of a column's few values, so that a reader of one opens no other."""
+    spark = frame.sparkSession
+    return read_parts(spark, [write_part(frame, f"{_scratch_folder(spark)}/{WRITE_ID}={uuid4()}", column)])
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what this thread materializes in the block as soon as it ends, so that an endless stream stays tidy."""
