@@ -105,6 +105,35 @@ def test_a_template_that_looks_beyond_the_context_is_reported(spark):
     assert rows(parts, "first_turn", "looks_back") == [(0, True), (4, False)]
 
 
+def alternating(turns):
+    """A template that takes a system message at most, and then a question and an answer in turn."""
+    roles = [role for role, _ in turns[turns[0][0] == "system" :]]
+    if not roles or roles != [role for _, _, role, _ in dialogue(0, len(roles))]:
+        raise ValueError("roles must alternate")
+    return CHATML.render(turns)
+
+
+def test_a_strict_template_refuses_only_the_conversations_that_break_its_rules(spark):
+    briefed = {length: [(length, -1, "system", "be brief"), *dialogue(length, length)] for length in (2, 20)}
+    broken = [*dialogue(1, 2), *dialogue(1, 1), (3, 0, "system", "alone")]
+    turns = table(spark, [*briefed[2], *briefed[20], *broken], TURNS)
+    parts = parts_of(format_conversations(turns, ChatTemplate(alternating), window_turns=4, context_turns=2))
+    refused = [(part.conv_id, part.text, part.turns, part.refusal) for part in parts if part.refusal]
+    assert refused == [(conv_id, "", [], "roles must alternate") for conv_id in (1, 3)]
+    for conv_id, given_turns in briefed.items():
+        own = [part for part in parts if part.conv_id == conv_id]
+        spans = [(part.text, span) for part in own for span in part.turns]
+        whole = alternating([row[2:] for row in given_turns])
+        assert "".join(text[span.start : span.end] for text, span in spans) == whole
+        assert [text[span.text_start : span.text_end] for text, span in spans] == [row[3] for row in given_turns]
+        assert not any(part.looks_back or part.rewrites_history for part in own)
+
+
+def test_an_error_that_is_no_refusal_is_raised():
+    with pytest.raises(ValueError):
+        list(locate_turns(ChatTemplate(alternating, refusals=()), [("system", "be brief"), ("user", "why?")]))
+
+
 def test_the_query_reads_back_as_its_source(spark, small):
     turns = [tuple(row.values()) for row in pq.read_table(f"{small}/conversations.parquet").to_pylist()]
     assert rows(read_back(formatted_conversations(spark, small))) == sorted(brute_force_digests(turns))

@@ -38,6 +38,7 @@ _PARTS = pa.schema(
         "turns": pa.list_(_SPAN),
         "rewrites_history": pa.bool_(),
         "looks_back": pa.bool_(),
+        "refusal": pa.string(),
     }
 )
 _DIGESTS = pa.schema(
@@ -69,6 +70,8 @@ def format_conversations(
 
     A conversation of over ``window_turns`` turns is ``windowed``, and the template then sees ``context_turns`` before
     each window. If that makes a difference to it, as when it numbers the turns, the part before says ``looks_back``.
+    The context begins later if the template will not begin with its first turn. A conversation or a window that the
+    template refuses does not stop the job: it gives one part without text or turns, with the ``refusal``.
 
     A null role or text is empty, null ids form one conversation, and null turn numbers come last. Rows that tie on
     ``turn`` go by role and text, and a repeated row is a repeated turn. Texts of any length are rendered whole, an
@@ -124,26 +127,39 @@ class Rendering:
 
 
 def locate_turns(template: ChatTemplate, turns: Sequence[Turn]) -> Iterator[Rendering]:
-    """Render ever longer prefixes of some turns. Yields the last output, and each one that the next rewrites."""
-    current = Rendering()
-    for at, (role, _) in enumerate(turns):
-        text = template.render(turns[: at + 1])
-        probe, other = (template.render([*turns[:at], (role, letter)]) for letter in "AB")
-        text_start = min(_common_prefix(probe, other), _common_prefix(probe, text))
-        closing = min(_common_prefix(probe[::-1], other[::-1]), _common_prefix(probe[::-1], text[::-1]))
-
-        start = min(_common_prefix(current.text, text), text_start)
-        if at and start < current.spans[at - 1]["text_end"]:
+    """Render ever longer prefixes of some turns. Yields the last output, and each one that the next rewrites.
+
+    A prefix that the template refuses, such as a system message alone, is passed over. Its turns are found in the next
+    output, where each but the newest ends with its text. A refusal of all the turns is raised.
+    """
+    current, placed = Rendering(), 0
+    for length in range(1, len(turns) + 1):
+        prefix = turns[:length]
+        if (text := template.attempt(prefix) if length < len(turns) else template.render(prefix)) is None:
+            continue
+        texts = {at: _text_bounds(template, prefix, at, text) for at in range(placed, length)}
+        start = min(_common_prefix(current.text, text), texts[placed][0])
+        if placed and start < current.spans[placed - 1]["text_end"]:
             yield current
-            current, start = Rendering(rewritten=True), text_start
-        elif at:
+            current, start = Rendering(rewritten=True), texts[placed][0]
+        elif placed:
             # What only ends the whole output, such as an end-of-text mark, has moved on to the new turn.
-            current.spans[at - 1]["end"] = start
-        current.text = text
-        current.spans[at] = dict(zip(_BOUNDS, (start, text_start, max(len(text) - closing, text_start), len(text))))
+            current.spans[placed - 1]["end"] = start
+        for at, (text_start, text_end) in texts.items():
+            end = text_end if at + 1 < length else len(text)
+            current.spans[at], start = dict(zip(_BOUNDS, (start, text_start, text_end, end))), end
+        current.text, placed = text, length
     yield current
 
 
+def _text_bounds(template: ChatTemplate, turns: Sequence[Turn], at: int, output: str) -> tuple[int, int]:
+    """Where one turn's text lies in the ``output`` for some turns: in all that changes when that text does."""
+    probe, other = (template.render([*turns[:at], (turns[at][0], letter), *turns[at + 1 :]]) for letter in "AB")
+    start = min(_common_prefix(probe, other), _common_prefix(probe, output))
+    closing = min(_common_prefix(probe[::-1], other[::-1]), _common_prefix(probe[::-1], output[::-1]))
+    return start, max(len(output) - closing, start)
+
+
 @dataclass(frozen=True)
 class _Windows:
     """Renders sorted rows window by window, and keeps of each what its own turns take up."""
@@ -155,11 +171,18 @@ class _Windows:
 
     def render(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = groupby(_rows(batches), itemgetter("id", "window"))
-        return _batches((part for key, rows in groups for part in self._parts(*key, list(rows))), _PARTS)
+        return _batches((part for key, rows in groups for part in self._or_refusal(*key, list(rows))), _PARTS)
+
+    def _or_refusal(self, conv_id: int | None, window: int, rows: list[dict]) -> list[dict]:
+        try:
+            return list(self._parts(conv_id, window, rows))
+        except self.template.refusals as refusal:
+            return [dict(zip(_PARTS.names, (conv_id, window * self.size, "", [], False, False, str(refusal))))]
 
     def _parts(self, conv_id: int | None, window: int, rows: list[dict]) -> Iterator[dict]:
         turns = [(self.template.escape(row["role"]), self.template.escape(row["text"])) for row in rows]
-        lead_in = self.context if window else 0
+        skipped = self._opening(turns) if window else 0
+        rows, turns, lead_in = rows[skipped:], turns[skipped:], self.context - skipped if window else 0
         seam = lead_in + self.size
         renderings = list(locate_turns(self.template, turns))
         looks_back = seam < len(turns) and self._differs_in_next_window(renderings[-1], turns)
@@ -175,10 +198,15 @@ class _Windows:
             ]
             first_turn, text = window * self.size + own[0] - lead_in, one.text[origin : one.spans[own[-1]]["end"]]
             flags = rewrites, looks_back and own[-1] + 1 == seam
-            yield dict(zip(_PARTS.names, (conv_id, first_turn, text, spans, *flags)))
+            yield dict(zip(_PARTS.names, (conv_id, first_turn, text, spans, *flags, None)))
+
+    def _opening(self, turns: Sequence[Turn]) -> int:
+        """The first turn of the context with which the template lets some turns begin, if there is one."""
+        return next((at for at in range(self.context) if self.template.attempt(turns[at:]) is not None), 0)
 
     def _differs_in_next_window(self, seen_here: Rendering, turns: Sequence[Turn]) -> bool:
-        *_, seen_there = locate_turns(self.template, turns[-self.context - 1 :])
+        ahead = turns[-self.context - 1 :]
+        *_, seen_there = locate_turns(self.template, ahead[self._opening(ahead) :])
         here, there = (one.text[one.spans[max(one.spans)]["start"] :] for one in (seen_here, seen_there))
         return here != there
 

@@ -17,15 +17,25 @@ class ChatTemplate:
 
     A control string inside a text is broken by a backslash after its first character. One that has backslashes there
     already gets one more, so escaping can be undone, and a text that spells no control string is not touched at all.
+
+    A template refuses turns, such as roles that do not alternate, by raising one of its ``refusals``.
     """
 
     render: Callable[[Sequence[Turn]], str]
     controls: tuple[str, ...] = ()
+    refusals: tuple[type[Exception], ...] = (ValueError,)
 
     def __post_init__(self):
         if any(len(control) < 2 or ESCAPE in control for control in self.controls):
             raise ValueError("a control string needs two characters or more, and no backslash")
 
+    def attempt(self, turns: Sequence[Turn]) -> str | None:
+        """The rendered turns, or ``None`` if they are refused."""
+        try:
+            return self.render(turns)
+        except self.refusals:
+            return None
+
     def escape(self, text: str) -> str:
         """The text without any control string."""
         return self._openings.sub(lambda found: found[0] + ESCAPE, text)
