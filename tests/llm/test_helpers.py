@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -31,6 +32,15 @@ def test_interim_tables_and_settings_do_not_outlast_a_failed_job(spark):
     assert not file.exists() and spark.conf.get(name) == "false"
 
 
+def test_overlapping_jobs_leave_the_session_as_it_was(spark):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with ExitStack() as later:
+        with interim_tables(spark):
+            later.enter_context(interim_tables(spark))
+        assert spark.conf.get(name) == "true"
+    assert spark.conf.get(name) == "false"
+
+
 def test_a_retried_task_that_sees_its_rows_in_another_order_changes_no_count(spark):
     def fail_once_then_reverse(batches):
         for batch in batches:

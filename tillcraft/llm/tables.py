@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8000000b",
 }
+# For each session under those settings, its own, once for every job that is running in it.
+_own_settings: dict[SparkSession, list[dict[str, str]]] = {}
+_changing_settings = Lock()
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -35,14 +39,30 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that writes a frame to the cluster's shared folder and reads it back, for this block only.
 
-    Within the block the session is set to spare disk and memory; its own settings are restored afterwards.
+    Meanwhile the session is set to spare disk and memory, which changes no result. Jobs may overlap in any order: its
+    own settings are restored when the last has ended.
     """
-    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
+    with _frugal(spark), Files(spark).temporary_folder(shared_folder(spark)) as folder:
+        yield lambda frame: read_parts(spark, [write_part(frame, f"{folder}/{uuid4().hex}")])
+
+
+@contextmanager
+def _frugal(spark: SparkSession) -> Iterator[None]:
+    with _changing_settings:
+        jobs = _own_settings.setdefault(spark, [])
+        jobs.append(jobs[0] if jobs else _swap_settings(spark, _FRUGAL_SETTINGS))
     try:
-        for name, value in _FRUGAL_SETTINGS.items():
-            spark.conf.set(name, value)
-        with Files(spark).temporary_folder(shared_folder(spark)) as folder:
-            yield lambda frame: read_parts(spark, [write_part(frame, f"{folder}/{uuid4().hex}")])
+        yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _changing_settings:
+            own = jobs.pop()
+            if not jobs:
+                del _own_settings[spark]
+                _swap_settings(spark, own)
+
+
+def _swap_settings(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    return before
