@@ -4,12 +4,13 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_ROWS, documents, prose, table, words
 from tillcraft.llm import blocks
 from tillcraft.llm.components import component_roots
-from tillcraft.llm.near_copies import JaccardJoin
+from tillcraft.llm.near_copies import JaccardJoin, _Incidence
 from tillcraft.llm.prefixes import PrefixScheme
 from tillcraft.llm.queries import near_copy_components
 from tillcraft.llm.tables import read_table
@@ -70,16 +71,31 @@ def test_combinations_and_tiles_lose_no_link(spark, monkeypatch):
     assert {(row.doc_id, row.other_id): row.jaccard for row in join.pairs().collect()} == pytest.approx(between_sets)
 
 
-def test_texts_from_one_template_meet_once_and_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("tile_shingles, visits_each", [(15_000, 6), (1_500, 9)])
+def test_texts_from_one_template_meet_once_and_lose_no_link(spark, monkeypatch, tile_shingles, visits_each):
     chance, visits, unobserved = random.Random(7), [], JaccardJoin._visits
     passages = [" ".join(f"w{passage}x{word}" for word in range(9)) for passage in range(24)]
     texts = [" ".join(f"{passage} {chance.choice('ab')}" for passage in passages) for _ in range(300)]
     monkeypatch.setattr(JaccardJoin, "_visits", lambda *given: _kept(visits, unobserved(*given)))
-    result = JaccardJoin(documents(spark, texts), 4, 0.85, tile_shingles=15_000).components().collect()
+    result = JaccardJoin(documents(spark, texts), 4, 0.85, tile_shingles=tile_shingles).components().collect()
     expected = brute_force(dict(enumerate(texts)), 4, 85)[1]
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in result} == expected
     assert 20 < len({component for _, component in expected.values()}) < 280
-    assert len({row.leader for row in visits}) == 1 and len(visits) <= 6 * len(texts)
+    assert len({row.leader for row in visits}) == 1 and len(visits) <= visits_each * len(texts)
+
+
+@pytest.mark.parametrize("n_common, n_rare", [(0, 9), (70, 0), (70, 3)])
+def test_bits_and_lists_together_count_every_shared_value(n_common, n_rare):
+    chance = random.Random(2)
+    sets = [
+        {*chance.sample(range(130), n_common), *chance.sample(range(-400, 0), chance.randint(0, n_rare))}
+        for _ in range(200)
+    ]
+    incidence = _Incidence(pa.chunked_array([list(map(list, sets))], pa.list_(pa.int64())))
+    for member, own in enumerate(sets):
+        expected = [len(own & other) for other in sets]
+        assert incidence.overlaps(member, np.arange(len(sets))).tolist() == expected
+        assert incidence.sharing_with(member).tolist() == list(map(bool, expected))
 
 
 def _kept(seen, visits):

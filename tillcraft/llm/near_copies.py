@@ -38,6 +38,11 @@ _PROFILE = (
     "node bigint, doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, "
     "shared array<bigint>, signatures array<bigint>"
 )
+# A set is sent once to every open tile. So a neighbourhood's tiles grow, up to a bound, before it gets more of them.
+ENOUGH_TILES = 8
+MAX_TILE_GROWTH = 8
+# A value that at least one in this many members of a tile hold is kept as a bit for each member.
+COMMON_ONE_IN = 16
 
 
 class JaccardJoin:
@@ -49,7 +54,7 @@ class JaccardJoin:
     null or repeated. An empty table gives empty results, and other columns play no part.
 
     Shingles in more documents than each of ``class_limits`` sign in combinations one longer. A task compares two tiles
-    of about ``tile_shingles`` shingles at a time. Neither changes the result.
+    at a time, each of about ``tile_shingles`` shingles or up to eight times as many. Neither changes the result.
     """
 
     def __init__(
@@ -145,10 +150,12 @@ class JaccardJoin:
 
     def _tilings(self, members: DataFrame) -> DataFrame:
         """How many tiles each neighbourhood's open and settled members fill, and how many ``visits`` its sets pay."""
-        settled, size, tile = F.col("settled"), F.col("n_shingles"), self._tile_shingles
-        n_open, n_settled = (F.ceil(F.sum(size * kind.cast("int")) / tile) for kind in (~settled, settled))
+        settled, size, least = F.col("settled"), F.col("n_shingles"), F.lit(self._tile_shingles).cast("bigint")
+        of_open, of_settled = (F.sum(size * kind.cast("int")) for kind in (~settled, settled))
+        tile = F.least(F.greatest(F.ceil(of_open / ENOUGH_TILES), least), least * MAX_TILE_GROWTH)
+        n_open, n_settled = F.ceil(of_open / tile), F.ceil(of_settled / tile)
         visits = F.count("*") * n_open + F.count_if(~settled) * n_settled
-        crowded = (n_open > 0) & (F.sum(size) > tile)
+        crowded = (n_open > 0) & (F.sum(size) > least)
         tilings = members.groupBy("leader").agg(n_open, n_settled, visits, crowded)
         return tilings.toDF("leader", "open_tiles", "settled_tiles", "visits", "crowded")
 
@@ -267,20 +274,32 @@ def _profile(width: int, scheme: PrefixScheme, block: Block, totals: list[np.nda
 
 
 class _Incidence:
-    """Which members of a tile hold which values, to be read in either direction."""
+    """Which members of a tile hold which values, to be read in either direction.
+
+    Common values, such as the shingles of a template, are bits and are compared 64 at a time. The others are in lists.
+    """
 
     def __init__(self, lists: pa.ChunkedArray):
         self.lengths = pc.list_value_length(lists).to_numpy().astype(np.int64)
-        self._starts = offsets_of(self.lengths)
-        self._values = np.unique(pc.list_flatten(lists).to_numpy(), return_inverse=True)[1]
+        holders = np.repeat(np.arange(len(lists)), self.lengths)
+        values = np.unique(pc.list_flatten(lists).to_numpy(), return_inverse=True)[1]
+        common = np.bincount(values) * COMMON_ONE_IN >= len(lists)
+        packed = common[values]
+
+        bit = offsets_of(common)[values[packed]]
+        self._bits = np.zeros((len(lists), -(-common.sum() // 64)), np.uint64)
+        np.bitwise_or.at(self._bits, (holders[packed], bit >> 6), np.uint64(1) << (bit & 63).astype(np.uint64))
+
+        self._values, holders = values[~packed], holders[~packed]
+        self._n_values = np.bincount(holders, minlength=len(lists))
         self._n_holders = np.bincount(self._values)
-        self._holder_starts = offsets_of(self._n_holders)
-        self._holders = np.repeat(np.arange(len(lists)), self.lengths)[np.argsort(self._values)]
+        self._starts, self._holder_starts = offsets_of(self._n_values), offsets_of(self._n_holders)
+        self._holders = holders[np.argsort(self._values)]
 
     def sharing_with(self, member: int) -> np.ndarray:
         """A mask of the members that hold any of this member's values."""
         own = self._values[self._starts[member] : self._starts[member + 1]]
-        sharing = np.zeros(len(self.lengths), bool)
+        sharing = (self._bits & self._bits[member]).any(axis=1)
         sharing[self._holders[ranges(self._holder_starts[own], self._n_holders[own])]] = True
         return sharing
 
@@ -288,8 +307,9 @@ class _Incidence:
         """How many of this member's values each of the others holds."""
         held = np.zeros(len(self._n_holders), bool)
         held[self._values[self._starts[member] : self._starts[member + 1]]] = True
-        hits = held[self._values[ranges(self._starts[others], self.lengths[others])]]
-        return np.add.reduceat(hits, offsets_of(self.lengths[others])[:-1], dtype=np.int64)
+        hits = held[self._values[ranges(self._starts[others], self._n_values[others])]]
+        listed = np.diff(offsets_of(hits)[offsets_of(self._n_values[others])])
+        return listed + np.bitwise_count(self._bits[others] & self._bits[member]).sum(axis=1, dtype=np.int64)
 
 
 def _verify_candidates(tiles: pa.Table, scheme: PrefixScheme, spanning: bool) -> pa.Table:
