@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tests.support import plan_of, rows
 from tillcraft import World
 from tillcraft.operators.graphs import follow_chains, transitive_closure
-from tillcraft.operators.hierarchies import rollup_with_distinct
-from tillcraft.operators.joins import asof_lookup, lookup, patch, totals_through
+from tillcraft.operators.hierarchies import node_numbers, rollup_with_distinct
+from tillcraft.operators.joins import lookup, patch, totals_through
 from tillcraft.operators.matching import match_phrases
 from tillcraft.operators.ordering import large_groups, number_rows, number_within, running, take_until
 from tillcraft.operators.ranking import discrete_median, exact_sample, latest, most_frequent
@@ -83,16 +83,24 @@ def test_mode_and_median(frame, records):
 
 
 def test_rollups_count_alike_whichever_groups_pass_for_large(spark, frame):
-    source = frame.selectExpr("v % 2 AS a", "v % 3 AS b", "if(g = 'hot', 0, nullif(k % 40, 7)) AS key", "v")
+    members = spark.range(30).selectExpr("id AS member", "nullif(id % 3, 1) AS a", "nullif(id % 4, 1) AS b")
+    source = frame.selectExpr("pmod(k, 31L) AS member", "if(g = 'hot', 0, nullif(k % 40, 7)) AS key", "v")
     depth = (2 - F.bit_count(F.grouping_id())).alias("depth")
-    expected = source.rollup("a", "b").agg(depth, F.sum("v").alias("total"), F.count_distinct("key").alias("keys"))
+    measures = depth, F.sum("v").alias("total"), F.count_distinct("key").alias("keys")
+    expected = source.join(members, "member").rollup("a", "b").agg(*measures)
     for large in (spark.range(0), spark.range(5)):
-        nodes = rollup_with_distinct(source, ["a", "b"], {"total": F.col("v")}, "keys", large.toDF("key"))
+        nodes = rollup_with_distinct(source, members, {"total": F.col("v")}, "keys", large.toDF("key"))
         assert rows(nodes, *expected.columns) == rows(expected)
     lines = spark.range(150_000).selectExpr("if(id % 3 = 0, -1, id div 50) AS key", "id")
     assert rows(large_groups(lines, ["key"], "id")) == [(-1,)]
 
 
+def test_a_node_is_its_whole_path_and_has_the_least_key_under_it(spark):
+    paths = [(5, "a", "x"), (3, "a", "y"), (9, "a", "x"), (7, "b", "x"), (8, "a", None), (6, None, "a")]
+    numbers = node_numbers(spark.createDataFrame(paths, "key int, top string, leaf string"))
+    assert rows(numbers) == [(3, 3, 3), (5, 3, 5), (6, 6, 6), (7, 7, 7), (8, 3, 8), (9, 3, 5)]
+
+
 def test_latest_can_keep_ties_and_groups_without_a_value(spark):
     versions = [(1, 2, "a"), (1, 2, "b"), (1, None, "c"), (None, None, "d")]
     source = spark.createDataFrame(versions, "g int, t int, x string")
@@ -109,15 +117,13 @@ def test_exact_samples_nest_and_ignore_layout(frame):
     assert drawn(frame.repartition(7), 25) == everything[:25]
 
 
-def test_asof_lookup_and_totals_through(spark, records):
+def test_totals_through(spark, records):
     history = [(g, k, v) for g, k, v in records if k % 4 == 0 and g != "z"]
     asked = [(n, g, k - k % 2) for n, (g, k, _) in enumerate(records)]
     probes = spark.createDataFrame(asked, "n int, g string, k bigint")
     known = spark.createDataFrame(history, "g string, k bigint, v int")
     earlier = {n: sorted((t, v) for h, t, v in history if g and h == g and t <= k) for n, g, k in probes.collect()}
 
-    newest = {n: past[-1][1] if past else None for n, past in earlier.items()}
-    assert dict(rows(asof_lookup(probes, known, ["g"], "k"), "n", "v")) == newest
     totals = {n: fold(sum, [v for _, v in past]) for n, past in earlier.items()}
     assert dict(rows(totals_through(probes, known, ["g"], "k"), "n", "v")) == totals
 

@@ -1,48 +1,58 @@
 """Rolling measures up a hierarchy together with an exact distinct count."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcraft.operators.joins import lookup
 from tillcraft.operators.ordering import BROADCAST_GROUPS
-from tillcraft.sources.scratch import materialize_counted
+from tillcraft.sources.background import BackgroundJobs
+from tillcraft.sources.scratch import materialize, materialize_counted
 
 
 def rollup_with_distinct(
-    rows: DataFrame, path: Sequence[str], sums: Mapping[str, Column], name: str, large: DataFrame
+    rows: DataFrame, members: DataFrame, sums: Mapping[str, Column], name: str, large: DataFrame
 ) -> DataFrame:
-    """Every node along ``path`` with its ``depth``, the ``sums``, and as ``name`` the distinct groups among its rows.
+    """Every node of a hierarchy with its ``depth``, the ``sums``, and as ``name`` the distinct groups among its rows.
 
-    A rollup with ``count(DISTINCT)`` shuffles each row once per level. Here a group's rows are sorted by path, and the
+    ``members`` has a key and then the labels along its path. Rows name a member by that key, or else drop out. Labels
+    are joined to each member's totals, so the rows themselves carry only numbers.
+
+    A rollup with ``count(DISTINCT)`` shuffles each row once per level. Here a group's rows are sorted by node, and the
     group counts in a node at its first row there, which takes one shuffle and makes the count additive. The groups in
     ``large``, from ``ordering.large_groups``, are not gathered like that but counted the usual way; the result is
     exact whichever those are. The columns of ``large`` identify a group, and rows with a null in them have none.
     """
-    keys = large.columns
-    is_large, has_group = F.col("_large").isNotNull(), ~F.array_contains(F.array(*map(F.isnull, keys)), True)
+    keys, (member, *path) = large.columns, members.columns
+    numbering = BackgroundJobs(rows.sparkSession).start(lambda: materialize(node_numbers(members)))
     large, count = materialize_counted(large.withColumn("_large", F.struct(*keys)))
-    flagged = lookup(rows, F.broadcast(large) if count <= BROADCAST_GROUPS else large, keys)
-    is_sorted = has_group & ~is_large
-    group = Window.partitionBy(*keys, F.when(~is_sorted, F.hash(*path))).orderBy(*path)
-
-    previous = F.col("_previous")
-    enters = [previous.isNull()]
-    for level in path:
-        enters.append(enters[-1] | ~previous[level].eqNullSafe(F.col(level)))
-    leaves = (
-        flagged.withColumn("_previous", F.lag(F.struct(*path)).over(group))
-        .groupBy(*path, "_large")
-        .agg(
-            *[F.sum(value).alias(total) for total, value in sums.items()],
-            F.array(*[F.count_if(is_sorted & first) for first in enters]).alias("_entered"),
-        )
+    numbered, levels = lookup(rows, numbering.result(), member, "inner"), numbering.result().columns[1:]
+    flagged = lookup(numbered, F.broadcast(large) if count <= BROADCAST_GROUPS else large, keys)
+
+    is_sorted = F.isnull("_large") & ~F.array_contains(F.array(*map(F.isnull, keys)), True)
+    group = Window.partitionBy(*keys, F.when(~is_sorted, F.col(member))).orderBy(*levels)
+    enters = [F.lag(levels[0]).over(group).isNull()]
+    enters += [~F.lag(level).over(group).eqNullSafe(F.col(level)) for level in levels]
+    entered = {f"_enters_{depth}": first for depth, first in enumerate(enters)}
+    leaves = flagged.withColumns(entered).groupBy(member, "_large").agg(
+        *[F.sum(value).alias(total) for total, value in sums.items()],
+        *[F.count_if(is_sorted & F.col(first)).alias(first) for first in entered],
     )
-    nodes = leaves.rollup(*path).agg(
+    nodes = lookup(leaves, members, member, "inner").rollup(*path).agg(
         (len(path) - F.bit_count(F.grouping_id())).alias("depth"),
         *[F.sum(total).alias(total) for total in sums],
         F.count_distinct("_large").alias(name),
-        F.array(*[F.sum(F.col("_entered")[depth]) for depth in range(len(enters))]).alias("_sorted"),
+        F.array(*map(F.sum, entered)).alias("_sorted"),
     )
     return nodes.withColumn(name, F.col(name) + F.col("_sorted")[F.col("depth")]).drop("_sorted")
+
+
+def node_numbers(members: DataFrame) -> DataFrame:
+    """Each member's key and, for each level of its path, its node's number: the least key under that node."""
+    member, *path = members.columns
+    starts = F.array(*[F.array(*path[: level + 1]) for level in range(len(path))])
+    under = members.select(member, F.posexplode(starts).alias("_level", "_node"))
+    under = lookup(under, under.groupBy("_node").agg(F.min(member).alias("_number")), "_node")
+    at_level = [F.max(F.when(F.col("_level") == level, F.col("_number"))) for level in range(len(path))]
+    return under.groupBy(member).agg(*[number.alias(f"_node_{level}") for level, number in enumerate(at_level)])

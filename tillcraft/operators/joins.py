@@ -1,6 +1,6 @@
 """Joins from many rows to one row per key."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,18 +42,6 @@ def patch(rows: DataFrame, changes: DataFrame, keys: str | Sequence[str]) -> Dat
     return joined.select([patched(name, data_type) if name in changed else name for name, data_type in rows.dtypes])
 
 
-def asof_lookup(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """Give each row the other columns of its key's newest ``history`` row on or before its ``day``, else nulls.
-
-    ``history`` has one row per key and day. Only the distinct days that are asked for are merged into it, so a key
-    puts at most two rows per calendar day into a window, however many rows it has.
-    """
-    values = [name for name in history.columns if name not in (*keys, day)]
-    known = history.select(*keys, day, F.struct(*values).alias("_state"))
-    answers = _answer_by_day(rows, known, keys, day, {"_state": F.last("_state", ignorenulls=True)})
-    return lookup(rows, answers.select(*keys, day, "_state.*"), [*keys, day])
-
-
 def totals_through(rows: DataFrame, amounts: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Give each row the sums of the other columns of its key's ``amounts`` up to and including its ``day``.
 
@@ -62,15 +50,8 @@ def totals_through(rows: DataFrame, amounts: DataFrame, keys: Sequence[str], day
     """
     values = [name for name in amounts.columns if name not in (*keys, day)]
     daily = amounts.groupBy(*keys, day).agg(*[F.sum(name).alias(name) for name in values])
-    return lookup(rows, _answer_by_day(rows, daily, keys, day, {name: F.sum(name) for name in values}), [*keys, day])
-
-
-def _answer_by_day(
-    rows: DataFrame, daily: DataFrame, keys: Sequence[str], day: str, answers: Mapping[str, Column]
-) -> DataFrame:
-    """Evaluate aggregates over each key's ``daily`` rows up to every day for which ``rows`` ask."""
     asked = rows.select(*keys, day).distinct().withColumn("_asked", F.lit(True))
     timeline = stack([daily.withColumn("_asked", F.lit(False)), asked]).dropna(subset=[*keys, day])
     so_far = Window.partitionBy(*keys).orderBy(day, "_asked").rowsBetween(Window.unboundedPreceding, 0)
-    answered = timeline.withColumns({name: answer.over(so_far) for name, answer in answers.items()})
-    return answered.where("_asked").drop("_asked")
+    totals = timeline.withColumns({name: F.sum(name).over(so_far) for name in values})
+    return lookup(rows, totals.where("_asked").drop("_asked"), [*keys, day])

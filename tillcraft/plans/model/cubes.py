@@ -173,8 +173,7 @@ def product_drill(spark: SparkSession, source: Source, *, under: Sequence[str] =
         "return_amount": F.col("return_amt"),
     }
     large_orders = large_groups(sales, ["order_number", "channel"], "item_sk")
-    facts = lookup(stack([sales, returns]), items, "item_sk", "inner")
-    nodes = rollup_with_distinct(facts, PRODUCT_PATH, sums, "order_count", large_orders)
+    nodes = rollup_with_distinct(stack([sales, returns]), items, sums, "order_count", large_orders)
     return (
         nodes.where(F.col("depth") >= len(under))
         .withColumns({money: F.col(money).cast(TOTAL) for money in ("revenue", "return_amount")})
