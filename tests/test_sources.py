@@ -1,6 +1,7 @@
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from threading import Event
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -11,6 +12,7 @@ from pyspark.errors import PySparkException
 from tests.support import EMBEDDED_DERBY, rows, same_rows
 from tillcraft import Refused, Workspace, World
 from tillcraft.operators.ordering import number_rows
+from tillcraft.sources import workspace as workspace_module
 from tillcraft.sources import world as world_module
 from tillcraft.sources.database import DatabaseTable
 from tillcraft.sources.scratch import materialize, scratch_scope, shared_folder
@@ -50,6 +52,24 @@ def test_a_step_publishes_all_of_its_tables_or_none(spark, tiny, target):
     assert len(workspace.files.names(f"{workspace.root}/tables/a")) == 2
 
 
+def test_reading_a_table_back_waits_for_no_other(spark, tiny, target, monkeypatch):
+    go_on, write_part = Event(), workspace_module.write_part
+
+    def held_up(frame, path, partition_by):
+        assert "/slow/" not in path or go_on.wait(120)
+        return write_part(frame, path, partition_by)
+
+    monkeypatch.setattr(workspace_module, "write_part", held_up)
+    step = Workspace(spark, tiny, target).step("both")
+    step.append("slow", spark.range(5))
+    step.append("quick", spark.range(2))
+    step.append("quick", spark.range(7, 8))
+    assert (rows(step.added("quick")), step.rows("quick")) == ([(7,)], 3)
+    go_on.set()
+    step.publish()
+    assert World.open(spark, target)["slow"].count() == 5
+
+
 def test_tasks_that_fail_midway_and_are_retried_count_and_number_each_row_once(spark, tiny, target):
     def lose_first_attempt(batches):
         for batch in batches:

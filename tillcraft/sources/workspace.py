@@ -8,7 +8,9 @@ steps that are already logged. A workspace expects one writer at a time.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future
 from os import fspath
 from typing import Any
 from uuid import uuid4
@@ -132,13 +134,14 @@ class Step:
     """The writes of one step, invisible to readers until :meth:`publish`.
 
     Writes start at once and run side by side, so small tables fill the executors that the last tasks of large ones
-    leave idle. Whatever reads a written table back waits for them.
+    leave idle. Whatever reads a written table back waits for the writes to that table, and lets the others go on.
     """
 
     def __init__(self, workspace: Workspace, record: StepRecord):
         self._workspace = workspace
         self._record = record
         self._writes = BackgroundJobs(workspace.spark)
+        self._writes_to: dict[str, list[Future[list[Part]]]] = defaultdict(list)
 
     def replace(self, table: str, rows: DataFrame | Bucketed, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole new content of a table, whatever this step appended to it before.
@@ -147,20 +150,20 @@ class Step:
         """
         self._record.appended.pop(table, None)
         path = self._new_folder("tables", table)
+        parts = self._record.replaced[table] = []
         if isinstance(rows, Bucketed):
-            self._writes.start(lambda: self._record.replaced.update({table: rows.write(path)}))
+            self._write(table, parts, lambda: rows.write(path))
             return
         if partition_by is None:
             rows, partition_by = self._workspace.world.by_period(table, rows)
-        self._writes.start(lambda: self._record.replaced.update({table: [write_part(rows, path, partition_by)]}))
+        self._write(table, parts, lambda: [write_part(rows, path, partition_by)])
 
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add ``rows`` to a table, creating it if need be."""
         if partition_by is None:
             rows, partition_by = self._workspace.world.by_period(table, rows)
         path = self._new_folder("tables", table)
-        parts = self._record.appended.setdefault(table, [])
-        self._writes.start(lambda: parts.append(write_part(rows, path, partition_by)))
+        self._write(table, self._record.appended.setdefault(table, []), lambda: [write_part(rows, path, partition_by)])
 
     def supersede(self, table: str, rows: DataFrame, version: str) -> None:
         """Append ``rows`` with a ``version`` column that is greater than that of all the table's earlier rows."""
@@ -198,13 +201,13 @@ class Step:
         return self._workspace.world.after([self._record], self._workspace.root)
 
     def added(self, table: str) -> DataFrame:
-        """The rows of this step's last append to a table, read back."""
-        self.flush()
-        return read_parts(self._workspace.spark, self._record.appended[table][-1:])
+        """The rows of this step's last write to a table, read back."""
+        self._wait_for(table)
+        return read_parts(self._workspace.spark, self._writes_to[table][-1].result())
 
     def rows(self, table: str) -> int:
         """How many rows this step wrote to a table."""
-        self.flush()
+        self._wait_for(table)
         return self._record.rows(table)
 
     def flush(self) -> None:
@@ -217,5 +220,17 @@ class Step:
         self._record.report.update(report)
         self._workspace.commit(self._record)
 
+    def _write(self, table: str, parts: list[Part], write: Callable[[], list[Part]]) -> None:
+        def job() -> list[Part]:
+            parts.extend(written := write())
+            return written
+
+        self._writes_to[table].append(self._writes.start(job))
+
+    def _wait_for(self, table: str) -> None:
+        # No write may still be running when an error ends the step.
+        if any(write.exception() for write in self._writes_to[table]):
+            self.flush()
+
     def _new_folder(self, area: str, name: str) -> str:
         return f"{self._workspace.root}/{area}/{name}/{WRITE_ID}={uuid4()}"
