@@ -11,7 +11,7 @@ from tillcraft.plans.decisions.confirmations import morning_release, morning_rel
 from tillcraft.plans.decisions.conflicts import move_conflicts
 from tillcraft.plans.decisions.release import release_orders
 from tillcraft.plans.decisions.returns import decide_returns
-from tillcraft.plans.ledger.tasks import list_tasks
+from tillcraft.plans.ledger.tasks import CARE_CASE, TASKS, list_tasks
 from tillcraft.streaming.approvals import stream_approval_timeouts
 from tillcraft.streaming.decisions import stream_release_on_placement
 
@@ -105,8 +105,12 @@ def test_a_care_case_is_raised_once_and_closed_by_its_reply(spark, make_world, t
         assert rows(decide_returns(spark, source, target, as_of=day), "route") == [("to_customer_care",)]
     assert asked(World.open(spark, target), "customer_care") == 1
     assert rows(list_tasks(spark, target, outcome="open"), "task", "due_at") == [("care", instant("2026-01-08"))]
+    world = World.open(spark, target)
+    assert rows(CARE_CASE.waiting(world), "subject_key") == rows(world[CARE_CASE.queue]) == [(1,)]
+    assert len(world.parts[TASKS]) == 1
     apply_care_decisions(spark, source, target, as_of=days_ago(-1))
     assert rows(list_tasks(spark, target), "outcome", "reply_id") == [("exchange", 1)]
+    assert rows(World.open(spark, target)[CARE_CASE.queue]) == []
 
     rewrite_file(source, "return_request_line", [{"rl_state": "rejected"}])
     conflicts = move_conflicts(spark, target, table="return_request_line")
@@ -117,6 +121,7 @@ def test_a_later_change_in_the_source_wins_and_is_listed_once(spark, make_world,
     held = {"so_state": "held", "so_held_for": "Sales"}
     source = make_world(sales_order=[{}, {}, {}, {}, held])
     release_orders(spark, source, target)
+    assert TASKS not in World.open(spark, target)
     for_ar = {**LARGE, **held, "so_held_for": "AR"}
     changed = [{}, {"so_state": "released"}, {"so_state": "cancelled"}, for_ar, for_ar]
     rewrite_file(source, "sales_order", changed)

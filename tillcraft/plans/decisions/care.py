@@ -111,7 +111,7 @@ def _take_effect(step: Step, decided: Decided) -> None:
         closing = "outcome", "closed_at", "reply_id", "replied_by"
         choices = decided.verdicts.select(LINE, "route", "as_of", "reply_id", "replied_by").toDF(SUBJECT, *closing)
         cases = CARE_CASE.of(decided.world, choices.select(SUBJECT)).where(F.col("outcome") == OPEN)
-        CARE_CASE.amend(step, cases.drop(*closing).join(choices, SUBJECT))
+        CARE_CASE.close(step, decided.world, cases.drop(*closing).join(choices, SUBJECT))
 
 
 CARE_DECISION = Recipe(

@@ -19,7 +19,7 @@ from tillcraft.plans.decisions.focus import with_keys
 from tillcraft.plans.decisions.recipe import Decided, Recipe
 from tillcraft.plans.decisions.release import ORDER, RELEASE_ORDER, move_orders, pending_orders, suspect_lines
 from tillcraft.plans.ledger.actions import Action
-from tillcraft.plans.ledger.tasks import CONFIRMATION, OPEN, SUBJECT, TASKS
+from tillcraft.plans.ledger.tasks import CONFIRMATION, SUBJECT, TASKS
 from tillcraft.plans.model.terms import Policy
 from tillcraft.settings import BUSINESS_DATE
 from tillcraft.sources.scratch import materialize_counted
@@ -81,7 +81,7 @@ def close_confirmations(
     world, extent = step.world, Observation()
     if TASKS not in world:
         return
-    waiting = CONFIRMATION.of(world, CONFIRMATION.timers.waiting(world)).where(F.col("outcome") == OPEN)
+    waiting = CONFIRMATION.waiting(world)
     waiting = waiting if provisional else waiting.where("NOT provisional")
     waiting = waiting.select(SUBJECT, "requested_at", "due_at", "run_id")
     waiting, count = materialize_counted(waiting.observe(extent, F.min(F.unix_micros("requested_at")).alias("since")))
@@ -103,7 +103,7 @@ def close_confirmations(
     pending = pending_orders(with_keys(world, waiting.select(SUBJECT), "sales_order", ORDER)).select(ORDER)
     closed, count = materialize_counted(closed.join(pending, F.col(SUBJECT) == F.col(ORDER), "left"))
     if count:
-        CONFIRMATION.amend(step, closed)
+        CONFIRMATION.close(step, world, closed)
         answered = closed.dropna(subset=ORDER).withColumnsRenamed({"outcome": "route", "closed_at": "as_of"})
         RELEASE_APPROVAL.answer(step, answered.select(ORDER, "route", "as_of", "reply_id", "replied_by"), policy)
 

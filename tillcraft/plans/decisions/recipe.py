@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillcraft.functions.dates import local_date, utc_midnight
@@ -160,13 +160,15 @@ class Recipe:
         return judged.withColumns(account)
 
     def _append(self, step: Step, decided: Decided, policy: Policy) -> Decided:
-        world = decided.world
-        step.append(verdict_table(self.name), decided.verdicts)
-        verdicts = step.added(verdict_table(self.name))
+        world, taken = decided.world, Observation()
+        step.append(verdict_table(self.name), decided.verdicts.observe(taken, F.collect_set("route").alias("routes")))
+        verdicts = fresh = step.added(verdict_table(self.name))
+        if self.task and self.task.route in taken.get["routes"]:
+            fresh = self.open_tasks(step, world, verdicts, policy)
         with_customers = world
         if self.customer:
             with_customers = with_keys(world, verdicts.select(self.customer), "customer_dim", "c_customer_sk")
-        actions = unsent = self.plan(self.open_tasks(step, world, verdicts, policy), with_customers, policy)
+        actions = unsent = self.plan(fresh, with_customers, policy)
         if isinstance(decided.docket, BatchRun) and world.marks.get(PLANNED_AHEAD):
             planned = world[OUTBOX].where((F.col("run_id") == decided.docket.run_id) & (F.col("recipe") == self.name))
             unsent = actions.join(planned, ["subject", "route", "action"], "left_anti").select(actions.columns)

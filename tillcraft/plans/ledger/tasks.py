@@ -21,6 +21,7 @@ from tillcraft.plans.ledger.actions import APPROVAL_TERM, CARE_TERM, Term
 from tillcraft.plans.ledger.entries import REPLIES, has_replies, task_replies
 from tillcraft.plans.model.terms import Policy
 from tillcraft.settings import BUSINESS_ZONE
+from tillcraft.sources.scratch import materialize_counted
 from tillcraft.sources.timers import Timers
 from tillcraft.sources.workspace import Step
 from tillcraft.sources.world import Source, World
@@ -39,7 +40,8 @@ _COLUMNS = f"""task string, {SUBJECT} bigint, requested_at timestamp, due_at tim
 class Task:
     """A kind of task, under its ``name`` in ``task_reply``. Verdicts on ``route`` ask for it, to be done in ``term``.
 
-    Replies name its subject in their column ``reply_key``. One that lapses when its term is over has ``timers``.
+    Replies name its subject in their column ``reply_key``. One that lapses when its term is over has ``timers``. Any
+    other stays in a queue until it is closed. Either way, finding the open tasks takes no look at the closed ones.
     """
 
     name: str
@@ -48,6 +50,11 @@ class Task:
     term: Term
     timers: Timers | None = None
 
+    @property
+    def queue(self) -> str:
+        """The table of the subjects with an open task, for a kind without timers."""
+        return f"{self.name}_queue"
+
     def of(self, world: World, keys: DataFrame | None = None) -> DataFrame:
         """The tasks of this kind as they stand, open or closed, for all subjects or for one column of ``keys``."""
         if TASKS not in world:
@@ -59,6 +66,14 @@ class Task:
         current = latest(versions, [SUBJECT, "requested_at"], ["change_no"])
         return current.where(F.col("outcome") != VOID).drop("change_no")
 
+    def waiting(self, world: World) -> DataFrame:
+        """The tasks of this kind that are open."""
+        if self.timers:
+            keys = self.timers.waiting(world)
+        else:
+            keys = world[self.queue] if self.queue in world else no_rows(world.spark, f"{SUBJECT} bigint")
+        return self.of(world, keys).where(F.col("outcome") == OPEN)
+
     def replies(self, world: World, keys: DataFrame) -> DataFrame:
         """The replies to tasks of this kind with their subjects. Only those on one column of ``keys`` need be there."""
         near = with_keys(world, keys, REPLIES, self.reply_key) if has_replies(world) else world
@@ -67,26 +82,37 @@ class Task:
     def open(self, step: Step, world: World, requests: DataFrame, policy: Policy) -> DataFrame:
         """Open a task for each subject's first request after all its tasks have closed, and return those requests.
 
-        A request is a subject's key, an instant and the run that makes it.
+        A request is a subject's key, an instant and the run that makes it. If all are repeats, nothing is written.
         """
         requests, asked_at = requests.toDF(SUBJECT, "requested_at", "run_id"), F.col("requested_at")
         if TASKS in world:
             earlier = self.of(world, requests.select(SUBJECT)).groupBy(SUBJECT)
             earlier = earlier.agg(F.bool_or(F.col("outcome") == OPEN).alias("busy"), F.max("closed_at").alias("until"))
             free = ~holds(F.col("busy") | (asked_at <= F.col("until")))
-            requests = lookup(requests, earlier, SUBJECT).where(free).select(requests.columns)
+            requests, count = materialize_counted(lookup(requests, earlier, SUBJECT).where(free)[requests.columns])
+            if not count:
+                return requests
         firsts = top_per_group(requests, [SUBJECT], [asked_at, "run_id"], 1).select(requests.columns)
         self.record(step, world, self.with_deadline(firsts, asked_at, world, policy).withColumn("outcome", F.lit(OPEN)))
         return firsts
 
     def record(self, step: Step, world: World, tasks: DataFrame, provisional: bool = False) -> None:
-        """Add new tasks, or new versions of old ones, and set the timers of those that are open."""
+        """Add new tasks, or new versions of old ones, and set the timers of those that are open, or queue them."""
         self.amend(step, tasks, provisional)
+        still_open = tasks.where(F.col("outcome") == OPEN)
         if self.timers:
-            self.timers.set(step, world, tasks.where(F.col("outcome") == OPEN).select(SUBJECT, "due_at"))
+            self.timers.set(step, world, still_open.select(SUBJECT, "due_at"))
+        else:
+            step.append(self.queue, still_open.select(SUBJECT))
+
+    def close(self, step: Step, world: World, tasks: DataFrame) -> None:
+        """Add the last versions of tasks that are open in ``world``, and take them out of the queue."""
+        self.amend(step, tasks)
+        if self.queue in world:
+            step.replace(self.queue, world[self.queue].join(step.added(TASKS), SUBJECT, "left_anti"))
 
     def amend(self, step: Step, tasks: DataFrame, provisional: bool = False) -> None:
-        """Add new versions of tasks, such as closed ones. Columns that they lack are null."""
+        """Add new versions of tasks. Columns that they lack are null."""
         register = no_rows(tasks.sparkSession, _COLUMNS)
         rows = tasks.withColumns({"task": F.lit(self.name), "provisional": F.lit(provisional)})
         step.supersede(TASKS, stack([register, rows]).select(register.columns), "change_no")

@@ -21,9 +21,9 @@ from tillcraft.plans.decisions.returns import DECIDE_RETURN
 from tillcraft.plans.decisions.settlement import DOCUMENT_IDS, SETTLE, SETTLING_STATES
 from tillcraft.plans.ledger.actions import OBLIGATION_ACTIONS
 from tillcraft.plans.ledger.entries import OBLIGATION_CHANGES, live_line_obligations, own_verdicts
-from tillcraft.plans.ledger.tasks import CARE_CASE, OPEN, SUBJECT
+from tillcraft.plans.ledger.tasks import CARE_CASE, SUBJECT
 from tillcraft.plans.model.terms import Policy
-from tillcraft.sources.scratch import materialize
+from tillcraft.sources.scratch import materialize, materialize_counted
 from tillcraft.sources.workspace import Step, Workspace
 from tillcraft.sources.world import Source, Target, World
 from tillcraft.streaming.agenda import CATCH_UP, Agenda, turn, without_due_days
@@ -104,7 +104,9 @@ def _run_stage(step: Step, agenda: Agenda, stage: Stage, policy: Policy) -> bool
 
 def _apply_care_replies(step: Step, agenda: Agenda, policy: Policy) -> None:
     world = step.world
-    cases = CARE_CASE.of(world).where(F.col("outcome") == OPEN).select(F.col(SUBJECT).alias(LINE), "requested_at")
+    cases, count = materialize_counted(CARE_CASE.waiting(world).select(F.col(SUBJECT).alias(LINE), "requested_at"))
+    if not count:
+        return
     replies = CARE_CASE.replies(world, cases.select(LINE)).withColumnRenamed(SUBJECT, LINE)
     replies = lookup(replies, cases, LINE, "inner")
     timely = replies.where((F.col("replied_at") > F.col("requested_at")) & agenda.has_come("replied_at"))
