@@ -70,7 +70,7 @@ def test_the_report_equals_brute_force_without_python_or_shuffles(spark, tmp_pat
     assert len(result) == len(texts)
     for row in result:
         spans = sorted(
-            (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, pattern, length) in enumerate(BASE)
             for match in re.finditer(pattern, texts[row.doc_id] or "")
             if len(match[1]) >= length
@@ -80,6 +80,15 @@ def test_the_report_equals_brute_force_without_python_or_shuffles(spark, tmp_pat
         assert {span[2] for span in spans} <= set(row.spans.split(","))
 
 
+def test_an_assignment_is_reported_from_its_name_and_masked_from_its_value(spark, tmp_path):
+    docs = documents(spark, [f'🙂 token = "{"ab" * 12}" user=bob'])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = credential_report(spark, str(tmp_path)).collect()
+    assert row.spans == "assign:2:35,hex:11:35,account:42:45"
+    assert row.base_sha256 == hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()
+    assert redact_credentials(docs).first().text == '🙂 token = "[REDACTED]" user=[REDACTED]'
+
+
 def test_redaction_masks_overlapping_findings_once_and_leaves_nothing_to_find(spark):
     cases = {
         f'🙂 token = "x{"ab" * 12}y" end': '🙂 token = "[REDACTED]" end',

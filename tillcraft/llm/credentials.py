@@ -115,14 +115,16 @@ DETECTORS = (
 )
 
 _SCOPE_BREAK = Detector("blank_line", "break", r"(\n[ \t\r]*+\n)")
-_PARTS = "array<struct<start: bigint, rank: int, end: bigint, kind: string, role: string, weak: boolean>>"
+_PARTS = """array<struct<
+    start: bigint, rank: int, end: bigint, match_start: bigint, kind: string, role: string, weak: boolean>>"""
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def find_credentials(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS) -> DataFrame:
-    """Add ``findings``, a list of (``kind``, ``role``, ``start``, ``end``, ``linked``) over each whole text.
+    """Add ``findings``, a list of (``kind``, ``role``, ``start``, ``end``, ``linked``, ``match_start``) per whole text.
 
-    Positions are code points from 0, the end exclusive, and cover the value without the name that it is assigned to.
+    Positions are code points from 0, the end exclusive. ``start`` is that of the value, and ``match_start`` that of the
+    detector's whole match, which takes in the name that the value is assigned to.
     Findings are ordered by start, ties by the order of ``detectors``, and those of different kinds may overlap. A
     secret and an identifier or endpoint are ``linked`` if no blank line lies between, however long the paragraph is.
 
@@ -188,11 +190,12 @@ def _matches(text: Column, rank: int, detector: Detector) -> Column:
     matches, values = (F.regexp_extract_all(text, F.lit(detector.pattern), group) for group in (0, 1))
     strides = F.zip_with(F.split(text, detector.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
 
-    def part(end: Column, value: Column) -> Column:
+    def part(end: Column, texts: Column) -> Column:
         described = map(F.lit, (detector.kind, detector.role, detector.weak))
-        return F.struct(end - F.length(value), F.lit(rank), end, *described)
+        return F.struct(end - F.length(texts[1]), F.lit(rank), end, end - F.length(texts[0]), *described)
 
-    parts = F.zip_with(scan(strides, add), values, part).cast(_PARTS)
+    groups = F.zip_with(matches, values, lambda match, value: F.array(match, value))
+    parts = F.zip_with(scan(strides, add), groups, part).cast(_PARTS)
     return F.filter(parts, lambda one: one["end"] - one["start"] >= detector.min_length)
 
 
@@ -207,7 +210,7 @@ def _reported(parts: Column) -> Column:
     def finding(part: Column, has_partner: Column) -> Column:
         fields = [part[name].alias(name) for name in ("kind", "role", "start", "end")]
         wanted = has_partner | (~part["weak"] & (part["role"] != _SCOPE_BREAK.role))
-        return F.when(wanted, F.struct(*fields, has_partner.alias("linked")))
+        return F.when(wanted, F.struct(*fields, has_partner.alias("linked"), part["match_start"].alias("match_start")))
 
     findings = F.zip_with(parts, let(_nearest(parts, [_SCOPE_BREAK.role]), linked), finding)
     return F.filter(findings, lambda one: one.isNotNull())
