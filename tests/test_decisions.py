@@ -14,6 +14,7 @@ from tests.support import (
     days_ago,
     instant,
     obligation,
+    plan_of,
     price,
     receipt,
     rows,
@@ -29,7 +30,7 @@ from tillcraft.plans.decisions.release import hold_evidence, release_orders
 from tillcraft.plans.decisions.reorder import reorder_proposals
 from tillcraft.plans.decisions.returns import decide_returns
 from tillcraft.plans.decisions.settlement import settle_returns
-from tillcraft.plans.decisions.winback import winback_offers
+from tillcraft.plans.decisions.winback import WINBACK, winback_offers
 from tillcraft.plans.ledger.entries import obligations
 from tillcraft.plans.ledger.history import current_verdicts
 from tillcraft.plans.model.terms import POLICIES, Policy
@@ -345,3 +346,24 @@ def test_tables_stay_whole_when_the_cases_are_too_many_to_broadcast(spark, tiny,
     assert focus.focused(world, spark.range(1, 4), links)["item_dim"].count() == 3
     monkeypatch.setattr(focus, "FEW_CASES", 2)
     assert focus.focused(world, spark.range(1, 4), links) is world
+
+
+@pytest.mark.parametrize("keys", [None, [1]])
+def test_only_a_keyed_run_broadcasts_what_grows_with_the_business(spark, make_world, target, keys):
+    setting, plans = "spark.sql.autoBroadcastJoinThreshold", []
+
+    def judge(world, docket, policy):
+        many, cases = spark.range(10**8), spark.range(50_000)
+        near = focus.focused(world.with_tables(many=many), cases, {"many": {"id": ["id"]}})
+        plans.extend([plan_of(near["many"]), plan_of(many.join(cases, "id"))])
+        return WINBACK.judge(world, docket, policy)
+
+    own = spark.conf.get(setting)
+    replace(WINBACK, judge=judge).run(Workspace(spark, make_world(), target), TODAY, Policy(), keys)
+    assert ["BroadcastExchange" in plan for plan in plans] == [keys is not None] * 2
+    assert spark.conf.get(setting) == own
+
+
+def test_a_full_run_keeps_broadcasts_off_where_the_session_has_them_off(spark, no_broadcasts):
+    with focus.full_run(spark):
+        assert "Broadcast" not in plan_of(spark.range(9).join(spark.range(3), "id"))

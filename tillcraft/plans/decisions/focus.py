@@ -6,12 +6,16 @@ question, only the cases' buckets are read. Any other large table is scanned, wi
 filtered before it is shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillcraft.plans.ledger.entries import OBLIGATION_CHANGES, verdict_tables
@@ -26,6 +30,15 @@ LARGE_TABLE_BYTES = 128 << 20
 # The keys of up to this many cases are broadcast. With more, the tables stay whole and are shuffled.
 FEW_CASES = 1_000_000
 
+# A run over all candidates broadcasts the keys of up to this many cases, and lets Spark broadcast up to this size.
+FULL_RUN_CASES = 10_000
+FULL_RUN_BROADCAST_BYTES = 256 << 10
+_BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+_in_full_run: ContextVar[bool] = ContextVar("in_full_run", default=False)
+# For each session with a lowered threshold, its own, once for every full run that is going on in it.
+_own_thresholds: dict[SparkSession, list[str]] = {}
+_changing_threshold = Lock()
+
 # For each table, its columns that tie a row to a case, each with the case's values that it may equal.
 Links = Mapping[str, Mapping[str, Sequence[Column | str]]]
 
@@ -47,7 +60,7 @@ def focused(world: World, cases: DataFrame, links: Links) -> World:
     ties, extent = [tie for own in chosen.values() for tie in own], Observation()
     values = cases.select([value for tie in ties for value in tie.values(world)])
     keys, count = materialize_counted(values.observe(extent, *[measure for tie in ties for measure in tie.extent()]))
-    if count > FEW_CASES:
+    if count > (FULL_RUN_CASES if _in_full_run.get() else FEW_CASES):
         return world
     near = world.with_tables(**{table: _tied(world, own, keys, extent.get) for table, own in chosen.items()})
     for table in chosen.keys() & MOVES.keys():
@@ -67,6 +80,34 @@ def with_ledger_of(world: World, cases: DataFrame, subject: Column) -> World:
     return focused(world, cases, {table: {"subject": [subject]} for table in tables})
 
 
+@contextmanager
+def full_run(spark: SparkSession) -> Iterator[None]:
+    """Broadcast only what is tiny during a run over all candidates, and shuffle the rest. That changes no result.
+
+    The cases, moves and dimensions of such a run all grow with the business, and each of its many writes would collect
+    them on the driver anew. Runs may overlap: the session's own threshold is restored when the last has ended.
+    """
+    with _changing_threshold:
+        runs = _own_thresholds.setdefault(spark, [])
+        runs.append(runs[0] if runs else spark.conf.get(_BROADCAST_THRESHOLD))
+        spark.conf.set(_BROADCAST_THRESHOLD, min(_in_bytes(runs[0]), FULL_RUN_BROADCAST_BYTES))
+    scope = _in_full_run.set(True)
+    try:
+        yield
+    finally:
+        _in_full_run.reset(scope)
+        with _changing_threshold:
+            own = runs.pop()
+            if not runs:
+                del _own_thresholds[spark]
+                spark.conf.set(_BROADCAST_THRESHOLD, own)
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 @dataclass(frozen=True)
 class _Tie:
     table: str

@@ -1,6 +1,7 @@
 """What all recipes share: explaining verdicts, recording them with their actions, and running once."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, date, datetime
 
@@ -14,7 +15,7 @@ from tillcraft.functions.text import render_by
 from tillcraft.operators.joins import lookup
 from tillcraft.plans.decisions.conflicts import note_conflicts
 from tillcraft.plans.decisions.dockets import BatchRun, Docket, Keys, WorkList, event_run_id
-from tillcraft.plans.decisions.focus import with_keys
+from tillcraft.plans.decisions.focus import full_run, with_keys
 from tillcraft.plans.ledger.actions import OUTBOX, Action, plan_actions
 from tillcraft.plans.ledger.entries import verdict_table
 from tillcraft.plans.ledger.tasks import SUBJECT, Task
@@ -134,10 +135,11 @@ class Recipe:
         listed = WorkList.of(workspace.spark, keys)
         batch, fingerprint = self.batch(as_of, policy, listed, run_id), listed and listed.fingerprint
         if step := workspace.once(self.step_name(batch), as_of=batch.as_of, keys=fingerprint, policy=asdict(policy)):
-            if self.moves and not listed:
-                note_conflicts(step, self.moves, batch.as_of)
-            self.apply(step, batch, policy)
-            step.publish()
+            with nullcontext() if listed else full_run(workspace.spark):
+                if self.moves and not listed:
+                    note_conflicts(step, self.moves, batch.as_of)
+                self.apply(step, batch, policy)
+                step.publish()
         return workspace.world[result or verdict_table(self.name)].where(F.col("run_id") == batch.run_id)
 
     def batch(
