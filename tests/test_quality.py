@@ -1,9 +1,11 @@
+import re
 from decimal import Decimal
 
 import pytest
 
-from tests.support import add_file, assert_matches_sql, event, rows
+from tests.support import add_file, assert_matches_sql, event, plan_of, rows
 from tillcraft import CheckFailed, World
+from tillcraft.plans.quality import foreign_keys
 from tillcraft.plans.quality.constraints import check_constraints
 from tillcraft.plans.quality.fingerprints import detect_drift, fingerprints, record_fingerprints
 from tillcraft.plans.quality.foreign_keys import FOREIGN_KEYS, check_foreign_keys, require_no_orphans
@@ -29,6 +31,19 @@ def test_orphans_are_found_and_clean_keys_still_reported(spark, make_world):
         require_no_orphans(World.open(spark, source), FOREIGN_KEYS[:2])
 
 
+def test_more_rows_are_checked_in_more_tasks_and_no_keys_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(foreign_keys, "ROWS_PER_TASK", 100)
+    key = foreign_keys.ForeignKey("child", "id", foreign_keys.Parent("parent", ("id",)))
+    for tasks in (spark.sparkContext.defaultParallelism * times for times in (2, 4)):
+        # Each parent key is there twice, and only the lower half of the children have one.
+        child = spark.range(50 * tasks)
+        world = World(spark).with_tables(child=child, parent=child.selectExpr("id div 2 AS id"))
+        report = foreign_keys.count_orphans(world, [key])
+        assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(report)) == [str(tasks)] * 2
+        assert "Broadcast" not in plan_of(report)
+        assert rows(report) == [("child.id", 50 * tasks, 25 * tasks, 25 * tasks)]
+
+
 def test_each_constraint_finds_its_defect(spark, make_world):
     source = make_world(
         sales_fact=[{}, {}, {"quantity": 0}, {"item_sk": 2, "quantity": None}],

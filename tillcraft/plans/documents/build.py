@@ -26,10 +26,11 @@ from tillcraft.sources.world import Source, Target, World
 Derivation = Callable[[World], dict[str, DataFrame | Bucketed]]
 
 _ORDER = Parent("orders", DOCUMENT_KEY)
+_SOLD_ITEM = Parent("order_lines", ("channel", "item_sk"), repeats=True)
 DOCUMENT_FOREIGN_KEYS = (
     ForeignKey("order_lines", "document_number", _ORDER, DOCUMENT_KEY),
     ForeignKey("invoices", "document_number", _ORDER, DOCUMENT_KEY),
-    ForeignKey("price_list", "item_sk", Parent("order_lines", ("channel", "item_sk")), ("channel", "item_sk")),
+    ForeignKey("price_list", "item_sk", _SOLD_ITEM, _SOLD_ITEM.columns),
     ForeignKey("customer_centers", "c_customer_sk", CUSTOMER),
     ForeignKey("return_lines", "request_number", Parent("return_requests", ("request_number",))),
 )

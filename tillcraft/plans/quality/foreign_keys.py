@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +13,21 @@ from tillcraft.functions.numbers import or_zero
 from tillcraft.operators.stacking import stack
 from tillcraft.sources.world import Source, World
 
+# Keys meet their parents in one task for so many rows, so that more rows mean more tasks rather than larger ones.
+ROWS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class Parent:
-    """The key that others refer to. ``kind`` narrows the master data to one of its dimensions."""
+    """The key that others refer to. ``kind`` narrows the master data to one of its dimensions.
+
+    A key that ``repeats`` in many rows is made distinct before it is shuffled. That changes no result.
+    """
 
     table: str
     columns: tuple[str, ...]
     kind: str | None = None
+    repeats: bool = False
 
 
 @dataclass(frozen=True)
@@ -71,23 +79,22 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
 def count_orphans(world: World, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
     """One row per foreign key, also when clean. Null keys pass and are not counted as checked.
 
-    All keys of one type share one scan of each table and one join, and only distinct values are joined.
+    All keys of one type share one scan of each table and one join, which each of their values enters once.
     """
     by_type = defaultdict(list)
     for number, key in enumerate(foreign_keys):
         parent_types = dict(world[key.parent.table].dtypes)
         by_type[tuple(parent_types[column] for column in key.parent.columns)].append((number, key))
-    values = [_values_with_parents(world, keys) for keys in by_type.values()]
+    values = [_checked_and_orphaned(world, keys) for keys in by_type.values()]
 
     every_key = world.spark.range(len(foreign_keys), numPartitions=1).select(F.col("id").cast("int").alias("number"))
-    orphaned = F.when(F.col("found").isNull(), F.col("count"))
     return (
         stack([every_key, *values])
         .groupBy(F.lit([key.name for key in foreign_keys])[F.col("number")].alias("foreign_key"))
         .agg(
-            or_zero(F.sum("count")).alias("checked_rows"),
-            or_zero(F.sum(orphaned)).alias("orphan_rows"),
-            F.count(orphaned).alias("orphan_keys"),
+            or_zero(F.sum("checked")).alias("checked_rows"),
+            or_zero(F.sum("orphaned")).alias("orphan_rows"),
+            F.count("orphaned").alias("orphan_keys"),
         )
     )
 
@@ -98,8 +105,8 @@ def require_no_orphans(world: World, foreign_keys: Sequence[ForeignKey]) -> None
         raise CheckFailed("orphans in " + ", ".join(f"{row.foreign_key} ({row.orphan_rows})" for row in broken))
 
 
-def _values_with_parents(world: World, keys: list[tuple[int, ForeignKey]]) -> DataFrame:
-    """Each distinct value of same-typed foreign keys, with its row ``count`` and whether a parent was ``found``."""
+def _checked_and_orphaned(world: World, keys: list[tuple[int, ForeignKey]]) -> DataFrame:
+    """The rows ``checked`` for each value of same-typed foreign keys, and those ``orphaned`` if it has no parent."""
     parents = list(dict.fromkeys(key.parent for _, key in keys))
     parts = [f"part_{index}" for index in range(len(parents[0].columns))]
 
@@ -111,13 +118,22 @@ def _values_with_parents(world: World, keys: list[tuple[int, ForeignKey]]) -> Da
         value = tagged(key.parent, key.columns or [key.column])
         by_table[key.table].append(F.struct(F.lit(number).alias("number"), *value))
     used = stack(world[table].select(F.inline(F.array(*values))) for table, values in by_table.items())
-    existing = stack(_rows_of(world, parent).select(tagged(parent, parent.columns)) for parent in parents)
-
+    existing = stack(_keys_of(world, parent).select(tagged(parent, parent.columns)) for parent in parents)
     counted = used.dropna().groupBy("number", "parent", *parts).count()
-    joined = counted.join(existing.distinct().withColumn("found", F.lit(True)), [*parts, "parent"], "left")
-    return joined.select("number", "count", "found")
+
+    tables = {*by_table, *(parent.table for parent in parents)}
+    n_rows = stack(world.unmoved(table).select() for table in tables).count()
+    tasks = max(ceil(n_rows / ROWS_PER_TASK), world.spark.sparkContext.defaultParallelism)
+    # The tag of a lone parent is a constant. Spark would drop it from the join's keys and shuffle both sides again.
+    on = [*parts, "parent"] if len(parents) > 1 else parts
+    # Keys compress so well that millions of them pass for small enough to broadcast, hence the hint.
+    found = existing.repartition(tasks, *on).withColumn("found", F.lit(True)).hint("merge")
+    # Spark would push an anti join below the counting, where all rows of a hot value meet in one task.
+    orphans = counted.repartition(tasks, *on).join(found, on, "left").where("found IS NULL")
+    return stack([counted.selectExpr("number", "count AS checked"), orphans.selectExpr("number", "count AS orphaned")])
 
 
-def _rows_of(world: World, parent: Parent) -> DataFrame:
+def _keys_of(world: World, parent: Parent) -> DataFrame:
     rows = world[parent.table]
-    return rows if parent.kind is None else rows.where(F.col("kind") == parent.kind)
+    keys = (rows if parent.kind is None else rows.where(F.col("kind") == parent.kind)).select(*parent.columns)
+    return keys.distinct() if parent.repeats else keys
