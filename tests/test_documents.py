@@ -1,13 +1,13 @@
 from collections import Counter
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from zoneinfo import ZoneInfo
 
 import pytest
 
 from tests.support import add_file, assert_matches_sql, date_key, days_ago, plan_of, price, receipt, rows, same_rows
 from tillcraft import Refused, Workspace, World
-from tillcraft.plans.documents import build, orders
+from tillcraft.plans.documents import build, orders, prices
 from tillcraft.plans.documents.customers import assign_customer_centers
 from tillcraft.plans.documents.invoices import issue_invoices
 from tillcraft.plans.documents.orders import build_order_documents
@@ -175,3 +175,31 @@ def test_the_timeline_is_ordered_and_its_export_replays(spark, small, target):
 
     exported = Pace(csv_folder=Workspace(spark, small, target).export_folder("event_timeline"))
     assert rows(stream_ingest_events(spark, small, pace=exported)) == rows(timeline, "kind", "event_key", "event_at")
+
+
+def test_only_the_prices_that_decide_a_list_price_are_ranked(spark, monkeypatch):
+    ranked, median = [], prices.discrete_median
+
+    def counting_median(histogram, *arguments):
+        ranked.append(histogram.count())
+        return median(histogram, *arguments)
+
+    monkeypatch.setattr(prices, "discrete_median", counting_median)
+    earlier, in_year = date(2023, 5, 1), date(2024, 5, 1)
+    sales = [(1, 7, in_year), *[(1, paid, earlier) for paid in range(10, 60)], (2, 0, in_year), (2, 3, None)]
+    sales += [(None, 4, earlier), (None, 5, earlier)]
+    lines = spark.createDataFrame(
+        [(item, "web", Decimal(paid), day) for item, paid, day in sales],
+        "item_sk bigint, channel string, unit_price decimal(12,2), sold_date date",
+    )
+    listed = prices.price_list(lines, 2024).where("valid_to IS NULL")
+    assert dict(listed.select("item_sk", "price").collect()) == {1: 7, 2: 3, None: 4}
+    assert ranked == [4]
+
+
+def test_unit_prices_round_halves_away_from_zero(spark):
+    amounts = ["0.01", "-0.01", "0.05", "1.00", "-1.00", "0.00", "9999999999.99"]
+    sales = [(Decimal(amount), quantity) for amount in amounts for quantity in (1, 2, 3, 8, 201, 2**31 - 1)]
+    lines = spark.createDataFrame(sales, "ext_sales_price decimal(12,2), quantity int")
+    for amount, quantity, unit_price in lines.select("*", orders.unit_price()).collect():
+        assert unit_price == (amount / quantity).quantize(Decimal("0.01"), ROUND_HALF_UP)

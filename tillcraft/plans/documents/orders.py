@@ -5,6 +5,7 @@ lines of an order that would outgrow its bucket are numbered in ranges and store
 """
 
 from datetime import date
+from decimal import Decimal
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,8 +29,9 @@ WEB_NUMBER_OFFSET = 20_000_000
 SOLD_ORDER = ("order_number", "channel")
 DOCUMENT_KEY = ("document_number", "channel")
 
-# There is a bucket for so many stored bytes of sales, up to the most that Spark allows by default.
-BUCKET_BYTES = 128 << 20
+# There is a bucket for so many stored bytes of sales, up to the most that Spark allows by default. One task sums up and
+# sorts a bucket, which takes over ten times its stored size in memory.
+BUCKET_BYTES = 16 << 20
 MAX_BUCKETS = 100_000
 # The lines of an order with more are kept out of the buckets.
 LONG_ORDER_LINES = 10_000
@@ -142,7 +144,9 @@ def is_complete() -> Column:
 
 def unit_price() -> Column:
     """The price per unit of a complete sale, to the cent."""
-    return F.try_divide("ext_sales_price", "quantity").cast(PRICE)
+    # Spark divides decimals to 39 places, which is slow. Whole thousandths are enough to round correctly.
+    thousandths = F.call_function("div", (F.col("ext_sales_price") * 1000).cast("bigint"), F.nullifzero("quantity"))
+    return (thousandths * F.lit(Decimal("0.001"))).cast(PRICE)
 
 
 def with_day(facts: DataFrame, world: World, name: str) -> DataFrame:

@@ -6,9 +6,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcraft.functions.numbers import PRICE, money_sum
+from tillcraft.functions.numbers import PRICE, holds, money_sum
 from tillcraft.operators.joins import lookup, patch
 from tillcraft.operators.ranking import discrete_median
+from tillcraft.operators.stacking import stack
 from tillcraft.plans.model.prices import applicable_price, priced_lines
 from tillcraft.settings import BUSINESS_DATE
 from tillcraft.sources.scratch import materialize
@@ -40,13 +41,13 @@ def price_list(lines: DataFrame, year: int) -> DataFrame:
     The median is over the positive prices of that year, or over all of them if the item did not sell then. Lines are
     reduced to a count per price first, so the best seller is no larger than its number of distinct prices.
     """
-    product = ["item_sk", "channel"]
-    # Each price is counted for all years (preference 0) and for the chosen one (1); the preferred median wins.
-    counts = F.array(F.count("*"), F.count_if(F.year("sold_date") == year))
-    histogram = lines.where(F.col("unit_price") > 0).groupBy(*product, "unit_price").agg(counts.alias("counts"))
-    weighted = histogram.select(*product, "unit_price", F.posexplode("counts").alias("preference", "lines"))
-    medians = discrete_median(weighted.where("lines > 0"), [*product, "preference"], "unit_price", "lines")
-    prices = medians.groupBy(*product).agg(F.max_by("unit_price", "preference").alias("median"))
+    product, in_year = ["item_sk", "channel"], holds(F.year("sold_date") == year)
+    # Null items and channels are products too, and as fields of a struct they find each other in the join.
+    paid = lines.where(F.col("unit_price") > 0).withColumn("product", F.struct(*product))
+    idle = paid.groupBy(*product).agg(F.bool_or(in_year).alias("sold")).where("NOT sold")
+    of_other_years = lookup(paid, materialize(idle.select(F.struct(*product).alias("product"))), "product", "left_semi")
+    histogram = stack([paid.where(in_year), of_other_years]).groupBy(*product, "unit_price").count()
+    prices = discrete_median(histogram, product, "unit_price", "count").withColumnRenamed("unit_price", "median")
 
     periods = [(date(year, 1, 1), None, Decimal(1)), (date(year - 1, 1, 1), date(year - 1, 12, 31), PRIOR_YEAR_LEVEL)]
     versions = [

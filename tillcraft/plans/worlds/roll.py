@@ -2,6 +2,8 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from tillcraft.plans.documents.orders import DOCUMENT_KEY, document_number
 from tillcraft.plans.documents.prices import PRICE_YEAR
 from tillcraft.plans.worlds.currency import CONVERTED_TABLES, DEFAULT_RATE, convert, money_columns, price_point
 from tillcraft.plans.worlds.extension import copied_sales, extend_facts
+from tillcraft.settings import SHIPPED_CHANNELS
 from tillcraft.sources.schemas import FACT_AMOUNT, FACTS
 from tillcraft.sources.workspace import Workspace
 from tillcraft.sources.world import Source, Target, World
@@ -60,16 +63,19 @@ def require_price_points(world: World) -> None:
     """Fail if any money of the facts is no price point."""
     strays = {}
     for fact in FACT_AMOUNT:
-        money = F.array(*[field.name for field in money_columns(world[fact])])
-        strays[fact] = world[fact].where(F.exists(money, lambda value: value != price_point(value))).select()
+        money = [F.col(field.name) for field in money_columns(world[fact])]
+        strays[fact] = world[fact].where(reduce(or_, [value != price_point(value) for value in money])).select()
     if found := dict(summarize_each("fact", strays).where("row_count > 0").collect()):
         raise CheckFailed(f"rows with money that is no price point: {found}")
 
 
 def _copied_lines(world: World) -> DataFrame:
     line_key = [*DOCUMENT_KEY, "item_sk"]
-    copies = copied_sales(world).withColumn("document_number", document_number()).select(line_key)
+    copies = copied_sales(world).where(F.col("channel").isin(*SHIPPED_CHANNELS))
+    # A line is dated like its sale, so the years before the first copy need not be shuffled.
+    recent = world["order_lines"].where(F.col("sold_date") >= F.lit(copies.agg(F.min("d_date")).first()[0]))
+    copies = copies.withColumn("document_number", document_number()).select(line_key)
     placements = world["orders"].select(*DOCUMENT_KEY, "placed_date")
-    lines = lookup(world["order_lines"].join(copies, line_key, "left_semi"), placements, DOCUMENT_KEY, "inner")
+    lines = lookup(recent.join(copies, line_key, "left_semi"), placements, DOCUMENT_KEY, "inner")
     details = "line_no", "item_sk", "sold_date", "customer_sk", "placed_date", "quantity", "amount"
     return lines.select("channel", "document_number", *details)
